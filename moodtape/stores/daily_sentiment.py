@@ -1,0 +1,59 @@
+"""Daily sentiment that stays current as posts arrive, come late or are edited."""
+
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from moodtape.config import Period
+from moodtape.functions.dates import month_number
+from moodtape.operators.periods import posts_by_period
+from moodtape.operators.scoring import Scorer
+from moodtape.operators.sentiment import post_date, with_mean
+from moodtape.stores.ledger import MentionLedger, add_up
+from moodtape.stores.versioned import VersionedTable
+
+
+class DailySentimentStore:
+    """Post counts and exact score sums per asset and day, and per period if `periods` are given.
+
+    Only new rows are ever scored. The assets, periods and word tables must stay the same for the
+    life of a store; after changing them, build a new one.
+    """
+
+    def __init__(
+        self, path: str, assets: DataFrame, scorer: Scorer, periods: Sequence[Period] | None = None
+    ) -> None:
+        self._periods = periods
+        self._series = ["asset"] if periods is None else ["asset", "period"]
+        names = ", ".join(f"{name} string" for name in self._series)
+        schema = f"{names}, date date, n_posts bigint, units bigint"
+        self.table = VersionedTable(assets.sparkSession, path, schema, month_number("date"))
+        self._ledger = MentionLedger(f"{path}/ledger", assets, scorer)
+
+    def absorb(self, posts: DataFrame, notes: dict | None = None) -> None:
+        """Insert, update and delete days for some fetched posts. Repeating this changes nothing."""
+        changes = self._ledger.record_latest(posts, self.table.current.version + 1)
+        if self._periods is not None:
+            changes = posts_by_period(changes, self._periods)
+        daily = changes.select(*self._series, post_date(), "n_posts", "units")
+        self.table.merge(daily, add_up, notes)
+
+    def read(self, months: Collection[str] | None = None) -> DataFrame:
+        """The stored days, with `n_posts` and `avg_sentiment`."""
+        return with_mean(self.table.read(months))
+
+    def changes_since(self, version: int) -> DataFrame:
+        """The days of then and now, each with its `change`: added, removed, updated or kept."""
+        keys = [*self._series, "date"]
+        totals = F.struct("n_posts", "units")
+        before = self.table.read_at(self.table.snapshot(version)).select(*keys, totals.alias("was"))
+        change = (
+            F.when(F.col("was").isNull(), "added")
+            .when(F.col("n_posts").isNull(), "removed")
+            .when(F.col("was") != totals, "updated")
+            .otherwise("kept")
+        )
+        compared = self.table.read().join(before, keys, "full").withColumn("change", change)
+        current = with_mean(compared).fillna(0, "n_posts")
+        return current.select(*keys, "n_posts", "avg_sentiment", "change")

@@ -1,0 +1,82 @@
+"""What each post has contributed so far, so that a batch can be turned into changes."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from moodtape.cluster import use_all_cores
+from moodtape.functions.valence import score_units
+from moodtape.operators.joins import broadcast_if_small
+from moodtape.operators.routing import match_assets, of_one_fetch
+from moodtape.operators.scoring import Scorer
+from moodtape.stores.versioned import read_folders
+
+_SCHEMA = (
+    "id string, asset string, created_utc timestamp, units bigint, fetched_at timestamp, "
+    "n_posts bigint"
+)
+
+
+class MentionLedger:
+    """An append-only record of scored mentions, with one numbered entry per batch and no text.
+
+    A row adds a post to an asset (`n_posts` 1) or takes it away again (-1), and its score `units`
+    have the same sign applied, so totals are kept current by plain addition. Posts that match no
+    asset are recorded too, with a null asset, because they still outrank other fetches.
+
+    The caller numbers an entry after the version of its table that the entry will produce. Only
+    lower numbers count as recorded, so an entry whose changes were never committed is just redone.
+    """
+
+    def __init__(self, path: str, assets: DataFrame, scorer: Scorer) -> None:
+        self._path = path
+        self._assets = assets
+        self._scorer = scorer
+        self._spark = assets.sparkSession
+
+    def record_latest(self, posts: DataFrame, entry: int) -> DataFrame:
+        """The changes when each post counts in its latest fetch, in whatever order they arrive."""
+        arrived = of_one_fetch(self._scored(posts))
+        if entry == 1:
+            return self._write(arrived, entry)
+        recorded = self._recorded(posts, entry).where(F.col("n_posts") > 0)
+        withdrawn = recorded.withColumns({name: -F.col(name) for name in ("n_posts", "units")})
+
+        fetched, is_new, post = F.col("fetched_at"), F.col("n_posts") > 0, Window.partitionBy("id")
+        newest = F.max(F.when(is_new, fetched)).over(post)
+        standing = F.max(F.when(~is_new, fetched)).over(post)
+        applies = (standing.isNull() | (newest > standing)) & (is_new | (fetched == standing))
+        compared = arrived.unionByName(withdrawn).withColumn("applies", applies)
+        return self._write(compared.where("applies").drop("applies"), entry)
+
+    def record_first(self, posts: DataFrame, entry: int) -> DataFrame:
+        """The changes when each post counts as first fetched. Batches must come in fetch order."""
+        arrived = of_one_fetch(self._scored(posts), earliest=True)
+        if entry > 1:
+            arrived = arrived.join(self._recorded(posts, entry), "id", "left_anti")
+        return self._write(arrived, entry)
+
+    def _scored(self, posts: DataFrame) -> DataFrame:
+        scored = self._scorer.score_matches(match_assets(use_all_cores(posts), self._assets))
+        units, one = score_units(F.col("sentiment")), F.lit(1).cast("long")
+        return scored.select(
+            "id", "asset", "created_utc", units.alias("units"), "fetched_at", one.alias("n_posts")
+        )
+
+    def _recorded(self, posts: DataFrame, entry: int) -> DataFrame:
+        """Earlier rows about the same posts. For a small batch the ledger is not shuffled."""
+        earlier = read_folders(self._spark, _SCHEMA, [self._folder(n) for n in range(1, entry)])
+        return earlier.join(broadcast_if_small(posts.select("id").distinct()), "id", "left_semi")
+
+    def _write(self, changes: DataFrame, entry: int) -> DataFrame:
+        changes.write.parquet(self._folder(entry), mode="overwrite")
+        return read_folders(self._spark, _SCHEMA, [self._folder(entry)]).dropna(subset="asset")
+
+    def _folder(self, entry: int) -> str:
+        return f"{self._path}/{entry:08d}"
+
+
+def add_up(changes: DataFrame) -> DataFrame:
+    """Total `n_posts` and `units` by the other columns. A group left without posts vanishes."""
+    keys = changes.drop("n_posts", "units").columns
+    totals = changes.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in ("n_posts", "units")])
+    return totals.where(F.col("n_posts") > 0)

@@ -1,0 +1,140 @@
+"""A Parquet table that takes merges and is readable at every moment."""
+
+import re
+import uuid
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from moodtape.sources import filesystem
+from moodtape.sources.literals import small_table
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """One finished state: the folder that holds each partition, and the writer's own notes."""
+
+    version: int = 0
+    folders: dict[str, str] = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
+
+    def changed_since(self, earlier: "Snapshot") -> set[str]:
+        """The partitions that were added, rewritten or emptied after `earlier`."""
+        return {label for label, _ in self.folders.items() ^ earlier.folders.items()}
+
+
+def read_folders(spark: SparkSession, schema: str, folders: Collection[str]) -> DataFrame:
+    """The Parquet rows in some folders; an empty table if there are none."""
+    if not folders:
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
+
+
+class VersionedTable:
+    """A table whose changes rewrite only the partitions they touch, for one writer at a time.
+
+    New partition contents go to a new folder. A small manifest, published last, then names the
+    current folder of every partition. So a stop leaves the last finished state readable, and notes
+    such as 'batch 7 is in' are committed together with the rows. Nothing is ever deleted.
+
+    `partition` gives each row's partition. It must be a non-null integer with few values, such as
+    the month.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column) -> None:
+        self.path = path
+        self._spark = spark
+        self._schema = schema
+        self._partition = partition
+        names = filesystem.list_names(spark, f"{path}/manifests")
+        versions = [int(found[1]) for name in names if (found := re.fullmatch(r"(\d+)\.json", name))]
+        self.current = self.snapshot(max(versions, default=0))
+
+    def snapshot(self, version: int) -> Snapshot:
+        """The state after `version` commits."""
+        if version == 0:
+            return Snapshot()
+        return Snapshot(**filesystem.read_json(self._spark, self._manifest(version)))
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all partitions or just some."""
+        return self.read_at(self.current, partitions)
+
+    def read_at(self, snapshot: Snapshot, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows as they were in a snapshot."""
+        folders = [
+            f"{self.path}/{folder}"
+            for label, folder in snapshot.folders.items()
+            if partitions is None or label in partitions
+        ]
+        return read_folders(self._spark, self._schema, folders)
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions in which `rows` belong."""
+        return {str(label) for (label,) in rows.select(self._partition).distinct().collect()}
+
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        notes: dict | None = None,
+        partitions: Collection[str] | None = None,
+    ) -> None:
+        """Commit `combine` of the changes and the stored rows that share a partition with them.
+
+        Pass `partitions` when the changes can also affect stored rows in other partitions.
+        """
+        touched = self.partitions_of(changes) if partitions is None else partitions
+        self.replace(touched, combine(self.read(touched).unionByName(changes)), notes)
+
+    def replace(
+        self, partitions: Collection[str], rows: DataFrame, notes: dict | None = None
+    ) -> None:
+        """Commit `rows` as the whole new content of `partitions`."""
+        version = self.current.version + 1
+        folders = {k: v for k, v in self.current.folders.items() if k not in partitions}
+        if partitions:
+            written = self._write(rows, f"data/{version:08d}-{uuid.uuid4().hex[:8]}")
+            if strays := written.keys() - set(partitions):
+                raise ValueError(f"Rows fall outside the replaced partitions: {sorted(strays)}")
+            folders |= written
+        snapshot = Snapshot(version, folders, self.current.notes | (notes or {}))
+        filesystem.publish_json(self._spark, self._manifest(version), asdict(snapshot))
+        self.current = snapshot
+
+    def refresh_from(
+        self, sources: dict[str, "VersionedTable"], build: Callable[[set[str]], DataFrame]
+    ) -> None:
+        """Rebuild the partitions that changed in any source since the last refresh.
+
+        The sources must be partitioned like this table. `build` gives the rows of some partitions.
+        """
+        stale = set()
+        for name, source in sources.items():
+            stale |= source.current.changed_since(source.snapshot(self.current.notes.get(name, 0)))
+        versions = {name: source.current.version for name, source in sources.items()}
+        self.replace(stale, build(stale), versions)
+
+    def unused_folders(self) -> list[str]:
+        """Data folders that the current state doesn't need, for a retention policy to clear."""
+        stored = [
+            f"data/{commit}/{name}"
+            for commit in filesystem.list_names(self._spark, f"{self.path}/data")
+            for name in self._partition_names(f"data/{commit}")
+        ]
+        used = set(self.current.folders.values())
+        return [f"{self.path}/{folder}" for folder in stored if folder not in used]
+
+    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
+        labelled = rows.withColumn("part", self._partition)
+        labelled.write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        names = self._partition_names(folder)
+        return {name.removeprefix("part="): f"{folder}/{name}" for name in names}
+
+    def _partition_names(self, folder: str) -> list[str]:
+        names = filesystem.list_names(self._spark, f"{self.path}/{folder}")
+        return [name for name in names if name.startswith("part=")]
+
+    def _manifest(self, version: int) -> str:
+        return f"{self.path}/manifests/{version:08d}.json"
