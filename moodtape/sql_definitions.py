@@ -1,7 +1,8 @@
 """Plain SQL statements of what the jobs return, for checking them with DuckDB.
 
 Each `.sql` file lies beside the code that it describes and is named for its result. It reads the
-input tables by name, and any other results that its `-- uses:` line lists.
+input tables by name, and any other results that its `-- uses:` line lists. `a as b` in that line
+makes the result `a` available under the name `b`.
 """
 
 import re
@@ -15,11 +16,14 @@ def _sources() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in files}
 
 
-def _needed_by(name: str) -> list[str]:
-    """The results that a definition builds on, each after those that it needs itself."""
+def _steps(use: str) -> dict[str, str]:
+    """The SQL of a result and of all that it builds on, each step after those that it needs."""
+    name, _, alias = use.partition(" as ")
     line = re.search(r"^-- uses: (.*)$", _sources()[name], re.MULTILINE)
-    direct = line[1].split(", ") if line else []
-    return list(dict.fromkeys(found for used in direct for found in (*_needed_by(used), used)))
+    steps = {}
+    for needed in line[1].split(", ") if line else []:
+        steps |= _steps(needed)
+    return steps | {alias or name: _sources()[name]}
 
 
 def defined_results() -> list[str]:
@@ -29,5 +33,5 @@ def defined_results() -> list[str]:
 
 def sql_for(name: str) -> str:
     """One self-contained statement for the named result."""
-    steps = [f"{step} AS (\n{_sources()[step]})" for step in (*_needed_by(name), name)]
+    steps = [f"{step} AS (\n{sql})" for step, sql in _steps(name).items()]
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
