@@ -6,33 +6,43 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodtape.cluster import spread
+from moodtape.cluster import materialize, spread
 from moodtape.config import BY_ASSET
 from moodtape.functions.performance import by_date
+from moodtape.operators.joins import broadcast_if_small
 from moodtape.operators.prices import is_full_bar
 
 
-def align(sentiment: DataFrame, prices: DataFrame, keys: Sequence[str] = BY_ASSET) -> DataFrame:
-    """The days that have both a sentiment row and a bar. Takes one of each per series and day."""
-    bars = prices.select("asset", "date", "close", is_full_bar().alias("full_bar"))
-    return sentiment.select(*keys, "date", "avg_sentiment").join(bars, ["asset", "date"])
+def _closes(prices: DataFrame) -> DataFrame:
+    return prices.select("asset", "date", "close", is_full_bar().alias("full_bar"))
 
 
 def daily_features(
     sentiment: DataFrame, prices: DataFrame, keys: Sequence[str] = BY_ASSET
 ) -> DataFrame:
-    """Return, sentiment change and next-day `target` of each aligned day.
+    """Return, sentiment change and next-day `target` of the days that have a sentiment and a bar.
 
-    'Previous' and 'next' are among the aligned days, so a return spans any gap. A missing close
-    counts as unchanged. The last day's unknown target is 0. A day is `complete` when nothing that
-    a model needs is missing.
+    Takes one of each per series and day. 'Previous' and 'next' are among the aligned days, so a
+    return spans any gap. A missing close counts as unchanged. The last day's unknown target is 0.
+    A day is `complete` when nothing that a model needs is missing.
 
     The result is partitioned by series, so further windows and summaries need no shuffle.
     """
+    moods = sentiment.select(*keys, "date", "avg_sentiment")
+    return _derive(moods.join(_closes(prices), ["asset", "date"]), keys)
+
+
+def market_features(market: DataFrame, prices: DataFrame) -> DataFrame:
+    """Like `daily_features`, with one market-wide sentiment series for every asset."""
+    moods = broadcast_if_small(materialize(market.select("date", "avg_sentiment")))
+    return _derive(_closes(prices).join(moods, "date"), BY_ASSET)
+
+
+def _derive(aligned: DataFrame, keys: Sequence[str]) -> DataFrame:
     series = by_date(keys)
     earlier = series.rowsBetween(Window.unboundedPreceding, -1)
     mood, previous = F.col("avg_sentiment"), F.col("previous_close")
-    changes = spread(align(sentiment, prices, keys), keys).withColumns(
+    changes = spread(aligned, keys).withColumns(
         {
             "previous_close": F.last("close", ignorenulls=True).over(earlier),
             "sentiment_change": mood - F.lag(mood).over(series),

@@ -67,6 +67,18 @@ def posts_to_correlation(
     return _reported_correlations(days, Outputs(spark, output_dir))
 
 
+def market_correlation(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: date = REPORT_START,
+    end: date = REPORT_END,
+) -> DataFrame:
+    """Report how each asset's price and return correlate with the mood of the whole market."""
+    days = features.report_days(shared.market_features(Inputs(spark, data_dir)), start, end)
+    return _reported_correlations(days, Outputs(spark, output_dir))
+
+
 def lagged_correlation(spark: SparkSession, data_dir: str, max_lag: int = 5) -> DataFrame:
     """Find out per asset whether sentiment leads returns (positive lags) or follows them."""
     return correlation.lagged_correlations(_features(spark, data_dir), max_lag)

@@ -29,7 +29,8 @@ def import_price_files(
     files, outputs = Inputs(spark, data_dir).files(folder), Outputs(spark, output_dir)
     unreadable = csv_folder.price_file_problems(files).dropna(subset="problem")
     outputs.warn("unreadable_price_files", unreadable, "Skipped price files")
-    return outputs.store_by_asset("imported_prices", csv_folder.price_lines(files).drop("file_name"))
+    prices = csv_folder.price_lines(files).drop(*csv_folder.ORIGIN)
+    return outputs.store_by_asset("imported_prices", prices)
 
 
 def import_post_files(
@@ -37,7 +38,7 @@ def import_post_files(
 ) -> DataFrame:
     """Read the per-asset, per-period post files into one table, with their text unchanged."""
     posts = csv_folder.post_lines(Inputs(spark, data_dir).files(folder))
-    return Outputs(spark, output_dir).store_by_asset("imported_posts", posts)
+    return Outputs(spark, output_dir).store_by_asset("imported_posts", posts, and_period=True)
 
 
 def load_folder_series(

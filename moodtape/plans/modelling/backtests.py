@@ -14,6 +14,7 @@ from moodtape.cluster import materialize, spread
 from moodtape.config import (
     BY_ASSET,
     BY_ASSET_AND_PERIOD,
+    BY_ASSET_AND_SETTING,
     DEFAULT_SETTING,
     REPORT_END,
     REPORT_START,
@@ -21,8 +22,9 @@ from moodtape.config import (
 )
 from moodtape.errors import StudyError
 from moodtape.models import anomalies, direction
-from moodtape.operators import features, performance, periods, strategy
+from moodtape.operators import features, performance, periods, strategy, sweep
 from moodtape.plans import shared
+from moodtape.sources import csv_folder
 from moodtape.sources.inputs import Inputs
 from moodtape.sources.outputs import Outputs
 
@@ -38,8 +40,11 @@ def model_curves(
     days: DataFrame, settings: Sequence[Setting], keys: Sequence[str] = BY_ASSET
 ) -> DataFrame:
     """Fit each series' direction model to its `model_days`, once, and trace every setting."""
-    signals = direction.with_fitted_proba(days, keys).select(*keys, *_SIGNAL_COLUMNS)
-    return strategy.trace(spread(signals, keys), settings, keys)
+    return strategy.trace(_model_signals(days, keys), settings, keys)
+
+
+def _model_signals(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return spread(direction.with_fitted_proba(days, keys).select(*keys, *_SIGNAL_COLUMNS), keys)
 
 
 def _archive_model_days(inputs: Inputs, outputs: Outputs) -> DataFrame:
@@ -55,6 +60,21 @@ def _archive_curves(inputs: Inputs, outputs: Outputs) -> DataFrame:
     return model_curves(_archive_model_days(inputs, outputs), inputs.settings)
 
 
+def _reported_anomalies(days: DataFrame, outputs: Outputs) -> DataFrame:
+    described = days.select("asset", "date", "avg_sentiment", "close", "ret")
+    labelled = outputs.store("anomalies", anomalies.label_anomalies(described))
+    for name, label in (("normal_days", strategy.NORMAL), ("outlier_days", strategy.OUTLIER)):
+        chosen = labelled.where(F.col("anomaly") == label)
+        outputs.store(name, chosen.select("asset", "date", "close"))
+    return labelled
+
+
+def _reported_metrics(curves: DataFrame, outputs: Outputs, keys: Sequence[str]) -> DataFrame:
+    metrics = outputs.store("metrics", performance.strategy_metrics(curves, keys))
+    outputs.report("metrics", performance.readable_metrics(metrics, keys), "Strategy results")
+    return metrics
+
+
 def anomaly_report(
     spark: SparkSession,
     data_dir: str,
@@ -70,13 +90,20 @@ def anomaly_report(
     tables `sentiment_archive` and `price_bars`.
     """
     inputs = Inputs(spark, data_dir, sentiment_archive=sentiment_path, price_bars=prices_path)
-    outputs = Outputs(spark, output_dir)
     days = features.report_days(shared.archive_features(inputs), start, end)
-    days = days.select("asset", "date", "avg_sentiment", "close", "ret")
-    labelled = outputs.store("anomalies", anomalies.label_anomalies(days))
-    for name, label in (("normal_days", strategy.NORMAL), ("outlier_days", strategy.OUTLIER)):
-        outputs.store(name, labelled.where(F.col("anomaly") == label).select("asset", "date", "close"))
-    return labelled
+    return _reported_anomalies(days, Outputs(spark, output_dir))
+
+
+def market_anomalies(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: date = REPORT_START,
+    end: date = REPORT_END,
+) -> DataFrame:
+    """Label each asset's days as normal or anomalous by its return and the whole market's mood."""
+    days = features.report_days(shared.market_features(Inputs(spark, data_dir)), start, end)
+    return _reported_anomalies(days, Outputs(spark, output_dir))
 
 
 def build_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -92,9 +119,31 @@ def backtest_daily(spark: SparkSession, data_dir: str, output_dir: str | None =
 def backtest_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Summarise the model-driven strategy per asset and setting, and store that as `metrics`."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    metrics = outputs.store("metrics", performance.strategy_metrics(_archive_curves(inputs, outputs)))
-    outputs.report("metrics", performance.readable_metrics(metrics), "Strategy results")
-    return metrics
+    return _reported_metrics(_archive_curves(inputs, outputs), outputs, BY_ASSET_AND_SETTING)
+
+
+def folder_backtest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Summarise the model-driven strategy straight from a study's CSV files, per asset and setting.
+
+    The files are those in `folder`, or else those archived in the `csv_files` table.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    files = inputs.files(folder)
+    assets = csv_folder.listed_assets(files).select("asset")
+    if assets.isEmpty():
+        raise StudyError("The folder has no sentiment file. Run export_dashboard_files first.")
+    aligned = materialize(features.daily_features(*csv_folder.daily_series(files)))
+    outputs.warn("skipped_assets", features.skipped_series(aligned, assets), "Skipped assets")
+    curves = model_curves(model_days(aligned), inputs.settings)
+    return _reported_metrics(curves, outputs, BY_ASSET_AND_SETTING)
+
+
+def model_grid_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluate all 37,884 strategy settings on each asset's fitted models; give each mode's best."""
+    days = model_days(shared.archive_features(Inputs(spark, data_dir)))
+    return sweep.sweep(_model_signals(days, BY_ASSET))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,8 +161,8 @@ def period_backtest(
 ) -> DataFrame:
     """Backtest each asset within each study period, with models fitted to that period alone.
 
-    Stores the days as `period_backtest` and their summary as `period_metrics`. Series that can't be
-    used are reported and skipped, unless just one was asked for; then that is an error.
+    Stores the days as `period_backtest` and their summary as `metrics`. Series that can't be used
+    are reported and skipped, unless just one was asked for; then that is an error.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     keys = BY_ASSET_AND_PERIOD
@@ -133,6 +182,5 @@ def period_backtest(
 
     curves = model_curves(model_days(aligned, keys), [setting], keys).drop("param_id")
     stored = outputs.store("period_backtest", curves)
-    metrics = outputs.store("period_metrics", performance.strategy_metrics(stored, keys))
-    outputs.report("period_metrics", performance.readable_metrics(metrics, keys), "Period results")
+    _reported_metrics(stored, outputs, keys)
     return stored

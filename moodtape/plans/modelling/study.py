@@ -10,7 +10,6 @@ from moodtape.operators.periods import merge_periods
 from moodtape.operators.sentiment import mean_sentiment, post_date
 from moodtape.plans import shared
 from moodtape.plans.modelling.backtests import model_curves, model_days
-from moodtape.plans.sentiment.jobs import scored_posts_by_period
 from moodtape.sources import filesystem
 from moodtape.sources.inputs import Inputs
 from moodtape.sources.literals import small_table
@@ -38,10 +37,9 @@ def posts_to_backtest(
     origin = {name: filesystem.fingerprint(spark, inputs.path(name)) for name in TABLES}
     stages = Stages(outputs, origin | {"options": f"{start} {end} {setting}"})
 
-    scored = stages.run("scored_posts", lambda: scored_posts_by_period(inputs))
-    daily = stages.run(
-        "daily_sentiment", lambda: mean_sentiment(scored, "asset", "period", post_date())
-    )
+    scored = stages.run("scored_posts", lambda: shared.scored_posts_by_period(inputs), by_period=True)
+    means = mean_sentiment(scored, "asset", "period", post_date())
+    daily = stages.run("daily_sentiment", lambda: means, by_period=True)
     merged = stages.run("merged_sentiment", lambda: merge_periods(daily, inputs.periods))
     prices = stages.run("prices", lambda: shared.study_prices(inputs, start, end).drop("ticker"))
     aligned = features.daily_features(merged, prices)

@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 from moodtape import schemas
 from moodtape.cluster import materialize
 from moodtape.config import merge_order
-from moodtape.functions import text
 from moodtape.functions.dates import utc_midnight
-from moodtape.operators import periods, routing
+from moodtape.operators import periods
 from moodtape.operators.sentiment import mean_sentiment, post_date
-from moodtape.operators.versions import latest_fetch
 from moodtape.plans import shared
 from moodtape.sources import filesystem
 from moodtape.sources.inputs import Inputs
@@ -25,17 +23,6 @@ log = logging.getLogger(__name__)
 REFRESH_FROM = date(2025, 3, 15)
 
 
-def scored_posts_by_period(inputs: Inputs) -> DataFrame:
-    """Every current post, with its texts and score, once per matching asset and period."""
-    posts = shared.current_posts(inputs).where(periods.in_any_period(inputs.periods))
-    matched = routing.match_assets(posts, inputs.table("assets")).dropna(subset="asset")
-    texts = {"full_text": text.full_text(), "clean_text": text.clean_text(F.col("lowered"))}
-    scored = shared.scorer(inputs).score(matched.withColumns(texts), F.col("clean_text"))
-    return periods.posts_by_period(scored, inputs.periods).select(
-        "asset", "period", *schemas.POST_FIELDS, *texts, "sentiment", post_date()
-    )
-
-
 def build_sentiment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn raw posts into scored posts and a daily mean sentiment for every asset and period.
 
@@ -43,8 +30,10 @@ def build_sentiment(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     keys = ["asset", "period"]
-    scored = outputs.store_by_asset("scored_posts", scored_posts_by_period(inputs))
-    daily = outputs.store_by_asset("daily_sentiment", mean_sentiment(scored, *keys, post_date()))
+    scored = shared.scored_posts_by_period(inputs)
+    stored = outputs.store_by_asset("scored_posts", scored, and_period=True)
+    means = mean_sentiment(stored, *keys, post_date())
+    daily = outputs.store_by_asset("daily_sentiment", means, and_period=True)
 
     written = daily.groupBy(*keys).agg(F.count("*").alias("n_days"))
     expected = periods.for_each_period(inputs.table("assets"), inputs.periods).select(*keys)
@@ -65,7 +54,8 @@ def rebuild_period(
     names = merge_order(inputs.periods)[:1] if period is None else [period]
     chosen = [inputs.period(name) for name in names]
     if not filesystem.exists(spark, outputs.path("daily_sentiment/_SUCCESS")):
-        outputs.store_by_asset("daily_sentiment", shared.sentiment_from_posts(inputs, inputs.periods))
+        everything = shared.sentiment_from_posts(inputs, inputs.periods)
+        outputs.store_by_asset("daily_sentiment", everything, and_period=True)
     for one in chosen:
         days = materialize(shared.sentiment_from_posts(inputs, [one], whole_end_day=True))
         outputs.replace_period("daily_sentiment", one.period, days)
@@ -118,12 +108,6 @@ def merge_periods(
     return Outputs(spark, output_dir).store_by_asset("merged_sentiment", merged)
 
 
-def post_scores(inputs: Inputs) -> DataFrame:
-    """`id`, `created_utc` and `sentiment` of every current post, whatever it is about."""
-    scored = shared.scorer(inputs).score(inputs.texts("posts"), text.post_letters())
-    return latest_fetch(scored, "id").select("id", "created_utc", "sentiment")
-
-
 def aggregate_daily_sentiment(
     spark: SparkSession,
     data_dir: str,
@@ -137,7 +121,7 @@ def aggregate_daily_sentiment(
     """
     outputs = Outputs(spark, output_dir)
     if scored_path is None:
-        outputs.store("post_scores", post_scores(Inputs(spark, data_dir)))
+        outputs.store("post_scores", shared.post_scores(Inputs(spark, data_dir)))
         scored_path = outputs.path("post_scores")
     scored = spark.read.schema(schemas.POST_SCORES).parquet(scored_path).dropna()
     daily = materialize(mean_sentiment(scored, post_date()))

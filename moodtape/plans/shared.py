@@ -4,10 +4,13 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from moodtape.config import PRICE_END, PRICE_START, Period
-from moodtape.operators import features, periods, prices, scoring, sentiment
+from moodtape.functions import text
+from moodtape.operators import features, periods, prices, routing, scoring, sentiment
 from moodtape.operators.versions import latest_fetch
+from moodtape.schemas import POST_FIELDS
 from moodtape.sources.inputs import Inputs
 
 
@@ -21,6 +24,23 @@ def scorer(inputs: Inputs) -> scoring.Scorer:
     return scoring.Scorer(inputs.table("lexicon"), inputs.table("word_lists"))
 
 
+def post_scores(inputs: Inputs) -> DataFrame:
+    """`id`, `created_utc` and `sentiment` of every current post, whatever it is about."""
+    scored = scorer(inputs).score(inputs.texts("posts"), text.post_letters())
+    return latest_fetch(scored, "id").select("id", "created_utc", "sentiment")
+
+
+def scored_posts_by_period(inputs: Inputs) -> DataFrame:
+    """Every current post, with its texts and score, once per matching asset and period."""
+    posts = current_posts(inputs).where(periods.in_any_period(inputs.periods))
+    matched = routing.match_assets(posts, inputs.table("assets")).dropna(subset="asset")
+    texts = {"full_text": text.full_text(), "clean_text": text.clean_text(F.col("lowered"))}
+    scored = scorer(inputs).score(matched.withColumns(texts), F.col("clean_text"))
+    return periods.posts_by_period(scored, inputs.periods).select(
+        "asset", "period", *POST_FIELDS, *texts, "sentiment", sentiment.post_date()
+    )
+
+
 def scored_mentions(
     inputs: Inputs, columns: Sequence[str] = (), wanted: Column | None = None
 ) -> DataFrame:
@@ -57,3 +77,9 @@ def study_prices(inputs: Inputs, start: date = PRICE_START, end: date = PRICE_EN
 def archive_features(inputs: Inputs) -> DataFrame:
     """The daily features of the merged archive."""
     return features.daily_features(merged_archive(inputs), all_prices(inputs))
+
+
+def market_features(inputs: Inputs) -> DataFrame:
+    """Every asset's daily features against the mean sentiment of all posts."""
+    market = sentiment.mean_sentiment(post_scores(inputs), sentiment.post_date())
+    return features.market_features(market, study_prices(inputs))

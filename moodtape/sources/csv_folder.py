@@ -5,6 +5,7 @@ folder is kept and what `read_folder` makes of a live one. Files are parsed in p
 its own header.
 """
 
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,13 +13,16 @@ from pyspark.sql import functions as F
 
 from moodtape.functions import csv_text
 from moodtape.functions.dates import parse_day, parse_utc_day, parse_utc_time
-from moodtape.schemas import PRICE_FIELDS
+from moodtape.schemas import BAR_FIELDS, PRICE_FIELDS
 
 # The names of the three kinds of file.
 PRICE_FILE = r"(?s)\A(.*)_prices\.csv\z"
 SENTIMENT_FILE = r"(?s)\Adaily_sentiment_(.+)_full\.csv\z"
 POST_FILE = r"(?s)\Aposts_([^_]+)_(.+)\.csv\z"
 
+# The columns that say where a line was found.
+ORIGIN = ("file_name", "line_number")
+
 
 def price_file_name(asset: Column | str) -> Column:
     """The name of an asset's price file."""
@@ -58,14 +62,14 @@ def _data_lines(files: DataFrame, places: dict[str, Column]) -> DataFrame:
     A place counts from 1 and is worked out once per file. Empty and missing cells are null.
     """
     located = files.select("file_name", "records", F.array(*places.values()).alias("places"))
-    lines = located.select("file_name", "places", F.posexplode_outer("records").alias("n", "line"))
-    lines = lines.where((F.col("n") > 0) & (F.col("line") != ""))
-    split = lines.select("file_name", "places", csv_text.cells(F.col("line")).alias("cells"))
+    lines = located.select("*", F.posexplode_outer("records").alias("line_number", "line"))
+    filled = lines.where((F.col("line_number") > 0) & (F.col("line") != ""))
+    split = filled.withColumn("cells", csv_text.cells(F.col("line")))
     cells = [
         F.nullif(F.get("cells", F.col("places")[index] - 1), F.lit("")).alias(name)
         for index, name in enumerate(places)
     ]
-    return split.select("file_name", *cells)
+    return split.select(*ORIGIN, *cells)
 
 
 def _place(name: str) -> Column:
@@ -84,10 +88,10 @@ def _date_place() -> Column:
 
 def price_lines(files: DataFrame) -> DataFrame:
     """Every line with a valid date in the price files. Ticker lines have none, so they go."""
-    places = {name: _place(name.capitalize()) for name in (*PRICE_FIELDS, "volume")}
+    places = {name: _place(name.capitalize()) for name in BAR_FIELDS}
     lines = _data_lines(_with_header(files, PRICE_FILE), {"date": _date_place(), **places})
     typed = lines.select(
-        "file_name",
+        *ORIGIN,
         F.upper(_name_part(PRICE_FILE)).alias("asset"),
         parse_utc_day(F.col("date")).alias("date"),
         *[csv_text.finite_number(F.col(name)).alias(name) for name in PRICE_FIELDS],
@@ -100,6 +104,7 @@ def sentiment_lines(files: DataFrame) -> DataFrame:
     """Every line with a valid date in the merged sentiment files."""
     places = {name: _place(name) for name in ("date", "avg_sentiment")}
     typed = _data_lines(_with_header(files, SENTIMENT_FILE), places).select(
+        *ORIGIN,
         _name_part(SENTIMENT_FILE).alias("asset"),
         parse_day(F.col("date")).alias("date"),
         csv_text.finite_number(F.col("avg_sentiment")).alias("avg_sentiment"),
@@ -155,3 +160,14 @@ def paired_series(files: DataFrame) -> DataFrame:
     closes = price_lines(files).select("file_name", "date", "close")
     paired = sentiment.join(closes, ["file_name", "date"])
     return paired.select("asset", "date", "avg_sentiment", "close")
+
+
+def daily_series(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The listed assets' sentiment and bars, one per day. Of lines with one date the last counts."""
+
+    def last_lines(lines: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+        return lines.groupBy(key, "date").agg(*[F.max_by(c, "line_number").alias(c) for c in columns])
+
+    bars = last_lines(price_lines(files), "file_name", BAR_FIELDS)
+    sentiment = last_lines(sentiment_lines(files), "asset", ["avg_sentiment"])
+    return sentiment, bars.join(listed_assets(files), "file_name")

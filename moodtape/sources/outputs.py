@@ -49,21 +49,21 @@ class Outputs:
         rows.write.options(**(options or {})).parquet(self.path(name), mode="overwrite")
         return self.read(name, rows.schema)
 
-    def store_by_asset(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store a table by asset and, if it has that column, by period, in date order.
+    def store_by_asset(self, name: str, rows: DataFrame, and_period: bool = False) -> DataFrame:
+        """Store a table by asset, in date order, and optionally in one folder per period.
 
-        Each period is a folder. Within it an asset's rows lie together in one sorted file, so a
-        filter on `asset` skips the others; a very large asset is split over several files. A folder
-        for each of millions of assets would mean millions of tiny files, so that layout is left to
-        small studies, which ask for it with the session setting `spark.moodtape.folderPerAsset`.
+        An asset's rows lie together in one sorted file, so a filter on `asset` skips the others; a
+        very large asset is split over several files. A folder for each of millions of assets would
+        mean millions of tiny files, so that layout is left to small studies, which ask for it with
+        the session setting `spark.moodtape.folderPerAsset`.
         """
-        self._write_by_asset(rows, self.path(name))
+        self._write_by_asset(rows, self.path(name), ["period"] if and_period else [])
         return self.read(name, rows.schema)
 
     def replace_period(self, name: str, period: str, rows: DataFrame) -> None:
         """Replace one period of a table stored by asset, leaving the other periods' files alone."""
         folder = _ESCAPED_IN_FOLDERS.sub(lambda match: f"%{ord(match[0]):02X}", period)
-        self._write_by_asset(rows.drop("period"), f"{self.path(name)}/period={folder}")
+        self._write_by_asset(rows.drop("period"), f"{self.path(name)}/period={folder}", [])
 
     def store_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a table as CSV with a header."""
@@ -84,10 +84,9 @@ class Outputs:
         """Report what a job had to skip."""
         self.report(name, rows, headline, logging.WARNING)
 
-    def _write_by_asset(self, rows: DataFrame, path: str) -> None:
-        order = [c for c in ("period", "asset", "param_id", "date") if c in rows.columns]
-        folders = ["period"] if "period" in rows.columns else []
+    def _write_by_asset(self, rows: DataFrame, path: str, folders: list[str]) -> None:
+        order = [name for name in (*folders, "asset", "date") if name in rows.columns]
         if self.spark.conf.get(FOLDER_PER_ASSET, "false").lower() == "true":
-            folders.append("asset")
+            folders = [*folders, "asset"]
         clustered = rows.hint("rebalance", "asset").sortWithinPartitions(*order)
         clustered.write.partitionBy(*folders).parquet(path, mode="overwrite")

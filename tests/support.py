@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pandas as pd
@@ -13,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from moodtape.schemas import INPUT_TABLES
+from moodtape.sources import filesystem
 from moodtape.sql_definitions import sql_for
 
 _ARROW_TYPES = {
@@ -118,3 +120,21 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_before_publishing(fragment: str) -> Iterator[None]:
+    """Kill a job when its rows are written but a manifest or receipt with that path is not."""
+    publish = filesystem.publish_json
+
+    def publish_or_stop(spark: SparkSession, path: str, content: dict) -> None:
+        if fragment in path:
+            raise Stopped(path)
+        publish(spark, path, content)
+
+    with mock.patch.object(filesystem, "publish_json", publish_or_stop):
+        yield
