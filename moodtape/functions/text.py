@@ -1,5 +1,7 @@
 """Cleaning and splitting of post text."""
 
+from string import ascii_lowercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,7 +27,12 @@ def without_links(text: Column) -> Column:
 
 def letters_only(lowered: Column) -> Column:
     """Delete links, then all but a to z and white space, so 'risk-on' becomes 'riskon'."""
-    return F.regexp_replace(without_links(lowered), f"[^a-z](?<! )(?<![{WHITE_SPACE}])", "")
+    return keep_only(without_links(lowered), ascii_lowercase)
+
+
+def keep_only(text: Column, letters: str) -> Column:
+    """Delete all but `letters` and white space. Spelled-out letters are tested by a fast bitmap."""
+    return F.regexp_replace(text, f"[^{letters} ](?<![{WHITE_SPACE}])", "")
 
 
 def post_letters() -> Column:

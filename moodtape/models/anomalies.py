@@ -15,16 +15,7 @@ from pyspark.sql import functions as F
 
 from moodtape.cluster import ship_with_tasks
 from moodtape.config import BY_ASSET, N_TREES, SEED
-from moodtape.models.trees import (
-    FOREST_COLUMNS,
-    LEAF,
-    Forest,
-    Level,
-    cut_between,
-    grow,
-    node_ranges,
-    shuffled_features,
-)
+from moodtape.models.trees import FOREST_COLUMNS, LEAF, Forest, Level, cut_between, grow
 from moodtape.operators.per_series import apply_models, extend_series, matrix, summarize_series
 from moodtape.operators.strategy import NORMAL, OUTLIER
 
@@ -52,12 +43,17 @@ def _fit(points: np.ndarray) -> Forest:
     max_depth, typical = math.ceil(math.log2(size)), _typical_depth(np.array(size))
 
     def decide(level: Level) -> tuple[np.ndarray, np.ndarray]:
-        low, high = node_ranges(drawn, level)
-        feature = shuffled_features(low < high, rng)[:, 0]
-        low, high = (bound[np.arange(len(feature)), feature] for bound in (low, high))
+        lows = np.full((len(FEATURES), level.width), np.inf)
+        highs = -lows
+        for values, low, high in zip(drawn.T, lows, highs):
+            held = values[level.samples]
+            np.minimum.at(low, level.nodes, held)
+            np.maximum.at(high, level.nodes, held)
+        feature = (rng.random(lows.shape) + (lows < highs)).argmax(axis=0)
+        low, high = feature.choose(lows), feature.choose(highs)
         splits = (low < high) & (level.depth < max_depth)
         path = level.depth + _typical_depth(np.bincount(level.nodes))
-        cut = cut_between(low, high, rng.random(len(feature)))
+        cut = cut_between(low, high, rng.random(level.width))
         output = path / typical if size > 1 else 1.0
         return np.where(splits, feature, LEAF), np.where(splits, cut, output)
 

@@ -15,16 +15,7 @@ from pyspark.sql import functions as F
 
 from moodtape.cluster import ship_with_tasks
 from moodtape.config import BY_ASSET, N_TREES, SEED
-from moodtape.models.trees import (
-    FOREST_COLUMNS,
-    LEAF,
-    Forest,
-    Level,
-    cut_between,
-    grow,
-    node_ranges,
-    shuffled_features,
-)
+from moodtape.models.trees import FOREST_COLUMNS, LEAF, Forest, Level, cut_between, grow
 from moodtape.operators.per_series import apply_models, extend_series, matrix, summarize_series
 
 ship_with_tasks(__name__)
@@ -37,7 +28,9 @@ FEATURES = (*FORECAST_FEATURES, "anomaly")
 class _GiniSplitter:
     """Draws the bootstrap samples of a series and chooses its trees' splits.
 
-    `gains` collects the decrease in impurity per tree and feature.
+    A sample is a day in one tree, weighted by how often it was drawn. Per feature, its rank, weight
+    and target are packed into one integer, since sorting integers is several times faster than
+    sorting by them. `gains` collects the decrease in impurity per tree and feature.
     """
 
     def __init__(self, days: pa.Table, features: Sequence[str]) -> None:
@@ -46,51 +39,66 @@ class _GiniSplitter:
         draws = self.rng.integers(n_days, size=(N_TREES, n_days))
         counts = np.bincount((draws + n_days * np.arange(N_TREES)[:, None]).ravel())
         self.trees, rows = np.divmod(np.flatnonzero(counts), n_days)
+        self.points, target = points[rows], days["target"].to_numpy()[rows]
         self.weight = counts[counts > 0]
-        self.ups = self.weight * days["target"].to_numpy()[rows]
-        self.points = points[rows]
-        self.ranks = np.column_stack([np.unique(x, return_inverse=True)[1] for x in points.T])[rows]
-        self.n_days = n_days
+        self.ups = self.weight * target
         self.gains = np.zeros((N_TREES, len(features)))
 
+        self.by_rank = np.sort(points, axis=0)
+        ranks = np.column_stack(list(map(np.searchsorted, self.by_rank.T, points.T)))
+        self.rank_shift = int(self.weight.max()).bit_length() + 1
+        self.node_shift = self.rank_shift + n_days.bit_length()
+        self.packed = (ranks << self.rank_shift)[rows] | (self.weight << 1 | target)[:, None]
+
     def fit(self) -> Forest:
         """Grow the forest. Its leaves hold the share of rises."""
         return grow(self.points, self.trees, self._decide)
 
     def _decide(self, level: Level) -> tuple[np.ndarray, np.ndarray]:
-        weight, ups = (np.add.reduceat(x[level.samples], level.starts) for x in (self.weight, self.ups))
-        low, high = node_ranges(self.ranks, level)
-        candidates = shuffled_features(low < high, self.rng)[:, : math.isqrt(low.shape[1])]
-        tried = np.array([self._best_cuts(level, feature, weight, ups) for feature in candidates.T])
-        best, each = tried[:, 0].argmax(axis=0), np.arange(len(weight))
-        feature, gain, cut = candidates[each, best], tried[best, 0, each], tried[best, 1, each]
-
-        splits = (gain >= 0) & (ups > 0) & (ups < weight)
-        tree = self.trees[level.samples[level.starts]]
-        np.add.at(self.gains, (tree[splits], feature[splits]), gain[splits])
-        return np.where(splits, feature, LEAF), np.where(splits, cut, ups / weight)
+        """Try each mixed node's features in random order, until enough of them could split it."""
+        weight = np.bincount(level.nodes, self.weight[level.samples]).astype(int)
+        ups = np.bincount(level.nodes, self.ups[level.samples]).astype(int)
+        feature, value, gain = np.full(level.width, LEAF), ups / weight, np.full(level.width, -1.0)
+        n_features = self.points.shape[1]
+        tries_left = ((ups > 0) & (ups < weight)) * math.isqrt(n_features)
+        for candidate in self.rng.random((n_features, level.width)).argsort(axis=0):
+            trying = np.flatnonzero(tries_left)
+            if not trying.size:
+                break
+            found, cut = self._best_cuts(
+                level.only(tries_left > 0), candidate[trying], weight[trying], ups[trying]
+            )
+            tries_left[trying] -= found >= 0
+            better = found > gain[trying]
+            won = trying[better]
+            feature[won], value[won], gain[won] = candidate[won], cut[better], found[better]
+
+        tree = np.empty(level.width, int)
+        tree[level.nodes] = self.trees[level.samples]
+        np.add.at(self.gains, (tree, feature), np.maximum(gain, 0))
+        return feature, value
 
     def _best_cuts(
         self, level: Level, feature: np.ndarray, weight: np.ndarray, ups: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Per node, the best gain on its `feature` (-1 if that is constant) and the threshold."""
-        nodes = level.nodes
-        key = nodes * self.n_days + self.ranks[level.samples, feature[nodes]]
-        order = np.argsort(key)
-        key, samples = key[order], level.samples[order]
-        left = np.cumsum(self.weight[samples]) - (np.cumsum(weight) - weight)[nodes]
-        left_ups = np.cumsum(self.ups[samples]) - (np.cumsum(ups) - ups)[nodes]
-        whole = weight[nodes].astype(float)
-        can_cut = (left < whole) & (np.diff(key, append=0) > 0)
-        surplus = left_ups * whole - ups[nodes] * left
-        gain = np.full(len(key), -1.0)
-        np.divide(2 * surplus * surplus, whole * left * (whole - left), out=gain, where=can_cut)
-
-        best = np.maximum.reduceat(gain, level.starts)
-        winners = np.flatnonzero(gain == best[nodes])
-        last_left = winners[np.searchsorted(winners, level.starts)]
-        below, above = samples[last_left], samples.take(last_left + 1, mode="clip")
-        return best, cut_between(self.points[below, feature], self.points[above, feature], 0.5)
+        """Per node, the best gain on its `feature` (-inf if that is constant) and the threshold."""
+        ordered = np.sort(level.nodes << self.node_shift | level.pick(self.packed, feature))
+        nodes, places = ordered >> self.node_shift, ordered >> self.rank_shift
+        own = (ordered & ((1 << self.rank_shift) - 1)) >> 1
+        whole, left = weight[nodes], own.cumsum() - (weight.cumsum() - weight)[nodes]
+        surplus = (own * ((ordered & 1) * whole - ups[nodes])).cumsum().astype(float)
+        score = surplus * surplus / np.maximum(left * (whole - left), 1)
+        score[:-1][places[:-1] == places[1:]] = -np.inf
+        ends = np.flatnonzero(left == whole)
+        score[ends] = -np.inf
+
+        starts = np.concatenate(([0], ends[:-1] + 1))
+        best = np.maximum.reduceat(score, starts)
+        winners = np.flatnonzero(score == best[nodes])
+        last_left = winners[winners.searchsorted(starts)]
+        sides = ordered.take([last_left, last_left + 1], mode="clip")
+        below, above = self.by_rank[sides % (1 << self.node_shift) >> self.rank_shift, feature]
+        return 2 * best / weight, cut_between(below, above, 0.5)
 
 
 def with_fitted_proba(days: DataFrame, keys: Sequence[str] = BY_ASSET) -> DataFrame:

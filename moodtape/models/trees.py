@@ -20,12 +20,23 @@ FOREST_COLUMNS = "n_trees int, node_features array<tinyint>, node_values array<d
 
 
 class Level(NamedTuple):
-    """The open nodes at one depth of all trees, and the sampled rows in them, sorted by node."""
+    """The `width` nodes at one depth of all trees: the samples that reach them, and which each."""
 
     depth: int
+    width: int
     samples: np.ndarray
     nodes: np.ndarray
-    starts: np.ndarray
+
+    def only(self, kept: np.ndarray) -> "Level":
+        """The nodes that a mask picks, numbered anew."""
+        if kept.all():
+            return self
+        staying, numbers = np.flatnonzero(kept[self.nodes]), kept.cumsum() - 1
+        return Level(self.depth, kept.sum(), self.samples[staying], numbers[self.nodes[staying]])
+
+    def pick(self, table: np.ndarray, feature: np.ndarray) -> np.ndarray:
+        """From a table of samples by features, each sample's entry for its node's `feature`."""
+        return table.take(self.samples * table.shape[1] + feature[self.nodes])
 
 
 class Forest(NamedTuple):
@@ -46,52 +57,40 @@ class Forest(NamedTuple):
 
     def predict(self, points: np.ndarray) -> np.ndarray:
         """Each point's leaf output, averaged over the trees."""
-        splits = self.node_features != LEAF
-        first_child = self.n_trees + 2 * (np.cumsum(splits) - 1)
+        features = self.node_features.astype(np.intp)
+        splits = features != LEAF
+        first_child = self.n_trees + 2 * (splits.cumsum() - 1)
         at = np.tile(np.arange(self.n_trees), len(points))
+        offsets = np.arange(0, points.size, points.shape[1]).repeat(self.n_trees)
         moving = np.flatnonzero(splits[at])
         while moving.size:
             node = at[moving]
-            value = points[moving // self.n_trees, self.node_features[node]]
+            value = points.take(offsets[moving] + features[node])
             at[moving] = child = first_child[node] + (value > self.node_values[node])
-            moving = moving[splits[child]]
+            moving = moving.compress(splits[child])
         return self.node_values[at].reshape(len(points), self.n_trees).mean(axis=1)
 
 
 def grow(
     points: np.ndarray, trees: np.ndarray, decide: Callable[[Level], tuple[np.ndarray, np.ndarray]]
 ) -> Forest:
-    """Grow a forest on sampled `points`, each in the tree that the ascending `trees` names.
+    """Grow a forest on sampled `points`, each in the tree that `trees` names.
 
     `decide` gives the feature and value of every node of a level.
     """
-    features, values = [], []
-    samples, nodes = np.arange(len(points)), trees
-    while samples.size:
-        starts = np.flatnonzero(np.diff(nodes, prepend=-1))
-        feature, value = decide(Level(len(features), samples, nodes, starts))
+    features, values, n_trees = [], [], int(trees.max()) + 1
+    level = Level(0, n_trees, np.arange(len(points)), trees)
+    while level.width:
+        feature, value = decide(level)
         features.append(feature)
         values.append(value)
 
         splits = feature != LEAF
-        going_on = splits[nodes]
-        samples, nodes = samples[going_on], nodes[going_on]
-        goes_right = points[samples, feature[nodes]] > value[nodes]
-        children = 2 * (np.cumsum(splits) - 1)[nodes] + goes_right
-        order = np.argsort(children, kind="stable")
-        samples, nodes = samples[order], children[order]
-    return Forest(len(features[0]), np.concatenate(features).astype(np.int8), np.concatenate(values))
-
-
-def node_ranges(points: np.ndarray, level: Level) -> tuple[np.ndarray, np.ndarray]:
-    """The lowest and the highest value of each feature in each node."""
-    held = points[level.samples]
-    return np.minimum.reduceat(held, level.starts), np.maximum.reduceat(held, level.starts)
-
-
-def shuffled_features(varying: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """Each node's features in random order, those that vary within it first."""
-    return np.argsort(rng.random(varying.shape) - varying, axis=1)
+        parents = level.only(splits)
+        goes_right = parents.pick(points, feature[splits]) > value[splits][parents.nodes]
+        children = 2 * parents.nodes + goes_right
+        level = Level(level.depth + 1, 2 * parents.width, parents.samples, children)
+    return Forest(n_trees, np.concatenate(features).astype(np.int8), np.concatenate(values))
 
 
 def cut_between(low: np.ndarray, high: np.ndarray, share: np.ndarray | float) -> np.ndarray:

@@ -4,20 +4,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtape.cluster import materialize, ship_with_tasks
 from moodtape.config import BY_ASSET, SEED
 from moodtape.functions.formatting import fixed
 from moodtape.functions.performance import by_date
-from moodtape.functions.stats import correlation_p_value, mean_rank, pearson
-from moodtape.operators.per_series import matrix, summarize_series
+from moodtape.functions.stats import correlation_p_value, mean_rank, pearson, snap_to_zero
+from moodtape.operators.per_series import extend_series, matrix, summarize_series
 from moodtape.operators.ranking import with_place, with_running_min
 
 ship_with_tasks(__name__)
 
 COEFFICIENTS = ("pearson_close", "pearson_ret", "spearman_close", "spearman_ret")
+_PAIR = ("avg_sentiment", "ret")
 
 # Resamples are drawn in blocks of about this many days, which bounds a task's memory.
 _DRAWS_PER_BLOCK = 1_000_000
@@ -55,28 +57,37 @@ def lagged_correlations(features: DataFrame, max_lag: int = 5) -> DataFrame:
     )
 
 
+def _pearson_by_row(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Pearson's coefficient of each row of `x` with that of `y`; NaN where one is constant."""
+    varied = (x != x[:, :1]).any(axis=1) & (y != y[:, :1]).any(axis=1)
+    x, y = x - x.mean(axis=1, keepdims=True), y - y.mean(axis=1, keepdims=True)
+    xy, xx, yy = (np.einsum("ij,ij->i", a, b) for a, b in ((x, y), (x, x), (y, y)))
+    return np.clip(xy / np.sqrt(np.where(varied, xx * yy, np.nan)), -1, 1)
+
+
+def _rolling(days: pa.Table, span: int) -> dict:
+    found = {name: np.full(days.num_rows, np.nan) for name in ("pearson", "spearman")}
+    if days.num_rows >= span:
+        spans = sliding_window_view(matrix(days, _PAIR).T.copy(), span, axis=1)
+        # Members below minus members above is linear in the mean rank, and needs no sort.
+        ranks = sum(np.sign(spans - spans[..., [member]]) for member in range(span))
+        found["pearson"][span - 1 :] = _pearson_by_row(*spans)
+        found["spearman"][span - 1 :] = _pearson_by_row(*ranks)
+    return found
+
+
 def rolling_correlations(days: DataFrame, span: int = 30) -> DataFrame:
-    """Pearson's and Spearman's coefficients of sentiment and return over each `span` rows."""
-    recent = by_date(BY_ASSET).rowsBetween(1 - span, 0)
-    spans = days.select(
-        "asset",
-        "date",
-        F.lag("date", span - 1).over(by_date(BY_ASSET)).alias("from_date"),
-        F.collect_list("avg_sentiment").over(recent).alias("moods"),
-        F.collect_list("ret").over(recent).alias("rets"),
-    ).dropna(subset="from_date")
-
-    def centred_rank(value: str, values: str) -> Column:
-        """Members below minus members above: linear in the mean rank, and needs no sort."""
-        return sum(F.signum(F.col(value) - F.col(values)[place]) for place in range(span))
-
-    members = spans.select("*", F.posexplode("moods").alias("place", "mood"))
-    ranked = members.withColumn("ret", F.col("rets")[F.col("place")]).withColumns(
-        {"mood_rank": centred_rank("mood", "moods"), "ret_rank": centred_rank("ret", "rets")}
-    )
-    return ranked.groupBy("asset", "date", "from_date").agg(
-        pearson("mood", "ret").alias("pearson"), pearson("mood_rank", "ret_rank").alias("spearman")
-    )
+    """Pearson's and Spearman's coefficients of sentiment and return over each `span` rows.
+
+    A window function can't rank within a sliding frame, and copying each day to all of its spans
+    costs many times more than ranking the series in NumPy.
+    """
+    from_date = F.lag("date", span - 1).over(by_date(BY_ASSET)).alias("from_date")
+    dated = days.select("asset", "date", from_date, *_PAIR)
+    compute = partial(_rolling, span=span)
+    rolled = extend_series(dated, BY_ASSET, compute, "pearson double, spearman double")
+    coefficients = [snap_to_zero(F.nanvl(c, F.lit(None))).alias(c) for c in ("pearson", "spearman")]
+    return rolled.dropna(subset="from_date").select("asset", "date", "from_date", *coefficients)
 
 
 def _return_correlations(days: DataFrame, min_days: int) -> DataFrame:
@@ -101,24 +112,15 @@ def significance(days: DataFrame, min_days: int = 10, max_q: float = 0.05) -> Da
     return screened.select(*tested.columns, "q_value", significant)
 
 
-def _resampled_correlations(pairs: np.ndarray, count: int, rng: np.random.Generator) -> np.ndarray:
-    """Pearson's coefficient of `count` resamples, less those with a constant side."""
-    draws = rng.integers(len(pairs), size=(count, len(pairs)))
-    x, y = pairs[:, 0][draws], pairs[:, 1][draws]
-    varied = (np.ptp(x, axis=1) > 0) & (np.ptp(y, axis=1) > 0)
-    x -= x.mean(axis=1, keepdims=True)
-    y -= y.mean(axis=1, keepdims=True)
-    xy, xx, yy = (np.einsum("ij,ij->i", a, b)[varied] for a, b in ((x, y), (x, x), (y, y)))
-    return np.clip(xy / np.sqrt(xx * yy), -1, 1)
-
-
 def _interval(days: pa.Table, resamples: int, confidence: float) -> dict:
-    pairs, rng = matrix(days, ["avg_sentiment", "ret"]), np.random.default_rng(SEED)
-    block = max(1, _DRAWS_PER_BLOCK // len(pairs))
-    sizes = [min(block, resamples - done) for done in range(0, resamples, block)]
-    found = np.concatenate([_resampled_correlations(pairs, size, rng) for size in sizes])
-    tail = (1 - confidence) / 2
-    low, high = np.quantile(found, [tail, 1 - tail]) if found.size else (None, None)
+    (moods, returns), rng = matrix(days, _PAIR).T, np.random.default_rng(SEED)
+    block = max(1, _DRAWS_PER_BLOCK // days.num_rows)
+    found = np.empty(resamples)
+    for part in np.split(found, range(block, resamples, block)):
+        draws = rng.integers(days.num_rows, size=(len(part), days.num_rows))
+        part[:] = _pearson_by_row(moods[draws], returns[draws])
+    defined, tail = found[~np.isnan(found)], (1 - confidence) / 2
+    low, high = np.quantile(defined, [tail, 1 - tail]) if defined.size else (None, None)
     return {"ci_low": low, "ci_high": high}
 
 
@@ -126,7 +128,7 @@ def bootstrap_intervals(
     days: DataFrame, resamples: int = 1000, confidence: float = 0.9, min_days: int = 30
 ) -> DataFrame:
     """A percentile bootstrap interval around each asset's correlation of sentiment and return."""
-    pairs = materialize(days.select("asset", "date", "avg_sentiment", "ret"))
+    pairs = materialize(days.select("asset", "date", *_PAIR))
     interval = partial(_interval, resamples=resamples, confidence=confidence)
     intervals = summarize_series(pairs, BY_ASSET, interval, "ci_low double, ci_high double")
     return _return_correlations(pairs, min_days).join(intervals, "asset")

@@ -9,7 +9,8 @@ from moodtape.cluster import task_count
 
 # Spark's broadcast threshold is applied to compressed files, while rows are measured uncompressed.
 _COMPRESSION_RATIO = 8
-_BYTES_PER_FIELD = 8
+# What a row takes up in a broadcast hash table besides its values.
+_ROW_OVERHEAD_BYTES = 64
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -21,7 +22,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure `rows` against the limit. An estimate would miss what exploding a list adds."""
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(rows.columns)
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
     size = rows.agg(F.sum(row_bytes)).first()[0] or 0
     return size <= broadcast_limit(rows.sparkSession)
 

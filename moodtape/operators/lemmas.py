@@ -1,11 +1,13 @@
 """Dropping stop words and reducing words to their base forms."""
 
+from string import ascii_lowercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtape.cluster import materialize
 from moodtape.functions.arrays import bind
-from moodtape.functions.text import WHITE_SPACE, without_links, words
+from moodtape.functions.text import WHITE_SPACE, keep_only, without_links, words
 from moodtape.operators.word_table import WordTable
 from moodtape.sources.literals import small_table
 
@@ -70,7 +72,7 @@ def _clause_words(text: Column) -> Column:
     """The words of `clean_text`, with a marker wherever punctuation ended a clause."""
     lowered = without_links(F.lower(text))
     marked = F.regexp_replace(lowered, rf"[.,:;!?](?=[{WHITE_SPACE}])", f" {_CLAUSE_END}")
-    letters = F.regexp_replace(marked, f"[^a-z](?<![ {_CLAUSE_END}])(?<![{WHITE_SPACE}])", "")
+    letters = keep_only(marked, ascii_lowercase + _CLAUSE_END)
     return F.regexp_extract_all(letters, F.lit(f"[a-z]+|{_CLAUSE_END}"), 0)
 
 

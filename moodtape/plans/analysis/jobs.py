@@ -45,10 +45,10 @@ def correlation_report(
 ) -> DataFrame:
     """Report per asset how daily sentiment correlates with price and with return.
 
-    The two paths replace the tables `sentiment_archive` and `price_bars`.
+    The two paths take tables stored by `build_sentiment` or `merge_periods`, and by `build_prices`.
     """
-    inputs = Inputs(spark, data_dir, sentiment_archive=sentiment_path, price_bars=prices_path)
-    days = features.report_days(shared.archive_features(inputs), start, end)
+    aligned = shared.archive_features(Inputs(spark, data_dir), sentiment_path, prices_path)
+    days = features.report_days(aligned, start, end)
     return _reported_correlations(days, Outputs(spark, output_dir))
 
 

@@ -86,11 +86,11 @@ def anomaly_report(
 ) -> DataFrame:
     """Label each asset's days as normal or anomalous by their sentiment and return.
 
-    Also stores `normal_days` and `outlier_days` apart, ready to be drawn. The two paths replace the
-    tables `sentiment_archive` and `price_bars`.
+    Also stores `normal_days` and `outlier_days` apart, ready to be drawn. The two paths take tables
+    stored by `build_sentiment` or `merge_periods`, and by `build_prices`.
     """
-    inputs = Inputs(spark, data_dir, sentiment_archive=sentiment_path, price_bars=prices_path)
-    days = features.report_days(shared.archive_features(inputs), start, end)
+    aligned = shared.archive_features(Inputs(spark, data_dir), sentiment_path, prices_path)
+    days = features.report_days(aligned, start, end)
     return _reported_anomalies(days, Outputs(spark, output_dir))
 
 
@@ -167,15 +167,18 @@ def period_backtest(
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     keys = BY_ASSET_AND_PERIOD
     chosen = inputs.periods if period is None else [inputs.period(period)]
-    wanted = F.lit(True) if asset is None else F.col("asset") == asset
-    assets = inputs.table("assets").where(wanted)
-    if asset is not None and assets.isEmpty():
-        raise StudyError(f"Unknown asset {asset!r}.")
+    series = periods.separate_periods(shared.period_series(inputs), chosen)
+    assets, prices = inputs.table("assets"), shared.all_prices(inputs)
+    if asset is not None:
+        named = F.col("asset") == asset
+        assets, series = assets.where(named), series.where(named)
+        if not (configured := assets.first()):
+            raise StudyError(f"Unknown asset {asset!r}.")
+        prices = prices.where(named & (F.col("ticker") == configured.ticker))
 
-    series = periods.separate_periods(inputs.table("sentiment_archive").where(wanted), chosen)
-    prices = shared.all_prices(inputs).where(wanted)
     aligned = materialize(features.daily_features(series, prices, keys))
-    skipped = features.skipped_series(aligned, periods.for_each_period(assets, chosen).select(*keys))
+    expected = periods.for_each_period(assets, chosen).select(*keys)
+    skipped = features.skipped_series(aligned, expected)
     if asset is not None and period is not None and (problem := skipped.first()):
         raise StudyError(f"The series of {asset} in {period} is {problem.reason}.")
     outputs.warn("skipped_series", skipped, "Skipped series")

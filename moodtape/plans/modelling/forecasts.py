@@ -113,14 +113,20 @@ def sentiment_ablation(
     return pooled.ablation(*holdout.split_at(aligned, first_test_day), max_depth)
 
 
-def pooled_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit one readable model of how sentiment and return shift the odds of a rise the next day."""
+def pooled_logistic_fit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fit one readable model of how sentiment and return shift the odds of a rise the next day.
+
+    Reports how many iterations the fit took and whether it converged.
+    """
+    schema = "term string, coefficient double, n_rows bigint"
     days = complete_days(shared.archive_features(Inputs(spark, data_dir)))
-    fit, terms = fit_logistic(days, direction.FORECAST_FEATURES), []
+    fit = fit_logistic(days, direction.FORECAST_FEATURES)
     if fit is None:
         log.warning("There is nothing to fit: the days don't include both rises and falls")
-    else:
-        level = logging.INFO if fit.converged else logging.WARNING
-        log.log(level, "Logistic fit: %d iterations, converged: %s", fit.iterations, fit.converged)
-        terms = [(term, value, fit.n_rows) for term, value in fit.coefficients.items()]
-    return small_table(spark, terms, "term string, coefficient double, n_rows bigint")
+        return small_table(spark, [], schema)
+    course = small_table(spark, [(fit.iterations, fit.converged)], "iterations int, converged boolean")
+    level = logging.INFO if fit.converged else logging.WARNING
+    Outputs(spark, output_dir).report("logistic_fit", course, "Logistic fit", level)
+    return small_table(spark, [(*term, fit.n_rows) for term in fit.coefficients.items()], schema)

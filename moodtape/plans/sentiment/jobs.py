@@ -14,7 +14,7 @@ from moodtape.operators import periods
 from moodtape.operators.sentiment import mean_sentiment, post_date
 from moodtape.plans import shared
 from moodtape.sources import filesystem
-from moodtape.sources.inputs import Inputs
+from moodtape.sources.inputs import Inputs, read_stored
 from moodtape.sources.outputs import Outputs
 from moodtape.stores.daily_sentiment import DailySentimentStore
 
@@ -95,13 +95,13 @@ def merge_periods(
 
     The series come from the archive, or from `sentiment_path`, such as a stored `daily_sentiment`.
     """
-    inputs = Inputs(spark, data_dir, sentiment_archive=sentiment_path)
-    listed = merge_order(inputs.periods)
-    present = periods.periods_with_data(inputs.table("sentiment_archive"), listed)
+    inputs = Inputs(spark, data_dir)
+    series, listed = shared.period_series(inputs, sentiment_path), merge_order(inputs.periods)
+    present = periods.periods_with_data(series, listed)
     for name in listed:
         if name not in present:
             log.warning("Period %s has no data and is skipped", name)
-    merged = shared.merged_archive(inputs)
+    merged = periods.merge_periods(series, inputs.periods)
     if not present:
         log.warning("No listed period has data, so nothing is written")
         return merged
@@ -123,7 +123,7 @@ def aggregate_daily_sentiment(
     if scored_path is None:
         outputs.store("post_scores", shared.post_scores(Inputs(spark, data_dir)))
         scored_path = outputs.path("post_scores")
-    scored = spark.read.schema(schemas.POST_SCORES).parquet(scored_path).dropna()
+    scored = read_stored(spark, scored_path, schemas.POST_SCORES).dropna()
     daily = materialize(mean_sentiment(scored, post_date()))
     one_file = daily.select("date", "avg_sentiment").coalesce(1).sortWithinPartitions("date")
     written = outputs.store_csv("market_sentiment", one_file)

@@ -6,12 +6,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodtape import schemas
 from moodtape.config import PRICE_END, PRICE_START, Period
 from moodtape.functions import text
 from moodtape.operators import features, periods, prices, routing, scoring, sentiment
 from moodtape.operators.versions import latest_fetch
-from moodtape.schemas import POST_FIELDS
-from moodtape.sources.inputs import Inputs
+from moodtape.sources.inputs import Inputs, read_stored
 
 
 def current_posts(inputs: Inputs) -> DataFrame:
@@ -37,7 +37,7 @@ def scored_posts_by_period(inputs: Inputs) -> DataFrame:
     texts = {"full_text": text.full_text(), "clean_text": text.clean_text(F.col("lowered"))}
     scored = scorer(inputs).score(matched.withColumns(texts), F.col("clean_text"))
     return periods.posts_by_period(scored, inputs.periods).select(
-        "asset", "period", *POST_FIELDS, *texts, "sentiment", sentiment.post_date()
+        "asset", "period", *schemas.POST_FIELDS, *texts, "sentiment", sentiment.post_date()
     )
 
 
@@ -57,9 +57,16 @@ def sentiment_from_posts(
     return sentiment.period_sentiment(mentions, chosen, whole_end_day)
 
 
+def period_series(inputs: Inputs, sentiment_path: str | None = None) -> DataFrame:
+    """The daily series per asset and period: those stored at a path, or else the archive's."""
+    if sentiment_path is None:
+        return inputs.table("sentiment_archive")
+    return read_stored(inputs.spark, sentiment_path, schemas.SENTIMENT_ARCHIVE)
+
+
 def merged_archive(inputs: Inputs) -> DataFrame:
     """The archived period series, merged into one per asset."""
-    return periods.merge_periods(inputs.table("sentiment_archive"), inputs.periods)
+    return periods.merge_periods(period_series(inputs), inputs.periods)
 
 
 def all_prices(inputs: Inputs) -> DataFrame:
@@ -74,9 +81,14 @@ def study_prices(inputs: Inputs, start: date = PRICE_START, end: date = PRICE_EN
     return prices.asset_prices(bars, inputs.table("assets"))
 
 
-def archive_features(inputs: Inputs) -> DataFrame:
-    """The daily features of the merged archive."""
-    return features.daily_features(merged_archive(inputs), all_prices(inputs))
+def archive_features(
+    inputs: Inputs, sentiment_path: str | None = None, prices_path: str | None = None
+) -> DataFrame:
+    """The daily features of the archive and the bars, or of stored series in place of either."""
+    merged = periods.merge_periods(period_series(inputs, sentiment_path), inputs.periods)
+    if prices_path is None:
+        return features.daily_features(merged, all_prices(inputs))
+    return features.daily_features(merged, read_stored(inputs.spark, prices_path, schemas.PRICES))
 
 
 def market_features(inputs: Inputs) -> DataFrame:

@@ -41,4 +41,7 @@ INPUT_TABLES = {
 
 # Stored results that other jobs read.
 POST_SCORES = "created_utc timestamp, sentiment double"
+PRICES = (
+    "asset string, date date, close double, high double, low double, open double, volume bigint"
+)
 DAILY_SENTIMENT = "asset string, period string, date date, n_posts bigint, avg_sentiment double"

@@ -23,20 +23,27 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.nanvl(name, F.lit(None)) for name in doubles})
 
 
-class Inputs:
-    """The tables in a data folder, each a Parquet file or folder called NAME.parquet.
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Another job's output. A column that isn't there is an error, not a column of nulls."""
+    if not filesystem.exists(spark, path):
+        raise StudyError(f"There is no table at {path}.")
+    rows = spark.read.schema(schema).parquet(path)
+    found = rows.columns if rows.isEmpty() else spark.read.parquet(path).columns
+    if missing := [name for name in rows.columns if name not in found]:
+        raise StudyError(f"The table at {path} lacks the columns {missing}.")
+    return nan_to_null(rows)
+
 
-    Keyword arguments point single tables elsewhere, such as at another job's output.
-    """
+class Inputs:
+    """The tables in a data folder, each a Parquet file or folder called NAME.parquet."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, **paths: str | None) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self._data_dir = data_dir.rstrip("/")
-        self._paths = paths
 
     def path(self, name: str) -> str:
         """Where a table lies."""
-        return self._paths.get(name) or f"{self._data_dir}/{name}.parquet"
+        return f"{self._data_dir}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
         """A table with its declared columns, and NaN read as null."""

@@ -14,6 +14,7 @@ from moodtape.functions.dates import month_number, utc_day
 from moodtape.operators.sentiment import with_mean
 from moodtape.plans.shared import scorer
 from moodtape.sources.inputs import Inputs
+from moodtape.sources.literals import small_table
 from moodtape.sources.outputs import Outputs
 from moodtape.stores.ledger import MentionLedger, add_up
 from moodtape.stores.versioned import VersionedTable
@@ -85,8 +86,8 @@ def stream_sliding_alerts(
         alerts.refresh_from({"windows": windows}, alarming)
 
     run_stream(source, inputs, outputs, ["posts"], handle)
-    too_late = F.lit(windows.current.notes.get("too_late", 0)).alias("n_rows")
-    outputs.report("too_late", spark.range(1, numPartitions=1).select(too_late), "Rows too late")
+    too_late = small_table(spark, [[windows.current.notes.get("too_late", 0)]], "n_rows bigint")
+    outputs.report("too_late", too_late, "Rows that came too late")
     return alerts.read()
 
 

@@ -4,7 +4,6 @@ import csv
 import io
 import random
 import re
-from datetime import date
 
 import pandas as pd
 import pyarrow.parquet as pq

@@ -102,7 +102,7 @@ def test_scoring_stays_in_the_jvm_and_shuffles_no_text(spark, sample_dir, capsys
     assert shuffled and not re.search("title|selftext|lowered", " ".join(shuffled))
 
 
-@pytest.mark.parametrize("name", ["rule_metrics", "trade_list", "grid_sweep", "rolling_correlation"])
+@pytest.mark.parametrize("name", ["rule_metrics", "trade_list", "grid_sweep", "lagged_correlation"])
 def test_work_on_aligned_series_adds_no_shuffle(spark, sample_dir, capsys, name):
     aligned, whole = (plan_of(spark, capsys, job, sample_dir) for job in ("daily_features", name))
     assert whole.count("hashpartitioning") == aligned.count("hashpartitioning")

@@ -95,8 +95,11 @@ def test_jobs_chain_through_their_stored_tables(spark, awkward_dir, tmp_path, ca
 
     jobs.build_sentiment(spark, awkward_dir, out)
     jobs.merge_periods(spark, awkward_dir, out, sentiment_path=f"{out}/daily_sentiment")
-    report = correlation_report(spark, awkward_dir, out, sentiment_path=f"{out}/merged_sentiment")
+    build_prices(spark, awkward_dir, out)
+    report = correlation_report(spark, awkward_dir, out, f"{out}/merged_sentiment", f"{out}/prices")
     assert_same_rows(report, by_sql("posts_to_correlation", awkward_dir))
+    with pytest.raises(StudyError, match="lacks the columns"):
+        correlation_report(spark, awkward_dir, out, sentiment_path=f"{out}/prices")
 
 
 def test_rebuilding_a_period_leaves_the_other_files_alone(spark, awkward_dir, tmp_path):
