@@ -23,7 +23,9 @@ def _options(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
-def _add_flag(parser: argparse.ArgumentParser, name: str, annotation: type, default: object) -> None:
+def _add_flag(
+    parser: argparse.ArgumentParser, name: str, annotation: type, default: object
+) -> None:
     kind = (get_args(annotation) or [annotation])[0]
     flag, note = "--" + name.replace("_", "-"), None if default is None else f"default: {default}"
     if kind is bool:
@@ -41,7 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="folder with the input tables")
-        command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table")
+        command.add_argument("--save", metavar="PATH", help="save the result as a new table")
         for option in _options(job):
             if is_dataclass(option.default):
                 for field in fields(option.default):

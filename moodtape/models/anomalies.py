@@ -97,7 +97,7 @@ def fit_anomaly_models(days: DataFrame) -> DataFrame:
 
 
 def judge_days(days: DataFrame, models: DataFrame) -> DataFrame:
-    """Add `anomaly_score`, `cutoff` and `anomaly` by stored models, for the assets that have one."""
+    """Add `anomaly_score`, `cutoff` and `anomaly` for the assets that have a stored model."""
 
     def score(series: pa.Table, model: pa.Table) -> dict:
         cutoff = np.full(series.num_rows, model["cutoff"][0].as_py())

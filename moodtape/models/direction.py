@@ -111,7 +111,7 @@ def with_fitted_proba(days: DataFrame, keys: Sequence[str] = BY_ASSET) -> DataFr
 
 
 def feature_importances(days: DataFrame) -> DataFrame:
-    """Each feature's share in the splits of `with_fitted_proba`, for assets with rises and falls."""
+    """Each feature's share in the splits of `with_fitted_proba`, where both targets occur."""
 
     def importances(series: pa.Table) -> dict:
         splitter = _GiniSplitter(series, FEATURES)

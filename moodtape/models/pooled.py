@@ -16,7 +16,7 @@ from moodtape.models.direction import FORECAST_FEATURES
 from moodtape.models.holdout import roc_auc
 from moodtape.sources.literals import small_table
 
-# With three noisy features, deeper trees learn mostly noise, and every level is a pass over the data.
+# With three noisy features deeper trees learn mostly noise, and each level is a pass over the data.
 MAX_DEPTH = 5
 
 FEATURE_SETS = {

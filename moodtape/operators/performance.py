@@ -30,7 +30,8 @@ AXIS_LOW, AXIS_HIGH = 0.98, 1.02
 
 def buy_hold_curves(days: DataFrame, keys: Sequence[str] = BY_ASSET) -> DataFrame:
     """The equity of holding each series, with its running peak and drawdown."""
-    curves = days.select(*keys, "date", "ret", equity_curve(F.col("ret"), keys).alias("cum_buy_hold"))
+    curve = equity_curve(F.col("ret"), keys)
+    curves = days.select(*keys, "date", "ret", curve.alias("cum_buy_hold"))
     peak = F.col("peak")
     drawdown = peak - F.col("cum_buy_hold")
     return curves.withColumn("peak", running_peak("cum_buy_hold", keys)).withColumns(
@@ -98,7 +99,8 @@ def next_day_results(curves: DataFrame, cost: float = TRADING_COST) -> DataFrame
     """What each backtest earns when it acts a day after its signals and pays for its trades."""
     backtest = by_date(BY_ASSET_AND_SETTING)
     held, held_before = (F.lag("position", back, FLAT).over(backtest) for back in (1, 2))
-    delayed = curves.withColumns({"gross": F.col("ret") * held, "trades": F.abs(held - held_before)})
+    turnover = F.abs(held - held_before)
+    delayed = curves.withColumns({"gross": F.col("ret") * held, "trades": turnover})
     net = F.col("gross") - cost * F.col("trades")
     return delayed.groupBy(*BY_ASSET_AND_SETTING).agg(
         F.count("*").alias("n_days"),

@@ -52,7 +52,8 @@ def of_one_fetch(matched: DataFrame, earliest: bool = False) -> DataFrame:
     """
     choose, extreme = (earliest_fetch, F.min) if earliest else (latest_fetch, F.max)
     chosen = F.col("fetched_at") == extreme("fetched_at").over(Window.partitionBy("id"))
-    return choose(matched, "id", "asset").withColumn("chosen", chosen).where("chosen").drop("chosen")
+    folded = choose(matched, "id", "asset")
+    return folded.withColumn("chosen", chosen).where("chosen").drop("chosen")
 
 
 def current_matches(

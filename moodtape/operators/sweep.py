@@ -75,7 +75,8 @@ def _band_legs(signals: DataFrame) -> DataFrame:
     ).withColumn("proba_threshold", F.explode(F.lit(PROBA_LEVELS)))
 
     def leg(held: Column, side: int) -> Column:
-        earned = F.when(held & (F.col("level") == F.col("band")), F.col("ret") * side).otherwise(0.0)
+        counts = held & (F.col("level") == F.col("band"))
+        earned = F.when(counts, F.col("ret") * side).otherwise(0.0)
         return _leg(F.sum(earned), F.sum(earned * earned), F.product(1 + earned))
 
     confident, odd = F.col("proba") > F.col("proba_threshold"), F.col("anomaly") == OUTLIER

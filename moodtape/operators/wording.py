@@ -38,7 +38,8 @@ def top_lexicon_words(
     """The most used positive and negative lexicon words per asset and period."""
     polarity = F.when(F.col("valence") > 0, "positive").otherwise("negative")
     polar = lexicon.where(F.col("valence") != 0)
-    table = WordTable(polar.select("token", F.col("token").alias("word"), polarity.alias("polarity")))
+    entries = polar.select("token", F.col("token").alias("word"), polarity.alias("polarity"))
+    table = WordTable(entries)
 
     def with_hits(matched: DataFrame) -> DataFrame:
         found = table.look_up(matched, scored_words(letters_only(F.col("lowered"))), "hits")
@@ -87,7 +88,8 @@ def _outcomes(prices: DataFrame) -> DataFrame:
         }
     )
     deviation = F.stddev_samp("next_ret").over(whole)
-    move = F.when(deviation > NOISE, (F.col("next_ret") - F.avg("next_ret").over(whole)) / deviation)
+    surprise = F.col("next_ret") - F.avg("next_ret").over(whole)
+    move = F.when(deviation > NOISE, surprise / deviation)
     moves = closes.withColumn("move", clip(move, MAX_DEVIATIONS)).dropna(subset="move")
     return moves.select("asset", F.explode(F.sequence("since", "date")).alias("date"), "move")
 

@@ -23,7 +23,7 @@ def _reported_correlations(days: DataFrame, outputs: Outputs) -> DataFrame:
 
 
 def daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Align daily sentiment with prices, and derive return, sentiment change and next-day target."""
+    """Align daily sentiment with prices; derive return, sentiment change and next-day target."""
     return _features(spark, data_dir)
 
 
@@ -86,7 +86,8 @@ def lagged_correlation(spark: SparkSession, data_dir: str, max_lag: int = 5) ->
 
 def rolling_correlation(spark: SparkSession, data_dir: str, span: int = 30) -> DataFrame:
     """Track how the link between sentiment and return changes over each asset's recent days."""
-    return correlation.rolling_correlations(features.complete_days(_features(spark, data_dir)), span)
+    days = features.complete_days(_features(spark, data_dir))
+    return correlation.rolling_correlations(days, span)
 
 
 def correlation_significance(

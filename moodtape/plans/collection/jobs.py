@@ -20,7 +20,9 @@ def _mentions(inputs: Inputs) -> DataFrame:
     return routing.mentions(inputs.table("posts"), inputs.table("assets"))
 
 
-def ingest_post_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_post_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Parse the raw JSON feed into a table of posts, and set bad lines aside with a reason.
 
     Stores `posts` and `quarantine`, and reports where every line went.
@@ -34,7 +36,10 @@ def ingest_post_feed(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def upsert_posts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Merge new and repeated fetches into a stored table of current posts."""
     store = PostStore(spark, Outputs(spark, output_dir).path("current_posts"))

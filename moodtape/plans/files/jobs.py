@@ -1,6 +1,6 @@
 """Jobs on a study's CSV files.
 
-The importers read the files in `folder`, or without it the archived folder in the `csv_files` table.
+The importers read the files in `folder`, or else those archived in the `csv_files` table.
 """
 
 from pyspark.sql import DataFrame, SparkSession

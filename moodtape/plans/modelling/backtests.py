@@ -116,7 +116,9 @@ def backtest_daily(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _archive_curves(Inputs(spark, data_dir), Outputs(spark, output_dir))
 
 
-def backtest_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def backtest_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Summarise the model-driven strategy per asset and setting, and store that as `metrics`."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     return _reported_metrics(_archive_curves(inputs, outputs), outputs, BY_ASSET_AND_SETTING)
@@ -141,14 +143,15 @@ def folder_backtest(
 
 
 def model_grid_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate all 37,884 strategy settings on each asset's fitted models; give each mode's best."""
+    """Evaluate all 37,884 settings on each asset's fitted models, and give each mode's best."""
     days = model_days(shared.archive_features(Inputs(spark, data_dir)))
     return sweep.sweep(_model_signals(days, BY_ASSET))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per asset how much the direction model relies on each of its four features."""
-    return direction.feature_importances(model_days(shared.archive_features(Inputs(spark, data_dir))))
+    days = model_days(shared.archive_features(Inputs(spark, data_dir)))
+    return direction.feature_importances(days)
 
 
 def period_backtest(

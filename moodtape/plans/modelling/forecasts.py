@@ -57,7 +57,8 @@ def new_day_anomalies(
     days = complete_days(shared.archive_features(inputs))
     days = materialize(days.select("asset", "date", is_new, *anomalies.FEATURES))
     past = holdout.with_enough_days(days.where(~F.col("is_new")), min_days)
-    models = outputs.store("anomaly_models", anomalies.fit_anomaly_models(past), _MODEL_FILE_OPTIONS)
+    fitted = anomalies.fit_anomaly_models(past)
+    models = outputs.store("anomaly_models", fitted, _MODEL_FILE_OPTIONS)
     return anomalies.judge_days(days, models)
 
 
@@ -97,7 +98,8 @@ def pooled_holdout_forecast(
         log.warning("There are no days before %s to train on", first_test_day)
         return small_table(spark, [], "asset string, date date, target int, proba double")
     path = outputs.path("pooled_model")
-    pooled.fit_forest(pooled.training_set(train), max_depth=max_depth).write().overwrite().save(path)
+    fitted = pooled.fit_forest(pooled.training_set(train), max_depth=max_depth)
+    fitted.write().overwrite().save(path)
     model = RandomForestClassificationModel.load(path)
     return pooled.with_proba(test, model).select("asset", "date", "target", "proba")
 
@@ -126,7 +128,8 @@ def pooled_logistic_fit(
     if fit is None:
         log.warning("There is nothing to fit: the days don't include both rises and falls")
         return small_table(spark, [], schema)
-    course = small_table(spark, [(fit.iterations, fit.converged)], "iterations int, converged boolean")
+    outcome = [(fit.iterations, fit.converged)]
+    course = small_table(spark, outcome, "iterations int, converged boolean")
     level = logging.INFO if fit.converged else logging.WARNING
     Outputs(spark, output_dir).report("logistic_fit", course, "Logistic fit", level)
     return small_table(spark, [(*term, fit.n_rows) for term in fit.coefficients.items()], schema)

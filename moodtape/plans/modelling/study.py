@@ -37,7 +37,9 @@ def posts_to_backtest(
     origin = {name: filesystem.fingerprint(spark, inputs.path(name)) for name in TABLES}
     stages = Stages(outputs, origin | {"options": f"{start} {end} {setting}"})
 
-    scored = stages.run("scored_posts", lambda: shared.scored_posts_by_period(inputs), by_period=True)
+    scored = stages.run(
+        "scored_posts", lambda: shared.scored_posts_by_period(inputs), by_period=True
+    )
     means = mean_sentiment(scored, "asset", "period", post_date())
     daily = stages.run("daily_sentiment", lambda: means, by_period=True)
     merged = stages.run("merged_sentiment", lambda: merge_periods(daily, inputs.periods))

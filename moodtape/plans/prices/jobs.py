@@ -22,7 +22,8 @@ def build_prices(
 ) -> DataFrame:
     """Store one price series per asset as `prices`, from start up to but not including end."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    stored = outputs.store_by_asset("prices", shared.study_prices(inputs, start, end).drop("ticker"))
+    series = shared.study_prices(inputs, start, end).drop("ticker")
+    stored = outputs.store_by_asset("prices", series)
     assets = inputs.table("assets").select("asset", "ticker")
     missing = assets.join(stored.select("asset").distinct(), "asset", "left_anti")
     outputs.warn("without_prices", missing, "No prices for")
@@ -30,7 +31,10 @@ def build_prices(
 
 
 def upsert_price_bars(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Merge late and revised bars into a stored price history, and mark restated closes."""
     store = BarStore(spark, Outputs(spark, output_dir).path("current_bars"))

@@ -1,6 +1,7 @@
 -- uses: daily_features
 WITH curves AS (
-    SELECT asset, date, ret, product(1 + ret) OVER (PARTITION BY asset ORDER BY date) AS cum_buy_hold
+    SELECT asset, date, ret,
+        product(1 + ret) OVER (PARTITION BY asset ORDER BY date) AS cum_buy_hold
     FROM daily_features WHERE complete
 )
 SELECT *, max(cum_buy_hold) OVER (PARTITION BY asset ORDER BY date) AS peak,

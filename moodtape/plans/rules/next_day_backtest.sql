@@ -3,7 +3,8 @@ WITH delayed AS (
     SELECT *, lag(position, 1, 0) OVER (PARTITION BY asset, param_id ORDER BY date) AS held
     FROM baseline_positions
 ), costed AS (
-    SELECT *, abs(held - lag(held, 1, 0) OVER (PARTITION BY asset, param_id ORDER BY date)) AS moved,
+    SELECT *,
+        abs(held - lag(held, 1, 0) OVER (PARTITION BY asset, param_id ORDER BY date)) AS moved,
         ret * held - 0.001::DOUBLE * moved AS net
     FROM delayed
 )

@@ -47,7 +47,8 @@ def market_close_sentiment(
 
 def subreddit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each asset's sentiment down by subreddit and month, with subtotals."""
-    return sentiment.subreddit_rollup(shared.scored_mentions(Inputs(spark, data_dir), ["subreddit"]))
+    mentions = shared.scored_mentions(Inputs(spark, data_dir), ["subreddit"])
+    return sentiment.subreddit_rollup(mentions)
 
 
 def approx_sentiment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +71,9 @@ def alert_episodes(
     return timeline.alarm_episodes(shared.merged_archive(Inputs(spark, data_dir)), threshold)
 
 
-def smoothed_sentiment(spark: SparkSession, data_dir: str, half_life_days: float = 7.0) -> DataFrame:
+def smoothed_sentiment(
+    spark: SparkSession, data_dir: str, half_life_days: float = 7.0
+) -> DataFrame:
     """Smooth each asset's daily sentiment exponentially, and fill the days without posts."""
     return timeline.smooth(shared.merged_archive(Inputs(spark, data_dir)), half_life_days)
 

@@ -31,7 +31,8 @@ def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocess_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean each post, drop its stop words and reduce the other words to their base forms."""
     inputs = Inputs(spark, data_dir)
-    return _preprocessed(inputs, shared.current_posts(inputs)).select("id", "kept_text", "lemma_text")
+    posts = _preprocessed(inputs, shared.current_posts(inputs))
+    return posts.select("id", "kept_text", "lemma_text")
 
 
 def lemmatize_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +47,8 @@ def lemmatize_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_posts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every post a rule-based sentiment from -1 to 1, and store it as `scored_posts`."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    cleaned = shared.current_posts(inputs).withColumn("clean_text", text.clean_text(text.full_text()))
-    stored = outputs.store("scored_posts", shared.scorer(inputs).score(cleaned, F.col("clean_text")))
+    posts = shared.current_posts(inputs).withColumn("clean_text", text.clean_text(text.full_text()))
+    stored = outputs.store("scored_posts", shared.scorer(inputs).score(posts, F.col("clean_text")))
     log.info("Scored %d posts into %s", stored.count(), outputs.path("scored_posts"))
     return stored.select("id", "sentiment")
 
@@ -79,7 +80,8 @@ def sentiment_drivers(spark: SparkSession, data_dir: str, per_polarity: int = 10
 def approx_unscored_words(spark: SparkSession, data_dir: str, one_in: int = 1000) -> DataFrame:
     """Find frequent words that neither the lexicon nor the word lists know."""
     inputs = Inputs(spark, data_dir)
-    known = inputs.table("lexicon").select("token").union(inputs.table("word_lists").select("token"))
+    lexicon, word_lists = inputs.table("lexicon"), inputs.table("word_lists")
+    known = lexicon.select("token").union(word_lists.select("token"))
     posts = shared.current_posts(inputs)
     return wording.frequent_unknown_words(posts, text.post_letters(), known, one_in)
 

@@ -163,10 +163,11 @@ def paired_series(files: DataFrame) -> DataFrame:
 
 
 def daily_series(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The listed assets' sentiment and bars, one per day. Of lines with one date the last counts."""
+    """The listed assets' sentiment and bars. Of several lines with one date, the last counts."""
 
     def last_lines(lines: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-        return lines.groupBy(key, "date").agg(*[F.max_by(c, "line_number").alias(c) for c in columns])
+        values = [F.max_by(name, "line_number").alias(name) for name in columns]
+        return lines.groupBy(key, "date").agg(*values)
 
     bars = last_lines(price_lines(files), "file_name", BAR_FIELDS)
     sentiment = last_lines(sentiment_lines(files), "asset", ["avg_sentiment"])

@@ -88,7 +88,7 @@ def current_posts(parsed: DataFrame) -> DataFrame:
 
 
 def line_counts(parsed: DataFrame, n_posts: int) -> DataFrame:
-    """Lines per `outcome`: accepted as one of `n_posts` posts, superseded, or a reason to reject."""
+    """Lines per `outcome`: accepted as one of `n_posts` posts, superseded, or why rejected."""
     status, lines = F.col("status"), F.col("count")
     kept = F.create_map(F.lit(ACCEPTED), F.lit(n_posts), F.lit("superseded"), lines - n_posts)
     outcomes = F.when(status == ACCEPTED, kept).otherwise(F.create_map(status, lines))

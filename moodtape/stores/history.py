@@ -49,7 +49,7 @@ class BarStore:
         self.table.merge(versions.as_bar_history(bars), versions.merge_bar_history, notes)
 
     def read(self) -> DataFrame:
-        """The stored bars; `restated` marks a close that has changed since it was first published."""
+        """The stored bars; `restated` marks a close that differs from the first one published."""
         restated = ~F.col("close").eqNullSafe(F.col("first_close"))
         return self.table.read().drop("first_fetched_at").withColumn("restated", restated)
 

@@ -1,6 +1,5 @@
 """A Parquet table that takes merges and is readable at every moment."""
 
-import re
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
@@ -48,7 +47,7 @@ class VersionedTable:
         self._schema = schema
         self._partition = partition
         names = filesystem.list_names(spark, f"{path}/manifests")
-        versions = [int(found[1]) for name in names if (found := re.fullmatch(r"(\d+)\.json", name))]
+        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         self.current = self.snapshot(max(versions, default=0))
 
     def snapshot(self, version: int) -> Snapshot:

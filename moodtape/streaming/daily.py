@@ -31,7 +31,10 @@ def _daily_store(inputs: Inputs, outputs: Outputs) -> DailySentimentStore:
 
 
 def stream_daily_sentiment(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, source: StreamSource = BACKFILL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    source: StreamSource = BACKFILL,
 ) -> DataFrame:
     """Keep every asset's daily mean sentiment current as posts, late posts and edits stream in."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
@@ -71,7 +74,10 @@ def stream_sentiment_prices(
 
 
 def stream_price_drawdown(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, source: StreamSource = BACKFILL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    source: StreamSource = BACKFILL,
 ) -> DataFrame:
     """Keep each ticker's buy-and-hold return and drawdown current as bars stream in.
 

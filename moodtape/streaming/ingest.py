@@ -41,7 +41,10 @@ def _merge_line_counts(counts: DataFrame) -> DataFrame:
 
 
 def stream_feed_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, source: StreamSource = BACKFILL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    source: StreamSource = BACKFILL,
 ) -> DataFrame:
     """Validate the JSON feed as it lands, and count its good and bad lines per day.
 
@@ -77,7 +80,10 @@ def _logged_around(log: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def stream_scored_posts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, source: StreamSource = BACKFILL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    source: StreamSource = BACKFILL,
 ) -> DataFrame:
     """Route and score posts as they land, logging each fetched version once per asset.
 
@@ -89,7 +95,8 @@ def stream_scored_posts(
     version = ["asset", "id", "fetched_at"]
 
     def read_log() -> DataFrame:
-        return read_folders(spark, _SCORED_VERSIONS, [path] if filesystem.exists(spark, path) else [])
+        folders = [path] if filesystem.exists(spark, path) else []
+        return read_folders(spark, _SCORED_VERSIONS, folders)
 
     def handle(_: int, posts: DataFrame) -> None:
         log = read_log()

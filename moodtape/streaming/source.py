@@ -69,7 +69,7 @@ def _yet_to_land(
     spark, rows, folder = inputs.spark, inputs.table(name), f"{landing_dir}/{name}"
     spans = fetch_spans(rows, batches)
     if set(filesystem.list_names(spark, folder)) - {span.label for span in spans}:
-        raise StudyError(f"{name} or its batches changed since this backfill began. Start a new one.")
+        raise StudyError(f"{name} or its cuts changed since this backfill began. Start a new one.")
     return [
         (span.of(rows), f"{folder}/{span.label}")
         for span in spans

@@ -124,7 +124,7 @@ def _bars(rng: random.Random) -> list[tuple]:
                 close = 50.0 if ticker == "FLAT" else float(rng.randint(96, 104))
                 if rng.random() < 0.06:
                     close = rng.choice([None, NAN, 250.0] + [0.0, -5.0] * (ticker == "T3"))
-                rest = [rng.choice([usual] * 80 + [None, NAN, 0.0]) for usual in (105.0, 97.0, 99.0)]
+                rest = [rng.choice([price] * 80 + [None, NAN, 0]) for price in (105.0, 97.0, 99.0)]
                 volume = rng.choice([1000] * 50 + [None, 0])
                 fetched = utc(f"{trading_day} 02:00") + timedelta(delay)
                 rows.append((ticker, trading_day, close, *rest, volume, fetched))
@@ -160,7 +160,8 @@ def _feed(rng: random.Random) -> list[tuple]:
     for line_id in range(600):
         names = [name for name in rng.sample(list(values), len(values)) if rng.random() < 0.95]
         line = json.dumps({name: rng.choice(values[name]) for name in names})
-        damaged = [None, "", "null", line[:-1], f"[{line}]", f"{line} x", line * 2, f"{line},{line}"]
+        damaged = [None, "", "null", line[:-1], f"[{line}]"]
+        damaged += [f"{line} x", line * 2, f"{line},{line}"]
         payload = rng.choice([line] * 30 + [f" {line}\n", *damaged])
         rows.append((line_id, utc(rng.choice(MOMENTS)), payload))
     return rows

@@ -52,7 +52,11 @@ def isolation_scores(points: np.ndarray, n_trees: int, rng: np.random.Generator)
 
 
 def forest_votes(
-    points: np.ndarray, targets: np.ndarray, asked: np.ndarray, n_trees: int, rng: np.random.Generator
+    points: np.ndarray,
+    targets: np.ndarray,
+    asked: np.ndarray,
+    n_trees: int,
+    rng: np.random.Generator,
 ) -> tuple[np.ndarray, np.ndarray]:
     """A random forest grown by recursion: its probabilities for `asked`, and its importances."""
 
@@ -74,7 +78,8 @@ def forest_votes(
         remaining, feature, cut = min(options, key=lambda option: option[0])
         gains[feature] += impurity(rows) - remaining
         for side in (np.less_equal, np.greater):
-            split(rows[side(points[rows, feature], cut)], guests[side(asked[guests, feature], cut)], gains)
+            own_guests = guests[side(asked[guests, feature], cut)]
+            split(rows[side(points[rows, feature], cut)], own_guests, gains)
 
     votes, gains = np.zeros(len(asked)), np.zeros((n_trees, points.shape[1]))
     for tree_gains in gains:

@@ -90,7 +90,7 @@ def assert_same_rows(found: object, expected: object, tolerance: float = 1e-10)
     """Both results hold the same rows, in any order."""
     found, expected = rows_of(found), rows_of(expected)
     for row, wanted in zip(found, expected):
-        same = len(row) == len(wanted) and all(_alike(*pair, tolerance) for pair in zip(row, wanted))
+        same = all(_alike(*pair, tolerance) for pair in zip(row, wanted, strict=True))
         assert same, f"found {row}, expected {wanted}"
     assert len(found) == len(expected), f"found {len(found)} rows, expected {len(expected)}"
 

@@ -72,7 +72,9 @@ def test_a_quote_inside_an_unquoted_cell_is_an_ordinary_character(spark):
     assert_same_rows(csv_folder.post_lines(files).select("id", "title"), expected)
 
 
-@pytest.mark.parametrize("job", [jobs.list_assets, jobs.import_price_files, jobs.load_folder_series])
+@pytest.mark.parametrize(
+    "job", [jobs.list_assets, jobs.import_price_files, jobs.load_folder_series]
+)
 def test_a_real_folder_reads_like_its_archive(spark, awkward_dir, folder, job):
     assert_same_rows(job(spark, "", folder=str(folder)), by_sql(job.__name__, awkward_dir))
 
@@ -87,12 +89,15 @@ def test_unusable_price_files_are_reported(spark, awkward_dir, tmp_path, caplog)
     assert "eee_prices.csv, no_date_column" in caplog.text
 
 
-def test_dashboard_files_hold_what_was_written_and_a_rerun_replaces_them(spark, awkward_dir, tmp_path):
+def test_dashboard_files_hold_what_was_written_and_a_rerun_replaces_them(
+    spark, awkward_dir, tmp_path
+):
     published = tmp_path / "my \xe9xport" / "dashboard"
     published.mkdir(parents=True)
     (published / "ccc_prices.csv").write_text("stale")
     (published / "notes.txt").write_text("not ours")
-    manifest = frame_of(jobs.export_dashboard_files(spark, awkward_dir, str(published.parent)), "asset")
+    exported = jobs.export_dashboard_files(spark, awkward_dir, str(published.parent))
+    manifest = frame_of(exported, "asset")
     assert {path.name for path in published.iterdir()} == {*manifest.file_name, "notes.txt"}
     assert report_rows(spark, published.parent, "not_exported") == [("d-d",), ("stranger",)]
 

@@ -77,7 +77,8 @@ def test_stored_anomaly_model_repeats_the_scores_of_its_own_days(table):
 
 
 def test_forecast_agrees_with_recursive_trees(table):
-    past, future, columns = series("A", 70), series("A", 60, seed=3), list(direction.FORECAST_FEATURES)
+    past, future = series("A", 70), series("A", 60, seed=3)
+    columns = list(direction.FORECAST_FEATURES)
     models = direction.fit_direction_models(table(past))
     found = frame_of(direction.forecast(table(future), models), "date")
     expected, _ = brute_force.forest_votes(

@@ -164,7 +164,9 @@ def test_period_backtest_treats_each_series_alone(spark, data_dir, tmp_path):
     "asset, period, message",
     [("AAA", "empty", "is empty"), ("ZZZ", "007", "Unknown asset"), ("AAA", "x", "Unknown period")],
 )
-def test_a_single_series_that_cannot_be_used_is_an_error(spark, awkward_dir, asset, period, message):
+def test_a_single_series_that_cannot_be_used_is_an_error(
+    spark, awkward_dir, asset, period, message
+):
     with pytest.raises(StudyError, match=message):
         backtests.period_backtest(spark, awkward_dir, asset=asset, period=period)
 

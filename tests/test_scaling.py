@@ -82,7 +82,8 @@ def test_collector_limits_bind_in_the_right_order(spark, awkward_dir):
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     nodes = random.Random(4).sample(range(10_000), 900)
     chain, hub, ring = nodes[:500], nodes[500:850], nodes[850:]
-    links = [*zip(chain, chain[1:]), *[(max(hub), node) for node in hub], *zip(ring, ring[1:] + ring)]
+    links = [*zip(chain, chain[1:]), *zip(ring, ring[1:] + ring)]
+    links += [(max(hub), node) for node in hub]
     found = components.attach_to_least(spark.createDataFrame(links * 2, "a int, b int"), "a", "b")
     groups = (chain, hub, ring)
     assert_same_rows(found, [(node, min(g)) for g in groups for node in g if node != min(g)])

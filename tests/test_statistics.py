@@ -38,7 +38,8 @@ def assert_sweep_is_exhaustive(swept: pd.DataFrame, signals: pd.DataFrame) -> No
         best, mean = max(sharpes.values()), np.mean(list(sharpes.values()))
         assert row.n_settings == len(grid) == 9471
         assert (row.best_sharpe, named, row.mean_sharpe) == pytest.approx((best, best, mean), 1e-9)
-        assert (row.best_return, row.worst_return) == pytest.approx((max(totals), min(totals)), 1e-9)
+        assert row.best_return == pytest.approx(max(totals), 1e-9)
+        assert row.worst_return == pytest.approx(min(totals), 1e-9)
 
 
 def test_sweep_of_ties_crashes_and_short_series(spark):
@@ -88,7 +89,8 @@ def test_correlation_significance(spark, sample_dir):
     scaled = [(p, p * len(p_values) / place) for place, p in enumerate(sorted(p_values), 1)]
     q_values = [min(q for other, q in scaled if other >= p) for p in p_values]
     expected = tested.assign(p=p_values, q=q_values, significant=np.array(q_values) < 0.05)
-    assert_same_rows(analysis.correlation_significance(spark, sample_dir), expected.to_numpy(), 1e-8)
+    found = analysis.correlation_significance(spark, sample_dir)
+    assert_same_rows(found, expected.to_numpy(), 1e-8)
 
 
 @pytest.mark.parametrize("study", ["sample_dir", "awkward_dir"])

@@ -63,7 +63,8 @@ def test_build_prices_takes_a_range_and_can_give_each_asset_a_folder(spark, awkw
     everything = by_sql("build_prices", awkward_dir).to_pylist()
     assert_same_rows(january, [row.values() for row in everything if start <= row["date"] < end])
     assert (tmp_path / "prices" / "asset=AAA").is_dir()
-    assert [row[0] for row in report_rows(spark, tmp_path, "without_prices")] == ["FFF", "GGG", "HHH"]
+    skipped = [asset for asset, _ in report_rows(spark, tmp_path, "without_prices")]
+    assert skipped == ["FFF", "GGG", "HHH"]
 
 
 def test_merged_series_are_stored_by_asset_in_date_order(spark, awkward_dir, tmp_path, caplog):
@@ -135,7 +136,8 @@ def test_a_stopped_upsert_stays_readable_and_resumes(
 ):
     with stop_before_publishing("00000002.json"), pytest.raises(Stopped):
         job(spark, awkward_dir, str(tmp_path))
-    rows, first_batch = Inputs(spark, awkward_dir).table(table), store_type(spark, f"{tmp_path}/first")
+    rows = Inputs(spark, awkward_dir).table(table)
+    first_batch = store_type(spark, f"{tmp_path}/first")
     first_batch.absorb(fetch_spans(rows, 3)[0].of(rows))
     assert_same_rows(store_type(spark, f"{tmp_path}/{name}").read(), first_batch.read())
 

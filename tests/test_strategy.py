@@ -28,12 +28,15 @@ DAYS = {
 @pytest.fixture(scope="module")
 def signals(spark):
     rows = [("A", day(number), *values) for number, values in DAYS.items()]
-    schema = "asset string, date date, avg_sentiment double, close double, anomaly int, proba double"
+    schema = (
+        "asset string, date date, avg_sentiment double, close double, anomaly int, proba double"
+    )
     given = spark.createDataFrame(rows, schema)
     rest_of_bar = dict.fromkeys(("high", "low", "open", "volume"), F.lit(1))
     prices = given.dropna(subset="close").withColumns(rest_of_bar)
     aligned = features.daily_features(given.dropna(subset="avg_sentiment"), prices)
-    return features.complete_days(aligned).join(given.drop("avg_sentiment", "close"), ["asset", "date"])
+    model_outputs = given.drop("avg_sentiment", "close")
+    return features.complete_days(aligned).join(model_outputs, ["asset", "date"])
 
 
 def test_features_span_the_gaps(signals):
@@ -56,7 +59,7 @@ def test_the_four_modes(signals, use_alerts, enable_short, positions, figures):
     curves = strategy.trace(signals, [Setting(use_alerts=use_alerts, enable_short=enable_short)])
     assert frame_of(curves, "date").position.tolist() == positions
     metrics = performance.strategy_metrics(curves).first()
-    names = ("total_return", "volatility", "sharpe", "max_drawdown", "gross_exposure", "net_exposure")
+    names = "total_return volatility sharpe max_drawdown gross_exposure net_exposure".split()
     assert [metrics[name] for name in names] == pytest.approx(figures, abs=1e-6)
     assert metrics.buy_hold_return == pytest.approx(0.95832 - 1)
 
@@ -69,7 +72,9 @@ def test_correlations_and_their_readable_form(signals):
 
 
 def test_many_settings_are_dealt_out_without_changing_their_results(signals):
-    settings = [Setting(n, n / 100 - 1, n / 250, n % 2 == 0, n % 3 == 0, -n / 200) for n in range(200)]
+    settings = [
+        Setting(n, n / 100 - 1, n / 250, n % 2 == 0, n % 3 == 0, -n / 200) for n in range(200)
+    ]
     curves = frame_of(strategy.trace(signals, settings), "date").groupby("param_id")
     assert len(curves) == len(settings)
     for param_id, curve in curves:

@@ -77,7 +77,8 @@ def test_a_finished_batch_that_is_delivered_again(spark, awkward_dir, tmp_path,
     JOBS[name](spark, awkward_dir, str(tmp_path), source)
     for acknowledgement in ("1", ".1.crc"):
         (tmp_path / "checkpoint" / "commits" / acknowledgement).unlink()
-    assert_same_rows(JOBS[name](spark, awkward_dir, str(tmp_path), source), by_sql(name, awkward_dir))
+    result = JOBS[name](spark, awkward_dir, str(tmp_path), source)
+    assert_same_rows(result, by_sql(name, awkward_dir))
     if name == "stream_sliding_alerts":
         posts = pq.read_table(f"{awkward_dir}/posts.parquet").to_pandas()
         too_late = (posts.fetched_at - posts.created_utc > timedelta(hours=24)).sum()

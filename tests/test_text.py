@@ -55,7 +55,8 @@ def test_clean_text(texts):
         "\U0001f680\U0001f680 100%": "",
         None: "",
     }
-    assert dict(texts(expected).select("text", text.clean_text(F.col("text"))).collect()) == expected
+    cleaned = texts(expected).select("text", text.clean_text(F.col("text")))
+    assert dict(cleaned.collect()) == expected
 
 
 def test_clean_text_treats_every_character_as_python_does(texts):
@@ -173,7 +174,8 @@ def test_a_word_table_too_large_to_inline_gives_the_same_entries(spark, word_tab
     lists = [["good", "x", "good", None, "dead money"], ["x"], [], None] * 3
     rows = spark.createDataFrame(list(enumerate(lists)), "n int, words array<string>")
     inline, joined = (
-        WordTable(word_tables[0], limit).look_up(rows, F.col("words"), "entries") for limit in (99, 2)
+        WordTable(word_tables[0], limit).look_up(rows, F.col("words"), "entries")
+        for limit in (99, 2)
     )
     assert inline.first().entries[:3] == [(2.0,), None, (2.0,)]
     assert_same_rows(joined, inline)
@@ -193,12 +195,17 @@ def test_market_lexicon_learns_planted_slang(spark, tmp_path):
             close *= 1.01 if rises else 0.99
     assets = [(asset, asset, ["hub"], [asset.lower()]) for asset in ("AAA", "BBB")]
     data_dir = write_study(
-        tmp_path, posts=posts, price_bars=bars, assets=assets, lexicon=LEXICON, word_lists=WORD_LISTS
+        tmp_path,
+        posts=posts,
+        price_bars=bars,
+        assets=assets,
+        lexicon=LEXICON,
+        word_lists=WORD_LISTS,
     )
     learned = jobs.learn_market_lexicon(spark, data_dir, str(tmp_path / "out"))
     words = frame_of(learned, "token").set_index("token")
     assert words.valence["moon"] > 3 and words.valence["rekt"] < -3
     assert abs(words.valence["good"]) < 1 and words.valence["great"] == 3
     assert "not" not in words.index
-    stored = {row.token for row in spark.read.parquet(str(tmp_path / "out/market_lexicon")).collect()}
+    stored = set(frame_of(spark.read.parquet(f"{tmp_path}/out/market_lexicon"), "token").token)
     assert stored == {token for token, _ in LEXICON} | {"moon", "rekt"}
