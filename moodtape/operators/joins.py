@@ -64,14 +64,3 @@ def salted_join(
     on = (F.col(key) == F.col("_other_key")) & (F.col("_salt") == F.col("_other_salt"))
     joined = left.join(right, on if condition is None else on & condition, how)
     return joined.drop("_salt", "_other_key", "_other_salt")
-
-
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, condition: Column, how: str = "inner"
-) -> DataFrame:
-    """Join on `key` and `condition`: by broadcast while `lookup` fits, salted beyond that."""
-    if not fits_broadcast(lookup):
-        return salted_join(rows, lookup, key, condition, how)
-    renamed = F.broadcast(lookup.withColumnRenamed(key, "_other_key"))
-    on = (F.col(key) == F.col("_other_key")) & condition
-    return rows.join(renamed, on, how).drop("_other_key")

@@ -10,10 +10,10 @@ from moodtape.config import LISTING_LIMIT, MATCH_LIMIT, Period
 from moodtape.functions.arrays import bind
 from moodtape.functions.dates import utc_day
 from moodtape.functions.text import contains_whole_word, lowered_text
-from moodtape.operators.joins import join_lookup
+from moodtape.operators.joins import fits_broadcast, salted_join
 from moodtape.operators.periods import for_each_period, posts_by_period
 from moodtape.operators.ranking import top_per_group
-from moodtape.operators.versions import earliest_fetch, latest_fetch
+from moodtape.operators.versions import earliest_fetch, latest_fetch, without_heaps_of_copies
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -34,13 +34,23 @@ def match_assets(posts: DataFrame, assets: DataFrame, wanted: Column | None = No
     A post matches when the asset follows its subreddit and one of the asset's `keywords` is a
     substring of its lower-cased text. Matched rows carry that text as `lowered`; on the others it
     is null, so that later text work skips them. Rows that are not `wanted` match nothing.
+
+    While the assets fit a broadcast, no post moves. Beyond that the posts are shuffled by
+    subreddit, with busy subreddits salted and heaps of identical rows folded first.
     """
-    matches = F.exists("keywords", lambda keyword: F.col("lowered").contains(keyword))
+    lookup, lowered = followers(assets), F.col("lowered")
+    matches = F.exists("keywords", lambda keyword: lowered.contains(keyword))
     if wanted is not None:
         matches = wanted & matches
-    texts = posts.withColumn("lowered", lowered_text())
-    joined = join_lookup(texts, followers(assets), "subreddit", matches, "left")
-    return joined.withColumn("lowered", F.when(F.col("asset").isNotNull(), F.col("lowered")))
+    if fits_broadcast(lookup):
+        everywhere = F.broadcast(lookup.withColumnRenamed("subreddit", "followed"))
+        on = (F.col("subreddit") == F.col("followed")) & matches
+        texts = posts.withColumn("lowered", lowered_text())
+        joined = texts.join(everywhere, on, "left").drop("followed")
+    else:
+        texts = without_heaps_of_copies(posts, "id").withColumn("lowered", lowered_text())
+        joined = salted_join(texts, lookup, "subreddit", matches, "left")
+    return joined.withColumn("lowered", F.when(F.col("asset").isNotNull(), lowered))
 
 
 def of_one_fetch(matched: DataFrame, earliest: bool = False) -> DataFrame:

@@ -10,8 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodtape.cluster import task_count
+from moodtape.config import SEED
 from moodtape.schemas import BAR_FIELDS, POST_FIELDS
 
+# A key with about this many rows is a heap, and this share of the rows is enough to find it.
+_HEAP_ROWS = 10_000
+_HEAP_SAMPLE = 0.001
+
 
 def _of_latest(columns: Sequence[str]) -> list[Column]:
     values = [F.max_by(name, "fetched_at").alias(name) for name in columns]
@@ -33,6 +39,20 @@ def earliest_fetch(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*values, F.min("fetched_at").alias("fetched_at"))
 
 
+def without_heaps_of_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Fold the identical rows of the most repeated keys, without shuffling any of the others.
+
+    A sample picks the keys. It decides only how early copies go, never which rows remain.
+    """
+    seen = rows.select(key).sample(_HEAP_SAMPLE, SEED).groupBy(key).count()
+    heaviest = seen.where(F.col("count") >= _HEAP_ROWS * _HEAP_SAMPLE).orderBy(F.desc("count"))
+    heaped = [row[key] for row in heaviest.take(task_count(rows.sparkSession))]
+    if not heaped:
+        return rows
+    in_heap = F.col(key).isin(heaped)
+    return rows.where(~in_heap).union(rows.where(in_heap).distinct())
+
+
 def as_post_history(posts: DataFrame) -> DataFrame:
     """Fetched posts in the form that `merge_post_history` takes and returns."""
     return posts.withColumn("first_fetched_at", F.col("fetched_at"))

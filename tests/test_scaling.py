@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from moodtape.catalog import JOBS
-from moodtape.operators import components, joins, ranking
+from moodtape.operators import components, joins, ranking, versions
 from tests.support import assert_same_rows, by_sql, frame_of, session_settings, write_study
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -47,6 +47,12 @@ def test_salted_join_splits_a_hot_key_and_keeps_every_row(spark, skewed):
     assert max(tasks.values()) <= tasks.total() / 2
 
 
+def test_a_heap_of_copies_is_folded_and_no_distinct_row_is_lost(spark):
+    number = F.col("id")
+    rows = spark.range(150_000).select(F.least(number, F.lit(500)).alias("post"), number % 3)
+    assert_same_rows(versions.without_heaps_of_copies(rows, "post"), rows.distinct())
+
+
 @pytest.mark.parametrize("limit", [3, 1500])
 def test_top_per_group_equals_one_big_window(skewed, limit):
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("value"), "id"))
