@@ -15,9 +15,16 @@ from pyspark.sql import SparkSession
 
 from moodtape.catalog import JOBS, Job
 from moodtape.errors import StudyError
+from moodtape.sources.formats import CSV_DIALECT
 
 log = logging.getLogger("moodtape")
 
+SAVE_OPTIONS = {
+    "parquet": {},
+    "csv": CSV_DIALECT | {"header": "true", "timeZone": "UTC"},
+    "json": {"timeZone": "UTC"},
+}
+
 
 def _options(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
@@ -44,6 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="folder with the input tables")
         command.add_argument("--save", metavar="PATH", help="save the result as a new table")
+        command.add_argument("--save-format", choices=SAVE_OPTIONS, default="parquet")
         for option in _options(job):
             if is_dataclass(option.default):
                 for field in fields(option.default):
@@ -72,7 +80,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         log.error("%s", error)
         return 1
     if args.save:
-        result.write.parquet(args.save)
+        result.write.save(args.save, args.save_format, **SAVE_OPTIONS[args.save_format])
     else:
         result.show(truncate=40)
     return 0

@@ -50,3 +50,10 @@ def parse_utc_day(text: Column) -> Column:
     """The UTC day of a date that may be followed by a time, and the time by an offset."""
     with_offset = F.when(text.rlike(rf"\A{_DAY}{_TIME}{_OFFSET}\z"), text.try_cast("timestamp"))
     return F.coalesce(parse_day(text), utc_day(F.coalesce(with_offset, parse_utc_time(text))))
+
+
+def parse_instant(text: Column) -> Column:
+    """The instant written in epoch seconds or as an ISO time, which is UTC unless it says not."""
+    seconds = F.timestamp_seconds(text.try_cast("decimal(17, 6)"))
+    zoned = F.when(text.rlike(rf"(Z|{_OFFSET})\z"), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(r"\A[\d.]+\z"), seconds).otherwise(zoned.try_cast("timestamp"))

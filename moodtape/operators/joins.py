@@ -5,7 +5,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtape.cluster import task_count
+from moodtape.cluster import materialize, task_count
 
 # Spark's broadcast threshold is applied to compressed files, while rows are measured uncompressed.
 _COMPRESSION_RATIO = 8
@@ -32,6 +32,22 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def rows_with_keys(history: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a long history that have one of a batch's `keys`, a table of one column.
+
+    The range of the keys goes down to the scan as well. Ids mostly grow over time, so the files'
+    statistics then rule out all but the recent past.
+    """
+    (key,) = keys.columns
+    least, greatest = keys.agg(F.min(key), F.max(key)).first()
+    return history.where(F.col(key).between(least, greatest)).join(keys, key, "left_semi")
+
+
+def distinct_keys(batch: DataFrame, key: str) -> DataFrame:
+    """A batch's keys, found once. While they fit a broadcast, joins to them shuffle nothing."""
+    return broadcast_if_small(materialize(batch.select(key).distinct()))
+
+
 def salted_join(
     skewed: DataFrame,
     other: DataFrame,

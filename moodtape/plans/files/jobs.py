@@ -41,6 +41,15 @@ def import_post_files(
     return Outputs(spark, output_dir).store_by_asset("imported_posts", posts, and_period=True)
 
 
+def import_sentiment_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Read the per-asset, per-period sentiment files into one table that can be merged."""
+    lines = csv_folder.period_sentiment_lines(Inputs(spark, data_dir).files(folder))
+    series = lines.drop(*csv_folder.ORIGIN)
+    return Outputs(spark, output_dir).store_by_asset("imported_sentiment", series, and_period=True)
+
+
 def load_folder_series(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:

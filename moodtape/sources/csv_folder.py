@@ -15,9 +15,10 @@ from moodtape.functions import csv_text
 from moodtape.functions.dates import parse_day, parse_utc_day, parse_utc_time
 from moodtape.schemas import BAR_FIELDS, PRICE_FIELDS
 
-# The names of the three kinds of file.
+# The names of the kinds of file.
 PRICE_FILE = r"(?s)\A(.*)_prices\.csv\z"
 SENTIMENT_FILE = r"(?s)\Adaily_sentiment_(.+)_full\.csv\z"
+PERIOD_FILE = r"(?s)\Adaily_sentiment_([^_]+)_(.+)\.csv\z"
 POST_FILE = r"(?s)\Aposts_([^_]+)_(.+)\.csv\z"
 
 # The columns that say where a line was found.
@@ -100,18 +101,29 @@ def price_lines(files: DataFrame) -> DataFrame:
     return _dated(typed)
 
 
-def sentiment_lines(files: DataFrame) -> DataFrame:
-    """Every line with a valid date in the merged sentiment files."""
-    places = {name: _place(name) for name in ("date", "avg_sentiment")}
-    typed = _data_lines(_with_header(files, SENTIMENT_FILE), places).select(
+def _sentiment_lines(files: DataFrame, pattern: str) -> DataFrame:
+    places = {name: _place(name) for name in ("period", "date", "avg_sentiment")}
+    typed = _data_lines(_with_header(files, pattern), places).select(
         *ORIGIN,
-        _name_part(SENTIMENT_FILE).alias("asset"),
+        _name_part(pattern).alias("asset"),
+        "period",
         parse_day(F.col("date")).alias("date"),
         csv_text.finite_number(F.col("avg_sentiment")).alias("avg_sentiment"),
     )
     return _dated(typed)
 
 
+def sentiment_lines(files: DataFrame) -> DataFrame:
+    """Every line with a valid date in the merged sentiment files."""
+    return _sentiment_lines(files, SENTIMENT_FILE)
+
+
+def period_sentiment_lines(files: DataFrame) -> DataFrame:
+    """Every dated line of any asset's sentiment files, with its own `period` or else its file's."""
+    lines = _sentiment_lines(files, PERIOD_FILE)
+    return lines.withColumn("period", F.coalesce("period", _name_part(PERIOD_FILE, 2)))
+
+
 def _dated(lines: DataFrame) -> DataFrame:
     """Drop lines without a date. A filter would be pushed below the parsing and repeat it."""
     return lines.withColumn("date", F.explode(F.when(F.col("date").isNotNull(), F.array("date"))))

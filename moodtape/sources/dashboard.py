@@ -18,7 +18,7 @@ from moodtape.functions import csv_text
 from moodtape.schemas import BAR_FIELDS
 from moodtape.sources import filesystem
 from moodtape.sources.csv_folder import price_file_name, sentiment_file_name
-from moodtape.sources.outputs import CSV_DIALECT
+from moodtape.sources.formats import CSV_DIALECT
 
 ship_with_tasks(__name__)
 

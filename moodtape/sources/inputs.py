@@ -4,7 +4,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from moodtape.cluster import use_all_cores
 from moodtape.config import Period, Setting
@@ -12,6 +11,7 @@ from moodtape.errors import StudyError
 from moodtape.schemas import INPUT_TABLES
 from moodtape.sources import filesystem
 from moodtape.sources.csv_folder import read_folder
+from moodtape.sources.formats import READERS
 
 # Periods and strategy settings are written by people and become constants in the plans.
 MAX_CONFIG_ROWS = 50_000
@@ -35,7 +35,7 @@ def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 class Inputs:
-    """The tables in a data folder, each a Parquet file or folder called NAME.parquet."""
+    """The tables in a data folder: files or folders called NAME.parquet, .json, .csv or .tsv."""
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
@@ -43,11 +43,16 @@ class Inputs:
 
     def path(self, name: str) -> str:
         """Where a table lies."""
-        return f"{self._data_dir}/{name}.parquet"
+        for suffix in READERS:
+            if filesystem.exists(self.spark, path := f"{self._data_dir}/{name}.{suffix}"):
+                return path
+        raise StudyError(f"The table {name} is missing from {self._data_dir}.")
 
     def table(self, name: str) -> DataFrame:
         """A table with its declared columns, and NaN read as null."""
-        return nan_to_null(self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name)))
+        path = self.path(name)
+        read = READERS[path.rsplit(".", 1)[1]]
+        return nan_to_null(read(self.spark, path, INPUT_TABLES[name]))
 
     def texts(self, name: str) -> DataFrame:
         """Like `table`, for jobs that do costly work on the text before their first shuffle."""
@@ -78,24 +83,23 @@ class Inputs:
         """Fail with one message that lists every missing table, missing column and wrong type."""
         problems = [problem for name in names for problem in self._schema_problems(name)]
         if problems:
-            raise StudyError("The inputs are not as declared: " + "; ".join(problems))
+            raise StudyError("The inputs are not as declared. " + " ".join(problems))
 
     def _schema_problems(self, name: str) -> list[str]:
-        path = self.path(name)
-        if not filesystem.exists(self.spark, path):
-            return [f"{name} is missing at {path}"]
-        found = dict(self.spark.read.parquet(path).dtypes)
-        fields = StructType.fromDDL(INPUT_TABLES[name])
-        declared = {field.name: field.dataType.simpleString() for field in fields}
+        try:
+            path, declared = self.path(name), self.table(name)
+        except StudyError as error:
+            return [str(error)]
+        stored = self.spark.read.parquet(path) if path.endswith(".parquet") else declared
+        found = dict(stored.dtypes)
         return [
-            f"{name}.{column} should be {data_type} but is {found.get(column, 'missing')}"
-            for column, data_type in declared.items()
+            f"{name}.{column} should be {data_type} but is {found.get(column, 'missing')}."
+            for column, data_type in declared.dtypes
             if found.get(column) != data_type
         ]
 
     def _config_rows(self, name: str) -> list[dict]:
-        scan = self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name))
-        rows = scan.take(MAX_CONFIG_ROWS + 1)
+        rows = self.table(name).take(MAX_CONFIG_ROWS + 1)
         if len(rows) > MAX_CONFIG_ROWS:
             raise StudyError(f"{name} has over {MAX_CONFIG_ROWS} rows. Split it over several runs.")
         return [row.asDict() for row in rows]

@@ -7,19 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from moodtape.cluster import new_scratch_folder
+from moodtape.sources.formats import CSV_DIALECT
 
 log = logging.getLogger(__name__)
 
 FOLDER_PER_ASSET = "spark.moodtape.folderPerAsset"
 LOGGED_ROWS = 10
 
-# Standard CSV: quotes are doubled, and text keeps its white space and line breaks.
-CSV_DIALECT = {
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
-}
 # The characters that are percent-encoded in the name of a partition folder.
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from moodtape import schemas
 from moodtape.functions.dates import month_number, utc_day
 from moodtape.operators import versions
-from moodtape.operators.joins import broadcast_if_small
+from moodtape.operators.joins import distinct_keys, rows_with_keys
 from moodtape.sources.batches import fetch_spans
 from moodtape.stores.versioned import VersionedTable
 
@@ -23,14 +23,19 @@ class PostStore:
         self.table = VersionedTable(spark, path, schema, month_number(utc_day("created_utc")))
 
     def absorb(self, posts: DataFrame, notes: dict | None = None) -> None:
-        """Insert new posts and update known ones, even if a fetch has corrected a post's time."""
-        affected = posts.select("created_utc")
-        if self.table.current.folders:
-            ids = broadcast_if_small(posts.select("id").distinct())
-            known = self.table.read().join(ids, "id", "left_semi")
-            affected = affected.union(known.select("created_utc"))
-        history, months = versions.as_post_history(posts), self.table.partitions_of(affected)
-        self.table.merge(history, versions.merge_post_history, notes, months)
+        """Insert new posts and update known ones, even if a fetch has corrected a post's time.
+
+        Stored posts that the batch doesn't name are copied over as they are.
+        """
+        history = versions.as_post_history(posts)
+        if not self.table.current.folders:
+            self.table.merge(history, versions.merge_post_history, notes)
+            return
+        ids = distinct_keys(posts, "id")
+        history = history.unionByName(rows_with_keys(self.table.read(), ids))
+        months = self.table.partitions_of(history)
+        unnamed = self.table.read(months).join(ids, "id", "left_anti")
+        self.table.replace(months, unnamed.unionByName(versions.merge_post_history(history)), notes)
 
     def read(self) -> DataFrame:
         """The stored posts."""

@@ -12,9 +12,11 @@ import pytest
 from moodtape import schemas
 from moodtape.plans.collection.jobs import ingest_post_feed
 from moodtape.plans.files import jobs
+from moodtape.plans.sentiment.jobs import build_sentiment
 from moodtape.sources import csv_folder, feed
+from moodtape.sources.inputs import Inputs
 from tests import awkward_data
-from tests.support import assert_same_rows, by_sql, frame_of, report_rows, utc
+from tests.support import assert_same_rows, by_sql, day, frame_of, report_rows, utc
 
 
 def posts_by_csv_module(name: str, content: str) -> list[tuple]:
@@ -113,6 +115,26 @@ def test_dashboard_files_hold_what_was_written_and_a_rerun_replaces_them(
         pd.testing.assert_frame_equal(found.rename(columns=str.lower), expected, check_exact=True)
 
 
+def test_input_tables_may_be_json_csv_or_tsv(spark, tmp_path):
+    files = {
+        "assets.json": '{"asset": "A", "subreddits": ["hub"], "keywords": ["aaa"], "more": 1}',
+        "study_periods.csv": "priority,period,end_date,start_date\n,all,2025-01-01,2024-01-01\n",
+        "word_lists.csv": "token,list_name\nnot,negator\n",
+        "lexicon.tsv": 'good\t2.0\t0.9\t[2, 1]\n"-(\t-1.5\nbad\t-2.5\n',
+        "posts.csv": (
+            "extra,id,title,selftext,score,num_comments,created_utc,subreddit,fetched_at\n"
+            'x,p,"AAA, ""really""\\","not\ngood",1,2,2024-08-01 23:30:00,hub,1722556800\n'
+            "x,q,aaa bad,,,,1722556800.0,hub,2024-08-02T02:00:00+02:00\n"
+        ),
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_text(content)
+    expected = [("A", "all", day(1), 1, -0.357), ("A", "all", day(2), 1, -0.5423)]
+    assert_same_rows(build_sentiment(spark, str(tmp_path)), expected)
+    fetched = Inputs(spark, str(tmp_path)).table("posts").select("fetched_at").distinct()
+    assert_same_rows(fetched, [(utc("2024-08-02"),)])
+
+
 def test_feed_lines_add_up_and_a_rerun_doubles_nothing(spark, awkward_dir, tmp_path):
     for _ in range(2):
         posts = ingest_post_feed(spark, awkward_dir, str(tmp_path))
