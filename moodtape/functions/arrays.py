@@ -1,6 +1,7 @@
 """Small building blocks for expressions over arrays."""
 
 import json
+import zlib
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -24,3 +25,15 @@ def array_sum(values: Column) -> Column:
 def constant(value: list | dict, data_type: str) -> Column:
     """A nested Python value as a single literal; far cheaper to build than one `lit` per leaf."""
     return F.from_json(F.lit(json.dumps(value, default=str)), data_type)
+
+
+def constant_lookup(values: dict[str, object], value_type: str) -> Callable[[Column], Column]:
+    """A function that gives a text's entry in `values`, or null, in constant time.
+
+    Spark searches a map key by key, so the keys are split into many tiny maps by their checksum.
+    """
+    shards = [{} for _ in range(len(values) + 1)]
+    for key, value in values.items():
+        shards[zlib.crc32(key.encode()) % len(shards)][key] = value
+    maps = constant(shards, f"array<map<string, {value_type}>>")
+    return lambda key: F.get(maps, (F.crc32(key) % len(shards)).cast("int"))[key]

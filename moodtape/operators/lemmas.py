@@ -68,12 +68,11 @@ def preprocess(
     )
 
 
-def _clause_words(text: Column) -> Column:
-    """The words of `clean_text`, with a marker wherever punctuation ended a clause."""
+def _clause_letters(text: Column) -> Column:
+    """The letters of `clean_text`, with a marker wherever punctuation ended a clause."""
     lowered = without_links(F.lower(text))
     marked = F.regexp_replace(lowered, rf"[.,:;!?](?=[{WHITE_SPACE}])", f" {_CLAUSE_END}")
-    letters = keep_only(marked, ascii_lowercase + _CLAUSE_END)
-    return F.regexp_extract_all(letters, F.lit(f"[a-z]+|{_CLAUSE_END}"), 0)
+    return keep_only(marked, ascii_lowercase + _CLAUSE_END)
 
 
 def _cue_facts(word_lists: DataFrame) -> DataFrame:
@@ -115,7 +114,7 @@ def _analysis(word: Column, entry: Column, before: Column) -> Column:
             lemma.isNull()
             | (lemma == PRONOUN)
             | (known_tag == "adjective")
-            | ((known_tag == "noun") & word.rlike("(?<!s|men|ren)$"))
+            | ((known_tag == "noun") & ~word.rlike("(s|men|ren)$"))
         )
         base = F.when(already_base, word).otherwise(lemma)
         return F.struct(known_tag.alias("tag"), base.alias("lemma"))
@@ -134,8 +133,10 @@ def lemmatize_in_context(
     their plural, and adjectives stay. The first two columns have one item per word of
     `clean_text`; `content_text` leaves out stop words and pronouns.
     """
-    split = rows.withColumn("_plain", _clause_words(F.coalesce(text_column, F.lit(""))))
-    texts = materialize(split.drop(text_column))
+    letters = _clause_letters(F.coalesce(text_column, F.lit("")))
+    cleaned = materialize(rows.withColumn(text_column, letters))
+    marked_words = F.regexp_extract_all(text_column, F.lit(f"[a-z{_CLAUSE_END}]+"), 0)
+    texts = cleaned.withColumn("_plain", marked_words)
     facts = _word_facts(lemmas, word_lists)
     facts = facts.unionByName(_cue_facts(word_lists), allowMissingColumns=True)
     facts = facts.unionByName(_usual_tags(texts, facts), allowMissingColumns=True)

@@ -11,6 +11,7 @@ from moodtape.functions.arrays import bind
 from moodtape.functions.dates import utc_day
 from moodtape.functions.text import contains_whole_word, lowered_text
 from moodtape.operators.joins import fits_broadcast, salted_join
+from moodtape.operators.keyword_index import first_shared_route, index_crowded
 from moodtape.operators.periods import for_each_period, posts_by_period
 from moodtape.operators.ranking import top_per_group
 from moodtape.operators.versions import earliest_fetch, latest_fetch, without_heaps_of_copies
@@ -29,28 +30,36 @@ def followers(assets: DataFrame) -> DataFrame:
 
 
 def match_assets(posts: DataFrame, assets: DataFrame, wanted: Column | None = None) -> DataFrame:
-    """Each row of `posts` once per `asset` that it matches, or once with a null asset.
+    """Each row of `posts` once per `asset` that it matches. If none does, it has a null asset.
 
     A post matches when the asset follows its subreddit and one of the asset's `keywords` is a
-    substring of its lower-cased text. Matched rows carry that text as `lowered`; on the others it
-    is null, so that later text work skips them. Rows that are not `wanted` match nothing.
+    substring of its lower-cased text. Matches carry that text as `lowered`. Rows with a null asset,
+    which a matched post may have as well, don't, so later text work skips them. Rows that are not
+    `wanted` match nothing.
 
     While the assets fit a broadcast, no post moves. Beyond that the posts are shuffled by
     subreddit, with busy subreddits salted and heaps of identical rows folded first.
     """
-    lookup, lowered = followers(assets), F.col("lowered")
+    lookup, key, lowered = followers(assets), "subreddit", F.col("lowered")
     matches = F.exists("keywords", lambda keyword: lowered.contains(keyword))
     if wanted is not None:
         matches = wanted & matches
+    if index := index_crowded(lookup):
+        lookup, key = index.key_followers(lookup).drop("subreddit"), "route"
+        matches &= first_shared_route()
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        texts = rows.withColumn("lowered", lowered_text())
+        return index.key_posts(texts) if index else texts
+
     if fits_broadcast(lookup):
-        everywhere = F.broadcast(lookup.withColumnRenamed("subreddit", "followed"))
-        on = (F.col("subreddit") == F.col("followed")) & matches
-        texts = posts.withColumn("lowered", lowered_text())
-        joined = texts.join(everywhere, on, "left").drop("followed")
+        everywhere = F.broadcast(lookup.withColumnRenamed(key, "followed"))
+        joined = keyed(posts).join(everywhere, (F.col(key) == F.col("followed")) & matches, "left")
     else:
-        texts = without_heaps_of_copies(posts, "id").withColumn("lowered", lowered_text())
-        joined = salted_join(texts, lookup, "subreddit", matches, "left")
-    return joined.withColumn("lowered", F.when(F.col("asset").isNotNull(), lowered))
+        texts = keyed(without_heaps_of_copies(posts, "id"))
+        joined = salted_join(texts, lookup, key, matches, "left")
+    matched_text = F.when(F.col("asset").isNotNull(), lowered).alias("lowered")
+    return joined.select(*posts.columns, "asset", "keywords", matched_text)
 
 
 def of_one_fetch(matched: DataFrame, earliest: bool = False) -> DataFrame:
@@ -73,7 +82,7 @@ def current_matches(
     derive: Transform | None = None,
     wanted: Column | None = None,
 ) -> DataFrame:
-    """`id`, `asset` and `columns` of every post's latest fetch; the asset is null if none matches.
+    """`id`, `asset` and `columns` of every post's latest fetch; posts that match nothing stay.
 
     Matching, and whatever `derive` makes of the text, happen before repeated fetches are dropped.
     That costs a few percent of extra work, and spares shuffling the text by post.

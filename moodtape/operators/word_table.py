@@ -1,11 +1,9 @@
 """Looking up every word of a text in a table of words."""
 
-import zlib
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtape.functions.arrays import constant
+from moodtape.functions.arrays import constant_lookup
 from moodtape.operators.joins import salted_join
 
 MAX_INLINE_WORDS = 100_000
@@ -23,26 +21,16 @@ class WordTable:
         fields = [name for name in table.columns if name != "token"]
         self._entries = table.select("token", F.struct(*fields).alias("entry"))
         rows = self._entries.limit(max_inline + 1).collect()
-        self._shards = self._as_shards(rows) if len(rows) <= max_inline else None
+        self._entry_of = None
+        if len(rows) <= max_inline:
+            entry_type = self._entries.schema["entry"].dataType.simpleString()
+            self._entry_of = constant_lookup({t: entry.asDict() for t, entry in rows}, entry_type)
 
     def look_up(self, texts: DataFrame, words: Column, into: str) -> DataFrame:
         """Add the array `into`: the entry of each of the row's `words`, or null if it has none."""
-        if self._shards is None:
+        if self._entry_of is None:
             return self._join(texts, words, into)
-        shards = self._shards
-
-        def entry(word: Column) -> Column:
-            return F.get(shards, (F.crc32(word) % F.size(shards)).cast("int"))[word]
-
-        return texts.withColumn(into, F.transform(words, entry))
-
-    def _as_shards(self, rows: list[Row]) -> Column:
-        """Spark searches a map key by key, so split the words into many tiny maps by checksum."""
-        shards = [{} for _ in range(len(rows) + 1)]
-        for token, entry in rows:
-            shards[zlib.crc32(token.encode()) % len(shards)][token] = entry.asDict()
-        entry_type = self._entries.schema["entry"].dataType.simpleString()
-        return constant(shards, f"array<map<string, {entry_type}>>")
+        return texts.withColumn(into, F.transform(words, self._entry_of))
 
     def _join(self, texts: DataFrame, words: Column, into: str) -> DataFrame:
         keyed = texts.withColumn("_words", words)

@@ -16,9 +16,9 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared.archive_features(Inputs(spark, data_dir))
 
 
-def _reported_correlations(days: DataFrame, outputs: Outputs) -> DataFrame:
-    stored = outputs.store("correlations", correlation.correlations(days))
-    outputs.report("correlations", correlation.readable_correlations(stored), "Correlations")
+def _reported_correlations(days: DataFrame, outputs: Outputs, name: str) -> DataFrame:
+    stored = outputs.store(name, correlation.correlations(days))
+    outputs.report(name, correlation.readable_correlations(stored), "Correlations")
     return stored
 
 
@@ -49,7 +49,7 @@ def correlation_report(
     """
     aligned = shared.archive_features(Inputs(spark, data_dir), sentiment_path, prices_path)
     days = features.report_days(aligned, start, end)
-    return _reported_correlations(days, Outputs(spark, output_dir))
+    return _reported_correlations(days, Outputs(spark, output_dir), "correlations")
 
 
 def posts_to_correlation(
@@ -64,7 +64,7 @@ def posts_to_correlation(
     merged = merge_periods(shared.sentiment_from_posts(inputs, inputs.periods), inputs.periods)
     aligned = features.daily_features(merged, shared.study_prices(inputs))
     days = features.report_days(aligned, start, end)
-    return _reported_correlations(days, Outputs(spark, output_dir))
+    return _reported_correlations(days, Outputs(spark, output_dir), "post_correlations")
 
 
 def market_correlation(
@@ -76,7 +76,7 @@ def market_correlation(
 ) -> DataFrame:
     """Report how each asset's price and return correlate with the mood of the whole market."""
     days = features.report_days(shared.market_features(Inputs(spark, data_dir)), start, end)
-    return _reported_correlations(days, Outputs(spark, output_dir))
+    return _reported_correlations(days, Outputs(spark, output_dir), "market_correlations")
 
 
 def lagged_correlation(spark: SparkSession, data_dir: str, max_lag: int = 5) -> DataFrame:

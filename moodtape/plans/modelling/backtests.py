@@ -60,18 +60,20 @@ def _archive_curves(inputs: Inputs, outputs: Outputs) -> DataFrame:
     return model_curves(_archive_model_days(inputs, outputs), inputs.settings)
 
 
-def _reported_anomalies(days: DataFrame, outputs: Outputs) -> DataFrame:
+def _reported_anomalies(days: DataFrame, outputs: Outputs, prefix: str = "") -> DataFrame:
     described = days.select("asset", "date", "avg_sentiment", "close", "ret")
-    labelled = outputs.store("anomalies", anomalies.label_anomalies(described))
+    labelled = outputs.store(f"{prefix}anomalies", anomalies.label_anomalies(described))
     for name, label in (("normal_days", strategy.NORMAL), ("outlier_days", strategy.OUTLIER)):
         chosen = labelled.where(F.col("anomaly") == label)
-        outputs.store(name, chosen.select("asset", "date", "close"))
+        outputs.store(prefix + name, chosen.select("asset", "date", "close"))
     return labelled
 
 
-def _reported_metrics(curves: DataFrame, outputs: Outputs, keys: Sequence[str]) -> DataFrame:
-    metrics = outputs.store("metrics", performance.strategy_metrics(curves, keys))
-    outputs.report("metrics", performance.readable_metrics(metrics, keys), "Strategy results")
+def _reported_metrics(
+    curves: DataFrame, outputs: Outputs, name: str, keys: Sequence[str] = BY_ASSET_AND_SETTING
+) -> DataFrame:
+    metrics = outputs.store(name, performance.strategy_metrics(curves, keys))
+    outputs.report(name, performance.readable_metrics(metrics, keys), "Strategy results")
     return metrics
 
 
@@ -103,7 +105,7 @@ def market_anomalies(
 ) -> DataFrame:
     """Label each asset's days as normal or anomalous by its return and the whole market's mood."""
     days = features.report_days(shared.market_features(Inputs(spark, data_dir)), start, end)
-    return _reported_anomalies(days, Outputs(spark, output_dir))
+    return _reported_anomalies(days, Outputs(spark, output_dir), prefix="market_")
 
 
 def build_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -119,9 +121,9 @@ def backtest_daily(spark: SparkSession, data_dir: str, output_dir: str | None =
 def backtest_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Summarise the model-driven strategy per asset and setting, and store that as `metrics`."""
+    """Summarise the model-driven strategy per asset and setting, as `backtest_metrics`."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    return _reported_metrics(_archive_curves(inputs, outputs), outputs, BY_ASSET_AND_SETTING)
+    return _reported_metrics(_archive_curves(inputs, outputs), outputs, "backtest_metrics")
 
 
 def folder_backtest(
@@ -139,7 +141,7 @@ def folder_backtest(
     aligned = materialize(features.daily_features(*csv_folder.daily_series(files)))
     outputs.warn("skipped_assets", features.skipped_series(aligned, assets), "Skipped assets")
     curves = model_curves(model_days(aligned), inputs.settings)
-    return _reported_metrics(curves, outputs, BY_ASSET_AND_SETTING)
+    return _reported_metrics(curves, outputs, "folder_metrics")
 
 
 def model_grid_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,8 +166,8 @@ def period_backtest(
 ) -> DataFrame:
     """Backtest each asset within each study period, with models fitted to that period alone.
 
-    Stores the days as `period_backtest` and their summary as `metrics`. Series that can't be used
-    are reported and skipped, unless just one was asked for; then that is an error.
+    Stores the days as `period_backtest` and their summary as `period_metrics`. Series that can't be
+    used are reported and skipped, unless just one was asked for; then that is an error.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     keys = BY_ASSET_AND_PERIOD
@@ -188,5 +190,5 @@ def period_backtest(
 
     curves = model_curves(model_days(aligned, keys), [setting], keys).drop("param_id")
     stored = outputs.store("period_backtest", curves)
-    _reported_metrics(stored, outputs, keys)
+    _reported_metrics(stored, outputs, "period_metrics", keys)
     return stored

@@ -45,11 +45,12 @@ def lemmatize_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_posts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give every post a rule-based sentiment from -1 to 1, and store it as `scored_posts`."""
+    """Give every post a rule-based sentiment from -1 to 1, and store it as `all_scored_posts`."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     posts = shared.current_posts(inputs).withColumn("clean_text", text.clean_text(text.full_text()))
-    stored = outputs.store("scored_posts", shared.scorer(inputs).score(posts, F.col("clean_text")))
-    log.info("Scored %d posts into %s", stored.count(), outputs.path("scored_posts"))
+    scored = shared.scorer(inputs).score(posts, F.col("clean_text"))
+    stored = outputs.store("all_scored_posts", scored)
+    log.info("Scored %d posts into %s", stored.count(), outputs.path("all_scored_posts"))
     return stored.select("id", "sentiment")
 
 

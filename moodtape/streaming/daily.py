@@ -26,7 +26,7 @@ _DRAWDOWNS = (
 
 
 def _daily_store(inputs: Inputs, outputs: Outputs) -> DailySentimentStore:
-    path = outputs.path("daily_sentiment")
+    path = outputs.path("live_sentiment")
     return DailySentimentStore(path, inputs.table("assets"), scorer(inputs))
 
 

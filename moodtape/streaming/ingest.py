@@ -1,6 +1,6 @@
 """Streams that append: the raw feed, and a log of scored posts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtape.cluster import cached, use_all_cores
@@ -68,13 +68,19 @@ def stream_feed_ingest(
     return counts.read()
 
 
-def _logged_around(log: DataFrame, posts: DataFrame) -> DataFrame:
-    """The part of the log in which copies of `posts` can lie: they share its `fetched_at`.
+def _fetch_month() -> Column:
+    return month_number(utc_day("fetched_at"))
 
-    The log grows in order of fetching, so the files' statistics rule out nearly all of it.
+
+def _logged_around(posts: DataFrame, path: str) -> DataFrame:
+    """The part of the log in which copies of `posts` can lie: they share their `fetched_at`.
+
+    Only the batch's months are listed, and there the files' statistics rule out most of the rest.
     """
-    micros = F.unix_micros("fetched_at")
-    bounds = posts.agg(F.min(micros), F.max(micros)).first()
+    spark, micros = posts.sparkSession, F.unix_micros("fetched_at")
+    months, *bounds = posts.agg(F.collect_set(_fetch_month()), F.min(micros), F.max(micros)).first()
+    names = {f"fetch_month={month}" for month in months} & set(filesystem.list_names(spark, path))
+    log = read_folders(spark, _SCORED_VERSIONS, [f"{path}/{name}" for name in names])
     first, last = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
     return log.where(F.col("fetched_at").between(first, last))
 
@@ -94,15 +100,12 @@ def stream_scored_posts(
     assets, score, path = inputs.table("assets"), scorer(inputs), outputs.path("scored_versions")
     version = ["asset", "id", "fetched_at"]
 
-    def read_log() -> DataFrame:
-        folders = [path] if filesystem.exists(spark, path) else []
-        return read_folders(spark, _SCORED_VERSIONS, folders)
-
     def handle(_: int, posts: DataFrame) -> None:
-        log = read_log()
         matched = match_assets(use_all_cores(posts), assets).dropna(subset="asset")
-        scored = score.score_matches(matched).select(*log.columns).distinct()
-        scored.join(_logged_around(log, posts), version, "left_anti").write.parquet(path, "append")
+        scored = score.score_matches(matched)
+        versions = scored.select(*version, "subreddit", "created_utc", "sentiment").distinct()
+        new = versions.join(_logged_around(posts, path), version, "left_anti")
+        new.withColumn("fetch_month", _fetch_month()).write.parquet(path, "append", "fetch_month")
 
     run_stream(source, inputs, outputs, ["posts"], handle)
-    return read_log()
+    return read_folders(spark, _SCORED_VERSIONS, [path] if filesystem.exists(spark, path) else [])

@@ -17,6 +17,8 @@ def spark() -> Iterator[SparkSession]:
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -73,23 +73,27 @@ def assert_farthest_days_are_flagged(found: pd.DataFrame) -> None:
         if len(own) >= 30 and (points.nunique() > 1).all():
             distance = (((points - points.mean()) / points.std()) ** 2).sum(axis=1)
             flagged.append(own.anomaly[distance.idxmax()] == -1)
-    assert np.mean(flagged) >= 0.9
+    assert sum(flagged) >= 0.9 * len(flagged)
 
 
 @pytest.mark.parametrize(
-    "job, features",
-    [(backtests.anomaly_report, "daily_features"), (backtests.market_anomalies, "market_features")],
+    "job, features, prefix",
+    [
+        (backtests.anomaly_report, "daily_features", ""),
+        (backtests.market_anomalies, "market_features", "market_"),
+    ],
 )
-def test_anomaly_reports(spark, data_dir, tmp_path, job, features):
+def test_anomaly_reports(spark, data_dir, tmp_path, job, features, prefix):
     found = frame_of(job(spark, data_dir, str(tmp_path)), *DAY)
     usable = frame_of(by_sql(features, data_dir), *DAY).dropna(subset=["avg_sentiment", "ret"])
     assert_same_days(found, usable[usable.full_bar & usable.date.between(REPORT_START, REPORT_END)])
     cutoff = found.groupby("asset").anomaly_score.transform(lambda s: np.percentile(s, 90))
     assert ((found.anomaly == -1) == (found.anomaly_score > cutoff)).all()
     assert found.anomaly_score.between(0, 1, inclusive="right").all()
+    assert_farthest_days_are_flagged(found)
     for name, label in (("normal_days", 1), ("outlier_days", -1)):
         expected = found.loc[found.anomaly == label, [*DAY, "close"]].to_numpy()
-        assert_same_rows(spark.read.parquet(str(tmp_path / name)), expected)
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{prefix}{name}"), expected)
 
 
 def test_build_features(spark, data_dir, days, tmp_path):
@@ -122,7 +126,7 @@ def test_backtest_and_its_metrics(spark, data_dir, tmp_path):
         stakes = (curve.position == -1).sum(), (curve.position != 0).mean(), curve.position.mean()
         expected.append((asset, param_id, len(curve), *returns, *risk, *stakes))
     assert_same_rows(backtests.backtest_metrics(spark, data_dir, str(tmp_path)), expected)
-    summary = {row[:2]: row[2:4] for row in report_rows(spark, tmp_path, "metrics")}
+    summary = {row[:2]: row[2:4] for row in report_rows(spark, tmp_path, "backtest_metrics")}
     asset, param_id, _, total_return, _, _, sharpe, *_ = expected[1]
     assert summary[asset, str(param_id)] == (f"{total_return:.2%}", f"{sharpe:.2f}")
 
@@ -151,7 +155,7 @@ def test_period_backtest_treats_each_series_alone(spark, data_dir, tmp_path):
     for _, curve in found.groupby(keys):
         assert_follows_the_rules(curve, DEFAULT_SETTING)
     n_series, inputs = found.groupby(keys).ngroups, Inputs(spark, data_dir)
-    assert spark.read.parquet(str(tmp_path / "metrics")).count() == n_series
+    assert spark.read.parquet(str(tmp_path / "period_metrics")).count() == n_series
     n_configured = inputs.table("assets").count() * len(inputs.periods)
     assert len(report_rows(spark, tmp_path, "skipped_series")) == n_configured - n_series
 

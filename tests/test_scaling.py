@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from moodtape import schemas
 from moodtape.catalog import JOBS
-from moodtape.operators import components, joins, ranking, versions
+from moodtape.operators import components, joins, keyword_index, ranking, routing, versions
 from tests.support import assert_same_rows, by_sql, frame_of, session_settings, write_study
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -29,6 +30,45 @@ def test_jobs_give_the_same_rows_when_nothing_can_be_broadcast(spark, awkward_di
         assert_same_rows(JOBS[name](spark, awkward_dir), by_sql(name, awkward_dir))
 
 
+@pytest.mark.parametrize("settings, max_probes", [({}, 1000), (NO_BROADCAST, 1000), ({}, 9)])
+def test_crowded_subreddits_are_routed_exactly(spark, monkeypatch, settings, max_probes):
+    monkeypatch.setattr(keyword_index, "MAX_PROBES", max_probes)
+    rng = random.Random(6)
+
+    def letters(*lengths: int) -> str:
+        return "".join(rng.choices("ab \\.(\xe9\U0001f680", k=rng.choice(lengths)))
+
+    assets = [
+        (f"A{n}", None, ["hub", f"own{n % 9}"], [letters(2, 3, 4, 5, 9) for _ in range(3)])
+        for n in range(150)
+    ]
+    assets += [("ANY", None, ["hub"], ["ab", "", None]), ("NONE", None, ["hub"], None)]
+    posts = [
+        (str(n), letters(0, 9, 60), rng.choice(assets[:150])[3][0], rng.choice(["hub", "own1"]))
+        for n in range(300)
+    ]
+    expected = [
+        (post_id, asset)
+        for post_id, title, body, subreddit in posts
+        for asset, _, followed, keywords in assets
+        if subreddit in followed
+        and any(k in f"{title} {body}" for k in keywords or [] if k is not None)
+    ]
+    table = spark.createDataFrame(assets, schemas.ASSETS)
+    texts = spark.createDataFrame(posts, ["id", "title", "selftext", "subreddit"])
+    assert keyword_index.index_crowded(routing.followers(table)).subreddits == ["hub"]
+    with session_settings(spark, settings):
+        matched = routing.match_assets(texts, table).select("id", "asset")
+        assert_same_rows(matched.dropna(), expected)
+        assert matched.select("id").distinct().count() == len(posts)
+
+
+@pytest.mark.parametrize("name", ["stage_counts", "build_sentiment", "refresh_daily_sentiment"])
+def test_jobs_give_the_same_rows_through_the_keyword_index(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(keyword_index, "CROWDED_FROM", 3)
+    assert_same_rows(JOBS[name](spark, awkward_dir), by_sql(name, awkward_dir))
+
+
 def test_broadcast_follows_the_measured_size(spark):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1KB"}):
         assert joins.fits_broadcast(spark.range(100))

@@ -86,7 +86,7 @@ def test_jobs_chain_through_their_stored_tables(spark, awkward_dir, tmp_path, ca
     out = str(tmp_path)
     with caplog.at_level(logging.INFO, "moodtape"):
         n_posts = score_posts(spark, awkward_dir, out).count()
-        daily = jobs.aggregate_daily_sentiment(spark, "", out, scored_path=f"{out}/scored_posts")
+        daily = jobs.aggregate_daily_sentiment(spark, "", out, f"{out}/all_scored_posts")
     expected = frame_of(by_sql("aggregate_daily_sentiment", awkward_dir), "date")
     assert_same_rows(daily, expected.to_numpy())
     assert f"Scored {n_posts} posts" in caplog.text and f"Wrote {len(expected)} days" in caplog.text

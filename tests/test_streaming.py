@@ -53,7 +53,7 @@ def test_other_cuts_and_orders_give_the_same_result(spark, awkward_dir, tmp_path
     "name, table",
     [
         ("stream_feed_ingest", "line_counts"),
-        ("stream_daily_sentiment", "daily_sentiment"),
+        ("stream_daily_sentiment", "live_sentiment"),
         ("stream_sentiment_prices", "paired_days"),
         ("stream_price_drawdown", "drawdowns"),
         ("stream_sliding_alerts", "alerts"),
