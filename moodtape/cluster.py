@@ -11,11 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodtape.errors import StudyError
 
+# On one machine, more tasks per core than this only add overhead.
+_LOCAL_TASKS_PER_CORE = 4
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage needs to keep the cluster busy."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
+    return min(tasks, cores * _LOCAL_TASKS_PER_CORE) if _is_local(spark) else tasks
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -39,7 +47,7 @@ def scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.split("[")[0] != "local":
+        if not _is_local(spark):
             raise StudyError("Set spark.checkpoint.dir to a folder that all executors share.")
         root = tempfile.mkdtemp(prefix="moodtape-")
     if context.getCheckpointDir() is None:

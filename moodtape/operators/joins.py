@@ -32,20 +32,29 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def rows_with_keys(history: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a long history that have one of a batch's `keys`, a table of one column.
+class BatchKeys:
+    """The keys of a batch, found once, for picking its rows out of a long history.
 
-    The range of the keys goes down to the scan as well. Ids mostly grow over time, so the files'
-    statistics then rule out all but the recent past.
+    While the keys fit a broadcast, the history is not shuffled.
     """
-    (key,) = keys.columns
-    least, greatest = keys.agg(F.min(key), F.max(key)).first()
-    return history.where(F.col(key).between(least, greatest)).join(keys, key, "left_semi")
 
+    def __init__(self, batch: DataFrame, key: str) -> None:
+        keys = materialize(batch.select(key).distinct())
+        self._key = key
+        self._in_range = F.col(key).between(*keys.agg(F.min(key), F.max(key)).first())
+        self._keys = broadcast_if_small(keys)
 
-def distinct_keys(batch: DataFrame, key: str) -> DataFrame:
-    """A batch's keys, found once. While they fit a broadcast, joins to them shuffle nothing."""
-    return broadcast_if_small(materialize(batch.select(key).distinct()))
+    def named(self, history: DataFrame) -> DataFrame:
+        """The rows with one of the keys.
+
+        The keys' range goes down to the scan as well. Ids mostly grow over time, so the files'
+        statistics then rule out all but the recent past.
+        """
+        return history.where(self._in_range).join(self._keys, self._key, "left_semi")
+
+    def others(self, history: DataFrame) -> DataFrame:
+        """The rows with none of the keys."""
+        return history.join(self._keys, self._key, "left_anti")
 
 
 def salted_join(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from moodtape import schemas
 from moodtape.functions.dates import month_number, utc_day
 from moodtape.operators import versions
-from moodtape.operators.joins import distinct_keys, rows_with_keys
+from moodtape.operators.joins import BatchKeys
 from moodtape.sources.batches import fetch_spans
 from moodtape.stores.versioned import VersionedTable
 
@@ -31,10 +31,10 @@ class PostStore:
         if not self.table.current.folders:
             self.table.merge(history, versions.merge_post_history, notes)
             return
-        ids = distinct_keys(posts, "id")
-        history = history.unionByName(rows_with_keys(self.table.read(), ids))
+        ids = BatchKeys(posts, "id")
+        history = history.unionByName(ids.named(self.table.read()))
         months = self.table.partitions_of(history)
-        unnamed = self.table.read(months).join(ids, "id", "left_anti")
+        unnamed = ids.others(self.table.read(months))
         self.table.replace(months, unnamed.unionByName(versions.merge_post_history(history)), notes)
 
     def read(self) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from moodtape.cluster import use_all_cores
 from moodtape.functions.valence import score_units
-from moodtape.operators.joins import distinct_keys, rows_with_keys
+from moodtape.operators.joins import BatchKeys
 from moodtape.operators.routing import match_assets, of_one_fetch
 from moodtape.operators.scoring import Scorer
 from moodtape.stores.versioned import read_folders
@@ -65,7 +65,7 @@ class MentionLedger:
     def _recorded(self, posts: DataFrame, entry: int) -> DataFrame:
         """Earlier rows about the same posts."""
         earlier = read_folders(self._spark, _SCHEMA, [self._folder(n) for n in range(1, entry)])
-        return rows_with_keys(earlier, distinct_keys(posts, "id"))
+        return BatchKeys(posts, "id").named(earlier)
 
     def _write(self, changes: DataFrame, entry: int) -> DataFrame:
         changes.write.parquet(self._folder(entry), mode="overwrite")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from moodtape.config import ALERT_THRESHOLD
 from moodtape.functions.dates import month_number
-from moodtape.operators.joins import distinct_keys
+from moodtape.operators.joins import BatchKeys
 from moodtape.operators.prices import asset_prices, ticker_drawdowns
 from moodtape.plans.shared import scorer
 from moodtape.sources.inputs import Inputs
@@ -90,10 +90,9 @@ def stream_price_drawdown(
 
     def handle(_: int, bars: DataFrame) -> None:
         history.absorb(bars)
-        tickers = distinct_keys(bars, "ticker")
-        renewed = ticker_drawdowns(history.table.read().join(tickers, "ticker", "left_semi"))
-        unchanged = drawdowns.read().join(tickers, "ticker", "left_anti")
-        drawdowns.replace({"0"}, unchanged.unionByName(renewed))
+        tickers = BatchKeys(bars, "ticker")
+        renewed = ticker_drawdowns(tickers.named(history.table.read()))
+        drawdowns.replace({"0"}, tickers.others(drawdowns.read()).unionByName(renewed))
 
     run_stream(source, inputs, outputs, ["price_bars"], handle)
     return drawdowns.read()
