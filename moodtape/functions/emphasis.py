@@ -36,19 +36,22 @@ MODIFIER_PHRASES = {
     "sort of": (-BOOST, 1.0),
 }
 
+# Between two white spaces, the word runs from the first letter or digit to the last. With fewer
+# than two of those it may be an emoticon, and only closing punctuation is dropped.
+_SIGN, _LETTER = f"[^{WHITE_SPACE}]", r"\p{javaLetterOrDigit}"
+_WORD = f"{_LETTER}{_SIGN}*{_LETTER}"
+_EMOTICON = f"(?<!{_SIGN})(?!{_SIGN}*?{_WORD}){_SIGN}{{2,}}(?<![.,!?])"
 
-def raw_words(text: Column) -> Column:
-    """Words as written, without links and outer punctuation; emoticons stay whole."""
 
-    def trimmed(piece: Column) -> Column:
-        word = F.regexp_extract(piece, r"[\p{L}\p{N}].*[\p{L}\p{N}]", 0)
-        emoticon = F.rtrim(piece, F.lit(".,!?"))
-        return bind(word, lambda found: F.when(found != "", found).otherwise(emoticon))
+def prose(text: Column) -> Column:
+    """Raw text without its links, and with plain apostrophes."""
+    unlinked = F.regexp_replace(text, f"(?i)http{_SIGN}+", "")
+    return F.replace(unlinked, F.lit("\N{RIGHT SINGLE QUOTATION MARK}"), F.lit("'"))
+
 
-    plain = F.regexp_replace(text, f"(?i)http[^{WHITE_SPACE}]+", "")
-    plain = F.replace(plain, F.lit("\N{RIGHT SINGLE QUOTATION MARK}"), F.lit("'"))
-    pieces = F.regexp_extract_all(plain, F.lit(f"[^{WHITE_SPACE}]+"), 0)
-    return F.filter(F.transform(pieces, trimmed), lambda word: F.length(word) > 1)
+def raw_words(text: Column) -> Column:
+    """The words of `prose` as written, without outer punctuation; emoticons stay whole."""
+    return F.regexp_extract_all(text, F.lit(f"{_WORD}|{_EMOTICON}"), 0)
 
 
 def lookup_key(word: Column) -> Column:
@@ -117,11 +120,14 @@ def emphasized_entries(words: Column, singles: Column, pairs: Column, triples: C
 
 
 def punctuation_boost(text: Column) -> Column:
-    """How far exclamation marks and repeated question marks push a text's sum from zero."""
-    prose = F.regexp_replace(text, f"(?i)http[^{WHITE_SPACE}]+", "")
-    exclamations = F.least(F.regexp_count(prose, F.lit("!")), F.lit(EXCLAMATIONS_COUNTED))
+    """How far the exclamation and repeated question marks of `prose` push its sum from zero."""
+
+    def count(mark: str) -> Column:
+        return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark)))
+
+    exclamations = F.least(count("!"), F.lit(EXCLAMATIONS_COUNTED))
     questions = bind(
-        F.regexp_count(prose, F.lit(r"\?")),
+        count("?"),
         lambda n: F.when(n > 3, MANY_QUESTIONS_BOOST).when(n > 1, n * QUESTION_BOOST).otherwise(0),
     )
     return exclamations * EXCLAMATION_BOOST + questions

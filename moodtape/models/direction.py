@@ -7,6 +7,7 @@ its days in date order, so reruns agree.
 
 import math
 from collections.abc import Sequence
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,7 @@ class _GiniSplitter:
         self.points, target = points[rows], days["target"].to_numpy()[rows]
         self.weight = counts[counts > 0]
         self.ups = self.weight * target
+        self.orders = np.array(list(permutations(range(len(features)))))
         self.gains = np.zeros((N_TREES, len(features)))
 
         self.by_rank = np.sort(points, axis=0)
@@ -59,9 +61,8 @@ class _GiniSplitter:
         weight = np.bincount(level.nodes, self.weight[level.samples]).astype(int)
         ups = np.bincount(level.nodes, self.ups[level.samples]).astype(int)
         feature, value, gain = np.full(level.width, LEAF), ups / weight, np.full(level.width, -1.0)
-        n_features = self.points.shape[1]
-        tries_left = ((ups > 0) & (ups < weight)) * math.isqrt(n_features)
-        for candidate in self.rng.random((n_features, level.width)).argsort(axis=0):
+        tries_left = ((ups > 0) & (ups < weight)) * math.isqrt(self.points.shape[1])
+        for candidate in self.orders[self.rng.integers(len(self.orders), size=level.width)].T:
             trying = np.flatnonzero(tries_left)
             if not trying.size:
                 break
@@ -75,7 +76,8 @@ class _GiniSplitter:
 
         tree = np.empty(level.width, int)
         tree[level.nodes] = self.trees[level.samples]
-        np.add.at(self.gains, (tree, feature), np.maximum(gain, 0))
+        cells = tree * self.gains.shape[1] + feature
+        np.add.at(self.gains.ravel(), cells, np.maximum(gain, 0))
         return feature, value
 
     def _best_cuts(

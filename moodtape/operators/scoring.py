@@ -111,9 +111,9 @@ def score_raw_text(
     The shares add up to 1, or are all 0 for a text without words.
     """
     vocabulary = _raw_vocabulary(lexicon, word_lists)
-    words, keys, values = F.col("_raw_words"), F.col("_keys"), F.col("_values")
-    found = rows.withColumns(
-        {"_raw_words": emphasis.raw_words(text), "_marks": emphasis.punctuation_boost(text)}
+    prose, words, keys, values = map(F.col, ("_prose", "_raw_words", "_keys", "_values"))
+    found = rows.withColumn("_prose", emphasis.prose(text)).withColumns(
+        {"_raw_words": emphasis.raw_words(prose), "_marks": emphasis.punctuation_boost(prose)}
     )
     found = found.withColumn("_keys", F.transform(words, emphasis.lookup_key))
     found = vocabulary.look_up(found, keys, "_singles")
