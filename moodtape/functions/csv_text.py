@@ -47,5 +47,5 @@ def finite_number(cell: Column) -> Column:
 def whole_number(cell: Column) -> Column:
     """A cell that holds a whole number however it is written, such as '1200.0'; null otherwise."""
     exact = cell.try_cast("decimal(38, 18)")
-    whole = finite_number(cell).isNotNull() & (exact % 1 == 0)
+    whole = (finite_number(cell) % 1 == 0) & (exact % 1 == 0)
     return F.coalesce(integer(cell), F.when(whole, exact.try_cast("long")))

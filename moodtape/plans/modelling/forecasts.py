@@ -15,7 +15,7 @@ from moodtape.models.logistic import fit_logistic
 from moodtape.operators.features import complete_days, with_next_day
 from moodtape.operators.strategy import FLAT, LONG
 from moodtape.plans import shared
-from moodtape.sources.inputs import Inputs
+from moodtape.sources.inputs import Inputs, read_stored
 from moodtape.sources.literals import small_table
 from moodtape.sources.outputs import Outputs
 
@@ -27,20 +27,31 @@ MIN_TRAINING_DAYS = 30
 _MODEL_FILE_OPTIONS = {"parquet.block.size": 16 * 1024**2}
 
 
+def _stored_models(outputs: Outputs, name: str, fitted: DataFrame, refit: bool) -> DataFrame:
+    """Models as read from storage: those just `fitted`, or without `refit` an earlier run's."""
+    if refit:
+        return outputs.store(name, fitted, _MODEL_FILE_OPTIONS)
+    return read_stored(outputs.spark, outputs.path(name), fitted.schema.toDDL())
+
+
 def holdout_forecast(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     first_test_day: date = HOLDOUT_START,
     min_days: int = MIN_TRAINING_DAYS,
+    refit: bool = True,
 ) -> DataFrame:
-    """Train each asset's direction model on the past, store it, and forecast later days with it."""
+    """Train each asset's direction model on the past, store it, and forecast later days with it.
+
+    Without `refit`, the models that an earlier run stored in `output_dir` are used.
+    """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     train, test = holdout.split_at(shared.archive_features(inputs), first_test_day)
     too_short = holdout.short_histories(train, inputs.table("assets"), min_days)
     outputs.warn("too_little_history", too_short, "Too little history for")
     fitted = direction.fit_direction_models(holdout.with_enough_days(train, min_days))
-    models = outputs.store("direction_models", fitted, _MODEL_FILE_OPTIONS)
+    models = _stored_models(outputs, "direction_models", fitted, refit)
     return direction.forecast(test, models).select("asset", "date", "n_train", "target", "proba")
 
 
@@ -50,15 +61,19 @@ def new_day_anomalies(
     output_dir: str | None = None,
     first_new_day: date = HOLDOUT_START,
     min_days: int = MIN_TRAINING_DAYS,
+    refit: bool = True,
 ) -> DataFrame:
-    """Fit each asset's anomaly model to past days, store it, and judge later days against it."""
+    """Fit each asset's anomaly model to past days, store it, and judge later days against it.
+
+    Without `refit`, the models that an earlier run stored in `output_dir` are used.
+    """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     is_new = (F.col("date") >= first_new_day).alias("is_new")
     days = complete_days(shared.archive_features(inputs))
     days = materialize(days.select("asset", "date", is_new, *anomalies.FEATURES))
     past = holdout.with_enough_days(days.where(~F.col("is_new")), min_days)
     fitted = anomalies.fit_anomaly_models(past)
-    models = outputs.store("anomaly_models", fitted, _MODEL_FILE_OPTIONS)
+    models = _stored_models(outputs, "anomaly_models", fitted, refit)
     return anomalies.judge_days(days, models)
 
 

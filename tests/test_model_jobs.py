@@ -223,6 +223,15 @@ def test_new_day_anomalies(spark, data_dir, days):
     assert len(beyond) < 30 or beyond.count(-1) >= 0.7 * len(beyond)
 
 
+@pytest.mark.parametrize("job", [forecasts.holdout_forecast, forecasts.new_day_anomalies])
+def test_stored_models_serve_a_later_run(spark, tiny_dir, tmp_path, job):
+    with pytest.raises(StudyError, match="no table"):
+        job(spark, tiny_dir, str(tmp_path), refit=False)
+    first = job(spark, tiny_dir, str(tmp_path)).toArrow()
+    assert first.num_rows > 0
+    assert_same_rows(job(spark, tiny_dir, str(tmp_path), min_days=9999, refit=False), first, 0)
+
+
 def test_walk_forward_backtest(spark, data_dir, days):
     found = frame_of(forecasts.walk_forward_backtest(spark, data_dir), *DAY)
     used = days[days.complete & days.next_ret.notna()]

@@ -2,6 +2,7 @@
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
@@ -95,6 +96,22 @@ def test_days_are_paired_when_the_other_side_finally_arrives(spark, awkward_dir,
     assert_same_rows(JOBS[name](*arguments), by_sql(name, awkward_dir))
 
 
+def test_a_continuous_stream_takes_in_files_until_it_is_stopped(spark, awkward_dir, tmp_path):
+    name, landing = "stream_price_drawdown", tmp_path / "landing"
+    land(awkward_dir, "price_bars", landing, 2, in_order=False)
+    source = StreamSource(str(landing), max_files=1, trigger_seconds=1)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(JOBS[name], spark, awkward_dir, str(tmp_path / "out"), source)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        query.processAllAvailable()
+        still_running = not running.done()
+        query.stop()
+    assert still_running
+    assert_same_rows(running.result(), by_sql(name, awkward_dir))
+
+
 def test_a_backfill_refuses_to_go_on_with_other_cuts(spark, awkward_dir, tmp_path):
     JOBS["stream_feed_ingest"](spark, awkward_dir, str(tmp_path), StreamSource(batches=1))
     with pytest.raises(StudyError, match="changed since this backfill began"):
