@@ -9,6 +9,9 @@ from moodtape.cluster import materialize, task_count
 
 Order = Sequence[Column | str]
 
+# About how many trimmed lists of one group a task merges in the next pass.
+LISTS_PER_TASK = 500
+
 
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Order, unique: str, limit: int, rank: str
@@ -16,7 +19,7 @@ def top_per_group(
     """The first `limit` rows of each group by `order` and then `unique`, numbered in `rank`.
 
     For a small limit Spark trims each input partition before the shuffle. Above its threshold for
-    doing so, a salted pass does the trimming, so that a hot group is never sorted in one task.
+    doing so, salted passes do the trimming, so that a hot group is never sorted in one task.
     """
     spark = rows.sparkSession
 
@@ -25,7 +28,10 @@ def top_per_group(
         return candidates.withColumn(rank, place).where(F.col(rank) <= limit)
 
     if limit > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = first_rows(rows, *group, F.pmod(F.xxhash64(unique), F.lit(task_count(spark))))
+        salts = task_count(spark)
+        while salts > 1:
+            rows = first_rows(rows, *group, F.pmod(F.xxhash64(unique), F.lit(salts)))
+            salts //= LISTS_PER_TASK
     return first_rows(rows, *group)
 
 

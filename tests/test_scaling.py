@@ -93,8 +93,9 @@ def test_a_heap_of_copies_is_folded_and_no_distinct_row_is_lost(spark):
     assert_same_rows(versions.without_heaps_of_copies(rows, "post"), rows.distinct())
 
 
-@pytest.mark.parametrize("limit", [3, 1500])
-def test_top_per_group_equals_one_big_window(skewed, limit):
+@pytest.mark.parametrize("limit, lists_per_task", [(3, 500), (1500, 500), (1500, 2)])
+def test_top_per_group_equals_one_big_window(skewed, monkeypatch, limit, lists_per_task):
+    monkeypatch.setattr(ranking, "LISTS_PER_TASK", lists_per_task)
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("value"), "id"))
     expected = skewed.withColumn("rank", place).where(F.col("rank") <= limit)
     found = ranking.top_per_group(skewed, ["key"], [F.desc("value")], "id", limit, "rank")
