@@ -6,7 +6,7 @@ A job's options are its function's keyword parameters, so the two can't drift ap
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import fields, is_dataclass
 from datetime import date
 from typing import get_args
@@ -42,11 +42,11 @@ def _add_flag(
         parser.add_argument(flag, type=convert, default=default, help=note)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job. An option that is a dataclass gets a flag for each field."""
     parser = argparse.ArgumentParser(prog="moodtape", description="Sentiment and price studies.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="folder with the input tables")
@@ -67,12 +67,12 @@ def _argument(option: inspect.Parameter, args: argparse.Namespace) -> object:
     return option.annotation(**{f.name: getattr(args, f.name) for f in fields(option.default)})
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> int:
     """Run one job and show or save its result. Returns the exit status."""
-    args = build_parser().parse_args(argv)
+    args = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    job = JOBS[args.job]
+    job = jobs[args.job]
     spark = SparkSession.builder.appName(f"moodtape {args.job}").getOrCreate()
     try:
         result = job(spark, args.data_dir, **{o.name: _argument(o, args) for o in _options(job)})

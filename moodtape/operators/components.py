@@ -4,10 +4,13 @@ After Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014.
 edges never grows, and the number of passes grows with the logarithm of the longest chain.
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodtape.cluster import materialize
+from moodtape.operators.joins import salted_join
+from moodtape.sources import scratch
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -18,30 +21,40 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(ends))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    """Each node's degree, and the least of itself and its neighbours."""
+    least = F.least(F.min("neighbour"), "node")
+    return _both_ways(edges).groupBy("node").agg(F.count("*").alias("degree"), least.alias("least"))
+
+
+def _with_least(edges: DataFrame, nodes: DataFrame, end: str, other_end: str) -> DataFrame:
+    """Tell each edge the least node that its `end` sees. A hub's edges are split over tasks."""
+    least = nodes.select(F.col("node").alias(end), "least")
+    return salted_join(edges, least, end, sizes=nodes.select("node", "degree"), salt_by=other_end)
+
+
+def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to the least node that it sees."""
-    least = edges.groupBy("high").agg(F.min("low")).toDF("low", "least")
-    return edges.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    return _with_least(edges, nodes, "low", "high").select("high", "least")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(least, "high").select(moved, "least").toDF("high", "low").distinct()
+    return _with_least(edges, nodes, "high", "low").select(moved, "least")
 
 
-def _only_stars(edges: DataFrame) -> bool:
+def _only_stars(nodes: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other neighbour."""
-    nodes = _both_ways(edges).groupBy("node")
-    seen = nodes.agg(F.count("*").alias("degree"), F.min("neighbour").alias("least"))
-    return seen.where((F.col("degree") > 1) & (F.col("least") < F.col("node"))).isEmpty()
+    return nodes.where((F.col("degree") > 1) & (F.col("least") < F.col("node"))).isEmpty()
 
 
 def attach_to_least(links: DataFrame, one: str, other: str) -> DataFrame:
     """Give each linked `node` its component's least node as `root`. Roots get no row."""
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     edges = edges.where(F.col("high") != F.col("low"))
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges.toDF("node", "root")
+    steps = cycle((_large_star, _small_star))
+    with scratch.temporary_tables(links.sparkSession) as store:
+        while not _only_stars(nodes := store(_neighbourhoods(edges))):
+            edges = store(next(steps)(edges, nodes).toDF("high", "low").distinct())
+        return scratch.store(edges.toDF("node", "root"))

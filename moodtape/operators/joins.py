@@ -20,11 +20,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit) * _COMPRESSION_RATIO
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure `rows` against the limit. An estimate would miss what exploding a list adds."""
+def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:
+    """Measure `rows` against a limit. An estimate would miss what exploding a list adds."""
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
     size = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    return size <= broadcast_limit(rows.sparkSession)
+    return size <= (broadcast_limit(rows.sparkSession) if limit is None else limit)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -63,24 +63,27 @@ def salted_join(
     key: str,
     condition: Column | None = None,
     how: str = "inner",
+    sizes: DataFrame | None = None,
+    salt_by: str | None = None,
 ) -> DataFrame:
     """Inner or left shuffle join on `key` that splits the hot keys of `skewed` over many tasks.
 
     A key gets one salt for each task's share of the rows that it holds, and its rows in `other`
     are repeated per salt. Fewer keys than there are tasks can exceed one share, which bounds the
-    broadcast. A row's salt comes from its input partition, so even identical rows are split, and a
-    retried task makes the same choice.
+    broadcast. `sizes`, a table of keys and their numbers of rows, saves counting them.
+
+    A row's salt comes from the column `salt_by`, or else from its input partition, which splits
+    even identical rows. Either way a retried task makes the same choice.
     """
-    counts = skewed.groupBy(F.col(key).alias("_hot_key")).count()
+    counts = (skewed.groupBy(key).count() if sizes is None else sizes).toDF("_hot_key", "count")
     share = counts.agg(F.sum("count") / task_count(skewed.sparkSession)).scalar()
     hot = counts.select("_hot_key", F.ceil(F.col("count") / share).cast("int").alias("_salts"))
     hot = F.broadcast(hot.where(F.col("_salts") > 1))
     is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
     salts = F.coalesce("_salts", F.lit(1))
+    salt = F.pmod(F.xxhash64(salt_by) if salt_by else F.spark_partition_id(), salts)
 
-    left = skewed.join(hot, is_hot, "left").select(
-        *skewed.columns, (F.spark_partition_id() % salts).alias("_salt")
-    )
+    left = skewed.join(hot, is_hot, "left").select(*skewed.columns, salt.cast("int").alias("_salt"))
     right = other.join(hot, is_hot, "left").select(
         F.col(key).alias("_other_key"),
         F.explode(F.sequence(F.lit(0), salts - 1)).alias("_other_salt"),

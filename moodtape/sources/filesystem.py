@@ -9,26 +9,27 @@ from pyspark.sql import SparkSession
 from moodtape.errors import StudyError
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as a full URI, which means the same on every machine."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toUri().toASCIIString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names in a folder; none if it doesn't exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -36,7 +37,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes when the files of a table do."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     content = system.getContentSummary(location)
     modified = system.getFileStatus(location).getModificationTime()
     return f"{content.getFileCount()} files, {content.getLength()} bytes, modified {modified}"
@@ -44,7 +45,7 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 def read_json(spark: SparkSession, path: str) -> dict:
     """The content of a file made by `publish_json`."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -54,8 +55,8 @@ def read_json(spark: SparkSession, path: str) -> dict:
 
 def publish_json(spark: SparkSession, path: str, content: dict) -> None:
     """Create a small file that appears whole or not at all. It must not exist yet."""
-    system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rsplit('/', 1)[0]}/.draft-{uuid.uuid4().hex}")
+    system, location = locate(spark, path)
+    _, draft = locate(spark, f"{path.rsplit('/', 1)[0]}/.draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
         stream.write(json.dumps(content, indent=1).encode())
