@@ -130,10 +130,11 @@ def remaining(bounds: np.ndarray) -> np.ndarray:
 
 def earlier_occurrences(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """For each hash, how often it has already occurred in its row."""
-    keys = combine(hashes, rows)
-    order = np.argsort(keys, kind="stable")
-    places = np.arange(len(keys))
-    is_new = keys[order] != np.roll(keys[order], 1)
+    places, bits = np.arange(len(hashes)), len(hashes).bit_length()
+    # Sorting values that end in their positions is several times faster than a stable argsort.
+    order = np.sort(hashes.view(np.int64) >> bits << bits | places) & ((1 << bits) - 1)
+    hashes, rows = hashes[order], rows[order]
+    is_new = (hashes != np.roll(hashes, 1)) | (rows != np.roll(rows, 1))
     counts = np.empty_like(places)
     counts[order] = places - np.maximum.accumulate(places * is_new)
     return counts

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtape.cluster import new_scratch_folder, use_all_cores
+from moodtape.llm.batches import SLICE_BYTES
 from moodtape.llm.bpe import Tokenizer
 from moodtape.llm.decontamination import mark_contamination
 from moodtape.llm.near_duplicates import find_classes
@@ -21,6 +22,8 @@ from moodtape.llm.warc import WebArchive
 
 QUALITY_THRESHOLD = 0.7
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables of a data folder."""
@@ -28,6 +31,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus. Unless the session says otherwise, it reaches Python in batches of one slice."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, SLICE_BYTES)
     return use_all_cores(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 

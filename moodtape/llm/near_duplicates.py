@@ -76,7 +76,7 @@ class _Search:
             halves, texts.toDF("other", "other_text"), "other", sizes=sizes, salt_by="one"
         )
         similar = both.where(self._method.are_similar("one_text", "other_text"))
-        return self._store(similar.select("one", "other"))
+        return self._store(similar.select(pairs.columns))
 
     def _open_entries(self, members: DataFrame) -> DataFrame:
         """The places in buckets that the first pivots leave open, after the prefix filter."""
@@ -121,10 +121,11 @@ class _Search:
             is_pivot = (F.col("root") != F.col("major")) & drawn
             pairs = self._new_pairs(entries, entries.where(is_pivot), sizes, tested)
             if not pairs.isEmpty() and not (links := self._verify(pairs)).isEmpty():
-                stars = attach_to_least(links.union(stars), "one", "other")
+                joined_classes = links.select("root", "other_root")
+                stars = attach_to_least(stars.union(joined_classes.distinct()), "node", "root")
             if most <= quota:
                 break
-            tested = tested.union(pairs)
+            tested = tested.union(pairs.select("one", "other"))
             rest = entries.where(~is_pivot).groupBy("node", "one")
             waiting = self._store(rest.agg(F.collect_list("bucket").alias("buckets")))
         return stars.toDF("digest", "root")
@@ -139,7 +140,8 @@ class _Search:
         members = entries.select("bucket", "node", "one", "root")
         met = salted_join(members, pivots, "bucket", apart & plausible, sizes=sizes, salt_by="node")
         ends = F.sort_array(F.array("one", "other")).alias("ends")
-        pairs = met.select("one.digest", "other.digest").toDF("one", "other").select("*", ends)
+        digests = [F.col(end)["digest"].alias(end) for end in ("one", "other")]
+        pairs = met.select(*digests, "root", "other_root").select("*", ends)
         fresh = pairs.dropDuplicates(["ends"]).join(tested.select(ends), "ends", "left_anti")
         return self._store(fresh.drop("ends"))
 

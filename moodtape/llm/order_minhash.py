@@ -14,28 +14,36 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from moodtape.functions.arrays import bind
 from moodtape.llm import batches
 from moodtape.llm.alignment import edit_distance
 
-_PARITY_LONGS = 16
+_PARITY_BITS_PER_WORD = 8
 # How many hash values are held at once for one text.
 _MATRIX_CELLS = 1 << 20
+_SLICE_BYTES = 1 << 20
 
 
 def _words(texts: pa.Array) -> batches.Words:
     return batches.split_words(pc.utf8_lower(texts))
 
 
-def _parities(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Per text, a bitmap in which each of its words flips one bit."""
-    bitmaps = np.zeros((len(bounds) - 1, _PARITY_LONGS), np.uint64)
-    places = (batches.owners(bounds), (hashes // 64 % _PARITY_LONGS).astype(np.int64))
-    np.bitwise_xor.at(bitmaps, places, 1 << hashes % 64)
-    return bitmaps
+def _labelled(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Tell the occurrences of a hash within a text apart by their numbers."""
+    return batches.combine(hashes, batches.earlier_occurrences(hashes, batches.owners(bounds)) + 1)
 
 
-def _long_lists(matrix: np.ndarray) -> pa.ListArray:
-    return batches.lists(matrix.view(np.int64).ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+def _parities(hashes: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    """Per text, a bitmap in which each labelled word flips one bit.
+
+    Its size is a power of two that follows the text's length, so that few flips cancel.
+    """
+    sizes = 1 << np.frexp(np.diff(bounds) * _PARITY_BITS_PER_WORD // 64)[1].astype(np.int64)
+    starts, rows = batches.bounds_of(sizes), batches.owners(bounds)
+    bits = _labelled(hashes, bounds).view(np.int64) & (64 * sizes - 1)[rows]
+    bitmaps = np.zeros(starts[-1], np.int64)
+    np.bitwise_xor.at(bitmaps, starts[rows] + (bits >> 6), 1 << (bits & 63))
+    return batches.lists(bitmaps, starts)
 
 
 @dataclass(frozen=True)
@@ -64,8 +72,7 @@ class OrderMinHash:
         padded = np.zeros(kmer_bounds[-1] + padding, np.uint64)
         padded[np.arange(len(hashes)) + padding * (batches.owners(bounds) + 1)] = hashes
         kmers = batches.window_hashes(padded, self.shingle_words)
-        labels = batches.earlier_occurrences(kmers, batches.owners(kmer_bounds))
-        return np.split(batches.combine(kmers, labels + 1), kmer_bounds[1:-1])
+        return np.split(_labelled(kmers, kmer_bounds), kmer_bounds[1:-1])
 
     def _sketch(self, kmers: np.ndarray, factors: np.ndarray) -> np.ndarray:
         """For each hash function, the lowest k-mers in text order."""
@@ -90,8 +97,9 @@ class OrderMinHash:
         buckets = numbers
         for kmers in np.stack(samples, axis=1):
             buckets = batches.combine(buckets, kmers)
-        parities = _parities(hashes, words.bounds)
-        columns = [np.diff(words.bounds), _long_lists(parities), _long_lists(buckets)]
+        bounds = np.arange(len(texts) + 1) * self.sketches
+        buckets = batches.lists(buckets.view(np.int64).ravel(), bounds)
+        columns = [np.diff(words.bounds), _parities(hashes, words.bounds), buckets]
         return pa.StructArray.from_arrays(columns, ["n_words", "parity", "buckets"])
 
     def profile(self, text: Column | str) -> Column:
@@ -99,30 +107,46 @@ class OrderMinHash:
 
         @F.arrow_udf("n_words long, parity array<long>, buckets array<long>")
         def sketch(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            yield from map(self.profile_texts, batches.slices(texts))
+            yield from map(self.profile_texts, batches.slices(texts, _SLICE_BYTES))
 
         return sketch(text)
 
     def may_be_similar(self, one: Column, other: Column) -> Column:
         """A cheap test on two profiles that no similar pair fails.
 
-        A substitution flips at most two parity bits, and an insertion or deletion one.
+        A substitution flips at most two parity bits, and an insertion or deletion one. A bitmap of
+        twice the other's size is folded in half, which can only hide flips.
         """
         allowed = F.floor(F.greatest(one["n_words"], other["n_words"]) * self._tolerance)
         gap = F.abs(one["n_words"] - other["n_words"])
-        flipped = sum(
-            F.bit_count(one["parity"][i].bitwiseXOR(other["parity"][i]))
-            for i in range(_PARITY_LONGS)
-        )
+        size = F.least(F.size(one["parity"]), F.size(other["parity"]))
+
+        def flips(both: Column) -> Column:
+            first, second, rest = (F.slice(both, part * size + 1, size) for part in range(3))
+            folded = F.zip_with(first, second, lambda a, b: a.bitwiseXOR(b))
+            folded = F.when(F.size(both) == 2 * size, folded).when(
+                F.size(both) == 3 * size, F.zip_with(folded, rest, lambda a, b: a.bitwiseXOR(b))
+            )
+            return F.aggregate(folded, F.lit(0), lambda total, bits: total + F.bit_count(bits))
+
+        flipped = F.coalesce(bind(F.concat(one["parity"], other["parity"]), flips), F.lit(0))
         return (gap <= allowed) & (flipped + gap <= 2 * allowed)
 
     def _align(self, ones: pa.Array, others: pa.Array) -> pa.Array:
         words = _words(pa.concat_arrays([ones, others]))
         texts = np.split(words.codes, words.bounds[1:-1])
+        hashes = batches.combine(words.codes.astype(np.int64), np.ones(1, np.int64))
+        bags = np.split(_labelled(hashes, words.bounds), words.bounds[1:-1])
         similar = []
-        for one, other in zip(texts, texts[len(ones) :]):
-            allowed = int(max(len(one), len(other)) * self._tolerance)
-            similar.append(edit_distance(one.tolist(), other.tolist(), allowed) is not None)
+        for one, other in enumerate(range(len(ones), len(texts))):
+            longer = max(len(texts[one]), len(texts[other]))
+            allowed = int(longer * self._tolerance)
+            # Every word that the other text lacks takes an edit, wherever it stands.
+            lacking = longer - len(np.intersect1d(bags[one], bags[other], assume_unique=True))
+            similar.append(
+                lacking <= allowed
+                and edit_distance(texts[one].tolist(), texts[other].tolist(), allowed) is not None
+            )
         return pa.array(similar, pa.bool_())
 
     def are_similar(self, one: Column | str, other: Column | str) -> Column:
@@ -131,7 +155,7 @@ class OrderMinHash:
         @F.arrow_udf("boolean")
         def align(pairs: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             for ones, others in pairs:
-                for part in batches.slices([ones], batches.SLICE_BYTES // 2):
+                for part in batches.slices([ones], _SLICE_BYTES):
                     yield self._align(part, others[: len(part)])
                     others = others[len(part) :]
 
