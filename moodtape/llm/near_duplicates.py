@@ -87,7 +87,7 @@ class _Search:
             & (bucket["pivot"] != F.col("node"))
             & ((bucket["size"] <= CROWDED_BUCKET) | (place < F.size("buckets") - skippable)),
         )
-        return members.select("node", "one", needed["bucket"].alias("buckets"))
+        return members.select("one.digest", needed["bucket"].alias("buckets"))
 
     def _contested_buckets(self, entries: DataFrame) -> DataFrame:
         """The buckets with several classes: `size`, the `major` class, and the `outsiders`."""
@@ -99,6 +99,39 @@ class _Search:
         )
         return self._store(facts.where("outsiders > 0"))
 
+    def _contestants(
+        self, entries: DataFrame, contested: DataFrame, members: DataFrame, quota: int
+    ) -> DataFrame:
+        """The texts in contested `buckets`, with those that they `lead` as one of `quota` pivots."""
+        sizes = contested.select("bucket", "size")
+        entries = salted_join(entries, contested, "bucket", sizes=sizes, salt_by="digest")
+        draw = F.pmod(F.xxhash64("digest"), F.lit(1 << 32)) / (1 << 32)
+        is_pivot = (F.col("root") != F.col("major")) & (draw * F.col("outsiders") < quota)
+        per_text = entries.groupBy("digest", "root").agg(
+            F.collect_list("bucket").alias("buckets"),
+            F.collect_list(F.when(is_pivot, F.col("bucket"))).alias("lead"),
+        )
+        return self._store(per_text.join(members.select("one.digest", "one"), "digest"))
+
+    def _new_pairs(self, contestants: DataFrame, sizes: DataFrame, tested: DataFrame) -> DataFrame:
+        """The untested plausible pairs of a pivot and a member of another class in its bucket.
+
+        Two texts may share many buckets, and meet only in the least of them.
+        """
+        members = contestants.select("digest", "one", "root", "buckets")
+        members = members.withColumn("bucket", F.explode("buckets"))
+        pivots = contestants.select(F.explode("lead"), "one", "root", "buckets")
+        pivots = pivots.toDF("bucket", "other", "other_root", "other_buckets")
+        least_shared = F.array_min(F.array_intersect("buckets", "other_buckets"))
+        due = (F.col("root") != F.col("other_root")) & (F.col("bucket") <= least_shared)
+        plausible = self._method.may_be_similar(F.col("one"), F.col("other"))
+        met = salted_join(members, pivots, "bucket", due & plausible, sizes=sizes, salt_by="digest")
+        ends = F.sort_array(F.array("one", "other")).alias("ends")
+        digests = [F.col(end)["digest"].alias(end) for end in ("one", "other")]
+        pairs = met.select(*digests, "root", "other_root").select("*", ends)
+        fresh = pairs.dropDuplicates(["ends"]).join(tested.select(ends), "ends", "left_anti")
+        return self._store(fresh.drop("ends"))
+
     def roots(self) -> DataFrame:
         """The `root` of each `digest` that is linked to a lesser one."""
         members = self._members()
@@ -107,44 +140,25 @@ class _Search:
         waiting = self._open_entries(members)
         # Outsiders that link leave the contest, so a few go first and more in each further pass.
         for quota in (CROWDED_BUCKET * 4**number for number in count()):
-            digest = F.col("one.digest")
-            labelled = waiting.join(stars.toDF("linked", "root"), digest == F.col("linked"), "left")
-            root, bucket = F.coalesce("root", digest).alias("root"), F.explode("buckets")
-            entries = labelled.select("node", "one", root, bucket.alias("bucket"))
+            labelled = waiting.join(stars.toDF("digest", "root"), "digest", "left")
+            root = F.coalesce("root", "digest").alias("root")
+            entries = labelled.select("digest", root, F.explode("buckets").alias("bucket"))
             contested = self._contested_buckets(entries)
             most = contested.agg(F.max("outsiders")).first()[0]
             if most is None:
                 break
-            sizes = contested.select("bucket", "size")
-            entries = salted_join(entries, contested, "bucket", sizes=sizes, salt_by="node")
-            drawn = F.pmod(F.col("node"), F.lit(1 << 32)) / (1 << 32) * F.col("outsiders") < quota
-            is_pivot = (F.col("root") != F.col("major")) & drawn
-            pairs = self._new_pairs(entries, entries.where(is_pivot), sizes, tested)
+            contestants = self._contestants(entries, contested, members, quota)
+            pairs = self._new_pairs(contestants, contested.select("bucket", "size"), tested)
             if not pairs.isEmpty() and not (links := self._verify(pairs)).isEmpty():
                 joined_classes = links.select("root", "other_root")
-                stars = attach_to_least(stars.union(joined_classes.distinct()), "node", "root")
+                stars = attach_to_least(stars.union(joined_classes), "node", "root")
             if most <= quota:
                 break
             tested = tested.union(pairs.select("one", "other"))
-            rest = entries.where(~is_pivot).groupBy("node", "one")
-            waiting = self._store(rest.agg(F.collect_list("bucket").alias("buckets")))
+            rest = F.array_except("buckets", "lead").alias("buckets")
+            waiting = contestants.select("digest", rest)
         return stars.toDF("digest", "root")
 
-    def _new_pairs(
-        self, entries: DataFrame, pivots: DataFrame, sizes: DataFrame, tested: DataFrame
-    ) -> DataFrame:
-        """The untested plausible pairs of a pivot and a member of another class in its bucket."""
-        pivots = pivots.select("bucket", "one", "root").toDF("bucket", "other", "other_root")
-        plausible = self._method.may_be_similar(F.col("one"), F.col("other"))
-        apart = F.col("root") != F.col("other_root")
-        members = entries.select("bucket", "node", "one", "root")
-        met = salted_join(members, pivots, "bucket", apart & plausible, sizes=sizes, salt_by="node")
-        ends = F.sort_array(F.array("one", "other")).alias("ends")
-        digests = [F.col(end)["digest"].alias(end) for end in ("one", "other")]
-        pairs = met.select(*digests, "root", "other_root").select("*", ends)
-        fresh = pairs.dropDuplicates(["ends"]).join(tested.select(ends), "ends", "left_anti")
-        return self._store(fresh.drop("ends"))
-
 
 def _shared_classes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     """Per distinct text in a class of several rows: the class's size and its first member."""
