@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from moodtape.functions.arrays import constant_lookup
 from moodtape.operators.joins import salted_join
+from moodtape.sources import scratch
 
 MAX_INLINE_WORDS = 100_000
 
@@ -14,7 +15,8 @@ class WordTable:
 
     Lexicons and lemma lists are small and don't grow with the posts, so up to `max_inline` words
     the table becomes part of the expression and texts are looked up where they are scanned. A
-    larger table is joined to the exploded words instead, with the same result.
+    larger table is joined to the exploded words instead, with the same result. Either way the
+    texts are computed once.
     """
 
     def __init__(self, table: DataFrame, max_inline: int = MAX_INLINE_WORDS) -> None:
@@ -33,16 +35,16 @@ class WordTable:
         return texts.withColumn(into, F.transform(words, self._entry_of))
 
     def _join(self, texts: DataFrame, words: Column, into: str) -> DataFrame:
-        keyed = texts.withColumn("_words", words)
-        keyed = keyed.withColumn("_text", F.sha2(F.to_json("_words"), 256))
-        distinct = keyed.select("_text", "_words").distinct()
-        placed = distinct.select("_text", F.posexplode("_words").alias("place", "token"))
+        # Storing the rows fixes their numbers, and keeps chained lookups from multiplying scans.
+        added = {"_words": words, "_row": F.monotonically_increasing_id()}
+        rows = scratch.store(texts.withColumns(added))
+        placed = rows.select("_row", F.posexplode("_words").alias("place", "token"))
+        found = salted_join(placed, self._entries, "token", how="left", salt_by="_row")
         in_order = F.sort_array(F.collect_list(F.struct("place", "entry")))["entry"]
-        found = salted_join(placed, self._entries, "token", how="left")
-        per_text = found.groupBy("_text").agg(in_order.alias(into))
         no_words = F.when(F.col("_words").isNotNull(), F.array())
         return (
-            salted_join(keyed, per_text, "_text", how="left")
-            .withColumn(into, F.coalesce(into, no_words))
-            .drop("_words", "_text")
+            rows.withColumn("_words", no_words)
+            .join(found.groupBy("_row").agg(in_order.alias(into)), "_row", "left")
+            .withColumn(into, F.coalesce(into, "_words"))
+            .drop("_words", "_row")
         )
