@@ -20,11 +20,28 @@ CUES = {
         "their these this those with your"
     ),
     "verb": (
-        "am are be been can cant could did didnt do does doesnt dont had has have he i is it may "
-        "might must she should they to was we were will wont would you"
+        "can cant could did didnt do does doesnt dont he i it may might must she should they we "
+        "will wont would you"
     ),
     "adjective": "least less more most too",
+    # These announce a verb only if the next word has a verb's form.
+    "copula": "am are be been is was were",
+    "auxiliary": "had has have",
 }
+_SURE_CUES = ("noun", "verb", "adjective")
+
+# Common adjectives that no ending gives away.
+ADJECTIVES = (
+    "bad best better big black blue cheap early good great green hard high huge large last late "
+    "little long low new next nice old poor real red rich small strong weak white whole wild "
+    "worse worst yellow young"
+)
+# Irregular verb forms that are also nouns or adjectives, and then are their own base forms.
+AMBIGUOUS_FORMS = (
+    "bit bore bound broke broken done driven drunk fallen felt found frozen given gone ground "
+    "hidden known left lost made paid rose saw shot sold spoke stolen taken thought wound written"
+).split()
+_ADJECTIVE_ENDING = "...(able|ible|ful|ish|ive|less|ous)$"
 
 # Stands for the end of a clause among lower-case words, where no capital can otherwise occur.
 _CLAUSE_END = "X"
@@ -76,11 +93,13 @@ def _clause_letters(text: Column) -> Column:
 
 
 def _cue_facts(word_lists: DataFrame) -> DataFrame:
-    """What each cue word `announces`. Boosters and dampeners announce adjectives."""
-    listed = [(token, tag) for tag, cues in CUES.items() for token in cues.split()]
-    built_in = small_table(word_lists.sparkSession, listed, "token string, announces string")
+    """What a word `announces`, and whether it `is_adjective`. Degree words announce adjectives."""
+    listed = [(token, tag, None) for tag, cues in CUES.items() for token in cues.split()]
+    listed += [(token, None, True) for token in ADJECTIVES.split()]
+    schema = "token string, announces string, is_adjective boolean"
+    built_in = small_table(word_lists.sparkSession, listed, schema)
     degree_words = word_lists.where(F.col("list_name").isin("booster", "dampener"))
-    return built_in.union(degree_words.select("token", F.lit("adjective")))
+    return built_in.union(degree_words.select("token", F.lit("adjective"), F.lit(None)))
 
 
 def _usual_tags(texts: DataFrame, facts: DataFrame) -> DataFrame:
@@ -90,7 +109,7 @@ def _usual_tags(texts: DataFrame, facts: DataFrame) -> DataFrame:
         def use(entry: Column, place: Column) -> Column:
             tag = F.get(text["_forms"], place - 1)["announces"]
             found = F.struct(text["_plain"][place].alias("token"), tag.alias("tag"))
-            return F.when(entry["lemma"].isNotNull() & tag.isNotNull(), found)
+            return F.when(entry["lemma"].isNotNull() & tag.isin(*_SURE_CUES), found)
 
         return F.array_compact(F.transform(text["_forms"], use))
 
@@ -100,22 +119,40 @@ def _usual_tags(texts: DataFrame, facts: DataFrame) -> DataFrame:
     return counts.groupBy("token").agg(F.max_by("tag", F.struct("count", "tag")).alias("usual_tag"))
 
 
-def _analysis(word: Column, entry: Column, before: Column) -> Column:
-    """A word's `tag` and `lemma`, given its entry and that of the word before."""
-    lemma, announced = entry["lemma"], before["announces"]
+def _announced(entries: Column, place: Column) -> Column:
+    """The cue for the word at a place. A determiner reaches across up to two modifiers."""
+    one, two, three = (F.get(entries, place - back) for back in (1, 2, 3))
+
+    def modifies(entry: Column) -> Column:
+        known = entry["is_adjective"] | (entry["usual_tag"] == "adjective")
+        return known | (entry["announces"] == "adjective")
+
+    determined = (two["announces"] == "noun") | (modifies(two) & (three["announces"] == "noun"))
+    return F.coalesce(one["announces"], F.when(modifies(one) & determined, "noun"))
+
+
+def _analysis(word: Column, entry: Column, announced: Column) -> Column:
+    """A word's `tag` and `lemma`, given its entry and its cue."""
+    lemma = entry["lemma"]
+    verb_form = word.rlike("..(ing|ed)$") | word.isin(AMBIGUOUS_FORMS)
+    by_form = (
+        F.when(verb_form, "verb")
+        .when(word.rlike(_ADJECTIVE_ENDING), "adjective")
+        .when(word.rlike("...ly$"), "adverb")
+    )
     tag = (
         F.when((lemma == PRONOUN) & (_is_stop(entry) | ~announced.eqNullSafe("noun")), "pronoun")
         .when(_is_stop(entry), "function")
-        .otherwise(F.coalesce(announced, entry["usual_tag"], F.lit("unknown")))
+        .when(entry["is_adjective"], "adjective")
+        .when(announced.isin(*_SURE_CUES), announced)
+        .when(announced == "copula", F.coalesce(by_form, F.lit("adjective")))
+        .when((announced == "auxiliary") & verb_form, "verb")
+        .otherwise(F.coalesce(entry["usual_tag"], by_form, F.lit("noun")))
     )
 
     def with_lemma(known_tag: Column) -> Column:
-        already_base = (
-            lemma.isNull()
-            | (lemma == PRONOUN)
-            | (known_tag == "adjective")
-            | ((known_tag == "noun") & ~word.rlike("(s|men|ren)$"))
-        )
+        not_a_verb = verb_form & known_tag.isin("noun", "adjective")
+        already_base = lemma.isNull() | (lemma == PRONOUN) | not_a_verb
         base = F.when(already_base, word).otherwise(lemma)
         return F.struct(known_tag.alias("tag"), base.alias("lemma"))
 
@@ -127,11 +164,12 @@ def lemmatize_in_context(
 ) -> DataFrame:
     """Replace a raw text column by `pos_tags`, `lemma_text` and `content_text`.
 
-    A word's part of speech comes from the word before it in the same clause: 'the rose' is a noun
-    and stays, 'it rose' is a verb and becomes 'rise'. Without such a cue the word gets the part of
-    speech that it has most often in all the texts. Verbs take their base form, nouns only lose
-    their plural, and adjectives stay. The first two columns have one item per word of
-    `clean_text`; `content_text` leaves out stop words and pronouns.
+    A word's part of speech comes from the words before it in the same clause: 'the red rose' ends
+    in a noun, which stays, and 'it rose' in a verb, which becomes 'rise'. Without such a cue the
+    word gets the part of speech that it has most often in all the texts, or else the one that its
+    ending suggests. Every word takes its listed base form, except a verb form that serves as a noun
+    or an adjective. The first two columns have one item per word of `clean_text`; `content_text`
+    leaves out stop words and pronouns.
     """
     letters = _clause_letters(F.coalesce(text_column, F.lit("")))
     cleaned = materialize(rows.withColumn(text_column, letters))
@@ -143,7 +181,8 @@ def lemmatize_in_context(
 
     def analysed(text: Column) -> Column:
         def analyse(word: Column, place: Column) -> Column:
-            return _analysis(word, text["_forms"][place], F.get(text["_forms"], place - 1))
+            cue = _announced(text["_forms"], place)
+            return bind(cue, lambda announced: _analysis(word, text["_forms"][place], announced))
 
         return F.array_compact(F.transform(text["_plain"], analyse))
 
