@@ -24,8 +24,6 @@ MAX_VALENCE = 4.0
 VALENCE_PER_DEVIATION = 2 * MAX_VALENCE
 # Returns are limited to this many deviations, so that one wild day doesn't define its words.
 MAX_DEVIATIONS = 3.0
-# A post older than this at the next close says little about what follows that close.
-MAX_DAYS_TO_CLOSE = 7
 
 
 def top_lexicon_words(
@@ -72,7 +70,7 @@ def frequent_unknown_words(
     return unknown.where(F.col("count") * one_in >= all_uses).toDF("token", "approx_uses")
 
 
-def _outcomes(prices: DataFrame) -> DataFrame:
+def _outcomes(prices: DataFrame, max_deviations: float) -> DataFrame:
     """Per asset and calendar date, the `move` that followed the first close on or after it.
 
     The move is the next close-to-close return in standard deviations of that asset, so that wild
@@ -82,15 +80,13 @@ def _outcomes(prices: DataFrame) -> DataFrame:
     closes = prices.where(F.col("close") > 0).withColumns(
         {
             "next_ret": F.lead("close").over(series) / F.col("close") - 1,
-            "since": F.greatest(
-                F.date_add(F.lag("date").over(series), 1), F.date_sub("date", MAX_DAYS_TO_CLOSE)
-            ),
+            "since": F.coalesce(F.date_add(F.lag("date").over(series), 1), "date"),
         }
     )
     deviation = F.stddev_samp("next_ret").over(whole)
     surprise = F.col("next_ret") - F.avg("next_ret").over(whole)
     move = F.when(deviation > NOISE, surprise / deviation)
-    moves = closes.withColumn("move", clip(move, MAX_DEVIATIONS)).dropna(subset="move")
+    moves = closes.withColumn("move", clip(move, max_deviations)).dropna(subset="move")
     return moves.select("asset", F.explode(F.sequence("since", "date")).alias("date"), "move")
 
 
@@ -130,6 +126,7 @@ def learn_valences(
     word_lists: DataFrame,
     prior_days: float = 100.0,
     min_z_score: float = 4.0,
+    max_deviations: float = MAX_DEVIATIONS,
 ) -> DataFrame:
     """Valences adapted to what prices did after the posts that use each word.
 
@@ -137,33 +134,41 @@ def learn_valences(
     `evidence_days`. `mean_move` is the mean outcome after the word, and `z_score` tells it from
     chance. `valence` blends the market's verdict with the `general_valence` (0 for a new word),
     which counts as `prior_days` days. The `adopted` words are the lexicon's own, and new ones that
-    reach `min_z_score`.
+    reach `min_z_score`. Outcomes are limited to `max_deviations`. Mentions before an asset's first
+    close, with no return to follow, or of an asset that never moves count as `n_without_outcome`.
     """
     asset_day = F.struct("asset", "date").alias("asset_day")
     dated = _signed_words(posts, assets, word_lists).withColumn("date", session_day("created_utc"))
     used = materialize(dated.select(asset_day, "words"))
     weights = used.groupBy("asset_day").agg((1 / F.count("*")).alias("weight"))
-    days = weights.join(_outcomes(prices).select(asset_day, "move"), "asset_day")
+    outcomes = _outcomes(prices, max_deviations).select(asset_day, "move")
+    days = weights.join(outcomes, "asset_day")
+    uses = used.select("asset_day", F.inline("words")).groupBy("asset_day", "token")
+    uses = uses.agg(F.count("*").alias("n"), F.sum("sign").alias("net"))
+    # Outcomes have unit variance, so a sum of them varies by its summed squared weights.
+    share = F.col("net") * F.col("weight")
     evidence = (
-        salted_join(used, days, "asset_day")
-        .select("weight", "move", F.inline("words"))
+        salted_join(uses, days, "asset_day", how="left", salt_by="token")
         .groupBy("token")
         .agg(
-            F.count("*").alias("n_mentions"),
-            F.sum("weight").alias("evidence_days"),
-            F.sum(F.col("weight") * F.col("sign") * F.col("move")).alias("moves"),
+            F.sum(F.when(F.col("move").isNotNull(), F.col("n"))).alias("n_mentions"),
+            F.sum(F.when(F.col("move").isNull(), F.col("n"))).alias("n_without_outcome"),
+            F.sum(F.col("n") * F.col("weight")).alias("evidence_days"),
+            F.sum(share * F.col("move")).alias("moves"),
+            F.sum(share * share).alias("variance"),
         )
     )
     general = lexicon.select("token", F.col("valence").alias("general_valence"))
     both = evidence.join(general, "token", "full")
     days_seen, moves, prior = F.col("evidence_days"), F.col("moves"), F.col("general_valence")
     pull = F.coalesce(prior, F.lit(0.0)) * prior_days + moves * VALENCE_PER_DEVIATION
-    z_score = F.coalesce(F.try_divide(moves, F.sqrt(days_seen)), F.lit(0.0))
-    return both.fillna(0, ["n_mentions", "evidence_days", "moves"]).select(
+    z_score = F.coalesce(F.try_divide(moves, F.sqrt("variance")), F.lit(0.0))
+    return both.fillna(0, ["n_mentions", "n_without_outcome", "evidence_days", "moves"]).select(
         "token",
         clip(pull / (days_seen + prior_days), MAX_VALENCE).alias("valence"),
         "general_valence",
         "n_mentions",
+        "n_without_outcome",
         "evidence_days",
         F.try_divide(moves, days_seen).alias("mean_move"),
         z_score.alias("z_score"),

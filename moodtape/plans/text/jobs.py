@@ -88,7 +88,10 @@ def approx_unscored_words(spark: SparkSession, data_dir: str, one_in: int = 1000
 
 
 def learn_market_lexicon(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_deviations: float = wording.MAX_DEVIATIONS,
 ) -> DataFrame:
     """Learn word valences from what prices did after posts, to adapt the lexicon to market slang.
 
@@ -102,6 +105,7 @@ def learn_market_lexicon(
         shared.all_prices(inputs),
         inputs.table("lexicon"),
         inputs.table("word_lists"),
+        max_deviations=max_deviations,
     )
     evidence = outputs.store("word_evidence", learned)
     outputs.store("market_lexicon", evidence.where("adopted").select("token", "valence"))

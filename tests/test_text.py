@@ -141,6 +141,7 @@ def test_raw_scores_cover_every_post_and_track_the_plain_ones(spark, sample_dir)
 
 def test_lemmas_follow_the_part_of_speech(spark, texts, word_tables):
     forms = {"rose": "rise", "roses": "rose", "filing": "file", "worried": "worry", "are": "be"}
+    forms |= {"mice": "mouse", "feet": "foot", "better": "good"}
     forms |= dict.fromkeys(("it", "they", "mine"), lemmas.PRONOUN)
     expected = [
         ("It rose.", "pronoun verb", "it rise", "rise"),
@@ -153,7 +154,16 @@ def test_lemmas_follow_the_part_of_speech(spark, texts, word_tables):
         ("very worried", "function adjective", "very worried", "worried"),
         ("the mine is mine", "function noun function pronoun", "the mine is mine", "mine"),
         ("Filing rose", "noun verb", "filing rise", "filing rise"),
-        ("Plan A. Rose X", "unknown function verb unknown", "plan a rise x", "plan rise x"),
+        ("Plan A. Rose X", "noun function verb noun", "plan a rise x", "plan rise x"),
+        ("the mice", "function noun", "the mouse", "mouse"),
+        ("the feet", "function noun", "the foot", "foot"),
+        ("very better", "function adjective", "very good", "good"),
+        ("the red rose", "function adjective noun", "the red rose", "red rose"),
+        ("a very big rose", "function function adjective noun", "a very big rose", "big rose"),
+        ("the price rose", "function noun verb", "the price rise", "price rise"),
+        ("it is good", "pronoun function adjective", "it is good", "good"),
+        ("it is quiet", "pronoun function adjective", "it is quiet", "quiet"),
+        ("it rose sharply", "pronoun verb adverb", "it rise sharply", "rise sharply"),
         (None, "", "", ""),
     ]
     rows = texts([row[0] for row in expected]).select(F.col("text").alias("given"), "text")
@@ -209,3 +219,22 @@ def test_market_lexicon_learns_planted_slang(spark, tmp_path):
     assert "not" not in words.index
     stored = set(frame_of(spark.read.parquet(f"{tmp_path}/out/market_lexicon"), "token").token)
     assert stored == {token for token, _ in LEXICON} | {"moon", "rekt"}
+
+
+def test_z_scores_keep_their_scale_on_busy_days(spark, tmp_path):
+    rng, posts, bars, close = random.Random(4), [], [], 100.0
+    neutral = [first + second + "x" for first in "bcdfghjklm" for second in "bcdfghjklm"]
+    # Closes are ten days apart, so every post waits more than a week for its outcome.
+    for number in range(10, 1510, 10):
+        rises, noon = rng.random() < 0.5, utc(f"{day(number - 9)} 12:00")
+        for post in range(50):
+            title = f"aaa {rng.choice(neutral)} {'moon' if rises and post < 3 else ''}"
+            posts.append((f"{number}-{post}", title, None, 0, 0, noon, "hub", noon))
+        bars.append(("A", day(number), close, close, close, close, 1, noon))
+        close *= 1.01 if rises else 0.99
+    assets = [("A", "A", ["hub"], ["aaa"])]
+    data_dir = write_study(tmp_path, posts=posts, price_bars=bars, assets=assets)
+    words = frame_of(jobs.learn_market_lexicon(spark, data_dir), "token").set_index("token")
+    assert list(words.index[words.adopted]) == ["moon"]
+    assert 0.7 < words.z_score[neutral].std() < 1.2
+    assert (words.n_mentions["aaa"], words.n_without_outcome["aaa"]) == (148 * 50, 2 * 50)
