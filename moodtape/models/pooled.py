@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodtape.cluster import materialize, spread
+from moodtape.cluster import materialize
 from moodtape.config import N_TREES, SEED
 from moodtape.models.direction import FORECAST_FEATURES
 from moodtape.models.holdout import roc_auc
@@ -29,14 +29,22 @@ ABLATION_SCHEMA = (
     "accuracy double, auc double"
 )
 
+_MIN_PARTITIONS = 8
+_DAYS_PER_PARTITION = 200_000
+
 # Tells MLlib that there are two classes, even if the training days show only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 def training_set(days: DataFrame) -> DataFrame:
-    """The days in a fixed layout. MLlib samples by position, so this makes reruns agree."""
+    """The days in a layout that depends on them alone.
+
+    MLlib samples by partition and position, so this makes runs agree on any cluster.
+    """
     keys = ["asset", "date"]
-    ordered = spread(days, keys).sortWithinPartitions(*keys)
+    days = materialize(days.select(*keys, "target", *FORECAST_FEATURES))
+    partitions = max(_MIN_PARTITIONS, days.count() // _DAYS_PER_PARTITION)
+    ordered = days.repartition(partitions, *keys).sortWithinPartitions(*keys)
     label = F.col("target").cast("double").alias("label", metadata=_TWO_CLASSES)
     return materialize(ordered.select(label, *FORECAST_FEATURES))
 
