@@ -3,14 +3,17 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodtape.cluster import materialize
+from moodtape.cluster import materialize, spread
 from moodtape.functions.dates import utc_day
 from moodtape.operators.components import attach_to_least
+from moodtape.operators.joins import salted_join
 from moodtape.operators.sentiment import post_date
 
 # 2^14 registers give a standard error of 0.8%; smaller groups are counted almost exactly.
 SKETCH_PRECISION = 14
 
+_FIRSTS_PER_TASK = 64
+
 
 def buzz_spikes(
     mentions: DataFrame, baseline_days: int = 28, factor: int = 3, min_posts: int = 5
@@ -44,10 +47,17 @@ def asset_sets(mentions: DataFrame) -> DataFrame:
 
 
 def shared_posts(sets: DataFrame) -> DataFrame:
-    """`n_shared` for each pair of assets in `asset_sets`. No pair is formed that isn't a result."""
-    several = sets.where(F.size("assets") > 1)
-    firsts = several.select("*", F.posexplode("assets").alias("place", "asset_a"))
+    """`n_shared` for each pair of assets in `asset_sets`. No pair is formed that isn't a result.
+
+    A large set is dealt out in blocks of first assets, so its pairs are made by many tasks.
+    """
+    starts = F.sequence(F.lit(0), F.size("assets") - 2, F.lit(_FIRSTS_PER_TASK))
+    blocks = sets.where(F.size("assets") > 1).withColumn("start", F.explode(starts))
+    rest = F.slice("assets", F.col("start") + 1, F.size("assets")).alias("assets")
+    blocks = spread(blocks.select(rest, "n_posts"), ["assets"])
+    heads = F.posexplode(F.slice("assets", 1, _FIRSTS_PER_TASK)).alias("place", "asset_a")
     later = F.slice("assets", F.col("place") + 2, F.size("assets"))
+    firsts = blocks.select("*", heads)
     pairs = firsts.select("asset_a", F.explode(later).alias("asset_b"), "n_posts")
     return pairs.groupBy("asset_a", "asset_b").agg(F.sum("n_posts").alias("n_shared"))
 
@@ -68,16 +78,20 @@ def co_mentions(mentions: DataFrame) -> DataFrame:
 
 def co_mention_groups(mentions: DataFrame, assets: DataFrame, min_shared: int = 3) -> DataFrame:
     """Every asset's group: all assets joined to it by chains of `min_shared` common posts."""
-    links = materialize(shared_posts(asset_sets(mentions)).where(F.col("n_shared") >= min_shared))
+    mentions = materialize(mentions.select("id", "asset"))
+    frequent = mentions.groupBy("asset").count().where(F.col("count") >= min_shared)
+    eligible = salted_join(mentions, frequent.drop("count"), "asset", sizes=frequent, salt_by="id")
+    links = materialize(shared_posts(asset_sets(eligible)).where(F.col("n_shared") >= min_shared))
     ends = links.select(F.explode(F.array("asset_a", "asset_b")).alias("asset"))
     degrees = ends.groupBy("asset").agg(F.count("*").alias("n_links"))
     members = attach_to_least(links, "asset_a", "asset_b").toDF("asset", "group_asset")
     sizes = members.groupBy("group_asset").agg((F.count("*") + 1).alias("group_size"))
+    sized = salted_join(members, sizes, "group_asset", sizes=sizes, salt_by="asset")
+    roots = sizes.withColumn("asset", F.col("group_asset"))
     return (
         assets.join(degrees, "asset", "left")
-        .join(members, "asset", "left")
+        .join(sized.unionByName(roots), "asset", "left")
         .withColumn("group_asset", F.coalesce("group_asset", "asset"))
-        .join(sizes, "group_asset", "left")
         .select("asset", "group_asset", "group_size", "n_links")
         .fillna({"group_size": 1, "n_links": 0})
     )
