@@ -73,9 +73,10 @@ def complete_days(features: DataFrame) -> DataFrame:
     return features.where("complete").drop("full_bar", "complete")
 
 
-def report_days(features: DataFrame, start: date, end: date) -> DataFrame:
-    """The usable days with a full bar from `start` to `end`. The first return may reach back."""
-    return features.where(F.col("full_bar") & is_usable() & F.col("date").between(start, end))
+def report_days(features: DataFrame, start: date | None, end: date | None) -> DataFrame:
+    """The usable days with a full bar within the given bounds. The first return may reach back."""
+    in_range = F.col("date").between(start or F.col("date"), end or F.col("date"))
+    return features.where(F.col("full_bar") & is_usable() & in_range)
 
 
 def with_next_day(features: DataFrame) -> DataFrame:

@@ -1,81 +1,76 @@
 """Routing in subreddits that very many assets follow.
 
-Testing each post against each follower would take posts times followers there. Instead one pass
-over a post finds its *probes*, the beginnings of keywords that it contains, and the post meets only
+Testing each post against each follower would take posts times followers there. Instead a post's
+substrings are looked up in a table of *probes*, the beginnings of keywords, and the post meets only
 the followers that have one of them. The full keyword test still decides, so no match is lost.
-Every post has the empty probe, and followers that aren't indexed have only that.
+Every post has the empty probe, and followers in other subreddits have only that.
 """
 
-from collections.abc import Sequence
-from itertools import groupby
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtape.functions.arrays import constant_lookup
+from moodtape.cluster import materialize
+from moodtape.functions.arrays import bind
+from moodtape.operators.joins import salted_join
+from moodtape.operators.word_table import WordTable
 
-CROWDED_FROM = 100
-MAX_SUBREDDITS = 1000
-MAX_PROBES = 100_000
-# Longer probes rule out more followers. The first length that gives few enough probes is used.
+# With fewer followers than this, testing them all is cheaper than the lookups.
+CROWDED_FROM = 500
+# A keyword's probe has the first of these lengths that it reaches.
 PROBE_LENGTHS = (8, 4, 3, 2, 1)
 
 
-def _any_of(words: Sequence[str]) -> str:
-    """A pattern for sorted words of which none begins another. It tests shared letters once."""
-    if words[0] == "":
-        return ""
-    branches = [
-        (first if first.isalnum() else f"\\x{{{ord(first):x}}}")
-        + _any_of([word[1:] for word in group])
-        for first, group in groupby(words, lambda word: word[0])
-    ]
-    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
+def _probe(keyword: Column) -> Column:
+    cuts = [F.when(F.length(keyword) >= n, F.substring(keyword, 1, n)) for n in PROBE_LENGTHS]
+    return F.coalesce(*cuts, F.lit(""))
+
+
+def _with_route(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("route", F.struct("subreddit", "probe")).drop("probe")
 
 
 class KeywordIndex:
-    """The crowded subreddits, and the probes for the `beginnings` of their followers' keywords.
-
-    A beginning that extends another uses that one as its probe, so that at most one probe starts at
-    any place in a text.
-    """
-
-    def __init__(self, subreddits: list[str], beginnings: Sequence[str]) -> None:
-        self.subreddits = subreddits
-        probes, probe = {}, None
-        for beginning in sorted(beginnings):
-            if probe is None or not beginning.startswith(probe):
-                probe = beginning
-            probes[beginning] = probe
-        self._length = max(map(len, beginnings))
-        self._probe_of = constant_lookup(probes, "string")
-        self._pattern = _any_of(sorted(set(probes.values())))
+    """Two tables of any size: the probe lengths of each crowded subreddit, and all probes."""
+
+    def __init__(self, crowded_followers: DataFrame) -> None:
+        keywords = crowded_followers.select("subreddit", F.explode("keywords").alias("keyword"))
+        probes = keywords.select("subreddit", _probe(F.col("keyword")).alias("probe"))
+        self.probes = materialize(probes.where(F.col("probe") != "").distinct())
+        per_subreddit = self.probes.groupBy(F.col("subreddit").alias("token"))
+        self._lengths = WordTable(per_subreddit.agg(F.collect_set(F.length("probe")).alias("used")))
+        self._probes = WordTable(self.probes.selectExpr("probe AS token", "probe").distinct())
+
+    def _with_lengths(self, rows: DataFrame) -> DataFrame:
+        found = self._lengths.look_up(rows, F.array("subreddit"), "lengths")
+        return found.withColumn("lengths", F.col("lengths")[0]["used"])
 
     def key_posts(self, texts: DataFrame) -> DataFrame:
         """Each post once per `route`: its subreddit and a probe in its `lowered` text."""
-        found = F.regexp_extract_all("lowered", F.lit(f"(?=({self._pattern}))"))
-        probes = self._where_crowded(F.array_union(F.lit([""]), found))
-        return _with_route(texts.withColumn("probe", F.explode(probes)))
+
+        def substrings(lengths: Column) -> Column:
+            of_length = [
+                F.when(
+                    F.array_contains(lengths, n),
+                    F.regexp_extract_all("lowered", F.lit(f"(?s)(?=(.{{{n}}}))")),
+                ).otherwise(F.array())
+                for n in PROBE_LENGTHS
+            ]
+            return F.array_distinct(F.concat(*of_length))
+
+        wanted = bind(F.col("lengths"), substrings)
+        found = self._probes.look_up(self._with_lengths(texts), wanted, "found")
+        probes = F.array_append(F.array_compact("found.probe"), "")
+        return _with_route(found.select(*texts.columns, F.explode(probes).alias("probe")))
 
     def key_followers(self, followers: DataFrame) -> DataFrame:
         """Each follower once per `route`, with the probes of its `earlier` routes."""
-
-        def probe(keyword: Column) -> Column:
-            return F.coalesce(self._probe_of(F.substring(keyword, 1, self._length)), F.lit(""))
-
-        own = F.array_distinct(F.transform("keywords", probe))
-        listed = followers.withColumn("probes", self._where_crowded(own))
+        own = F.array_distinct(F.transform("keywords", _probe))
+        probes = F.when(F.col("lengths").isNotNull(), own).otherwise(F.lit([""]))
+        listed = self._with_lengths(followers).select(*followers.columns, probes.alias("probes"))
         each = listed.select("*", F.posexplode("probes").alias("place", "probe"))
         earlier = F.slice("probes", 1, F.col("place"))
         return _with_route(each.withColumn("earlier", earlier).drop("probes", "place"))
 
-    def _where_crowded(self, probes: Column) -> Column:
-        return F.when(F.col("subreddit").isin(self.subreddits), probes).otherwise(F.lit([""]))
-
-
-def _with_route(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("route", F.struct("subreddit", "probe")).drop("probe")
-
 
 def first_shared_route() -> Column:
     """A post and a follower may share several routes. This holds on just one of them."""
@@ -83,15 +78,8 @@ def first_shared_route() -> Column:
 
 
 def index_crowded(followers: DataFrame) -> KeywordIndex | None:
-    """An index for the subreddits with the most followers, if any is crowded."""
-    counts = followers.groupBy("subreddit").count().where(F.col("count") >= CROWDED_FROM)
-    crowded = [row.subreddit for row in counts.orderBy(F.desc("count")).take(MAX_SUBREDDITS)]
-    if not crowded:
+    """An index for all crowded subreddits, if there are any."""
+    crowded = followers.groupBy("subreddit").count().where(F.col("count") >= CROWDED_FROM)
+    if crowded.isEmpty():
         return None
-    chosen = followers.where(F.col("subreddit").isin(crowded))
-    keywords = chosen.select(F.explode("keywords").alias("keyword")).where(F.col("keyword") != "")
-    for length in PROBE_LENGTHS:
-        found = keywords.select(F.substring("keyword", 1, length)).distinct().take(MAX_PROBES + 1)
-        if 0 < len(found) <= MAX_PROBES:
-            return KeywordIndex(crowded, [beginning for (beginning,) in found])
-    return None
+    return KeywordIndex(salted_join(followers, crowded.drop("count"), "subreddit", sizes=crowded))

@@ -17,12 +17,13 @@ from moodtape.functions.performance import (
     so_far,
     volatility,
 )
+from moodtape.functions.stats import snap_to_zero
 from moodtape.operators.ranking import with_place
 from moodtape.operators.strategy import FLAT, LONG, SHORT
 
 # The cost of changing a position by one unit, as a share of the stake.
 TRADING_COST = 0.001
-# A strategy this close to buy-and-hold has neither won nor lost.
+# A strategy this close to another, or to buy-and-hold, has neither won nor lost.
 DRAW_MARGIN = 1e-9
 # A chart's axis runs from the curves' lowest to their highest value, times these.
 AXIS_LOW, AXIS_HIGH = 0.98, 1.02
@@ -77,31 +78,72 @@ def readable_metrics(metrics: DataFrame, keys: Sequence[str] = BY_ASSET_AND_SETT
     return metrics.select(*keys, percent("total_return"), fixed("sharpe", 2), *map(percent, shares))
 
 
+def with_chart_marks(curves: DataFrame) -> DataFrame:
+    """Add the levels at which a chart marks alerts and positions, and its axis bounds."""
+    backtest = Window.partitionBy(*BY_ASSET_AND_SETTING)
+    both_curves = ("cum_strategy", "cum_buy_hold")
+    return curves.withColumns(
+        {
+            "alert_level": F.when(F.col("alert"), F.col("cum_buy_hold")),
+            "position_level": F.when(F.col("position") != FLAT, F.col("cum_strategy")),
+            "y_min": F.min(F.least(*both_curves)).over(backtest) * AXIS_LOW,
+            "y_max": F.max(F.greatest(*both_curves)).over(backtest) * AXIS_HIGH,
+        }
+    )
+
+
 def signal_points(curves: DataFrame) -> DataFrame:
     """What a chart of each backtest marks: alert, long and short days, and the axis bounds."""
-    backtest = Window.partitionBy(*BY_ASSET_AND_SETTING)
-    position, both_curves = F.col("position"), ("cum_strategy", "cum_buy_hold")
-    points = curves.select(
+    points = with_chart_marks(curves).select(
         *BY_ASSET_AND_SETTING,
         "date",
         F.col("alert").alias("is_alert"),
-        (position == LONG).alias("is_long"),
-        (position == SHORT).alias("is_short"),
-        F.when(F.col("alert"), F.col("cum_buy_hold")).alias("alert_level"),
-        F.when(position != FLAT, F.col("cum_strategy")).alias("position_level"),
-        (F.min(F.least(*both_curves)).over(backtest) * AXIS_LOW).alias("y_min"),
-        (F.max(F.greatest(*both_curves)).over(backtest) * AXIS_HIGH).alias("y_max"),
+        (F.col("position") == LONG).alias("is_long"),
+        (F.col("position") == SHORT).alias("is_short"),
+        "alert_level",
+        "position_level",
+        "y_min",
+        "y_max",
     )
     return points.where("is_alert OR is_long OR is_short")
 
 
-def next_day_results(curves: DataFrame, cost: float = TRADING_COST) -> DataFrame:
-    """What each backtest earns when it acts a day after its signals and pays for its trades."""
+def _traded_next_day(curves: DataFrame, cost: float) -> DataFrame:
+    """Add the day's `trades`, and its `gross` and `net` return on the position of the day before."""
     backtest = by_date(BY_ASSET_AND_SETTING)
     held, held_before = (F.lag("position", back, FLAT).over(backtest) for back in (1, 2))
     turnover = F.abs(held - held_before)
     delayed = curves.withColumns({"gross": F.col("ret") * held, "trades": turnover})
-    net = F.col("gross") - cost * F.col("trades")
+    return delayed.withColumn("net", F.col("gross") - cost * F.col("trades"))
+
+
+def monthly_tuning(curves: DataFrame, min_past_days: int, cost: float = TRADING_COST) -> DataFrame:
+    """Per asset and month, the setting with the best net return so far and what it then earned."""
+    month = F.trunc("date", "month").alias("month")
+    months = _traded_next_day(curves, cost).groupBy(*BY_ASSET_AND_SETTING, month)
+    months = months.agg(
+        F.count("*").alias("n_days"),
+        F.product(1 + F.col("net")).alias("growth"),
+        compounded(F.col("ret")).alias("buy_hold"),
+    )
+    in_order = Window.partitionBy(*BY_ASSET_AND_SETTING).orderBy("month")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    past = {"n_past": F.sum("n_days").over(earlier), "past": F.product("growth").over(earlier) - 1}
+    tried = months.withColumns(past).where(F.col("n_past") >= min_past_days)
+    best = F.max("past").over(Window.partitionBy("asset", "month"))
+    tried = tried.withColumn("leader", F.when(F.col("past") >= best - DRAW_MARGIN, F.col("param_id")))
+    return tried.groupBy("asset", "month", "n_past", "n_days").agg(
+        F.min("leader").alias("param_id"),
+        snap_to_zero(F.min_by("past", "leader")).alias("past_return"),
+        snap_to_zero(F.min_by("growth", "leader") - 1).alias("month_return"),
+        snap_to_zero(F.max("growth") - 1).alias("hindsight_return"),
+        snap_to_zero(F.max("buy_hold")).alias("buy_hold_return"),
+    )
+
+
+def next_day_results(curves: DataFrame, cost: float = TRADING_COST) -> DataFrame:
+    """What each backtest earns when it acts a day after its signals and pays for its trades."""
+    delayed, net = _traded_next_day(curves, cost), F.col("net")
     return delayed.groupBy(*BY_ASSET_AND_SETTING).agg(
         F.count("*").alias("n_days"),
         F.sum("trades").alias("turnover"),

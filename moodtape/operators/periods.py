@@ -41,8 +41,12 @@ def posts_by_period(
 
 
 def in_any_period(periods: Sequence[Period], whole_end_day: bool = False) -> Column:
-    """Whether `posts_by_period` would keep a post."""
-    return F.exists(
+    """Whether `posts_by_period` would keep a post. The outer bounds can be pushed into a scan."""
+    if not periods:
+        return F.lit(False)
+    start = utc_midnight(F.lit(min(period.start_date for period in periods)))
+    end = utc_midnight(F.date_add(F.lit(max(period.end_date for period in periods)), 1))
+    return F.col("created_utc").between(start, end) & F.exists(
         _as_array(periods), lambda p: _holds_post(p["start_date"], p["end_date"], whole_end_day)
     )
 

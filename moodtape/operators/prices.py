@@ -43,6 +43,19 @@ def asset_prices(bars: DataFrame, assets: DataFrame) -> DataFrame:
     return priced.select("asset", *bars.drop("fetched_at").columns)
 
 
+def current_asset_prices(downloads: DataFrame, assets: DataFrame) -> DataFrame:
+    """`asset_prices` of the current bars.
+
+    Where the assets can be broadcast they are attached first. Repeated downloads are then dropped
+    by asset and date, which is how the join with sentiment needs the rows.
+    """
+    tickers = assets.select("asset", "ticker").dropna(subset="ticker")
+    if not fits_broadcast(tickers):
+        return asset_prices(current_bars(downloads), assets)
+    priced = latest_fetch(downloads.join(F.broadcast(tickers), "ticker"), "asset", "date")
+    return priced.select("asset", *downloads.drop("fetched_at").columns)
+
+
 def bar_faults(bars: DataFrame) -> DataFrame:
     """One row per current bar and `fault` that it has."""
     close, high, low, opening = map(F.col, PRICE_FIELDS)
@@ -74,4 +87,23 @@ def ticker_drawdowns(bars: DataFrame) -> DataFrame:
         (F.max_by("curve", "date") - 1).alias("total_return"),
         F.max_by("fall", "date").alias("drawdown"),
         F.max("fall").alias("max_drawdown"),
+        F.min_by("close", "date").alias("first_close"),
+        F.max("close").alias("peak_close"),
     )
+
+
+def extend_drawdowns(drawdowns: DataFrame, later_bars: DataFrame) -> DataFrame:
+    """Carry rows of `ticker_drawdowns` on through bars that all come after their last dates.
+
+    Three closes stand in for a ticker's whole past: its first, its highest and its last.
+    """
+    closes = F.posexplode(F.array("last_close", "peak_close", "first_close")).alias("back", "close")
+    past = drawdowns.select("ticker", "last_date", closes)
+    past = past.select("ticker", F.date_sub("last_date", "back").alias("date"), "close")
+    carried = ticker_drawdowns(past.unionByName(later_bars.select(past.columns)))
+    before = drawdowns.select("ticker", "n_days", "max_drawdown").toDF("ticker", "days", "worst")
+    corrected = {
+        "n_days": F.col("n_days") + F.coalesce(F.col("days") - 3, F.lit(0)),
+        "max_drawdown": F.greatest("max_drawdown", "worst"),
+    }
+    return carried.join(before, "ticker", "left").withColumns(corrected).select(carried.columns)

@@ -29,41 +29,48 @@ def followers(assets: DataFrame) -> DataFrame:
     return listed.select("asset", "keywords", F.explode(_entries("subreddits")).alias("subreddit"))
 
 
-def match_assets(posts: DataFrame, assets: DataFrame, wanted: Column | None = None) -> DataFrame:
-    """Each row of `posts` once per `asset` that it matches. If none does, it has a null asset.
+class Router:
+    """Matches posts to assets. It measures and indexes the assets once, for any number of batches.
 
     A post matches when the asset follows its subreddit and one of the asset's `keywords` is a
-    substring of its lower-cased text. Matches carry that text as `lowered`. Rows with a null asset,
-    which a matched post may have as well, don't, so later text work skips them. Rows that are not
-    `wanted` match nothing.
-
-    While the assets fit a broadcast, no post moves. Beyond that the posts are shuffled by
-    subreddit, with busy subreddits salted and heaps of identical rows folded first.
+    substring of its lower-cased text. While the assets fit a broadcast, no post moves. Beyond that
+    the posts are shuffled by subreddit, with busy subreddits salted and heaps of identical rows
+    folded first.
     """
-    lookup, key, lowered = followers(assets), "subreddit", F.col("lowered")
-    matches = F.exists("keywords", lambda keyword: lowered.contains(keyword))
-    if wanted is not None:
-        matches = wanted & matches
-    if index := index_crowded(lookup):
-        lookup, key = index.key_followers(lookup).drop("subreddit"), "route"
-        matches &= first_shared_route()
-
-    def keyed(rows: DataFrame) -> DataFrame:
-        texts = rows.withColumn("lowered", lowered_text())
-        return index.key_posts(texts) if index else texts
-
-    if fits_broadcast(lookup):
-        everywhere = F.broadcast(lookup.withColumnRenamed(key, "followed"))
-        joined = keyed(posts).join(everywhere, (F.col(key) == F.col("followed")) & matches, "left")
-    else:
-        texts = keyed(without_heaps_of_copies(posts, "id"))
-        joined = salted_join(texts, lookup, key, matches, "left")
-    matched_text = F.when(F.col("asset").isNotNull(), lowered).alias("lowered")
-    return joined.select(*posts.columns, "asset", "keywords", matched_text)
+
+    def __init__(self, assets: DataFrame) -> None:
+        self._lookup, self._key = followers(assets), "subreddit"
+        self._matches = F.exists("keywords", lambda keyword: F.col("lowered").contains(keyword))
+        self._index = index_crowded(self._lookup)
+        if self._index:
+            self._lookup = self._index.key_followers(self._lookup).drop("subreddit")
+            self._key = "route"
+            self._matches &= first_shared_route()
+        self._is_small = fits_broadcast(self._lookup)
+
+    def _keyed(self, posts: DataFrame) -> DataFrame:
+        texts = posts.withColumn("lowered", lowered_text())
+        return self._index.key_posts(texts) if self._index else texts
+
+    def match(self, posts: DataFrame, how: str = "left") -> DataFrame:
+        """Each row once per `asset` that it matches, with its lower-cased text as `lowered`.
+
+        Unless `how` is "inner", a row without a match stays with a null asset. Such rows, which a
+        matched post may have as well, carry no `lowered`, so later text work skips them.
+        """
+        if self._is_small:
+            everywhere = F.broadcast(self._lookup.withColumnRenamed(self._key, "followed"))
+            on = (F.col(self._key) == F.col("followed")) & self._matches
+            joined = self._keyed(posts).join(everywhere, on, how)
+        else:
+            texts = self._keyed(without_heaps_of_copies(posts, "id"))
+            joined = salted_join(texts, self._lookup, self._key, self._matches, how)
+        matched_text = F.when(F.col("asset").isNotNull(), F.col("lowered")).alias("lowered")
+        return joined.select(*posts.columns, "asset", "keywords", matched_text)
 
 
 def of_one_fetch(matched: DataFrame, earliest: bool = False) -> DataFrame:
-    """Reduce rows of `match_assets` to those of each post's latest (or earliest) fetch, once each.
+    """Reduce rows of `Router.match` to those of each post's latest (or earliest) fetch, once each.
 
     Fetches and copies are folded per post and asset first, so the window sees only a handful of
     rows however often a post was fetched. Unmatched rows must take part: an edit that drops the
@@ -80,14 +87,13 @@ def current_matches(
     assets: DataFrame,
     columns: Sequence[str],
     derive: Transform | None = None,
-    wanted: Column | None = None,
 ) -> DataFrame:
     """`id`, `asset` and `columns` of every post's latest fetch; posts that match nothing stay.
 
     Matching, and whatever `derive` makes of the text, happen before repeated fetches are dropped.
     That costs a few percent of extra work, and spares shuffling the text by post.
     """
-    matched = match_assets(posts, assets, wanted)
+    matched = Router(assets).match(posts)
     described = derive(matched) if derive else matched
     return of_one_fetch(described.select("id", "asset", "fetched_at", *columns)).drop("fetched_at")
 
@@ -99,9 +105,19 @@ def mentions(
     derive: Transform | None = None,
     wanted: Column | None = None,
 ) -> DataFrame:
-    """Like `current_matches`, without the posts that match no asset."""
-    matches = current_matches(posts, assets, columns, derive, wanted)
-    return matches.where(F.col("asset").isNotNull())
+    """Like `current_matches`, for just the posts that are `wanted` and match an asset.
+
+    The filter and the keywords apply where the text is scanned. A second scan of ids and fetch
+    times alone tells which matches a later fetch has ended, even one that the filter rules out.
+    Both meet in one exchange by id, ahead of which each task drops the fetches that it can.
+    """
+    posts = without_heaps_of_copies(posts, "id")
+    matched = Router(assets).match(posts if wanted is None else posts.where(wanted), "inner")
+    described = (derive(matched) if derive else matched).select("id", "asset", "fetched_at", *columns)
+    rows = described.unionByName(posts.select("id", "fetched_at"), allowMissingColumns=True)
+    recency = F.rank().over(Window.partitionBy("id").orderBy(F.desc("fetched_at")))
+    latest = rows.withColumn("recency", recency).where("recency = 1 AND asset IS NOT NULL")
+    return latest.select("id", "asset", *columns).dropDuplicates(["id", "asset"])
 
 
 def with_asset_lists(matches: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ class Scorer:
         return looked_up.withColumn(into, self._score).drop("_entries")
 
     def score_matches(self, matched: DataFrame) -> DataFrame:
-        """Add the `sentiment` of rows from `routing.match_assets`."""
+        """Add the `sentiment` of rows from `routing.Router`."""
         return self.score(matched, letters_only(F.col("lowered")))
 
 

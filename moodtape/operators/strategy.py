@@ -5,6 +5,7 @@ A position earns the return of its own day, which the signal has already seen: t
 how well a signal fits, not what could have been traded. See `performance.next_day_results`.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict
 
@@ -16,8 +17,12 @@ from moodtape.cluster import spread
 from moodtape.config import BY_ASSET, Setting
 from moodtape.functions.arrays import constant
 from moodtape.functions.performance import by_date, equity_curve
+from moodtape.operators.joins import broadcast_if_small
 from moodtape.schemas import STRATEGY_PARAMS
 
+# A few settings, or a table of any number of them.
+Settings = Sequence[Setting] | DataFrame
+
 OUTLIER, NORMAL = -1, 1
 LONG, FLAT, SHORT = 1, 0, -1
 
@@ -55,28 +60,27 @@ def position() -> Column:
     return F.when(short, SHORT).when(confident & gate_open, LONG).otherwise(FLAT)
 
 
-def _under_each_setting(
-    days: DataFrame, settings: Sequence[Setting], keys: Sequence[str]
-) -> DataFrame:
+def _under_each_setting(days: DataFrame, settings: Settings, keys: Sequence[str]) -> DataFrame:
     """Each day once per setting, with the setting's columns and the `block` it belongs to.
 
-    A few settings are unfolded where the series already lies. Many are dealt out in blocks first,
-    so that a handful of assets still keeps the cluster busy.
+    A few settings are unfolded where the series already lies. A large table of them is joined in
+    blocks, so that a handful of assets still keeps the cluster busy.
     """
-    rows = [asdict(setting) for setting in settings]
-    blocks = [rows[at : at + _SETTINGS_PER_TASK] for at in range(0, len(rows), _SETTINGS_PER_TASK)]
-    if len(blocks) > 1:
-        numbers = F.explode(F.sequence(F.lit(0), F.lit(len(blocks) - 1)))
-        days = spread(days.withColumn("block", numbers), [*keys, "block"])
-    else:
-        days = days.withColumn("block", F.lit(0))
-    data_type = ArrayType(ArrayType(StructType.fromDDL(STRATEGY_PARAMS))).simpleString()
-    return days.select("*", F.inline(F.get(constant(blocks, data_type), F.col("block"))))
-
-
-def trace(
-    signals: DataFrame, settings: Sequence[Setting], keys: Sequence[str] = BY_ASSET
-) -> DataFrame:
+    if isinstance(settings, DataFrame):
+        first = settings.take(_SETTINGS_PER_TASK + 1)
+        if len(first) > _SETTINGS_PER_TASK:
+            n_blocks = math.ceil(settings.count() / _SETTINGS_PER_TASK)
+            blocks = settings.withColumn("block", F.pmod(F.hash("param_id"), F.lit(n_blocks)))
+            numbers = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+            dealt = spread(days.withColumn("block", numbers), [*keys, "block"])
+            return dealt.join(broadcast_if_small(blocks), "block")
+        settings = [Setting(**row.asDict()) for row in first]
+    data_type = ArrayType(StructType.fromDDL(STRATEGY_PARAMS)).simpleString()
+    listed = constant([asdict(setting) for setting in settings], data_type)
+    return days.select("*", F.lit(0).alias("block"), F.inline(listed))
+
+
+def trace(signals: DataFrame, settings: Settings, keys: Sequence[str] = BY_ASSET) -> DataFrame:
     """Each day of each series once per `param_id`, with the TRACE_COLUMNS added."""
     held = signals.withColumn("cum_buy_hold", equity_curve(F.col("ret"), keys))
     decided = _under_each_setting(held, settings, keys).withColumns(

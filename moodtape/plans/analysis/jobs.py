@@ -8,6 +8,7 @@ from moodtape.config import ALERT_THRESHOLD, REPORT_END, REPORT_START
 from moodtape.operators import correlation, features, studies
 from moodtape.operators.periods import merge_periods
 from moodtape.plans import shared
+from moodtape.plans.reporting import report_correlations
 from moodtape.sources.inputs import Inputs
 from moodtape.sources.outputs import Outputs
 
@@ -16,12 +17,6 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared.archive_features(Inputs(spark, data_dir))
 
 
-def _reported_correlations(days: DataFrame, outputs: Outputs, name: str) -> DataFrame:
-    stored = outputs.store(name, correlation.correlations(days))
-    outputs.report(name, correlation.readable_correlations(stored), "Correlations")
-    return stored
-
-
 def daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align daily sentiment with prices; derive return, sentiment change and next-day target."""
     return _features(spark, data_dir)
@@ -49,7 +44,7 @@ def correlation_report(
     """
     aligned = shared.archive_features(Inputs(spark, data_dir), sentiment_path, prices_path)
     days = features.report_days(aligned, start, end)
-    return _reported_correlations(days, Outputs(spark, output_dir), "correlations")
+    return report_correlations(days, Outputs(spark, output_dir), "correlations")
 
 
 def posts_to_correlation(
@@ -61,10 +56,11 @@ def posts_to_correlation(
 ) -> DataFrame:
     """Answer straight from raw posts and bars whether sentiment moves with price and return."""
     inputs = Inputs(spark, data_dir)
-    merged = merge_periods(shared.sentiment_from_posts(inputs, inputs.periods), inputs.periods)
+    listed = [period for period in inputs.periods if period.priority is not None]
+    merged = merge_periods(shared.sentiment_from_posts(inputs, listed), listed)
     aligned = features.daily_features(merged, shared.study_prices(inputs))
     days = features.report_days(aligned, start, end)
-    return _reported_correlations(days, Outputs(spark, output_dir), "post_correlations")
+    return report_correlations(days, Outputs(spark, output_dir), "post_correlations")
 
 
 def market_correlation(
@@ -76,7 +72,7 @@ def market_correlation(
 ) -> DataFrame:
     """Report how each asset's price and return correlate with the mood of the whole market."""
     days = features.report_days(shared.market_features(Inputs(spark, data_dir)), start, end)
-    return _reported_correlations(days, Outputs(spark, output_dir), "market_correlations")
+    return report_correlations(days, Outputs(spark, output_dir), "market_correlations")
 
 
 def lagged_correlation(spark: SparkSession, data_dir: str, max_lag: int = 5) -> DataFrame:

@@ -2,12 +2,14 @@
 WITH picked AS (
     SELECT
         regexp_extract(file_name, '^daily_sentiment_([^_]+)_(.+)\.csv$', ['asset', 'period']) AS n,
-        nullif(cells[list_position(header, 'period')], '') AS stated_period,
+        line_number,
         cells[list_position(header, 'date')] AS written,
         try_cast(cells[list_position(header, 'avg_sentiment')] AS DOUBLE) AS mood
     FROM unquoted_file_lines
+    WHERE NOT ends_with(file_name, '_full.csv')
 )
-SELECT n.asset AS asset, coalesce(stated_period, n.period) AS period,
+SELECT n.asset AS asset, n.period AS period,
     try_cast(written AS DATE) AS date, if(isfinite(mood), mood, NULL) AS avg_sentiment
 FROM picked
 WHERE n.asset <> '' AND date::VARCHAR = written
+QUALIFY line_number = max(line_number) OVER (PARTITION BY n, written)

@@ -3,16 +3,28 @@
 The importers read the files in `folder`, or else those archived in the `csv_files` table.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodtape import schemas
+from moodtape.cluster import materialize
+from moodtape.functions import text
+from moodtape.operators import features
 from moodtape.operators.ranking import with_place
-from moodtape.plans import shared
-from moodtape.sources import csv_folder, dashboard
-from moodtape.sources.inputs import Inputs
+from moodtape.operators.sentiment import mean_sentiment, post_date
+from moodtape.plans import reporting, shared
+from moodtape.sources import csv_folder, dashboard, filesystem
+from moodtape.sources.inputs import Inputs, read_stored
 from moodtape.sources.outputs import Outputs
 
 
+def _warn_of_unreadable(price_files: DataFrame, outputs: Outputs) -> None:
+    unreadable = csv_folder.price_file_problems(price_files).dropna(subset="problem")
+    outputs.warn("unreadable_price_files", unreadable, "Skipped price files")
+
+
 def list_assets(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """List the assets that have a merged sentiment file, and whether their price file is there."""
     names = Inputs(spark, data_dir).files(folder).select("file_name")
@@ -27,8 +39,7 @@ def import_price_files(
 ) -> DataFrame:
     """Read the per-asset price files, whatever their headers and time zones, into one table."""
     files, outputs = Inputs(spark, data_dir).files(folder), Outputs(spark, output_dir)
-    unreadable = csv_folder.price_file_problems(files).dropna(subset="problem")
-    outputs.warn("unreadable_price_files", unreadable, "Skipped price files")
+    _warn_of_unreadable(files, outputs)
     prices = csv_folder.price_lines(files).drop(*csv_folder.ORIGIN)
     return outputs.store_by_asset("imported_prices", prices)
 
@@ -44,9 +55,12 @@ def import_post_files(
 def import_sentiment_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
-    """Read the per-asset, per-period sentiment files into one table that can be merged."""
-    lines = csv_folder.period_sentiment_lines(Inputs(spark, data_dir).files(folder))
-    series = lines.drop(*csv_folder.ORIGIN)
+    """Read the per-asset, per-period sentiment files into one table that can be merged.
+
+    A file's name gives its period, and merged `_full` files are left out. Where a file repeats a
+    date its last line counts, so there is one row per asset, period and date.
+    """
+    series = csv_folder.period_series(Inputs(spark, data_dir).files(folder))
     return Outputs(spark, output_dir).store_by_asset("imported_sentiment", series, and_period=True)
 
 
@@ -66,10 +80,80 @@ def export_dashboard_files(
     """Publish merged sentiment and prices as the dashboard's per-asset CSV files.
 
     The files go to the subfolder `dashboard`. Returns their manifest, which is stored beside it.
+    Files of an earlier export that this one doesn't replace are not deleted. They are reported and
+    listed as retired, and no job reads them any more.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     merged, prices = shared.merged_archive(inputs), shared.study_prices(inputs)
     unsafe = merged.select("asset").union(prices.select("asset")).where(~dashboard.has_safe_name())
     outputs.warn("not_exported", unsafe.distinct(), "Names not fit for a file, so skipped")
     files = dashboard.sentiment_files(merged).unionByName(dashboard.price_files(prices))
-    return outputs.store("dashboard_manifest", dashboard.publish(files, outputs.path("dashboard")))
+    retired = f"dashboard/{csv_folder.RETIRED}"
+    lists = [outputs.path(name) for name in ("dashboard_manifest", retired)]
+    lists = [path for path in lists if filesystem.exists(spark, path)]
+    earlier = materialize(spark.read.schema("file_name string").parquet(*lists)) if lists else None
+    manifest = outputs.store("dashboard_manifest", dashboard.publish(files, outputs.path("dashboard")))
+    if earlier is not None:
+        left_over = outputs.store(retired, earlier.subtract(manifest.select("file_name")))
+        outputs.warn("retired_files", left_over, "No longer exported, and safe to delete")
+    return manifest
+
+
+def score_post_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    folder: str | None = None,
+    scored_path: str | None = None,
+) -> DataFrame:
+    """Score the records of post files, and reduce them to daily sentiment per asset and period.
+
+    Every record counts, also a repeated one. Writes `scored_post_files` and `file_sentiment` as
+    CSV; `merge_periods` and the backtests take the latter as their `sentiment_path`. With a
+    `scored_path` to records scored before, only the daily step runs.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    if scored_path is None:
+        posts = csv_folder.post_lines(inputs.files(folder))
+        cleaned = posts.withColumn("clean_text", text.clean_text(text.full_text()))
+        scored = shared.scorer(inputs).score(cleaned, F.col("clean_text"))
+        outputs.store_csv("scored_post_files", scored, quoteAll="true", timeZone="UTC")
+        scored_path = outputs.path("scored_post_files")
+    stored = read_stored(spark, scored_path, f"asset string, period string, {schemas.POST_SCORES}")
+    means = materialize(mean_sentiment(stored, "asset", "period", post_date()))
+    daily = means.dropna(subset="date")
+    outputs.store_csv("file_sentiment", daily.drop("n_posts").sort("asset", "period", "date"))
+    counts = means.agg(
+        F.sum("n_posts").alias("records_scored"),
+        F.sum(F.when(F.isnull("date"), F.col("n_posts"))).alias("records_without_time"),
+        F.count("date").alias("days_written"),
+    )
+    outputs.report("file_scores", counts.fillna(0), "Scored post files")
+    return daily
+
+
+def file_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    sentiment_path: str | None = None,
+    prices_path: str | None = None,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """Run the anomaly and correlation reports on one market-wide sentiment file and price files.
+
+    `sentiment_path` is a CSV file, or the folder that `aggregate_daily_sentiment` writes.
+    `prices_path` is a file called ASSET_prices.csv, or a folder of them. Without a path, the
+    archived files are read. Returns the labelled days, each with its asset's four coefficients.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    moods, price_files = inputs.files(sentiment_path), inputs.files(prices_path)
+    if sentiment_path is None:
+        moods = moods.where(F.col("file_name") == csv_folder.MARKET_FILE)
+    _warn_of_unreadable(price_files, outputs)
+    market, bars = csv_folder.market_series(moods), csv_folder.bars_per_asset(price_files)
+    days = features.report_days(features.market_features(market, bars), start, end)
+    labelled = reporting.report_anomalies(days, outputs, prefix="file_")
+    coefficients = reporting.report_correlations(labelled, outputs, "file_correlations")
+    return labelled.join(coefficients.drop("n_days"), "asset")

@@ -19,13 +19,16 @@ from moodtape.config import (
     REPORT_END,
     REPORT_START,
     Setting,
+    merge_order,
 )
 from moodtape.errors import StudyError
 from moodtape.models import anomalies, direction
 from moodtape.operators import features, performance, periods, strategy, sweep
 from moodtape.plans import shared
+from moodtape.plans.reporting import report_anomalies, report_metrics
 from moodtape.sources import csv_folder
 from moodtape.sources.inputs import Inputs
+from moodtape.sources.literals import small_table
 from moodtape.sources.outputs import Outputs
 
 _SIGNAL_COLUMNS = ("date", "avg_sentiment", "ret", "target", "anomaly", "proba")
@@ -37,7 +40,7 @@ def model_days(aligned: DataFrame, keys: Sequence[str] = BY_ASSET) -> DataFrame:
 
 
 def model_curves(
-    days: DataFrame, settings: Sequence[Setting], keys: Sequence[str] = BY_ASSET
+    days: DataFrame, settings: strategy.Settings, keys: Sequence[str] = BY_ASSET
 ) -> DataFrame:
     """Fit each series' direction model to its `model_days`, once, and trace every setting."""
     return strategy.trace(_model_signals(days, keys), settings, keys)
@@ -47,34 +50,41 @@ def _model_signals(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     return spread(direction.with_fitted_proba(days, keys).select(*keys, *_SIGNAL_COLUMNS), keys)
 
 
-def _archive_model_days(inputs: Inputs, outputs: Outputs) -> DataFrame:
-    aligned = materialize(shared.archive_features(inputs))
-    skipped = features.skipped_series(aligned, inputs.table("assets").select("asset"))
-    outputs.warn("skipped_assets", skipped, "Skipped assets")
+def _usable_model_days(
+    inputs: Inputs,
+    outputs: Outputs,
+    sentiment_path: str | None,
+    prices_path: str | None,
+    asset: str | None,
+) -> DataFrame:
+    """Assets that can't be used are reported and skipped, unless just that one was asked for."""
+    aligned = materialize(shared.archive_features(inputs, sentiment_path, prices_path, asset))
+    if asset is None:
+        skipped = features.skipped_series(aligned, inputs.table("assets").select("asset"))
+        outputs.warn("skipped_assets", skipped, "Skipped assets")
+    else:
+        named = small_table(inputs.spark, [[asset]], "asset string")
+        if problem := features.skipped_series(aligned, named).first():
+            raise StudyError(f"The series of {asset} is {problem.reason}.")
     return model_days(aligned)
 
 
-def _archive_curves(inputs: Inputs, outputs: Outputs) -> DataFrame:
-    if inputs.table("sentiment_archive").isEmpty():
-        raise StudyError("There is no sentiment series to backtest. Run build_sentiment first.")
-    return model_curves(_archive_model_days(inputs, outputs), inputs.settings)
-
-
-def _reported_anomalies(days: DataFrame, outputs: Outputs, prefix: str = "") -> DataFrame:
-    described = days.select("asset", "date", "avg_sentiment", "close", "ret")
-    labelled = outputs.store(f"{prefix}anomalies", anomalies.label_anomalies(described))
-    for name, label in (("normal_days", strategy.NORMAL), ("outlier_days", strategy.OUTLIER)):
-        chosen = labelled.where(F.col("anomaly") == label)
-        outputs.store(prefix + name, chosen.select("asset", "date", "close"))
-    return labelled
-
-
-def _reported_metrics(
-    curves: DataFrame, outputs: Outputs, name: str, keys: Sequence[str] = BY_ASSET_AND_SETTING
+def _fitted_curves(
+    inputs: Inputs,
+    outputs: Outputs,
+    settings: strategy.Settings,
+    sentiment_path: str | None,
+    prices_path: str | None,
+    asset: str | None,
 ) -> DataFrame:
-    metrics = outputs.store(name, performance.strategy_metrics(curves, keys))
-    outputs.report(name, performance.readable_metrics(metrics, keys), "Strategy results")
-    return metrics
+    listed = F.col("period").isin(merge_order(inputs.periods))
+    if shared.period_series(inputs, sentiment_path).where(listed).isEmpty():
+        raise StudyError(
+            "There is no sentiment series in any merged period. Run build_sentiment first, and "
+            "pass its daily_sentiment as the sentiment path."
+        )
+    days = _usable_model_days(inputs, outputs, sentiment_path, prices_path, asset)
+    return model_curves(days, settings)
 
 
 def anomaly_report(
@@ -93,7 +103,7 @@ def anomaly_report(
     """
     aligned = shared.archive_features(Inputs(spark, data_dir), sentiment_path, prices_path)
     days = features.report_days(aligned, start, end)
-    return _reported_anomalies(days, Outputs(spark, output_dir))
+    return report_anomalies(days, Outputs(spark, output_dir))
 
 
 def market_anomalies(
@@ -105,25 +115,79 @@ def market_anomalies(
 ) -> DataFrame:
     """Label each asset's days as normal or anomalous by its return and the whole market's mood."""
     days = features.report_days(shared.market_features(Inputs(spark, data_dir)), start, end)
-    return _reported_anomalies(days, Outputs(spark, output_dir), prefix="market_")
+    return report_anomalies(days, Outputs(spark, output_dir), prefix="market_")
 
 
-def build_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the model-ready daily table: features, next-day target and a fitted anomaly label."""
-    return _archive_model_days(Inputs(spark, data_dir), Outputs(spark, output_dir))
+def build_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    sentiment_path: str | None = None,
+    prices_path: str | None = None,
+    asset: str | None = None,
+) -> DataFrame:
+    """Build the model-ready daily table: features, next-day target and a fitted anomaly label.
+
+    The two paths take stored series, as Parquet or CSV, in place of the archive and the bars.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    return _usable_model_days(inputs, outputs, sentiment_path, prices_path, asset)
 
 
-def backtest_daily(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def backtest_daily(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    sentiment_path: str | None = None,
+    prices_path: str | None = None,
+    asset: str | None = None,
+) -> DataFrame:
     """Fit each asset's direction model and trace every strategy setting against buy-and-hold."""
-    return _archive_curves(Inputs(spark, data_dir), Outputs(spark, output_dir))
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    settings = inputs.table("strategy_params")
+    return _fitted_curves(inputs, outputs, settings, sentiment_path, prices_path, asset)
 
 
 def backtest_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    sentiment_path: str | None = None,
+    prices_path: str | None = None,
+    asset: str | None = None,
 ) -> DataFrame:
     """Summarise the model-driven strategy per asset and setting, as `backtest_metrics`."""
+    outputs = Outputs(spark, output_dir)
+    curves = backtest_daily(spark, data_dir, outputs.root, sentiment_path, prices_path, asset)
+    return report_metrics(curves, outputs, "backtest_metrics")
+
+
+def dashboard_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    sentiment_path: str | None = None,
+    prices_path: str | None = None,
+    asset: str | None = None,
+    setting: Setting = Setting(enable_short=True),
+) -> DataFrame:
+    """Give all that a dashboard shows for one setting: curves, markers and headline figures.
+
+    Reads the series that `merge_periods` and `build_prices` store; one whose path isn't given is
+    built and stored first. Stores the days as `dashboard_days`, and reports `dashboard_metrics`.
+    """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    return _reported_metrics(_archive_curves(inputs, outputs), outputs, "backtest_metrics")
+    if sentiment_path is None:
+        outputs.store_by_asset("dashboard_sentiment", shared.merged_archive(inputs))
+        sentiment_path = outputs.path("dashboard_sentiment")
+    if prices_path is None:
+        outputs.store_by_asset("dashboard_prices", shared.study_prices(inputs).drop("ticker"))
+        prices_path = outputs.path("dashboard_prices")
+    curves = _fitted_curves(inputs, outputs, [setting], sentiment_path, prices_path, asset)
+    days = outputs.store("dashboard_days", performance.with_chart_marks(curves).drop("param_id"))
+    metrics = report_metrics(days, outputs, "dashboard_metrics", BY_ASSET)
+    figures = metrics.select("asset", "total_return", "sharpe", "max_drawdown", "gross_exposure")
+    return days.drop("alert", "strategy_return").join(figures, "asset")
 
 
 def folder_backtest(
@@ -140,8 +204,8 @@ def folder_backtest(
         raise StudyError("The folder has no sentiment file. Run export_dashboard_files first.")
     aligned = materialize(features.daily_features(*csv_folder.daily_series(files)))
     outputs.warn("skipped_assets", features.skipped_series(aligned, assets), "Skipped assets")
-    curves = model_curves(model_days(aligned), inputs.settings)
-    return _reported_metrics(curves, outputs, "folder_metrics")
+    curves = model_curves(model_days(aligned), inputs.table("strategy_params"))
+    return report_metrics(curves, outputs, "folder_metrics")
 
 
 def model_grid_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,13 +237,10 @@ def period_backtest(
     keys = BY_ASSET_AND_PERIOD
     chosen = inputs.periods if period is None else [inputs.period(period)]
     series = periods.separate_periods(shared.period_series(inputs), chosen)
-    assets, prices = inputs.table("assets"), shared.all_prices(inputs)
+    assets, prices = inputs.table("assets"), shared.all_prices(inputs, asset)
     if asset is not None:
         named = F.col("asset") == asset
         assets, series = assets.where(named), series.where(named)
-        if not (configured := assets.first()):
-            raise StudyError(f"Unknown asset {asset!r}.")
-        prices = prices.where(named & (F.col("ticker") == configured.ticker))
 
     aligned = materialize(features.daily_features(series, prices, keys))
     expected = periods.for_each_period(assets, chosen).select(*keys)
@@ -190,5 +251,5 @@ def period_backtest(
 
     curves = model_curves(model_days(aligned, keys), [setting], keys).drop("param_id")
     stored = outputs.store("period_backtest", curves)
-    _reported_metrics(stored, outputs, "period_metrics", keys)
+    report_metrics(stored, outputs, "period_metrics", keys)
     return stored

@@ -38,10 +38,10 @@ def posts_to_backtest(
     stages = Stages(outputs, origin | {"options": f"{start} {end} {setting}"})
 
     scored = stages.run(
-        "scored_posts", lambda: shared.scored_posts_by_period(inputs), by_period=True
+        "scored_posts", lambda: shared.scored_posts_by_period(inputs), and_period=True, dealt=True
     )
     means = mean_sentiment(scored, "asset", "period", post_date())
-    daily = stages.run("daily_sentiment", lambda: means, by_period=True)
+    daily = stages.run("daily_sentiment", lambda: means, and_period=True)
     merged = stages.run("merged_sentiment", lambda: merge_periods(daily, inputs.periods))
     prices = stages.run("prices", lambda: shared.study_prices(inputs, start, end).drop("ticker"))
     aligned = features.daily_features(merged, prices)

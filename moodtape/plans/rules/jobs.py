@@ -16,7 +16,8 @@ def _days(inputs: Inputs) -> DataFrame:
 
 def _baseline_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    return strategy.trace(strategy.with_baseline_signals(_days(inputs)), inputs.settings)
+    signals = strategy.with_baseline_signals(_days(inputs))
+    return strategy.trace(signals, inputs.table("strategy_params"))
 
 
 def buy_hold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +73,12 @@ def setting_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate all 37,884 settings of the five controls per asset, and give each mode's best."""
     return sweep.sweep(strategy.with_baseline_signals(_days(Inputs(spark, data_dir))))
+
+
+def walk_forward_tuning(spark: SparkSession, data_dir: str, min_past_days: int = 60) -> DataFrame:
+    """Test whether tuning pays: each month trade the setting that has done best so far.
+
+    Returns are those of `next_day_backtest`, after costs. Ties go to the lowest `param_id`, and
+    `hindsight_return` is what the month's best setting would have earned.
+    """
+    return performance.monthly_tuning(_baseline_curves(spark, data_dir), min_past_days)

@@ -1,16 +1,7 @@
--- uses: configured_settings as settings, baseline_positions
-WITH delayed AS (
-    SELECT *, lag(position, 1, 0) OVER (PARTITION BY asset, param_id ORDER BY date) AS held
-    FROM baseline_positions
-), costed AS (
-    SELECT *,
-        abs(held - lag(held, 1, 0) OVER (PARTITION BY asset, param_id ORDER BY date)) AS moved,
-        ret * held - 0.001::DOUBLE * moved AS net
-    FROM delayed
-)
+-- uses: net_returns
 SELECT asset, param_id, count(*) AS n_days, sum(moved)::BIGINT AS turnover,
     product(1 + strategy_return) - 1 AS same_day_return,
     product(1 + ret * held) - 1 AS next_day_return, product(1 + net) - 1 AS net_return,
     if(min(net) < max(net), avg(net) / stddev_samp(net) * sqrt(252), 0) AS net_sharpe
-FROM costed
+FROM net_returns
 GROUP BY ALL

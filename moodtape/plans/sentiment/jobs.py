@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from moodtape import schemas
 from moodtape.cluster import materialize
 from moodtape.config import merge_order
-from moodtape.functions.dates import utc_midnight
-from moodtape.operators import periods
+from moodtape.errors import StudyError
+from moodtape.functions.dates import parse_instant, utc_midnight
+from moodtape.operators import as_known, periods
 from moodtape.operators.sentiment import mean_sentiment, post_date
 from moodtape.plans import shared
 from moodtape.sources import filesystem
@@ -31,7 +32,7 @@ def build_sentiment(spark: SparkSession, data_dir: str, output_dir: str | None =
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     keys = ["asset", "period"]
     scored = shared.scored_posts_by_period(inputs)
-    stored = outputs.store_by_asset("scored_posts", scored, and_period=True)
+    stored = outputs.store_by_asset("scored_posts", scored, and_period=True, dealt=True)
     means = mean_sentiment(stored, *keys, post_date())
     daily = outputs.store_by_asset("daily_sentiment", means, and_period=True)
 
@@ -116,16 +117,46 @@ def aggregate_daily_sentiment(
 ) -> DataFrame:
     """Reduce all scored posts to one market-wide mean per day, stored as CSV.
 
-    Reads the scored posts at `scored_path`, as `score_posts` stores them. Without that path the
-    posts are scored and stored first.
+    Reads the scored posts at `scored_path`, as Parquet or CSV. Without that path the posts
+    are scored and stored first.
     """
     outputs = Outputs(spark, output_dir)
     if scored_path is None:
         outputs.store("post_scores", shared.post_scores(Inputs(spark, data_dir)))
         scored_path = outputs.path("post_scores")
-    scored = read_stored(spark, scored_path, schemas.POST_SCORES).dropna()
-    daily = materialize(mean_sentiment(scored, post_date()))
+    scored = read_stored(spark, scored_path, schemas.POST_SCORES)
+    if skipped := scored.where("created_utc IS NULL OR sentiment IS NULL").count():
+        log.warning("Skipped %d scored posts without a time or a score", skipped)
+    daily = materialize(mean_sentiment(scored.dropna(), post_date()))
     one_file = daily.select("date", "avg_sentiment").coalesce(1).sortWithinPartitions("date")
     written = outputs.store_csv("market_sentiment", one_file)
     log.info("Wrote %d days to %s", written.count(), outputs.path("market_sentiment"))
     return daily
+
+
+def sentiment_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    history_path: str | None = None,
+    known_at: str | None = None,
+) -> DataFrame:
+    """Record what each asset's daily sentiment was known to be at every moment.
+
+    A backtest can then leave out posts and edits that arrived later. The history is stored as
+    `sentiment_history`, unless `history_path` names one stored before. With `known_at`, an ISO time
+    in UTC, the result is the daily sentiment as known then.
+    """
+    if history_path is None:
+        inputs = Inputs(spark, data_dir)
+        posts, assets = inputs.texts("posts"), inputs.table("assets")
+        states = as_known.known_states(posts, assets, shared.scorer(inputs))
+        history = Outputs(spark, output_dir).store("sentiment_history", states)
+    else:
+        history = read_stored(spark, history_path, schemas.SENTIMENT_HISTORY)
+    if known_at is None:
+        return history
+    instant = parse_instant(F.lit(known_at))
+    if spark.range(1).where(instant.isNotNull()).isEmpty():
+        raise StudyError(f"{known_at!r} is not a time like '2025-01-31 16:00:00'.")
+    return as_known.as_of(history, instant)

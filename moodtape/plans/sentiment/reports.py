@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodtape.cluster import materialize
 from moodtape.config import ALERT_THRESHOLD, LISTING_LIMIT, MATCH_LIMIT
 from moodtape.functions.dates import EXCHANGE_CLOSING_HOUR, EXCHANGE_ZONE
 from moodtape.operators import periods, routing, sentiment, timeline
@@ -15,7 +16,11 @@ def capped_sentiment(
     listing_limit: int = LISTING_LIMIT,
     match_limit: int = MATCH_LIMIT,
 ) -> DataFrame:
-    """Give the daily sentiment per asset and period that a collector with limits would get."""
+    """Show how a collector's limits would bend the daily sentiment per asset and period.
+
+    Every day has its full `n_posts` and `avg_sentiment`, beside the `n_capped` posts that the
+    collector would keep and their mean `capped_sentiment`, which is null if it keeps none.
+    """
     inputs = Inputs(spark, data_dir)
     matches = routing.current_matches(
         inputs.texts("posts"),
@@ -23,9 +28,13 @@ def capped_sentiment(
         ["subreddit", "created_utc", "sentiment"],
         shared.scorer(inputs).score_matches,
     )
-    posts = routing.with_asset_lists(matches)
+    posts = materialize(routing.with_asset_lists(matches))
+    full = sentiment.period_sentiment(routing.each_asset(posts), inputs.periods)
     kept = routing.cap_matches(posts, inputs.periods, listing_limit, match_limit)
-    return sentiment.mean_sentiment(kept, "asset", "period", sentiment.post_date())
+    capped = sentiment.mean_sentiment(kept, "asset", "period", sentiment.post_date())
+    keys = ["asset", "period", "date"]
+    both = full.join(capped.toDF(*keys, "n_capped", "capped_sentiment"), keys, "left")
+    return both.fillna(0, "n_capped")
 
 
 def weighted_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtape import schemas
+from moodtape.cluster import task_count
 from moodtape.config import PRICE_END, PRICE_START, Period
+from moodtape.errors import StudyError
 from moodtape.functions import text
 from moodtape.operators import features, periods, prices, routing, scoring, sentiment
 from moodtape.operators.versions import latest_fetch
@@ -31,10 +33,16 @@ def post_scores(inputs: Inputs) -> DataFrame:
 
 
 def scored_posts_by_period(inputs: Inputs) -> DataFrame:
-    """Every current post, with its texts and score, once per matching asset and period."""
-    posts = current_posts(inputs).where(periods.in_any_period(inputs.periods))
-    matched = routing.match_assets(posts, inputs.table("assets")).dropna(subset="asset")
-    texts = {"full_text": text.full_text(), "clean_text": text.clean_text(F.col("lowered"))}
+    """Every current post, with its texts and score, once per matching asset and period.
+
+    Only matched posts are shuffled, with their raw text alone. They are cleaned and scored after
+    they have been dealt out by asset, so the result can be stored as it lies.
+    """
+    posts, assets = inputs.texts("posts"), inputs.table("assets")
+    wanted = periods.in_any_period(inputs.periods)
+    matched = routing.mentions(posts, assets, schemas.POST_FIELDS[1:], wanted=wanted)
+    matched = matched.repartitionByRange(task_count(inputs.spark), "asset", "created_utc")
+    texts = {"full_text": text.full_text(), "clean_text": text.clean_text(text.full_text())}
     scored = scorer(inputs).score(matched.withColumns(texts), F.col("clean_text"))
     return periods.posts_by_period(scored, inputs.periods).select(
         "asset", "period", *schemas.POST_FIELDS, *texts, "sentiment", sentiment.post_date()
@@ -69,26 +77,37 @@ def merged_archive(inputs: Inputs) -> DataFrame:
     return periods.merge_periods(period_series(inputs), inputs.periods)
 
 
-def all_prices(inputs: Inputs) -> DataFrame:
-    """The current bars of every asset, at any date."""
-    bars = prices.current_bars(inputs.table("price_bars"))
-    return prices.asset_prices(bars, inputs.table("assets"))
+def all_prices(inputs: Inputs, asset: str | None = None) -> DataFrame:
+    """The current bars of every asset, or of just one, at any date."""
+    bars, assets = inputs.table("price_bars"), inputs.table("assets")
+    if asset is not None:
+        assets = assets.where(F.col("asset") == asset)
+        if not (configured := assets.first()):
+            raise StudyError(f"Unknown asset {asset!r}.")
+        bars = bars.where(F.col("ticker") == configured.ticker)
+    return prices.current_asset_prices(bars, assets)
 
 
 def study_prices(inputs: Inputs, start: date = PRICE_START, end: date = PRICE_END) -> DataFrame:
     """The current bars of every asset from `start` up to but not including `end`."""
-    bars = prices.current_bars(prices.within(inputs.table("price_bars"), start, end))
-    return prices.asset_prices(bars, inputs.table("assets"))
+    bars = prices.within(inputs.table("price_bars"), start, end)
+    return prices.current_asset_prices(bars, inputs.table("assets"))
 
 
 def archive_features(
-    inputs: Inputs, sentiment_path: str | None = None, prices_path: str | None = None
+    inputs: Inputs,
+    sentiment_path: str | None = None,
+    prices_path: str | None = None,
+    asset: str | None = None,
 ) -> DataFrame:
     """The daily features of the archive and the bars, or of stored series in place of either."""
     merged = periods.merge_periods(period_series(inputs, sentiment_path), inputs.periods)
     if prices_path is None:
-        return features.daily_features(merged, all_prices(inputs))
-    return features.daily_features(merged, read_stored(inputs.spark, prices_path, schemas.PRICES))
+        bars = all_prices(inputs, asset)
+    else:
+        bars = read_stored(inputs.spark, prices_path, schemas.PRICES)
+    aligned = features.daily_features(merged, bars)
+    return aligned if asset is None else aligned.where(F.col("asset") == asset)
 
 
 def market_features(inputs: Inputs) -> DataFrame:

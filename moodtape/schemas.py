@@ -39,9 +39,28 @@ INPUT_TABLES = {
     "lemmas": LEMMAS,
 }
 
+# The columns that no row may leave empty.
+KEY_COLUMNS = {
+    "posts": ("id", "created_utc", "subreddit", "fetched_at"),
+    "post_feed": ("line_id", "fetched_at"),
+    "assets": ("asset",),
+    "price_bars": ("ticker", "date", "fetched_at"),
+    "sentiment_archive": ("asset", "period", "date"),
+    "csv_files": ("file_name",),
+    "study_periods": ("period", "start_date", "end_date"),
+    "strategy_params": ("param_id",),
+    "lexicon": ("token",),
+    "word_lists": ("token", "list_name"),
+    "lemmas": ("token",),
+}
+
 # Stored results that other jobs read.
 POST_SCORES = "created_utc timestamp, sentiment double"
 PRICES = (
     "asset string, date date, close double, high double, low double, open double, volume bigint"
 )
 DAILY_SENTIMENT = "asset string, period string, date date, n_posts bigint, avg_sentiment double"
+SENTIMENT_HISTORY = (
+    "asset string, date date, known_from timestamp, known_to timestamp, n_posts bigint, "
+    "avg_sentiment double"
+)

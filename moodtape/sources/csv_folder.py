@@ -8,19 +8,24 @@ its own header.
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodtape.functions import csv_text
 from moodtape.functions.dates import parse_day, parse_utc_day, parse_utc_time
 from moodtape.schemas import BAR_FIELDS, PRICE_FIELDS
+from moodtape.sources import filesystem
 
 # The names of the kinds of file.
 PRICE_FILE = r"(?s)\A(.*)_prices\.csv\z"
 SENTIMENT_FILE = r"(?s)\Adaily_sentiment_(.+)_full\.csv\z"
-PERIOD_FILE = r"(?s)\Adaily_sentiment_([^_]+)_(.+)\.csv\z"
+PERIOD_FILE = r"(?s)\Adaily_sentiment_([^_]+)_(.+)(?<!_full)\.csv\z"
+MARKET_FILE = "daily_sentiment_full.csv"
 POST_FILE = r"(?s)\Aposts_([^_]+)_(.+)\.csv\z"
 
+# A table in an exported folder. It names the files that only an earlier export made.
+RETIRED = "retired.parquet"
+
 # The columns that say where a line was found.
 ORIGIN = ("file_name", "line_number")
 
@@ -36,13 +41,16 @@ def sentiment_file_name(asset: Column | str) -> Column:
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per CSV file in a folder. A scan skips empty files, so the listing adds them."""
+    """One row per CSV file in a folder, except retired ones. The listing adds the empty files."""
     scan = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv")
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     filled = scan.select(name.alias("file_name"), F.col("value").alias("file_text"))
     names = [(unquote(uri.rsplit("/", 1)[1]), "") for uri in scan.inputFiles()]
     listed = spark.createDataFrame(names, filled.schema)
-    return filled.unionByName(listed.join(filled.select("file_name"), "file_name", "left_anti"))
+    files = filled.unionByName(listed.join(filled.select("file_name"), "file_name", "left_anti"))
+    if filesystem.exists(spark, f"{folder}/{RETIRED}"):
+        return files.join(spark.read.parquet(f"{folder}/{RETIRED}"), "file_name", "left_anti")
+    return files
 
 
 def _name_part(pattern: str, group: int = 1) -> Column:
@@ -118,10 +126,28 @@ def sentiment_lines(files: DataFrame) -> DataFrame:
     return _sentiment_lines(files, SENTIMENT_FILE)
 
 
-def period_sentiment_lines(files: DataFrame) -> DataFrame:
-    """Every dated line of any asset's sentiment files, with its own `period` or else its file's."""
-    lines = _sentiment_lines(files, PERIOD_FILE)
-    return lines.withColumn("period", F.coalesce("period", _name_part(PERIOD_FILE, 2)))
+def _last_lines(lines: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per key and date. Of several lines, the last counts."""
+    values = [F.max_by(name, "line_number").alias(name) for name in columns]
+    return lines.groupBy(*keys, "date").agg(*values)
+
+
+def period_series(files: DataFrame) -> DataFrame:
+    """The days of the per-period sentiment files, whose names give the asset and the period."""
+    lines = _sentiment_lines(files, PERIOD_FILE).withColumn("period", _name_part(PERIOD_FILE, 2))
+    return _last_lines(lines, ["asset", "period"], ["avg_sentiment"])
+
+
+def market_series(files: DataFrame) -> DataFrame:
+    """The days of one market-wide sentiment series that lies in these files."""
+    return _last_lines(_sentiment_lines(files, "(.*)"), [], ["avg_sentiment"])
+
+
+def bars_per_asset(files: DataFrame) -> DataFrame:
+    """One bar per asset and day. Of names that differ only in case, the least counts."""
+    bars = _last_lines(price_lines(files), ["asset", "file_name"], BAR_FIELDS)
+    chosen = F.col("file_name") == F.min("file_name").over(Window.partitionBy("asset"))
+    return bars.withColumn("chosen", chosen).where("chosen").drop("chosen", "file_name")
 
 
 def _dated(lines: DataFrame) -> DataFrame:
@@ -176,11 +202,6 @@ def paired_series(files: DataFrame) -> DataFrame:
 
 def daily_series(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The listed assets' sentiment and bars. Of several lines with one date, the last counts."""
-
-    def last_lines(lines: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-        values = [F.max_by(name, "line_number").alias(name) for name in columns]
-        return lines.groupBy(key, "date").agg(*values)
-
-    bars = last_lines(price_lines(files), "file_name", BAR_FIELDS)
-    sentiment = last_lines(sentiment_lines(files), "asset", ["avg_sentiment"])
+    bars = _last_lines(price_lines(files), ["file_name"], BAR_FIELDS)
+    sentiment = _last_lines(sentiment_lines(files), ["asset"], ["avg_sentiment"])
     return sentiment, bars.join(listed_assets(files), "file_name")

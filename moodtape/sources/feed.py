@@ -49,9 +49,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         *[_typed(post[name], "STRING", "string").alias(name) for name in texts],
         *[_typed(post[name], "BIGINT", "long").alias(name) for name in ("score", "num_comments")],
         _typed(post["created_utc"], "BIGINT|DECIMAL|DOUBLE", "double").alias("seconds"),
+        # A double would round a long fraction up to the next second.
+        _typed(post["created_utc"], "BIGINT|DECIMAL|DOUBLE", "long").alias("whole_seconds"),
     )
-    seconds = F.col("seconds")
-    in_time = seconds.isNotNull() & (seconds >= 0) & (seconds < END_OF_TIME)
+    whole = F.col("whole_seconds")
+    in_time = whole.isNotNull() & (F.col("seconds") >= 0) & (whole < END_OF_TIME)
     status = (
         F.when(~F.col("well_formed"), "malformed")
         .when(F.coalesce("id", F.lit("")) == "", "no_id")
@@ -62,7 +64,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     judged = typed.withColumns(
         {
             "status": status,
-            "created_utc": F.timestamp_seconds(F.when(in_time, F.floor(seconds))),
+            "created_utc": F.timestamp_seconds(F.when(in_time, whole)),
             "payload": F.when(status != ACCEPTED, F.col("payload")),
         }
     )

@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    system, location = locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as a full URI, which means the same on every machine."""
     system, location = locate(spark, path)
@@ -35,6 +41,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes when the files of a table do."""
     system, location = locate(spark, path)

@@ -1,10 +1,19 @@
 """Reading a table with a declared schema from the file formats that inputs come in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    IntegralType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from moodtape.errors import StudyError
+from moodtape.functions.csv_text import whole_number
 from moodtape.functions.dates import parse_instant
 
 # Standard CSV: quotes are doubled, and text keeps its white space and line breaks.
@@ -27,26 +36,60 @@ def _with_times(rows: DataFrame, fields: StructType) -> DataFrame:
     return rows.withColumns({name: parse_instant(F.col(name)) for name in times})
 
 
+def _check_columns(path: str, fields: StructType, found: list[str]) -> None:
+    if missing := [name for name in fields.names if name not in (*found, "fetched_at")]:
+        raise StudyError(f"{path} lacks the columns {missing}.")
+
+
+def _as_one_fetch(rows: DataFrame) -> DataFrame:
+    """A dump that doesn't say when it was fetched is one fetch, older than any other."""
+    return rows.withColumn("fetched_at", F.timestamp_seconds(F.lit(0)))
+
+
+def _parse_cell(cell: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, ArrayType):
+        is_json = cell.startswith("[")
+        return F.when(is_json, F.from_json(cell, data_type)).otherwise(F.split(cell, ";"))
+    if isinstance(data_type, TimestampType):
+        return parse_instant(cell)
+    return (whole_number(cell) if isinstance(data_type, IntegralType) else cell).try_cast(data_type)
+
+
+def _parse_cells(cells: DataFrame, path: str, fields: StructType) -> DataFrame:
+    """Give text cells their declared types. One that doesn't fit is an error, not a null."""
+    _check_columns(path, fields, cells.columns)
+    present = [field for field in fields if field.name in cells.columns]
+    values = {field.name: _parse_cell(F.col(field.name), field.dataType) for field in present}
+    misfits = [F.when(v.isNull(), F.concat(F.lit(f"{name} is "), name)) for name, v in values.items()]
+    if bad := cells.select(F.coalesce(*misfits).alias("misfit")).dropna().first():
+        raise StudyError(f"{path} has a value of the wrong type: {bad.misfit}.")
+    rows = cells.withColumns(values)
+    return (rows if len(present) == len(fields) else _as_one_fetch(rows)).select(fields.names)
+
+
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Parquet, the format for large tables."""
-    return spark.read.schema(schema).parquet(path)
+    rows, found = spark.read.schema(schema).parquet(path), spark.read.parquet(path).columns
+    _check_columns(path, rows.schema, found)
+    return rows if set(rows.columns) <= set(found) else _as_one_fetch(rows)
 
 
 def read_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """One JSON object per line, as in forum dumps. A bad line is an error; see `sources.feed`."""
     fields = StructType.fromDDL(schema)
-    return _with_times(spark.read.json(path, _times_as_text(fields), mode="FAILFAST"), fields)
+    written = spark.read.json(path, _times_as_text(fields), mode="FAILFAST")
+    undated = "fetched_at" in fields.names and written.dropna(subset="fetched_at").isEmpty()
+    rows = _with_times(written, fields)
+    return _as_one_fetch(rows) if undated else rows
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """CSV files that share one header, which may have further columns and any order."""
-    fields = StructType.fromDDL(schema)
+    """CSV files that share one header, which may have further columns and any order.
+
+    A list is written as in JSON, or with semicolons between its entries.
+    """
     options = CSV_DIALECT | {"header": "true", "mode": "FAILFAST", "enforceSchema": "false"}
-    cells = spark.read.options(**options).csv(path)
-    if missing := [name for name in fields.names if name not in cells.columns]:
-        raise StudyError(f"{path} lacks the columns {missing}.")
-    typed = [F.col(field.name).try_cast(field.dataType) for field in _times_as_text(fields)]
-    return _with_times(cells.select(*typed).toDF(*fields.names), fields)
+    return _parse_cells(spark.read.options(**options).csv(path), path, StructType.fromDDL(schema))
 
 
 def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -55,7 +98,8 @@ def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     The declared columns come first, in order; any others are ignored.
     """
     fields = StructType.fromDDL(schema)
-    return _with_times(spark.read.csv(path, _times_as_text(fields), sep="\t", quote=""), fields)
+    as_text = StructType([StructField(name, StringType()) for name in fields.names])
+    return _parse_cells(spark.read.csv(path, as_text, sep="\t", quote=""), path, fields)
 
 
 # By file suffix, in order of preference.

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtape.cluster import use_all_cores
-from moodtape.config import Period, Setting
+from moodtape.config import Period
 from moodtape.errors import StudyError
-from moodtape.schemas import INPUT_TABLES
+from moodtape.schemas import INPUT_TABLES, KEY_COLUMNS
 from moodtape.sources import filesystem
 from moodtape.sources.csv_folder import read_folder
-from moodtape.sources.formats import READERS
+from moodtape.sources.formats import READERS, read_csv
+from moodtape.sources.outputs import with_period_names
 
-# Periods and strategy settings are written by people and become constants in the plans.
-MAX_CONFIG_ROWS = 50_000
+# Periods are spans of the calendar that people have named, and become constants in the plans.
+MAX_PERIODS = 50_000
 
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
@@ -24,14 +25,16 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
 
 
 def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Another job's output. A column that isn't there is an error, not a column of nulls."""
+    """Another job's output, as Parquet or CSV. A column that isn't there is an error."""
     if not filesystem.exists(spark, path):
         raise StudyError(f"There is no table at {path}.")
+    if path.endswith(".csv") or filesystem.any_match(spark, f"{path}/*.csv"):
+        return nan_to_null(read_csv(spark, path, schema))
     rows = spark.read.schema(schema).parquet(path)
     found = rows.columns if rows.isEmpty() else spark.read.parquet(path).columns
     if missing := [name for name in rows.columns if name not in found]:
         raise StudyError(f"The table at {path} lacks the columns {missing}.")
-    return nan_to_null(rows)
+    return nan_to_null(with_period_names(rows))
 
 
 class Inputs:
@@ -40,6 +43,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self._data_dir = data_dir.rstrip("/")
+        self._tables: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         """Where a table lies."""
@@ -49,10 +53,18 @@ class Inputs:
         raise StudyError(f"The table {name} is missing from {self._data_dir}.")
 
     def table(self, name: str) -> DataFrame:
-        """A table with its declared columns, and NaN read as null."""
-        path = self.path(name)
-        read = READERS[path.rsplit(".", 1)[1]]
-        return nan_to_null(read(self.spark, path, INPUT_TABLES[name]))
+        """A table with its declared columns, and NaN read as null. An empty key is an error.
+
+        Parquet's statistics answer that check without a scan.
+        """
+        if name not in self._tables:
+            path, keys = self.path(name), KEY_COLUMNS[name]
+            rows = READERS[path.rsplit(".", 1)[1]](self.spark, path, INPUT_TABLES[name])
+            if bad := rows.where(" OR ".join(f"{key} IS NULL" for key in keys)).first():
+                empty = [key for key in keys if bad[key] is None]
+                raise StudyError(f"{path} has rows without a valid value in {empty}.")
+            self._tables[name] = nan_to_null(rows)
+        return self._tables[name]
 
     def texts(self, name: str) -> DataFrame:
         """Like `table`, for jobs that do costly work on the text before their first shuffle."""
@@ -65,12 +77,10 @@ class Inputs:
     @cached_property
     def periods(self) -> list[Period]:
         """The study periods."""
-        return [Period(**row) for row in self._config_rows("study_periods")]
-
-    @cached_property
-    def settings(self) -> list[Setting]:
-        """The strategy settings."""
-        return [Setting(**row) for row in self._config_rows("strategy_params")]
+        rows = self.table("study_periods").take(MAX_PERIODS + 1)
+        if len(rows) > MAX_PERIODS:
+            raise StudyError(f"There are over {MAX_PERIODS} periods. Split them over several runs.")
+        return [Period(**row.asDict()) for row in rows]
 
     def period(self, name: str) -> Period:
         """The study period of that name."""
@@ -87,19 +97,14 @@ class Inputs:
 
     def _schema_problems(self, name: str) -> list[str]:
         try:
-            path, declared = self.path(name), self.table(name)
+            path = self.path(name)
+            stored = self.spark.read.parquet(path) if path.endswith(".parquet") else self.table(name)
         except StudyError as error:
             return [str(error)]
-        stored = self.spark.read.parquet(path) if path.endswith(".parquet") else declared
-        found = dict(stored.dtypes)
+        declared = [field.split() for field in INPUT_TABLES[name].split(", ")]
+        found = {"fetched_at": "timestamp"} | dict(stored.dtypes)
         return [
             f"{name}.{column} should be {data_type} but is {found.get(column, 'missing')}."
-            for column, data_type in declared.dtypes
+            for column, data_type in declared
             if found.get(column) != data_type
         ]
-
-    def _config_rows(self, name: str) -> list[dict]:
-        rows = self.table(name).take(MAX_CONFIG_ROWS + 1)
-        if len(rows) > MAX_CONFIG_ROWS:
-            raise StudyError(f"{name} has over {MAX_CONFIG_ROWS} rows. Split it over several runs.")
-        return [row.asDict() for row in rows]

@@ -4,6 +4,7 @@ import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodtape.cluster import new_scratch_folder
@@ -16,6 +17,15 @@ LOGGED_ROWS = 10
 
 # The characters that are percent-encoded in the name of a partition folder.
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
+# Stands for an empty value there, and is read back as null.
+_EMPTY_IN_FOLDERS = "__HIVE_DEFAULT_PARTITION__"
+
+
+def with_period_names(rows: DataFrame) -> DataFrame:
+    """Restore the empty period name, which a folder per period can't tell from a missing one."""
+    if "period" not in rows.columns:
+        return rows
+    return rows.withColumn("period", F.coalesce("period", F.lit("")))
 
 
 class Outputs:
@@ -36,33 +46,37 @@ class Outputs:
     def read(self, name: str, schema: StructType | str) -> DataFrame:
         """A stored table, with its columns in the order of `schema`."""
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return self.spark.read.schema(fields).parquet(self.path(name)).select(*fields.names)
+        rows = self.spark.read.schema(fields).parquet(self.path(name))
+        return with_period_names(rows).select(*fields.names)
 
     def store(self, name: str, rows: DataFrame, options: dict | None = None) -> DataFrame:
         """Store a table as it is partitioned now."""
         rows.write.options(**(options or {})).parquet(self.path(name), mode="overwrite")
         return self.read(name, rows.schema)
 
-    def store_by_asset(self, name: str, rows: DataFrame, and_period: bool = False) -> DataFrame:
+    def store_by_asset(
+        self, name: str, rows: DataFrame, and_period: bool = False, dealt: bool = False
+    ) -> DataFrame:
         """Store a table by asset, in date order, and optionally in one folder per period.
 
-        An asset's rows lie together in one sorted file, so a filter on `asset` skips the others; a
-        very large asset is split over several files. A folder for each of millions of assets would
-        mean millions of tiny files, so that layout is left to small studies, which ask for it with
-        the session setting `spark.moodtape.folderPerAsset`.
+        Each file holds a range of assets, so a filter on `asset` skips the others. Rows that are
+        already `dealt` into such ranges are not shuffled again. A folder for each of millions of
+        assets would mean millions of tiny files, so that layout is left to small studies, which ask
+        for it with the session setting `spark.moodtape.folderPerAsset`.
         """
-        self._write_by_asset(rows, self.path(name), ["period"] if and_period else [])
+        self._write_by_asset(rows, self.path(name), ["period"] if and_period else [], dealt)
         return self.read(name, rows.schema)
 
     def replace_period(self, name: str, period: str, rows: DataFrame) -> None:
         """Replace one period of a table stored by asset, leaving the other periods' files alone."""
         folder = _ESCAPED_IN_FOLDERS.sub(lambda match: f"%{ord(match[0]):02X}", period)
-        self._write_by_asset(rows.drop("period"), f"{self.path(name)}/period={folder}", [])
+        path = f"{self.path(name)}/period={folder or _EMPTY_IN_FOLDERS}"
+        self._write_by_asset(rows.drop("period"), path, [], dealt=False)
 
-    def store_csv(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store a table as CSV with a header."""
+    def store_csv(self, name: str, rows: DataFrame, **options: str) -> DataFrame:
+        """Store a table as CSV with a header, and with further options for Spark's writer."""
         path = self.path(name)
-        rows.write.options(**CSV_DIALECT).csv(path, header=True, mode="overwrite")
+        rows.write.options(**CSV_DIALECT, **options).csv(path, header=True, mode="overwrite")
         return self.spark.read.options(**CSV_DIALECT).csv(path, rows.schema, header=True)
 
     def report(self, name: str, rows: DataFrame, headline: str, level: int = logging.INFO) -> None:
@@ -78,9 +92,12 @@ class Outputs:
         """Report what a job had to skip."""
         self.report(name, rows, headline, logging.WARNING)
 
-    def _write_by_asset(self, rows: DataFrame, path: str, folders: list[str]) -> None:
+    def _write_by_asset(self, rows: DataFrame, path: str, folders: list[str], dealt: bool) -> None:
         order = [name for name in (*folders, "asset", "date") if name in rows.columns]
         if self.spark.conf.get(FOLDER_PER_ASSET, "false").lower() == "true":
             folders = [*folders, "asset"]
-        clustered = rows.hint("rebalance", "asset").sortWithinPartitions(*order)
-        clustered.write.partitionBy(*folders).parquet(path, mode="overwrite")
+        if not dealt:
+            # The calendar bounds an asset's days, but its posts may need several files.
+            ranges = [name for name in ("asset", "created_utc") if name in rows.columns]
+            rows = rows.repartitionByRange(*ranges)
+        rows.sortWithinPartitions(*order).write.partitionBy(*folders).parquet(path, "overwrite")

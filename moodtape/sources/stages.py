@@ -25,13 +25,13 @@ class Stages:
         self._origin = origin
         self.row_counts: dict[str, int] = {}
 
-    def run(self, name: str, build: Callable[[], DataFrame], by_period: bool = False) -> DataFrame:
-        """The stored rows of a stage, built first if need be."""
+    def run(self, name: str, build: Callable[[], DataFrame], **layout: bool) -> DataFrame:
+        """The stored rows of a stage, built first if need be; see `Outputs.store_by_asset`."""
         spark, path = self._outputs.spark, f"{self._outputs.path(name)}/_receipt.json"
         receipt = filesystem.read_json(spark, path) if filesystem.exists(spark, path) else {}
         finished = receipt.get("origin") == self._origin
         if not finished:
-            rows = self._outputs.store_by_asset(name, build(), by_period)
+            rows = self._outputs.store_by_asset(name, build(), **layout)
             schema = rows.schema.jsonValue()
             receipt = {"origin": self._origin, "rows": rows.count(), "schema": schema}
             filesystem.publish_json(spark, path, receipt)

@@ -28,7 +28,7 @@ class DailySentimentStore:
         self._series = ["asset"] if periods is None else ["asset", "period"]
         names = ", ".join(f"{name} string" for name in self._series)
         schema = f"{names}, date date, n_posts bigint, units bigint"
-        self.table = VersionedTable(assets.sparkSession, path, schema, month_number("date"))
+        self.table = VersionedTable(assets.sparkSession, path, schema, month_number("date"), add_up)
         self._ledger = MentionLedger(f"{path}/ledger", assets, scorer)
 
     def absorb(self, posts: DataFrame, notes: dict | None = None) -> None:
@@ -37,7 +37,7 @@ class DailySentimentStore:
         if self._periods is not None:
             changes = posts_by_period(changes, self._periods)
         daily = changes.select(*self._series, post_date(), "n_posts", "units")
-        self.table.merge(daily, add_up, notes)
+        self.table.append(daily, notes)
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The stored days, with `n_posts` and `avg_sentiment`."""

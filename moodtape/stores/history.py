@@ -1,7 +1,7 @@
 """The current state of every post and every price bar.
 
 A merge picks by `fetched_at`, never by arrival, so batches may come in any order and more than
-once. Both tables are partitioned by month, and a batch rewrites only the months that it touches.
+once. Both tables are partitioned by month, and a batch is appended without reading them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from moodtape import schemas
 from moodtape.functions.dates import month_number, utc_day
 from moodtape.operators import versions
-from moodtape.operators.joins import BatchKeys
 from moodtape.sources.batches import fetch_spans
 from moodtape.stores.versioned import VersionedTable
 
@@ -20,22 +19,12 @@ class PostStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = f"{schemas.POSTS}, first_fetched_at timestamp"
-        self.table = VersionedTable(spark, path, schema, month_number(utc_day("created_utc")))
+        month = month_number(utc_day("created_utc"))
+        self.table = VersionedTable(spark, path, schema, month, versions.merge_post_history)
 
     def absorb(self, posts: DataFrame, notes: dict | None = None) -> None:
-        """Insert new posts and update known ones, even if a fetch has corrected a post's time.
-
-        Stored posts that the batch doesn't name are copied over as they are.
-        """
-        history = versions.as_post_history(posts)
-        if not self.table.current.folders:
-            self.table.merge(history, versions.merge_post_history, notes)
-            return
-        ids = BatchKeys(posts, "id")
-        history = history.unionByName(ids.named(self.table.read()))
-        months = self.table.partitions_of(history)
-        unnamed = ids.others(self.table.read(months))
-        self.table.replace(months, unnamed.unionByName(versions.merge_post_history(history)), notes)
+        """Insert new posts and update known ones, even if a fetch has corrected a post's time."""
+        self.table.append(versions.as_post_history(posts), notes)
 
     def read(self) -> DataFrame:
         """The stored posts."""
@@ -47,11 +36,12 @@ class BarStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = f"{schemas.PRICE_BARS}, first_close double, first_fetched_at timestamp"
-        self.table = VersionedTable(spark, path, schema, month_number("date"))
+        month = month_number("date")
+        self.table = VersionedTable(spark, path, schema, month, versions.merge_bar_history)
 
     def absorb(self, bars: DataFrame, notes: dict | None = None) -> None:
         """Insert new bars and update revised ones."""
-        self.table.merge(versions.as_bar_history(bars), versions.merge_bar_history, notes)
+        self.table.append(versions.as_bar_history(bars), notes)
 
     def read(self) -> DataFrame:
         """The stored bars; `restated` marks a close that differs from the first one published."""

@@ -6,14 +6,17 @@ from pyspark.sql import functions as F
 from moodtape.cluster import use_all_cores
 from moodtape.functions.valence import score_units
 from moodtape.operators.joins import BatchKeys
-from moodtape.operators.routing import match_assets, of_one_fetch
+from moodtape.operators.routing import Router, of_one_fetch
 from moodtape.operators.scoring import Scorer
+from moodtape.sources import filesystem
 from moodtape.stores.versioned import read_folders
 
 _SCHEMA = (
     "id string, asset string, created_utc timestamp, units bigint, fetched_at timestamp, "
     "n_posts bigint"
 )
+# Entries are rolled up in spans whose lengths are powers of this.
+_FAN_IN = 4
 
 
 class MentionLedger:
@@ -29,7 +32,7 @@ class MentionLedger:
 
     def __init__(self, path: str, assets: DataFrame, scorer: Scorer) -> None:
         self._path = path
-        self._assets = assets
+        self._router = Router(assets)
         self._scorer = scorer
         self._spark = assets.sparkSession
 
@@ -56,16 +59,31 @@ class MentionLedger:
         return self._write(arrived, entry)
 
     def _scored(self, posts: DataFrame) -> DataFrame:
-        scored = self._scorer.score_matches(match_assets(use_all_cores(posts), self._assets))
+        scored = self._scorer.score_matches(self._router.match(use_all_cores(posts)))
         units, one = score_units(F.col("sentiment")), F.lit(1).cast("long")
         return scored.select(
             "id", "asset", "created_utc", units.alias("units"), "fetched_at", one.alias("n_posts")
         )
 
     def _recorded(self, posts: DataFrame, entry: int) -> DataFrame:
-        """Earlier rows about the same posts."""
-        earlier = read_folders(self._spark, _SCHEMA, [self._folder(n) for n in range(1, entry)])
-        return BatchKeys(posts, "id").named(earlier)
+        """Earlier rows about the same posts, from a logarithmic number of spans."""
+        folders, last, length = [], entry - 1, 1
+        while last:
+            while last % (length * _FAN_IN) == 0:
+                length *= _FAN_IN
+            folders.append(self._span(last, length))
+            last -= length
+        return BatchKeys(posts, "id").named(read_folders(self._spark, _SCHEMA, folders))
+
+    def _span(self, last: int, length: int) -> str:
+        """The folder with that many entries up to `last`, in order of id. It is made on demand."""
+        if length == 1:
+            return self._folder(last)
+        folder, step = f"{self._folder(last)}-last-{length}", length // _FAN_IN
+        if not filesystem.exists(self._spark, f"{folder}/_SUCCESS"):
+            parts = [self._span(last - number * step, step) for number in range(_FAN_IN)]
+            read_folders(self._spark, _SCHEMA, parts).sort("id").write.parquet(folder, "overwrite")
+        return folder
 
     def _write(self, changes: DataFrame, entry: int) -> DataFrame:
         changes.write.parquet(self._folder(entry), mode="overwrite")
@@ -76,7 +94,7 @@ class MentionLedger:
 
 
 def add_up(changes: DataFrame) -> DataFrame:
-    """Total `n_posts` and `units` by the other columns. A group left without posts vanishes."""
+    """Total `n_posts` and `units` by the other columns. A group that cancels out vanishes."""
     keys = changes.drop("n_posts", "units").columns
     totals = changes.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in ("n_posts", "units")])
-    return totals.where(F.col("n_posts") > 0)
+    return totals.where("n_posts != 0 OR units != 0")

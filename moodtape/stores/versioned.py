@@ -9,18 +9,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from moodtape.sources import filesystem
 from moodtape.sources.literals import small_table
 
+# A partition with this many folders has its newest ones folded together by the next append.
+MAX_FOLDERS = 8
+
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One finished state: the folder that holds each partition, and the writer's own notes."""
+    """One finished state: each partition's folders, oldest first, and the writer's own notes."""
 
     version: int = 0
-    folders: dict[str, str] = field(default_factory=dict)
+    folders: dict[str, list[str]] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
     def changed_since(self, earlier: "Snapshot") -> set[str]:
-        """The partitions that were added, rewritten or emptied after `earlier`."""
-        return {label for label, _ in self.folders.items() ^ earlier.folders.items()}
+        """The partitions that were added, changed or emptied after `earlier`."""
+        labels = self.folders.keys() | earlier.folders.keys()
+        return {label for label in labels if self.folders.get(label) != earlier.folders.get(label)}
 
 
 def read_folders(spark: SparkSession, schema: str, folders: Collection[str]) -> DataFrame:
@@ -31,21 +35,30 @@ def read_folders(spark: SparkSession, schema: str, folders: Collection[str]) ->
 
 
 class VersionedTable:
-    """A table whose changes rewrite only the partitions they touch, for one writer at a time.
+    """A table that takes appended changes or whole partitions, from one writer at a time.
 
-    New partition contents go to a new folder. A small manifest, published last, then names the
-    current folder of every partition. So a stop leaves the last finished state readable, and notes
-    such as 'batch 7 is in' are committed together with the rows. Nothing is ever deleted.
+    New rows go to a new folder. A small manifest, published last, then names the current folders
+    of every partition. So a stop leaves the last finished state readable, and notes such as 'batch
+    7 is in' are committed together with the rows. Nothing is ever deleted.
 
     `partition` gives each row's partition. It must be a non-null integer with few values, such as
-    the month.
+    the month. A table that is appended to needs `fold`, which reduces rows to one per key and may
+    be applied to any part of them first.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition: Column,
+        fold: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
         self.path = path
         self._spark = spark
         self._schema = schema
         self._partition = partition
+        self._fold = fold
         names = filesystem.list_names(spark, f"{path}/manifests")
         versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         self.current = self.snapshot(max(versions, default=0))
@@ -62,17 +75,39 @@ class VersionedTable:
 
     def read_at(self, snapshot: Snapshot, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as they were in a snapshot."""
-        folders = [
-            f"{self.path}/{folder}"
-            for label, folder in snapshot.folders.items()
-            if partitions is None or label in partitions
-        ]
-        return read_folders(self._spark, self._schema, folders)
+        labels = snapshot.folders if partitions is None else partitions
+        folders = [folder for label in labels for folder in snapshot.folders.get(label, [])]
+        commits = {folder.rsplit("/", 1)[0] for folder in folders}
+        rows = self._read(folders)
+        return self._fold(rows) if self._fold and len(commits) > 1 else rows
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which `rows` belong."""
         return {str(label) for (label,) in rows.select(self._partition).distinct().collect()}
 
+    def append(self, changes: DataFrame, notes: dict | None = None) -> None:
+        """Commit changes beside the stored rows, so that a batch costs what it holds.
+
+        A full partition's newest folders are folded in, back to one that is larger than they are
+        together. A row is thus rewritten rarely, and a read opens a bounded number of folders.
+        """
+        kept, folded = dict(self.current.folders), []
+        for label, folders in self.current.folders.items():
+            if len(folders) >= MAX_FOLDERS:
+                sizes = [filesystem.size(self._spark, f"{self.path}/{name}") for name in folders]
+                cut = len(folders) - 2
+                while cut > 0 and sizes[cut - 1] <= sum(sizes[cut:]):
+                    cut -= 1
+                kept[label], folded = folders[:cut], folded + folders[cut:]
+        rows = self._read(folded).unionByName(changes) if folded else changes
+        for label, folder in self._write(self._fold(rows)).items():
+            kept[label] = [*kept.get(label, []), folder]
+        self._commit(kept, notes)
+
+    def compact(self) -> None:
+        """Fold all appended rows, so that reads need no shuffle until the next append."""
+        self.replace(set(self.current.folders), self.read())
+
     def merge(
         self,
         changes: DataFrame,
@@ -91,16 +126,13 @@ class VersionedTable:
         self, partitions: Collection[str], rows: DataFrame, notes: dict | None = None
     ) -> None:
         """Commit `rows` as the whole new content of `partitions`."""
-        version = self.current.version + 1
         folders = {k: v for k, v in self.current.folders.items() if k not in partitions}
         if partitions:
-            written = self._write(rows, f"data/{version:08d}-{uuid.uuid4().hex[:8]}")
+            written = self._write(rows)
             if strays := written.keys() - set(partitions):
                 raise ValueError(f"Rows fall outside the replaced partitions: {sorted(strays)}")
-            folders |= written
-        snapshot = Snapshot(version, folders, self.current.notes | (notes or {}))
-        filesystem.publish_json(self._spark, self._manifest(version), asdict(snapshot))
-        self.current = snapshot
+            folders |= {label: [folder] for label, folder in written.items()}
+        self._commit(folders, notes)
 
     def refresh_from(
         self, sources: dict[str, "VersionedTable"], build: Callable[[set[str]], DataFrame]
@@ -122,10 +154,20 @@ class VersionedTable:
             for commit in filesystem.list_names(self._spark, f"{self.path}/data")
             for name in self._partition_names(f"data/{commit}")
         ]
-        used = set(self.current.folders.values())
+        used = {folder for folders in self.current.folders.values() for folder in folders}
         return [f"{self.path}/{folder}" for folder in stored if folder not in used]
 
-    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
+    def _read(self, folders: Collection[str]) -> DataFrame:
+        return read_folders(self._spark, self._schema, [f"{self.path}/{name}" for name in folders])
+
+    def _commit(self, folders: dict[str, list[str]], notes: dict | None) -> None:
+        filled = {label: names for label, names in folders.items() if names}
+        snapshot = Snapshot(self.current.version + 1, filled, self.current.notes | (notes or {}))
+        filesystem.publish_json(self._spark, self._manifest(snapshot.version), asdict(snapshot))
+        self.current = snapshot
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        folder = f"data/{self.current.version + 1:08d}-{uuid.uuid4().hex[:8]}"
         labelled = rows.withColumn("part", self._partition)
         labelled.write.partitionBy("part").parquet(f"{self.path}/{folder}")
         names = self._partition_names(folder)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from moodtape.config import ALERT_THRESHOLD
 from moodtape.functions.dates import month_number
 from moodtape.operators.joins import BatchKeys
-from moodtape.operators.prices import asset_prices, ticker_drawdowns
+from moodtape.operators.prices import asset_prices, current_bars, extend_drawdowns, ticker_drawdowns
 from moodtape.plans.shared import scorer
 from moodtape.sources.inputs import Inputs
 from moodtape.sources.outputs import Outputs
@@ -21,7 +21,7 @@ _PAIRED_DAYS = (
 )
 _DRAWDOWNS = (
     "ticker string, n_days bigint, last_date date, last_close double, total_return double, "
-    "drawdown double, max_drawdown double"
+    "drawdown double, max_drawdown double, first_close double, peak_close double"
 )
 
 
@@ -81,8 +81,8 @@ def stream_price_drawdown(
 ) -> DataFrame:
     """Keep each ticker's buy-and-hold return and drawdown current as bars stream in.
 
-    A revised bar can move a peak anywhere in the past, so the tickers in a batch are worked out
-    again from their stored closes. The other tickers keep their rows.
+    New days just carry a ticker's row on. A late or revised bar can move a peak anywhere in the
+    past, so only such tickers are worked out again from their stored closes.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     history = BarStore(spark, outputs.path("price_bars"))
@@ -90,9 +90,12 @@ def stream_price_drawdown(
 
     def handle(_: int, bars: DataFrame) -> None:
         history.absorb(bars)
-        tickers = BatchKeys(bars, "ticker")
-        renewed = ticker_drawdowns(tickers.named(history.table.read()))
-        drawdowns.replace({"0"}, tickers.others(drawdowns.read()).unionByName(renewed))
+        before = drawdowns.read()
+        earliest = bars.groupBy("ticker").agg(F.min("date").alias("date"))
+        revised = BatchKeys(earliest.join(before, "ticker").where("date <= last_date"), "ticker")
+        renewed = ticker_drawdowns(revised.named(history.table.read()))
+        carried = extend_drawdowns(revised.others(before), revised.others(current_bars(bars)))
+        drawdowns.replace({"0"}, carried.unionByName(renewed))
 
     run_stream(source, inputs, outputs, ["price_bars"], handle)
-    return drawdowns.read()
+    return drawdowns.read().drop("first_close", "peak_close")

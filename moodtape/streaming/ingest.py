@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from moodtape.cluster import cached, use_all_cores
 from moodtape.functions.dates import month_number, utc_day
-from moodtape.operators.routing import match_assets
+from moodtape.operators.routing import Router
 from moodtape.plans.shared import scorer
 from moodtape.sources import feed, filesystem
 from moodtape.sources.inputs import Inputs
@@ -97,12 +97,11 @@ def stream_scored_posts(
     apart, and completes a batch that was cut short.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    assets, score, path = inputs.table("assets"), scorer(inputs), outputs.path("scored_versions")
-    version = ["asset", "id", "fetched_at"]
+    router, score = Router(inputs.table("assets")), scorer(inputs)
+    path, version = outputs.path("scored_versions"), ["asset", "id", "fetched_at"]
 
     def handle(_: int, posts: DataFrame) -> None:
-        matched = match_assets(use_all_cores(posts), assets).dropna(subset="asset")
-        scored = score.score_matches(matched)
+        scored = score.score_matches(router.match(use_all_cores(posts), "inner"))
         versions = scored.select(*version, "subreddit", "created_utc", "sentiment").distinct()
         new = versions.join(_logged_around(posts, path), version, "left_anti")
         new.withColumn("fetch_month", _fetch_month()).write.parquet(path, "append", "fetch_month")

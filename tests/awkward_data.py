@@ -190,6 +190,7 @@ CSV_FILES = [
         for asset in ("Bbb", "C_C", "DDD", "EEE", "FFF", "GGG", "")
     ],
     ("daily_sentiment_BBB_full.csv", ""),
+    ("daily_sentiment_AAA_q_1.csv", "date,avg_sentiment\n2024-08-01,0.5\nx,1\n2024-08-01,\n"),
     ("daily_sentiment_full.csv", "date,avg_sentiment\n2024-08-01,0.25\n"),
 ]
 

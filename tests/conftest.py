@@ -29,16 +29,22 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+def _study(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A study of thirty assets."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _study("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     """A study of three assets."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _study("sf0.001")
 
 
 @pytest.fixture(scope="session")

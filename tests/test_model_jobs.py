@@ -115,7 +115,8 @@ def test_backtest_and_its_metrics(spark, data_dir, tmp_path):
     assert_fits_its_own_days(first, ["asset"])
     assert found.groupby(DAY).proba.nunique().max() == 1
 
-    settings, expected = {s.param_id: s for s in Inputs(spark, data_dir).settings}, []
+    configured = Inputs(spark, data_dir).table("strategy_params").collect()
+    settings, expected = {setting.param_id: setting for setting in configured}, []
     assert len(found) == len(first) * len(settings)
     for (asset, param_id), curve in found.groupby(["asset", "param_id"]):
         assert_follows_the_rules(curve, settings[param_id])
@@ -133,7 +134,7 @@ def test_backtest_and_its_metrics(spark, data_dir, tmp_path):
 
 def test_model_sweep_is_at_least_as_good_as_each_default_mode(spark, sample_dir):
     swept = frame_of(backtests.model_grid_sweep(spark, sample_dir), "asset")
-    modes = pd.DataFrame(Inputs(spark, sample_dir).settings).query("param_id <= 4")
+    modes = frame_of(Inputs(spark, sample_dir).table("strategy_params")).query("param_id <= 4")
     metrics = frame_of(backtests.backtest_metrics(spark, sample_dir), "asset").merge(modes)
     both = metrics.merge(swept, on=["asset", "use_alerts", "enable_short"])
     assert len(both) == len(swept) > 0

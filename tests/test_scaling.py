@@ -2,7 +2,9 @@
 
 import random
 import re
+import shutil
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import Window
@@ -10,7 +12,19 @@ from pyspark.sql import functions as F
 
 from moodtape import schemas
 from moodtape.catalog import JOBS
-from moodtape.operators import components, joins, keyword_index, ranking, routing, versions
+from moodtape.operators import (
+    attention,
+    components,
+    joins,
+    keyword_index,
+    periods,
+    ranking,
+    routing,
+    strategy,
+    versions,
+)
+from moodtape.operators.word_table import WordTable
+from moodtape.sources.inputs import Inputs
 from tests.support import assert_same_rows, by_sql, frame_of, session_settings, write_study
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -30,9 +44,10 @@ def test_jobs_give_the_same_rows_when_nothing_can_be_broadcast(spark, awkward_di
         assert_same_rows(JOBS[name](spark, awkward_dir), by_sql(name, awkward_dir))
 
 
-@pytest.mark.parametrize("settings, max_probes", [({}, 1000), (NO_BROADCAST, 1000), ({}, 9)])
-def test_crowded_subreddits_are_routed_exactly(spark, monkeypatch, settings, max_probes):
-    monkeypatch.setattr(keyword_index, "MAX_PROBES", max_probes)
+@pytest.mark.parametrize("settings, max_inline", [({}, 1000), (NO_BROADCAST, 1000), ({}, 0)])
+def test_crowded_subreddits_are_routed_exactly(spark, monkeypatch, settings, max_inline):
+    monkeypatch.setattr(keyword_index, "CROWDED_FROM", 100)
+    monkeypatch.setattr(keyword_index, "WordTable", partial(WordTable, max_inline=max_inline))
     rng = random.Random(6)
 
     def letters(*lengths: int) -> str:
@@ -56,9 +71,10 @@ def test_crowded_subreddits_are_routed_exactly(spark, monkeypatch, settings, max
     ]
     table = spark.createDataFrame(assets, schemas.ASSETS)
     texts = spark.createDataFrame(posts, ["id", "title", "selftext", "subreddit"])
-    assert keyword_index.index_crowded(routing.followers(table)).subreddits == ["hub"]
+    index = keyword_index.index_crowded(routing.followers(table))
+    assert_same_rows(index.probes.select("subreddit").distinct(), [("hub",)])
     with session_settings(spark, settings):
-        matched = routing.match_assets(texts, table).select("id", "asset")
+        matched = routing.Router(table).match(texts).select("id", "asset")
         assert_same_rows(matched.dropna(), expected)
         assert matched.select("id").distinct().count() == len(posts)
 
@@ -122,8 +138,9 @@ def test_collector_limits_bind_in_the_right_order(spark, awkward_dir):
     expected = ranked.query("recency_rank <= 4")
     assert len(expected) < len(routed) < by_sql("route_posts", awkward_dir).num_rows
     assert_same_rows(JOBS["cap_matches"](spark, awkward_dir, 150, 4), expected.to_numpy())
-    for name, column in (("stage_counts", "n_capped"), ("capped_sentiment", "n_posts")):
-        assert JOBS[name](spark, awkward_dir, 150, 4).agg(F.sum(column)).first()[0] == len(expected)
+    for name in ("stage_counts", "capped_sentiment"):
+        counts = JOBS[name](spark, awkward_dir, 150, 4)
+        assert counts.agg(F.sum("n_capped")).first()[0] == len(expected)
 
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
@@ -157,7 +174,86 @@ def test_work_on_aligned_series_adds_no_shuffle(spark, sample_dir, capsys, name)
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", whole)
 
 
-NEED_SENTIMENT = ("backtest_daily", "backtest_metrics", "folder_backtest")
+def test_text_is_pruned_at_the_scan_and_exchanged_by_id_once(spark, sample_dir, capsys):
+    inputs = Inputs(spark, sample_dir)
+    wanted = periods.in_any_period(inputs.periods)
+    routing.mentions(inputs.table("posts"), inputs.table("assets"), wanted=wanted).explain("formatted")
+    plan = capsys.readouterr().out
+    (pushed,) = re.findall(r"PushedFilters: (.*)\nReadSchema: .*selftext", plan)
+    assert "GreaterThanOrEqual(created_utc" in pushed and "LessThanOrEqual(created_utc" in pushed
+    assert plan.count("hashpartitioning") == 1
+
+
+def test_features_take_three_exchanges_without_broadcasting_a_fact_table(spark, sample_dir, capsys):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1KB"}):
+        plan = plan_of(spark, capsys, "daily_features", sample_dir)
+    assert "SortMergeJoin" in plan and plan.count("hashpartitioning") == 3
+
+
+@pytest.fixture(scope="module")
+def wordy_dir(spark, tiny_dir, tmp_path_factory) -> str:
+    """The tiny study, with 150,000 more words that no post uses in its word tables."""
+    folder = tmp_path_factory.mktemp("wordy")
+    for name in ("posts", "word_lists"):
+        shutil.copy(f"{tiny_dir}/{name}.parquet", folder)
+    for name, value in (("lexicon", 1.0), ("lemmas", "unused")):
+        unused = spark.range(150_000).select(F.concat(F.lit("unused#"), "id"), F.lit(value))
+        words = spark.read.parquet(f"{tiny_dir}/{name}.parquet").union(unused)
+        words.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "score_posts",
+        "score_raw_text",
+        "preprocess_text",
+        "preprocessing_effect",
+        "lemmatize_in_context",
+    ],
+)
+def test_huge_word_tables_change_no_row_and_multiply_no_scan(spark, tiny_dir, wordy_dir, capsys, name):
+    result = JOBS[name](spark, wordy_dir)
+    result.explain("formatted")
+    assert "posts.parquet" not in capsys.readouterr().out
+    assert_same_rows(result, JOBS[name](spark, tiny_dir))
+
+
+def test_every_crowded_subreddit_is_indexed(spark):
+    followers = spark.range(1500 * keyword_index.CROWDED_FROM).selectExpr(
+        "string(id % 1500) AS subreddit", "array(string(id % 7)) AS keywords"
+    )
+    assert keyword_index.index_crowded(followers).probes.count() == 1500 * 7
+
+
+def test_sixty_thousand_settings_are_traced(spark):
+    settings = spark.range(60_000).selectExpr(
+        "id", "-0.3D", "id / 60000", "false", "false AS no_short", "-0.7D"
+    ).toDF(*[field.split()[0] for field in schemas.STRATEGY_PARAMS.split(", ")])
+    signals = spark.range(3).selectExpr(
+        "'A' asset", "date_from_unix_date(id) date", "1D ret", "0D avg_sentiment", "0.25D proba"
+    )
+    traced = strategy.trace(signals.withColumn("anomaly", F.lit(1)), settings)
+    expected = [(1.0, 135_000), (2.0, 15_000), (4.0, 15_000), (8.0, 15_000)]
+    assert_same_rows(traced.groupBy("cum_strategy").count(), expected)
+
+
+def test_the_pooled_forest_does_not_depend_on_the_cluster(spark, tiny_dir):
+    usual = JOBS["pooled_holdout_forecast"](spark, tiny_dir).toArrow()
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "19"}):
+        assert_same_rows(JOBS["pooled_holdout_forecast"](spark, tiny_dir), usual)
+
+
+def test_the_pairs_of_one_large_set_are_made_by_many_tasks(spark, capsys):
+    sets = spark.range(1).selectExpr("sequence(1, 2000) AS assets", "1 AS n_posts")
+    pairs = attention.shared_posts(sets)
+    pairs.explain()
+    assert re.search("Generate explode.*hashpartitioning.assets", capsys.readouterr().out, re.DOTALL)
+    assert pairs.count() == 2000 * 1999 // 2
+
+
+NEED_SENTIMENT = ("backtest_daily", "backtest_metrics", "dashboard_report", "folder_backtest")
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in NEED_SENTIMENT])

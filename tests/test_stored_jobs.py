@@ -8,10 +8,12 @@ from pathlib import Path
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from moodtape import schemas
 from moodtape.config import Setting
 from moodtape.errors import StudyError
+from moodtape.plans import shared
 from moodtape.plans.analysis.jobs import correlation_report
 from moodtape.plans.collection.jobs import upsert_posts
 from moodtape.plans.modelling.study import posts_to_backtest
@@ -21,7 +23,9 @@ from moodtape.plans.text.jobs import score_posts
 from moodtape.sources.batches import fetch_spans
 from moodtape.sources.inputs import Inputs
 from moodtape.sources.outputs import FOLDER_PER_ASSET
+from moodtape.stores.daily_sentiment import DailySentimentStore
 from moodtape.stores.history import BarStore, PostStore
+from moodtape.stores.versioned import MAX_FOLDERS
 from tests import awkward_data
 from tests.support import (
     Stopped,
@@ -75,6 +79,13 @@ def test_merged_series_are_stored_by_asset_in_date_order(spark, awkward_dir, tmp
     assert all(file.set_index(["asset", "date"]).index.is_monotonic_increasing for file in files)
 
 
+def test_files_hold_ordered_ranges_of_assets(spark, sample_dir, tmp_path):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        jobs.merge_periods(spark, sample_dir, str(tmp_path))
+    files = [pq.read_table(path).to_pandas() for path in sorted(data_files(tmp_path))]
+    assert len(files) > 1 and pd.concat(files).asset.is_monotonic_increasing
+
+
 def test_merge_writes_nothing_when_no_listed_period_has_data(spark, tmp_path):
     archive = [("A", "unmerged", date(2025, 3, 1), 0.5)]
     data_dir = write_study(tmp_path, study_periods=awkward_data.PERIODS, sentiment_archive=archive)
@@ -157,7 +168,7 @@ def test_batches_may_come_in_any_order_and_twice(
 
 
 @pytest.mark.parametrize("job, store_type, name, table", UPSERTS)
-def test_a_batch_rewrites_only_the_months_that_it_touches(
+def test_a_batch_changes_only_the_months_that_it_touches(
     spark, tiny_dir, tmp_path, job, store_type, name, table
 ):
     job(spark, tiny_dir, str(tmp_path))
@@ -169,6 +180,29 @@ def test_a_batch_rewrites_only_the_months_that_it_touches(
     assert set(store.table.unused_folders()) == everything - in_use
 
 
+def test_thirty_small_batches_cost_about_what_they_hold(spark, sample_dir, tmp_path):
+    posts, store = Inputs(spark, sample_dir).table("posts"), PostStore(spark, str(tmp_path))
+    batch = F.pmod(F.xxhash64("id", "fetched_at"), F.lit(300))
+    store.absorb(posts.where(batch >= 30))
+    loaded = data_files(tmp_path)
+    for number in range(30):
+        store.absorb(posts.where(batch == number))
+        assert max(map(len, store.table.current.folders.values())) <= MAX_FOLDERS
+    written = sum(pq.read_metadata(path).num_rows for path in data_files(tmp_path) - loaded)
+    assert written <= 3 * posts.where(batch < 30).count()
+    store.table.compact()
+    assert_same_rows(store.read(), by_sql("upsert_posts", sample_dir))
+
+
+def test_the_ledger_rolls_up_its_entries_and_still_sees_every_edit(spark, awkward_dir, tmp_path):
+    inputs = Inputs(spark, awkward_dir)
+    store = DailySentimentStore(str(tmp_path), inputs.table("assets"), shared.scorer(inputs))
+    for number in range(6):
+        store.absorb(inputs.table("posts").where(f"pmod(hash(id, fetched_at), 6) = {number}"))
+    assert (tmp_path / "ledger" / "00000004-last-4").is_dir()
+    assert_same_rows(store.read(), by_sql("stream_daily_sentiment", awkward_dir))
+
+
 def test_the_study_resumes_and_distrusts_a_stage_without_receipt(spark, awkward_dir, tmp_path):
     with stop_before_publishing("features/"), pytest.raises(Stopped):
         posts_to_backtest(spark, awkward_dir, str(tmp_path))
