@@ -30,6 +30,7 @@ _PACKETS = "bucket long, chunk long, is_block boolean, prints binary"
 _ANSWERS = "bucket long, chunk long, prints binary"
 _PROBE = np.dtype("<u4")
 _EXTENSION = np.dtype("V16")
+_REPEAT = np.dtype("<u8")
 _HALF = np.uint64(32)
 
 
@@ -74,24 +75,33 @@ def _packets(chunk: pa.Table, buckets: np.ndarray, prints: np.ndarray, is_block:
 
 
 def _answers(packets: pa.Table, prints: np.ndarray, senders: np.ndarray) -> pa.Table:
-    """Return the fingerprints that came more than once to the chunks that sent them."""
-    found = _repeated(prints)
-    senders, counts = np.unique(senders[found], return_counts=True)
+    """Return some fingerprints to the chunks that sent them."""
+    senders, counts = np.unique(senders, return_counts=True)
     addresses = packets.select(["bucket", "chunk"]).take(senders)
-    return addresses.append_column("prints", _pack(prints[found], counts))
+    return addresses.append_column("prints", _pack(prints, counts))
+
+
+def _answered(answers: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of each fingerprint in some answers, and the fingerprints."""
+    prints, senders = _unpack(answers, kind)
+    return answers["bucket"].to_numpy().astype(np.uint64)[senders], prints
 
 
 def _find_anchors(packets: pa.Table) -> pa.Table:
     index, _ = _unpack(packets.filter(packets["is_block"]), _PROBE)
     probes = packets.filter(pc.invert(packets["is_block"]))
     prints, senders = _unpack(probes, _PROBE)
+    hits = np.flatnonzero(_among(prints, index))
     # Every block is hit by its own probe, so it takes two hits to make an anchor.
-    hits = _among(prints, index)
-    return _answers(probes, prints[hits], senders[hits])
+    anchors = hits[_repeated(prints[hits])]
+    return _answers(probes, prints[anchors], senders[anchors])
 
 
 def _find_repeats(packets: pa.Table) -> pa.Table:
-    return _answers(packets, *_unpack(packets, _EXTENSION))
+    """Half of a repeat's fingerprint is enough for the chunk to tell it from its other windows."""
+    prints, senders = _unpack(packets, _EXTENSION)
+    repeats = _repeated(prints)
+    return _answers(packets, prints.view(_REPEAT)[1::2][repeats], senders[repeats])
 
 
 class _Chunk:
@@ -128,8 +138,7 @@ class _Chunk:
 
     def extend(self, anchors: pa.Table) -> pa.Table:
         """Packets with every full window that contains an occurrence of an anchor."""
-        prints, senders = _unpack(anchors, _PROBE)
-        buckets = anchors["bucket"].to_numpy().astype(np.uint64)[senders]
+        buckets, prints = _answered(anchors, _PROBE)
         starts, keys = self._probes()
         hits = starts[_among(keys, (buckets << _HALF) | prints)]
         leftmost = np.maximum(hits + self.block - self.window, 0)
@@ -143,8 +152,9 @@ class _Chunk:
         """The documents without the words that a repeated window covers."""
         codes, vocabulary, bounds = self.words
         starts = np.flatnonzero(self.remaining >= self.window)
-        windows = self._full_windows(starts).view(_EXTENSION).ravel()
-        starts = starts[_among(windows, _unpack(repeats, _EXTENSION)[0])]
+        first, second = self._full_windows(starts).T
+        keys = batches.combine(first % self.n_buckets, second)
+        starts = starts[_among(keys, batches.combine(*_answered(repeats, _REPEAT)))]
         removed = batches.covered(starts, starts + self.window, len(codes))
         kept_bounds = batches.bounds_of(~removed)[bounds]
         kept = vocabulary.cast(pa.binary()).view(pa.string()).take(codes[~removed])
