@@ -182,7 +182,8 @@ class Tokenizer:
     """Column functions for one vocabulary, which is broadcast once.
 
     There are no special tokens: their spellings are ordinary text. A null or empty text has no
-    ids, and null or empty ids decode to no bytes. Rows don't affect each other.
+    ids, and null or empty ids decode to no bytes. Rows don't affect each other. What counts as a
+    letter or a number follows the Unicode version of the installed `regex` package.
     """
 
     def __init__(self, spark: SparkSession, rank_file: str | None = None) -> None:

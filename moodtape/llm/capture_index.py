@@ -94,7 +94,10 @@ class CaptureIndex:
         def search_directory(wanted: pa.Array) -> pa.Array:
             firsts, lasts = shared.value["first"], shared.value["last"]
             starts = [prefix[:_DIRECTORY_KEY_BYTES] for prefix in wanted.to_pylist()]
-            found = [range(bisect_left(lasts, s), bisect_right(firsts, s + b"\xff")) for s in starts]
+            found = [
+                range(bisect_left(lasts, start), bisect_right(firsts, start + b"\xff"))
+                for start in starts
+            ]
             return pa.array(map(list, found), pa.list_(pa.int32()))
 
         def search_blocks(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -150,7 +150,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     base = [rule.kind for rule in BASE_RULES]
-    return find_secrets(_documents(spark, data_dir)).select(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return find_secrets(docs).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base],
         F.sha2(_listed(of_kinds(*base)), 256).alias("base_sha256"),

@@ -32,7 +32,7 @@ SURE_SHARE_OF_SKETCHES = 0.4
 
 
 class _Search:
-    """One search. A text is known by its digest, and in the large shuffles by the shorter `node`."""
+    """One search. A text is known by its digest, and in large shuffles by the shorter `node`."""
 
     def __init__(self, docs: DataFrame, method: OrderMinHash, store: scratch.Store) -> None:
         self._method, self._store = method, store
@@ -102,7 +102,7 @@ class _Search:
     def _contestants(
         self, entries: DataFrame, contested: DataFrame, members: DataFrame, quota: int
     ) -> DataFrame:
-        """The texts in contested `buckets`, with those that they `lead` as one of `quota` pivots."""
+        """The texts in contested `buckets`, and those they `lead` as one of `quota` pivots."""
         sizes = contested.select("bucket", "size")
         entries = salted_join(entries, contested, "bucket", sizes=sizes, salt_by="digest")
         draw = F.pmod(F.xxhash64("digest"), F.lit(1 << 32)) / (1 << 32)
@@ -167,10 +167,11 @@ def _shared_classes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
         texts = search.texts.select("digest", "first_id", "n_rows")
         rooted = texts.join(search.roots(), "digest", "left")
         rooted = store(rooted.withColumn("root", F.coalesce("root", "digest")))
+        order = F.struct(F.isnull("first_id").alias("no_id"), "first_id", "digest")
         classes = rooted.groupBy("root").agg(
             F.count("*").alias("n_texts"),
             F.sum("n_rows").alias("class_size"),
-            F.min(F.struct(F.isnull("first_id").alias("no_id"), "first_id", "digest")).alias("head"),
+            F.min(order).alias("head"),
         )
         classes = store(classes.where("class_size > 1"))
         sizes = classes.select("root", "n_texts")
@@ -203,7 +204,7 @@ def find_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> Data
 
 
 def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
-    """Keep exactly one row of each class of `find_classes`, the first, with its columns unchanged."""
+    """Keep just the first row of each class of `find_classes`, with its columns unchanged."""
     keys = ["digest", "id_hash"]
     id_hash = F.xxhash64("doc_id").alias("id_hash")
     others = find_classes(docs, method).where(~F.col("is_first")).select("digest", id_hash)

@@ -103,7 +103,7 @@ class OrderMinHash:
         return pa.StructArray.from_arrays(columns, ["n_words", "parity", "buckets"])
 
     def profile(self, text: Column | str) -> Column:
-        """A struct of `n_words`, the `parity` bitmap of the words, and the sketches as `buckets`."""
+        """A struct of `n_words`, the words' `parity` bitmap, and the sketches as `buckets`."""
 
         @F.arrow_udf("n_words long, parity array<long>, buckets array<long>")
         def sketch(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -67,7 +67,9 @@ def assign_shards(
         raise ValueError("Give either a positive number of shards or a positive capacity.")
 
     def pack(histogram: Histogram) -> list[Placement]:
-        return pack_evenly(histogram, n_shards) if n_shards else pack_by_capacity(histogram, capacity)
+        if n_shards:
+            return pack_evenly(histogram, n_shards)
+        return pack_by_capacity(histogram, capacity)
 
     text = F.coalesce("text", F.lit(""))
     manifest = docs.select(
@@ -90,6 +92,7 @@ def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
     keys = ["digest", "id_hash"]
     id_hash = F.xxhash64("doc_id").alias("id_hash")
     texts = docs.select(text_digest().alias("digest"), id_hash, "text").dropDuplicates(keys)
-    rows = assignment.select("*", id_hash).join(texts, keys).select("shard", "doc_id", "slot", "text")
+    rows = assignment.select("*", id_hash).join(texts, keys)
+    rows = rows.select("shard", "doc_id", "slot", "text")
     ordered = rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)

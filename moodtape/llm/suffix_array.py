@@ -76,7 +76,8 @@ class SuffixArray:
             wanted, before = codes[suffixes + depth], high - low
             _, one, alike = np.unique(low * (len(self._order) + 1) + wanted, True, True)
             starts = self._bisect(low[one], high[one], depth, wanted[one])
-            low, high = starts[alike], self._bisect(starts, high[one], depth, wanted[one] + 1)[alike]
+            ends = self._bisect(starts, high[one], depth, wanted[one] + 1)
+            low, high = starts[alike], ends[alike]
             depth += 1
             alive = low < high
             yield Matches(depth, suffixes[alive], low[alive], high[alive])

@@ -22,7 +22,7 @@ ODD_ROWS = [
     (9005, "émoji 😀 no\xa0break\x1cfile\x85next\x00null"),
 ]
 # Names that the operators use for columns of their own.
-CLASHING = ["doc", "digest", "chunk", "key", "score", "spans", "found", "original", "secrets", "size"]
+CLASHING = "doc digest chunk key score spans found original secrets size".split()
 
 
 def table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

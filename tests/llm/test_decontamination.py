@@ -96,5 +96,6 @@ def test_removal_keeps_the_other_rows_whole_in_one_pass_without_a_shuffle(spark)
 
 
 def test_empty_tables(spark):
-    assert remove_contaminated(corpus(spark, ODD_ROWS), benchmark(spark, [])).count() == len(ODD_ROWS)
+    kept = remove_contaminated(corpus(spark, ODD_ROWS), benchmark(spark, []))
+    assert kept.count() == len(ODD_ROWS)
     assert mark_contamination(corpus(spark, []), benchmark(spark, [(1, "a")])).collect() == []

@@ -36,7 +36,8 @@ def test_each_stage_catches_its_case_and_keeps_the_columns(spark, sample_dir):
     survivors = corpus_pipeline.run(spark, sample_dir)
     unchanged = read_table(spark, sample_dir, "documents").join(survivors, "doc_id")
     unchanged = unchanged.where("sha2(text, 256) = decoded_sha256 AND n_chars > 2000")
-    first, second, third = (row.text for row in unchanged.join(good, "doc_id").sort("doc_id").take(3))
+    clean = unchanged.join(good, "doc_id").sort("doc_id")
+    first, second, third = (row.text for row in clean.take(3))
     quotation = read_table(spark, sample_dir, "benchmark").first().text
     # The credential is made up for this test.
     planted = [first, "BUY!! NOW!! " * 200, f"Also {first}", f"{second} {quotation}"]

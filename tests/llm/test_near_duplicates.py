@@ -84,9 +84,10 @@ def test_copies_chains_and_near_misses(spark):
     chain = words("chain", 400)
     texts += [chain[start : start + 100] for start in range(0, 300, 9)]
     base = words("base", 100)
-    texts += [base, base[:80] + words("in", 20), words("out", 21) + base[21:], base[50:] + base[:50]]
+    texts += [base, base[:80] + words("in", 20), words("out", 21) + base[21:]]
+    texts.append(base[50:] + base[:50])
     random.Random(1).shuffle(texts)
-    rows = [(n, " ".join(text).upper() if n % 2 else "\n".join(text)) for n, text in enumerate(texts)]
+    rows = [(n, " ".join(t).upper() if n % 2 else "\n".join(t)) for n, t in enumerate(texts)]
     result = find_classes(corpus(spark, rows)).select("doc_id", "class_id")
     assert_same_rows(result, by_aligning(rows))
 

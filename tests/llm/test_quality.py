@@ -42,7 +42,8 @@ def test_odd_rows_and_the_end_of_a_long_text_count(spark):
     junk = " ".join(f"{word}!!!" for word in prose("junk", 100_000, 50).upper().split())
     rows = [(n, prose(n, 80, 500)) for n in range(60)]
     rows += [(n, junk[n * 300 : n * 300 + 600]) for n in range(60, 100)]
-    marks = [(n, int(n < 60)) for n in range(100)] + [(1, 1), (2, None), (None, 0), (9004, 0), (3, 7)]
+    marks = [(n, int(n < 60)) for n in range(100)]
+    marks += [(1, 1), (2, None), (None, 0), (9004, 0), (3, 7)]
     docs = corpus(spark, [*rows, *ODD_ROWS, (200, f"{prose(200, 2000, 500)} {junk}")])
     model = QualityModel.fit(docs, labels(spark, marks), max_examples=80)
     scored = model.score(docs).select("doc_id", "score").collect()

@@ -14,10 +14,11 @@ from tests.support import assert_same_rows
 
 # All credentials in this file are made up for the tests.
 HEX, ACCESS = "0123456789abcdef" * 2, "AKIA" + "MADEUP00" * 2
-PARTS = ["token", "API_Key", "paSSwd", "secret", "=", ":", " ", '"', "'", "abc", "x_9/", "\n", "😀é"]
-PARTS += [HEX[:12], HEX, ACCESS[:12], ACCESS, "toKen", "İ"]
+PARTS = ["token", "API_Key", "paSSwd", "secret", "=", ":", " ", '"', "'", "abc", "x_9/"]
+PARTS += ["\n", "😀é", HEX[:12], HEX, ACCESS[:12], ACCESS, "toKen", "İ"]
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PLAIN_RULES = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    ("assign", ASSIGNMENT, 2, 6),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
 ]
@@ -53,7 +54,8 @@ def test_random_odd_and_very_long_texts(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "pattern", ["abc(ab|ca)c?b", "(abc)+|cc[ab]a", "a[bc]{2}abca*", r"(?i)\bAB(?=c)ca.b", "a(b|)cab"]
+    "pattern",
+    ["abc(ab|ca)c?b", "(abc)+|cc[ab]a", "a[bc]{2}abca*", r"(?i)\bAB(?=c)ca.b", "a(b|)cab"],
 )
 def test_every_text_with_a_match_satisfies_the_query(pattern):
     draw, query = random.Random(1), trigram_query(pattern)
@@ -83,7 +85,8 @@ def test_redaction(spark):
         f'😀 token = "{HEX}" é {ACCESS}': '😀 token = "<SECRET>" é <SECRET>',
         f"secret:x{HEX}y{HEX}z.": "secret:<SECRET>",
         f"{marker.format('BEGIN')}\nmadeup==\n{marker.format('END')} on": "<SECRET> on",
-        f"ghp_{'X' * 36} xoxb-{'Y' * 12} eyJ{'Z' * 9}.eyJ{'Z' * 9}.{'Z' * 9}": "<SECRET> " * 2 + "<SECRET>",
+        f"ghp_{'X' * 36} xoxb-{'Y' * 12}": "<SECRET> <SECRET>",
+        f"eyJ{'Z' * 9}.eyJ{'Z' * 9}.{'Z' * 9}": "<SECRET>",
         "db://me:madeup@example.com/": "db://me:<SECRET>@example.com/",
         "token=short": "token=short",
     }

@@ -34,14 +34,15 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, tokenizer, library
     texts += ["a" * n for n in range(1, 70)] + ["ab" * 4000, " " * 3000 + "x", prose(1, 700_000)]
     rows = list(enumerate(texts)) + ODD_ROWS
     encoded = corpus(spark, rows).select("doc_id", "text", tokenizer.encode("text").alias("ids"))
-    result = encoded.withColumns({"back": tokenizer.decode("ids"), "trip": tokenizer.round_trip("text")})
-    found = result.toArrow().to_pylist()
+    added = {"back": tokenizer.decode("ids"), "trip": tokenizer.round_trip("text")}
+    found = encoded.withColumns(added).toArrow().to_pylist()
     assert len(found) == len(rows)
     for row in found:
         text = row["text"] or ""
         ids = library.encode_ordinary(text)
         assert (row["ids"], row["back"]) == (ids, text.encode())
-        assert list(row["trip"].values()) == [len(ids), np.array(ids, "<u4").tobytes(), text.encode()]
+        packed = np.array(ids, "<u4").tobytes()
+        assert list(row["trip"].values()) == [len(ids), packed, text.encode()]
 
 
 def test_batches_without_any_text_or_ids(spark, tokenizer):

@@ -84,7 +84,8 @@ def test_url_keys(spark):
         " example.com/a b ": "com,example)/a%20b",
         None: ")/",
     }
-    assert_same_rows(table(spark, zip(keys), "url string").select("url", url_key("url")), keys.items())
+    urls = table(spark, zip(keys), "url string")
+    assert_same_rows(urls.select("url", url_key("url")), keys.items())
 
 
 def test_an_empty_archive_and_one_that_is_already_there(spark, tmp_path):
