@@ -109,7 +109,7 @@ def signal_points(curves: DataFrame) -> DataFrame:
 
 
 def _traded_next_day(curves: DataFrame, cost: float) -> DataFrame:
-    """Add the day's `trades`, and its `gross` and `net` return on the position of the day before."""
+    """Add the day's `trades`, and its `gross` and `net` return on the previous position."""
     backtest = by_date(BY_ASSET_AND_SETTING)
     held, held_before = (F.lag("position", back, FLAT).over(backtest) for back in (1, 2))
     turnover = F.abs(held - held_before)
@@ -131,7 +131,8 @@ def monthly_tuning(curves: DataFrame, min_past_days: int, cost: float = TRADING_
     past = {"n_past": F.sum("n_days").over(earlier), "past": F.product("growth").over(earlier) - 1}
     tried = months.withColumns(past).where(F.col("n_past") >= min_past_days)
     best = F.max("past").over(Window.partitionBy("asset", "month"))
-    tried = tried.withColumn("leader", F.when(F.col("past") >= best - DRAW_MARGIN, F.col("param_id")))
+    leads = F.col("past") >= best - DRAW_MARGIN
+    tried = tried.withColumn("leader", F.when(leads, F.col("param_id")))
     return tried.groupBy("asset", "month", "n_past", "n_days").agg(
         F.min("leader").alias("param_id"),
         snap_to_zero(F.min_by("past", "leader")).alias("past_return"),

@@ -113,7 +113,8 @@ def mentions(
     """
     posts = without_heaps_of_copies(posts, "id")
     matched = Router(assets).match(posts if wanted is None else posts.where(wanted), "inner")
-    described = (derive(matched) if derive else matched).select("id", "asset", "fetched_at", *columns)
+    described = derive(matched) if derive else matched
+    described = described.select("id", "asset", "fetched_at", *columns)
     rows = described.unionByName(posts.select("id", "fetched_at"), allowMissingColumns=True)
     recency = F.rank().over(Window.partitionBy("id").orderBy(F.desc("fetched_at")))
     latest = rows.withColumn("recency", recency).where("recency = 1 AND asset IS NOT NULL")

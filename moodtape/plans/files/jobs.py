@@ -92,7 +92,8 @@ def export_dashboard_files(
     lists = [outputs.path(name) for name in ("dashboard_manifest", retired)]
     lists = [path for path in lists if filesystem.exists(spark, path)]
     earlier = materialize(spark.read.schema("file_name string").parquet(*lists)) if lists else None
-    manifest = outputs.store("dashboard_manifest", dashboard.publish(files, outputs.path("dashboard")))
+    published = dashboard.publish(files, outputs.path("dashboard"))
+    manifest = outputs.store("dashboard_manifest", published)
     if earlier is not None:
         left_over = outputs.store(retired, earlier.subtract(manifest.select("file_name")))
         outputs.warn("retired_files", left_over, "No longer exported, and safe to delete")

@@ -60,7 +60,10 @@ def _parse_cells(cells: DataFrame, path: str, fields: StructType) -> DataFrame:
     _check_columns(path, fields, cells.columns)
     present = [field for field in fields if field.name in cells.columns]
     values = {field.name: _parse_cell(F.col(field.name), field.dataType) for field in present}
-    misfits = [F.when(v.isNull(), F.concat(F.lit(f"{name} is "), name)) for name, v in values.items()]
+    misfits = [
+        F.when(value.isNull(), F.concat(F.lit(f"{name} is "), name))
+        for name, value in values.items()
+    ]
     if bad := cells.select(F.coalesce(*misfits).alias("misfit")).dropna().first():
         raise StudyError(f"{path} has a value of the wrong type: {bad.misfit}.")
     rows = cells.withColumns(values)

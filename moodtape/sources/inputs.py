@@ -24,6 +24,12 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.nanvl(name, F.lit(None)) for name in doubles})
 
 
+def _check_keys(rows: DataFrame, path: str, keys: tuple[str, ...]) -> None:
+    if bad := rows.select(*keys).where(" OR ".join(f"{key} IS NULL" for key in keys)).first():
+        empty = [key for key in keys if bad[key] is None]
+        raise StudyError(f"{path} has rows without a valid value in {empty}.")
+
+
 def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Another job's output, as Parquet or CSV. A column that isn't there is an error."""
     if not filesystem.exists(spark, path):
@@ -53,16 +59,16 @@ class Inputs:
         raise StudyError(f"The table {name} is missing from {self._data_dir}.")
 
     def table(self, name: str) -> DataFrame:
-        """A table with its declared columns, and NaN read as null. An empty key is an error.
+        """A table with its declared columns, and NaN read as null.
 
-        Parquet's statistics answer that check without a scan.
+        An empty key is an error in text files, and in Parquet tables of fetches, where it would
+        blank a post or a bar. Parquet's statistics answer that check without a scan.
         """
         if name not in self._tables:
             path, keys = self.path(name), KEY_COLUMNS[name]
             rows = READERS[path.rsplit(".", 1)[1]](self.spark, path, INPUT_TABLES[name])
-            if bad := rows.where(" OR ".join(f"{key} IS NULL" for key in keys)).first():
-                empty = [key for key in keys if bad[key] is None]
-                raise StudyError(f"{path} has rows without a valid value in {empty}.")
+            if "fetched_at" in keys or not path.endswith(".parquet"):
+                _check_keys(rows, path, keys)
             self._tables[name] = nan_to_null(rows)
         return self._tables[name]
 
@@ -98,7 +104,8 @@ class Inputs:
     def _schema_problems(self, name: str) -> list[str]:
         try:
             path = self.path(name)
-            stored = self.spark.read.parquet(path) if path.endswith(".parquet") else self.table(name)
+            is_typed = path.endswith(".parquet")
+            stored = self.spark.read.parquet(path) if is_typed else self.table(name)
         except StudyError as error:
             return [str(error)]
         declared = [field.split() for field in INPUT_TABLES[name].split(", ")]

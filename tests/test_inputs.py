@@ -9,7 +9,15 @@ from moodtape.config import Setting
 from moodtape.errors import StudyError
 from moodtape.sources import feed
 from moodtape.sources.inputs import Inputs
-from tests.support import assert_same_rows, day, frame_of, report_rows, utc, write_study, write_table
+from tests.support import (
+    assert_same_rows,
+    day,
+    frame_of,
+    report_rows,
+    utc,
+    write_study,
+    write_table,
+)
 
 DUMP = "'p' id, 'aaa good' title, '' selftext, 1L score, 0L num_comments, 'hub' subreddit"
 PERIOD = ("p", day(1), day(90), 1)
@@ -28,7 +36,8 @@ def test_a_dump_needs_no_fetch_times_but_all_keys(spark, tmp_path, kind):
 
 
 def test_csv_holds_lists_and_refuses_bad_numbers(spark, tmp_path):
-    (tmp_path / "assets.csv").write_text('asset,ticker,subreddits,keywords\nA,,a;b,"[""s&p, 5""]"\n')
+    assets = 'asset,ticker,subreddits,keywords\nA,,a;b,"[""s&p, 5""]"\n'
+    (tmp_path / "assets.csv").write_text(assets)
     (tmp_path / "lexicon.csv").write_text("token,valence\ngood,much\n")
     inputs = Inputs(spark, str(tmp_path))
     assert_same_rows(inputs.table("assets"), [("A", None, ["a", "b"], ["s&p, 5"])])
@@ -79,7 +88,8 @@ def test_from_post_files_to_a_dashboard_and_to_reports(spark, tmp_path):
     quoted = [text.replace('"', '""') for text in texts]
     folder.mkdir()
     (folder / "posts_A_p.csv").write_text(
-        "title,created_utc\ngood,\n" + "".join(f'"{t}",{d} 12:00:00\n' for t, d in zip(quoted, dates))
+        "title,created_utc\ngood,\n"
+        + "".join(f'"{t}",{d} 12:00:00\n' for t, d in zip(quoted, dates))
     )
     (folder / "a_prices.csv").write_text(
         "Date,Close,High,Low,Open,Volume\n"
@@ -110,7 +120,7 @@ def test_from_post_files_to_a_dashboard_and_to_reports(spark, tmp_path):
         JOBS["backtest_daily"](spark, data_dir, **paths | {"asset": "B"})
 
     JOBS["aggregate_daily_sentiment"](spark, "", out, f"{out}/scored_post_files")
-    report = JOBS["file_reports"](spark, "", out, f"{out}/market_sentiment", f"{folder}/a_prices.csv")
-    report = frame_of(report, "date")
+    files = f"{out}/market_sentiment", f"{folder}/a_prices.csv"
+    report = frame_of(JOBS["file_reports"](spark, "", out, *files), "date")
     assert report.ret.tolist() == days.ret.tolist() and (report.anomaly == -1).sum() == 4
     assert report.pearson_ret[0] == pytest.approx(days.avg_sentiment.corr(days.ret))

@@ -177,7 +177,8 @@ def test_work_on_aligned_series_adds_no_shuffle(spark, sample_dir, capsys, name)
 def test_text_is_pruned_at_the_scan_and_exchanged_by_id_once(spark, sample_dir, capsys):
     inputs = Inputs(spark, sample_dir)
     wanted = periods.in_any_period(inputs.periods)
-    routing.mentions(inputs.table("posts"), inputs.table("assets"), wanted=wanted).explain("formatted")
+    mentions = routing.mentions(inputs.table("posts"), inputs.table("assets"), wanted=wanted)
+    mentions.explain("formatted")
     plan = capsys.readouterr().out
     (pushed,) = re.findall(r"PushedFilters: (.*)\nReadSchema: .*selftext", plan)
     assert "GreaterThanOrEqual(created_utc" in pushed and "LessThanOrEqual(created_utc" in pushed
@@ -213,7 +214,7 @@ def wordy_dir(spark, tiny_dir, tmp_path_factory) -> str:
         "lemmatize_in_context",
     ],
 )
-def test_huge_word_tables_change_no_row_and_multiply_no_scan(spark, tiny_dir, wordy_dir, capsys, name):
+def test_huge_word_tables_change_no_row_and_add_no_scan(spark, tiny_dir, wordy_dir, capsys, name):
     result = JOBS[name](spark, wordy_dir)
     result.explain("formatted")
     assert "posts.parquet" not in capsys.readouterr().out
@@ -249,7 +250,7 @@ def test_the_pairs_of_one_large_set_are_made_by_many_tasks(spark, capsys):
     sets = spark.range(1).selectExpr("sequence(1, 2000) AS assets", "1 AS n_posts")
     pairs = attention.shared_posts(sets)
     pairs.explain()
-    assert re.search("Generate explode.*hashpartitioning.assets", capsys.readouterr().out, re.DOTALL)
+    assert re.search("(?s)Generate explode.*hashpartitioning.assets", capsys.readouterr().out)
     assert pairs.count() == 2000 * 1999 // 2
 
 
