@@ -14,6 +14,7 @@ from typing import get_args
 from pyspark.sql import SparkSession
 
 from moodtape.catalog import JOBS, Job
+from moodtape.cluster import SESSION_SETTINGS
 from moodtape.errors import StudyError
 from moodtape.sources.formats import CSV_DIALECT
 
@@ -73,7 +74,8 @@ def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> i
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     job = jobs[args.job]
-    spark = SparkSession.builder.appName(f"moodtape {args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"moodtape {args.job}")
+    spark = builder.config(map=SESSION_SETTINGS).getOrCreate()
     try:
         result = job(spark, args.data_dir, **{o.name: _argument(o, args) for o in _options(job)})
     except StudyError as error:

@@ -11,6 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodtape.errors import StudyError
 
+# The jobs build large expressions. Recording a Python call site for each of their parts, and
+# compiling their code again for every query, would take a good share of a small run.
+SESSION_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+}
+
 # On one machine, more tasks per core than this only add overhead.
 _LOCAL_TASKS_PER_CORE = 4
 
