@@ -14,10 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from moodtape.cluster import ship_with_tasks
 from moodtape.functions.arrays import bind
 from moodtape.llm import batches
 from moodtape.llm.alignment import edit_distance
 
+# `OrderMinHash` travels to the executors whole, with everything that its methods mention.
+ship_with_tasks(bind.__module__)
+
 _PARITY_BITS_PER_WORD = 8
 # How many hash values are held at once for one text.
 _MATRIX_CELLS = 1 << 20

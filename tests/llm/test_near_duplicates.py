@@ -1,12 +1,15 @@
 """Near-duplicate classes against aligning every pair of texts."""
 
 import random
+import subprocess
+import sys
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from moodtape.llm import alignment, near_duplicates
 from moodtape.llm.near_duplicates import drop_near_duplicates, find_classes
@@ -78,6 +81,12 @@ def test_sketches_see_order_and_repetition():
     assert shared_sketches(first[:20] * 3, first[:20] * 30) < 8
 
 
+def test_executors_need_no_copy_of_the_package(tmp_path):
+    load = "import pickle, sys; sys.modules['moodtape'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps(OrderMinHash())
+    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)
+
+
 def test_copies_chains_and_near_misses(spark):
     texts = [words(seed, 5 + 3 * seed) for seed in range(40)]
     texts += [edited(text, len(text) // 12, n) for n, text in enumerate(texts) for _ in range(2)]
