@@ -32,6 +32,7 @@ EXPECTED = {
         ("p2", "crispy bbb bad", "crispy bbb bad"),
         ("p3", "spy they rose", "spy rise"),
     ],
+    "approx_unscored_words": [(word, 1) for word in "aaa crispy bbb spy they rose".split()],
     "keyword_audit": [
         ("A", "spy", 2, 1, 2),
         ("A", "aaa", 1, 1, 1),
@@ -50,6 +51,16 @@ EXPECTED = {
         ("B", D2, 1, 1, BAD, BAD),
     ],
     "market_close_sentiment": [("A", D2, 1, GOOD), ("A", D3, 2, -0.27115), ("B", D3, 1, BAD)],
+    "subreddit_rollup": [
+        ("month", "A", "hub", D1, 3, 1, 1, -0.0835 / 3),
+        ("subreddit", "A", "hub", None, 3, 1, 1, -0.0835 / 3),
+        ("asset", "A", None, None, 3, 1, 1, -0.0835 / 3),
+        ("month", "B", "hub", D1, 1, 0, 1, BAD),
+        ("subreddit", "B", "hub", None, 1, 0, 1, BAD),
+        ("asset", "B", None, None, 1, 0, 1, BAD),
+        ("all", None, None, None, 4, 1, 2, -0.15645),
+    ],
+    "alert_day_posts": [("B", D2, 1, "p2", "hub", "crispy bbb", BAD, 1, BAD)],
     "sentiment_history": [
         ("A", D2, EARLY, LATE, 1, GOOD),
         ("A", D2, LATE, None, 2, -0.04175),
@@ -73,6 +84,7 @@ EXPECTED = {
         ("B", 1, 0, 0, D1, D1, "unusable"),
         ("C", 0, 0, 0, None, None, "empty"),
     ],
+    "alert_event_study": [("A", False, 1, 2, -0.01, -0.02, 0.0), ("A", True, 1, 1, 1.0, 1.0, 1.0)],
     "buy_hold_curve": [
         ("A", D2, 0.1, 1.1, 1.1, 0.0, 0.0),
         ("A", D3, -0.02, 1.078, 1.1, 0.022, 0.02),
@@ -99,6 +111,7 @@ EXPECTED = {
         (1, D4, 1, 0, 1, 0.0, 0.0, 0.98, 1.078),
         (1, D5, 1, 0, 1, -1.0, 1.0, 0.0, 2.156),
     ],
+    "setting_leaderboard": [(1, 1, 0, 1, -2.156, -0.255 / (0.7403 / 3) ** 0.5 * YEAR, 0.75)],
     "list_assets": [("A", True, 1), ("B", False, 2)],
     "import_price_files": [("A", D2, 5.0, None, None, None, 1)],
     "import_sentiment_files": [("A", "p", D2, 0.5)],
