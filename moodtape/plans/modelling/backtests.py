@@ -14,7 +14,6 @@ from moodtape.cluster import materialize, spread
 from moodtape.config import (
     BY_ASSET,
     BY_ASSET_AND_PERIOD,
-    BY_ASSET_AND_SETTING,
     DEFAULT_SETTING,
     REPORT_END,
     REPORT_START,
