@@ -1,4 +1,4 @@
-"""One tiny made-up study whose results are worked out by hand, boundary cases included."""
+"""Tiny made-up studies whose results are worked out by hand, boundary cases included."""
 
 import pytest
 
@@ -154,3 +154,88 @@ def test_sentiment_as_known_just_before_an_edit_and_at_it(spark, study, tmp_path
     assert_same_rows(before, [("A", D2, 1, GOOD), ("C", D3, 1, GOOD)])
     after = job(spark, "", history_path=stored, known_at="2024-08-11 00:00:00")
     assert_same_rows(after, [("A", D2, 2, -0.04175), ("A", D3, 1, 0.0), ("B", D2, 1, BAD)])
+
+
+def series_study(folder, series: dict[str, tuple[list, list]], **tables) -> str:
+    """A study with each asset's moods and closes from day 1 on."""
+    return write_study(
+        folder,
+        assets=[(asset, asset, ["hub"], [asset.lower() * 3]) for asset in series],
+        study_periods=[("p", D1, day(99), 1)],
+        sentiment_archive=[
+            (asset, "p", day(number), mood)
+            for asset, (moods, _) in series.items()
+            for number, mood in enumerate(moods, 1)
+        ],
+        price_bars=[
+            (asset, day(number), *[float(close)] * 4, 1, LATE)
+            for asset, (_, closes) in series.items()
+            for number, close in enumerate(closes, 1)
+        ],
+        lexicon=[("good", 2.0), ("bad", -2.5)],
+        **tables,
+    )
+
+
+def posts_of(titles: list[tuple[int, str | None]], subreddit: str = "hub") -> list[tuple]:
+    """Posts from their day numbers and titles."""
+    return [
+        (f"{subreddit}{n}", title, None, 0, 0, utc(str(day(number))), subreddit, LATE)
+        for n, (number, title) in enumerate(titles)
+    ]
+
+
+def test_a_mood_that_leads_the_return_by_one_day(spark, tmp_path):
+    study = series_study(tmp_path, {"A": ([0.1, 0.2, 0.3, 0.1], [100, 200, 600, 2400])})
+    lags = [(-2, 1, None), (-1, 2, -1.0), (0, 3, -0.5), (1, 3, 1.0), (2, 2, 1.0), (3, 1, None)]
+    assert_same_rows(JOBS["lagged_correlation"](spark, study), [("A", *lag) for lag in lags])
+
+
+def test_a_rolling_span_takes_thirty_complete_days(spark, tmp_path):
+    moods, closes = [-0.5, 0.5] * 15, [100, 200] * 15
+    series = {"A": ([*moods, -0.5, -0.5], [*closes, 100, 200]), "B": (moods, closes)}
+    expected = [("A", day(31), D2, 1.0, 1.0), ("A", day(32), D3, 0.875**0.5, 0.875**0.5)]
+    assert_same_rows(JOBS["rolling_correlation"](spark, series_study(tmp_path, series)), expected)
+
+
+def test_a_tie_between_quintiles_goes_by_name(spark, tmp_path):
+    moods, closes = [-0.5, 0.0, 0.0, 0.2, 0.4, 0.6], [90, 130, 150, 100, 110, 200]
+    series = {a: ([0.0, m, 0.0], [100, 100, c]) for a, m, c in zip("ABCDEF", moods, closes)}
+    expected = [
+        (D2, 1, 2, -0.5, 0.0, 0.1),
+        (D2, 2, 1, 0.0, 0.0, 0.5),
+        (D2, 3, 1, 0.2, 0.2, 0.0),
+        (D2, 4, 1, 0.4, 0.4, 0.1),
+        (D2, 5, 1, 0.6, 0.6, 1.0),
+    ]
+    study = series_study(tmp_path, series)
+    assert_same_rows(JOBS["sentiment_quintile_returns"](spark, study), expected)
+
+
+def test_the_market_mood_comes_from_posts_about_no_asset_too(spark, tmp_path):
+    posts = posts_of([(1, ""), (2, "good"), (3, "bad"), (4, "good")], "elsewhere")
+    series = {"A": ([], [100, 200, 100, 400]), "B": ([], [5, 5, 5, 5])}
+    expected = [("A", 3, 2 / 7**0.5, 5 / 37**0.5, 0.75**0.5, 0.75**0.5), ("B", 3, *[None] * 4)]
+    study = series_study(tmp_path, series, posts=posts)
+    assert_same_rows(JOBS["market_correlation"](spark, study), expected)
+
+
+def test_a_spike_needs_five_posts_four_weeks_of_history_and_over_thrice_the_rate(spark, tmp_path):
+    counts = {"aaa": {1: 1, 28: 5, 29: 5, 30: 4, 59: 5}, "bbb": {1: 56, 29: 6}}
+    titles = [(d, word) for word, days in counts.items() for d, n in days.items() for _ in range(n)]
+    study = series_study(tmp_path, {"A": ([], []), "B": ([], [])}, posts=posts_of(titles))
+    expected = [("A", day(29), 5, 6, 140 / 6), ("A", day(59), 5, 0, None)]
+    assert_same_rows(JOBS["buzz_spikes"](spark, study), expected)
+
+
+def test_a_dropped_negator_flips_a_score_and_a_lemma_only_changes_one(spark, tmp_path):
+    posts = posts_of([(1, "not good"), (1, "better"), (1, "good"), (1, None)])
+    study = series_study(
+        tmp_path,
+        {},
+        posts=posts + posts_of([(1, "bad")], "Hub"),
+        word_lists=[("not", "stop"), ("not", "negator")],
+        lemmas=[("better", "good")],
+    )
+    expected = [("hub", 4, 2, 1, (0.357 + 2 * GOOD) / 4), ("Hub", 1, 0, 0, 0.0)]
+    assert_same_rows(JOBS["preprocessing_effect"](spark, study), expected)
