@@ -11,7 +11,7 @@ batch once, and advances the trees of all those pieces together.
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,15 @@ MAX_RANK_FILE_BYTES = 64 << 20
 
 # The published split pattern of byte-level vocabularies of this kind.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and numbers that came after Unicode 16.0, as ranges of code points.
+_AFTER_UNICODE_16 = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+    18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
 
 # A tree node is a rank above a position, so the least node is the leftmost of the lowest rank.
 _NO_RANK = (1 << 31) - 1
@@ -60,6 +69,17 @@ def _tables(ranks: dict[bytes, int]) -> tuple[pa.Array, np.ndarray, np.ndarray,
     return pa.array(tokens, pa.large_binary()), byte_ids, pairs, merged
 
 
+def _splitter() -> Callable[[str], list[str]]:
+    """Splits by the pattern with the letters and numbers of Unicode 16.0, as tiktoken does."""
+    spans = [span.split("-") for span in _AFTER_UNICODE_16.split()]
+    later = "".join("-".join(chr(int(code, 16)) for code in span) for span in spans)
+    pattern = SPLIT_PATTERN
+    for kind in (r"\p{L}", r"\p{N}"):
+        # Ruling out ASCII first spares most characters the search through the ranges.
+        pattern = pattern.replace(kind, rf"[{kind}--[[^\x00-\x7f]&&[{later}]]]")
+    return regex.compile(pattern, regex.VERSION1).findall
+
+
 def _regroup(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
     """Concatenate the lists from each bound to the next."""
     return batches.lists(lists.values, lists.offsets.to_numpy()[bounds])
@@ -114,7 +134,7 @@ class _Codec:
     def __init__(self, tables: tuple) -> None:
         self._tokens, self._byte_ids, self._pairs, self._merged = tables
         self._byte_pairs = self._rank(self._byte_ids[:, None], self._byte_ids)
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._split = _splitter()
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left << 32 | right
@@ -183,7 +203,7 @@ class Tokenizer:
 
     There are no special tokens: their spellings are ordinary text. A null or empty text has no
     ids, and null or empty ids decode to no bytes. Rows don't affect each other. What counts as a
-    letter or a number follows the Unicode version of the installed `regex` package.
+    letter or a number follows Unicode 16.0.
     """
 
     def __init__(self, spark: SparkSession, rank_file: str | None = None) -> None:

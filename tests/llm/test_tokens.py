@@ -45,6 +45,17 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, tokenizer, library
         assert list(row["trip"].values()) == [len(ids), packed, text.encode()]
 
 
+def test_every_character_of_the_populated_planes_splits_as_in_the_library(
+    spark, tokenizer, library
+):
+    characters = [chr(code) for code in range(0x40000) if not 0xD800 <= code < 0xE000]
+    # The apostrophe joins the piece of a symbol, and begins a contraction after anything else.
+    texts = ["'s ".join(characters[start::200]) + "'s" for start in range(200)]
+    encoded = corpus(spark, enumerate(texts)).select("doc_id", tokenizer.encode("text"))
+    differing = [n for n, ids in encoded.collect() if ids != library.encode_ordinary(texts[n])]
+    assert differing == []
+
+
 def test_batches_without_any_text_or_ids(spark, tokenizer):
     docs = corpus(spark, [(1, None), (2, "")])
     assert_same_rows(docs.select(tokenizer.round_trip("text")["n_tokens"]), [(0,), (0,)])
