@@ -8,7 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A quote is special only at the start of a cell. Possessive loops keep long cells off the stack.
-_CELL = r'(?:"(?:[^"]++|"")*+")?(?:[^,\r\n]++|\r(?!\n))*+'
+_QUOTED = r'(?:[^"]++|"")*+'
+_CELL = rf'(?:"{_QUOTED}")?(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
 _INTEGER = r"\A[+-]?\d+\z"
 _NUMBER = r"\A\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
@@ -20,6 +21,16 @@ def records(text: Column) -> Column:
     return F.when(text.contains('"'), F.regexp_extract_all(text, F.lit(_RECORD))).otherwise(lines)
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that begins a record leaves a quoted cell open."""
+    return line.rlike(rf'\A(?:(?:"{_QUOTED}"|(?!"))[^,]*+,)*+"{_QUOTED}\z')
+
+
+def closes_quotes(line: Column) -> Column:
+    """Whether a quoted cell that is open at the start of a line would end in it."""
+    return ~line.rlike(rf"\A{_QUOTED}\z")
+
+
 def _unquoted(cell: Column) -> Column:
     quoted = cell.startswith('"') & cell.endswith('"') & (cell != '"')
     inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))

@@ -25,6 +25,12 @@ def _warn_of_unreadable(price_files: DataFrame, outputs: Outputs) -> None:
     outputs.warn("unreadable_price_files", unreadable, "Skipped price files")
 
 
+def _file_posts(inputs: Inputs, folder: str | None) -> DataFrame:
+    if folder is None:
+        return csv_folder.post_lines(inputs.table("csv_files"))
+    return csv_folder.read_post_folder(inputs.spark, folder)
+
+
 def list_assets(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """List the assets that have a merged sentiment file, and whether their price file is there."""
     names = Inputs(spark, data_dir).files(folder).select("file_name")
@@ -48,7 +54,7 @@ def import_post_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Read the per-asset, per-period post files into one table, with their text unchanged."""
-    posts = csv_folder.post_lines(Inputs(spark, data_dir).files(folder))
+    posts = _file_posts(Inputs(spark, data_dir), folder)
     return Outputs(spark, output_dir).store_by_asset("imported_posts", posts, and_period=True)
 
 
@@ -115,7 +121,7 @@ def score_post_files(
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     if scored_path is None:
-        posts = csv_folder.post_lines(inputs.files(folder))
+        posts = _file_posts(inputs, folder)
         cleaned = posts.withColumn("clean_text", text.clean_text(text.full_text()))
         scored = shared.scorer(inputs).score(cleaned, F.col("clean_text"))
         outputs.store_csv("scored_post_files", scored, quoteAll="true", timeZone="UTC")

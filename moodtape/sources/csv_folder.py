@@ -2,19 +2,19 @@
 
 The readers take the folder as a table of `file_name` and `file_text`, which is how an archived
 folder is kept and what `read_folder` makes of a live one. Files are parsed in parallel, each by
-its own header.
+its own header. The calendar bounds price and sentiment files. Post files can be of any size, so
+`read_post_folder` reads a live folder's in splits.
 """
 
-from collections.abc import Sequence
-from urllib.parse import unquote
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodtape.functions import csv_text
 from moodtape.functions.dates import parse_day, parse_utc_day, parse_utc_time
-from moodtape.schemas import BAR_FIELDS, PRICE_FIELDS
-from moodtape.sources import filesystem
+from moodtape.schemas import BAR_FIELDS, POST_FIELDS, PRICE_FIELDS
+from moodtape.sources import csv_splits, filesystem
 
 # The names of the kinds of file.
 PRICE_FILE = r"(?s)\A(.*)_prices\.csv\z"
@@ -40,13 +40,18 @@ def sentiment_file_name(asset: Column | str) -> Column:
     return F.concat(F.lit("daily_sentiment_"), asset, F.lit("_full.csv"))
 
 
+def read_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per CSV file in a folder that isn't empty."""
+    scan = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv")
+    name = csv_splits.file_name("_metadata.file_name")
+    return scan.select(name.alias("file_name"), F.col("value").alias("file_text"))
+
+
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per CSV file in a folder, except retired ones. The listing adds the empty files."""
-    scan = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv")
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    filled = scan.select(name.alias("file_name"), F.col("value").alias("file_text"))
-    names = [(unquote(uri.rsplit("/", 1)[1]), "") for uri in scan.inputFiles()]
-    listed = spark.createDataFrame(names, filled.schema)
+    filled = read_texts(spark, folder)
+    listed = filesystem.scanned_files(filled).select(csv_splits.file_name("uri"), F.lit(""))
+    listed = listed.toDF(*filled.columns)
     files = filled.unionByName(listed.join(filled.select("file_name"), "file_name", "left_anti"))
     if filesystem.exists(spark, f"{folder}/{RETIRED}"):
         return files.join(spark.read.parquet(f"{folder}/{RETIRED}"), "file_name", "left_anti")
@@ -72,13 +77,17 @@ def _data_lines(files: DataFrame, places: dict[str, Column]) -> DataFrame:
     """
     located = files.select("file_name", "records", F.array(*places.values()).alias("places"))
     lines = located.select("*", F.posexplode_outer("records").alias("line_number", "line"))
-    filled = lines.where((F.col("line_number") > 0) & (F.col("line") != ""))
-    split = filled.withColumn("cells", csv_text.cells(F.col("line")))
+    return _cells(lines.where(F.col("line_number") > 0), ORIGIN, places)
+
+
+def _cells(lines: DataFrame, kept: Sequence[str], names: Iterable[str]) -> DataFrame:
+    """The cells at the `places` of each `line` that isn't empty, under these names."""
+    split = lines.where(F.col("line") != "").withColumn("cells", csv_text.cells(F.col("line")))
     cells = [
         F.nullif(F.get("cells", F.col("places")[index] - 1), F.lit("")).alias(name)
-        for index, name in enumerate(places)
+        for index, name in enumerate(names)
     ]
-    return split.select(*ORIGIN, *cells)
+    return split.select(*kept, *cells)
 
 
 def _place(name: str) -> Column:
@@ -155,21 +164,33 @@ def _dated(lines: DataFrame) -> DataFrame:
     return lines.withColumn("date", F.explode(F.when(F.col("date").isNotNull(), F.array("date"))))
 
 
-def post_lines(files: DataFrame) -> DataFrame:
-    """Every record of the post files, with its text unchanged."""
-    texts = ("id", "title", "selftext")
-    counts = ("score", "num_comments")
-    places = {name: _place(name) for name in (*texts, *counts, "created_utc", "subreddit")}
-    return _data_lines(_with_header(files, POST_FILE), places).select(
+def _typed_posts(cells: DataFrame) -> DataFrame:
+    return cells.select(
         _name_part(POST_FILE, 1).alias("asset"),
         _name_part(POST_FILE, 2).alias("period"),
-        *texts,
-        *[csv_text.integer(F.col(name)).alias(name) for name in counts],
+        "id",
+        "title",
+        "selftext",
+        *[csv_text.integer(F.col(name)).alias(name) for name in ("score", "num_comments")],
         parse_utc_time(F.col("created_utc")).alias("created_utc"),
         "subreddit",
     )
 
 
+def post_lines(files: DataFrame) -> DataFrame:
+    """Every record of the post files, with its text unchanged."""
+    places = {name: _place(name) for name in POST_FIELDS}
+    return _typed_posts(_data_lines(_with_header(files, POST_FILE), places))
+
+
+def read_post_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """What `post_lines` gives, from a live folder. Many tasks share a large file."""
+    records = csv_splits.read_records(spark, folder, "posts_*.csv")
+    located = records.withColumn("places", F.array(*map(_place, POST_FIELDS)))
+    chosen = located.where(F.col("file_name").rlike(POST_FILE))
+    return _typed_posts(_cells(chosen, ["file_name"], POST_FIELDS))
+
+
 def price_file_problems(files: DataFrame) -> DataFrame:
     """Every price file, with its `problem`: 'empty', 'no_date_column' or null."""
     empty = F.forall("records", lambda record: record == "")

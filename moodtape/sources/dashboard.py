@@ -1,12 +1,13 @@
 """The per-asset CSV files that the dashboard reads.
 
-Spark can't choose the names of the files it writes, so the executors write these themselves. A
-file has one line per day, which keeps it small.
+Spark can't choose the names of the files it writes. On a shared mount the executors write these
+themselves. In any other store Spark writes drafts that are then renamed, as in its own commits, so
+Hadoop's settings and credentials apply. A file has one line per day, which keeps it small.
 """
 
-import re
 import uuid
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from moodtape.cluster import ship_with_tasks
 from moodtape.functions import csv_text
 from moodtape.schemas import BAR_FIELDS
-from moodtape.sources import filesystem
-from moodtape.sources.csv_folder import price_file_name, sentiment_file_name
+from moodtape.sources import filesystem, scratch
+from moodtape.sources.csv_folder import price_file_name, read_texts, sentiment_file_name
 from moodtape.sources.formats import CSV_DIALECT
 
 ship_with_tasks(__name__)
@@ -26,6 +27,9 @@ ship_with_tasks(__name__)
 SENTIMENT_HEADER = "date,avg_sentiment,period"
 PRICE_HEADER = "Date,Close,High,Low,Open,Volume"
 
+# Renames mostly wait for the store.
+_RENAMING_THREADS = 32
+
 
 def has_safe_name() -> Column:
     """Whether an asset's name can stand in a file name without clashing with another's."""
@@ -66,12 +70,8 @@ def _write_and_read_back(system: FileSystem, folder: str, name: str, text: str)
         return stream.read().decode()
 
 
-def publish(files: DataFrame, folder: str) -> DataFrame:
-    """The manifest of what the files hold when read back. Computing it is what writes them.
-
-    A retried task writes the same content again, which does no harm.
-    """
-    uri = re.sub(r"^s3[an]:", "s3:", filesystem.qualified(files.sparkSession, folder))
+def _write_to_mount(files: DataFrame, uri: str) -> DataFrame:
+    """A retried task writes the same content again, which does no harm."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = FileSystem.from_uri(uri)
@@ -82,7 +82,32 @@ def publish(files: DataFrame, folder: str) -> DataFrame:
             place = batch.schema.get_field_index("file_text")
             yield batch.set_column(place, "file_text", pa.array(stored, batch[place].type))
 
-    written = files.mapInArrow(write, files.schema)
+    return files.mapInArrow(write, files.schema)
+
+
+def _write_to_store(files: DataFrame, folder: str) -> DataFrame:
+    spark, files = files.sparkSession, scratch.store(files)
+    with scratch.temporary_folder(spark, folder) as drafts:
+
+        def commit(label: str) -> None:
+            (part,) = filesystem.list_names(spark, f"{drafts}/{label}")
+            final = f"{folder}/{label.removeprefix('file_name=')}"
+            filesystem.move_over(spark, f"{drafts}/{label}/{part}", final)
+
+        # The writer ends the last line itself.
+        texts = files.select("file_name", F.regexp_replace("file_text", r"\n\z", ""))
+        texts.write.partitionBy("file_name").text(drafts, compression="none")
+        labels = [name for name in filesystem.list_names(spark, drafts) if "=" in name]
+        with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
+            list(pool.map(commit, labels))
+    return files.drop("file_text").join(read_texts(spark, folder), "file_name")
+
+
+def publish(files: DataFrame, folder: str) -> DataFrame:
+    """The manifest of what the files hold when read back. All are written once it is computed."""
+    uri = filesystem.qualified(files.sparkSession, folder)
+    is_mounted = uri.startswith("file:")
+    written = _write_to_mount(files, uri) if is_mounted else _write_to_store(files, folder)
     head_lines = F.when(F.col("kind") == "prices", 2).otherwise(1)
     lines = F.filter(
         csv_text.records(F.col("file_text")), lambda line, n: (n >= head_lines) & (line != "")

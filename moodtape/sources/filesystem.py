@@ -4,7 +4,7 @@ import json
 import uuid
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from moodtape.errors import StudyError
 
@@ -41,6 +41,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def scanned_files(scan: DataFrame) -> DataFrame:
+    """The `uri` of every file behind a scan, empty ones too, from the listing that Spark holds."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file or folder."""
     system, location = locate(spark, path)
@@ -55,6 +63,14 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{content.getFileCount()} files, {content.getLength()} bytes, modified {modified}"
 
 
+def move_over(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file its name, in place of any file of that name."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileUtil.rename(*locate(spark, draft), hadoop.Path(path), options)
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     """The content of a file made by `publish_json`."""
     system, location = locate(spark, path)

@@ -15,6 +15,7 @@ from pyspark.sql.types import (
 from moodtape.errors import StudyError
 from moodtape.functions.csv_text import whole_number
 from moodtape.functions.dates import parse_instant
+from moodtape.sources import csv_splits, scratch
 
 # Standard CSV: quotes are doubled, and text keeps its white space and line breaks.
 CSV_DIALECT = {
@@ -23,6 +24,8 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
 }
+# Spark gives such a file to one task. Above this size it pays to find the records in parallel.
+MAX_WHOLE_CSV_BYTES = 256 << 20
 
 
 def _times_as_text(fields: StructType) -> StructType:
@@ -86,13 +89,29 @@ def read_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return _as_one_fetch(rows) if undated else rows
 
 
+def _cells_in_splits(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
+    """The cells that Spark's reader would give, which reads a file's own line ends as LF."""
+    records = csv_splits.read_records(spark, path).where(F.col("line") != "")
+    if records.select("header").distinct().count() > 1:
+        raise StudyError(f"The files in {path} have different headers.")
+    plain = F.replace("line", F.lit("\r\n"), F.lit("\n"))
+    line = F.when(F.col("crlf"), plain).otherwise(F.col("line"))
+    cells = F.from_csv(line, columns.toDDL(), CSV_DIALECT | {"mode": "FAILFAST"})
+    return scratch.store(records.select(F.inline(F.array(cells))))
+
+
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """CSV files that share one header, which may have further columns and any order.
 
     A list is written as in JSON, or with semicolons between its entries.
     """
     options = CSV_DIALECT | {"header": "true", "mode": "FAILFAST", "enforceSchema": "false"}
-    return _parse_cells(spark.read.options(**options).csv(path), path, StructType.fromDDL(schema))
+    cells, files = spark.read.options(**options).csv(path), spark.read.load(path, "binaryFile")
+    # Spark's check of headers fails on a column without a name, such as a pandas index.
+    has_unnamed = any(name == f"_c{place}" for place, name in enumerate(cells.columns))
+    if has_unnamed or not files.where(F.col("length") > MAX_WHOLE_CSV_BYTES).isEmpty():
+        cells = _cells_in_splits(spark, path, cells.schema)
+    return _parse_cells(cells, path, StructType.fromDDL(schema))
 
 
 def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:

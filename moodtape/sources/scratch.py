@@ -27,11 +27,18 @@ def store(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[Store]:
-    """Gives a function like `store`, whose tables go into a new folder that ends with the block."""
-    folder = new_scratch_folder(spark)
+def temporary_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
+    """A new folder that ends with the block: in the scratch space, or hidden in `parent`."""
+    folder = f"{parent}/_draft-{uuid.uuid4().hex}" if parent else new_scratch_folder(spark)
     try:
-        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield folder
     finally:
         system, location = locate(spark, folder)
         system.delete(location, True)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
+    """Gives a function like `store`, whose tables go into a new folder that ends with the block."""
+    with temporary_folder(spark) as folder:
+        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")

@@ -10,13 +10,22 @@ import pyarrow.parquet as pq
 import pytest
 
 from moodtape import schemas
+from moodtape.errors import StudyError
 from moodtape.plans.collection.jobs import ingest_post_feed
 from moodtape.plans.files import jobs
 from moodtape.plans.sentiment.jobs import build_sentiment
-from moodtape.sources import csv_folder, feed
+from moodtape.sources import csv_folder, feed, formats
 from moodtape.sources.inputs import Inputs
 from tests import awkward_data
-from tests.support import assert_same_rows, by_sql, day, frame_of, report_rows, utc
+from tests.support import (
+    assert_same_rows,
+    by_sql,
+    day,
+    frame_of,
+    report_rows,
+    session_settings,
+    utc,
+)
 
 
 def posts_by_csv_module(name: str, content: str) -> list[tuple]:
@@ -67,6 +76,48 @@ def test_post_text_survives_a_folder_character_for_character(spark, folder, line
     assert_same_rows(jobs.import_post_files(spark, "", folder=str(folder)), expected)
 
 
+@pytest.mark.parametrize("split_bytes", [150, 1 << 20])
+def test_post_files_read_in_splits_as_they_do_whole(spark, tmp_path, split_bytes):
+    rng, pieces = random.Random(2), ['"', '"', '""', ",", ',"', "\n", "\r\n", "a", "b c"]
+    bodies = ["".join(rng.choices(pieces, k=250)) + "\n" for _ in range(8)]
+    bodies.append('1,"' + "a cell over many splits\n\n" * 30 + '",x\n2,last')
+    bodies.append('1,"two\nlines","never closed\n' + "2,an ordinary record\n" * 30)
+    files = {f"posts_A_{n}.csv": f"id,title,selftext\r\n{body}" for n, body in enumerate(bodies)}
+    files["posts_B_p.csv"] = '\ufeff"' + "a long name\n" * 30 + '",title,id\nx,y,z\n'
+    files |= {"posts_C_p.csv": "", "posts_D_p.csv": "id,title", "posts_E.csv": "id\n1\n"}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content.encode())
+    whole = csv_folder.post_lines(spark.createDataFrame(files.items(), schemas.CSV_FILES))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        in_splits = csv_folder.read_post_folder(spark, str(tmp_path))
+    assert_same_rows(in_splits, whole)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_csv_table_reads_like_a_small_one(spark, tmp_path, monkeypatch, line_end):
+    rng, pieces = random.Random(3), [*'",\n\\ \t\xe9#', "\r\n", "null"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 6))) for _ in range(300)]
+    with open(tmp_path / "part.csv", "w", newline="", encoding="utf-8") as file:
+        rows = [["title", "x", "score", "id"], *([t, "x", n, t] for n, t in enumerate(texts)), []]
+        csv.writer(file, lineterminator=line_end).writerows(rows)
+    arguments = spark, str(tmp_path), "id string, title string, score bigint"
+    whole = formats.read_csv(*arguments)
+    monkeypatch.setattr(formats, "MAX_WHOLE_CSV_BYTES", 1000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        in_splits = formats.read_csv(*arguments)
+    assert in_splits.inputFiles() != whole.inputFiles()
+    assert_same_rows(in_splits, whole)
+
+    (tmp_path / "other.csv").write_text("id,x,score,title\na,x,1,b\n")
+    with pytest.raises(StudyError, match="different headers"):
+        formats.read_csv(*arguments)
+
+
+def test_a_csv_table_may_have_an_unnamed_index_column(spark, tmp_path):
+    pd.DataFrame({"id": ["a", "b"], "score": [1, 2]}).to_csv(path := f"{tmp_path}/scores.csv")
+    assert_same_rows(formats.read_csv(spark, path, "id string, score bigint"), [("a", 1), ("b", 2)])
+
+
 def test_a_quote_inside_an_unquoted_cell_is_an_ordinary_character(spark):
     content = '\ufeffid,title\n1,a 5" disk\n2,lone\rreturn\n3,"last"'
     files = spark.createDataFrame([("posts_A_p.csv", content)], schemas.CSV_FILES)
@@ -115,6 +166,22 @@ def test_dashboard_files_hold_what_was_written_and_a_rerun_replaces_them(
         pd.testing.assert_frame_equal(found.rename(columns=str.lower), expected, check_exact=True)
 
 
+def test_dashboard_files_reach_a_store_that_only_hadoop_knows(spark, awkward_dir, tmp_path):
+    store, mount = tmp_path / "store", tmp_path / "mount"
+    (store / "dashboard").mkdir(parents=True)
+    (store / "dashboard" / "ccc_prices.csv").write_text("stale")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.exports.link./out", store.as_uri())
+    manifest = jobs.export_dashboard_files(spark, awkward_dir, str(mount))
+    for _ in range(2):
+        exported = jobs.export_dashboard_files(spark, awkward_dir, "viewfs://exports/out")
+        assert_same_rows(exported, manifest)
+    found, expected = (
+        {path.name: path.read_bytes() for path in root.glob("dashboard/*.csv")}
+        for root in (store, mount)
+    )
+    assert found == expected and not list(store.glob("dashboard/_draft*"))
+
+
 def test_input_tables_may_be_json_csv_or_tsv(spark, tmp_path):
     files = {
         "assets.json": '{"asset": "A", "subreddits": ["hub"], "keywords": ["aaa"], "more": 1}',
