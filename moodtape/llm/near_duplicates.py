@@ -18,7 +18,7 @@ skipped, so pairs with less in common are found too whenever they meet in any ot
 import math
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtape.llm.corpus import broadcast_if_few, text_digest
@@ -31,6 +31,15 @@ CROWDED_BUCKET = 256
 SURE_SHARE_OF_SKETCHES = 0.4
 
 
+def _leading_bits(digest: Column) -> Column:
+    """A 64-bit number that sorts as the digest does.
+
+    A class's root is then the pivot of all its buckets, so most links lead straight to it.
+    """
+    signed = F.conv(F.hex(F.substring(digest, 1, 8)), 16, -10).cast("long")
+    return signed.bitwiseXOR(-(1 << 63))
+
+
 class _Search:
     """One search. A text is known by its digest, and in large shuffles by the shorter `node`."""
 
@@ -43,7 +52,7 @@ class _Search:
             F.count("*").alias("n_rows"),
             F.first("profile").alias("profile"),
         )
-        node = F.xxhash64("digest").alias("node")
+        node = _leading_bits(F.col("digest")).alias("node")
         self.texts = store(folded.select("digest", "first_id", "n_rows", node, "profile.*"))
 
     def _members(self) -> DataFrame:
@@ -132,6 +141,14 @@ class _Search:
         fresh = pairs.dropDuplicates(["ends"]).join(tested.select(ends), "ends", "left_anti")
         return self._store(fresh.drop("ends"))
 
+    def _united(self, stars: DataFrame, links: DataFrame) -> DataFrame:
+        """Join the classes that `links` connect. Only their roots take part in the contraction."""
+        merged = attach_to_least(links, "root", "other_root")
+        moves = merged.toDF("root", "new_root")
+        moved = salted_join(stars, moves, "root", how="left", salt_by="node")
+        members = moved.select("node", F.coalesce("new_root", "root").alias("root"))
+        return self._store(members.unionByName(merged))
+
     def roots(self) -> DataFrame:
         """The `root` of each `digest` that is linked to a lesser one."""
         members = self._members()
@@ -150,8 +167,7 @@ class _Search:
             contestants = self._contestants(entries, contested, members, quota)
             pairs = self._new_pairs(contestants, contested.select("bucket", "size"), tested)
             if not pairs.isEmpty() and not (links := self._verify(pairs)).isEmpty():
-                joined_classes = links.select("root", "other_root")
-                stars = attach_to_least(stars.union(joined_classes), "node", "root")
+                stars = self._united(stars, links)
             if most <= quota:
                 break
             tested = tested.union(pairs.select("one", "other"))
