@@ -1,0 +1,61 @@
+"""A table whose rows are replaced and removed by key, at the cost of just those rows."""
+
+from collections.abc import Callable, Collection, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from moodtape.stores.versioned import VersionedTable
+
+
+class KeyedTable:
+    """One row per value of `keys`, which must decide the `partition`.
+
+    Changes are appended with a rising `revision`, and the highest of a key counts. A removal is a
+    row that isn't `present`.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partition: Column
+    ) -> None:
+        self._keys = list(keys)
+        stored = f"{schema}, present boolean, revision bigint"
+        self.table = VersionedTable(spark, path, stored, partition, self._latest)
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all partitions or just some."""
+        return self.table.read(partitions).where("present").drop("present", "revision")
+
+    def update(self, removed: DataFrame, added: DataFrame, notes: dict | None = None) -> None:
+        """Commit that some rows go and others come. A key that is in both stays, as added."""
+        revision = F.lit(2 * self.table.current.version).cast("long")
+        gone = removed.withColumns({"present": F.lit(False), "revision": revision})
+        come = added.withColumns({"present": F.lit(True), "revision": revision + 1})
+        self.table.append(gone.unionByName(come), notes)
+
+    def refresh_from(
+        self,
+        sources: dict[str, VersionedTable],
+        build: Callable[[set[str]], DataFrame],
+        keys_of: Callable[..., DataFrame] = lambda changes: changes,
+    ) -> None:
+        """Renew the rows whose keys changed in any source since the last refresh.
+
+        The sources must be partitioned like this table. `build` gives the rows of some partitions.
+        `keys_of` takes the changed rows of each source, and gives rows with this table's keys.
+        """
+        partitions, changes = set(), []
+        for name, source in sources.items():
+            seen = source.snapshot(self.table.current.notes.get(name, 0))
+            partitions |= source.current.changed_since(seen)
+            changes.append(source.rows_changed_since(seen))
+        stale = keys_of(*changes).select(self._keys).distinct()
+        removed, added = (
+            rows.join(stale, self._keys, "left_semi")
+            for rows in (self.read(partitions), build(partitions))
+        )
+        self.update(removed, added, {name: one.current.version for name, one in sources.items()})
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        values = [F.max_by(name, "revision").alias(name) for name in rows.drop(*self._keys).columns]
+        return rows.groupBy(self._keys).agg(*values).select(rows.columns)

@@ -81,6 +81,11 @@ class VersionedTable:
         rows = self._read(folders)
         return self._fold(rows) if self._fold and len(commits) > 1 else rows
 
+    def rows_changed_since(self, earlier: Snapshot) -> DataFrame:
+        """The rows, not folded, of all folders that have come or gone since a snapshot."""
+        now, then = (set().union(*state.folders.values()) for state in (self.current, earlier))
+        return self._read(now ^ then)
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which `rows` belong."""
         return {str(label) for (label,) in rows.select(self._partition).distinct().collect()}
@@ -113,13 +118,9 @@ class VersionedTable:
         changes: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         notes: dict | None = None,
-        partitions: Collection[str] | None = None,
     ) -> None:
-        """Commit `combine` of the changes and the stored rows that share a partition with them.
-
-        Pass `partitions` when the changes can also affect stored rows in other partitions.
-        """
-        touched = self.partitions_of(changes) if partitions is None else partitions
+        """Commit `combine` of the changes and the stored rows that share a partition with them."""
+        touched = self.partitions_of(changes)
         self.replace(touched, combine(self.read(touched).unionByName(changes)), notes)
 
     def replace(
@@ -134,19 +135,6 @@ class VersionedTable:
             folders |= {label: [folder] for label, folder in written.items()}
         self._commit(folders, notes)
 
-    def refresh_from(
-        self, sources: dict[str, "VersionedTable"], build: Callable[[set[str]], DataFrame]
-    ) -> None:
-        """Rebuild the partitions that changed in any source since the last refresh.
-
-        The sources must be partitioned like this table. `build` gives the rows of some partitions.
-        """
-        stale = set()
-        for name, source in sources.items():
-            stale |= source.current.changed_since(source.snapshot(self.current.notes.get(name, 0)))
-        versions = {name: source.current.version for name, source in sources.items()}
-        self.replace(stale, build(stale), versions)
-
     def unused_folders(self) -> list[str]:
         """Data folders that the current state doesn't need, for a retention policy to clear."""
         stored = [

@@ -12,10 +12,11 @@ from moodtape.sources.inputs import Inputs
 from moodtape.sources.outputs import Outputs
 from moodtape.stores.daily_sentiment import DailySentimentStore
 from moodtape.stores.history import BarStore
+from moodtape.stores.keyed import KeyedTable
 from moodtape.stores.versioned import VersionedTable
 from moodtape.streaming.source import BACKFILL, StreamSource, run_stream
 
-_PAIRED_DAYS = (
+_PAIRS = (
     "asset string, date date, n_posts bigint, avg_sentiment double, close double, volume bigint, "
     "alert boolean"
 )
@@ -52,22 +53,26 @@ def stream_sentiment_prices(
 ) -> DataFrame:
     """Pair streaming sentiment with streaming bars by asset and day, whichever comes first.
 
-    Each side is merged into its own table, and the months that changed on either are paired again.
+    Each side is merged into its own table, and the days that changed on either are paired again.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     daily, history = _daily_store(inputs, outputs), BarStore(spark, outputs.path("price_bars"))
-    paired = VersionedTable(spark, outputs.path("paired_days"), _PAIRED_DAYS, month_number("date"))
+    keys = ["asset", "date"]
+    paired = KeyedTable(spark, outputs.path("paired_days"), _PAIRS, keys, month_number("date"))
+
+    def changed_days(days: DataFrame, bars: DataFrame) -> DataFrame:
+        return days.select(keys).union(asset_prices(bars, inputs.table("assets")).select(keys))
 
     def pair(months: set[str]) -> DataFrame:
         prices = asset_prices(history.table.read(months), inputs.table("assets"))
         closes = prices.select("asset", "date", "close", "volume")
-        days = daily.read(months).join(closes, ["asset", "date"])
+        days = daily.read(months).join(closes, keys)
         return days.withColumn("alert", F.col("avg_sentiment") < threshold)
 
     def handle(_: int, posts: DataFrame, bars: DataFrame) -> None:
         daily.absorb(posts)
         history.absorb(bars)
-        paired.refresh_from({"sentiment": daily.table, "bars": history.table}, pair)
+        paired.refresh_from({"sentiment": daily.table, "bars": history.table}, pair, changed_days)
 
     run_stream(source, inputs, outputs, ["posts", "price_bars"], handle)
     return paired.read()

@@ -16,6 +16,7 @@ from moodtape.plans.shared import scorer
 from moodtape.sources.inputs import Inputs
 from moodtape.sources.literals import small_table
 from moodtape.sources.outputs import Outputs
+from moodtape.stores.keyed import KeyedTable
 from moodtape.stores.ledger import MentionLedger, add_up
 from moodtape.stores.versioned import VersionedTable
 from moodtape.streaming.source import BACKFILL, StreamSource, run_stream
@@ -28,6 +29,9 @@ BURST_GAP_MINUTES = 30
 WINDOW_LENGTH, WINDOW_STEP = "24 hours", "6 hours"
 MIN_POSTS = 3
 
+_WINDOW = "asset string, window_start timestamp, window_end timestamp, n_posts bigint"
+_RUN = "asset string, first_post timestamp, last_post timestamp, n_posts bigint"
+
 
 def _shifted(instant: str, minutes: int) -> Column:
     """Adding an interval would follow the session's daylight saving; this is elapsed time."""
@@ -42,10 +46,13 @@ def _ledger(inputs: Inputs, outputs: Outputs) -> MentionLedger:
     return MentionLedger(outputs.path("first_seen"), inputs.table("assets"), scorer(inputs))
 
 
-def _spans_table(outputs: Outputs, name: str, start: str, end: str, value: str) -> VersionedTable:
-    """A table of spans of time per asset, partitioned by the month in which they end."""
-    schema = f"asset string, {start} timestamp, {end} timestamp, n_posts bigint, {value}"
-    return VersionedTable(outputs.spark, outputs.path(name), schema, month_number(utc_day(end)))
+def _month(instant: str) -> Column:
+    return month_number(utc_day(instant))
+
+
+def _spans_table(outputs: Outputs, name: str, schema: str, end: str) -> KeyedTable:
+    """A table of spans of time per asset, partitioned by the month in which they `end`."""
+    return KeyedTable(outputs.spark, outputs.path(name), schema, ["asset", end], _month(end))
 
 
 def _by_window(mentions: DataFrame) -> DataFrame:
@@ -68,9 +75,9 @@ def stream_sliding_alerts(
     still open, and is withdrawn if later posts lift the mean.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    ledger, bounds = _ledger(inputs, outputs), ("window_start", "window_end")
-    windows = _spans_table(outputs, "windows", *bounds, "units bigint")
-    alerts = _spans_table(outputs, "alerts", *bounds, "avg_sentiment double")
+    ledger, totals = _ledger(inputs, outputs), f"{_WINDOW}, units bigint"
+    windows = VersionedTable(spark, outputs.path("windows"), totals, _month("window_end"), add_up)
+    alerts = _spans_table(outputs, "alerts", f"{_WINDOW}, avg_sentiment double", "window_end")
 
     def alarming(months: set[str]) -> DataFrame:
         busy = windows.read(months).where(F.col("n_posts") >= min_posts)
@@ -81,7 +88,7 @@ def stream_sliding_alerts(
         if batch_id > state.notes.get("batch_id", -1):
             too_late = state.notes.get("too_late", 0) + posts.where(~_is_timely()).count()
             new = ledger.record_first(posts.where(_is_timely()), state.version + 1)
-            windows.merge(_by_window(new), add_up, {"batch_id": batch_id, "too_late": too_late})
+            windows.append(_by_window(new), {"batch_id": batch_id, "too_late": too_late})
             log.info("%d rows have come too late for alerts so far", too_late)
         alerts.refresh_from({"windows": windows}, alarming)
 
@@ -129,23 +136,26 @@ def stream_post_bursts(
     Runs of every size are stored, since a post that lands later may extend one or bridge two.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    ledger, bounds = _ledger(inputs, outputs), ("first_post", "last_post")
-    runs = _spans_table(outputs, "runs", *bounds, "units bigint")
-    bursts = _spans_table(outputs, "bursts", *bounds, "avg_sentiment double")
-
-    def within_reach(new: DataFrame) -> set[str]:
-        """The months in which a run can end that a new post belongs to."""
-        times = F.array("created_utc", _shifted("created_utc", -BURST_GAP_MINUTES))
-        near = runs.partitions_of(new.select(F.explode(times).alias("last_post")))
-        return near | {m for m in runs.current.folders if any(int(m) > int(n) for n in near)}
+    ledger = _ledger(inputs, outputs)
+    runs = _spans_table(outputs, "runs", f"{_RUN}, units bigint", "last_post")
+    bursts = _spans_table(outputs, "bursts", f"{_RUN}, avg_sentiment double", "last_post")
+
+    def within_reach(new: DataFrame) -> DataFrame:
+        """The stored runs that end late enough for a new post about their asset to join them."""
+        earliest = F.min(_shifted("created_utc", -BURST_GAP_MINUTES))
+        reach = new.groupBy("asset").agg(earliest.alias("reach"))
+        near = runs.table.partitions_of(reach.withColumnRenamed("reach", "last_post"))
+        months = {m for m in runs.table.current.folders if any(int(m) >= int(n) for n in near)}
+        return runs.read(months).join(reach, "asset").where("last_post >= reach").drop("reach")
 
     def long_runs(months: set[str]) -> DataFrame:
         return with_mean(runs.read(months).where(F.col("n_posts") >= min_posts))
 
     def handle(_: int, posts: DataFrame) -> None:
-        new = ledger.record_first(posts.where(_is_timely()), runs.current.version + 1)
-        runs.merge(_as_short_runs(new), _chain_runs, partitions=within_reach(new))
-        bursts.refresh_from({"runs": runs}, long_runs)
+        new = ledger.record_first(posts.where(_is_timely()), runs.table.current.version + 1)
+        recent = within_reach(new)
+        runs.update(recent, _chain_runs(recent.unionByName(_as_short_runs(new))))
+        bursts.refresh_from({"runs": runs.table}, long_runs)
 
     run_stream(source, inputs, outputs, ["posts"], handle)
     return bursts.read()

@@ -1,0 +1,25 @@
+"""A keyed table follows its source through appends, removals and folding."""
+
+from collections import Counter
+
+from pyspark.sql import functions as F
+
+from moodtape.sources.literals import small_table
+from moodtape.stores import versioned
+from moodtape.stores.keyed import KeyedTable
+from moodtape.stores.ledger import add_up
+from tests.support import assert_same_rows
+
+SCHEMA = "key int, n_posts bigint, units bigint"
+
+
+def test_a_key_goes_even_if_folding_cancels_its_last_change(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_FOLDERS", 2)
+    source = versioned.VersionedTable(spark, f"{tmp_path}/source", SCHEMA, F.lit(0), add_up)
+    copy = KeyedTable(spark, f"{tmp_path}/copy", SCHEMA, ["key"], F.lit(0))
+    totals = Counter()
+    for changes in ({1: 1, 2: 1}, {2: 4, 3: 1}, {1: -1}, {1: 2, 3: -1}):
+        source.append(small_table(spark, [(key, n, n) for key, n in changes.items()], SCHEMA))
+        copy.refresh_from({"source": source}, source.read)
+        totals.update(changes)
+        assert_same_rows(copy.read(), [(key, n, n) for key, n in totals.items() if n])

@@ -14,7 +14,16 @@ from pyspark.errors import StreamingQueryException
 from moodtape.catalog import JOBS
 from moodtape.errors import StudyError
 from moodtape.streaming.source import StreamSource
-from tests.support import assert_same_rows, by_sql, report_rows, stop_before_publishing
+from tests.support import (
+    assert_same_rows,
+    by_sql,
+    day,
+    report_rows,
+    stop_before_publishing,
+    utc,
+    write_study,
+    write_table,
+)
 
 TABLES = {
     "stream_feed_ingest": ["post_feed"],
@@ -96,6 +105,42 @@ def test_days_are_paired_when_the_other_side_finally_arrives(spark, awkward_dir,
     assert_same_rows(JOBS[name](*arguments), by_sql(name, awkward_dir))
 
 
+@pytest.mark.parametrize(
+    "name, tables",
+    [
+        ("stream_sentiment_prices", ["paired_days"]),
+        ("stream_sliding_alerts", ["windows", "alerts"]),
+        ("stream_post_bursts", ["runs", "bursts"]),
+    ],
+)
+def test_a_small_batch_writes_few_rows_of_a_full_month(spark, tmp_path, name, tables):
+    def post(number: int, minute: int, mood: str) -> tuple:
+        posted = utc(f"{day(number)} 12:00:00") + timedelta(minutes=minute)
+        return f"{number}-{minute}", f"aaa {mood}", None, 0, 0, posted, "hub", posted
+
+    month = [post(number, minute, "bad") for number in range(1, 29) for minute in range(3)]
+    # These extend the last burst and withdraw the last alerts.
+    batch = [post(28, minute, "good") for minute in (10, 20)]
+    bars = [("T", day(number), 1.0, 1.0, 1.0, 1.0, 1, utc("2024-08-28")) for number in range(1, 29)]
+    study = write_study(
+        tmp_path / "study",
+        posts=month + batch,
+        price_bars=bars,
+        assets=[("A", "T", ["hub"], ["aaa"])],
+        lexicon=[("good", 2.0), ("bad", -2.5)],
+    )
+    landing, out = tmp_path / "landing", tmp_path / "out"
+    write_table(landing / "price_bars" / "0.parquet", "price_bars", bars)
+    for number, posts in enumerate((month, batch)):
+        earlier = set(out.rglob("*.parquet"))
+        write_table(landing / "posts" / f"{number}.parquet", "posts", posts)
+        result = JOBS[name](spark, study, str(out), StreamSource(str(landing)))
+    assert_same_rows(result, by_sql(name, study))
+    for table in tables:
+        written = set((out / table).rglob("*.parquet")) - earlier
+        assert 0 < sum(pq.read_metadata(path).num_rows for path in written) <= 4
+
+
 def test_a_continuous_stream_takes_in_files_until_it_is_stopped(spark, awkward_dir, tmp_path):
     name, landing = "stream_price_drawdown", tmp_path / "landing"
     land(awkward_dir, "price_bars", landing, 2, in_order=False)
