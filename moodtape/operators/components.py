@@ -2,16 +2,27 @@
 
 After Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014. The number of
 edges never grows, and the number of passes grows with the logarithm of the longest chain.
+
+After the first passes nearly every edge ends in a leaf. The others form the core, and more passes
+would shuffle all edges to move those few. So a core that is counted to be small is closed in one
+task, and the leaves follow their neighbours where they lie.
 """
 
+from collections.abc import Iterator
 from itertools import cycle
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodtape.cluster import ship_with_tasks
 from moodtape.operators.joins import salted_join
 from moodtape.sources import scratch
 
+ship_with_tasks(__name__)
+
+MAX_CORE_EDGES = 10_000
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     ends = F.array(
@@ -22,9 +33,13 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
-    """Each node's degree, and the least of itself and its neighbours."""
-    least = F.least(F.min("neighbour"), "node")
-    return _both_ways(edges).groupBy("node").agg(F.count("*").alias("degree"), least.alias("least"))
+    """Each node's degree, its edges to lesser nodes, and the least of it and its neighbours."""
+    per_node = _both_ways(edges).groupBy("node")
+    return per_node.agg(
+        F.count("*").alias("degree"),
+        F.count_if(F.col("neighbour") < F.col("node")).alias("n_lesser"),
+        F.least(F.min("neighbour"), "node").alias("least"),
+    )
 
 
 def _with_least(edges: DataFrame, nodes: DataFrame, end: str, other_end: str) -> DataFrame:
@@ -44,17 +59,52 @@ def _small_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return _with_least(edges, nodes, "high", "low").select(moved, "least")
 
 
-def _only_stars(nodes: DataFrame) -> bool:
-    """Whether every node that has a lesser neighbour has no other neighbour."""
-    return nodes.where((F.col("degree") > 1) & (F.col("least") < F.col("node"))).isEmpty()
+def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace some edges by those from each node to the least one of its component."""
+    parents, schema = {}, None
+
+    def root_of(node: object) -> object:
+        while (parent := parents.get(node, node)) != node:
+            parents[node] = parents.get(parent, parent)
+            node = parent
+        return node
+
+    for batch in batches:
+        schema = batch.schema
+        for ends in zip(*batch.to_pydict().values()):
+            low, high = sorted(map(root_of, ends))
+            if low != high:
+                parents[high] = low
+    if nodes := list(parents):
+        yield pa.record_batch([nodes, [root_of(node) for node in nodes]], schema=schema)
+
+
+def _finished(edges: DataFrame, inner: DataFrame, store: scratch.Store) -> DataFrame:
+    """Close the edges that lead down from `inner` nodes. Their number bounds both broadcasts."""
+    highs = F.broadcast(inner.select(F.col("node").alias("high")))
+    core = edges.join(highs, "high", "left_semi").repartition(1)
+    closed = store(core.mapInArrow(_close, edges.schema))
+    leaves = edges.join(highs, "high", "left_anti")
+    moved = leaves.join(F.broadcast(closed.toDF("low", "root")), "low", "left")
+    return moved.select("high", F.coalesce("root", "low").alias("low")).union(closed)
+
 
+def attach_to_least(
+    links: DataFrame, one: str, other: str, max_core_edges: int = MAX_CORE_EDGES
+) -> DataFrame:
+    """Give each linked `node` its component's least node as `root`. Roots get no row.
 
-def attach_to_least(links: DataFrame, one: str, other: str) -> DataFrame:
-    """Give each linked `node` its component's least node as `root`. Roots get no row."""
+    `max_core_edges` decides only how many passes are made, never the result.
+    """
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     edges = edges.where(F.col("high") != F.col("low"))
-    steps = cycle((_large_star, _small_star))
     with scratch.temporary_tables(links.sparkSession) as store:
-        while not _only_stars(nodes := store(_neighbourhoods(edges))):
-            edges = store(next(steps)(edges, nodes).toDF("high", "low").distinct())
-        return scratch.store(edges.toDF("node", "root"))
+        for step in cycle((_large_star, _small_star)):
+            nodes = store(_neighbourhoods(edges))
+            inner = nodes.where("degree > 1 AND n_lesser > 0")
+            core_edges = inner.agg(F.sum("n_lesser")).first()[0] or 0
+            if core_edges <= max_core_edges:
+                break
+            edges = store(step(edges, nodes).toDF("high", "low").distinct())
+        stars = _finished(edges, inner, store) if core_edges else edges
+        return scratch.store(stars.toDF("node", "root"))

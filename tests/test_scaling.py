@@ -143,12 +143,14 @@ def test_collector_limits_bind_in_the_right_order(spark, awkward_dir):
         assert counts.agg(F.sum("n_capped")).first()[0] == len(expected)
 
 
-def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
+@pytest.mark.parametrize("max_core_edges", [0, components.MAX_CORE_EDGES])
+def test_components_of_a_long_chain_a_hub_and_a_ring(spark, max_core_edges):
     nodes = random.Random(4).sample(range(10_000), 900)
     chain, hub, ring = nodes[:500], nodes[500:850], nodes[850:]
     links = [*zip(chain, chain[1:]), *zip(ring, ring[1:] + ring)]
     links += [(max(hub), node) for node in hub]
-    found = components.attach_to_least(spark.createDataFrame(links * 2, "a int, b int"), "a", "b")
+    frame = spark.createDataFrame(links * 2, "a int, b int")
+    found = components.attach_to_least(frame, "a", "b", max_core_edges)
     groups = (chain, hub, ring)
     assert_same_rows(found, [(node, min(g)) for g in groups for node in g if node != min(g)])
 
