@@ -12,8 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-# A task's working memory is some twenty times the text that it handles at once.
-SLICE_BYTES = 4 << 20
+# A task's working memory is twenty to fifty times the text that it handles at once.
+SLICE_BYTES = 2 << 20
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _OTHER_ODD = np.uint64(0xBF58476D1CE4E5B9)
@@ -73,12 +73,16 @@ def from_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
 
 
 def slices(batches: Iterable[pa.Array], size: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Cut batches of texts between rows, into parts of at most `size` bytes plus one text."""
+    """Cut batches of texts between rows, into parts of at most `size` bytes plus one text.
+
+    Afterwards Arrow's free memory goes back to the system, as Spark keeps idle workers alive.
+    """
     for texts in batches:
         starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
         cuts = np.flatnonzero(np.diff(starts // size, prepend=-1))
         for start, end in pairwise([*cuts, len(texts)]):
             yield texts[start:end]
+    pa.default_memory_pool().release_unused()
 
 
 class Words(NamedTuple):

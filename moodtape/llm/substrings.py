@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from moodtape.cluster import task_count
 from moodtape.llm import batches
 
+CHUNK_BYTES = 4 << 20
+
 _PACKETS = "bucket long, chunk long, is_block boolean, prints binary"
 _ANSWERS = "bucket long, chunk long, prints binary"
 _PROBE = np.dtype("<u4")
@@ -169,9 +171,7 @@ class _Chunk:
         )
 
 
-def remove_repeats(
-    docs: DataFrame, window: int = 35, chunk_bytes: int = batches.SLICE_BYTES
-) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 35, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Remove every word in a run of `window` words that also starts anywhere else in the corpus.
 
     Words are separated by ASCII white space and compared unchanged. All occurrences of a repeat
