@@ -1,21 +1,21 @@
 """Classes of near-duplicate documents, by Order MinHash and banded alignment.
 
-Equal texts are folded first. Texts that share a sketch fall into a bucket, and a bucket is never
-expanded into all its pairs:
+Equal texts are folded first. Texts that share a sketch fall into a bucket, which is settled in two
+steps:
 
 1. Every member is aligned with one pivot of the bucket, and the links are closed into classes.
    That settles a group of near copies in linear time, however large it is.
 2. Where a bucket still holds several classes, the members outside its largest class become pivots
    in turn, and meet only members of other classes. There is no limit on their number.
 
-A passage in very many documents fills buckets with texts that have nothing else in common. The
-second step prunes those with a prefix filter, which is exact for the pairs that matter: a pair that
-shares t sketches still meets if each text skips its t - 1 largest buckets. Texts whose shingles
-have a similarity of 0.8 share 64% of their sketches, and t is 40%. Only crowded buckets are ever
-skipped, so pairs with less in common are found too whenever they meet in any other.
+So two similar texts that share any sketch end up in one class, whatever the size of their bucket.
+No bucket can be left out: a pair with scattered edits near the threshold may share just one.
+
+A passage in very many documents fills buckets with texts that have nothing else in common. Their
+pairs are quadratic in number, so they are spread over tasks and sifted within the join, by length
+and word parities. Only those that may be similar are stored and aligned.
 """
 
-import math
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -27,8 +27,8 @@ from moodtape.operators.components import attach_to_least
 from moodtape.operators.joins import salted_join
 from moodtape.sources import scratch
 
-CROWDED_BUCKET = 256
-SURE_SHARE_OF_SKETCHES = 0.4
+# Pivots per bucket in the first pass. It decides only how many passes are made, never the result.
+FIRST_QUOTA = 256
 
 
 def _leading_bits(digest: Column) -> Column:
@@ -56,13 +56,13 @@ class _Search:
         self.texts = store(folded.select("digest", "first_id", "n_rows", node, "profile.*"))
 
     def _members(self) -> DataFrame:
-        """The texts that share any bucket, each with those `buckets` from small to large."""
+        """The texts that share any bucket, each with those `buckets`."""
         entries = self.texts.select("node", F.explode("buckets").alias("bucket"))
         facts = [F.count("*").alias("size"), F.min("node").alias("pivot")]
         buckets = self._store(entries.groupBy("bucket").agg(*facts).where("size > 1"))
         sizes = buckets.select("bucket", "size")
         shared = salted_join(entries, buckets, "bucket", sizes=sizes, salt_by="node")
-        listed = F.sort_array(F.collect_list(F.struct("size", "bucket", "pivot"))).alias("buckets")
+        listed = F.collect_list(F.struct("size", "bucket", "pivot")).alias("buckets")
         profiles = self.texts.select("node", F.struct("digest", "n_words", "parity").alias("one"))
         return self._store(shared.groupBy("node").agg(listed).join(profiles, "node"))
 
@@ -88,13 +88,9 @@ class _Search:
         return self._store(similar.select(pairs.columns))
 
     def _open_entries(self, members: DataFrame) -> DataFrame:
-        """The places in buckets that the first pivots leave open, after the prefix filter."""
-        skippable = math.ceil(SURE_SHARE_OF_SKETCHES * self._method.sketches) - 1
+        """The places in buckets that the first pivots leave open."""
         needed = F.filter(
-            "buckets",
-            lambda bucket, place: (bucket["size"] > 2)
-            & (bucket["pivot"] != F.col("node"))
-            & ((bucket["size"] <= CROWDED_BUCKET) | (place < F.size("buckets") - skippable)),
+            "buckets", lambda bucket: (bucket["size"] > 2) & (bucket["pivot"] != F.col("node"))
         )
         return members.select("one.digest", needed["bucket"].alias("buckets"))
 
@@ -125,14 +121,21 @@ class _Search:
     def _new_pairs(self, contestants: DataFrame, sizes: DataFrame, tested: DataFrame) -> DataFrame:
         """The untested plausible pairs of a pivot and a member of another class in its bucket.
 
-        Two texts may share many buckets, and meet only in the least of them.
+        Two texts may share many buckets, and meet only in the least of them; two pivots meet in
+        one direction only. The cheapest tests come first, as a crowded bucket has very many pairs.
         """
-        members = contestants.select("digest", "one", "root", "buckets")
-        members = members.withColumn("bucket", F.explode("buckets"))
+        members = contestants.withColumn("bucket", F.explode("buckets"))
+        leads = F.array_contains("lead", F.col("bucket")).alias("leads")
+        members = members.select("digest", "one", "root", "buckets", "bucket", leads)
         pivots = contestants.select(F.explode("lead"), "one", "root", "buckets")
         pivots = pivots.toDF("bucket", "other", "other_root", "other_buckets")
         least_shared = F.array_min(F.array_intersect("buckets", "other_buckets"))
-        due = (F.col("root") != F.col("other_root")) & (F.col("bucket") <= least_shared)
+        due = (
+            self._method.close_in_length(F.col("one"), F.col("other"))
+            & (F.col("root") != F.col("other_root"))
+            & (~F.col("leads") | (F.col("root") > F.col("other_root")))
+            & (F.col("bucket") <= least_shared)
+        )
         plausible = self._method.may_be_similar(F.col("one"), F.col("other"))
         met = salted_join(members, pivots, "bucket", due & plausible, sizes=sizes, salt_by="digest")
         ends = F.sort_array(F.array("one", "other")).alias("ends")
@@ -156,7 +159,7 @@ class _Search:
         stars = attach_to_least(self._verify(tested), "one", "other")
         waiting = self._open_entries(members)
         # Outsiders that link leave the contest, so a few go first and more in each further pass.
-        for quota in (CROWDED_BUCKET * 4**number for number in count()):
+        for quota in (FIRST_QUOTA * 4**number for number in count()):
             labelled = waiting.join(stars.toDF("digest", "root"), "digest", "left")
             root = F.coalesce("root", "digest").alias("root")
             entries = labelled.select("digest", root, F.explode("buckets").alias("bucket"))

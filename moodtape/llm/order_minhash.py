@@ -115,14 +115,22 @@ class OrderMinHash:
 
         return sketch(text)
 
+    def _gap_and_allowance(self, one: Column, other: Column) -> tuple[Column, Column]:
+        allowed = F.floor(F.greatest(one["n_words"], other["n_words"]) * self._tolerance)
+        return F.abs(one["n_words"] - other["n_words"]), allowed
+
+    def close_in_length(self, one: Column, other: Column) -> Column:
+        """The part of `may_be_similar` that reads no bitmap."""
+        gap, allowed = self._gap_and_allowance(one, other)
+        return gap <= allowed
+
     def may_be_similar(self, one: Column, other: Column) -> Column:
         """A cheap test on two profiles that no similar pair fails.
 
         A substitution flips at most two parity bits, and an insertion or deletion one. A bitmap of
         twice the other's size is folded in half, which can only hide flips.
         """
-        allowed = F.floor(F.greatest(one["n_words"], other["n_words"]) * self._tolerance)
-        gap = F.abs(one["n_words"] - other["n_words"])
+        gap, allowed = self._gap_and_allowance(one, other)
         size = F.least(F.size(one["parity"]), F.size(other["parity"]))
 
         def flips(both: Column) -> Column:

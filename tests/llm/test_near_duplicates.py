@@ -102,7 +102,7 @@ def test_copies_chains_and_near_misses(spark):
 
 
 def test_crowded_buckets_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "CROWDED_BUCKET", 8)
+    monkeypatch.setattr(near_duplicates, "FIRST_QUOTA", 8)
     template, popular = words("template", 75), words("popular", 100)
     texts = [template + words(seed, 25) for seed in range(60)]
     texts += [text[:85] + words(f"end {n}", 15) for n, text in enumerate(texts[:20])]
@@ -112,6 +112,18 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch):
     assert_same_rows(result, by_aligning(rows))
 
 
+def test_scattered_edits_link_to_any_member_of_a_crowd(spark):
+    # Made up for the test: a crowd of variants, and copies of some with 12 to 18% of words edited.
+    crowd = [words("template", 91) + words(seed, 9) for seed in range(450)]
+    copies = [edited(text, 12 + n % 7, n) for n, text in enumerate(crowd[:42])]
+    copies = [copy for copy, text in zip(copies, crowd) if shared_sketches(copy, text)]
+    assert len(copies) >= 40
+    rows = [(n, " ".join(text)) for n, text in enumerate(crowd + copies)]
+    docs = corpus(spark, rows)
+    assert_same_rows(find_classes(docs).select("doc_id", "class_id"), by_aligning(rows))
+    assert_same_rows(drop_near_duplicates(docs).select("doc_id"), [(0,)])
+
+
 def test_one_row_of_each_class_stays_among_odd_and_very_long_ones(spark):
     long = words("long", 60_000)
     rows = [*ODD_ROWS, (1, " ".join(long)), (2, " ".join(edited(long, 300, 1))), (3, prose(3, 9))]
