@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from moodtape.errors import StudyError
 
@@ -73,6 +73,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def totals(rows: DataFrame, **aggregates: Column) -> dict:
+    """Some aggregates over all `rows`, by name."""
+    return rows.agg(*[value.alias(name) for name, value in aggregates.items()]).first().asDict()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached for the actions in a `with` block. Lost blocks are recomputed."""

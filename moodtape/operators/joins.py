@@ -1,16 +1,20 @@
 """Joins that hold up when a side outgrows memory or one key holds much of the data."""
 
+import math
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtape.cluster import materialize, task_count
+from moodtape.cluster import materialize, task_count, totals
+from moodtape.functions.arrays import constant
 
 # Spark's broadcast threshold is applied to compressed files, while rows are measured uncompressed.
 _COMPRESSION_RATIO = 8
 # What a row takes up in a broadcast hash table besides its values.
 _ROW_OVERHEAD_BYTES = 64
+# A key with no more rows than this holds up no task, whatever its share.
+_MIN_HOT_ROWS = 1000
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -23,7 +27,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:
     """Measure `rows` against a limit. An estimate would miss what exploding a list adds."""
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
+    size = totals(rows, size=F.sum(row_bytes))["size"] or 0
     return size <= (broadcast_limit(rows.sparkSession) if limit is None else limit)
 
 
@@ -57,6 +61,16 @@ class BatchKeys:
         return history.join(self._keys, self._key, "left_anti")
 
 
+def _hot_keys(counts: DataFrame) -> dict[int, int]:
+    """The hashes of the keys with over one task's share of the rows, and their numbers of shares."""
+    tasks = task_count(counts.sparkSession)
+    large = counts.where(F.col("count") > _MIN_HOT_ROWS).select(F.xxhash64("key"), "count")
+    if not (heaviest := large.orderBy(F.desc("count")).take(tasks)):
+        return {}
+    share = totals(counts, rows=F.sum("count"))["rows"] / tasks
+    return {hashed: math.ceil(count / share) for hashed, count in heaviest if count > share}
+
+
 def salted_join(
     skewed: DataFrame,
     other: DataFrame,
@@ -69,26 +83,25 @@ def salted_join(
     """Inner or left shuffle join on `key` that splits the hot keys of `skewed` over many tasks.
 
     A key gets one salt for each task's share of the rows that it holds, and its rows in `other`
-    are repeated per salt. Fewer keys than there are tasks can exceed one share, which bounds the
-    broadcast. `sizes`, a table of keys and their numbers of rows, saves counting them.
+    are repeated per salt. Fewer keys than there are tasks can exceed one share, so they become a
+    constant in the plan. `sizes`, a table of keys and their numbers of rows, saves counting them.
 
     A row's salt comes from the column `salt_by`, or else from its input partition, which splits
     even identical rows. Either way a retried task makes the same choice.
     """
-    counts = (skewed.groupBy(key).count() if sizes is None else sizes).toDF("_hot_key", "count")
-    share = counts.agg(F.sum("count") / task_count(skewed.sparkSession)).scalar()
-    hot = counts.select("_hot_key", F.ceil(F.col("count") / share).cast("int").alias("_salts"))
-    hot = F.broadcast(hot.where(F.col("_salts") > 1))
-    is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
-    salts = F.coalesce("_salts", F.lit(1))
-    salt = F.pmod(F.xxhash64(salt_by) if salt_by else F.spark_partition_id(), salts)
-
-    left = skewed.join(hot, is_hot, "left").select(*skewed.columns, salt.cast("int").alias("_salt"))
-    right = other.join(hot, is_hot, "left").select(
-        F.col(key).alias("_other_key"),
-        F.explode(F.sequence(F.lit(0), salts - 1)).alias("_other_salt"),
-        *[name for name in other.columns if name != key],
-    )
-    on = (F.col(key) == F.col("_other_key")) & (F.col("_salt") == F.col("_other_salt"))
-    joined = left.join(right, on if condition is None else on & condition, how)
-    return joined.drop("_salt", "_other_key", "_other_salt")
+    key_type = skewed.schema[key].dataType
+    counts = (skewed.groupBy(key).count() if sizes is None else sizes).toDF("key", "count")
+    other = other.withColumn("_other_key", F.col(key).cast(key_type)).drop(key)
+    on = F.col(key) == F.col("_other_key")
+    if hot := _hot_keys(counts.withColumn("key", F.col("key").cast(key_type))):
+        shares = F.map_from_arrays(*[constant(list(s), "array<long>") for s in (hot, hot.values())])
+
+        def salts(name: str) -> Column:
+            return F.when(F.xxhash64(name).isin(*hot), shares[F.xxhash64(name)]).otherwise(1)
+
+        draw = F.xxhash64(salt_by) if salt_by else F.spark_partition_id()
+        skewed = skewed.withColumn("_salt", F.pmod(draw, salts(key)))
+        other = other.withColumn("_copy", F.explode(F.sequence(F.lit(0), salts("_other_key") - 1)))
+        on &= F.col("_salt") == F.col("_copy")
+    joined = skewed.join(other, on if condition is None else on & condition, how)
+    return joined.drop("_salt", "_other_key", "_copy")
