@@ -62,12 +62,12 @@ class BatchKeys:
 
 
 def _hot_keys(counts: DataFrame) -> dict[int, int]:
-    """The hashes of the keys with over one task's share of the rows, and their numbers of shares."""
+    """The hashes of the keys with over one task's share of the rows, each with its shares."""
     tasks = task_count(counts.sparkSession)
     large = counts.where(F.col("count") > _MIN_HOT_ROWS).select(F.xxhash64("key"), "count")
     if not (heaviest := large.orderBy(F.desc("count")).take(tasks)):
         return {}
-    share = totals(counts, rows=F.sum("count"))["rows"] / tasks
+    share = totals(counts, n_rows=F.sum("count"))["n_rows"] / tasks
     return {hashed: math.ceil(count / share) for hashed, count in heaviest if count > share}
 
 
