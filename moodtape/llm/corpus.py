@@ -22,6 +22,23 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if fits_broadcast(keys, MAX_BROADCAST_BYTES) else keys
 
 
+def _joined_by_row(docs: DataFrame, named: DataFrame, how: str) -> DataFrame:
+    keys, id_hash = ["digest", "id_hash"], F.xxhash64("doc_id").alias("id_hash")
+    rows = docs.select(text_digest().alias("digest"), id_hash, F.struct("*").alias("doc"))
+    joined = rows.join(named.select("digest", id_hash), keys, how)
+    return joined.dropDuplicates(keys).select("doc.*")
+
+
+def with_rows(docs: DataFrame, named: DataFrame) -> DataFrame:
+    """The documents that a table names by `doc_id` and `digest`, one row for each such name."""
+    return _joined_by_row(docs, named, "left_semi")
+
+
+def without_rows(docs: DataFrame, named: DataFrame) -> DataFrame:
+    """Like `with_rows`, for the documents that the table doesn't name."""
+    return _joined_by_row(docs, named, "left_anti")
+
+
 def unwrap(rows: DataFrame, added: dict[str, Column]) -> DataFrame:
     """The fields of the struct `doc`, followed by the `added` columns, which replace namesakes.
 

@@ -3,6 +3,8 @@
 The folder holds the Parquet tables `documents`, `labels`, `benchmark`, `embeddings` and `pages`.
 """
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,15 +12,20 @@ from moodtape.cluster import new_scratch_folder, use_all_cores
 from moodtape.llm.batches import SLICE_BYTES
 from moodtape.llm.bpe import Tokenizer
 from moodtape.llm.decontamination import mark_contamination
+from moodtape.llm.importance import Resampling, rank_documents
 from moodtape.llm.near_duplicates import find_classes
 from moodtape.llm.order_minhash import OrderMinHash
 from moodtape.llm.quality import MAX_EXAMPLES, QualityModel
 from moodtape.llm.secret_scan import BASE_RULES, find_secrets
 from moodtape.llm.sharding import assign_shards, write_shards
+from moodtape.llm.simhash import DISTANCE, SHINGLE_WORDS, find_components
 from moodtape.llm.substrings import remove_repeats
 from moodtape.llm.token_counts import length_histogram
 from moodtape.llm.top_k import quantise, top_inner_products
+from moodtape.llm.vector_codes import ProductQuantiser
 from moodtape.llm.warc import WebArchive
+from moodtape.operators.joins import salted_join
+from moodtape.sources import scratch
 
 QUALITY_THRESHOLD = 0.7
 
@@ -166,6 +173,45 @@ def near_duplicate_classes(
     return find_classes(_documents(spark, data_dir), method).drop("digest")
 
 
+def compress_vectors(
+    spark: SparkSession, data_dir: str, n_parts: int = 4, n_entries: int = 256, rounds: int = 4
+) -> DataFrame:
+    """Compress every vector to a byte per part, and tell the error per vector and per label."""
+    vectors = use_all_cores(read_table(spark, data_dir, "embeddings"))
+    quantiser = ProductQuantiser.fit(vectors, n_parts, n_entries, rounds)
+    # Within a struct, null labels are equal to each other.
+    label = F.struct("label").alias("label")
+    codes = scratch.store(quantiser.encode(vectors).select("vec_id", "code", "error", label))
+    sums = codes.groupBy("label").agg(F.count("*").alias("n"), F.sum("error").alias("label_error"))
+    sums = scratch.store(sums)
+    components = ",".join(map(str, quantiser.codebooks.ravel().tolist()))
+    return salted_join(codes, sums, "label", sizes=sums.select("label", "n")).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def importance_draw(
+    spark: SparkSession, data_dir: str, method: Resampling = Resampling()
+) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark, and rank those that are drawn."""
+    target = read_table(spark, data_dir, "benchmark")
+    ranked = rank_documents(_documents(spark, data_dir), target, method)
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def simhash_components(
+    spark: SparkSession, data_dir: str, distance: int = DISTANCE, shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
+    """Give each document its SimHash, and the least id that close fingerprints connect it with."""
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
+    components = find_components(_documents(spark, data_dir), distance, shingle_words)
+    return components.select("doc_id", digits, "component_id")
+
+
 JOBS = {
     job.__name__: job
     for job in (
@@ -179,5 +225,8 @@ JOBS = {
         even_shards,
         near_duplicate_classes,
         secret_spans,
+        compress_vectors,
+        importance_draw,
+        simhash_components,
     )
 }
