@@ -43,10 +43,10 @@ _NO_RANK = (1 << 31) - 1
 _NO_PAIR = _NO_RANK << 32
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
+def read_ranks(path: str, max_bytes: int = MAX_RANK_FILE_BYTES) -> dict[bytes, int]:
     """A rank file: one token per line in base 64, with its rank, which is also its id."""
-    if os.path.getsize(path) > MAX_RANK_FILE_BYTES:
-        raise StudyError(f"{path} is too large for a vocabulary.")
+    if os.path.getsize(path) > max_bytes:
+        raise StudyError(f"{path} exceeds max_rank_file_bytes, which is {max_bytes}.")
     with open(path, "rb") as lines:
         entries = [line.split() for line in lines if line.strip()]
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
@@ -204,14 +204,25 @@ class Tokenizer:
     There are no special tokens: their spellings are ordinary text. A null or empty text has no
     ids, and null or empty ids decode to no bytes. Rows don't affect each other. What counts as a
     letter or a number follows Unicode 16.0.
+
+    A text is handled whole, in up to 50 times its size of memory. A piece takes one array step per
+    merge, so 100 kB without any break cost a few seconds.
     """
 
-    def __init__(self, spark: SparkSession, rank_file: str | None = None) -> None:
-        """Without a `rank_file`, the default one in the folder TOKENIZER_DIR is read."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        rank_file: str | None = None,
+        max_rank_file_bytes: int = MAX_RANK_FILE_BYTES,
+    ) -> None:
+        """Without a `rank_file`, the default one in the folder TOKENIZER_DIR is read.
+
+        A file above `max_rank_file_bytes` is an error, which bounds the broadcast.
+        """
         if not rank_file and "TOKENIZER_DIR" not in os.environ:
             raise StudyError("Name a rank file, or set TOKENIZER_DIR.")
         path = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_RANK_FILE)
-        self._tables = spark.sparkContext.broadcast(_tables(read_ranks(path)))
+        self._tables = spark.sparkContext.broadcast(_tables(read_ranks(path, max_rank_file_bytes)))
 
     def encode(self, text: Column | str) -> Column:
         """The array of a text's token ids."""

@@ -1,30 +1,30 @@
 """A two-level index from URLs to the places of their captures in web archives.
 
 The lower level is one line per capture, sorted by a key with the host's labels reversed and cut
-into compressed blocks. The upper level is a sparse directory with each block's first and last key.
-A lookup binary-searches the directory, reads just those blocks by range, and searches within them.
+into compressed blocks. The upper level is a sparse directory with each block's separator: the
+shortest start of its first line that sorts after the block before. A lookup binary-searches the
+directory, reads just those blocks by range, and searches within them.
 """
 
 import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from itertools import groupby, islice
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtape.cluster import task_count
-from moodtape.llm.member_files import MemberReader, MemberWriter
-from moodtape.sources import filesystem
+from moodtape.cluster import task_count, totals
+from moodtape.llm.member_files import MemberReader, MemberWriter, folder_uri
 
 BLOCK_LINES = 256
-# Blocks grow to stay below this number, and the directory keeps only the start of each key. That
-# bounds its broadcast at some 35 MB.
-MAX_BLOCKS = 100_000
-_DIRECTORY_KEY_BYTES = 128
+# Blocks grow with the measured keys, so that the directory stays within about this size.
+DIRECTORY_BYTES = 32 << 20
+_PLACE_BYTES = 250
 
-_DIRECTORY = "first binary, last binary, file string, offset long, length long"
+_DIRECTORY = "separator binary, file string, offset long, length long"
 _URL_PARTS = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#:]*)([^/?#]*)([^?#]*)\??([^#]*)"
 
 
@@ -47,30 +47,38 @@ def url_key(url: Column | str) -> Column:
     )
 
 
+def blocks_with(separators: list[bytes], prefix: bytes) -> range:
+    """The blocks that can hold a line with that prefix. No UTF-8 text has the byte 0xff."""
+    first = max(bisect_right(separators, prefix) - 1, 0)
+    return range(first, bisect_left(separators, prefix + b"\xff"))
+
+
 class CaptureIndex:
     """The index in a folder that all executors share."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._blocks = filesystem.qualified(spark, f"{folder}/blocks")
+        self._blocks = folder_uri(spark, f"{folder}/blocks")
         self._directory = f"{folder}/directory"
 
     def write(self, entries: DataFrame, block_lines: int = BLOCK_LINES) -> None:
-        """Index a stored table of `key` and `entry`, a text of one line.
+        """Index a stored table of `key` and `entry`, a text of one line. No row comes twice.
 
         Whole lines are range-partitioned, so a URL with very many captures spreads over tasks.
         """
         blocks = self._blocks
-        block_lines = max(block_lines, math.ceil(entries.count() / MAX_BLOCKS))
+        size = totals(entries, size=F.sum(F.octet_length("key") + _PLACE_BYTES))["size"] or 0
+        block_lines = max(block_lines, math.ceil(size / DIRECTORY_BYTES))
 
         def write_blocks(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lines = (line for batch in rows for line in batch["line"].to_pylist())
-            directory = []
+            directory, last = [], None
             with MemberWriter(blocks, ".cdxj.gz") as writer:
                 while block := list(islice(lines, block_lines)):
-                    first, last = (block[end][:_DIRECTORY_KEY_BYTES] for end in (0, -1))
+                    separator = block[0][: len(commonprefix([block[0], last or block[0]])) + 1]
                     place = writer.write(b"\n".join(block) + b"\n")
-                    directory.append({"first": first, "last": last} | place)
+                    directory.append({"separator": separator} | place)
+                    last = block[-1]
             if directory:
                 yield pa.RecordBatch.from_pylist(directory)
 
@@ -87,17 +95,11 @@ class CaptureIndex:
         """The same for all keys that start with a `prefix`; `com,example` covers a domain."""
         blocks = self._blocks
         directory = self._spark.read.schema(_DIRECTORY).parquet(self._directory).toArrow()
-        directory = directory.sort_by([("first", "ascending"), ("last", "ascending")])
-        shared = self._spark.sparkContext.broadcast(directory.to_pydict())
+        shared = self._spark.sparkContext.broadcast(directory.sort_by("separator").to_pydict())
 
         @F.arrow_udf("array<int>")
         def search_directory(wanted: pa.Array) -> pa.Array:
-            firsts, lasts = shared.value["first"], shared.value["last"]
-            starts = [prefix[:_DIRECTORY_KEY_BYTES] for prefix in wanted.to_pylist()]
-            found = [
-                range(bisect_left(lasts, start), bisect_right(firsts, start + b"\xff"))
-                for start in starts
-            ]
+            found = [blocks_with(shared.value["separator"], one) for one in wanted.to_pylist()]
             return pa.array(map(list, found), pa.list_(pa.int32()))
 
         def search_blocks(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

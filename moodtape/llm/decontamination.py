@@ -149,7 +149,8 @@ def mark_contamination(
 
     Null and empty texts, on either side, have no words and match nothing. An item without an id
     contaminates but is not listed, and a repeated item counts once. Every row of `docs` is judged
-    on its own. A benchmark larger than `block_bytes` takes one pass over the corpus per block.
+    on its own. A benchmark larger than `block_bytes` takes one pass over the corpus per block. A
+    text is handled whole, in up to 50 times its size of memory.
     """
     first, *others = _blocks(benchmark, block_bytes)
     rows = docs.select(F.struct("*").alias("doc"), "text")

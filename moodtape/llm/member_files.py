@@ -6,11 +6,26 @@ mount, HDFS, S3 or GCS, with the credentials of the executors' environment.
 
 import gzip
 import uuid
+from collections.abc import Iterator
 from contextlib import AbstractContextManager
 
+import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+
+from moodtape.errors import StudyError
+from moodtape.sources import filesystem
 
 _COMPRESSION_LEVEL = 3
+_SCHEMES = ("abfs", "abfss", "file", "gs", "hdfs", "s3", "s3a")
+
+
+def folder_uri(spark: SparkSession, folder: str) -> str:
+    """The URI under which tasks open a folder. One that only Hadoop can open is an error."""
+    uri = filesystem.qualified(spark, folder)
+    if uri.split(":")[0] not in _SCHEMES:
+        raise StudyError(f"Archives need range reads, which {uri} lacks. Use one of {_SCHEMES}.")
+    return uri
 
 
 def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -20,49 +35,54 @@ def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
 class MemberWriter(AbstractContextManager):
     """Appends members to new files of about `file_bytes` in a folder.
 
-    Every file has a name of its own and gets it only when complete. A retried or speculative task
-    therefore never touches another's file, and readers go by the names that Spark committed.
+    Every file has a name of its own. A retried or speculative task therefore never touches
+    another's file, and readers go by the names that Spark committed.
     """
 
-    def __init__(self, folder_uri: str, suffix: str, file_bytes: int = 1 << 30) -> None:
-        self._system, self._folder = _open_folder(folder_uri)
+    def __init__(self, uri: str, suffix: str, file_bytes: int = 1 << 30) -> None:
+        self._system, self._folder = _open_folder(uri)
         self._suffix, self._file_bytes = suffix, file_bytes
         self._name, self._stream = "", None
 
     def write(self, content: bytes) -> dict:
         """Add a member, and return its `file`, `offset` and `length`."""
         if self._stream is not None and self._stream.tell() >= self._file_bytes:
-            self._finish()
+            self.__exit__()
         if self._stream is None:
             self._name = uuid.uuid4().hex + self._suffix
             self._system.create_dir(self._folder)
-            self._stream = self._system.open_output_stream(self._draft(), compression=None)
+            path = f"{self._folder}/{self._name}"
+            self._stream = self._system.open_output_stream(path, compression=None)
         offset = self._stream.tell()
         length = self._stream.write(gzip.compress(content, _COMPRESSION_LEVEL, mtime=0))
         return {"file": self._name, "offset": offset, "length": length}
 
-    def _draft(self) -> str:
-        return f"{self._folder}/.{self._name}.open"
+    def __exit__(self, *_: object) -> None:
+        if self._stream is not None:
+            self._stream.close()
+            self._stream = None
 
-    def _finish(self) -> None:
-        self._stream.close()
-        self._stream = None
-        self._system.move(self._draft(), f"{self._folder}/{self._name}")
 
-    def __exit__(self, error_type: type | None, *_: object) -> None:
-        if self._stream is None:
-            return
-        if error_type is None:
-            self._finish()
-        else:
-            self._stream.close()
+def publish(files: DataFrame, draft_uri: str, uri: str) -> None:
+    """Have the executors move each named `file` to another folder. A retry skips what has moved."""
+
+    def move(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (system, drafts), (_, folder) = _open_folder(draft_uri), _open_folder(uri)
+        for batch in rows:
+            system.create_dir(folder)
+            for name in batch["file"].to_pylist():
+                if not system.get_file_info(f"{folder}/{name}").is_file:
+                    system.move(f"{drafts}/{name}", f"{folder}/{name}")
+            yield batch
+
+    files.distinct().mapInArrow(move, files.schema).write.format("noop").mode("append").save()
 
 
 class MemberReader(AbstractContextManager):
     """Reads members of the files in a folder, keeping the last file open."""
 
-    def __init__(self, folder_uri: str) -> None:
-        self._system, self._folder = _open_folder(folder_uri)
+    def __init__(self, uri: str) -> None:
+        self._system, self._folder = _open_folder(uri)
         self._name, self._stream = "", None
 
     def read(self, file: str, offset: int, length: int) -> bytes:

@@ -182,7 +182,8 @@ class QualityModel(NamedTuple):
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score`, the probability of good quality, which depends on the whole text alone.
 
-        Null, empty and blank texts all get the score of a text without words.
+        Null, empty and blank texts all get the score of a text without words. A text is handled
+        whole, in up to 50 times its size of memory.
         """
         return docs.withColumn("score", self._score(docs))
 

@@ -108,7 +108,8 @@ def find_secrets(
 
     A span has `start`, `end` and `value_start` in code points with the end exclusive, its `kind`,
     and the number of its `rule`. Spans of different kinds may overlap. Null and empty texts have
-    none, and every row is scanned on its own. A stored `index` of all trigrams can be reused.
+    none, and every row is scanned on its own. A stored `index` of all trigrams can be reused. A
+    text is handled whole, in a few times its size of memory.
     """
     derived = enumerate(trigram_index.trigram_query(rule.pattern) for rule in rules)
     queries = {order: query for order, query in derived if query != trigram_index.ANYTHING}

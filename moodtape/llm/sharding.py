@@ -58,7 +58,8 @@ def assign_shards(
 
     A document's `size` is its text's UTF-8 bytes plus 1 for a separator. Equal texts are one
     indivisible group; a null text equals an empty one, and a repeated row counts each time. A
-    group above the capacity, or above an even share, has a shard to itself.
+    group above the capacity, or above an even share, has a shard to itself. Groups of equal size
+    are taken in a fixed pseudo-random order of their digests.
 
     Returns one row per input row: `doc_id`, `size`, `text_crc32`, the text's `digest`, `shard`,
     and `slot`, which runs from 0 in each shard. The result depends on the rows alone.

@@ -181,8 +181,9 @@ def remove_repeats(docs: DataFrame, window: int = 35, chunk_bytes: int = CHUNK_B
     Returns one row per input row: `doc_id`, `n_words`, `n_removed`, the maximal removed `spans`
     (word positions, end exclusive) and `kept_text` (the other words, joined by single spaces).
 
-    A task needs about 30 times `chunk_bytes` of memory. Larger chunks fill the packets better,
-    which lowers the cost of the exchanges on a large corpus; the result is the same.
+    A task needs about 30 times `chunk_bytes` of memory, or 30 times a text that is longer. Larger
+    chunks fill the packets better, which lowers the cost of the exchanges on a large corpus; the
+    result is the same.
     """
     if window < 1:
         raise ValueError("A window has at least one word.")

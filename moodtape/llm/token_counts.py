@@ -45,7 +45,7 @@ def length_histogram(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     repeats `total_docs` and `total_tokens`.
 
     Null and empty texts have length 0, repeated rows count each time, and an empty corpus has no
-    rows.
+    rows. See `Tokenizer` for what a very long text costs.
     """
     lengths = docs.select(F.size(tokenizer.encode("text")).cast("long").alias("n_tokens"))
     counts = scratch.store(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")))

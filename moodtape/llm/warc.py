@@ -1,8 +1,9 @@
 """Writing pages to WARC 1.1 archives with a capture index, and reading them back by URL.
 
 An archive folder holds `records/`, with `.warc.gz` files of one gzip member per record, and
-`index/` (see `capture_index`). The index's directory is written last and names only files of tasks
-that succeeded, so an archive that can be opened is complete.
+`index/` (see `capture_index`). Files reach `records/` only once Spark has committed their task;
+what failed attempts wrote stays in `_drafts/`. The index's directory is written last, so an archive
+that can be opened is complete.
 """
 
 import hashlib
@@ -23,7 +24,7 @@ from moodtape.errors import StudyError
 from moodtape.llm.batches import SLICE_BYTES
 from moodtape.llm.capture_index import BLOCK_LINES, CaptureIndex, url_key
 from moodtape.llm.corpus import broadcast_if_few, text_digest
-from moodtape.llm.member_files import MemberReader, MemberWriter
+from moodtape.llm.member_files import MemberReader, MemberWriter, folder_uri, publish
 from moodtape.operators.joins import salted_join
 from moodtape.sources import filesystem, scratch
 
@@ -147,7 +148,7 @@ class WebArchive:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, folder.rstrip("/")
-        self._records = filesystem.qualified(spark, f"{self._folder}/records")
+        self._records = folder_uri(spark, f"{self._folder}/records")
         self._index = CaptureIndex(spark, f"{self._folder}/index")
 
     def write(
@@ -163,15 +164,15 @@ class WebArchive:
         Of equal payloads with at least `min_revisit_bytes`, the one with the largest `page_id` is
         a response and the others revisit it. Null html is an empty payload, a null id is the
         least, and a null URL is written as `about:blank`. A repeated row gives a repeated record.
-        No rows give an archive in which nothing is found.
+        No rows give an archive in which nothing is found. A page is held whole, a few times over.
         """
         if filesystem.list_names(self._spark, self._folder):
             raise StudyError(f"{self._folder} is not empty. Write each archive to a new folder.")
-        records = self._records
+        drafts = folder_uri(self._spark, f"{self._folder}/_drafts")
         date = f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
 
         def write_records(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with MemberWriter(records, ".warc.gz", file_bytes) as writer:
+            with MemberWriter(drafts, ".warc.gz", file_bytes) as writer:
                 for batch in rows:
                     captures = []
                     for row in batch.to_struct_array():
@@ -185,6 +186,7 @@ class WebArchive:
             typed = _with_originals(pages, min_revisit_bytes, store)
             typed = typed.select("page_id", "url", "payload", "original")
             captures = store(typed.mapInArrow(write_records, from_arrow_schema(_CAPTURES)))
+            publish(captures.select("place.file"), drafts, self._records)
             self._index.write(store(_index_entries(captures)), block_lines)
 
     def fetch(self, urls: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """The quality classifier, on held-out labels and on odd input."""
 
+import re
+
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from moodtape.llm import jobs
+from moodtape.llm import jobs, quality
 from moodtape.llm.network import best_temperature, fit_network
 from moodtape.llm.quality import QualityModel, learn_word_vectors
 from tests.llm.support import ODD_ROWS, corpus, prose, table
@@ -80,3 +83,48 @@ def test_the_temperature_undoes_overconfidence():
     logits = random.normal(0, 2, 20_000)
     outcomes = (random.random(len(logits)) < 1 / (1 + np.exp(-logits))).astype(float)
     assert best_temperature(3 * logits, outcomes) == pytest.approx(3, rel=0.1)
+
+
+def plain_slots(text: str | None) -> list[list[int]]:
+    """The slots of a text's words, and those of their shapes."""
+
+    def slot(word: bytes, count: int) -> int:
+        return int.from_bytes(xxhash.xxh3_128_digest(word)[:8], "little") % count
+
+    def shape(word: bytes) -> bytes:
+        for kind, stand_in in ((rb"[a-z\x80-\xff]", b"a"), (b"[A-Z]", b"A"), (b"[0-9]", b"0")):
+            word = re.sub(kind, stand_in, word)
+        return re.sub(rb"(?s)(.)\1+", rb"\1", word)
+
+    found = (text or "").encode().split()
+    shapes = [quality.WORD_SLOTS + slot(shape(word), quality.SHAPE_SLOTS) for word in found]
+    return [[slot(word, quality.WORD_SLOTS) for word in found], shapes]
+
+
+def test_vectors_pooling_and_scores_equal_a_word_by_word_version(spark):
+    rows = [(n, prose(n, 30, 40) + " BUY!! Now, 24/7" * (n % 2 * 5)) for n in range(40)] + ODD_ROWS
+    model = QualityModel.fit(corpus(spark, rows), labels(spark, [(n, n % 2) for n in range(40)]))
+
+    index, contexts = np.zeros(model.vectors.T.shape), np.zeros(model.vectors.T.shape)
+    for places, sign in zip(quality._index_places(), (1, 1, -1, -1)):
+        index[np.arange(len(index)), places] = sign
+    for slots in (slots for _, text in rows for slots in plain_slots(text)):
+        for left, right in zip(slots, slots[1:]):
+            contexts[left] += index[right]
+            contexts[right] += index[left][::-1]
+    vectors = contexts / np.maximum(np.linalg.norm(contexts, axis=1, keepdims=True), 1) + index / 4
+    assert np.allclose(model.vectors.T, vectors, atol=1e-6)
+
+    def score(text: str | None) -> float:
+        found, net = (text or "").encode().split(), model.network
+        phrases = list(zip(found, found[1:], found[2:]))
+        again = [place for place, phrase in enumerate(phrases) if phrase in phrases[:place]]
+        pools = [own for slots in plain_slots(text) for own in (slots, [slots[n] for n in again])]
+        means = [vectors[pool].sum(axis=0) / max(len(found), 1) for pool in pools]
+        features = np.append(means, max(len(found), 1) ** -0.5) - net.centre
+        hidden = np.maximum(features @ net.hidden_weights + net.hidden_bias, 0)
+        logit = hidden @ net.output_weights + net.output_bias[0]
+        return float(1 / (1 + np.exp(-logit / net.temperature)))
+
+    found = model.score(corpus(spark, rows)).select("doc_id", "text", "score")
+    assert_same_rows(found, [(*row, score(row[1])) for row in rows], tolerance=1e-5)

@@ -1,11 +1,13 @@
 """Sharding against best fit decreasing done item by item."""
 
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
 
 from moodtape.llm.bin_packing import pack_by_capacity, pack_evenly
+from moodtape.llm.jobs import even_shards
 from moodtape.llm.sharding import assign_shards, write_shards
 from tests.llm.support import ODD_ROWS, corpus, prose
 from tests.support import assert_same_rows, frame_of, session_settings
@@ -81,3 +83,15 @@ def test_an_empty_corpus_and_unclear_options(spark):
     assert assign_shards(corpus(spark, []), n_shards=16).count() == 0
     with pytest.raises(ValueError):
         assign_shards(corpus(spark, []), n_shards=4, capacity=100)
+
+
+def test_the_job_describes_every_row_and_balances_the_bytes(spark, tmp_path):
+    corpus(spark, ROWS).write.parquet(f"{tmp_path}/documents.parquet")
+    result = even_shards(spark, str(tmp_path)).toArrow()
+    texts = [(doc_id, (text or "").encode()) for doc_id, text in ROWS]
+    expected = [(doc_id, len(text) + 1, zlib.crc32(text), "bytes", None) for doc_id, text in texts]
+    assert_same_rows(result.drop_columns(["shard", "slot"]), expected)
+    shards = frame_of(result, "slot").groupby("shard")
+    assert list(shards.groups) == list(range(16))
+    assert all(slots.tolist() == list(range(len(slots))) for _, slots in shards.slot)
+    assert shards["size"].sum().max() < 1.01 * shards["size"].sum().min()

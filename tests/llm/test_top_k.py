@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from moodtape.llm.top_k import quantise, top_inner_products
 from tests.llm.support import table
@@ -58,3 +59,8 @@ def test_vectors_with_many_or_few_ties(spark, levels, options):
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(0, []), (1, [])], ODD_VECTORS])
 def test_fewer_candidates_than_asked_for(spark, rows):
     assert_same_rows(search(spark, rows, 10), by_multiplying(rows, 10))
+
+
+def test_a_score_beyond_64_bits_is_an_error(spark):
+    with pytest.raises(PythonException, match="OverflowError"):
+        search(spark, [(0, [1e9, 1e9]), (1, [1e9, 1e9])], 1).collect()

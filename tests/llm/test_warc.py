@@ -4,11 +4,13 @@ import gzip
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
 from moodtape.errors import StudyError
-from moodtape.llm.capture_index import url_key
+from moodtape.llm.capture_index import CaptureIndex, blocks_with, url_key
+from moodtape.llm.member_files import publish
 from moodtape.llm.warc import WebArchive
 from tests.llm.support import prose, table
 from tests.support import assert_same_rows
@@ -60,7 +62,7 @@ def test_lookups_find_just_what_they_ask_for(spark, folder):
     assert_same_rows(domain, expected(PAGES[:60]))
 
 
-def test_the_files_read_in_sequence_as_plain_warc(folder):
+def scanned(folder: Path) -> list[tuple[dict, bytes]]:
     records = []
     for path in folder.glob("records/*.warc.gz"):
         with gzip.open(path) as stream:
@@ -71,6 +73,47 @@ def test_the_files_read_in_sequence_as_plain_warc(folder):
                 assert (version, stream.read(4)) == (b"WARC/1.1\r\n", b"\r\n\r\n")
                 assert re.fullmatch(r"<urn:uuid:[0-9a-f-]{36}>", fields["WARC-Record-ID"])
                 records.append((fields, block))
+    return records
+
+
+def test_lookups_equal_a_scan_of_the_files(spark, folder):
+    records, urls = scanned(folder), {url for _, url, _ in PAGES[:105:4]}
+    payloads = {f["WARC-Record-ID"]: block.split(b"\r\n\r\n", 1)[1] for f, block in records}
+    wanted = [
+        (int(f["Page-ID"]), f["WARC-Type"], payloads[f.get("WARC-Refers-To", f["WARC-Record-ID"])])
+        for f, _ in records
+        if f["WARC-Target-URI"] in urls
+    ]
+    found = WebArchive(spark, str(folder)).fetch(table(spark, zip(urls), "url string"))
+    assert_same_rows(found.select("page_id", "record_type", "payload"), wanted)
+
+
+def test_keys_with_a_long_common_start_need_two_blocks_at_most(spark, tmp_path):
+    start, count = "org,example)/" + "deep/" * 60, 100_000
+    entries = spark.range(count).selectExpr(f"concat('{start}', id) AS key", "'place' AS entry")
+    CaptureIndex(spark, str(tmp_path)).write(entries)
+    separators = sorted(pq.read_table(tmp_path / "directory")["separator"].to_pylist())
+    needed = {len(blocks_with(separators, f"{start}{n} ".encode())) for n in range(count)}
+    assert len(separators) > 300 and needed <= {1, 2}
+
+
+def test_only_committed_files_are_published_however_often_that_is_tried(spark, tmp_path):
+    for name in ("committed", "abandoned"):
+        (tmp_path / name).touch()
+    for _ in range(2):
+        files = table(spark, [("committed",)] * 3, "file string")
+        publish(files, tmp_path.as_uri(), (tmp_path / "records").as_uri())
+    assert [path.name for path in tmp_path.glob("records/*")] == ["committed"]
+
+
+def test_a_folder_without_range_reads_is_refused_at_once(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.web.link./out", tmp_path.as_uri())
+    with pytest.raises(StudyError, match="range reads"):
+        WebArchive(spark, "viewfs://web/out/archive")
+
+
+def test_the_files_read_in_sequence_as_plain_warc(folder):
+    records = scanned(folder)
     responses = {f["WARC-Record-ID"] for f, _ in records if f["WARC-Type"] == "response"}
     revisits = [(f, block) for f, block in records if f["WARC-Type"] == "revisit"]
     assert len(records) == len(PAGES) and len(revisits) == 30
