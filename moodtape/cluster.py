@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from moodtape.errors import StudyError
 
@@ -16,10 +16,14 @@ from moodtape.errors import StudyError
 SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # Tables that are bucketed by asset then join on asset and date where they lie.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
 }
 
 # On one machine, more tasks per core than this only add overhead.
 _LOCAL_TASKS_PER_CORE = 4
+_ONE_TASK_BYTES = 32 << 20
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -49,6 +53,27 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * splits <= cores else scan
 
 
+def fits_one_task(scan: DataFrame) -> bool:
+    """Whether the files behind a scan are so small that no skew in them can matter."""
+    return scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _ONE_TASK_BYTES
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict) -> Iterator[None]:
+    """Apply some settings for the length of a `with` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`. Only local mode may leave it unset."""
     context = spark.sparkContext
@@ -78,6 +103,13 @@ def totals(rows: DataFrame, **aggregates: Column) -> dict:
     return rows.agg(*[value.alias(name) for name, value in aggregates.items()]).first().asDict()
 
 
+def observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
+    """`rows`, and `totals` of them that are there once they have been written, at no extra pass."""
+    observation = Observation()
+    named = [value.alias(name) for name, value in aggregates.items()]
+    return rows.observe(observation, *named), observation
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached for the actions in a `with` block. Lost blocks are recomputed."""

@@ -31,17 +31,13 @@ def closes_quotes(line: Column) -> Column:
     return ~line.rlike(rf"\A{_QUOTED}\z")
 
 
-def _unquoted(cell: Column) -> Column:
-    quoted = cell.startswith('"') & cell.endswith('"') & (cell != '"')
-    inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(quoted, inner).otherwise(cell)
-
-
 def cells(record: Column) -> Column:
-    """The cells of one record, with quoting undone."""
-    written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"))
-    unquoted = F.transform(written, _unquoted)
-    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+    """The cells of one record, with quoting undone. What follows a closing quote stays as it is."""
+    ended, cell = F.concat(record, F.lit(",")), F.lit(f'(?:"({_QUOTED})")?([^,]*+),')
+    quoted, plain = (F.regexp_extract_all(ended, cell, group) for group in (1, 2))
+    unquoted = F.transform(quoted, lambda text: F.replace(text, F.lit('""'), F.lit('"')))
+    joined = F.zip_with(unquoted, plain, lambda inside, after: F.concat(inside, after))
+    return F.when(record.contains('"'), joined).otherwise(F.split(record, ","))
 
 
 def integer(cell: Column) -> Column:

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtape import schemas
-from moodtape.cluster import task_count
 from moodtape.config import PRICE_END, PRICE_START, Period
 from moodtape.errors import StudyError
 from moodtape.functions import text
@@ -41,7 +40,7 @@ def scored_posts_by_period(inputs: Inputs) -> DataFrame:
     posts, assets = inputs.texts("posts"), inputs.table("assets")
     wanted = periods.in_any_period(inputs.periods)
     matched = routing.mentions(posts, assets, schemas.POST_FIELDS[1:], wanted=wanted)
-    matched = matched.repartitionByRange(task_count(inputs.spark), "asset", "created_utc")
+    matched = matched.hint("rebalance", "asset")
     texts = {"full_text": text.full_text(), "clean_text": text.clean_text(text.full_text())}
     scored = scorer(inputs).score(matched.withColumns(texts), F.col("clean_text"))
     return periods.posts_by_period(scored, inputs.periods).select(
@@ -94,6 +93,13 @@ def study_prices(inputs: Inputs, start: date = PRICE_START, end: date = PRICE_EN
     return prices.current_asset_prices(bars, inputs.table("assets"))
 
 
+def price_series(inputs: Inputs, prices_path: str | None, asset: str | None = None) -> DataFrame:
+    """The bars per asset: those stored at a path, or else `all_prices`."""
+    if prices_path is None:
+        return all_prices(inputs, asset)
+    return read_stored(inputs.spark, prices_path, schemas.PRICES, optional="full_bar boolean")
+
+
 def archive_features(
     inputs: Inputs,
     sentiment_path: str | None = None,
@@ -102,11 +108,7 @@ def archive_features(
 ) -> DataFrame:
     """The daily features of the archive and the bars, or of stored series in place of either."""
     merged = periods.merge_periods(period_series(inputs, sentiment_path), inputs.periods)
-    if prices_path is None:
-        bars = all_prices(inputs, asset)
-    else:
-        bars = read_stored(inputs.spark, prices_path, schemas.PRICES)
-    aligned = features.daily_features(merged, bars)
+    aligned = features.daily_features(merged, price_series(inputs, prices_path, asset))
     return aligned if asset is None else aligned.where(F.col("asset") == asset)
 
 

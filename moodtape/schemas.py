@@ -24,6 +24,7 @@ STRATEGY_PARAMS = (
 LEXICON = "token string, valence double"
 WORD_LISTS = "token string, list_name string"
 LEMMAS = "token string, lemma string"
+IDIOMS = "phrase string, valence double"
 
 INPUT_TABLES = {
     "posts": POSTS,
@@ -37,6 +38,7 @@ INPUT_TABLES = {
     "lexicon": LEXICON,
     "word_lists": WORD_LISTS,
     "lemmas": LEMMAS,
+    "idioms": IDIOMS,
 }
 
 # The columns that no row may leave empty.
@@ -52,6 +54,7 @@ KEY_COLUMNS = {
     "lexicon": ("token",),
     "word_lists": ("token", "list_name"),
     "lemmas": ("token",),
+    "idioms": ("phrase",),
 }
 
 # Stored results that other jobs read.
@@ -60,6 +63,7 @@ PRICES = (
     "asset string, date date, close double, high double, low double, open double, volume bigint"
 )
 DAILY_SENTIMENT = "asset string, period string, date date, n_posts bigint, avg_sentiment double"
+WORD_TAGGER = "place bigint, symbol string, probabilities array<double>"
 SENTIMENT_HISTORY = (
     "asset string, date date, known_from timestamp, known_to timestamp, n_posts bigint, "
     "avg_sentiment double"

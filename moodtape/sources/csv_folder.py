@@ -6,6 +6,7 @@ its own header. The calendar bounds price and sentiment files. Post files can be
 `read_post_folder` reads a live folder's in splits.
 """
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,15 +14,18 @@ from pyspark.sql import functions as F
 
 from moodtape.functions import csv_text
 from moodtape.functions.dates import parse_day, parse_utc_day, parse_utc_time
+from moodtape.operators.joins import salted_join
 from moodtape.schemas import BAR_FIELDS, POST_FIELDS, PRICE_FIELDS
-from moodtape.sources import csv_splits, filesystem
+from moodtape.sources import csv_splits, filesystem, scratch
 
 # The names of the kinds of file.
 PRICE_FILE = r"(?s)\A(.*)_prices\.csv\z"
 SENTIMENT_FILE = r"(?s)\Adaily_sentiment_(.+)_full\.csv\z"
 PERIOD_FILE = r"(?s)\Adaily_sentiment_([^_]+)_(.+)(?<!_full)\.csv\z"
 MARKET_FILE = "daily_sentiment_full.csv"
-POST_FILE = r"(?s)\Aposts_([^_]+)_(.+)\.csv\z"
+# Like PERIOD_FILE, where no merged files are expected, so that a period's name may end in _full.
+READY_FILE = r"(?s)\Adaily_sentiment_([^_]+)_(?!full\.csv\z)(.+)\.csv\z"
+POST_PREFIX = "posts_"
 
 # A table in an exported folder. It names the files that only an earlier export made.
 RETIRED = "retired.parquet"
@@ -47,11 +51,15 @@ def read_texts(spark: SparkSession, folder: str) -> DataFrame:
     return scan.select(name.alias("file_name"), F.col("value").alias("file_text"))
 
 
+def file_names(scan: DataFrame) -> DataFrame:
+    """The `file_name` of every file behind a scan, without opening any."""
+    return filesystem.scanned_files(scan).select(csv_splits.file_name("uri").alias("file_name"))
+
+
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per CSV file in a folder, except retired ones. The listing adds the empty files."""
     filled = read_texts(spark, folder)
-    listed = filesystem.scanned_files(filled).select(csv_splits.file_name("uri"), F.lit(""))
-    listed = listed.toDF(*filled.columns)
+    listed = file_names(filled).withColumn("file_text", F.lit(""))
     files = filled.unionByName(listed.join(filled.select("file_name"), "file_name", "left_anti"))
     if filesystem.exists(spark, f"{folder}/{RETIRED}"):
         return files.join(spark.read.parquet(f"{folder}/{RETIRED}"), "file_name", "left_anti")
@@ -141,12 +149,37 @@ def _last_lines(lines: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
     return lines.groupBy(*keys, "date").agg(*values)
 
 
-def period_series(files: DataFrame) -> DataFrame:
+def period_series(files: DataFrame, pattern: str = PERIOD_FILE) -> DataFrame:
     """The days of the per-period sentiment files, whose names give the asset and the period."""
-    lines = _sentiment_lines(files, PERIOD_FILE).withColumn("period", _name_part(PERIOD_FILE, 2))
+    lines = _sentiment_lines(files, pattern).withColumn("period", _name_part(pattern, 2))
     return _last_lines(lines, ["asset", "period"], ["avg_sentiment"])
 
 
+def with_ready_series(scored: DataFrame, files: DataFrame) -> DataFrame:
+    """Add the per-period sentiment files to some series. Even an empty one replaces its series."""
+    others = scored.join(named_series(files, READY_FILE), ["asset", "period"], "left_anti")
+    return others.unionByName(period_series(files, READY_FILE))
+
+
+def named_series(files: DataFrame, pattern: str) -> DataFrame:
+    """The `asset` and `period` of every file of a kind whose name gives both."""
+    named = files.where(F.col("file_name").rlike(pattern))
+    return named.select(_name_part(pattern, 1), _name_part(pattern, 2)).toDF("asset", "period")
+
+
+def bars_of(assets: DataFrame, files: DataFrame) -> DataFrame:
+    """One bar per day from each asset's price file. A `full_bar` has all that its file can give."""
+    optional = [name for name in BAR_FIELDS if name != "close"]
+    absent = F.struct(*[(_place(name.capitalize()) == 0).alias(name) for name in optional])
+    headers = _with_header(files, PRICE_FILE).select("file_name", absent.alias("absent"))
+    own = assets.select("asset", price_file_name("asset").alias("file_name")).distinct()
+    bars = _last_lines(price_lines(files), ["file_name"], BAR_FIELDS)
+    given = [F.col(name).isNotNull() | F.col("absent")[name] for name in optional]
+    full_bar = F.least(F.col("close").isNotNull(), *given).alias("full_bar")
+    joined = bars.join(own.join(headers, "file_name"), "file_name")
+    return joined.select("asset", "date", *BAR_FIELDS, full_bar)
+
+
 def market_series(files: DataFrame) -> DataFrame:
     """The days of one market-wide sentiment series that lies in these files."""
     return _last_lines(_sentiment_lines(files, "(.*)"), [], ["avg_sentiment"])
@@ -164,10 +197,15 @@ def _dated(lines: DataFrame) -> DataFrame:
     return lines.withColumn("date", F.explode(F.when(F.col("date").isNotNull(), F.array("date"))))
 
 
-def _typed_posts(cells: DataFrame) -> DataFrame:
+def post_file(prefix: str) -> str:
+    """The pattern of the names of post files: the prefix, the asset, an underscore, the period."""
+    return rf"(?s)\A{re.escape(prefix)}([^_]+)_(.+)\.csv\z"
+
+
+def _typed_posts(cells: DataFrame, prefix: str) -> DataFrame:
     return cells.select(
-        _name_part(POST_FILE, 1).alias("asset"),
-        _name_part(POST_FILE, 2).alias("period"),
+        _name_part(post_file(prefix), 1).alias("asset"),
+        _name_part(post_file(prefix), 2).alias("period"),
         "id",
         "title",
         "selftext",
@@ -177,18 +215,66 @@ def _typed_posts(cells: DataFrame) -> DataFrame:
     )
 
 
-def post_lines(files: DataFrame) -> DataFrame:
+def post_lines(files: DataFrame, prefix: str = POST_PREFIX) -> DataFrame:
     """Every record of the post files, with its text unchanged."""
     places = {name: _place(name) for name in POST_FIELDS}
-    return _typed_posts(_data_lines(_with_header(files, POST_FILE), places))
+    return _typed_posts(_data_lines(_with_header(files, post_file(prefix)), places), prefix)
 
 
-def read_post_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_post_folder(spark: SparkSession, folder: str, prefix: str = POST_PREFIX) -> DataFrame:
     """What `post_lines` gives, from a live folder. Many tasks share a large file."""
-    records = csv_splits.read_records(spark, folder, "posts_*.csv")
+    records = csv_splits.read_records(spark, folder, f"{re.escape(prefix)}*.csv", strict=False)
     located = records.withColumn("places", F.array(*map(_place, POST_FIELDS)))
-    chosen = located.where(F.col("file_name").rlike(POST_FILE))
-    return _typed_posts(_cells(chosen, ["file_name"], POST_FIELDS))
+    chosen = located.where(F.col("file_name").rlike(post_file(prefix)) & (F.col("record_no") > 0))
+    return _typed_posts(_cells(chosen, ["file_name"], POST_FIELDS), prefix)
+
+
+def _judged(records: DataFrame) -> DataFrame:
+    """Each record's `date`, if its file has dates, and the `faults` that it shows by itself."""
+    name, number, date = map(F.col, ("file_name", "record_no", "date"))
+    has_prices = name.endswith("_prices.csv")
+    is_dated = has_prices | name.startswith("daily_sentiment_")
+    date_place = F.when(has_prices, _date_place()).otherwise(_place("date"))
+    value_place = F.when(has_prices, _place("Close")).otherwise(_place("avg_sentiment"))
+    split = records.withColumn("cells", csv_text.cells(F.col("line"))).withColumns(
+        {
+            "syntax": csv_splits.syntax_fault(),
+            "day": F.coalesce(F.get("cells", date_place - 1), F.lit("")),
+            "value": F.get("cells", value_place - 1),
+        }
+    )
+    day, is_closed = F.col("day"), ~F.col("syntax").eqNullSafe("open_quote")
+    holds_day = is_dated & (date_place > 0) & (number > 0) & is_closed
+    is_ticker_line = has_prices & (number == 1) & (day == "")
+    parsed = F.when(has_prices, parse_utc_day(day)).otherwise(parse_day(day))
+    faults = F.array(
+        "syntax",
+        F.when(is_dated & (date_place == 0) & (number == 1), "no_date_column"),
+        F.when(holds_day & date.isNull() & ~is_ticker_line, "bad_date"),
+        F.when(date.isNotNull() & csv_text.finite_number(F.col("value")).isNull(), "no_value"),
+    )
+    dated = split.withColumn("date", F.when(holds_day, parsed))
+    return dated.select(name, number, date, F.array_compact(faults).alias("faults"))
+
+
+def record_faults(files: DataFrame, records: DataFrame) -> DataFrame:
+    """One row per `file_name`, `record_no` and `fault` among the records of some `files`.
+
+    Any file can have an 'open_quote', a wrong 'field_count', or be an 'empty_file'. A price or
+    sentiment file can also have 'no_date_column', or a 'bad_date', 'repeated_date' or 'no_value'.
+    """
+    judged, place = scratch.store(_judged(records)), ["file_name", "record_no"]
+    number = F.when(F.col("fault") == "no_date_column", 0).otherwise(F.col("record_no"))
+    own = judged.select(*place, F.explode("faults").alias("fault")).withColumn("record_no", number)
+    filled = judged.where("record_no = 1 OR array_contains(faults, 'open_quote')")
+    empty = files.join(filled, "file_name", "left_anti")
+    days = judged.dropna(subset="date").select(*place, F.struct("file_name", "date").alias("day"))
+    twice = days.groupBy("day").agg(F.count("*").alias("n"), F.min("record_no").alias("first"))
+    twice = scratch.store(twice.where("n > 1"))
+    is_later = F.col("record_no") > F.col("first")
+    repeats = salted_join(days, twice, "day", is_later, sizes=twice.drop("first"))
+    empty = empty.select("file_name", F.lit(0), F.lit("empty_file"))
+    return own.union(empty).union(repeats.select(*place, F.lit("repeated_date")))
 
 
 def price_file_problems(files: DataFrame) -> DataFrame:

@@ -6,13 +6,19 @@ These answers compose: first over the lines of each split, then over the splits
 tells every split how it begins. Only records that straddle splits are put together across tasks.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from moodtape.functions import csv_text
-from moodtape.sources import scratch
+from moodtape.sources import filesystem, scratch
 
 _SPLIT = ["file", "split"]
+_LINE = r"[^\r\n]*+(?:\r\n?|\n)"
+# A file of at most this size may as well be one row.
+_ROW_BYTES = 16 << 20
+_SNIFFED_BYTES = 1 << 16
 
 
 def file_name(uri: Column | str) -> Column:
@@ -32,13 +38,35 @@ def _ends_inside(steps: WindowSpec, starts_inside: Column) -> Column:
     return (F.coalesce(reset, starts_inside.cast("int")) + swaps) % 2 == 1
 
 
-def _lines(spark: SparkSession, folder: str, names: str) -> DataFrame:
-    line = F.col("value")
-    return spark.read.text(folder, lineSep="\n", pathGlobFilter=names).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
+def _text_rows(spark: SparkSession, path: str, names: str, strict: bool) -> DataFrame:
+    """The files' `text` in rows that end at a line end, with their `file` and `split`.
+
+    A file is cut at LF, unless it is large and its start shows that its lines end in CR alone.
+    Either way the rows add up to the same text.
+    """
+    file, cut_at_cr = F.col("_metadata.file_path"), []
+    if strict:
+        listing = spark.read.load(path, "binaryFile", pathGlobFilter=names)
+        for (uri,) in listing.where(F.col("length") > _ROW_BYTES).select(file).collect():
+            start = filesystem.first_bytes(spark, unquote(uri), _SNIFFED_BYTES)
+            cut_at_cr += [uri] if start.count(b"\r") > start.count(b"\n") + 1 else []
+
+    def cut_at(end: str) -> DataFrame:
+        scan = spark.read.text(path, lineSep=end, pathGlobFilter=names)
+        own = scan.where(file.isin(cut_at_cr) == (end == "\r"))
+        rows = own.select(file, "_metadata.file_block_start", F.concat("value", F.lit(end)))
+        return rows.toDF(*_SPLIT, "text")
+
+    return cut_at("\n").union(cut_at("\r")) if cut_at_cr else cut_at("\n")
+
+
+def _lines(rows: DataFrame, strict: bool) -> DataFrame:
+    line = F.col("text")
+    if strict:
+        rows = rows.withColumn("text", F.explode(F.regexp_extract_all(line, F.lit(_LINE), 0)))
+    return rows.select(
+        "*",
         F.monotonically_increasing_id().alias("place"),
-        line.alias("text"),
         csv_text.ends_in_quotes(line).alias("if_outside"),
         csv_text.ends_in_quotes(F.concat(F.lit('"'), line)).alias("if_inside"),
         csv_text.closes_quotes(line).alias("closes"),
@@ -68,11 +96,11 @@ def _split_states(lines: DataFrame) -> DataFrame:
 
 
 def _joined(*order: str) -> Column:
-    """Aggregate: the texts as consecutive lines."""
-    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, "text")))["text"], "\n")
+    """Aggregate: the texts one after the other."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, "text")))["text"], "")
 
 
-def _pieces(lines: DataFrame) -> DataFrame:
+def _pieces(lines: DataFrame, strict: bool) -> DataFrame:
     """Each split's records, with their `number`. Number 0 goes on from the split before."""
     forward, in_split = _running(_SPLIT, "place"), Window.partitionBy(_SPLIT)
     placed = lines.join(_split_states(lines), _SPLIT)
@@ -80,7 +108,10 @@ def _pieces(lines: DataFrame) -> DataFrame:
     is_open = F.coalesce(F.lag("inside").over(in_split.orderBy("place")), "starts_inside")
     last_closing = F.max(F.when(F.col("closes"), F.col("place")).otherwise(-1)).over(in_split)
     goes_on = is_open & (F.col("closes_later") | (F.col("place") <= last_closing))
-    numbered = placed.withColumn("begins", ~goes_on)
+    numbered = placed.withColumns({"begins": ~goes_on, "is_open": is_open})
+    if strict:
+        is_no_record = F.col("is_open") | F.col("text").isin("\n", "\r", "\r\n")
+        numbered = numbered.where(~(F.col("begins") & is_no_record))
     numbered = numbered.withColumn("number", F.count_if("begins").over(forward))
     pieces = numbered.groupBy(*_SPLIT, "number").agg(_joined("place").alias("text"))
     return pieces.withColumn("at_edge", F.col("number").isin(0, F.max("number").over(in_split)))
@@ -95,22 +126,48 @@ def _records(pieces: DataFrame) -> DataFrame:
     )
     inner = pieces.where("NOT at_edge").drop("at_edge")
     records = inner.unionByName(stitched.select("file", "start.*", "text"))
-    ended = {"line": F.regexp_replace("text", r"\r\z", ""), "crlf": F.col("text").endswith("\r")}
-    return records.withColumns(ended)
+    return records.withColumn("line", F.regexp_replace("text", r"(?:\r\n?|\n)\z", ""))
+
+
+def _numbered(rows: DataFrame, strict: bool) -> DataFrame:
+    records = _records(scratch.store(_pieces(_lines(rows, strict), strict)))
+    opening = F.max(F.when(F.col("number") == 1, F.col("line"))).alias("opening")
+    splits, so_far = records.groupBy(_SPLIT), _running(["file"], "split")
+    # Joining by split keeps a large file from being one key.
+    per_split = splits.agg(F.count("*").alias("n"), opening).select(
+        *_SPLIT,
+        (F.sum("n").over(so_far) - F.col("n")).alias("before"),
+        F.first("opening").over(so_far).alias("header"),
+    )
+    joined = records.join(per_split.withColumn("header", csv_text.cells(F.col("header"))), _SPLIT)
+    record_no = (F.col("before") + F.col("number") - 1).alias("record_no")
+    return joined.select(F.col("file").alias("file_name"), record_no, "line", "header")
+
 
+def read_records(
+    spark: SparkSession, path: str, names: str = "*", strict: bool = True
+) -> DataFrame:
+    """Each record of the files at a path that match the glob `names`.
 
-def read_records(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
-    """Each record below the header of the files that match the glob `names`.
+    Returns `file_name`, `record_no` (0 for the header), the record as `line`, and the file's
+    `header` cells. Outside quotes, LF, CRLF or CR ends a record, and empty lines aren't records. A
+    quote that never closes makes its record the last; that record is cut short, and still shows
+    the `syntax_fault`.
 
-    Returns `file_name`, the record as `line`, the file's `header` cells, and whether that header
-    ends in `crlf`. Records end as in `csv_text.records`: at LF or CRLF outside quotes, where a
-    quote that is never closed is an ordinary character. No value holds more than one record.
+    Unless `strict`, records end as in `csv_text.records`: there a lone CR and a quote that never
+    closes are ordinary characters, and empty lines count.
     """
-    pieces = scratch.store(_pieces(_lines(spark, folder, names)))
-    records, is_header = _records(pieces), (F.col("split") == 0) & (F.col("number") == 1)
-    header = csv_text.cells(F.col("line")).alias("header")
-    headers = records.where(is_header).select("file", header, "crlf")
-    # Joining by split keeps a large file from being one key.
-    per_split = pieces.select(_SPLIT).distinct().join(headers, "file")
-    below = records.where(~is_header).select(*_SPLIT, "line").join(per_split, _SPLIT)
-    return below.select(file_name("file").alias("file_name"), "line", "header", "crlf")
+    records = _numbered(_text_rows(spark, path, names, strict), strict)
+    return records.withColumn("file_name", file_name("file_name"))
+
+
+def archived_records(files: DataFrame) -> DataFrame:
+    """What `read_records` gives, for a table of `file_name` and `file_text`."""
+    text = F.concat(F.ltrim("file_text", F.lit("\N{BYTE ORDER MARK}")), F.lit("\n"))
+    return _numbered(files.select("file_name", F.lit(0), text).toDF(*_SPLIT, "text"), strict=True)
+
+
+def syntax_fault() -> Column:
+    """For a record with its `cells`: 'open_quote', 'field_count' unlike the header's, or null."""
+    uneven = F.size("cells") != F.size("header")
+    return F.when(csv_text.ends_in_quotes(F.col("line")), "open_quote").when(uneven, "field_count")

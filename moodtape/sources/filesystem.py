@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,48 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """Like `qualified`, but with no character encoded, as Spark's own options take a path."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it is there."""
+    system, location = locate(spark, path)
+    system.mkdirs(location)
+
+
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The start of a file, unpacked if its name shows that it is compressed."""
+    system, location = locate(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf())
+    codec, stream = codecs.getCodec(location), system.open(location)
+    try:
+        return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(count))
+    finally:
+        stream.close()
+
+
+def parquet_columns(spark: SparkSession, path: str) -> list[str] | None:
+    """A table's columns by the footer and the folders of its first file; None if it has no file.
+
+    Spark's own inference gives the same, but takes a job for it.
+    """
+    system, location = locate(spark, path)
+    files, root = system.listFiles(location, True), absolute(spark, path)
+    while files.hasNext():
+        status = files.next()
+        parts = status.getPath().toString().removeprefix(root).split("/")
+        if not any(part.startswith(("_", ".")) for part in parts):
+            parquet = spark._jvm.org.apache.parquet.hadoop
+            file = parquet.util.HadoopInputFile.fromStatus(status, system.getConf())
+            with closing(parquet.ParquetFileReader.open(file)) as reader:
+                fields = reader.getFileMetaData().getSchema().getFields()
+            return [field.getName() for field in fields] + [p.split("=")[0] for p in parts[1:-1]]
+    return None
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names in a folder; none if it doesn't exist."""
     system, location = locate(spark, folder)
@@ -49,12 +92,6 @@ def scanned_files(scan: DataFrame) -> DataFrame:
     return DataFrame(listed.toDF(), spark).toDF("uri")
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file or folder."""
-    system, location = locate(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes when the files of a table do."""
     system, location = locate(spark, path)

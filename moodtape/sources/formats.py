@@ -1,5 +1,7 @@
 """Reading a table with a declared schema from the file formats that inputs come in."""
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -12,10 +14,11 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from moodtape.cluster import observed
 from moodtape.errors import StudyError
-from moodtape.functions.csv_text import whole_number
+from moodtape.functions import csv_text
 from moodtape.functions.dates import parse_instant
-from moodtape.sources import csv_splits, scratch
+from moodtape.sources import csv_splits, filesystem, scratch
 
 # Standard CSV: quotes are doubled, and text keeps its white space and line breaks.
 CSV_DIALECT = {
@@ -24,8 +27,6 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
 }
-# Spark gives such a file to one task. Above this size it pays to find the records in parallel.
-MAX_WHOLE_CSV_BYTES = 256 << 20
 
 
 def _times_as_text(fields: StructType) -> StructType:
@@ -39,14 +40,19 @@ def _with_times(rows: DataFrame, fields: StructType) -> DataFrame:
     return rows.withColumns({name: parse_instant(F.col(name)) for name in times})
 
 
-def _check_columns(path: str, fields: StructType, found: list[str]) -> None:
+def check_columns(path: str, fields: StructType, found: list[str]) -> None:
+    """Fail unless all declared columns were `found`; only `fetched_at` may be absent."""
     if missing := [name for name in fields.names if name not in (*found, "fetched_at")]:
         raise StudyError(f"{path} lacks the columns {missing}.")
 
 
-def _as_one_fetch(rows: DataFrame) -> DataFrame:
+def one_fetch() -> Column:
     """A dump that doesn't say when it was fetched is one fetch, older than any other."""
-    return rows.withColumn("fetched_at", F.timestamp_seconds(F.lit(0)))
+    return F.timestamp_seconds(F.lit(0))
+
+
+def _as_one_fetch(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("fetched_at", one_fetch())
 
 
 def _parse_cell(cell: Column, data_type: DataType) -> Column:
@@ -55,12 +61,14 @@ def _parse_cell(cell: Column, data_type: DataType) -> Column:
         return F.when(is_json, F.from_json(cell, data_type)).otherwise(F.split(cell, ";"))
     if isinstance(data_type, TimestampType):
         return parse_instant(cell)
-    return (whole_number(cell) if isinstance(data_type, IntegralType) else cell).try_cast(data_type)
+    if isinstance(data_type, IntegralType):
+        cell = csv_text.whole_number(cell)
+    return cell.try_cast(data_type)
 
 
 def _parse_cells(cells: DataFrame, path: str, fields: StructType) -> DataFrame:
     """Give text cells their declared types. One that doesn't fit is an error, not a null."""
-    _check_columns(path, fields, cells.columns)
+    check_columns(path, fields, cells.columns)
     present = [field for field in fields if field.name in cells.columns]
     values = {field.name: _parse_cell(F.col(field.name), field.dataType) for field in present}
     misfits = [
@@ -75,8 +83,9 @@ def _parse_cells(cells: DataFrame, path: str, fields: StructType) -> DataFrame:
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Parquet, the format for large tables."""
-    rows, found = spark.read.schema(schema).parquet(path), spark.read.parquet(path).columns
-    _check_columns(path, rows.schema, found)
+    rows = spark.read.schema(schema).parquet(path)
+    found = filesystem.parquet_columns(spark, path) or rows.columns
+    check_columns(path, rows.schema, found)
     return rows if set(rows.columns) <= set(found) else _as_one_fetch(rows)
 
 
@@ -89,29 +98,40 @@ def read_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return _as_one_fetch(rows) if undated else rows
 
 
-def _cells_in_splits(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
-    """The cells that Spark's reader would give, which reads a file's own line ends as LF."""
-    records = csv_splits.read_records(spark, path).where(F.col("line") != "")
-    if records.select("header").distinct().count() > 1:
+def read_cells(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """The header that some CSV files share, and their records as arrays of `cells`.
+
+    Text comes back character for character. An unclosed quote or a wrong number of cells is an
+    error that names the file and the record.
+    """
+    fault, place = csv_splits.syntax_fault(), ["file_name", "record_no"]
+    records, found = observed(
+        csv_splits.read_records(spark, path).withColumn("cells", csv_text.cells(F.col("line"))),
+        fault=F.min(F.when(fault.isNotNull(), F.struct(*place, fault.alias("fault")))),
+        header=F.min(F.to_json("header")),
+        other_header=F.max(F.to_json("header")),
+    )
+    stored = scratch.store(records.select("record_no", "cells"))
+    if found.get["fault"]:
+        name, number, kind = found.get["fault"]
+        raise StudyError(f"Record {number} of {name} at {path} is malformed: {kind}.")
+    if found.get["header"] != found.get["other_header"]:
         raise StudyError(f"The files in {path} have different headers.")
-    plain = F.replace("line", F.lit("\r\n"), F.lit("\n"))
-    line = F.when(F.col("crlf"), plain).otherwise(F.col("line"))
-    cells = F.from_csv(line, columns.toDDL(), CSV_DIALECT | {"mode": "FAILFAST"})
-    return scratch.store(records.select(F.inline(F.array(cells))))
+    return json.loads(found.get["header"] or "[]"), stored.where("record_no > 0").select("cells")
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """CSV files that share one header, which may have further columns and any order.
 
-    A list is written as in JSON, or with semicolons between its entries.
+    An empty cell is null. A list is written as in JSON, or with semicolons between its entries.
     """
-    options = CSV_DIALECT | {"header": "true", "mode": "FAILFAST", "enforceSchema": "false"}
-    cells, files = spark.read.options(**options).csv(path), spark.read.load(path, "binaryFile")
-    # Spark's check of headers fails on a column without a name, such as a pandas index.
-    has_unnamed = any(name == f"_c{place}" for place, name in enumerate(cells.columns))
-    if has_unnamed or not files.where(F.col("length") > MAX_WHOLE_CSV_BYTES).isEmpty():
-        cells = _cells_in_splits(spark, path, cells.schema)
-    return _parse_cells(cells, path, StructType.fromDDL(schema))
+    fields, (header, records) = StructType.fromDDL(schema), read_cells(spark, path)
+    cells = [
+        F.nullif(F.col("cells")[header.index(name)], F.lit("")).alias(name)
+        for name in fields.names
+        if name in header
+    ]
+    return _parse_cells(records.select(cells), path, fields)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -1,17 +1,19 @@
 """The input tables of a study, read with their declared schemas."""
 
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from moodtape.cluster import use_all_cores
 from moodtape.config import Period
 from moodtape.errors import StudyError
 from moodtape.schemas import INPUT_TABLES, KEY_COLUMNS
-from moodtape.sources import filesystem
+from moodtape.sources import buckets, filesystem
 from moodtape.sources.csv_folder import read_folder
-from moodtape.sources.formats import READERS, read_csv
+from moodtape.sources.formats import READERS, check_columns, one_fetch, read_csv
 from moodtape.sources.outputs import with_period_names
 
 # Periods are spans of the calendar that people have named, and become constants in the plans.
@@ -30,17 +32,38 @@ def _check_keys(rows: DataFrame, path: str, keys: tuple[str, ...]) -> None:
         raise StudyError(f"{path} has rows without a valid value in {empty}.")
 
 
-def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Another job's output, as Parquet or CSV. A column that isn't there is an error."""
+def read_stored(spark: SparkSession, path: str, schema: str, optional: str = "") -> DataFrame:
+    """Another job's output, as Parquet or CSV. A column that isn't there is an error.
+
+    The `optional` column, such as 'n bigint', is read too if a Parquet table has it.
+    """
     if not filesystem.exists(spark, path):
         raise StudyError(f"There is no table at {path}.")
     if path.endswith(".csv") or filesystem.any_match(spark, f"{path}/*.csv"):
         return nan_to_null(read_csv(spark, path, schema))
-    rows = spark.read.schema(schema).parquet(path)
-    found = rows.columns if rows.isEmpty() else spark.read.parquet(path).columns
-    if missing := [name for name in rows.columns if name not in found]:
+    fields = StructType.fromDDL(schema)
+    found = filesystem.parquet_columns(spark, path) or fields.names
+    if missing := [name for name in fields.names if name not in found]:
         raise StudyError(f"The table at {path} lacks the columns {missing}.")
-    return nan_to_null(with_period_names(rows))
+    if optional.partition(" ")[0] in found:
+        fields = StructType.fromDDL(f"{schema}, {optional}")
+    return nan_to_null(with_period_names(buckets.read(spark, path, fields)))
+
+
+def check_landed(rows: DataFrame, name: str) -> DataFrame:
+    """Hold the rows of landed Parquet files, each with its `file`, to the rules for a whole table.
+
+    Spark reads a column that a file lacks as nulls, so only files with such columns are looked at.
+    """
+    fields, keys = rows.drop("file").schema, KEY_COLUMNS[name]
+    nulls = [F.avg(F.isnull(column).cast("int")).alias(column) for column in fields.names]
+    suspect = (F.greatest(*keys) > 0) | (F.greatest(*fields.names) == 1)
+    for shares in rows.groupBy("file").agg(*nulls).where(suspect).toLocalIterator():
+        found = filesystem.parquet_columns(rows.sparkSession, path := unquote(shares.file))
+        check_columns(path, fields, found)
+        if empty := [key for key in keys if key in found and shares[key]]:
+            raise StudyError(f"{path} has rows without a valid value in {empty}.")
+    return rows.withColumn("fetched_at", F.coalesce("fetched_at", one_fetch()))
 
 
 class Inputs:

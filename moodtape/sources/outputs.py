@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from moodtape.cluster import new_scratch_folder
+from moodtape.cluster import new_scratch_folder, observed, task_count
+from moodtape.sources import buckets
 from moodtape.sources.formats import CSV_DIALECT
 
 log = logging.getLogger(__name__)
@@ -46,8 +47,7 @@ class Outputs:
     def read(self, name: str, schema: StructType | str) -> DataFrame:
         """A stored table, with its columns in the order of `schema`."""
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        rows = self.spark.read.schema(fields).parquet(self.path(name))
-        return with_period_names(rows).select(*fields.names)
+        return with_period_names(buckets.read(self.spark, self.path(name), fields))
 
     def store(self, name: str, rows: DataFrame, options: dict | None = None) -> DataFrame:
         """Store a table as it is partitioned now."""
@@ -59,19 +59,23 @@ class Outputs:
     ) -> DataFrame:
         """Store a table by asset, in date order, and optionally in one folder per period.
 
-        Each file holds a range of assets, so a filter on `asset` skips the others. Rows that are
-        already `dealt` into such ranges are not shuffled again. A folder for each of millions of
-        assets would mean millions of tiny files, so that layout is left to small studies, which ask
-        for it with the session setting `spark.moodtape.folderPerAsset`.
+        Daily series are bucketed by asset, so that later jobs join and window them where they lie.
+        An asset's posts may need several files, so posts are only clustered by asset, unless they
+        are `dealt` out that way already. A folder for each of millions of assets would mean
+        millions of tiny files, so that layout is left to small studies, which ask for it with the
+        session setting `spark.moodtape.folderPerAsset`.
         """
-        self._write_by_asset(rows, self.path(name), ["period"] if and_period else [], dealt)
+        is_bucketed = "created_utc" not in rows.columns and not self._folder_per_asset()
+        n_buckets = task_count(self.spark) if is_bucketed else None
+        self._write_by_asset(rows, self.path(name), ["period"] * and_period, n_buckets, dealt)
         return self.read(name, rows.schema)
 
     def replace_period(self, name: str, period: str, rows: DataFrame) -> None:
         """Replace one period of a table stored by asset, leaving the other periods' files alone."""
         folder = _ESCAPED_IN_FOLDERS.sub(lambda match: f"%{ord(match[0]):02X}", period)
         path = f"{self.path(name)}/period={folder or _EMPTY_IN_FOLDERS}"
-        self._write_by_asset(rows.drop("period"), path, [], dealt=False)
+        layout = buckets.layout_of(self.spark, self.path(name))
+        self._write_by_asset(rows.drop("period"), path, [], layout and layout["buckets"])
 
     def store_csv(self, name: str, rows: DataFrame, **options: str) -> DataFrame:
         """Store a table as CSV with a header, and with further options for Spark's writer."""
@@ -81,9 +85,10 @@ class Outputs:
 
     def report(self, name: str, rows: DataFrame, headline: str, level: int = logging.INFO) -> None:
         """Write all of `rows` to reports/NAME as CSV, and show the first few in the log."""
-        stored = self.store_csv(f"reports/{name}", rows)
-        shown = stored.take(LOGGED_ROWS) if log.isEnabledFor(level) else []
-        if shown:
+        counted, total = observed(rows, n_rows=F.count("*"))
+        stored = self.store_csv(f"reports/{name}", counted)
+        if log.isEnabledFor(level) and total.get["n_rows"]:
+            shown = stored.coalesce(1).take(LOGGED_ROWS)
             lines = ["  " + ", ".join(map(str, row)) for row in [rows.columns, *shown]]
             path = self.path(f"reports/{name}")
             log.log(level, "%s (in full at %s):\n%s", headline, path, "\n".join(lines))
@@ -92,12 +97,15 @@ class Outputs:
         """Report what a job had to skip."""
         self.report(name, rows, headline, logging.WARNING)
 
-    def _write_by_asset(self, rows: DataFrame, path: str, folders: list[str], dealt: bool) -> None:
+    def _folder_per_asset(self) -> bool:
+        return self.spark.conf.get(FOLDER_PER_ASSET, "false").lower() == "true"
+
+    def _write_by_asset(
+        self, rows: DataFrame, path: str, folders: list, n_buckets: int | None, dealt: bool = False
+    ) -> None:
+        if n_buckets:
+            buckets.write(rows, path, n_buckets, folders)
+            return
         order = [name for name in (*folders, "asset", "date") if name in rows.columns]
-        if self.spark.conf.get(FOLDER_PER_ASSET, "false").lower() == "true":
-            folders = [*folders, "asset"]
-        if not dealt:
-            # The calendar bounds an asset's days, but its posts may need several files.
-            ranges = [name for name in ("asset", "created_utc") if name in rows.columns]
-            rows = rows.repartitionByRange(*ranges)
-        rows.sortWithinPartitions(*order).write.partitionBy(*folders).parquet(path, "overwrite")
+        ordered = (rows if dealt else rows.hint("rebalance", "asset")).sortWithinPartitions(order)
+        ordered.write.parquet(path, "overwrite", folders + ["asset"] * self._folder_per_asset())

@@ -50,6 +50,7 @@ WORD_LISTS = [
     *[(token, "stop") for token in ("the", "not", "very", "a", "Of")],
 ]
 LEMMAS = [("better", "good"), ("good", "bad"), ("us", "-PRON-"), ("firm", "rock-solid")]
+IDIOMS = [("bad awful", 1.0), ("awful bad", 0.0), ("the", 0.3), ("but bad", 2.0), ("The Firm", 1.0)]
 SETTINGS = [
     (1, -0.3, 0.6, True, False, -0.7),
     (2, -0.3, 0.6, False, False, -0.7),
@@ -211,4 +212,5 @@ def write(folder: Path, seed: int = 7) -> str:
         lexicon=LEXICON,
         word_lists=WORD_LISTS,
         lemmas=LEMMAS,
+        idioms=IDIOMS,
     )

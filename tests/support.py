@@ -106,22 +106,6 @@ def report_rows(spark: SparkSession, output_dir: Path | str, name: str) -> list[
     return rows_of(spark.read.csv(f"{output_dir}/reports/{name}", header=True, escape='"'))
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply some settings for the length of a `with` block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 class Stopped(Exception):
     """Stands for a job being killed."""
 

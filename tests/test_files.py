@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from moodtape import schemas
+from moodtape.cluster import session_settings
 from moodtape.errors import StudyError
 from moodtape.plans.collection.jobs import ingest_post_feed
 from moodtape.plans.files import jobs
@@ -23,7 +24,6 @@ from tests.support import (
     day,
     frame_of,
     report_rows,
-    session_settings,
     utc,
 )
 
@@ -94,7 +94,7 @@ def test_post_files_read_in_splits_as_they_do_whole(spark, tmp_path, split_bytes
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_large_csv_table_reads_like_a_small_one(spark, tmp_path, monkeypatch, line_end):
+def test_a_large_csv_table_reads_like_a_small_one(spark, tmp_path, line_end):
     rng, pieces = random.Random(3), [*'",\n\\ \t\xe9#', "\r\n", "null"]
     texts = ["".join(rng.choices(pieces, k=rng.randint(0, 6))) for _ in range(300)]
     with open(tmp_path / "part.csv", "w", newline="", encoding="utf-8") as file:
@@ -102,10 +102,9 @@ def test_a_large_csv_table_reads_like_a_small_one(spark, tmp_path, monkeypatch,
         csv.writer(file, lineterminator=line_end).writerows(rows)
     arguments = spark, str(tmp_path), "id string, title string, score bigint"
     whole = formats.read_csv(*arguments)
-    monkeypatch.setattr(formats, "MAX_WHOLE_CSV_BYTES", 1000)
+    assert_same_rows(whole, [(text or None, text or None, n) for n, text in enumerate(texts)])
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         in_splits = formats.read_csv(*arguments)
-    assert in_splits.inputFiles() != whole.inputFiles()
     assert_same_rows(in_splits, whole)
 
     (tmp_path / "other.csv").write_text("id,x,score,title\na,x,1,b\n")
