@@ -6,7 +6,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtape.cluster import materialize, task_count, totals
+from moodtape.cluster import task_count, totals
 from moodtape.functions.arrays import constant
 
 # Spark's broadcast threshold is applied to compressed files, while rows are measured uncompressed.
@@ -24,10 +24,15 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit) * _COMPRESSION_RATIO
 
 
-def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:
-    """Measure `rows` against a limit. An estimate would miss what exploding a list adds."""
+def broadcast_bytes() -> Column:
+    """Aggregate: the measured size of rows. An estimate would miss what exploding a list adds."""
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    size = totals(rows, size=F.sum(row_bytes))["size"] or 0
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
+
+
+def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:
+    """Measure `rows` against a limit."""
+    size = totals(rows, size=broadcast_bytes())["size"]
     return size <= (broadcast_limit(rows.sparkSession) if limit is None else limit)
 
 
@@ -36,31 +41,6 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-class BatchKeys:
-    """The keys of a batch, found once, for picking its rows out of a long history.
-
-    While the keys fit a broadcast, the history is not shuffled.
-    """
-
-    def __init__(self, batch: DataFrame, key: str) -> None:
-        keys = materialize(batch.select(key).distinct())
-        self._key = key
-        self._in_range = F.col(key).between(*keys.agg(F.min(key), F.max(key)).first())
-        self._keys = broadcast_if_small(keys)
-
-    def named(self, history: DataFrame) -> DataFrame:
-        """The rows with one of the keys.
-
-        The keys' range goes down to the scan as well. Ids mostly grow over time, so the files'
-        statistics then rule out all but the recent past.
-        """
-        return history.where(self._in_range).join(self._keys, self._key, "left_semi")
-
-    def others(self, history: DataFrame) -> DataFrame:
-        """The rows with none of the keys."""
-        return history.join(self._keys, self._key, "left_anti")
-
-
 def _hot_keys(counts: DataFrame) -> dict[int, int]:
     """The hashes of the keys with over one task's share of the rows, each with its shares."""
     tasks = task_count(counts.sparkSession)

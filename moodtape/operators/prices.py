@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodtape.functions.performance import by_date, running_peak, so_far
+from moodtape.functions.arrays import bind
+from moodtape.functions.performance import by_date
 from moodtape.operators.joins import fits_broadcast, salted_join
 from moodtape.operators.versions import latest_fetch
 from moodtape.schemas import BAR_FIELDS, PRICE_FIELDS
@@ -73,37 +74,32 @@ def bar_faults(bars: DataFrame) -> DataFrame:
     return compared.select("ticker", "date", F.explode(faults).alias("fault"))
 
 
-def ticker_drawdowns(bars: DataFrame) -> DataFrame:
-    """Per ticker, the return and drawdown of holding it since its first positive close."""
-    keys = ["ticker"]
-    curves = bars.where(F.col("close") > 0).withColumn(
-        "curve", F.col("close") / F.first("close").over(so_far(keys))
-    )
-    falls = curves.withColumn("fall", running_peak("curve", keys) - F.col("curve"))
-    return falls.groupBy(*keys).agg(
-        F.count("*").alias("n_days"),
-        F.max("date").alias("last_date"),
-        F.max_by("close", "date").alias("last_close"),
-        (F.max_by("curve", "date") - 1).alias("total_return"),
-        F.max_by("fall", "date").alias("drawdown"),
-        F.max("fall").alias("max_drawdown"),
-        F.min_by("close", "date").alias("first_close"),
-        F.max("close").alias("peak_close"),
-    )
-
-
-def extend_drawdowns(drawdowns: DataFrame, later_bars: DataFrame) -> DataFrame:
-    """Carry rows of `ticker_drawdowns` on through bars that all come after their last dates.
-
-    Three closes stand in for a ticker's whole past: its first, its highest and its last.
+def holding_figures(downloads: Column) -> Column:
+    """The return and drawdown of holding a ticker since its first positive close, as a struct.
+
+    Takes an array of `date`, `fetched_at` and `close`, in which a date's latest download counts.
     """
-    closes = F.posexplode(F.array("last_close", "peak_close", "first_close")).alias("back", "close")
-    past = drawdowns.select("ticker", "last_date", closes)
-    past = past.select("ticker", F.date_sub("last_date", "back").alias("date"), "close")
-    carried = ticker_drawdowns(past.unionByName(later_bars.select(past.columns)))
-    before = drawdowns.select("ticker", "n_days", "max_drawdown").toDF("ticker", "days", "worst")
-    corrected = {
-        "n_days": F.col("n_days") + F.coalesce(F.col("days") - 3, F.lit(0)),
-        "max_drawdown": F.greatest("max_drawdown", "worst"),
-    }
-    return carried.join(before, "ticker", "left").withColumns(corrected).select(carried.columns)
+
+    def used(in_order: Column) -> Column:
+        def counts(bar: Column, place: Column) -> Column:
+            return (bar["close"] > 0) & ~F.get(in_order, place + 1)["date"].eqNullSafe(bar["date"])
+
+        return F.filter(in_order, counts)
+
+    def figures(bars: Column) -> Column:
+        first, last = F.get(bars, 0)["close"], F.get(bars, F.size(bars) - 1)
+
+        def follow(so_far: Column, close: Column) -> Column:
+            peak = F.greatest(so_far[0], close / first)
+            return F.array(peak, F.greatest(so_far[1], peak - close / first))
+
+        return F.struct(
+            F.size(bars).cast("long").alias("n_days"),
+            last["date"].alias("last_date"),
+            last["close"].alias("last_close"),
+            (last["close"] / first - 1).alias("total_return"),
+            (F.array_max(bars["close"]) / first - last["close"] / first).alias("drawdown"),
+            F.aggregate(bars["close"], F.lit([0.0, 0.0]), follow)[1].alias("max_drawdown"),
+        )
+
+    return bind(bind(F.sort_array(downloads), used), figures)

@@ -41,6 +41,20 @@ def with_mean(totals: DataFrame) -> DataFrame:
     return totals.withColumn("avg_sentiment", mean).drop("units")
 
 
+def day_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The days of two tables of totals, each with its `change`: added, removed, updated or kept."""
+    keys, totals = after.drop("n_posts", "units").columns, F.struct("n_posts", "units")
+    change = (
+        F.when(F.col("was").isNull(), "added")
+        .when(F.col("n_posts").isNull(), "removed")
+        .when(F.col("was") != totals, "updated")
+        .otherwise("kept")
+    )
+    compared = after.join(before.select(*keys, totals.alias("was")), keys, "full")
+    current = with_mean(compared.withColumn("change", change)).fillna(0, "n_posts")
+    return current.select(*keys, "n_posts", "avg_sentiment", "change")
+
+
 def period_sentiment(
     mentions: DataFrame, periods: Sequence[Period], whole_end_day: bool = False
 ) -> DataFrame:

@@ -35,10 +35,14 @@ def upsert_price_bars(
     data_dir: str,
     output_dir: str | None = None,
     batches: int = DEFAULT_BATCHES,
+    rewrite: bool = False,
 ) -> DataFrame:
-    """Merge late and revised bars into a stored price history, and mark restated closes."""
+    """Merge late and revised bars into a stored price history, and mark restated closes.
+
+    Each batch gets a folder. With `rewrite`, they are folded into one at the end.
+    """
     store = BarStore(spark, Outputs(spark, output_dir).path("current_bars"))
-    load_in_batches(store, Inputs(spark, data_dir).table("price_bars"), batches)
+    load_in_batches(store, Inputs(spark, data_dir).table("price_bars"), batches, rewrite)
     return store.read()
 
 

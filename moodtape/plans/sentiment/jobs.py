@@ -7,17 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtape import schemas
-from moodtape.cluster import materialize
+from moodtape.cluster import materialize, observed
 from moodtape.config import merge_order
 from moodtape.errors import StudyError
-from moodtape.functions.dates import parse_instant, utc_midnight
+from moodtape.functions.dates import parse_instant, utc_day, utc_midnight
 from moodtape.operators import as_known, periods
-from moodtape.operators.sentiment import mean_sentiment, post_date
+from moodtape.operators.sentiment import day_changes, mean_sentiment, post_date
 from moodtape.plans import shared
-from moodtape.sources import filesystem
+from moodtape.sources import filesystem, scratch
 from moodtape.sources.inputs import Inputs, read_stored
 from moodtape.sources.outputs import Outputs
-from moodtape.stores.daily_sentiment import DailySentimentStore
+from moodtape.sources.stages import Stages
+from moodtape.stores.batch_table import BatchTable
+from moodtape.streaming.post_state import TOTALS, PostState, add_up
+from moodtape.streaming.steps import Step, run_steps
 
 log = logging.getLogger(__name__)
 
@@ -73,17 +76,26 @@ def refresh_daily_sentiment(
     Running the same refresh again leaves the store as it is and returns the same answer.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    path, assets = outputs.path("refreshed_sentiment"), inputs.table("assets")
-    store = DailySentimentStore(path, assets, shared.scorer(inputs), inputs.periods)
     posts, is_new = inputs.table("posts"), F.col("fetched_at") >= utc_midnight(F.lit(since))
-    if store.table.current.version == 0:
-        store.absorb(posts.where(~is_new))
+    schema = f"asset string, period string, date date, {TOTALS}"
+    store = BatchTable(spark, outputs.path("refreshed_sentiment"), schema, add_up)
+    progress = Outputs(spark, outputs.path("refresh_state"))
+    state = PostState(inputs, progress)
 
-    state = store.table.current
-    repeated = state.notes.get("since") == since.isoformat()
-    before = state.notes["before"] if repeated else state.version
-    store.absorb(posts.where(is_new), {"since": since.isoformat(), "before": before})
-    return store.changes_since(before)
+    def merge(changes: DataFrame, batch: int) -> None:
+        routed = periods.posts_by_period(changes, inputs.periods)
+        store.write(add_up(routed, "asset", "period", post_date()), batch)
+
+    def take_in(rows: DataFrame) -> DataFrame:
+        state.add(rows)
+        run_steps([Step("posts", state.changes(), merge)], progress)
+        return store.read()
+
+    def earlier_days() -> DataFrame:
+        return store.read() if store.last_batch() >= 0 else take_in(posts.where(~is_new))
+
+    before = Stages(outputs, {"since": str(since)}).run("sentiment_before_refresh", earlier_days)
+    return day_changes(before, take_in(posts.where(is_new)))
 
 
 def merge_periods(
@@ -125,12 +137,15 @@ def aggregate_daily_sentiment(
         outputs.store("post_scores", shared.post_scores(Inputs(spark, data_dir)))
         scored_path = outputs.path("post_scores")
     scored = read_stored(spark, scored_path, schemas.POST_SCORES)
-    if skipped := scored.where("created_utc IS NULL OR sentiment IS NULL").count():
-        log.warning("Skipped %d scored posts without a time or a score", skipped)
-    daily = materialize(mean_sentiment(scored.dropna(), post_date()))
+    day = F.when(F.col("sentiment").isNotNull(), utc_day("created_utc")).alias("date")
+    skipped = F.sum(F.when(F.isnull("date"), F.col("n_posts")))
+    means, counts = observed(mean_sentiment(scored, day), skipped=skipped, days=F.count("date"))
+    daily = scratch.store(means).dropna(subset="date")
+    if counts.get["skipped"]:
+        log.warning("Skipped %d scored posts without a time or a score", counts.get["skipped"])
     one_file = daily.select("date", "avg_sentiment").coalesce(1).sortWithinPartitions("date")
-    written = outputs.store_csv("market_sentiment", one_file)
-    log.info("Wrote %d days to %s", written.count(), outputs.path("market_sentiment"))
+    outputs.store_csv("market_sentiment", one_file)
+    log.info("Wrote %d days to %s", counts.get["days"], outputs.path("market_sentiment"))
     return daily
 
 

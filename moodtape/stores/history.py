@@ -1,17 +1,16 @@
 """The current state of every post and every price bar.
 
 A merge picks by `fetched_at`, never by arrival, so batches may come in any order and more than
-once. Both tables are partitioned by month, and a batch is appended without reading them.
+once. A batch is stored without reading the earlier ones.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtape import schemas
-from moodtape.functions.dates import month_number, utc_day
 from moodtape.operators import versions
 from moodtape.sources.batches import fetch_spans
-from moodtape.stores.versioned import VersionedTable
+from moodtape.stores.batch_table import BatchTable
 
 
 class PostStore:
@@ -19,12 +18,12 @@ class PostStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = f"{schemas.POSTS}, first_fetched_at timestamp"
-        month = month_number(utc_day("created_utc"))
-        self.table = VersionedTable(spark, path, schema, month, versions.merge_post_history)
+        self.table = BatchTable(spark, path, schema, versions.merge_post_history)
 
-    def absorb(self, posts: DataFrame, notes: dict | None = None) -> None:
+    def absorb(self, posts: DataFrame, label: str = "") -> None:
         """Insert new posts and update known ones, even if a fetch has corrected a post's time."""
-        self.table.append(versions.as_post_history(posts), notes)
+        merged = versions.merge_post_history(versions.as_post_history(posts))
+        self.table.write(merged, self.table.last_batch() + 1, label)
 
     def read(self) -> DataFrame:
         """The stored posts."""
@@ -36,12 +35,12 @@ class BarStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = f"{schemas.PRICE_BARS}, first_close double, first_fetched_at timestamp"
-        month = month_number("date")
-        self.table = VersionedTable(spark, path, schema, month, versions.merge_bar_history)
+        self.table = BatchTable(spark, path, schema, versions.merge_bar_history)
 
-    def absorb(self, bars: DataFrame, notes: dict | None = None) -> None:
+    def absorb(self, bars: DataFrame, label: str = "") -> None:
         """Insert new bars and update revised ones."""
-        self.table.append(versions.as_bar_history(bars), notes)
+        merged = versions.merge_bar_history(versions.as_bar_history(bars))
+        self.table.write(merged, self.table.last_batch() + 1, label)
 
     def read(self) -> DataFrame:
         """The stored bars; `restated` marks a close that differs from the first one published."""
@@ -49,10 +48,13 @@ class BarStore:
         return self.table.read().drop("first_fetched_at").withColumn("restated", restated)
 
 
-def load_in_batches(store: PostStore | BarStore, rows: DataFrame, batches: int) -> None:
+def load_in_batches(
+    store: PostStore | BarStore, rows: DataFrame, batches: int, rewrite: bool = False
+) -> None:
     """Load a table by spans of `fetched_at`. A restart skips the spans that are already in."""
     spans = fetch_spans(rows, batches)
-    labels = [span.label for span in spans]
-    loaded = store.table.current.notes.get("loaded_through")
+    labels, loaded = [span.label for span in spans], store.table.last_label()
     for span in spans[labels.index(loaded) + 1 if loaded in labels else 0 :]:
-        store.absorb(span.of(rows), {"loaded_through": span.label})
+        store.absorb(span.of(rows), span.label)
+    if rewrite:
+        store.table.rewrite()

@@ -1,5 +1,8 @@
 """The streaming jobs.
 
-Posts arrive up to months late and may be edited, and none may be dropped for that. So state is kept
-in tables rather than behind a watermark, and every batch can safely be applied twice.
+A job is a short chain of Structured Streaming queries (see `steps`). The first checks what has
+landed and reduces it to narrow rows, and the others keep keyed state in Spark's state store.
+
+Posts arrive up to months late and may be edited, and none may be dropped for that. So there are no
+watermarks, and every batch can safely be applied twice.
 """

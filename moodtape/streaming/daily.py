@@ -4,31 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtape.config import ALERT_THRESHOLD
-from moodtape.functions.dates import month_number
-from moodtape.operators.joins import BatchKeys
-from moodtape.operators.prices import asset_prices, current_bars, extend_drawdowns, ticker_drawdowns
-from moodtape.plans.shared import scorer
+from moodtape.operators.prices import asset_prices, current_bars, holding_figures
+from moodtape.operators.sentiment import post_date, with_mean
 from moodtape.sources.inputs import Inputs
 from moodtape.sources.outputs import Outputs
-from moodtape.stores.daily_sentiment import DailySentimentStore
-from moodtape.stores.history import BarStore
-from moodtape.stores.keyed import KeyedTable
-from moodtape.stores.versioned import VersionedTable
+from moodtape.stores.batch_table import BatchTable, latest_per
+from moodtape.streaming.post_state import TOTALS, PostState, add_up
 from moodtape.streaming.source import BACKFILL, StreamSource, run_stream
+from moodtape.streaming.steps import Relay, Step
 
+_DAY = "asset string, date date"
+_BAR = "bar struct<fetched_at: timestamp, close: double, volume: bigint>"
 _PAIRS = (
-    "asset string, date date, n_posts bigint, avg_sentiment double, close double, volume bigint, "
-    "alert boolean"
+    f"{_DAY}, n_posts bigint, avg_sentiment double, close double, volume bigint, alert boolean, "
+    "batch bigint"
 )
+_CLOSES = "ticker string, date date, fetched_at timestamp, close double"
 _DRAWDOWNS = (
     "ticker string, n_days bigint, last_date date, last_close double, total_return double, "
-    "drawdown double, max_drawdown double, first_close double, peak_close double"
+    "drawdown double, max_drawdown double, batch bigint"
 )
 
 
-def _daily_store(inputs: Inputs, outputs: Outputs) -> DailySentimentStore:
-    path = outputs.path("live_sentiment")
-    return DailySentimentStore(path, inputs.table("assets"), scorer(inputs))
+def _by_day(changes: DataFrame) -> DataFrame:
+    return add_up(changes, "asset", post_date())
 
 
 def stream_daily_sentiment(
@@ -39,9 +38,11 @@ def stream_daily_sentiment(
 ) -> DataFrame:
     """Keep every asset's daily mean sentiment current as posts, late posts and edits stream in."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    daily = _daily_store(inputs, outputs)
-    run_stream(source, inputs, outputs, ["posts"], lambda _, posts: daily.absorb(posts))
-    return daily.read()
+    daily = BatchTable(spark, outputs.path("live_sentiment"), f"{_DAY}, {TOTALS}", add_up)
+    state = PostState(inputs, outputs)
+    step = Step("posts", state.changes(), lambda rows, batch: daily.write(_by_day(rows), batch))
+    run_stream(source, inputs, outputs, ["posts"], lambda _, posts: state.add(posts), step)
+    return with_mean(source.result(daily))
 
 
 def stream_sentiment_prices(
@@ -53,29 +54,31 @@ def stream_sentiment_prices(
 ) -> DataFrame:
     """Pair streaming sentiment with streaming bars by asset and day, whichever comes first.
 
-    Each side is merged into its own table, and the days that changed on either are paired again.
+    Both sides update one state per asset and day, and a day is stored whenever either changes.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    daily, history = _daily_store(inputs, outputs), BarStore(spark, outputs.path("price_bars"))
-    keys = ["asset", "date"]
-    paired = KeyedTable(spark, outputs.path("paired_days"), _PAIRS, keys, month_number("date"))
-
-    def changed_days(days: DataFrame, bars: DataFrame) -> DataFrame:
-        return days.select(keys).union(asset_prices(bars, inputs.table("assets")).select(keys))
-
-    def pair(months: set[str]) -> DataFrame:
-        prices = asset_prices(history.table.read(months), inputs.table("assets"))
-        closes = prices.select("asset", "date", "close", "volume")
-        days = daily.read(months).join(closes, keys)
-        return days.withColumn("alert", F.col("avg_sentiment") < threshold)
-
-    def handle(_: int, posts: DataFrame, bars: DataFrame) -> None:
-        daily.absorb(posts)
-        history.absorb(bars)
-        paired.refresh_from({"sentiment": daily.table, "bars": history.table}, pair, changed_days)
-
-    run_stream(source, inputs, outputs, ["posts", "price_bars"], handle)
-    return paired.read()
+    keys, state = ["asset", "date"], PostState(inputs, outputs)
+    moods = Relay(outputs, "moods", f"{_DAY}, {TOTALS}")
+    prices = Relay(outputs, "prices", f"{_DAY}, {_BAR}")
+    paired = BatchTable(spark, outputs.path("paired_days"), _PAIRS, latest_per(*keys))
+
+    def take_in(_: int, posts: DataFrame, bars: DataFrame) -> None:
+        state.add(posts)
+        bar = F.struct("fetched_at", "close", "volume").alias("bar")
+        latest = current_bars(bars).select("ticker", "date", bar)
+        prices.append(asset_prices(latest, inputs.table("assets")).drop("ticker"))
+
+    sides = moods.stream_once(*keys).unionByName(prices.stream(), allowMissingColumns=True)
+    sums = [F.sum(name).alias(name) for name in ("n_posts", "units")]
+    days = with_mean(sides.groupBy(keys).agg(*sums, F.max("bar").alias("bar")).dropna())
+    alert = (F.col("avg_sentiment") < threshold).alias("alert")
+    days = days.select(*keys, "n_posts", "avg_sentiment", "bar.close", "bar.volume", alert)
+    steps = [
+        Step("posts", state.changes(), lambda rows, batch: moods.append(_by_day(rows), batch)),
+        Step("days", days, paired.write_latest),
+    ]
+    run_stream(source, inputs, outputs, ["posts", "price_bars"], take_in, *steps)
+    return source.result(paired).where("n_posts > 0").drop("batch")
 
 
 def stream_price_drawdown(
@@ -86,21 +89,17 @@ def stream_price_drawdown(
 ) -> DataFrame:
     """Keep each ticker's buy-and-hold return and drawdown current as bars stream in.
 
-    New days just carry a ticker's row on. A late or revised bar can move a peak anywhere in the
-    past, so only such tickers are worked out again from their stored closes.
+    A late or revised bar can move a peak anywhere in the past, so the state is a ticker's closes.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    history = BarStore(spark, outputs.path("price_bars"))
-    drawdowns = VersionedTable(spark, outputs.path("drawdowns"), _DRAWDOWNS, F.lit(0))
-
-    def handle(_: int, bars: DataFrame) -> None:
-        history.absorb(bars)
-        before = drawdowns.read()
-        earliest = bars.groupBy("ticker").agg(F.min("date").alias("date"))
-        revised = BatchKeys(earliest.join(before, "ticker").where("date <= last_date"), "ticker")
-        renewed = ticker_drawdowns(revised.named(history.table.read()))
-        carried = extend_drawdowns(revised.others(before), revised.others(current_bars(bars)))
-        drawdowns.replace({"0"}, carried.unionByName(renewed))
-
-    run_stream(source, inputs, outputs, ["price_bars"], handle)
-    return drawdowns.read().drop("first_close", "peak_close")
+    closes, fields = Relay(outputs, "closes", _CLOSES), ["date", "fetched_at", "close"]
+    drawdowns = BatchTable(spark, outputs.path("drawdowns"), _DRAWDOWNS, latest_per("ticker"))
+
+    def take_in(_: int, bars: DataFrame) -> None:
+        closes.append(current_bars(bars).select("ticker", *fields))
+
+    tickers = closes.stream().groupBy("ticker").agg(F.collect_set(F.struct(*fields)).alias("seen"))
+    figures = tickers.select("ticker", F.inline(F.array(holding_figures(F.col("seen")))))
+    step = Step("tickers", figures, drawdowns.write_latest)
+    run_stream(source, inputs, outputs, ["price_bars"], take_in, step)
+    return source.result(drawdowns).where("n_days > 0").drop("batch")

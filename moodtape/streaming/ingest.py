@@ -10,7 +10,7 @@ from moodtape.plans.shared import scorer
 from moodtape.sources import feed, filesystem
 from moodtape.sources.inputs import Inputs
 from moodtape.sources.outputs import Outputs
-from moodtape.stores.versioned import VersionedTable, read_folders
+from moodtape.stores.batch_table import BatchTable, read_folders
 from moodtape.streaming.source import BACKFILL, StreamSource, run_stream
 
 _LINE_COUNTS = (
@@ -52,20 +52,18 @@ def stream_feed_ingest(
     of its own that a repeat overwrites. The counts are committed last, with the batch's number.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    counts = VersionedTable(
-        spark, outputs.path("line_counts"), _LINE_COUNTS, month_number("fetch_date")
-    )
+    counts = BatchTable(spark, outputs.path("line_counts"), _LINE_COUNTS, _merge_line_counts)
 
     def handle(batch_id: int, lines: DataFrame) -> None:
-        if batch_id <= counts.current.notes.get("batch_id", -1):
+        if batch_id <= counts.last_batch():
             return
         with cached(feed.parse_lines(use_all_cores(lines))) as parsed:
             outputs.store(f"posts/batch_id={batch_id}", feed.accepted_lines(parsed))
             outputs.store(f"quarantine/batch_id={batch_id}", feed.rejected_lines(parsed))
-            counts.merge(_as_line_counts(parsed), _merge_line_counts, {"batch_id": batch_id})
+            counts.write(_merge_line_counts(_as_line_counts(parsed)), batch_id)
 
     run_stream(source, inputs, outputs, ["post_feed"], handle)
-    return counts.read()
+    return source.result(counts)
 
 
 def _fetch_month() -> Column:

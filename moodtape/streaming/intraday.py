@@ -1,64 +1,44 @@
 """Streams that react within the day: sliding alerts, and bursts of posts.
 
 Both judge a post as it first appeared and ignore what lands over a day late, since by then the
-moment has passed. Posts must land in order of fetching.
+moment has passed.
 """
 
-import logging
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtape.config import ALERT_THRESHOLD
-from moodtape.functions.dates import month_number, utc_day
 from moodtape.operators.sentiment import with_mean
-from moodtape.plans.shared import scorer
 from moodtape.sources.inputs import Inputs
-from moodtape.sources.literals import small_table
 from moodtape.sources.outputs import Outputs
-from moodtape.stores.keyed import KeyedTable
-from moodtape.stores.ledger import MentionLedger, add_up
-from moodtape.stores.versioned import VersionedTable
+from moodtape.stores.batch_table import BatchTable, latest_per
+from moodtape.streaming import bursts
+from moodtape.streaming.post_state import TOTALS, PostState, add_up
 from moodtape.streaming.source import BACKFILL, StreamSource, run_stream
+from moodtape.streaming.steps import Relay, Step
 
-log = logging.getLogger(__name__)
-
-MICROS_PER_MINUTE = 60_000_000
-MAX_DELAY_MINUTES = 24 * 60
-BURST_GAP_MINUTES = 30
+MAX_DELAY_MICROS = 24 * 3600 * 1_000_000
 WINDOW_LENGTH, WINDOW_STEP = "24 hours", "6 hours"
 MIN_POSTS = 3
 
-_WINDOW = "asset string, window_start timestamp, window_end timestamp, n_posts bigint"
-_RUN = "asset string, first_post timestamp, last_post timestamp, n_posts bigint"
-
-
-def _shifted(instant: str, minutes: int) -> Column:
-    """Adding an interval would follow the session's daylight saving; this is elapsed time."""
-    return F.timestamp_micros(F.unix_micros(instant) + minutes * MICROS_PER_MINUTE)
+_WINDOWS = (
+    "asset string, window_start timestamp, window_end timestamp, n_posts bigint, "
+    "avg_sentiment double, raised boolean, batch bigint"
+)
 
 
 def _is_timely() -> Column:
-    return F.col("fetched_at") <= _shifted("created_utc", MAX_DELAY_MINUTES)
-
+    return F.unix_micros("fetched_at") - F.unix_micros("created_utc") <= MAX_DELAY_MICROS
 
-def _ledger(inputs: Inputs, outputs: Outputs) -> MentionLedger:
-    return MentionLedger(outputs.path("first_seen"), inputs.table("assets"), scorer(inputs))
 
+def _total_rows(counts: DataFrame) -> DataFrame:
+    return counts.agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"))
 
-def _month(instant: str) -> Column:
-    return month_number(utc_day(instant))
 
-
-def _spans_table(outputs: Outputs, name: str, schema: str, end: str) -> KeyedTable:
-    """A table of spans of time per asset, partitioned by the month in which they `end`."""
-    return KeyedTable(outputs.spark, outputs.path(name), schema, ["asset", end], _month(end))
-
-
-def _by_window(mentions: DataFrame) -> DataFrame:
-    window = F.window("created_utc", WINDOW_LENGTH, WINDOW_STEP)
-    bounds = [F.col(f"window.{bound}").alias(f"window_{bound}") for bound in ("start", "end")]
-    return mentions.select("*", window).select("asset", *bounds, "n_posts", "units")
+def _by_slot(changes: DataFrame) -> DataFrame:
+    """Total the posts between two window starts, which all lie in the same windows."""
+    slots = add_up(changes, "asset", F.window("created_utc", WINDOW_STEP))
+    return slots.withColumn("slot", F.col("window.start")).drop("window")
 
 
 def stream_sliding_alerts(
@@ -75,53 +55,28 @@ def stream_sliding_alerts(
     still open, and is withdrawn if later posts lift the mean.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    ledger, totals = _ledger(inputs, outputs), f"{_WINDOW}, units bigint"
-    windows = VersionedTable(spark, outputs.path("windows"), totals, _month("window_end"), add_up)
-    alerts = _spans_table(outputs, "alerts", f"{_WINDOW}, avg_sentiment double", "window_end")
-
-    def alarming(months: set[str]) -> DataFrame:
-        busy = windows.read(months).where(F.col("n_posts") >= min_posts)
-        return with_mean(busy).where(F.col("avg_sentiment") < threshold)
-
-    def handle(batch_id: int, posts: DataFrame) -> None:
-        state = windows.current
-        if batch_id > state.notes.get("batch_id", -1):
-            too_late = state.notes.get("too_late", 0) + posts.where(~_is_timely()).count()
-            new = ledger.record_first(posts.where(_is_timely()), state.version + 1)
-            windows.append(_by_window(new), {"batch_id": batch_id, "too_late": too_late})
-            log.info("%d rows have come too late for alerts so far", too_late)
-        alerts.refresh_from({"windows": windows}, alarming)
-
-    run_stream(source, inputs, outputs, ["posts"], handle)
-    too_late = small_table(spark, [[windows.current.notes.get("too_late", 0)]], "n_rows bigint")
-    outputs.report("too_late", too_late, "Rows that came too late")
-    return alerts.read()
-
-
-def _joined_runs(pieces: DataFrame, run: Column) -> DataFrame:
-    joined = pieces.groupBy("asset", run.alias("run")).agg(
-        F.min("first_post").alias("first_post"),
-        F.max("last_post").alias("last_post"),
-        F.sum("n_posts").alias("n_posts"),
-        F.sum("units").alias("units"),
-    )
-    return joined.drop("run")
-
-
-def _as_short_runs(mentions: DataFrame) -> DataFrame:
-    """Fold posts by half hour. They surely share a burst, and a hot asset is left with few rows."""
-    slot = F.floor(F.unix_seconds("created_utc") / (60 * BURST_GAP_MINUTES))
-    times = {name: F.col("created_utc") for name in ("first_post", "last_post")}
-    return _joined_runs(mentions.withColumns(times), slot)
-
-
-def _chain_runs(runs: DataFrame) -> DataFrame:
-    """Join each asset's runs that overlap or lie within the gap of each other."""
-    in_order = Window.partitionBy("asset").orderBy("first_post", "last_post")
-    reached = F.max("last_post").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = runs.withColumn("opens", _shifted("first_post", -BURST_GAP_MINUTES) > reached)
-    numbered = marked.withColumn("number", F.count_if("opens").over(in_order))
-    return _joined_runs(numbered, F.col("number"))
+    state = PostState(inputs, outputs, earliest=True)
+    slots = Relay(outputs, "slots", f"asset string, slot timestamp, {TOTALS}")
+    too_late = BatchTable(spark, outputs.path("too_late"), "n_rows bigint", _total_rows)
+    alerts = BatchTable(spark, outputs.path("alerts"), _WINDOWS, latest_per("asset", "window_end"))
+
+    def take_in(batch: int, posts: DataFrame) -> None:
+        too_late.write(posts.agg(F.count_if(~_is_timely()).alias("n_rows")), batch)
+        state.add(posts.where(_is_timely()))
+
+    window = F.window("slot", WINDOW_LENGTH, WINDOW_STEP)
+    sums = [F.sum(name).alias(name) for name in ("n_posts", "units")]
+    windows = with_mean(slots.stream_once("asset", "slot").groupBy("asset", window).agg(*sums))
+    bounds = [F.col(f"window.{bound}").alias(f"window_{bound}") for bound in ("start", "end")]
+    raised = (F.col("n_posts") >= min_posts) & (F.col("avg_sentiment") < threshold)
+    windows = windows.select("asset", *bounds, "n_posts", "avg_sentiment", raised.alias("raised"))
+    steps = [
+        Step("posts", state.changes(), lambda rows, batch: slots.append(_by_slot(rows), batch)),
+        Step("windows", windows, alerts.write_latest),
+    ]
+    run_stream(source, inputs, outputs, ["posts"], take_in, *steps)
+    outputs.report("too_late", source.result(too_late), "Rows that came too late")
+    return source.result(alerts).where("raised").drop("raised", "batch")
 
 
 def stream_post_bursts(
@@ -133,29 +88,24 @@ def stream_post_bursts(
 ) -> DataFrame:
     """Find bursts: runs of posts about an asset with at most 30 minutes between them.
 
-    Runs of every size are stored, since a post that lands later may extend one or bridge two.
+    A burst is stored as soon as it has enough posts, and again whenever it grows. A post is never
+    taken out of one, so its fetches must land in order.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    ledger = _ledger(inputs, outputs)
-    runs = _spans_table(outputs, "runs", f"{_RUN}, units bigint", "last_post")
-    bursts = _spans_table(outputs, "bursts", f"{_RUN}, avg_sentiment double", "last_post")
-
-    def within_reach(new: DataFrame) -> DataFrame:
-        """The stored runs that end late enough for a new post about their asset to join them."""
-        earliest = F.min(_shifted("created_utc", -BURST_GAP_MINUTES))
-        reach = new.groupBy("asset").agg(earliest.alias("reach"))
-        near = runs.table.partitions_of(reach.withColumnRenamed("reach", "last_post"))
-        months = {m for m in runs.table.current.folders if any(int(m) >= int(n) for n in near)}
-        return runs.read(months).join(reach, "asset").where("last_post >= reach").drop("reach")
-
-    def long_runs(months: set[str]) -> DataFrame:
-        return with_mean(runs.read(months).where(F.col("n_posts") >= min_posts))
-
-    def handle(_: int, posts: DataFrame) -> None:
-        new = ledger.record_first(posts.where(_is_timely()), runs.table.current.version + 1)
-        recent = within_reach(new)
-        runs.update(recent, _chain_runs(recent.unionByName(_as_short_runs(new))))
-        bursts.refresh_from({"runs": runs.table}, long_runs)
-
-    run_stream(source, inputs, outputs, ["posts"], handle)
-    return bursts.read()
+    state = PostState(inputs, outputs, earliest=True)
+    pieces = Relay(outputs, "short_runs", bursts.SHORT_RUNS)
+    stored = BatchTable(spark, outputs.path("bursts"), bursts.RUNS, bursts.grown_runs)
+
+    def take_in(_: int, posts: DataFrame) -> None:
+        state.add(posts.where(_is_timely()))
+
+    def pass_on(changes: DataFrame, batch: int) -> None:
+        pieces.append(bursts.short_runs(changes.where("is_new")), batch)
+
+    runs = bursts.growing_runs(pieces.stream_once("asset", "first_post"))
+    steps = [
+        Step("posts", state.changes(), pass_on),
+        Step("runs", runs.where(F.col("n_posts") >= min_posts), stored.write),
+    ]
+    run_stream(source, inputs, outputs, ["posts"], take_in, *steps)
+    return with_mean(source.result(stored))

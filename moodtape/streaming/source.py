@@ -12,8 +12,10 @@ from moodtape.errors import StudyError
 from moodtape.schemas import INPUT_TABLES
 from moodtape.sources import filesystem
 from moodtape.sources.batches import DEFAULT_BATCHES, fetch_spans
-from moodtape.sources.inputs import Inputs, nan_to_null
+from moodtape.sources.inputs import Inputs, check_landed, nan_to_null
 from moodtape.sources.outputs import Outputs
+from moodtape.stores.batch_table import BatchTable
+from moodtape.streaming.steps import Step, run_steps
 
 # Takes the batch's number and then the new rows of each table.
 BatchHandler = Callable[..., None]
@@ -27,12 +29,21 @@ class StreamSource:
     table, at most `max_files` per batch. It stops when it has caught up, or with `trigger_seconds`
     looks for more at that interval for ever. Without `landing_dir` it backfills: the stored tables
     are replayed in order of arrival, in `batches` parts.
+
+    A job's table has a folder per batch. With `rewrite`, these are folded into one at the end.
     """
 
     landing_dir: str | None = None
     max_files: int | None = None
     trigger_seconds: int | None = None
     batches: int = DEFAULT_BATCHES
+    rewrite: bool = False
+
+    def result(self, table: BatchTable) -> DataFrame:
+        """The current rows of a table that the stream has written."""
+        if self.rewrite:
+            table.rewrite()
+        return table.read()
 
 
 BACKFILL = StreamSource()
@@ -44,22 +55,25 @@ def run_stream(
     outputs: Outputs,
     tables: Sequence[str],
     handle: BatchHandler,
+    *later: Step,
 ) -> None:
-    """Feed `tables` to `handle`, going on from the checkpoint in `outputs` if there is one.
+    """Feed `tables` to `handle` and run the `later` steps, going on from any earlier checkpoints.
 
-    After a stop, Spark delivers the unfinished batch again under the same number.
+    Landed files are checked like stored tables. One that fails stops the stream with an error that
+    names it, and the stream goes on once the file has been replaced.
     """
-    checkpoint = outputs.path("checkpoint")
     if source.landing_dir:
-        _consume(inputs.spark, source, tables, checkpoint, handle)
+        first = _landing_step(inputs.spark, source, tables, handle, check_landed)
+        run_steps([first, *later], outputs, source.trigger_seconds)
         return
 
     replay = StreamSource(landing_dir=outputs.path("replay"))
     parts = [_yet_to_land(inputs, name, replay.landing_dir, source.batches) for name in tables]
-    for step in list(zip_longest(*parts)) or [()]:
-        for rows, folder in filter(None, step):
+    for landing in list(zip_longest(*parts)) or [()]:
+        for rows, folder in filter(None, landing):
             rows.write.parquet(folder, mode="overwrite")
-        _consume(inputs.spark, replay, tables, checkpoint, handle)
+        first = _landing_step(inputs.spark, replay, tables, handle, lambda rows, _: rows)
+        run_steps([first, *later], outputs)
 
 
 def _yet_to_land(
@@ -81,33 +95,27 @@ def _open(spark: SparkSession, source: StreamSource, name: str) -> DataFrame:
     reader = spark.readStream.schema(INPUT_TABLES[name]).option("recursiveFileLookup", True)
     if source.max_files:
         reader = reader.option("maxFilesPerTrigger", source.max_files)
-    return nan_to_null(reader.parquet(f"{source.landing_dir}/{name}"))
+    rows = reader.parquet(f"{source.landing_dir}/{name}")
+    return nan_to_null(rows.withColumn("file", F.col("_metadata.file_path")))
 
 
-def _consume(
+def _landing_step(
     spark: SparkSession,
     source: StreamSource,
     tables: Sequence[str],
-    checkpoint: str,
     handle: BatchHandler,
-) -> None:
-    """Run the tables' streams as one query, so that they share a checkpoint and a single writer."""
+    check: Callable[[DataFrame, str], DataFrame],
+) -> Step:
+    """The tables' streams as one query, so that they share a checkpoint and a single writer."""
     streams = {name: _open(spark, source, name) for name in tables}
     tagged = [stream.withColumn("table", F.lit(name)) for name, stream in streams.items()]
     merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
 
     def dispatch(batch: DataFrame, batch_id: int) -> None:
         def rows_of(name: str) -> DataFrame:
-            return batch.where(F.col("table") == name).select(*streams[name].columns)
+            rows = batch.where(F.col("table") == name).select(*streams[name].columns)
+            return check(rows, name).drop("file")
 
         handle(batch_id, *map(rows_of, tables))
 
-    writer = merged.writeStream.foreachBatch(dispatch).option("checkpointLocation", checkpoint)
-    if source.trigger_seconds is None:
-        query = writer.trigger(availableNow=True).start()
-    else:
-        query = writer.trigger(processingTime=f"{source.trigger_seconds} seconds").start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    return Step("landing", merged, dispatch)

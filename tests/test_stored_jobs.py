@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodtape import schemas
+from moodtape.cluster import SESSION_SETTINGS, session_settings
 from moodtape.config import Setting
 from moodtape.errors import StudyError
 from moodtape.plans import shared
@@ -23,9 +24,7 @@ from moodtape.plans.text.jobs import score_posts
 from moodtape.sources.batches import fetch_spans
 from moodtape.sources.inputs import Inputs
 from moodtape.sources.outputs import FOLDER_PER_ASSET
-from moodtape.stores.daily_sentiment import DailySentimentStore
 from moodtape.stores.history import BarStore, PostStore
-from moodtape.stores.versioned import MAX_FOLDERS
 from tests import awkward_data
 from tests.support import (
     Stopped,
@@ -33,7 +32,6 @@ from tests.support import (
     by_sql,
     frame_of,
     report_rows,
-    session_settings,
     stop_before_publishing,
     write_study,
     write_table,
@@ -79,11 +77,20 @@ def test_merged_series_are_stored_by_asset_in_date_order(spark, awkward_dir, tmp
     assert all(file.set_index(["asset", "date"]).index.is_monotonic_increasing for file in files)
 
 
-def test_files_hold_ordered_ranges_of_assets(spark, sample_dir, tmp_path):
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        jobs.merge_periods(spark, sample_dir, str(tmp_path))
-    files = [pq.read_table(path).to_pandas() for path in sorted(data_files(tmp_path))]
-    assert len(files) > 1 and pd.concat(files).asset.is_monotonic_increasing
+def test_stored_series_are_joined_and_windowed_where_they_lie(spark, awkward_dir, tmp_path, capsys):
+    out = f"{tmp_path}/it's 50% out"
+    jobs.build_sentiment(spark, awkward_dir, out)
+    build_prices(spark, awkward_dir, out)
+    paths = f"{out}/daily_sentiment", f"{out}/prices"
+    in_place = "spark.sql.requireAllClusterKeysForCoPartition"
+    settings = {in_place: SESSION_SETTINGS[in_place], "spark.sql.autoBroadcastJoinThreshold": -1}
+    with session_settings(spark, settings):
+        aligned = shared.archive_features(Inputs(spark, awkward_dir), *paths)
+        aligned.explain()
+        assert_same_rows(aligned, by_sql("post_features", awkward_dir))
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Window" in plan and "Exchange" not in plan
+    assert not spark.catalog.listTables()
 
 
 def test_merge_writes_nothing_when_no_listed_period_has_data(spark, tmp_path):
@@ -127,7 +134,7 @@ def test_rebuilding_a_period_leaves_the_other_files_alone(spark, awkward_dir, tm
 
 
 def test_refresh_survives_a_stop_and_a_repeat(spark, awkward_dir, tmp_path):
-    with stop_before_publishing("00000002.json"), pytest.raises(Stopped):
+    with stop_before_publishing("00000001.json"), pytest.raises(Stopped):
         jobs.refresh_daily_sentiment(spark, awkward_dir, str(tmp_path))
     expected = by_sql("refresh_daily_sentiment", awkward_dir)
     assert set(expected["change"].to_pylist()) == {"added", "removed", "updated", "kept"}
@@ -145,7 +152,7 @@ UPSERTS = [
 def test_a_stopped_upsert_stays_readable_and_resumes(
     spark, awkward_dir, tmp_path, job, store_type, name, table
 ):
-    with stop_before_publishing("00000002.json"), pytest.raises(Stopped):
+    with stop_before_publishing("00000001.json"), pytest.raises(Stopped):
         job(spark, awkward_dir, str(tmp_path))
     rows = Inputs(spark, awkward_dir).table(table)
     first_batch = store_type(spark, f"{tmp_path}/first")
@@ -153,7 +160,7 @@ def test_a_stopped_upsert_stays_readable_and_resumes(
     assert_same_rows(store_type(spark, f"{tmp_path}/{name}").read(), first_batch.read())
 
     assert_same_rows(job(spark, awkward_dir, str(tmp_path)), by_sql(job.__name__, awkward_dir))
-    assert store_type(spark, f"{tmp_path}/{name}").table.current.version == 3
+    assert store_type(spark, f"{tmp_path}/{name}").table.last_batch() == 2
 
 
 @pytest.mark.parametrize("job, store_type, name, table", UPSERTS)
@@ -168,41 +175,25 @@ def test_batches_may_come_in_any_order_and_twice(
 
 
 @pytest.mark.parametrize("job, store_type, name, table", UPSERTS)
-def test_a_batch_changes_only_the_months_that_it_touches(
-    spark, tiny_dir, tmp_path, job, store_type, name, table
-):
-    job(spark, tiny_dir, str(tmp_path))
-    store = store_type(spark, f"{tmp_path}/{name}")
-    rewritten = store.table.current.changed_since(store.table.snapshot(2))
-    assert 0 < len(rewritten) < len(store.table.current.folders)
-    in_use = {str(Path(uri.removeprefix("file://")).parent) for uri in store.read().inputFiles()}
-    everything = {str(path.parent) for path in data_files(tmp_path)}
-    assert set(store.table.unused_folders()) == everything - in_use
+def test_a_rewrite_leaves_one_folder(spark, tiny_dir, tmp_path, job, store_type, name, table):
+    result = job(spark, tiny_dir, str(tmp_path), rewrite=True)
+    assert {uri.split("/")[-3] for uri in result.inputFiles()} == {"rewritten"}
+    assert_same_rows(result, by_sql(job.__name__, tiny_dir))
 
 
-def test_thirty_small_batches_cost_about_what_they_hold(spark, sample_dir, tmp_path):
+def test_thirty_small_batches_cost_what_they_hold(spark, sample_dir, tmp_path):
     posts, store = Inputs(spark, sample_dir).table("posts"), PostStore(spark, str(tmp_path))
     batch = F.pmod(F.xxhash64("id", "fetched_at"), F.lit(300))
     store.absorb(posts.where(batch >= 30))
+    store.table.rewrite()
     loaded = data_files(tmp_path)
     for number in range(30):
         store.absorb(posts.where(batch == number))
-        assert max(map(len, store.table.current.folders.values())) <= MAX_FOLDERS
     written = sum(pq.read_metadata(path).num_rows for path in data_files(tmp_path) - loaded)
-    assert written <= 3 * posts.where(batch < 30).count()
-    store.table.compact()
+    assert written <= posts.where(batch < 30).count()
     assert_same_rows(store.read(), by_sql("upsert_posts", sample_dir))
 
 
-def test_the_ledger_rolls_up_its_entries_and_still_sees_every_edit(spark, awkward_dir, tmp_path):
-    inputs = Inputs(spark, awkward_dir)
-    store = DailySentimentStore(str(tmp_path), inputs.table("assets"), shared.scorer(inputs))
-    for number in range(6):
-        store.absorb(inputs.table("posts").where(f"pmod(hash(id, fetched_at), 6) = {number}"))
-    assert (tmp_path / "ledger" / "00000004-last-4").is_dir()
-    assert_same_rows(store.read(), by_sql("stream_daily_sentiment", awkward_dir))
-
-
 def test_the_study_resumes_and_distrusts_a_stage_without_receipt(spark, awkward_dir, tmp_path):
     with stop_before_publishing("features/"), pytest.raises(Stopped):
         posts_to_backtest(spark, awkward_dir, str(tmp_path))

@@ -56,7 +56,7 @@ def test_other_cuts_and_orders_give_the_same_result(spark, awkward_dir, tmp_path
     source = StreamSource(str(tmp_path / "landing"), max_files=1)
     result = JOBS[name](spark, awkward_dir, str(tmp_path / "out"), source)
     assert_same_rows(result, by_sql(name, awkward_dir))
-    assert (tmp_path / "out" / "checkpoint" / "commits" / "4").exists()
+    assert (tmp_path / "out" / "checkpoint" / "landing" / "commits" / "4").exists()
 
 
 @pytest.mark.parametrize(
@@ -67,11 +67,11 @@ def test_other_cuts_and_orders_give_the_same_result(spark, awkward_dir, tmp_path
         ("stream_sentiment_prices", "paired_days"),
         ("stream_price_drawdown", "drawdowns"),
         ("stream_sliding_alerts", "alerts"),
-        ("stream_post_bursts", "runs"),
+        ("stream_post_bursts", "bursts"),
     ],
 )
 def test_a_stop_in_the_middle_of_a_batch(spark, awkward_dir, tmp_path, name, table):
-    with stop_before_publishing(f"{table}/manifests/00000002"):
+    with stop_before_publishing(f"{table}/batches/00000001"):
         with pytest.raises(StreamingQueryException, match="Stopped"):
             JOBS[name](spark, awkward_dir, str(tmp_path))
     assert_same_rows(JOBS[name](spark, awkward_dir, str(tmp_path)), by_sql(name, awkward_dir))
@@ -85,8 +85,8 @@ def test_a_stop_in_the_middle_of_a_batch(spark, awkward_dir, tmp_path, name, tab
 def test_a_finished_batch_that_is_delivered_again(spark, awkward_dir, tmp_path, name):
     source = StreamSource(batches=2)
     JOBS[name](spark, awkward_dir, str(tmp_path), source)
-    for acknowledgement in ("1", ".1.crc"):
-        (tmp_path / "checkpoint" / "commits" / acknowledgement).unlink()
+    for acknowledgement in tmp_path.glob("checkpoint/*/commits/*1*"):
+        acknowledgement.unlink()
     result = JOBS[name](spark, awkward_dir, str(tmp_path), source)
     assert_same_rows(result, by_sql(name, awkward_dir))
     if name == "stream_sliding_alerts":
@@ -108,9 +108,10 @@ def test_days_are_paired_when_the_other_side_finally_arrives(spark, awkward_dir,
 @pytest.mark.parametrize(
     "name, tables",
     [
+        ("stream_daily_sentiment", ["relay/versions", "live_sentiment"]),
         ("stream_sentiment_prices", ["paired_days"]),
-        ("stream_sliding_alerts", ["windows", "alerts"]),
-        ("stream_post_bursts", ["runs", "bursts"]),
+        ("stream_sliding_alerts", ["relay/slots", "alerts"]),
+        ("stream_post_bursts", ["relay/short_runs", "bursts"]),
     ],
 )
 def test_a_small_batch_writes_few_rows_of_a_full_month(spark, tmp_path, name, tables):
@@ -147,10 +148,10 @@ def test_a_continuous_stream_takes_in_files_until_it_is_stopped(spark, awkward_d
     source = StreamSource(str(landing), max_files=1, trigger_seconds=1)
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(JOBS[name], spark, awkward_dir, str(tmp_path / "out"), source)
-        while not (spark.streams.active or running.done()):
+        while not (len(spark.streams.active) == 2 or running.done()):
             time.sleep(0.1)
-        (query,) = spark.streams.active
-        query.processAllAvailable()
+        for query in spark.streams.active * 3:
+            query.processAllAvailable()
         still_running = not running.done()
         query.stop()
     assert still_running
@@ -161,3 +162,31 @@ def test_a_backfill_refuses_to_go_on_with_other_cuts(spark, awkward_dir, tmp_pat
     JOBS["stream_feed_ingest"](spark, awkward_dir, str(tmp_path), StreamSource(batches=1))
     with pytest.raises(StudyError, match="changed since this backfill began"):
         JOBS["stream_feed_ingest"](spark, awkward_dir, str(tmp_path), StreamSource(batches=2))
+
+
+def test_a_landed_file_without_fetch_times_is_the_oldest_fetch(spark, tmp_path):
+    posted, landing = utc("2024-08-01 12:00"), tmp_path / "landing"
+    posts = [(post, "aaa good", None, 0, 0, posted, "hub", posted) for post in "pq"]
+    study = write_study(
+        tmp_path, posts=posts, assets=[("A", "T", ["hub"], ["aaa"])], lexicon=[("good", 2.0)]
+    )
+    write_table(landing / "posts" / "edit.parquet", "posts", [("q", "gone", *posts[0][2:])])
+    dump = pq.read_table(f"{study}/posts.parquet").drop_columns("fetched_at")
+    pq.write_table(dump, landing / "posts" / "old dump.parquet")
+    result = JOBS["stream_daily_sentiment"](spark, study, source=StreamSource(str(landing)))
+    assert_same_rows(result, [("A", day(1), 1, 0.4588)])
+
+
+@pytest.mark.parametrize("name", TABLES)
+def test_a_faulty_file_is_named_and_can_be_replaced(spark, awkward_dir, tmp_path, name):
+    for table in TABLES[name]:
+        land(awkward_dir, table, tmp_path / "landing", 1, in_order=True)
+    arguments = spark, awkward_dir, f"{tmp_path}/out", StreamSource(f"{tmp_path}/landing")
+    sound = pq.read_table(path := tmp_path / "landing" / table / "0.parquet")
+    lacking = sound.drop_columns(sound.column_names[2])
+    for faulty, message in ((lacking, "lacks"), (sound.take([0, None]), "has rows without")):
+        pq.write_table(faulty, path)
+        with pytest.raises(StudyError, match=f"{table}/0.parquet {message}"):
+            JOBS[name](*arguments)
+    pq.write_table(sound, path)
+    assert_same_rows(JOBS[name](*arguments), by_sql(name, awkward_dir))
