@@ -5,19 +5,23 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodtape.cluster import materialize
+from moodtape.cluster import fits_one_task, materialize, totals
 from moodtape.config import LISTING_LIMIT, MATCH_LIMIT, Period
 from moodtape.functions.arrays import bind
 from moodtape.functions.dates import utc_day
 from moodtape.functions.text import contains_whole_word, lowered_text
-from moodtape.operators.joins import fits_broadcast, salted_join
-from moodtape.operators.keyword_index import first_shared_route, index_crowded
+from moodtape.operators.joins import broadcast_bytes, broadcast_limit, salted_join
+from moodtape.operators.keyword_search import KeywordSearch
 from moodtape.operators.periods import for_each_period, posts_by_period
 from moodtape.operators.ranking import top_per_group
 from moodtape.operators.versions import earliest_fetch, latest_fetch, without_heaps_of_copies
+from moodtape.sources import scratch
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# With fewer followers than this, testing them all is cheaper than an automaton.
+CROWDED_FROM = 500
+
 
 def _entries(list_column: str) -> Column:
     return F.array_distinct(F.array_compact(list_column))
@@ -29,44 +33,60 @@ def followers(assets: DataFrame) -> DataFrame:
     return listed.select("asset", "keywords", F.explode(_entries("subreddits")).alias("subreddit"))
 
 
+def _crowded_subreddits(following: DataFrame) -> DataFrame | None:
+    """The subreddits with very many followers, and their `count`, if there are any."""
+    crowded = following.groupBy("subreddit").count().where(F.col("count") >= CROWDED_FROM)
+    return None if crowded.isEmpty() else scratch.store(crowded)
+
+
+def _without_heaps(posts: DataFrame) -> DataFrame:
+    return posts if fits_one_task(posts) else without_heaps_of_copies(posts, "id")
+
+
 class Router:
     """Matches posts to assets. It measures and indexes the assets once, for any number of batches.
 
     A post matches when the asset follows its subreddit and one of the asset's `keywords` is a
     substring of its lower-cased text. While the assets fit a broadcast, no post moves. Beyond that
     the posts are shuffled by subreddit, with busy subreddits salted and heaps of identical rows
-    folded first.
+    folded first. Posts in crowded subreddits go through a `KeywordSearch` instead.
     """
 
     def __init__(self, assets: DataFrame) -> None:
-        self._lookup, self._key = followers(assets), "subreddit"
-        self._matches = F.exists("keywords", lambda keyword: F.col("lowered").contains(keyword))
-        self._index = index_crowded(self._lookup)
-        if self._index:
-            self._lookup = self._index.key_followers(self._lookup).drop("subreddit")
-            self._key = "route"
-            self._matches &= first_shared_route()
-        self._is_small = fits_broadcast(self._lookup)
-
-    def _keyed(self, posts: DataFrame) -> DataFrame:
-        texts = posts.withColumn("lowered", lowered_text())
-        return self._index.key_posts(texts) if self._index else texts
+        self._lookup = following = followers(assets)
+        measured = totals(following, size=broadcast_bytes(), n=F.approx_count_distinct("asset"))
+        self._is_small = measured["size"] <= broadcast_limit(assets.sparkSession)
+        self._crowded = _crowded_subreddits(following) if measured["n"] >= CROWDED_FROM else None
+        if self._crowded is not None:
+            marked = salted_join(following, self._crowded, "subreddit", None, "left", self._crowded)
+            self._lookup = marked.where(F.isnull("count")).drop("count")
+            listed = marked.where("count > 0").select("subreddit", F.explode("keywords"), "asset")
+            self._search = KeywordSearch(listed.toDF("scope", "keyword", "asset"))
+
+    def _tested(self, texts: DataFrame, how: str) -> DataFrame:
+        """Test each post against each follower of its subreddit."""
+        matches = F.exists("keywords", lambda keyword: F.col("lowered").contains(keyword))
+        if not self._is_small:
+            return salted_join(texts, self._lookup, "subreddit", matches, how)
+        everywhere = F.broadcast(self._lookup.withColumnRenamed("subreddit", "followed"))
+        return texts.join(everywhere, (F.col("subreddit") == F.col("followed")) & matches, how)
 
     def match(self, posts: DataFrame, how: str = "left") -> DataFrame:
         """Each row once per `asset` that it matches, with its lower-cased text as `lowered`.
 
-        Unless `how` is "inner", a row without a match stays with a null asset. Such rows, which a
-        matched post may have as well, carry no `lowered`, so later text work skips them.
+        `keywords` holds at least those of the asset's that occur. Unless `how` is "inner", a row
+        without a match stays with a null asset. Such rows, which a matched post may have as well,
+        carry no `lowered`, so later text work skips them.
         """
-        if self._is_small:
-            everywhere = F.broadcast(self._lookup.withColumnRenamed(self._key, "followed"))
-            on = (F.col(self._key) == F.col("followed")) & self._matches
-            joined = self._keyed(posts).join(everywhere, on, how)
-        else:
-            texts = self._keyed(without_heaps_of_copies(posts, "id"))
-            joined = salted_join(texts, self._lookup, self._key, self._matches, how)
+        texts = posts if self._is_small else _without_heaps(posts)
+        texts = texts.withColumn("lowered", lowered_text())
         matched_text = F.when(F.col("asset").isNotNull(), F.col("lowered")).alias("lowered")
-        return joined.select(*posts.columns, "asset", "keywords", matched_text)
+        columns = [*posts.columns, "asset", "keywords", matched_text]
+        matched = self._tested(texts, how).select(columns)
+        if self._crowded is None:
+            return matched
+        crowded = texts.join(self._crowded, "subreddit", "left_semi")
+        return matched.union(self._search.find(crowded, F.col("subreddit")).select(columns))
 
 
 def of_one_fetch(matched: DataFrame, earliest: bool = False) -> DataFrame:
@@ -111,10 +131,14 @@ def mentions(
     times alone tells which matches a later fetch has ended, even one that the filter rules out.
     Both meet in one exchange by id, ahead of which each task drops the fetches that it can.
     """
-    posts = without_heaps_of_copies(posts, "id")
+    posts = _without_heaps(posts)
     matched = Router(assets).match(posts if wanted is None else posts.where(wanted), "inner")
-    described = derive(matched) if derive else matched
-    described = described.select("id", "asset", "fetched_at", *columns)
+    return _still_current(derive(matched) if derive else matched, posts, columns)
+
+
+def _still_current(matched: DataFrame, posts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The matches that belong to the latest fetch among all `posts`, once each."""
+    described = matched.select("id", "asset", "fetched_at", *columns)
     rows = described.unionByName(posts.select("id", "fetched_at"), allowMissingColumns=True)
     recency = F.rank().over(Window.partitionBy("id").orderBy(F.desc("fetched_at")))
     latest = rows.withColumn("recency", recency).where("recency = 1 AND asset IS NOT NULL")
@@ -215,3 +239,21 @@ def keyword_audit(posts: DataFrame, assets: DataFrame) -> DataFrame:
     )
     configured = assets.select("asset", F.explode(_entries("keywords")).alias("keyword"))
     return configured.join(counts, ["asset", "keyword"], "left").fillna(0)
+
+
+def subreddit_mentions(posts: DataFrame, assets: DataFrame) -> DataFrame:
+    """Per asset and subreddit, `followed` or not, the current posts that hold one of its keywords.
+
+    `n_whole_word` counts those in which a keyword stands as a word, and `n_posts` all posts there.
+    """
+    keywords = assets.select(F.lit(""), F.explode(_entries("keywords")), "asset")
+    search = KeywordSearch(keywords.toDF("scope", "keyword", "asset").where("keyword != ''"))
+    posts, keys = _without_heaps(posts), ["asset", "subreddit"]
+    texts = posts.select("id", "fetched_at", "subreddit", lowered_text().alias("lowered"))
+    found = _still_current(search.find(texts, F.lit("")), posts, ["subreddit", "whole_word"])
+    counts = [F.count("*").alias("n_mentions"), F.count_if("whole_word").alias("n_whole_word")]
+    followed = followers(assets).select(*keys, F.lit(True).alias("followed"))
+    pairs = found.groupBy(keys).agg(*counts).join(followed, keys, "left").fillna(False)
+    sizes = latest_fetch(posts, "id").groupBy("subreddit").agg(F.count("*").alias("n_posts"))
+    sized = salted_join(scratch.store(pairs), sizes, "subreddit", salt_by="asset")
+    return sized.select(*keys, "followed", "n_mentions", "n_whole_word", "n_posts")

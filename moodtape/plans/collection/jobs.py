@@ -40,10 +40,14 @@ def upsert_posts(
     data_dir: str,
     output_dir: str | None = None,
     batches: int = DEFAULT_BATCHES,
+    rewrite: bool = False,
 ) -> DataFrame:
-    """Merge new and repeated fetches into a stored table of current posts."""
+    """Merge new and repeated fetches into a stored table of current posts.
+
+    Each batch gets a folder. With `rewrite`, they are folded into one at the end.
+    """
     store = PostStore(spark, Outputs(spark, output_dir).path("current_posts"))
-    load_in_batches(store, Inputs(spark, data_dir).table("posts"), batches)
+    load_in_batches(store, Inputs(spark, data_dir).table("posts"), batches, rewrite)
     return store.read()
 
 
@@ -92,6 +96,12 @@ def keyword_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.keyword_audit(inputs.texts("posts"), inputs.table("assets"))
 
 
+def discover_subreddits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search all posts for every asset's keywords, to find subreddits that it doesn't follow."""
+    inputs = Inputs(spark, data_dir)
+    return routing.subreddit_mentions(inputs.texts("posts"), inputs.table("assets"))
+
+
 def approx_distinct_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different posts the overlapping fetches cover, per subreddit and month."""
     return attention.fetch_coverage(Inputs(spark, data_dir).table("posts"))

@@ -4,7 +4,6 @@ import random
 import re
 import shutil
 from collections import Counter
-from functools import partial
 
 import pytest
 from pyspark.sql import Window
@@ -12,20 +11,20 @@ from pyspark.sql import functions as F
 
 from moodtape import schemas
 from moodtape.catalog import JOBS
+from moodtape.cluster import session_settings
 from moodtape.operators import (
     attention,
     components,
     joins,
-    keyword_index,
+    keyword_search,
     periods,
     ranking,
     routing,
     strategy,
     versions,
 )
-from moodtape.operators.word_table import WordTable
 from moodtape.sources.inputs import Inputs
-from tests.support import assert_same_rows, by_sql, frame_of, session_settings, write_study
+from tests.support import assert_same_rows, by_sql, frame_of, write_study
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -38,16 +37,19 @@ def skewed(spark):
     return spark.range(0, 8000, 1, 8).select("id", key.alias("key"), (number % 7).alias("value"))
 
 
-@pytest.mark.parametrize("name", ["route_posts", "weighted_sentiment", "daily_features"])
+@pytest.mark.parametrize(
+    "name", ["route_posts", "weighted_sentiment", "daily_features", "discover_subreddits"]
+)
 def test_jobs_give_the_same_rows_when_nothing_can_be_broadcast(spark, awkward_dir, name):
     with session_settings(spark, NO_BROADCAST):
         assert_same_rows(JOBS[name](spark, awkward_dir), by_sql(name, awkward_dir))
 
 
-@pytest.mark.parametrize("settings, max_inline", [({}, 1000), (NO_BROADCAST, 1000), ({}, 0)])
-def test_crowded_subreddits_are_routed_exactly(spark, monkeypatch, settings, max_inline):
-    monkeypatch.setattr(keyword_index, "CROWDED_FROM", 100)
-    monkeypatch.setattr(keyword_index, "WordTable", partial(WordTable, max_inline=max_inline))
+@pytest.mark.parametrize("settings, size", [({}, 10**8), (NO_BROADCAST, 10**8), ({}, 100_000)])
+def test_crowded_subreddits_are_routed_exactly(spark, monkeypatch, settings, size):
+    monkeypatch.setattr(routing, "CROWDED_FROM", 100)
+    monkeypatch.setattr(keyword_search, "AUTOMATON_BYTES", size)
+    monkeypatch.setattr(keyword_search, "TEXT_BYTES", size // 20)
     rng = random.Random(6)
 
     def letters(*lengths: int) -> str:
@@ -71,17 +73,18 @@ def test_crowded_subreddits_are_routed_exactly(spark, monkeypatch, settings, max
     ]
     table = spark.createDataFrame(assets, schemas.ASSETS)
     texts = spark.createDataFrame(posts, ["id", "title", "selftext", "subreddit"])
-    index = keyword_index.index_crowded(routing.followers(table))
-    assert_same_rows(index.probes.select("subreddit").distinct(), [("hub",)])
+    assert_same_rows(routing._crowded_subreddits(routing.followers(table)), [("hub", 152)])
     with session_settings(spark, settings):
         matched = routing.Router(table).match(texts).select("id", "asset")
         assert_same_rows(matched.dropna(), expected)
         assert matched.select("id").distinct().count() == len(posts)
 
 
-@pytest.mark.parametrize("name", ["stage_counts", "build_sentiment", "refresh_daily_sentiment"])
-def test_jobs_give_the_same_rows_through_the_keyword_index(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(keyword_index, "CROWDED_FROM", 3)
+@pytest.mark.parametrize(
+    "name", ["stage_counts", "build_sentiment", "refresh_daily_sentiment", "keyword_audit"]
+)
+def test_jobs_give_the_same_rows_through_the_keyword_search(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(routing, "CROWDED_FROM", 3)
     assert_same_rows(JOBS[name](spark, awkward_dir), by_sql(name, awkward_dir))
 
 
@@ -223,11 +226,33 @@ def test_huge_word_tables_change_no_row_and_add_no_scan(spark, tiny_dir, wordy_d
     assert_same_rows(result, JOBS[name](spark, tiny_dir))
 
 
-def test_every_crowded_subreddit_is_indexed(spark):
-    followers = spark.range(1500 * keyword_index.CROWDED_FROM).selectExpr(
-        "string(id % 1500) AS subreddit", "array(string(id % 7)) AS keywords"
+def test_two_hundred_thousand_keywords_are_searched_without_a_shuffle(spark, capsys):
+    assets = spark.range(100_000).selectExpr(
+        "string(id) AS asset",
+        "array(string(id % 150)) AS subreddits",
+        "array(concat('<', id, '>'), concat('no', id, 'ne')) AS keywords",
+    )
+    posts = spark.range(3000).selectExpr(
+        "id",
+        "concat('<', id, '>') AS title",
+        "concat('<', id + 1, '>') AS selftext",
+        "string(id % 150) AS subreddit",
     )
-    assert keyword_index.index_crowded(followers).probes.count() == 1500 * 7
+    matched = routing.Router(assets).match(posts, "inner")
+    matched.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert_same_rows(matched.select("id", "asset"), [(n, str(n)) for n in range(3000)])
+
+
+@pytest.mark.parametrize(
+    "name, most", [("build_sentiment", 21), ("build_prices", 11), ("merge_periods", 7)]
+)
+def test_the_builds_take_few_spark_jobs(spark, sample_dir, name, most):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", name)
+    JOBS[name](spark, sample_dir).write.format("noop").mode("append").save()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup(name)) <= most
 
 
 def test_sixty_thousand_settings_are_traced(spark):
@@ -257,8 +282,9 @@ def test_the_pairs_of_one_large_set_are_made_by_many_tasks(spark, capsys):
 
 
 NEED_SENTIMENT = ("backtest_daily", "backtest_metrics", "dashboard_report", "folder_backtest")
+NEED_INPUT = (*NEED_SENTIMENT, "score_clean_csv")
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in NEED_SENTIMENT])
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in NEED_INPUT])
 def test_empty_tables_give_an_empty_result(spark, tmp_path, name):
     assert JOBS[name](spark, write_study(tmp_path)).collect() == []
