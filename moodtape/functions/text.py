@@ -55,6 +55,11 @@ def spaced_words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit("[^ ][^ ]+"), 0)
 
 
+def prepared_words(text: Column) -> Column:
+    """Like `scored_words`, for a text that is only to be lower-cased and split at white space."""
+    return F.regexp_extract_all(F.lower(text), F.lit(f"[^{WHITE_SPACE}]{{2,}}+"), 0)
+
+
 def clean_text(text: Column) -> Column:
     """Lower-case words without links, digits or punctuation, joined by single spaces."""
     lowered = F.lower(F.coalesce(text, F.lit("")))

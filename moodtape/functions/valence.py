@@ -44,31 +44,38 @@ def _modified(entries: Column, place: Column, valence: Column) -> Column:
     return F.aggregate(look_back, valence, apply)
 
 
+def first_but(entries: Column) -> Column:
+    """The place of the first 'but', or -1."""
+    return F.array_position(entries["cue"], "but") - 1
+
+
+def contrast(place: Column, but: Column) -> Column:
+    """The weight of a value at that place, given the `first_but`."""
+    after = (but >= 0) & (place > but)
+    return F.when(place < but, BEFORE_BUT).when(after, AFTER_BUT).otherwise(1.0)
+
+
 def word_values(entries: Column) -> Column:
     """The value of every word in its context; 0 for a word without a valence."""
 
-    def values(bound: Column, first_but: Column) -> Column:
+    def values(bound: Column, but: Column) -> Column:
         def value(entry: Column, place: Column) -> Column:
             def cue(offset: int) -> Column:
                 return F.coalesce(F.get(bound, place + offset)["cue"], F.lit(""))
 
             after_least = (cue(-1) == "least") & ~cue(-2).isin("at", "very")
-            contrast = (
-                F.when(place < first_but, BEFORE_BUT)
-                .when((first_but >= 0) & (place > first_but), AFTER_BUT)
-                .otherwise(1.0)
-            )
+            negation = F.when(after_least, NEGATION).otherwise(1.0)
             modified = _modified(bound, place, entry["valence"])
             return (
                 F.when(entry["valence"].isNull(), 0.0)
                 .when((entry["cue"] == "kind") & (cue(1) == "of"), 0.0)
-                .otherwise(modified * F.when(after_least, NEGATION).otherwise(1.0) * contrast)
+                .otherwise(modified * negation * contrast(place, but))
             )
 
         return F.transform(bound, value)
 
     def with_first_but(bound: Column) -> Column:
-        return bind(F.array_position(bound["cue"], "but") - 1, lambda but: values(bound, but))
+        return bind(first_but(bound), lambda but: values(bound, but))
 
     return bind(entries, with_first_but)
 

@@ -1,59 +1,18 @@
 """Dropping stop words and reducing words to their base forms."""
 
-from string import ascii_lowercase
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtape.cluster import materialize
-from moodtape.functions.arrays import bind
-from moodtape.functions.text import WHITE_SPACE, keep_only, without_links, words
+from moodtape.functions.text import words
 from moodtape.operators.word_table import WordTable
-from moodtape.sources.literals import small_table
 
 PRONOUN = "-PRON-"
 
-# Words that show the part of speech of the word after them.
-CUES = {
-    "noun": (
-        "a about an any at by each every for from her his in into its my no of on our some the "
-        "their these this those with your"
-    ),
-    "verb": (
-        "can cant could did didnt do does doesnt dont he i it may might must she should they we "
-        "will wont would you"
-    ),
-    "adjective": "least less more most too",
-    # These announce a verb only if the next word has a verb's form.
-    "copula": "am are be been is was were",
-    "auxiliary": "had has have",
-}
-_SURE_CUES = ("noun", "verb", "adjective")
-
-# Common adjectives that no ending gives away.
-ADJECTIVES = (
-    "bad best better big black blue cheap early good great green hard high huge large last late "
-    "little long low new next nice old poor real red rich small strong weak white whole wild "
-    "worse worst yellow young"
-)
-# Irregular verb forms that are also nouns or adjectives, and then are their own base forms.
-AMBIGUOUS_FORMS = (
-    "bit bore bound broke broken done driven drunk fallen felt found frozen given gone ground "
-    "hidden known left lost made paid rose saw shot sold spoke stolen taken thought wound written"
-).split()
-_ADJECTIVE_ENDING = "...(able|ible|ful|ish|ive|less|ous)$"
-
-# Stands for the end of a clause among lower-case words, where no capital can otherwise occur.
-_CLAUSE_END = "X"
 
-
-def _word_facts(lemmas: DataFrame, word_lists: DataFrame) -> DataFrame:
+def _word_table(lemmas: DataFrame, word_lists: DataFrame) -> WordTable:
     stops = word_lists.select("token", (F.col("list_name") == "stop").alias("stop"))
-    return lemmas.select("token", "lemma").unionByName(stops, allowMissingColumns=True)
-
-
-def _word_table(facts: DataFrame) -> WordTable:
-    fields = [F.max(name).alias(name) for name in facts.drop("token").columns]
+    facts = lemmas.select("token", "lemma").unionByName(stops, allowMissingColumns=True)
+    fields = [F.max(name).alias(name) for name in ("lemma", "stop")]
     return WordTable(facts.groupBy("token").agg(*fields))
 
 
@@ -68,7 +27,7 @@ def preprocess(
 
     Each word is looked up once, whatever its part of speech. Pronouns have no base form and go.
     """
-    table = _word_table(_word_facts(lemmas, word_lists))
+    table = _word_table(lemmas, word_lists)
     found = table.look_up(rows.withColumn("_plain", words(cleaned)), F.col("_plain"), "_forms")
 
     def kept(word: Column, entry: Column) -> Column:
@@ -83,115 +42,3 @@ def preprocess(
         F.array_join(F.zip_with("_plain", "_forms", kept), " ").alias("kept_text"),
         F.array_join(F.zip_with("_plain", "_forms", base_form), " ").alias("lemma_text"),
     )
-
-
-def _clause_letters(text: Column) -> Column:
-    """The letters of `clean_text`, with a marker wherever punctuation ended a clause."""
-    lowered = without_links(F.lower(text))
-    marked = F.regexp_replace(lowered, rf"[.,:;!?](?=[{WHITE_SPACE}])", f" {_CLAUSE_END}")
-    return keep_only(marked, ascii_lowercase + _CLAUSE_END)
-
-
-def _cue_facts(word_lists: DataFrame) -> DataFrame:
-    """What a word `announces`, and whether it `is_adjective`. Degree words announce adjectives."""
-    listed = [(token, tag, None) for tag, cues in CUES.items() for token in cues.split()]
-    listed += [(token, None, True) for token in ADJECTIVES.split()]
-    schema = "token string, announces string, is_adjective boolean"
-    built_in = small_table(word_lists.sparkSession, listed, schema)
-    degree_words = word_lists.where(F.col("list_name").isin("booster", "dampener"))
-    return built_in.union(degree_words.select("token", F.lit("adjective"), F.lit(None)))
-
-
-def _usual_tags(texts: DataFrame, facts: DataFrame) -> DataFrame:
-    """Per inflected word, the part of speech that cues give it most often across all texts."""
-
-    def cued(text: Column) -> Column:
-        def use(entry: Column, place: Column) -> Column:
-            tag = F.get(text["_forms"], place - 1)["announces"]
-            found = F.struct(text["_plain"][place].alias("token"), tag.alias("tag"))
-            return F.when(entry["lemma"].isNotNull() & tag.isin(*_SURE_CUES), found)
-
-        return F.array_compact(F.transform(text["_forms"], use))
-
-    found = _word_table(facts).look_up(texts, F.col("_plain"), "_forms")
-    uses = found.select(F.inline(bind(F.struct("_plain", "_forms"), cued)))
-    counts = uses.groupBy("token", "tag").count()
-    return counts.groupBy("token").agg(F.max_by("tag", F.struct("count", "tag")).alias("usual_tag"))
-
-
-def _announced(entries: Column, place: Column) -> Column:
-    """The cue for the word at a place. A determiner reaches across up to two modifiers."""
-    one, two, three = (F.get(entries, place - back) for back in (1, 2, 3))
-
-    def modifies(entry: Column) -> Column:
-        known = entry["is_adjective"] | (entry["usual_tag"] == "adjective")
-        return known | (entry["announces"] == "adjective")
-
-    determined = (two["announces"] == "noun") | (modifies(two) & (three["announces"] == "noun"))
-    return F.coalesce(one["announces"], F.when(modifies(one) & determined, "noun"))
-
-
-def _analysis(word: Column, entry: Column, announced: Column) -> Column:
-    """A word's `tag` and `lemma`, given its entry and its cue."""
-    lemma = entry["lemma"]
-    verb_form = word.rlike("..(ing|ed)$") | word.isin(AMBIGUOUS_FORMS)
-    by_form = (
-        F.when(verb_form, "verb")
-        .when(word.rlike(_ADJECTIVE_ENDING), "adjective")
-        .when(word.rlike("...ly$"), "adverb")
-    )
-    tag = (
-        F.when((lemma == PRONOUN) & (_is_stop(entry) | ~announced.eqNullSafe("noun")), "pronoun")
-        .when(_is_stop(entry), "function")
-        .when(entry["is_adjective"], "adjective")
-        .when(announced.isin(*_SURE_CUES), announced)
-        .when(announced == "copula", F.coalesce(by_form, F.lit("adjective")))
-        .when((announced == "auxiliary") & verb_form, "verb")
-        .otherwise(F.coalesce(entry["usual_tag"], by_form, F.lit("noun")))
-    )
-
-    def with_lemma(known_tag: Column) -> Column:
-        not_a_verb = verb_form & known_tag.isin("noun", "adjective")
-        already_base = lemma.isNull() | (lemma == PRONOUN) | not_a_verb
-        base = F.when(already_base, word).otherwise(lemma)
-        return F.struct(known_tag.alias("tag"), base.alias("lemma"))
-
-    return F.when(word != _CLAUSE_END, bind(tag, with_lemma))
-
-
-def lemmatize_in_context(
-    rows: DataFrame, text_column: str, lemmas: DataFrame, word_lists: DataFrame
-) -> DataFrame:
-    """Replace a raw text column by `pos_tags`, `lemma_text` and `content_text`.
-
-    A word's part of speech comes from the words before it in the same clause: 'the red rose' ends
-    in a noun, which stays, and 'it rose' in a verb, which becomes 'rise'. Without such a cue the
-    word gets the part of speech that it has most often in all the texts, or else the one that its
-    ending suggests. Every word takes its listed base form, except a verb form that serves as a noun
-    or an adjective. The first two columns have one item per word of `clean_text`; `content_text`
-    leaves out stop words and pronouns.
-    """
-    letters = _clause_letters(F.coalesce(text_column, F.lit("")))
-    cleaned = materialize(rows.withColumn(text_column, letters))
-    marked_words = F.regexp_extract_all(text_column, F.lit(f"[a-z{_CLAUSE_END}]+"), 0)
-    texts = cleaned.withColumn("_plain", marked_words)
-    facts = _word_facts(lemmas, word_lists)
-    facts = facts.unionByName(_cue_facts(word_lists), allowMissingColumns=True)
-    facts = facts.unionByName(_usual_tags(texts, facts), allowMissingColumns=True)
-
-    def analysed(text: Column) -> Column:
-        def analyse(word: Column, place: Column) -> Column:
-            cue = _announced(text["_forms"], place)
-            return bind(cue, lambda announced: _analysis(word, text["_forms"][place], announced))
-
-        return F.array_compact(F.transform(text["_plain"], analyse))
-
-    found = _word_table(facts).look_up(texts, F.col("_plain"), "_forms")
-    parsed = F.col("_parsed")
-    content = F.filter(parsed, lambda word: ~word["tag"].isin("function", "pronoun"))
-    return found.withColumn("_parsed", bind(F.struct("_plain", "_forms"), analysed)).select(
-        *rows.drop(text_column).columns,
-        F.array_join(parsed["tag"], " ").alias("pos_tags"),
-        F.array_join(parsed["lemma"], " ").alias("lemma_text"),
-        F.array_join(content["lemma"], " ").alias("content_text"),
-    )

@@ -5,12 +5,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodtape import schemas
+from moodtape.cluster import observed
 from moodtape.functions import text
-from moodtape.operators import lemmas, scoring, wording
+from moodtape.models.tagger import MAX_WORDS, ROUNDS, Tagger
+from moodtape.operators import idioms, lemmas, scoring, tagging, wording
 from moodtape.operators.sentiment import score_shifts
 from moodtape.operators.versions import latest_fetch
 from moodtape.plans import shared
-from moodtape.sources.inputs import Inputs
+from moodtape.sources.inputs import Inputs, read_stored
 from moodtape.sources.outputs import Outputs
 
 log = logging.getLogger(__name__)
@@ -35,13 +38,41 @@ def preprocess_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts.select("id", "kept_text", "lemma_text")
 
 
-def lemmatize_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce each post's words to base forms according to their part of speech."""
-    inputs = Inputs(spark, data_dir)
+def _sentences(inputs: Inputs) -> tuple[DataFrame, str, DataFrame, DataFrame]:
+    """The posts with a title that ends its clause, the name of that text, and the word tables."""
     sentences = F.concat_ws(" . ", "title", "selftext").alias("text")
     posts = shared.current_posts(inputs).select("id", sentences)
-    tables = inputs.table("lemmas"), inputs.table("word_lists")
-    return lemmas.lemmatize_in_context(posts, "text", *tables)
+    return posts, "text", inputs.table("lemmas"), inputs.table("word_lists")
+
+
+def train_word_tagger(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_words: int = MAX_WORDS,
+    rounds: int = ROUNDS,
+) -> DataFrame:
+    """Train a part-of-speech tagger on all posts, store it, and tag every word with it.
+
+    Stores the model as `word_tagger`; the `max_words` most frequent words have entries of their own
+    there. Returns one row per word of `clean_text`: its `position` from 0, its `tag` and `lemma`.
+    """
+    sentences = tagging.Sentences(*_sentences(Inputs(spark, data_dir)))
+    trained = sentences.train(max_words, rounds).as_table(spark)
+    tagger = Tagger.from_table(Outputs(spark, output_dir).store("word_tagger", trained))
+    words = sentences.analysed(tagger).select("id", F.posexplode("words").alias("position", "word"))
+    return words.select("id", "position", "word.*")
+
+
+def lemmatize_in_context(
+    spark: SparkSession, data_dir: str, tagger_path: str | None = None
+) -> DataFrame:
+    """Reduce each post's words to base forms according to their part of speech.
+
+    `tagger_path` names a stored `word_tagger`. Without it, one is trained on these posts first.
+    """
+    tagger = tagger_path and Tagger.from_table(read_stored(spark, tagger_path, schemas.WORD_TAGGER))
+    return tagging.lemmatize_in_context(*_sentences(Inputs(spark, data_dir)), tagger)
 
 
 def score_posts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,11 +80,20 @@ def score_posts(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     posts = shared.current_posts(inputs).withColumn("clean_text", text.clean_text(text.full_text()))
     scored = shared.scorer(inputs).score(posts, F.col("clean_text"))
-    stored = outputs.store("all_scored_posts", scored)
-    log.info("Scored %d posts into %s", stored.count(), outputs.path("all_scored_posts"))
+    counted, total = observed(scored, n_posts=F.count("*"))
+    stored = outputs.store("all_scored_posts", counted)
+    log.info("Scored %d posts into %s", total.get["n_posts"], outputs.path("all_scored_posts"))
     return stored.select("id", "sentiment")
 
 
+def score_idioms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every post with a table of set phrases, whose valences replace those of their words."""
+    inputs = Inputs(spark, data_dir)
+    words, phrases = text.scored_words(text.post_letters()), inputs.table("idioms")
+    scored = idioms.score_with_idioms(inputs.texts("posts"), words, shared.scorer(inputs), phrases)
+    return latest_fetch(scored, "id").select("id", "sentiment", "plain_sentiment", "n_idioms")
+
+
 def score_raw_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score uncleaned posts, so that capitals, marks, emoticons, contractions and idioms count."""
     inputs = Inputs(spark, data_dir)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from moodtape import schemas
 from moodtape.functions import text
-from moodtape.operators import lemmas, scoring
+from moodtape.operators import lemmas, scoring, tagging
 from moodtape.operators.word_table import WordTable
 from moodtape.plans.text import jobs
 from tests.support import assert_same_rows, by_sql, day, frame_of, utc, write_study
@@ -154,7 +154,7 @@ def test_lemmas_follow_the_part_of_speech(spark, texts, word_tables):
         ("very worried", "function adjective", "very worried", "worried"),
         ("the mine is mine", "function noun function pronoun", "the mine is mine", "mine"),
         ("Filing rose", "noun verb", "filing rise", "filing rise"),
-        ("Plan A. Rose X", "noun function verb noun", "plan a rise x", "plan rise x"),
+        ("A filing. X rose", "function noun noun verb", "a filing x rise", "filing x rise"),
         ("the mice", "function noun", "the mouse", "mouse"),
         ("the feet", "function noun", "the foot", "foot"),
         ("very better", "function adjective", "very good", "good"),
@@ -168,7 +168,7 @@ def test_lemmas_follow_the_part_of_speech(spark, texts, word_tables):
     ]
     rows = texts([row[0] for row in expected]).select(F.col("text").alias("given"), "text")
     table = spark.createDataFrame(list(forms.items()), schemas.LEMMAS)
-    assert_same_rows(lemmas.lemmatize_in_context(rows, "text", table, word_tables[1]), expected)
+    assert_same_rows(tagging.lemmatize_in_context(rows, "text", table, word_tables[1]), expected)
 
 
 @pytest.mark.parametrize("study", ["sample_dir", "awkward_dir"])
