@@ -3,7 +3,7 @@
 Every stage takes (spark, docs, sf_dir), where `sf_dir` is the data folder with `documents`,
 `labels` and `benchmark`, and works on all of `docs`. All but the last return the columns that they
 were given. A null text counts as an empty one, every row is a document whatever its id, and no rows
-give no rows.
+give no rows. Every stage handles a text whole, in up to 50 times its size of memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -36,7 +36,9 @@ def _add_flag(
 ) -> None:
     kind = (get_args(annotation) or [annotation])[0]
     flag, note = "--" + name.replace("_", "-"), None if default is None else f"default: {default}"
-    if kind is bool:
+    if default is inspect.Parameter.empty:
+        parser.add_argument(flag, type=kind, required=True)
+    elif kind is bool:
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default, help=note)
     else:
         convert = date.fromisoformat if kind is date else kind

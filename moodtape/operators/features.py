@@ -14,7 +14,8 @@ from moodtape.operators.prices import is_full_bar
 
 
 def _closes(prices: DataFrame) -> DataFrame:
-    return prices.select("asset", "date", "close", is_full_bar().alias("full_bar"))
+    full_bar = F.col("full_bar") if "full_bar" in prices.columns else is_full_bar()
+    return prices.select("asset", "date", "close", full_bar.alias("full_bar"))
 
 
 def daily_features(

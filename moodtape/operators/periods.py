@@ -69,11 +69,20 @@ def merge_periods(series: DataFrame, periods: Sequence[Period]) -> DataFrame:
     )
 
 
-def separate_periods(series: DataFrame, periods: Sequence[Period]) -> DataFrame:
-    """One value per asset, configured period and day, with no merging."""
-    listed = series.where(F.col("period").isin([period.period for period in periods]))
+def separate_periods(series: DataFrame, periods: Sequence[Period] | None = None) -> DataFrame:
+    """One value per asset, period and day, with no merging; of just some `periods`, if given."""
+    if periods is not None:
+        series = series.where(F.col("period").isin([period.period for period in periods]))
     value = F.max("avg_sentiment").alias("avg_sentiment")
-    return listed.groupBy("asset", "period", "date").agg(value)
+    return series.groupBy("asset", "period", "date").agg(value)
+
+
+def only(rows: DataFrame, asset: str | None, period: str | None) -> DataFrame:
+    """The rows of one asset and of one period, as far as these are given."""
+    for name, value in (("asset", asset), ("period", period)):
+        if value is not None:
+            rows = rows.where(F.col(name) == value)
+    return rows
 
 
 def periods_with_data(series: DataFrame, names: Sequence[str]) -> set[str]:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from moodtape.config import ALERT_THRESHOLD, REPORT_END, REPORT_START
-from moodtape.operators import correlation, features, studies
+from moodtape.operators import correlation, features, hypotheses, studies
 from moodtape.operators.periods import merge_periods
 from moodtape.plans import shared
 from moodtape.plans.reporting import report_correlations
@@ -116,3 +116,10 @@ def alert_event_study(
 def sentiment_quintile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort all assets by sentiment each day, and compare the next returns of the five fifths."""
     return studies.quintile_returns(_features(spark, data_dir))
+
+
+def sentiment_granger(
+    spark: SparkSession, data_dir: str, lags: int = 3, min_days: int = 30
+) -> DataFrame:
+    """Test per asset whether recent sentiment explains returns beyond what recent returns do."""
+    return hypotheses.granger_tests(_features(spark, data_dir), lags, min_days)

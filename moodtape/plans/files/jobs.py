@@ -1,6 +1,7 @@
 """Jobs on a study's CSV files.
 
-The importers read the files in `folder`, or else those archived in the `csv_files` table.
+The importers read the files in `folder`, or else those archived in the `csv_files` table. A post
+file is called PREFIX + ASSET_PERIOD.csv.
 """
 
 from datetime import date
@@ -9,14 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtape import schemas
-from moodtape.cluster import materialize
+from moodtape.cluster import materialize, observed, use_all_cores
+from moodtape.config import BY_ASSET_AND_PERIOD, DEFAULT_SETTING, Setting
+from moodtape.errors import StudyError
 from moodtape.functions import text
-from moodtape.operators import features
+from moodtape.operators import features, periods
 from moodtape.operators.ranking import with_place
 from moodtape.operators.sentiment import mean_sentiment, post_date
 from moodtape.plans import reporting, shared
-from moodtape.sources import csv_folder, dashboard, filesystem
+from moodtape.plans.modelling.backtests import backtest_periods
+from moodtape.sources import csv_folder, csv_splits, dashboard, filesystem, formats
 from moodtape.sources.inputs import Inputs, read_stored
+from moodtape.sources.literals import small_table
 from moodtape.sources.outputs import Outputs
 
 
@@ -25,10 +30,10 @@ def _warn_of_unreadable(price_files: DataFrame, outputs: Outputs) -> None:
     outputs.warn("unreadable_price_files", unreadable, "Skipped price files")
 
 
-def _file_posts(inputs: Inputs, folder: str | None) -> DataFrame:
+def _file_posts(inputs: Inputs, folder: str | None, prefix: str) -> DataFrame:
     if folder is None:
-        return csv_folder.post_lines(inputs.table("csv_files"))
-    return csv_folder.read_post_folder(inputs.spark, folder)
+        return csv_folder.post_lines(inputs.table("csv_files"), prefix)
+    return csv_folder.read_post_folder(inputs.spark, folder, prefix)
 
 
 def list_assets(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -51,10 +56,14 @@ def import_price_files(
 
 
 def import_post_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    folder: str | None = None,
+    prefix: str = csv_folder.POST_PREFIX,
 ) -> DataFrame:
     """Read the per-asset, per-period post files into one table, with their text unchanged."""
-    posts = _file_posts(Inputs(spark, data_dir), folder)
+    posts = _file_posts(Inputs(spark, data_dir), folder, prefix)
     return Outputs(spark, output_dir).store_by_asset("imported_posts", posts, and_period=True)
 
 
@@ -112,6 +121,7 @@ def score_post_files(
     output_dir: str | None = None,
     folder: str | None = None,
     scored_path: str | None = None,
+    prefix: str = csv_folder.POST_PREFIX,
 ) -> DataFrame:
     """Score the records of post files, and reduce them to daily sentiment per asset and period.
 
@@ -121,7 +131,7 @@ def score_post_files(
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     if scored_path is None:
-        posts = _file_posts(inputs, folder)
+        posts = _file_posts(inputs, folder, prefix)
         cleaned = posts.withColumn("clean_text", text.clean_text(text.full_text()))
         scored = shared.scorer(inputs).score(cleaned, F.col("clean_text"))
         outputs.store_csv("scored_post_files", scored, quoteAll="true", timeZone="UTC")
@@ -139,6 +149,70 @@ def score_post_files(
     return daily
 
 
+def post_files_to_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    folder: str | None = None,
+    prefix: str = csv_folder.POST_PREFIX,
+    asset: str | None = None,
+    period: str | None = None,
+    setting: Setting = DEFAULT_SETTING,
+) -> DataFrame:
+    """Take a folder from post files through scoring to a fitted backtest per asset and period.
+
+    A ready file daily_sentiment_ASSET_PERIOD.csv takes the place of that series' posts. Stores
+    `folder_sentiment` and `folder_prices`, on which `period_backtest` can run again by itself, and
+    that job's tables. Returns every day with a sentiment; the `complete` ones have their backtest.
+    """
+    files, outputs = Inputs(spark, data_dir).files(folder), Outputs(spark, output_dir)
+    scored = score_post_files(spark, data_dir, outputs.root, folder, prefix=prefix)
+    series = csv_folder.with_ready_series(scored.drop("n_posts"), files)
+    series = outputs.store_by_asset("folder_sentiment", series)
+    prices = outputs.store_by_asset("folder_prices", csv_folder.bars_of(series, files))
+
+    kinds = (csv_folder.post_file(prefix), csv_folder.READY_FILE)
+    named = DataFrame.union(*[csv_folder.named_series(files, kind) for kind in kinds]).distinct()
+    series, named = (periods.only(rows, asset, period) for rows in (series, named))
+    aligned = materialize(features.daily_features(series, prices, BY_ASSET_AND_PERIOD))
+    curves = backtest_periods(aligned, named, outputs, setting, asset, period)
+    curves = curves.drop("avg_sentiment", "alert", "strategy_return")
+    days = curves.select(F.lit(True).alias("complete"), "*")
+    return series.join(days, [*BY_ASSET_AND_PERIOD, "date"], "left").fillna(False)
+
+
+def score_clean_csv(
+    spark: SparkSession, data_dir: str, csv_path: str, output_path: str
+) -> DataFrame:
+    """Add a sentiment column to any CSV of prepared text, by scoring its `clean_text` as it is.
+
+    Every record is written to the folder `output_path`, which a rerun replaces, with its other
+    cells unchanged. A column that is already called `sentiment` is replaced where it stands.
+    Returns the number of records scored.
+    """
+    header, records = formats.read_cells(spark, csv_path)
+    if "clean_text" not in header:
+        raise StudyError(f"{csv_path} has no clean_text column, only {header}.")
+    cells = [F.col("cells")[place] for place in range(len(header))]
+    words = text.prepared_words(cells[header.index("clean_text")])
+    scored = shared.scorer(Inputs(spark, data_dir)).score_words(use_all_cores(records), words)
+    names = header if "sentiment" in header else [*header, "sentiment"]
+    columns = [name if name == "sentiment" else cells[place] for place, name in enumerate(names)]
+    counted, total = observed(scored.select(columns).toDF(*names), records_scored=F.count("*"))
+    writer = counted.write.options(**formats.CSV_DIALECT)
+    writer.csv(output_path, mode="overwrite", header=True, quoteAll=True)
+    return small_table(spark, [total.get.values()], "records_scored bigint")
+
+
+def csv_record_faults(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Name by file and record what is malformed in CSV files, or would silently lose a day."""
+    if folder is None:
+        files = Inputs(spark, data_dir).files().where(F.col("file_name").endswith(".csv"))
+        return csv_folder.record_faults(files, csv_splits.archived_records(files))
+    files = csv_folder.file_names(csv_folder.read_texts(spark, folder))
+    return csv_folder.record_faults(files, csv_splits.read_records(spark, folder, "*.csv"))
+
+
 def file_reports(
     spark: SparkSession,
     data_dir: str,

@@ -219,6 +219,31 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return direction.feature_importances(days)
 
 
+def backtest_periods(
+    aligned: DataFrame,
+    expected: DataFrame,
+    outputs: Outputs,
+    setting: Setting,
+    asset: str | None = None,
+    period: str | None = None,
+) -> DataFrame:
+    """Backtest each stored series of an asset and period alone, and store its days and figures.
+
+    The `expected` series that can't be used are reported. If a single one was asked for by `asset`
+    and `period`, that is an error instead.
+    """
+    keys = BY_ASSET_AND_PERIOD
+    if asset is not None and period is not None:
+        expected = small_table(outputs.spark, [[asset, period]], "asset string, period string")
+        if problem := features.skipped_series(aligned, expected).first():
+            raise StudyError(f"The series of {asset} in {period} is {problem.reason}.")
+    outputs.warn("skipped_series", features.skipped_series(aligned, expected), "Skipped series")
+    curves = model_curves(model_days(aligned, keys), [setting], keys).drop("param_id")
+    stored = outputs.store("period_backtest", curves)
+    report_metrics(stored, outputs, "period_metrics", keys)
+    return stored
+
+
 def period_backtest(
     spark: SparkSession,
     data_dir: str,
@@ -226,29 +251,26 @@ def period_backtest(
     asset: str | None = None,
     period: str | None = None,
     setting: Setting = DEFAULT_SETTING,
+    sentiment_path: str | None = None,
+    prices_path: str | None = None,
 ) -> DataFrame:
     """Backtest each asset within each study period, with models fitted to that period alone.
 
     Stores the days as `period_backtest` and their summary as `period_metrics`. Series that can't be
     used are reported and skipped, unless just one was asked for; then that is an error.
-    """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    keys = BY_ASSET_AND_PERIOD
-    chosen = inputs.periods if period is None else [inputs.period(period)]
-    series = periods.separate_periods(shared.period_series(inputs), chosen)
-    assets, prices = inputs.table("assets"), shared.all_prices(inputs, asset)
-    if asset is not None:
-        named = F.col("asset") == asset
-        assets, series = assets.where(named), series.where(named)
 
+    The two paths take stored series, as Parquet or CSV, in place of the archive and the bars. Every
+    series at `sentiment_path` is tested, whether or not the study lists its asset and period.
+    """
+    inputs, keys = Inputs(spark, data_dir), BY_ASSET_AND_PERIOD
+    if sentiment_path is None:
+        chosen = inputs.periods if period is None else [inputs.period(period)]
+        series = periods.separate_periods(shared.period_series(inputs), chosen)
+        expected = periods.for_each_period(inputs.table("assets"), chosen).select(*keys)
+    else:
+        series = periods.separate_periods(shared.period_series(inputs, sentiment_path))
+        expected = series.select(*keys).distinct()
+    series, expected = (periods.only(rows, asset, period) for rows in (series, expected))
+    prices = shared.price_series(inputs, prices_path, asset)
     aligned = materialize(features.daily_features(series, prices, keys))
-    expected = periods.for_each_period(assets, chosen).select(*keys)
-    skipped = features.skipped_series(aligned, expected)
-    if asset is not None and period is not None and (problem := skipped.first()):
-        raise StudyError(f"The series of {asset} in {period} is {problem.reason}.")
-    outputs.warn("skipped_series", skipped, "Skipped series")
-
-    curves = model_curves(model_days(aligned, keys), [setting], keys).drop("param_id")
-    stored = outputs.store("period_backtest", curves)
-    report_metrics(stored, outputs, "period_metrics", keys)
-    return stored
+    return backtest_periods(aligned, expected, Outputs(spark, output_dir), setting, asset, period)

@@ -13,6 +13,7 @@ from moodtape.functions.performance import equity_curve
 from moodtape.models import anomalies, direction, holdout, pooled
 from moodtape.models.logistic import fit_logistic
 from moodtape.operators.features import complete_days, with_next_day
+from moodtape.operators.hypotheses import timing_tests
 from moodtape.operators.strategy import FLAT, LONG
 from moodtape.plans import shared
 from moodtape.sources.inputs import Inputs, read_stored
@@ -99,6 +100,16 @@ def walk_forward_backtest(
     )
 
 
+def strategy_luck_test(
+    spark: SparkSession,
+    data_dir: str,
+    min_days: int = 60,
+    proba_threshold: float = DEFAULT_SETTING.proba_threshold,
+) -> DataFrame:
+    """Test per asset whether the tradable strategy's return comes from its timing or from luck."""
+    return timing_tests(walk_forward_backtest(spark, data_dir, min_days, proba_threshold))
+
+
 def pooled_holdout_forecast(
     spark: SparkSession,
     data_dir: str,

@@ -124,3 +124,43 @@ def test_from_post_files_to_a_dashboard_and_to_reports(spark, tmp_path):
     report = frame_of(JOBS["file_reports"](spark, "", out, *files), "date")
     assert report.ret.tolist() == days.ret.tolist() and (report.anomaly == -1).sum() == 4
     assert report.pearson_ret[0] == pytest.approx(days.avg_sentiment.corr(days.ret))
+
+
+def test_from_a_collectors_folder_to_a_backtest_per_period(spark, tmp_path):
+    rng, out, folder = random.Random(2), f"{tmp_path}/out", tmp_path / "files"
+    moods = {day(number): rng.choice(["good", "bad"]) for number in range(1, 32)}
+    closes = {date: rng.uniform(90, 110) for date in list(moods)[:30]}
+    posts = "id,title,created_utc,clean_text,sentiment,date\n"
+    posts += "".join(f"x,{mood},{date} 12:00:00,stale,9,{date}\n" for date, mood in moods.items())
+    bars = "".join(f"{date},{close},1\n" for date, close in closes.items())
+    files = {
+        **{f"forum.{series}.csv": posts for series in ("A_p", "A_ready", "A_void", "B_p")},
+        "daily_sentiment_A_ready.csv": f"date,avg_sentiment\n{day(1)},0.5\n{day(1)},\n",
+        "daily_sentiment_A_void.csv": "",
+        "daily_sentiment_A_full.csv": f"date,avg_sentiment\n{day(1)},0.5\n",
+        "a_prices.csv": f"Date,Close,Volume\n,A,A\n{bars}{day(30)},1,\n",
+    }
+    folder.mkdir()
+    for name, content in files.items():
+        (folder / name).write_text(content)
+    data_dir = write_study(tmp_path / "data", lexicon=[("good", 2.0), ("bad", -2.5)])
+
+    result = JOBS["post_files_to_backtest"](spark, data_dir, out, str(folder), "forum.")
+    scores = {date: {"good": 0.4588, "bad": -0.5423}[mood] for date, mood in moods.items()}
+    expected = [
+        (asset, "p", date, score, asset == "A" and day(1) < date < day(30))
+        for asset in "AB"
+        for date, score in scores.items()
+    ]
+    expected.append(("A", "ready", day(1), None, False))
+    assert_same_rows(result.select(result.columns[:5]), expected)
+    days = frame_of(result.where("complete"), "date")
+    assert days.cum_buy_hold.iloc[-1] == pytest.approx(closes[day(29)] / closes[day(1)])
+    skipped = [("A", "ready", "unusable"), ("A", "void", "empty"), ("B", "p", "empty")]
+    assert report_rows(spark, out, "skipped_series") == skipped
+
+    paths = {"sentiment_path": f"{out}/folder_sentiment", "prices_path": f"{out}/folder_prices"}
+    alone = JOBS["period_backtest"](spark, "", asset="A", period="p", **paths)
+    assert_same_rows(alone.drop("alert", "strategy_return"), result.dropna().drop("complete"))
+    with pytest.raises(StudyError, match="Z in p is empty"):
+        JOBS["period_backtest"](spark, "", asset="Z", period="p", **paths)

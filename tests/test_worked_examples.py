@@ -239,3 +239,28 @@ def test_a_dropped_negator_flips_a_score_and_a_lemma_only_changes_one(spark, tmp
     )
     expected = [("hub", 4, 2, 1, (0.357 + 2 * GOOD) / 4), ("Hub", 1, 0, 0, 0.0)]
     assert_same_rows(JOBS["preprocessing_effect"](spark, study), expected)
+
+
+def test_tuning_needs_sixty_days_and_gives_a_tie_to_the_lower_setting(spark, tmp_path):
+    closes = [100] * 61 + [110, 110]
+    series = {"A": ([0.0] * 63, closes), "B": ([None] + [0.0] * 62, closes)}
+    # The first setting is always long and pays for its purchase; the others never trade.
+    settings = [(n, -0.3, proba, False, False, -0.7) for n, proba in ((1, 0.0), (3, 0.9), (2, 0.8))]
+    study = series_study(tmp_path, series, strategy_params=settings)
+    expected = [("A", day(62), 60, 2, 2, 0.0, 0.0, 0.1, 0.1)]
+    assert_same_rows(JOBS["walk_forward_tuning"](spark, study), expected)
+
+
+def test_three_shared_posts_link_two_assets_and_links_chain(spark, tmp_path):
+    titles = [(1, "ccc bbb")] * 3 + [(1, "aaa ccc")] * 3 + [(1, "aaa ddd")] * 2
+    study = series_study(tmp_path, dict.fromkeys("ABCDE", ([], [])), posts=posts_of(titles))
+    expected = [("A", "A", 3, 1), ("B", "A", 3, 1), ("C", "A", 3, 2)]
+    expected += [("D", "D", 1, 0), ("E", "E", 1, 0)]
+    assert_same_rows(JOBS["co_mention_groups"](spark, study), expected)
+
+
+def test_an_unmatched_post_takes_a_place_in_the_listing(spark, tmp_path):
+    titles = [(1, "aaa bad"), (2, "aaa good"), (2, "aaa bad"), (3, "other")]
+    study = series_study(tmp_path, {"A": ([], [])}, posts=posts_of(titles))
+    expected = [("A", "p", D1, 1, BAD, 0, None), ("A", "p", D2, 2, (GOOD + BAD) / 2, 1, GOOD)]
+    assert_same_rows(JOBS["capped_sentiment"](spark, study, listing_limit=2), expected)
