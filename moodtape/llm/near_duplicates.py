@@ -1,34 +1,40 @@
 """Classes of near-duplicate documents, by Order MinHash and banded alignment.
 
-Equal texts are folded first. Texts that share a sketch fall into a bucket, which is settled in two
-steps:
+Two texts are linked if they share a sketch and align. Equal texts are folded first, and the texts
+that share a sketch fall into a bucket. Buckets are settled in two steps:
 
 1. Every member is aligned with one pivot of the bucket, and the links are closed into classes.
    That settles a group of near copies in linear time, however large it is.
-2. Where a bucket still holds several classes, the members outside its largest class become pivots
-   in turn, and meet only members of other classes. There is no limit on their number.
-
-So two similar texts that share any sketch end up in one class, whatever the size of their bucket.
-No bucket can be left out: a pair with scattered edits near the threshold may share just one.
-
-A passage in very many documents fills buckets with texts that have nothing else in common. Their
-pairs are quadratic in number, so they are spread over tasks and sifted within the join, by length
-and word parities. Only those that may be similar are stored and aligned.
+2. Where a bucket still holds several classes, the members outside its leading class meet the
+   members of other classes.
+
+A passage in very many documents crowds buckets with texts that have nothing else in common, and
+step 2 would pair them all. So it takes other buckets in place of a crowded one. Similar texts share
+a known number of k-mers, hence also one of the rarest few of each (Chaudhuri, Ganti and Kaushik, "A
+Primitive Operator for Similarity Joins in Data Cleaning", 2006), and a common passage is not rare.
+Texts whose rarest three-word k-mers are still crowded go on to two words, and then to one. That
+loses no link, and leaves large buckets to texts that hardly have a fifth of rare words.
 """
 
-from itertools import count
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtape.llm.corpus import broadcast_if_few, text_digest
+from moodtape.cluster import spread
+from moodtape.llm.corpus import broadcast_if_few, text_digest, without_rows
 from moodtape.llm.order_minhash import OrderMinHash
+from moodtape.llm.tally import with_shared_keys
 from moodtape.operators.components import attach_to_least
 from moodtape.operators.joins import salted_join
 from moodtape.sources import scratch
 
-# Pivots per bucket in the first pass. It decides only how many passes are made, never the result.
-FIRST_QUOTA = 256
+# These decide only which way a pair is found, never the result: the size above which a bucket is
+# crowded, and the number of pairs into which the work on one bucket is cut.
+CROWDED_ABOVE = 32
+PAIRS_PER_SALT = 20_000
+
+_MEMBER = ("digest", "node", "profile", "pivots", "open")
 
 
 def _leading_bits(digest: Column) -> Column:
@@ -40,109 +46,138 @@ def _leading_bits(digest: Column) -> Column:
     return signed.bitwiseXOR(-(1 << 63))
 
 
+def _with_shared_buckets(texts: DataFrame, buckets: str, label: Column) -> DataFrame:
+    weight = F.size(buckets) + F.size("profile.parity") / 8
+    return with_shared_keys(texts, "digest", F.col(buckets), label, weight)
+
+
+def _is_crowded(bucket: Column) -> Column:
+    return bucket["size"] > CROWDED_ABOVE
+
+
+def _opened(members: DataFrame, buckets: Column) -> DataFrame:
+    """Leave the small ones of some `shared` buckets `open` for step 2; mark who is `crowded`."""
+    small = F.filter(buckets, lambda bucket: ~_is_crowded(bucket))
+    added = {"open": F.concat("open", small["key"]), "crowded": F.exists("shared", _is_crowded)}
+    return members.withColumns(added).drop("shared")
+
+
 class _Search:
-    """One search. A text is known by its digest, and in large shuffles by the shorter `node`."""
+    """One search. A text is known by its digest, and as a pivot by the shorter `node`."""
 
     def __init__(self, docs: DataFrame, method: OrderMinHash, store: scratch.Store) -> None:
         self._method, self._store = method, store
-        self._docs = docs.select("doc_id", "text", text_digest().alias("digest"))
-        per_text = self._docs.withColumn("profile", method.profile("text")).groupBy("digest")
+        docs = docs.select("doc_id", "text", text_digest().alias("digest"))
+        per_text = docs.withColumn("profile", method.profile("text")).groupBy("digest")
         folded = per_text.agg(
             F.min("doc_id").alias("first_id"),
             F.count("*").alias("n_rows"),
             F.first("profile").alias("profile"),
         )
-        node = _leading_bits(F.col("digest")).alias("node")
-        self.texts = store(folded.select("digest", "first_id", "n_rows", node, "profile.*"))
-
-    def _members(self) -> DataFrame:
-        """The texts that share any bucket, each with those `buckets`."""
-        entries = self.texts.select("node", F.explode("buckets").alias("bucket"))
-        facts = [F.count("*").alias("size"), F.min("node").alias("pivot")]
-        buckets = self._store(entries.groupBy("bucket").agg(*facts).where("size > 1"))
-        sizes = buckets.select("bucket", "size")
-        shared = salted_join(entries, buckets, "bucket", sizes=sizes, salt_by="node")
-        listed = F.collect_list(F.struct("size", "bucket", "pivot")).alias("buckets")
-        profiles = self.texts.select("node", F.struct("digest", "n_words", "parity").alias("one"))
-        return self._store(shared.groupBy("node").agg(listed).join(profiles, "node"))
+        self.texts = store(folded.select("digest", "first_id", "n_rows", "profile.*"))
+        self._sketched = store(self._sharing_sketches())
+        wanted = docs.join(broadcast_if_few(self._sketched.select("digest")), "digest", "left_semi")
+        wanted = wanted.select("digest", "text").dropDuplicates(["digest"])
+        sketches = self._sketched.select("digest", "buckets").hint("merge")
+        self._candidates = store(wanted.join(sketches, "digest"))
+
+    def _sharing_sketches(self) -> DataFrame:
+        """The texts that have `shared` buckets, each labelled with its pivot."""
+        node, profile = _leading_bits(F.col("digest")), F.struct("n_words", "parity")
+        texts = self.texts.select("digest", node.alias("node"), profile.alias("profile"), "buckets")
+        counted = _with_shared_buckets(texts, "buckets", F.col("node"))
+        return counted.where(F.size("shared") > 0)
+
+    def _sharing_rare_kmers(self, crowd: DataFrame, length: int) -> DataFrame:
+        """Add as `shared` the k-mers of which any similar text of the crowd has one there too."""
+        n_words, kmers = F.col("profile.n_words"), self._method.kmers("text", length)
+        counted = with_shared_keys(crowd, "digest", kmers, F.lit(0), n_words + length)
+        n_rare = F.size("shared") - self._method.least_overlap(n_words, length) + 1
+        return counted.withColumn("shared", F.slice("shared", 1, F.greatest(n_rare, F.lit(0))))
+
+    def members(self) -> DataFrame:
+        """The texts that share a sketch, with their `pivots` for step 1 and `open` buckets."""
+        unsettled = F.filter("shared", lambda b: (b["size"] > 2) & (b["label"] != F.col("node")))
+        start = {"pivots": F.col("shared.label"), "open": F.array().cast("array<long>")}
+        members = _opened(self._sketched.withColumns(start), unsettled)
+        done = [members.where("NOT crowded")]
+        crowd = self._candidates.drop("buckets").join(members.where("crowded"), "digest")
+        *longer, shortest = self._method.sure_lengths
+        for length in longer:
+            members = self._store(_opened(self._sharing_rare_kmers(crowd, length), F.col("shared")))
+            done.append(members.where("NOT crowded"))
+            if (crowd := members.where("crowded")).isEmpty():
+                break
+        else:
+            done.append(self._with_last_buckets(self._sharing_rare_kmers(crowd, shortest)))
+        return reduce(DataFrame.union, [part.select(*_MEMBER) for part in done])
+
+    def _with_last_buckets(self, crowd: DataFrame) -> DataFrame:
+        """Open all of these buckets. Crowded ones get pivots, for near copies that hid so far."""
+        crowd = self._store(crowd.select(*_MEMBER, F.col("shared.key").alias("keys")))
+        counted = _with_shared_buckets(crowd, "keys", F.col("node"))
+        pivots = F.concat("pivots", F.filter("shared", _is_crowded)["label"])
+        added = {"pivots": pivots, "open": F.concat("open", "shared.key")}
+        return self._store(counted.withColumns(added).select(*_MEMBER))
 
     def _pairs_with_pivots(self, members: DataFrame) -> DataFrame:
-        pivots = F.array_remove(F.array_distinct("buckets.pivot"), F.col("node"))
-        asking = members.select("node", "one", F.explode(pivots).alias("pivot"))
-        asked = members.select("node", "one").toDF("pivot", "other")
-        plausible = self._method.may_be_similar(F.col("one"), F.col("other"))
-        met = salted_join(asking, asked, "pivot", plausible, salt_by="node")
-        return met.select("one.digest", "other.digest").toDF("one", "other")
+        pivots = F.explode(F.array_remove(F.array_distinct("pivots"), F.col("node")))
+        asking = members.select("digest", "profile", pivots).toDF("one", "own", "pivot")
+        asked = members.select("digest", "profile", "node").toDF("other", "profile", "pivot")
+        plausible = self._method.may_be_similar(F.col("own"), F.col("profile"))
+        met = salted_join(asking, asked.hint("merge"), "pivot", plausible, salt_by="one")
+        return self._store(met.select("one", "other"))
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
-        """The similar ones of stored pairs. A text may be the `other` end of very many."""
-        wanted = self._store(pairs.select(F.explode(F.array("one", "other"))).distinct())
-        texts = self._docs.join(broadcast_if_few(wanted.toDF("digest")), "digest", "left_semi")
-        texts = self._store(texts.select("digest", "text").dropDuplicates(["digest"]))
-        halves = pairs.join(texts.toDF("one", "one_text"), "one")
-        sizes = pairs.groupBy("other").count()
-        both = salted_join(
-            halves, texts.toDF("other", "other_text"), "other", sizes=sizes, salt_by="one"
-        )
-        similar = both.where(self._method.are_similar("one_text", "other_text"))
+        """The linked ones of stored pairs. A text may be either end of very many."""
+        both = pairs
+        for end, far_end in (("one", "other"), ("other", "one")):
+            sizes = self._store(pairs.groupBy(end).count())
+            texts = self._candidates.toDF(end, f"{end}_text", f"{end}_buckets")
+            texts = texts.join(broadcast_if_few(sizes.select(end)), end, "left_semi").hint("merge")
+            both = salted_join(both, texts, end, sizes=sizes, salt_by=far_end)
+        sketched = both.where(F.arrays_overlap("one_buckets", "other_buckets"))
+        similar = sketched.where(self._method.are_similar("one_text", "other_text"))
         return self._store(similar.select(pairs.columns))
 
-    def _open_entries(self, members: DataFrame) -> DataFrame:
-        """The places in buckets that the first pivots leave open."""
-        needed = F.filter(
-            "buckets", lambda bucket: (bucket["size"] > 2) & (bucket["pivot"] != F.col("node"))
-        )
-        return members.select("one.digest", needed["bucket"].alias("buckets"))
-
-    def _contested_buckets(self, entries: DataFrame) -> DataFrame:
-        """The buckets with several classes: `size`, the `major` class, and the `outsiders`."""
-        classes = entries.groupBy("bucket", "root").count().groupBy("bucket")
-        facts = classes.agg(
-            F.sum("count").alias("size"),
-            F.max(F.struct("count", "root"))["root"].alias("major"),
-            (F.sum("count") - F.max("count")).alias("outsiders"),
-        )
-        return self._store(facts.where("outsiders > 0"))
-
-    def _contestants(
-        self, entries: DataFrame, contested: DataFrame, members: DataFrame, quota: int
-    ) -> DataFrame:
-        """The texts in contested `buckets`, and those they `lead` as one of `quota` pivots."""
-        sizes = contested.select("bucket", "size")
-        entries = salted_join(entries, contested, "bucket", sizes=sizes, salt_by="digest")
-        draw = F.pmod(F.xxhash64("digest"), F.lit(1 << 32)) / (1 << 32)
-        is_pivot = (F.col("root") != F.col("major")) & (draw * F.col("outsiders") < quota)
-        per_text = entries.groupBy("digest", "root").agg(
-            F.collect_list("bucket").alias("buckets"),
-            F.collect_list(F.when(is_pivot, F.col("bucket"))).alias("lead"),
-        )
-        return self._store(per_text.join(members.select("one.digest", "one"), "digest"))
-
-    def _new_pairs(self, contestants: DataFrame, sizes: DataFrame, tested: DataFrame) -> DataFrame:
-        """The untested plausible pairs of a pivot and a member of another class in its bucket.
-
-        Two texts may share many buckets, and meet only in the least of them; two pivots meet in
-        one direction only. The cheapest tests come first, as a crowded bucket has very many pairs.
+    def contestants(self, members: DataFrame, stars: DataFrame) -> DataFrame:
+        """A row per text and open `bucket` with several classes, with the bucket `before` it."""
+        waiting = members.where(F.size("open") > 0).select("digest", "profile", "open")
+        rooted = waiting.join(stars.toDF("digest", "root"), "digest", "left")
+        rooted = rooted.withColumn("root", F.coalesce("root", "digest"))
+        counted = _with_shared_buckets(rooted, "open", _leading_bits(F.col("root")))
+        contested = F.filter("shared", lambda bucket: bucket["votes"] < bucket["size"])
+        counted = counted.withColumn("shared", contested).drop("open")
+        entries = self._store(counted.where(F.size("shared") > 0))
+        entries = entries.select("*", F.posexplode("shared").alias("place", "bucket"))
+        before = F.get("shared", F.col("place") - 1)["key"].alias("before")
+        return entries.select("digest", "profile", "root", "bucket", before)
+
+    def _pairs_across_classes(self, contestants: DataFrame) -> DataFrame:
+        """The plausible pairs of an outsider and a member of another class in its bucket.
+
+        Two outsiders meet in one direction only, and texts that both have the same bucket before
+        this one have met there.
         """
-        members = contestants.withColumn("bucket", F.explode("buckets"))
-        leads = F.array_contains("lead", F.col("bucket")).alias("leads")
-        members = members.select("digest", "one", "root", "buckets", "bucket", leads)
-        pivots = contestants.select(F.explode("lead"), "one", "root", "buckets")
-        pivots = pivots.toDF("bucket", "other", "other_root", "other_buckets")
-        least_shared = F.array_min(F.array_intersect("buckets", "other_buckets"))
-        due = (
-            self._method.close_in_length(F.col("one"), F.col("other"))
-            & (F.col("root") != F.col("other_root"))
-            & (~F.col("leads") | (F.col("root") > F.col("other_root")))
-            & (F.col("bucket") <= least_shared)
+        size = F.col("bucket.size")
+        is_outside = _leading_bits(F.col("root")) != F.col("bucket.label")
+        n_pairs = size.cast("double") * (size - F.col("bucket.votes"))
+        salts = F.least(F.ceil(n_pairs / PAIRS_PER_SALT), size)
+        entry = F.struct("digest", "profile", "root", "before", is_outside.alias("outside"))
+        members = contestants.select("bucket.key", F.pmod(F.xxhash64("digest"), salts), entry)
+        each_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+        outsiders = contestants.where(is_outside).select("bucket.key", each_salt, entry)
+        one, other, keys = F.col("one"), F.col("other"), ["key", "salt"]
+        members, outsiders = members.toDF(*keys, "one"), outsiders.toDF(*keys, "other")
+        met = spread(members, keys).join(spread(outsiders, keys).hint("merge"), keys)
+        met = met.where(
+            (~one["outside"] | (one["root"] > other["root"]))
+            & (one["before"].isNull() | ~one["before"].eqNullSafe(other["before"]))
+            & self._method.may_be_similar(one["profile"], other["profile"])
         )
-        plausible = self._method.may_be_similar(F.col("one"), F.col("other"))
-        met = salted_join(members, pivots, "bucket", due & plausible, sizes=sizes, salt_by="digest")
-        ends = F.sort_array(F.array("one", "other")).alias("ends")
-        digests = [F.col(end)["digest"].alias(end) for end in ("one", "other")]
-        pairs = met.select(*digests, "root", "other_root").select("*", ends)
-        fresh = pairs.dropDuplicates(["ends"]).join(tested.select(ends), "ends", "left_anti")
-        return self._store(fresh.drop("ends"))
+        ends = F.sort_array(F.array([F.struct(end["digest"], end["root"]) for end in (one, other)]))
+        fields = [ends[place][name] for name in ("digest", "root") for place in (0, 1)]
+        return self._store(met.select(fields).toDF("one", "other", "root", "other_root").distinct())
 
     def _united(self, stars: DataFrame, links: DataFrame) -> DataFrame:
         """Join the classes that `links` connect. Only their roots take part in the contraction."""
@@ -150,32 +185,15 @@ class _Search:
         moves = merged.toDF("root", "new_root")
         moved = salted_join(stars, moves, "root", how="left", salt_by="node")
         members = moved.select("node", F.coalesce("new_root", "root").alias("root"))
-        return self._store(members.unionByName(merged))
+        return members.unionByName(merged)
 
     def roots(self) -> DataFrame:
         """The `root` of each `digest` that is linked to a lesser one."""
-        members = self._members()
-        tested = self._store(self._pairs_with_pivots(members))
-        stars = attach_to_least(self._verify(tested), "one", "other")
-        waiting = self._open_entries(members)
-        # Outsiders that link leave the contest, so a few go first and more in each further pass.
-        for quota in (FIRST_QUOTA * 4**number for number in count()):
-            labelled = waiting.join(stars.toDF("digest", "root"), "digest", "left")
-            root = F.coalesce("root", "digest").alias("root")
-            entries = labelled.select("digest", root, F.explode("buckets").alias("bucket"))
-            contested = self._contested_buckets(entries)
-            most = contested.agg(F.max("outsiders")).first()[0]
-            if most is None:
-                break
-            contestants = self._contestants(entries, contested, members, quota)
-            pairs = self._new_pairs(contestants, contested.select("bucket", "size"), tested)
-            if not pairs.isEmpty() and not (links := self._verify(pairs)).isEmpty():
-                stars = self._united(stars, links)
-            if most <= quota:
-                break
-            tested = tested.union(pairs.select("one", "other"))
-            rest = F.array_except("buckets", "lead").alias("buckets")
-            waiting = contestants.select("digest", rest)
+        members = self.members()
+        stars = attach_to_least(self._verify(self._pairs_with_pivots(members)), "one", "other")
+        pairs = self._pairs_across_classes(self.contestants(members, stars))
+        if not pairs.isEmpty() and not (links := self._verify(pairs)).isEmpty():
+            stars = self._united(stars, links)
         return stars.toDF("digest", "root")
 
 
@@ -207,6 +225,9 @@ def find_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> Data
     Null, empty and blank texts form one class. Null ids come last, so `class_id` is null only if
     no member has an id. Where the least id is repeated, the least digest is first; copies of that
     very row are first too. An empty corpus gives no rows.
+
+    A text is handled whole, in up to 50 times its size of memory. Aligning two takes time in
+    proportion to their length times their edit distance.
     """
     classes = _shared_classes(docs, method)
     rows = docs.select("doc_id", text_digest().alias("digest"))
@@ -224,8 +245,4 @@ def find_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> Data
 
 def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
     """Keep just the first row of each class of `find_classes`, with its columns unchanged."""
-    keys = ["digest", "id_hash"]
-    id_hash = F.xxhash64("doc_id").alias("id_hash")
-    others = find_classes(docs, method).where(~F.col("is_first")).select("digest", id_hash)
-    rows = docs.select(text_digest().alias("digest"), id_hash, F.struct("*").alias("doc"))
-    return rows.join(others, keys, "left_anti").dropDuplicates(keys).select("doc.*")
+    return without_rows(docs, find_classes(docs, method).where("NOT is_first"))

@@ -26,6 +26,7 @@ _PARITY_BITS_PER_WORD = 8
 # How many hash values are held at once for one text.
 _MATRIX_CELLS = 1 << 20
 _SLICE_BYTES = 1 << 20
+_HIGHEST_HASH = np.iinfo(np.uint32).max
 
 
 def _words(texts: pa.Array) -> batches.Words:
@@ -50,6 +51,20 @@ def _parities(hashes: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     return batches.lists(bitmaps, starts)
 
 
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words = _words(texts)
+    return batches.hash_blobs(words.vocabulary)[0][words.codes], words.bounds
+
+
+def _kmers(hashes: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The labelled k-mers and their bounds. Both ends are padded, so short texts have enough."""
+    padding = length - 1
+    kmer_bounds = bounds + padding * np.arange(len(bounds))
+    padded = np.zeros(kmer_bounds[-1] + padding, np.uint64)
+    padded[np.arange(len(hashes)) + padding * (batches.owners(bounds) + 1)] = hashes
+    return _labelled(batches.window_hashes(padded, length), kmer_bounds), kmer_bounds
+
+
 @dataclass(frozen=True)
 class OrderMinHash:
     """Two texts are similar if at most 1 - `threshold` of the longer one's words need editing.
@@ -57,53 +72,57 @@ class OrderMinHash:
     Words are lower-cased and separated by ASCII white space. There are `sketches` sketches, each
     of `sampled` k-mers of `shingle_words` words. Texts whose k-mers have a Jaccard similarity J
     share a sketch with a probability of about J to the power `sampled`.
+
+    An edit in every fifth word leaves no five words in a row. So there are `short_sketches` more,
+    of k-mers of `short_words` words. However the edits lie, the three-word k-mers of texts that are
+    similar at 0.8 have a J of at least a quarter, which 48 sketches find 19 times in 20.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     sampled: int = 2
-    sketches: int = 64
+    sketches: int = 32
+    short_words: int = 3
+    short_sketches: int = 48
+
+    def __post_init__(self) -> None:
+        if not 0 < self.threshold <= 1:
+            raise ValueError("The similarity threshold is above 0 and at most 1.")
 
     @property
     def _tolerance(self) -> float:
         """Edits allowed per word; raised by a hair, as 1 - 0.8 is below 0.2 in floating point."""
         return 1 - self.threshold + 1e-12
 
-    def _labelled_kmers(self, hashes: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
-        """Per text. Both ends are padded, so that short texts have enough k-mers to sample from."""
-        padding = self.shingle_words - 1
-        kmer_bounds = bounds + padding * np.arange(len(bounds))
-        padded = np.zeros(kmer_bounds[-1] + padding, np.uint64)
-        padded[np.arange(len(hashes)) + padding * (batches.owners(bounds) + 1)] = hashes
-        kmers = batches.window_hashes(padded, self.shingle_words)
-        return np.split(_labelled(kmers, kmer_bounds), kmer_bounds[1:-1])
-
     def _sketch(self, kmers: np.ndarray, factors: np.ndarray) -> np.ndarray:
         """For each hash function, the lowest k-mers in text order."""
-        chosen = np.zeros((self.sampled, self.sketches), np.int64)
+        chosen = np.zeros((self.sampled, len(factors)), np.int64)
         if not len(kmers):
             return chosen.view(np.uint64)
         step = max(_MATRIX_CELLS // len(kmers), 1)
-        for first in range(0, self.sketches, step):
+        for first in range(0, len(factors), step):
             values = factors[first : first + step, None] * kmers.astype(np.uint32)
             for places in chosen[:, first : first + step]:
                 places[:] = values.argmin(axis=1)
-                values[np.arange(len(values)), places] = np.iinfo(np.uint32).max
+                values[np.arange(len(values)), places] = _HIGHEST_HASH
         return kmers[np.sort(chosen, axis=0)]
 
+    def _buckets(self, kmers: np.ndarray, bounds: np.ndarray, n_sketches: int) -> np.ndarray:
+        """One row per text, with a hash of each of its sketches."""
+        buckets = np.arange(1, n_sketches + 1)
+        factors = batches.combine(buckets, buckets).astype(np.uint32) | 1
+        samples = [self._sketch(own, factors) for own in np.split(kmers, bounds[1:-1])]
+        for sampled in np.stack(samples, axis=1):
+            buckets = batches.combine(buckets, sampled)
+        return buckets.view(np.int64)
+
     def profile_texts(self, texts: pa.Array) -> pa.StructArray:
         """What `profile` gives, for a batch."""
-        words = _words(texts)
-        hashes = batches.hash_blobs(words.vocabulary)[0][words.codes]
-        numbers = np.arange(1, self.sketches + 1)
-        factors = batches.combine(numbers, numbers).astype(np.uint32) | 1
-        samples = [self._sketch(k, factors) for k in self._labelled_kmers(hashes, words.bounds)]
-        buckets = numbers
-        for kmers in np.stack(samples, axis=1):
-            buckets = batches.combine(buckets, kmers)
-        bounds = np.arange(len(texts) + 1) * self.sketches
-        buckets = batches.lists(buckets.view(np.int64).ravel(), bounds)
-        columns = [np.diff(words.bounds), _parities(hashes, words.bounds), buckets]
+        hashes, bounds = _word_hashes(texts)
+        families = (self.shingle_words, self.sketches), (self.short_words, self.short_sketches)
+        table = np.hstack([self._buckets(*_kmers(hashes, bounds, k), n) for k, n in families])
+        buckets = batches.lists(table.ravel(), np.arange(len(texts) + 1) * table.shape[1])
+        columns = [np.diff(bounds), _parities(hashes, bounds), buckets]
         return pa.StructArray.from_arrays(columns, ["n_words", "parity", "buckets"])
 
     def profile(self, text: Column | str) -> Column:
@@ -115,15 +134,30 @@ class OrderMinHash:
 
         return sketch(text)
 
+    @property
+    def sure_lengths(self) -> list[int]:
+        """The lengths, from three words down, at which similar texts are sure to share k-mers."""
+        return [length for length in (3, 2, 1) if length * self._tolerance < 1]
+
+    def kmers(self, text: Column | str, length: int) -> Column:
+        """The hashes of all labelled k-mers of that many words."""
+
+        @F.arrow_udf("array<long>")
+        def labelled(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for part in batches.slices(texts, _SLICE_BYTES):
+                kmers, bounds = _kmers(*_word_hashes(part), length)
+                yield batches.lists(kmers.view(np.int64), bounds)
+
+        return labelled(text)
+
+    def least_overlap(self, n_words: Column, length: int) -> Column:
+        """How many `kmers` a text shares with any similar one. An edit spoils `length` at most."""
+        return F.ceil(n_words * (1 - length * self._tolerance)).cast("int") + length - 1
+
     def _gap_and_allowance(self, one: Column, other: Column) -> tuple[Column, Column]:
         allowed = F.floor(F.greatest(one["n_words"], other["n_words"]) * self._tolerance)
         return F.abs(one["n_words"] - other["n_words"]), allowed
 
-    def close_in_length(self, one: Column, other: Column) -> Column:
-        """The part of `may_be_similar` that reads no bitmap."""
-        gap, allowed = self._gap_and_allowance(one, other)
-        return gap <= allowed
-
     def may_be_similar(self, one: Column, other: Column) -> Column:
         """A cheap test on two profiles that no similar pair fails.
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from moodtape.cli import main
-from moodtape.llm.jobs import JOBS, read_table
+from moodtape.llm.jobs import JOBS, fit_quality_model, read_table
 from moodtape.sources import scratch
 from moodtape.sql_definitions import defined_results, sql_for
-from tests.llm.support import CLASHING, ODD_ROWS, table
+from tests.llm.support import CLASHING, ODD_ROWS, prose, table
 from tests.support import assert_same_rows
 
 
@@ -62,3 +62,16 @@ def test_no_documents_pass_through_every_stage(spark, tiny_dir):
     docs = scratch.store(read_table(spark, tiny_dir, "documents").limit(0))
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, tiny_dir).collect() == []
+
+
+def test_each_stage_on_null_empty_repeated_and_very_long_rows(spark, tiny_dir):
+    rows = [*ODD_ROWS, (1, prose("long", 150_000))]
+    docs = scratch.store(table(spark, rows, "doc_id long, text string"))
+    found = {name: stage(spark, docs, tiny_dir) for name, stage in corpus_pipeline.STAGES}
+    scored = fit_quality_model(spark, tiny_dir).score(docs).collect()
+    assert_same_rows(found["quality"], [row[:2] for row in scored if row.score >= 0.7])
+    assert_same_rows(found["near_dedup"], [rows[place] for place in (0, 3, 5, 7, 8, 9)])
+    assert_same_rows(found["decontamination"], rows)
+    assert_same_rows(found["secrets"], rows)
+    digests = [(n, hashlib.sha256((text or "").encode()).hexdigest()) for n, text in rows]
+    assert_same_rows(found["bpe"].select("doc_id", "decoded_sha256"), digests)

@@ -1,5 +1,6 @@
 """Near-duplicate classes against aligning every pair of texts."""
 
+import math
 import random
 import subprocess
 import sys
@@ -10,10 +11,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from moodtape.llm import alignment, near_duplicates
+from moodtape.llm import corpus as corpus_module
 from moodtape.llm.near_duplicates import drop_near_duplicates, find_classes
 from moodtape.llm.order_minhash import OrderMinHash
+from moodtape.sources import scratch
 from tests.llm.support import ODD_ROWS, corpus, prose, words
 from tests.support import assert_same_rows
 
@@ -61,10 +65,18 @@ def test_banded_alignment_equals_the_full_matrix(monkeypatch, strip_rows):
             assert alignment.edit_distance(one, other, limit) == expected
 
 
-def shared_sketches(one: list[str], other: list[str]) -> int:
+def evenly_edited(text: list[str], step: int, seed: object) -> list[str]:
+    """The text with every word of that step replaced, or with each of them left out."""
+    kept = [None if place % step == step - 1 else word for place, word in enumerate(text)]
+    if random.Random(seed).random() < 0.25:
+        return [word for word in kept if word]
+    return [word or f"new{seed}-{place}" for place, word in enumerate(kept)]
+
+
+def shared_sketches(one: list[str], other: list[str]) -> float:
     profiles = OrderMinHash().profile_texts(pa.array([" ".join(one), " ".join(other)]))
     first, second = profiles.field("buckets").to_pylist()
-    return len(set(first) & set(second))
+    return len(set(first) & set(second)) / len(first)
 
 
 @pytest.mark.parametrize("edits, recall", [(40, 0.9), (20, 1.0)])
@@ -74,11 +86,19 @@ def test_recall_of_the_sketches_at_and_above_the_threshold(edits, recall):
     assert np.mean(found) >= recall
 
 
+@pytest.mark.parametrize("step", [5, 6, 7])
+@pytest.mark.parametrize("length", [10, 20, 200, 1000])
+def test_recall_of_the_sketches_with_evenly_spread_edits(length, step):
+    texts = [words(seed, length) for seed in range(300)]
+    found = [shared_sketches(one, evenly_edited(one, step, n)) > 0 for n, one in enumerate(texts)]
+    assert np.mean(found) >= 0.9
+
+
 def test_sketches_see_order_and_repetition():
     first, second = words(1, 2000), words(2, 2000)
-    assert shared_sketches(first + second, first + second) == 64
-    assert shared_sketches(first + second, second + first) < 48
-    assert shared_sketches(first[:20] * 3, first[:20] * 30) < 8
+    assert shared_sketches(first + second, first + second) == 1
+    assert shared_sketches(first + second, second + first) < 3 / 4
+    assert shared_sketches(first[:20] * 3, first[:20] * 30) < 1 / 8
 
 
 def test_executors_need_no_copy_of_the_package(tmp_path):
@@ -101,12 +121,39 @@ def test_copies_chains_and_near_misses(spark):
     assert_same_rows(result, by_aligning(rows))
 
 
-def test_crowded_buckets_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "FIRST_QUOTA", 8)
+def test_recall_at_the_threshold_from_end_to_end(spark):
+    texts = [words(seed, [10, 20, 60, 200][seed % 4]) for seed in range(200)]
+    texts += [evenly_edited(text, 5, n) for n, text in enumerate(texts)]
+    rows = [(n, " ".join(text)) for n, text in enumerate(texts)]
+    expected = {(n, first) for n, first in by_aligning(rows) if n != first}
+    found = find_classes(corpus(spark, rows)).where("NOT is_first").select("doc_id", "class_id")
+    found = set(map(tuple, found.collect()))
+    assert len(expected) == 200 and found <= expected and len(found) >= 0.9 * len(expected)
+
+
+@pytest.mark.parametrize("own_words", [200, 30])
+def test_a_common_passage_leaves_pairs_in_proportion_to_the_texts(spark, own_words):
+    # Made up for the test: texts with one passage in common, every tenth with a near copy.
+    for count in (500, 2000):
+        texts = [words("passage", 70) + words(seed, own_words, 10**7) for seed in range(count)]
+        texts += [edited(text, 3, n) for n, text in enumerate(texts[::10])]
+        docs = corpus(spark, [(n, " ".join(text)) for n, text in enumerate(texts)])
+        members = near_duplicates._Search(docs, OrderMinHash(), scratch.store).members()
+        buckets = members.select("node", F.explode("open")).groupBy("col")
+        pairs = buckets.agg(F.sort_array(F.collect_list("node")).alias("nodes")).select("nodes")
+        assert sum(math.comb(len(row.nodes), 2) for row in pairs.distinct().collect()) < count
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, corpus_module.MAX_BROADCAST_BYTES])
+def test_crowded_buckets_lose_no_link(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(near_duplicates, "PAIRS_PER_SALT", 100)
+    monkeypatch.setattr(corpus_module, "MAX_BROADCAST_BYTES", broadcast_bytes)
     template, popular = words("template", 75), words("popular", 100)
     texts = [template + words(seed, 25) for seed in range(60)]
     texts += [text[:85] + words(f"end {n}", 15) for n, text in enumerate(texts[:20])]
     texts += [edited(popular, 3, seed) for seed in range(150)]
+    # Own words before or after the template, up to and beyond what the threshold allows.
+    texts += [words(f"a{n}", n % 23) + template + words(f"b{n}", n % 5 * 4) for n in range(9, 120)]
     rows = [(n, " ".join(text)) for n, text in enumerate(texts)]
     result = find_classes(corpus(spark, rows)).select("doc_id", "class_id")
     assert_same_rows(result, by_aligning(rows))
@@ -116,8 +163,6 @@ def test_scattered_edits_link_to_any_member_of_a_crowd(spark):
     # Made up for the test: a crowd of variants, and copies of some with 12 to 18% of words edited.
     crowd = [words("template", 91) + words(seed, 9) for seed in range(450)]
     copies = [edited(text, 12 + n % 7, n) for n, text in enumerate(crowd[:42])]
-    copies = [copy for copy, text in zip(copies, crowd) if shared_sketches(copy, text)]
-    assert len(copies) >= 40
     rows = [(n, " ".join(text)) for n, text in enumerate(crowd + copies)]
     docs = corpus(spark, rows)
     assert_same_rows(find_classes(docs).select("doc_id", "class_id"), by_aligning(rows))
