@@ -11,7 +11,7 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from moodtape.cluster import ship_with_tasks, totals
@@ -112,12 +112,14 @@ class KeywordSearch:
             each = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other)
             return placed.select(*rows.columns, F.pmod(by, F.col(f"{own}s")).alias(own), each)
 
+        schema = StructType([*texts.schema, StructField("found", from_arrow_type(_FOUND))])
+        arrow_schema = to_arrow_schema(schema)
+
         def search(rows: pa.Table, keywords: pa.Table) -> pa.Table:
             found = _Automaton(keywords).search(rows["scope"], rows["lowered"])
-            return rows.drop_columns(["_block", "_part"]).append_column("found", found)
+            return rows.append_column("found", found).select(arrow_schema.names).cast(arrow_schema)
 
         cell = ["scope", "_block", "_part"]
         rows = dealt(texts, F.xxhash64(*texts.columns), "_part", "_block").groupBy(cell)
         keywords = dealt(self._keywords, F.xxhash64("asset"), "_block", "_part").groupBy(cell)
-        schema = StructType([*texts.schema, StructField("found", from_arrow_type(_FOUND))])
         return rows.cogroup(keywords).applyInArrow(search, schema)

@@ -77,13 +77,13 @@ def _described(text: Column) -> Column:
         fields = F.struct(
             word.alias("word"),
             F.coalesce(entry["form"], _form_by_ending(word)).alias("form"),
-            ((place == 0) | (F.get(text["_words"], place - 1) == _CLAUSE_END)).alias("opens"),
+            ((place == 0) | (F.get(text["_said"], place - 1) == _CLAUSE_END)).alias("opens"),
             entry["lemma"].alias("lemma"),
             entry["stop"].alias("stop"),
         )
         return F.when(word != _CLAUSE_END, fields)
 
-    return F.array_compact(F.transform(text["_words"], describe))
+    return F.array_compact(F.transform(text["_said"], describe))
 
 
 def _analysis(word: Column, tag: Column) -> Column:
@@ -105,13 +105,13 @@ class Sentences:
     ) -> None:
         self._dictionary = _dictionary(lemmas, word_lists)
         self._rows = use_all_cores(scratch.store(self._split(rows, text_column)))
-        self._tokens = F.transform("_words", lambda word: word.dropFields("lemma", "stop"))
+        self._tokens = F.transform("_said", lambda word: word.dropFields("lemma", "stop"))
 
     def _split(self, rows: DataFrame, text_column: str) -> DataFrame:
-        texts = rows.withColumn("_words", _marked_words(F.col(text_column))).drop(text_column)
-        found = self._dictionary.look_up(texts, F.col("_words"), "_entries")
-        described = bind(F.struct("_words", "_entries"), _described)
-        return found.withColumn("_words", described).drop("_entries")
+        texts = rows.withColumn("_said", _marked_words(F.col(text_column))).drop(text_column)
+        found = self._dictionary.look_up(texts, F.col("_said"), "_entries")
+        described = bind(F.struct("_said", "_entries"), _described)
+        return found.withColumn("_said", described).drop("_entries")
 
     def train(self, max_words: int = MAX_WORDS, rounds: int = ROUNDS) -> Tagger:
         """A tagger trained on all the texts."""
@@ -122,8 +122,8 @@ class Sentences:
     def analysed(self, tagger: Tagger) -> DataFrame:
         """The rows with `words` in place of the text: each `word`, its `tag` and its `lemma`."""
         tagged = self._rows.withColumn("_tags", tagger.tag(self._rows.sparkSession, self._tokens))
-        words = F.zip_with("_words", "_tags", _analysis)
-        return tagged.withColumn("words", words).drop("_words", "_tags")
+        words = F.zip_with("_said", "_tags", _analysis)
+        return tagged.withColumn("words", words).drop("_said", "_tags")
 
 
 def lemmatize_in_context(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtape import schemas
-from moodtape.cluster import materialize, observed, use_all_cores
+from moodtape.cluster import materialize, use_all_cores
 from moodtape.config import BY_ASSET_AND_PERIOD, DEFAULT_SETTING, Setting
 from moodtape.errors import StudyError
 from moodtape.functions import text
@@ -21,7 +21,6 @@ from moodtape.plans import reporting, shared
 from moodtape.plans.modelling.backtests import backtest_periods
 from moodtape.sources import csv_folder, csv_splits, dashboard, filesystem, formats
 from moodtape.sources.inputs import Inputs, read_stored
-from moodtape.sources.literals import small_table
 from moodtape.sources.outputs import Outputs
 
 
@@ -198,10 +197,9 @@ def score_clean_csv(
     scored = shared.scorer(Inputs(spark, data_dir)).score_words(use_all_cores(records), words)
     names = header if "sentiment" in header else [*header, "sentiment"]
     columns = [name if name == "sentiment" else cells[place] for place, name in enumerate(names)]
-    counted, total = observed(scored.select(columns).toDF(*names), records_scored=F.count("*"))
-    writer = counted.write.options(**formats.CSV_DIALECT)
+    writer = scored.select(columns).toDF(*names).write.options(**formats.CSV_DIALECT)
     writer.csv(output_path, mode="overwrite", header=True, quoteAll=True)
-    return small_table(spark, [total.get.values()], "records_scored bigint")
+    return records.agg(F.count("*").alias("records_scored"))
 
 
 def csv_record_faults(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtape import schemas
-from moodtape.cluster import materialize, observed
+from moodtape.cluster import materialize, totals
 from moodtape.config import merge_order
 from moodtape.errors import StudyError
 from moodtape.functions.dates import parse_instant, utc_day, utc_midnight
@@ -139,13 +139,13 @@ def aggregate_daily_sentiment(
     scored = read_stored(spark, scored_path, schemas.POST_SCORES)
     day = F.when(F.col("sentiment").isNotNull(), utc_day("created_utc")).alias("date")
     skipped = F.sum(F.when(F.isnull("date"), F.col("n_posts")))
-    means, counts = observed(mean_sentiment(scored, day), skipped=skipped, days=F.count("date"))
-    daily = scratch.store(means).dropna(subset="date")
-    if counts.get["skipped"]:
-        log.warning("Skipped %d scored posts without a time or a score", counts.get["skipped"])
+    means = scratch.store(mean_sentiment(scored, day))
+    counts, daily = totals(means, skipped=skipped, days=F.count("date")), means.dropna()
+    if counts["skipped"]:
+        log.warning("Skipped %d scored posts without a time or a score", counts["skipped"])
     one_file = daily.select("date", "avg_sentiment").coalesce(1).sortWithinPartitions("date")
     outputs.store_csv("market_sentiment", one_file)
-    log.info("Wrote %d days to %s", counts.get["days"], outputs.path("market_sentiment"))
+    log.info("Wrote %d days to %s", counts["days"], outputs.path("market_sentiment"))
     return daily
 
 

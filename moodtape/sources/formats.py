@@ -1,7 +1,5 @@
 """Reading a table with a declared schema from the file formats that inputs come in."""
 
-import json
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -14,7 +12,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from moodtape.cluster import observed
+from moodtape.cluster import totals
 from moodtape.errors import StudyError
 from moodtape.functions import csv_text
 from moodtape.functions.dates import parse_instant
@@ -104,20 +102,19 @@ def read_cells(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
     Text comes back character for character. An unclosed quote or a wrong number of cells is an
     error that names the file and the record.
     """
-    fault, place = csv_splits.syntax_fault(), ["file_name", "record_no"]
-    records, found = observed(
-        csv_splits.read_records(spark, path).withColumn("cells", csv_text.cells(F.col("line"))),
-        fault=F.min(F.when(fault.isNotNull(), F.struct(*place, fault.alias("fault")))),
-        header=F.min(F.to_json("header")),
-        other_header=F.max(F.to_json("header")),
-    )
-    stored = scratch.store(records.select("record_no", "cells"))
-    if found.get["fault"]:
-        name, number, kind = found.get["fault"]
+    records = csv_splits.read_records(spark, path)
+    records = records.withColumn("cells", csv_text.cells(F.col("line")))
+    fault = csv_splits.syntax_fault().alias("fault")
+    stored = scratch.store(records.select("file_name", "record_no", "cells", fault))
+    header = F.when(F.col("record_no") == 0, F.col("cells"))
+    faulty = F.when(F.col("fault").isNotNull(), F.struct("file_name", "record_no", "fault"))
+    found = totals(stored, fault=F.min(faulty), header=F.min(header), other_header=F.max(header))
+    if found["fault"]:
+        name, number, kind = found["fault"]
         raise StudyError(f"Record {number} of {name} at {path} is malformed: {kind}.")
-    if found.get["header"] != found.get["other_header"]:
+    if found["header"] != found["other_header"]:
         raise StudyError(f"The files in {path} have different headers.")
-    return json.loads(found.get["header"] or "[]"), stored.where("record_no > 0").select("cells")
+    return found["header"] or [], stored.where("record_no > 0").select("cells")
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from moodtape.cluster import new_scratch_folder, observed, task_count
+from moodtape.cluster import new_scratch_folder, task_count
 from moodtape.sources import buckets
 from moodtape.sources.formats import CSV_DIALECT
 
@@ -85,10 +85,9 @@ class Outputs:
 
     def report(self, name: str, rows: DataFrame, headline: str, level: int = logging.INFO) -> None:
         """Write all of `rows` to reports/NAME as CSV, and show the first few in the log."""
-        counted, total = observed(rows, n_rows=F.count("*"))
-        stored = self.store_csv(f"reports/{name}", counted)
-        if log.isEnabledFor(level) and total.get["n_rows"]:
-            shown = stored.coalesce(1).take(LOGGED_ROWS)
+        stored = self.store_csv(f"reports/{name}", rows)
+        shown = stored.coalesce(1).take(LOGGED_ROWS) if log.isEnabledFor(level) else []
+        if shown:
             lines = ["  " + ", ".join(map(str, row)) for row in [rows.columns, *shown]]
             path = self.path(f"reports/{name}")
             log.log(level, "%s (in full at %s):\n%s", headline, path, "\n".join(lines))

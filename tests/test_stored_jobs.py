@@ -8,6 +8,7 @@ from pathlib import Path
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from moodtape import schemas
@@ -134,7 +135,8 @@ def test_rebuilding_a_period_leaves_the_other_files_alone(spark, awkward_dir, tm
 
 
 def test_refresh_survives_a_stop_and_a_repeat(spark, awkward_dir, tmp_path):
-    with stop_before_publishing("00000001.json"), pytest.raises(Stopped):
+    stopped = pytest.raises(StreamingQueryException, match="Stopped")
+    with stop_before_publishing("00000001.json"), stopped:
         jobs.refresh_daily_sentiment(spark, awkward_dir, str(tmp_path))
     expected = by_sql("refresh_daily_sentiment", awkward_dir)
     assert set(expected["change"].to_pylist()) == {"added", "removed", "updated", "kept"}
