@@ -34,7 +34,7 @@ from moodtape.sources import scratch
 CROWDED_ABOVE = 32
 PAIRS_PER_SALT = 20_000
 
-_MEMBER = ("digest", "node", "profile", "pivots", "open")
+_MEMBER = ("digest", "node", "profile", "pivots", "level", "open")
 
 
 def _leading_bits(digest: Column) -> Column:
@@ -55,11 +55,25 @@ def _is_crowded(bucket: Column) -> Column:
     return bucket["size"] > CROWDED_ABOVE
 
 
-def _opened(members: DataFrame, buckets: Column) -> DataFrame:
+def _level_keys(buckets: Column, level: int) -> Column:
+    """The keys of some buckets with their level in the last two bits: 0, or the k-mers' length."""
+    return F.transform(buckets["key"], lambda key: F.shiftleft(key, 2) + level)
+
+
+def _opened(members: DataFrame, buckets: Column, level: int) -> DataFrame:
     """Leave the small ones of some `shared` buckets `open` for step 2; mark who is `crowded`."""
-    small = F.filter(buckets, lambda bucket: ~_is_crowded(bucket))
-    added = {"open": F.concat("open", small["key"]), "crowded": F.exists("shared", _is_crowded)}
-    return members.withColumns(added).drop("shared")
+    small = _level_keys(F.filter(buckets, lambda bucket: ~_is_crowded(bucket)), level)
+    added = {"open": F.concat("open", small), "crowded": F.exists("shared", _is_crowded)}
+    return members.withColumns(added | {"level": F.lit(level)}).drop("shared")
+
+
+def _is_of_last_level(key: Column) -> Column:
+    return key.bitwiseAND(3) == F.col("level")
+
+
+def _party(key: Column) -> Column:
+    """Who needn't meet in a bucket: the texts of one class, and all that go on to a later level."""
+    return F.when(_is_of_last_level(key), F.col("class")).otherwise(0)
 
 
 class _Search:
@@ -96,20 +110,20 @@ class _Search:
         return counted.withColumn("shared", F.slice("shared", 1, F.greatest(n_rare, F.lit(0))))
 
     def members(self) -> DataFrame:
-        """The texts that share a sketch, with their `pivots` for step 1 and `open` buckets."""
+        """The texts that share a sketch, with their `pivots`, last `level` and `open` buckets."""
         unsettled = F.filter("shared", lambda b: (b["size"] > 2) & (b["label"] != F.col("node")))
         start = {"pivots": F.col("shared.label"), "open": F.array().cast("array<long>")}
-        members = _opened(self._sketched.withColumns(start), unsettled)
+        members = _opened(self._sketched.withColumns(start), unsettled, 0)
         done = [members.where("NOT crowded")]
         crowd = self._candidates.drop("buckets").join(members.where("crowded"), "digest")
-        *longer, shortest = self._method.sure_lengths
-        for length in longer:
-            members = self._store(_opened(self._sharing_rare_kmers(crowd, length), F.col("shared")))
+        for length in self._method.sure_lengths:
+            counted = self._sharing_rare_kmers(crowd, length)
+            members = self._store(_opened(counted, F.col("shared"), length))
             done.append(members.where("NOT crowded"))
             if (crowd := members.where("crowded")).isEmpty():
                 break
         else:
-            done.append(self._with_last_buckets(self._sharing_rare_kmers(crowd, shortest)))
+            done.append(self._with_last_buckets(self._sharing_rare_kmers(crowd, 1)))
         return reduce(DataFrame.union, [part.select(*_MEMBER) for part in done])
 
     def _with_last_buckets(self, crowd: DataFrame) -> DataFrame:
@@ -117,7 +131,8 @@ class _Search:
         crowd = self._store(crowd.select(*_MEMBER, F.col("shared.key").alias("keys")))
         counted = _with_shared_buckets(crowd, "keys", F.col("node"))
         pivots = F.concat("pivots", F.filter("shared", _is_crowded)["label"])
-        added = {"pivots": pivots, "open": F.concat("open", "shared.key")}
+        keys = F.concat("open", _level_keys(F.col("shared"), 1))
+        added = {"pivots": pivots, "level": F.lit(1), "open": keys}
         return self._store(counted.withColumns(added).select(*_MEMBER))
 
     def _pairs_with_pivots(self, members: DataFrame) -> DataFrame:
@@ -141,29 +156,30 @@ class _Search:
         return self._store(similar.select(pairs.columns))
 
     def contestants(self, members: DataFrame, stars: DataFrame) -> DataFrame:
-        """A row per text and open `bucket` with several classes, with the bucket `before` it."""
-        waiting = members.where(F.size("open") > 0).select("digest", "profile", "open")
+        """A row per text and open `bucket` with several parties, with its bucket `before` that."""
+        waiting = members.where(F.size("open") > 0).select("digest", "profile", "level", "open")
         rooted = waiting.join(stars.toDF("digest", "root"), "digest", "left")
-        rooted = rooted.withColumn("root", F.coalesce("root", "digest"))
-        counted = _with_shared_buckets(rooted, "open", _leading_bits(F.col("root")))
+        root = F.coalesce("root", "digest")
+        rooted = self._store(rooted.withColumns({"root": root, "class": _leading_bits(root)}))
+        counted = _with_shared_buckets(rooted, "open", F.transform("open", _party))
         contested = F.filter("shared", lambda bucket: bucket["votes"] < bucket["size"])
-        counted = counted.withColumn("shared", contested).drop("open")
-        entries = self._store(counted.where(F.size("shared") > 0))
-        entries = entries.select("*", F.posexplode("shared").alias("place", "bucket"))
-        before = F.get("shared", F.col("place") - 1)["key"].alias("before")
-        return entries.select("digest", "profile", "root", "bucket", before)
+        counted = counted.withColumn("shared", contested)
+        entries = counted.select("*", F.posexplode("shared").alias("place", "bucket"))
+        previous = F.get("shared", F.col("place") - 1)["key"]
+        before = F.when(_is_of_last_level(previous), previous).alias("before")
+        party = _party(F.col("bucket.key")).alias("party")
+        return self._store(entries.select("digest", "profile", "root", "bucket", party, before))
 
     def _pairs_across_classes(self, contestants: DataFrame) -> DataFrame:
-        """The plausible pairs of an outsider and a member of another class in its bucket.
+        """The plausible pairs of an outsider to a bucket's leading party and one of another party.
 
         Two outsiders meet in one direction only, and texts that both have the same bucket before
         this one have met there.
         """
-        size = F.col("bucket.size")
-        is_outside = _leading_bits(F.col("root")) != F.col("bucket.label")
+        size, is_outside = F.col("bucket.size"), F.col("party") != F.col("bucket.label")
         n_pairs = size.cast("double") * (size - F.col("bucket.votes"))
         salts = F.least(F.ceil(n_pairs / PAIRS_PER_SALT), size)
-        entry = F.struct("digest", "profile", "root", "before", is_outside.alias("outside"))
+        entry = F.struct("digest", "profile", "root", "party", "before", is_outside.alias("out"))
         members = contestants.select("bucket.key", F.pmod(F.xxhash64("digest"), salts), entry)
         each_salt = F.explode(F.sequence(F.lit(0), salts - 1))
         outsiders = contestants.where(is_outside).select("bucket.key", each_salt, entry)
@@ -171,7 +187,8 @@ class _Search:
         members, outsiders = members.toDF(*keys, "one"), outsiders.toDF(*keys, "other")
         met = spread(members, keys).join(spread(outsiders, keys).hint("merge"), keys)
         met = met.where(
-            (~one["outside"] | (one["root"] > other["root"]))
+            (~one["out"] | (one["party"] > other["party"]))
+            & (one["root"] != other["root"])
             & (one["before"].isNull() | ~one["before"].eqNullSafe(other["before"]))
             & self._method.may_be_similar(one["profile"], other["profile"])
         )

@@ -136,8 +136,8 @@ class OrderMinHash:
 
     @property
     def sure_lengths(self) -> list[int]:
-        """The lengths, from three words down, at which similar texts are sure to share k-mers."""
-        return [length for length in (3, 2, 1) if length * self._tolerance < 1]
+        """Of three and two words, the lengths at which similar texts are sure to share k-mers."""
+        return [length for length in (3, 2) if length * self._tolerance < 1]
 
     def kmers(self, text: Column | str, length: int) -> Column:
         """The hashes of all labelled k-mers of that many words."""

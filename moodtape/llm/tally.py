@@ -67,8 +67,9 @@ def _keys_of(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def _ask(rows: pa.Table, n_shards: int) -> pa.Table:
     keys, owners = _keys_of(rows)
-    counts = np.ones(len(keys), _COUNT)
-    counts["key"], counts["label"] = keys, rows["_label"].to_numpy()[owners]
+    counts, labels = np.ones(len(keys), _COUNT), rows["_label"].combine_chunks()
+    counts["key"] = keys
+    counts["label"] = labels.flatten() if pa.types.is_list(labels.type) else labels.take(owners)
     counts = _added_up(counts)
     shards = batches.combine(counts["key"], counts["key"]).view(np.int64) % n_shards
     order = np.argsort(shards, kind="stable")
@@ -100,18 +101,18 @@ def with_shared_keys(
 ) -> DataFrame:
     """Add `shared`: those of a row's `keys` that other rows have too, rarest first, then by key.
 
-    `keys` is an array of distinct longs, and `label` a long. An element of `shared` has the `key`,
-    the number of rows with it as `size`, and the `label` that leads among them. `votes` is at most
-    that label's number of rows, and equals `size` exactly if they all have it. If all labels
-    differ, the least leads.
+    `keys` is an array of distinct longs, and `label` one integer for the row, or an array with one
+    per key. An element of `shared` has the `key`, the number of rows with it as `size`, and the
+    `label` that leads among them. `votes` is at most that label's number of rows, and equals `size`
+    exactly if they all have it. If all labels differ, the least leads.
 
     `weight` sizes the chunks. It is about the number of a row's keys, or more for a wide row.
     """
     total = totals(rows, keys=F.sum(weight))["keys"] or 0
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_chunks = max(2 * cores, math.ceil(total / CHUNK_KEYS))
-    added = {"_chunk": F.pmod(F.xxhash64(row_id), F.lit(n_chunks)), "_keys": keys}
-    chunks = rows.withColumns(added | {"_label": label.cast("long")}).groupBy("_chunk")
+    added = {"_chunk": F.pmod(F.xxhash64(row_id), F.lit(n_chunks)), "_keys": keys, "_label": label}
+    chunks = rows.withColumns(added).groupBy("_chunk")
     asked = chunks.applyInArrow(lambda chunk: _ask(chunk, n_chunks), _PACKETS)
     answers = asked.groupBy("shard").applyInArrow(_answer, _PACKETS)
     schema = StructType([*rows.schema, *StructType.fromDDL(_SHARED)])

@@ -10,8 +10,8 @@ from moodtape.llm import tally
 from tests.llm.support import table
 
 
-@pytest.mark.parametrize("n_labels", [2, 10**9])
-def test_rows_learn_the_sizes_and_labels_of_their_keys(spark, monkeypatch, n_labels):
+@pytest.mark.parametrize("n_labels, per_key", [(2, False), (2, True), (10**9, False)])
+def test_rows_learn_the_sizes_and_labels_of_their_keys(spark, monkeypatch, n_labels, per_key):
     monkeypatch.setattr(tally, "CHUNK_KEYS", 100)
     draw = random.Random(n_labels)
     rows = [(n, draw.sample(range(-900, 900), n % 7) + [2**63 - 1] * (n % 2)) for n in range(600)]
@@ -20,7 +20,9 @@ def test_rows_learn_the_sizes_and_labels_of_their_keys(spark, monkeypatch, n_lab
         for key in keys:
             labels[key][number % n_labels] += 1
     given = table(spark, rows, "n long, keys array<long>")
-    found = tally.with_shared_keys(given, "n", F.col("keys"), F.col("n") % n_labels).collect()
+    label, weight = F.col("n") % n_labels, F.size("keys")
+    label = F.array_repeat(label, weight) if per_key else label
+    found = tally.with_shared_keys(given, "n", F.col("keys"), label, weight).collect()
     assert sorted((row.n, row["keys"]) for row in found) == rows
     for row in found:
         sizes = sorted((labels[key].total(), key) for key in row["keys"])
