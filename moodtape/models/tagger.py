@@ -192,10 +192,10 @@ class Tagger(NamedTuple):
 
     def expected_counts(self, texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         """Over all texts, the expected transitions and each symbol's expected tags."""
-        shared = texts.sparkSession.sparkContext.broadcast(self)
+        shared = texts.sparkSession.sparkContext.broadcast(tuple(self))
 
         def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            model = shared.value
+            model = Tagger(*shared.value)
             steps, tags = np.zeros_like(model.transitions), np.zeros_like(model.tags)
             for part in (part for batch in rows for part in _parts(batch["tokens"])):
                 symbols, scores, lengths = model._observed(part)
@@ -216,13 +216,14 @@ class Tagger(NamedTuple):
 
     def tag(self, spark: SparkSession, tokens: Column) -> Column:
         """The array of the tokens' tags, by the Viterbi algorithm."""
-        shared = spark.sparkContext.broadcast(self)
+        shared = spark.sparkContext.broadcast(tuple(self))
 
         @F.arrow_udf("array<string>")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            model = Tagger(*shared.value)
             for part in (part for texts in batches for part in _parts(texts)):
-                _, scores, lengths = shared.value._observed(part)
-                states = likeliest_states(shared.value.transitions, scores, lengths)
+                _, scores, lengths = model._observed(part)
+                states = likeliest_states(model.transitions, scores, lengths)
                 offsets = pc.subtract(part.offsets, part.offsets[0])
                 yield pa.ListArray.from_arrays(offsets, pa.array(_TAGS).take(_TAG_OF_STATE[states]))
 

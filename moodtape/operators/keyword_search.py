@@ -6,6 +6,7 @@ all occurrences of all keywords in one scan of a text, so only hits are ever pas
 
 import string
 from collections import defaultdict
+from typing import NamedTuple
 
 import ahocorasick
 import pyarrow as pa
@@ -32,22 +33,27 @@ _FOUND = pa.list_(
 )
 
 
-class _Automaton:
-    """Some keywords, each with the assets that have it in each scope."""
+def _compiled(keywords: pa.Table) -> tuple[ahocorasick.Automaton, dict]:
+    """The fields of an `_Automaton` as plain values, which load without this package."""
+    owners, trie = defaultdict(dict), ahocorasick.Automaton()
+    for row in keywords.to_pylist():
+        owners[row["keyword"]].setdefault(row["scope"], []).append(row["asset"])
+    in_every_text = owners.pop("", {})
+    for keyword, by_scope in owners.items():
+        trie.add_word(keyword, (keyword, by_scope))
+    trie.make_automaton()
+    return trie, in_every_text
 
-    def __init__(self, keywords: pa.Table) -> None:
-        owners = defaultdict(dict)
-        for row in keywords.to_pylist():
-            owners[row["keyword"]].setdefault(row["scope"], []).append(row["asset"])
-        self._in_every_text = owners.pop("", {})
-        self._automaton = ahocorasick.Automaton()
-        for keyword, by_scope in owners.items():
-            self._automaton.add_word(keyword, (keyword, by_scope))
-        self._automaton.make_automaton()
+
+class _Automaton(NamedTuple):
+    """Some keywords, each with the assets that have it in each scope. The empty one is apart."""
+
+    trie: ahocorasick.Automaton
+    in_every_text: dict
 
     def _search_text(self, scope: str, text: str) -> list[tuple]:
-        hits, whole = {"": self._in_every_text}, set()
-        for end, (keyword, by_scope) in self._automaton.iter(text) if self._automaton else ():
+        hits, whole = {"": self.in_every_text}, set()
+        for end, (keyword, by_scope) in self.trie.iter(text) if self.trie else ():
             hits[keyword], start = by_scope, end + 1 - len(keyword)
             if _WORD_CHARACTERS.isdisjoint(text[start - 1 : start] + text[end + 1 : end + 2]):
                 whole.add(keyword)
@@ -78,7 +84,7 @@ class KeywordSearch:
         spark, self._keywords, self._shared = keywords.sparkSession, keywords, None
         size = totals(keywords, size=_automaton_bytes())["size"] or 0
         if size <= AUTOMATON_BYTES and broadcast_limit(spark) > 0:
-            self._shared = spark.sparkContext.broadcast(_Automaton(keywords.toArrow()))
+            self._shared = spark.sparkContext.broadcast(_compiled(keywords.toArrow()))
 
     def find(self, texts: DataFrame, scope: Column) -> DataFrame:
         """Each row once per `asset` of its scope that has a keyword in the row's `lowered` text.
@@ -95,7 +101,7 @@ class KeywordSearch:
 
         @F.arrow_udf(from_arrow_type(_FOUND))
         def search(scopes: pa.Array, lowered: pa.Array) -> pa.Array:
-            return shared.value.search(scopes, lowered)
+            return _Automaton(*shared.value).search(scopes, lowered)
 
         # This keeps the optimizer from repeating the search in a filter for texts with hits.
         return texts.withColumn("found", search.asNondeterministic()("scope", "lowered"))
@@ -116,7 +122,7 @@ class KeywordSearch:
         arrow_schema = to_arrow_schema(schema)
 
         def search(rows: pa.Table, keywords: pa.Table) -> pa.Table:
-            found = _Automaton(keywords).search(rows["scope"], rows["lowered"])
+            found = _Automaton(*_compiled(keywords)).search(rows["scope"], rows["lowered"])
             return rows.append_column("found", found).select(arrow_schema.names).cast(arrow_schema)
 
         cell = ["scope", "_block", "_part"]
