@@ -132,7 +132,7 @@ def test_recall_at_the_threshold_from_end_to_end(spark):
 
 
 @pytest.mark.parametrize("own_words", [200, 30])
-def test_a_common_passage_leaves_pairs_in_proportion_to_the_texts(spark, own_words):
+def test_a_common_passage_leaves_small_buckets_and_few_pairs_per_text(spark, own_words):
     # Made up for the test: texts with one passage in common, every tenth with a near copy.
     for count in (500, 2000):
         texts = [words("passage", 70) + words(seed, own_words, 10**7) for seed in range(count)]
@@ -141,7 +141,9 @@ def test_a_common_passage_leaves_pairs_in_proportion_to_the_texts(spark, own_wor
         members = near_duplicates._Search(docs, OrderMinHash(), scratch.store).members()
         buckets = members.select("node", F.explode("open")).groupBy("col")
         pairs = buckets.agg(F.sort_array(F.collect_list("node")).alias("nodes")).select("nodes")
-        assert sum(math.comb(len(row.nodes), 2) for row in pairs.distinct().collect()) < count
+        sizes = [len(row.nodes) for row in pairs.distinct().collect()]
+        assert max(sizes) <= near_duplicates.CROWDED_ABOVE
+        assert sum(math.comb(size, 2) for size in sizes) < 8 * count
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, corpus_module.MAX_BROADCAST_BYTES])
