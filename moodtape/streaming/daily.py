@@ -9,7 +9,8 @@ from moodtape.operators.sentiment import post_date, with_mean
 from moodtape.sources.inputs import Inputs
 from moodtape.sources.outputs import Outputs
 from moodtape.stores.batch_table import BatchTable, latest_per
-from moodtape.streaming.post_state import TOTALS, PostState, add_up
+from moodtape.streaming.post_state import TOTALS, MarketState, PostState, add_up
+from moodtape.streaming.settling import SETTLE_DAYS, SettlingState
 from moodtape.streaming.source import BACKFILL, StreamSource, run_stream
 from moodtape.streaming.steps import Relay, Step
 
@@ -45,6 +46,46 @@ def stream_daily_sentiment(
     return with_mean(source.result(daily))
 
 
+def stream_settled_sentiment(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    source: StreamSource = BACKFILL,
+    settle_days: int = SETTLE_DAYS,
+) -> DataFrame:
+    """Keep daily sentiment current with state that expires, and mark the days that are final.
+
+    A post counts as it was last fetched within `settle_days` of being made, so the state holds only
+    that many days of posts. A `settled` day never changes again. Other fetches are reported.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    daily = BatchTable(spark, outputs.path("settled_sentiment"), f"{_DAY}, {TOTALS}", add_up)
+    state = SettlingState(inputs, outputs, settle_days)
+    step = Step("posts", state.changes(), lambda rows, batch: daily.write(_by_day(rows), batch))
+    run_stream(source, inputs, outputs, ["posts"], state.take_in, step)
+    outputs.report("ignored", source.result(state.ignored), "Fetches that don't count")
+    return with_mean(source.result(daily)).withColumn("settled", state.is_settled(F.col("date")))
+
+
+def stream_market_sentiment(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    source: StreamSource = BACKFILL,
+) -> DataFrame:
+    """Keep the market-wide daily mean of all posts current as posts and edits stream in."""
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    daily = BatchTable(spark, outputs.path("live_market"), f"date date, {TOTALS}", add_up)
+    state = MarketState(inputs, outputs)
+
+    def merge(changes: DataFrame, batch: int) -> None:
+        daily.write(add_up(changes, post_date()), batch)
+
+    step = Step("posts", state.changes(), merge)
+    run_stream(source, inputs, outputs, ["posts"], lambda _, posts: state.add(posts), step)
+    return with_mean(source.result(daily))
+
+
 def stream_sentiment_prices(
     spark: SparkSession,
     data_dir: str,

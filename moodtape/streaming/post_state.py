@@ -1,9 +1,12 @@
 """Turning fetched posts into changes of sentiment totals, by keyed state per post."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtape.cluster import use_all_cores
+from moodtape.functions.text import post_letters
 from moodtape.functions.valence import score_units
 from moodtape.operators.routing import Router
 from moodtape.operators.versions import earliest_fetch, latest_fetch
@@ -33,21 +36,34 @@ class PostState:
     the same for the life of an output folder; after changing them, start a new one.
     """
 
+    _post_key = ("id",)
+
     def __init__(self, inputs: Inputs, outputs: Outputs, earliest: bool = False) -> None:
-        self._router, self._scorer = Router(inputs.table("assets")), scorer(inputs)
+        self._inputs, self._scorer = inputs, scorer(inputs)
         self._versions, self._earliest = Relay(outputs, "versions", _VERSIONS), earliest
 
+    @cached_property
+    def _router(self) -> Router:
+        return Router(self._inputs.table("assets"))
+
+    def _scored(self, posts: DataFrame) -> DataFrame:
+        return self._scorer.score_matches(self._router.match(posts))
+
+    def _stream(self) -> DataFrame:
+        return self._versions.stream()
+
     def add(self, posts: DataFrame) -> None:
         """Route and score a batch, and pass one version of each post on to `changes`.
 
         Posts that match no asset go too, because they still outrank other fetches.
         """
-        scored = self._scorer.score_matches(self._router.match(use_all_cores(posts)))
+        scored = self._scored(use_all_cores(posts))
         units = F.when(F.col("asset").isNotNull(), score_units(F.col("sentiment")))
         versions = scored.groupBy("id", "fetched_at", "created_utc").agg(
             F.max(units).alias("units"), F.collect_set("asset").alias("assets")
         )
-        self._versions.append((earliest_fetch if self._earliest else latest_fetch)(versions, "id"))
+        choose = earliest_fetch if self._earliest else latest_fetch
+        self._versions.append(choose(versions, *self._post_key))
 
     def changes(self) -> DataFrame:
         """A stream of `asset`, `created_utc`, `n_posts`, `units`, and whether the post `is_new`.
@@ -59,9 +75,9 @@ class PostState:
         Spark fixes that time per batch, also over restarts, so it tells what counted before.
         """
         chosen = F.array_min if self._earliest else F.array_max
-        stamped = self._versions.stream().withColumn("stamp", F.current_timestamp())
+        stamped = self._stream().withColumn("stamp", F.current_timestamp())
         version = F.struct("fetched_at", "created_utc", "units", "assets", "stamp")
-        posts = stamped.groupBy("id").agg(F.collect_set(version).alias("versions"))
+        posts = stamped.groupBy(*self._post_key).agg(F.collect_set(version).alias("versions"))
         known = F.filter("versions", lambda one: one["stamp"] != F.col("stamp"))
         compared = posts.withColumn("stamp", F.current_timestamp()).select(
             chosen("versions").alias("now"), chosen(known).alias("was")
@@ -75,3 +91,10 @@ class PostState:
             (F.col("sign") * F.col("version.units")).alias("units"),
             F.isnull("was").alias("is_new"),
         )
+
+
+class MarketState(PostState):
+    """A `PostState` in which every post counts, for the one asset 'market'."""
+
+    def _scored(self, posts: DataFrame) -> DataFrame:
+        return self._scorer.score(posts, post_letters()).withColumn("asset", F.lit("market"))

@@ -29,12 +29,14 @@ TABLES = {
     "stream_feed_ingest": ["post_feed"],
     "stream_scored_posts": ["posts"],
     "stream_daily_sentiment": ["posts"],
+    "stream_settled_sentiment": ["posts"],
+    "stream_market_sentiment": ["posts"],
     "stream_sentiment_prices": ["posts", "price_bars"],
     "stream_price_drawdown": ["price_bars"],
     "stream_sliding_alerts": ["posts"],
     "stream_post_bursts": ["posts"],
 }
-IN_FETCH_ORDER = ("stream_sliding_alerts", "stream_post_bursts")
+IN_FETCH_ORDER = ("stream_settled_sentiment", "stream_sliding_alerts", "stream_post_bursts")
 
 
 def land(data_dir: str, table: str, landing: Path, n_files: int, in_order: bool) -> None:
@@ -64,6 +66,7 @@ def test_other_cuts_and_orders_give_the_same_result(spark, awkward_dir, tmp_path
     [
         ("stream_feed_ingest", "line_counts"),
         ("stream_daily_sentiment", "live_sentiment"),
+        ("stream_settled_sentiment", "ignored"),
         ("stream_sentiment_prices", "paired_days"),
         ("stream_price_drawdown", "drawdowns"),
         ("stream_sliding_alerts", "alerts"),
