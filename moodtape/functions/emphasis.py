@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from moodtape.functions.arrays import array_sum, bind
+from moodtape.functions.phrases import replaced
 from moodtape.functions.text import WHITE_SPACE
 from moodtape.functions.valence import BOOST, NEGATION
 
@@ -17,7 +18,7 @@ EXCLAMATIONS_COUNTED = 4
 QUESTION_BOOST = 0.18
 MANY_QUESTIONS_BOOST = 0.96
 
-# Idioms and their valences; a lexicon may add more, of up to three words.
+# Idioms and their valences; a lexicon or a table of idioms may add more.
 IDIOMS = {
     "bad ass": 1.5,
     "cut the mustard": 2.0,
@@ -59,40 +60,22 @@ def lookup_key(word: Column) -> Column:
     return F.replace(F.lower(word), F.lit("'"))
 
 
-def phrase_keys(keys: Column, entries: Column, length: int) -> Column:
-    """Per word, the `length` words from it on if some known phrase starts with it, else null."""
+def phrase_key(phrase: Column) -> Column:
+    """The form under which a phrase is looked up: the keys of its `raw_words`, joined by spaces."""
+    return F.array_join(F.transform(raw_words(prose(phrase)), lookup_key), " ")
 
-    def phrases(bound: Column) -> Column:
-        def phrase(entry: Column, place: Column) -> Column:
-            fits = entry["opens_phrase"] & (place + length <= F.size(bound))
-            return F.when(fits, F.array_join(F.slice(bound, place + 1, length), " "))
 
-        return F.transform(entries, phrase)
-
-    return bind(keys, phrases)
-
-
-def emphasized_entries(words: Column, singles: Column, pairs: Column, triples: Column) -> Column:
-    """Entries for `valence.word_values`, from those found for one, two and three words.
+def emphasized_entries(words: Column, singles: Column, taken: Column) -> Column:
+    """Entries for `valence.word_values`, from those of the single words and of the taken phrases.
 
     A phrase takes the place of its words. A word ending in n't negates. A word in capitals weighs
-    more, unless the whole text is in capitals.
+    more, unless the whole text is in capitals, and so does a phrase that begins with one.
     """
 
     def entries(text: Column) -> Column:
-        def found(name: str, place: Column) -> Column:
-            return F.get(text[name], place)
-
-        def stands_alone(place: Column) -> Column:
-            covering = F.coalesce(
-                found("pairs", place - 1), found("triples", place - 1), found("triples", place - 2)
-            )
-            return covering.isNull()
-
-        def adjusted(entry: Column, word: Column) -> Column:
+        def adjusted(entry: Column, word: Column, negates: Column) -> Column:
             shouted = text["mixed_case"] & (word == F.upper(word)) & (word != F.lower(word))
             extra = F.when(shouted, CAPITALS_BOOST).otherwise(0.0)
-            negates = word.endswith("n't") | word.endswith("N'T")
             lift = F.coalesce(entry["lift"], F.lit(0.0))
             fields = F.struct(
                 (entry["valence"] + F.signum(entry["valence"]) * extra).alias("valence"),
@@ -102,18 +85,19 @@ def emphasized_entries(words: Column, singles: Column, pairs: Column, triples: C
             )
             return F.when(entry.isNotNull() | negates, fields)
 
-        def entry_at(place: Column) -> Column:
-            longest = F.coalesce(*[found(name, place) for name in ("triples", "pairs", "singles")])
-            return bind(longest, lambda entry: adjusted(entry, found("words", place)))
+        def of_word(entry: Column, word: Column) -> Column:
+            return adjusted(entry, word, word.endswith("n't") | word.endswith("N'T"))
+
+        def of_phrase(match: Column) -> Column:
+            return adjusted(match["entry"], F.get(text["words"], match["start"]), F.lit(False))
 
-        places = F.transform(text["words"], lambda _, place: place)
-        return F.transform(F.filter(places, stands_alone), entry_at)
+        alone = F.zip_with(text["singles"], text["words"], of_word)
+        return replaced(alone, text["taken"], F.transform(text["taken"], of_phrase))
 
     parts = F.struct(
         words.alias("words"),
         singles.alias("singles"),
-        pairs.alias("pairs"),
-        triples.alias("triples"),
+        taken.alias("taken"),
         F.exists(words, lambda word: word != F.upper(word)).alias("mixed_case"),
     )
     return bind(parts, entries)

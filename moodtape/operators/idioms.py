@@ -4,51 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtape.functions import valence
-from moodtape.functions.arrays import array_sum, bind
+from moodtape.functions.arrays import array_sum
+from moodtape.functions.phrases import leftmost_longest
+from moodtape.operators.phrase_table import PhraseTable
 from moodtape.operators.scoring import Scorer
-from moodtape.operators.word_table import WordTable
-
-
-class PhraseTable:
-    """Phrases of any length with their `valence`, as a trie of two levels.
-
-    The first level takes a word to the lengths of the phrases that it opens, and the second holds
-    the whole phrases. So a text takes two lookups however long the phrases are, and most of its
-    words just the first. Both levels are word tables, which may be of any size.
-    """
-
-    def __init__(self, idioms: DataFrame) -> None:
-        words = F.split("phrase", " ")
-        longest_first = F.sort_array(F.collect_set(F.size(words)), asc=False).alias("lengths")
-        self._openers = WordTable(idioms.groupBy(words[0].alias("token")).agg(longest_first))
-        self._phrases = WordTable(idioms.select(F.col("phrase").alias("token"), "valence"))
-
-    def find(self, rows: DataFrame, words: str, into: str) -> DataFrame:
-        """Add every match in an array of words: `start`, `length` and `valence`, leftmost first.
-
-        Matches may overlap. Of those with one start, the longest comes first.
-        """
-
-        def spans(text: Column) -> Column:
-            def from_word(opener: Column, start: Column) -> Column:
-                def span(length: Column) -> Column:
-                    phrase = F.array_join(F.slice(text[words], start + 1, length), " ")
-                    return F.struct(start.alias("start"), length.alias("length"), phrase.alias("p"))
-
-                left = F.size(text[words]) - start
-                return F.transform(F.filter(opener["lengths"], lambda n: n <= left), span)
-
-            return F.flatten(F.array_compact(F.transform(text["_openers"], from_word)))
-
-        def match(span: Column, entry: Column) -> Column:
-            fields = span.dropFields("p").withField("valence", entry["valence"])
-            return F.when(entry["valence"].isNotNull(), fields)
-
-        opened = self._openers.look_up(rows, F.col(words), "_openers")
-        tried = opened.withColumn("_spans", bind(F.struct(words, "_openers"), spans))
-        found = self._phrases.look_up(tried.drop("_openers"), F.col("_spans.p"), "_phrases")
-        matches = F.array_compact(F.zip_with("_spans", "_phrases", match))
-        return found.withColumn(into, matches).drop("_spans", "_phrases")
+from moodtape.operators.versions import latest_fetch
 
 
 def _scores(text: Column) -> Column:
@@ -64,7 +24,7 @@ def _scores(text: Column) -> Column:
 
     def take(so_far: Column, match: Column) -> Column:
         start, end = match["start"], match["start"] + match["length"]
-        value = match["valence"] * valence.contrast(start, text["first_but"])
+        value = match["entry"]["valence"] * valence.contrast(start, text["first_but"])
         taken = walked(total_before(start, so_far) + value, end, so_far["n"] + 1)
         return F.when(start >= so_far["end"], taken).otherwise(so_far)
 
@@ -93,3 +53,19 @@ def score_with_idioms(
     values, but = valence.word_values(F.col("_entries")), valence.first_but(F.col("_entries"))
     text = F.struct("_matches", values.alias("values"), but.alias("first_but"))
     return found.select(*rows.columns, F.inline(F.transform(F.array(text), _scores)))
+
+
+def phrase_usage(posts: DataFrame, words: Column, idioms: DataFrame) -> DataFrame:
+    """Every phrase with its `n_matches` in current posts, and how many of them were taken.
+
+    `n_posts` counts the posts in which it was taken. The matches that weren't taken lost to an
+    overlapping phrase. Only the matched phrases of a post are shuffled, never its text.
+    """
+    found = PhraseTable(idioms).find(posts.withColumn("_tokens", words), "_tokens", "matches")
+    taken = leftmost_longest(F.col("matches"))["phrase"].alias("taken")
+    current = latest_fetch(found.select("id", "fetched_at", "matches.phrase", taken), "id")
+    lists = {"n_matches": "phrase", "n_taken": "taken", "n_posts": F.array_distinct("taken")}
+    listed = current.select(F.posexplode(F.array(*lists.values())).alias("kind", "phrases"))
+    uses = listed.select("kind", F.explode("phrases").alias("phrase")).groupBy("phrase")
+    counts = uses.agg(*[F.count_if(F.col("kind") == n).alias(name) for n, name in enumerate(lists)])
+    return idioms.join(counts, "phrase", "left").fillna(0, list(lists))

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from moodtape.functions import emphasis, valence
 from moodtape.functions.arrays import array_sum, constant
+from moodtape.functions.phrases import leftmost_longest
 from moodtape.functions.text import letters_only, scored_words
+from moodtape.operators.phrase_table import PhraseTable
 from moodtape.operators.routing import mentions
 from moodtape.operators.word_table import WordTable
 from moodtape.sources.literals import small_table
@@ -44,15 +46,15 @@ def _entry_fields() -> dict[str, Column]:
     }
 
 
-def _word_table(roles: DataFrame, fields: dict[str, Column]) -> WordTable:
-    return WordTable(roles.groupBy("token").agg(*[c.alias(name) for name, c in fields.items()]))
+def _entries(roles: DataFrame, fields: dict[str, Column]) -> DataFrame:
+    return roles.groupBy("token").agg(*[value.alias(name) for name, value in fields.items()])
 
 
 class Scorer:
     """Scores cleaned text. Build one per job: it reads the word tables once."""
 
     def __init__(self, lexicon: DataFrame, word_lists: DataFrame) -> None:
-        self.vocabulary = _word_table(_roles(lexicon, word_lists), _entry_fields())
+        self.vocabulary = WordTable(_entries(_roles(lexicon, word_lists), _entry_fields()))
         self._score = F.coalesce(valence.sentiment(F.col("_entries")), F.lit(0.0))
 
     def score(self, rows: DataFrame, cleaned: Column, into: str = "sentiment") -> DataFrame:
@@ -81,46 +83,57 @@ def scored_mentions(
     return mentions(posts, assets, kept, scorer.score_matches, wanted)
 
 
-def _raw_vocabulary(lexicon: DataFrame, word_lists: DataFrame) -> WordTable:
-    """The vocabulary for uncleaned text: keyed without case, and with phrases."""
-    idioms = [(token, "idiom", value) for token, value in emphasis.IDIOMS.items()]
+def _raw_vocabulary(
+    lexicon: DataFrame, word_lists: DataFrame, idioms: DataFrame | None
+) -> tuple[WordTable, PhraseTable]:
+    """The words and the phrases for uncleaned text, keyed without case."""
+    built_in = [(token, "idiom", value) for token, value in emphasis.IDIOMS.items()]
     modifiers = [(token, "phrase", None) for token in emphasis.MODIFIER_PHRASES]
-    roles = _roles(lexicon, word_lists, [*idioms, *modifiers])
+    roles = _roles(lexicon, word_lists, [*built_in, *modifiers])
     roles = roles.withColumn("token", emphasis.lookup_key(F.col("token")))
-    openers = roles.where(F.col("token").contains(" ")).select(
-        F.substring_index("token", " ", 1).alias("token"), F.lit("opener").alias("list_name")
-    )
+    if idioms is not None:
+        key = emphasis.phrase_key(F.col("phrase"))
+        roles = roles.union(idioms.select(key, F.lit("given"), "valence"))
+
+    def valence_in(list_name: str) -> Column:
+        return F.avg(F.when(F.col("list_name") == list_name, F.col("valence")))
 
-    fields = _entry_fields()
+    fields, is_given = _entry_fields(), _has_role("given")
     as_phrase = constant(emphasis.MODIFIER_PHRASES, "map<string, array<double>>")[F.col("token")]
-    idiom_valence = F.max(F.when(F.col("list_name") == "idiom", F.col("valence")))
     fields |= {
-        "valence": F.coalesce(fields["valence"], idiom_valence),
-        "lift": F.coalesce(as_phrase[0], fields["lift"]),
-        "factor": F.coalesce(as_phrase[1], fields["factor"]),
-        "opens_phrase": _has_role("opener"),
+        "valence": F.coalesce(valence_in("given"), fields["valence"], valence_in("idiom")),
+        "lift": F.coalesce(F.when(is_given, 0.0), as_phrase[0], fields["lift"]),
+        "factor": F.coalesce(F.when(is_given, 1.0), as_phrase[1], fields["factor"]),
     }
-    return _word_table(roles.unionByName(openers, allowMissingColumns=True), fields)
+    entries, is_phrase = _entries(roles, fields), F.col("token").contains(" ")
+    phrases = entries.where(is_phrase).withColumnRenamed("token", "phrase")
+    return WordTable(entries.where(~is_phrase)), PhraseTable(phrases)
 
 
 def score_raw_text(
-    rows: DataFrame, text: Column, lexicon: DataFrame, word_lists: DataFrame
+    rows: DataFrame,
+    text: Column,
+    lexicon: DataFrame,
+    word_lists: DataFrame,
+    idioms: DataFrame | None = None,
 ) -> DataFrame:
     """Add the `sentiment` of uncleaned text, and its `positive`, `neutral` and `negative` shares.
 
-    The shares add up to 1, or are all 0 for a text without words.
+    The shares add up to 1, or are all 0 for a text without words. Of overlapping phrases, the
+    leftmost and then the longest counts, as one word that can be stressed, boosted or negated.
+
+    The phrases of `idioms` outrank the lexicon. They are read as texts are, so that case, outer
+    punctuation and one-letter words don't matter; those that then agree share their mean valence.
     """
-    vocabulary = _raw_vocabulary(lexicon, word_lists)
+    vocabulary, phrases = _raw_vocabulary(lexicon, word_lists, idioms)
     prose, words, keys, values = map(F.col, ("_prose", "_raw_words", "_keys", "_values"))
     found = rows.withColumn("_prose", emphasis.prose(text)).withColumns(
         {"_raw_words": emphasis.raw_words(prose), "_marks": emphasis.punctuation_boost(prose)}
     )
     found = found.withColumn("_keys", F.transform(words, emphasis.lookup_key))
-    found = vocabulary.look_up(found, keys, "_singles")
-    for length, name in ((2, "_pairs"), (3, "_triples")):
-        phrases = emphasis.phrase_keys(keys, F.col("_singles"), length)
-        found = vocabulary.look_up(found, phrases, name)
-    entries = emphasis.emphasized_entries(words, *map(F.col, ("_singles", "_pairs", "_triples")))
+    found = phrases.find(vocabulary.look_up(found, keys, "_singles"), "_keys", "_matches")
+    taken = leftmost_longest(F.col("_matches"))
+    entries = emphasis.emphasized_entries(words, F.col("_singles"), taken)
 
     weighed = found.withColumn("_values", valence.word_values(entries)).withColumns(
         {

@@ -92,12 +92,27 @@ def score_idioms(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_fetch(scored, "id").select("id", "sentiment", "plain_sentiment", "n_idioms")
 
 
+def idiom_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often each set phrase occurs, and how often an overlapping one takes its place."""
+    inputs, words = Inputs(spark, data_dir), text.scored_words(text.post_letters())
+    return idioms.phrase_usage(inputs.texts("posts"), words, inputs.table("idioms"))
+
+
+def _raw_scores(inputs: Inputs, phrases: DataFrame | None = None) -> DataFrame:
+    tables = inputs.table("lexicon"), inputs.table("word_lists"), phrases
+    scored = scoring.score_raw_text(inputs.texts("posts"), text.full_text(), *tables)
+    return latest_fetch(scored, "id").select("id", "sentiment", "positive", "neutral", "negative")
+
+
 def score_raw_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score uncleaned posts, so that capitals, marks, emoticons, contractions and idioms count."""
+    return _raw_scores(Inputs(spark, data_dir))
+
+
+def score_raw_idioms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score uncleaned posts with the table of set phrases, which may be stressed or negated."""
     inputs = Inputs(spark, data_dir)
-    tables = inputs.table("lexicon"), inputs.table("word_lists")
-    scored = scoring.score_raw_text(inputs.texts("posts"), text.full_text(), *tables)
-    return latest_fetch(scored, "id").select("id", "sentiment", "positive", "neutral", "negative")
+    return _raw_scores(inputs, inputs.table("idioms"))
 
 
 def preprocessing_effect(spark: SparkSession, data_dir: str) -> DataFrame:

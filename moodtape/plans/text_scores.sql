@@ -1,43 +1,6 @@
 -- The sentiment of each distinct text in a result called texts, also in ten-thousandths.
-WITH words AS (
-    SELECT text, row_number() OVER (ORDER BY text) AS text_id,
-        [w FOR w IN string_split(text, ' ') IF length(w) > 1] AS list
-    FROM (SELECT DISTINCT text FROM texts)
-), tokens AS (
-    SELECT text_id, unnest(list) AS token, unnest(range(1, len(list) + 1)) AS place,
-        list_position(list, 'but') AS first_but
-    FROM words
-), roles AS (
-    SELECT *,
-        token IN (SELECT token FROM word_lists WHERE list_name = 'booster') AS boosts,
-        token IN (SELECT token FROM word_lists WHERE list_name = 'dampener') AS dampens,
-        token IN (SELECT token FROM word_lists WHERE list_name = 'negator') AS negates
-    FROM tokens LEFT JOIN lexicon USING (token)
-), effects AS (
-    SELECT *,
-        if(valence IS NULL, boosts::INT - dampens::INT, 0) * 0.293::DOUBLE AS push,
-        if(valence IS NULL AND negates, -0.74, 1)::DOUBLE AS flip
-    FROM roles
-), context AS (
-    SELECT *,
-        lag(token, 1, '') OVER w AS word1, lag(token, 2, '') OVER w AS word2,
-        lead(token, 1, '') OVER w AS next_word,
-        lag(push, 1, 0) OVER w AS push1, lag(flip, 1, 1) OVER w AS flip1,
-        lag(push, 2, 0) OVER w * 0.95 AS push2, lag(flip, 2, 1) OVER w AS flip2,
-        lag(push, 3, 0) OVER w * 0.9 AS push3, lag(flip, 3, 1) OVER w AS flip3
-    FROM effects
-    WINDOW w AS (PARTITION BY text_id ORDER BY place)
-), valued AS (
-    SELECT text_id,
-        (valence + if(valence < 0, -push1, push1)) * flip1 AS v1,
-        (v1 + if(v1 < 0, -push2, push2)) * flip2 AS v2,
-        (v2 + if(v2 < 0, -push3, push3)) * flip3 AS v3,
-        v3 * if(word1 = 'least' AND word2 NOT IN ('at', 'very'), -0.74, 1)
-            * CASE WHEN place < first_but THEN 0.5 WHEN place > first_but THEN 1.5 ELSE 1 END AS v
-    FROM context
-    WHERE valence IS NOT NULL AND NOT boosts AND NOT dampens
-        AND NOT (token = 'kind' AND next_word = 'of')
-)
+-- uses: text_words, word_values
+WITH sums AS (SELECT text_id, sum(v) AS s FROM word_values GROUP BY ALL)
 SELECT text, coalesce(round(s / sqrt(s * s + 15), 4), 0) AS sentiment,
     (sentiment * 10000)::BIGINT AS units
-FROM words LEFT JOIN (SELECT text_id, sum(v) AS s FROM valued GROUP BY ALL) USING (text_id)
+FROM text_words LEFT JOIN sums USING (text_id)

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from moodtape import schemas
 from moodtape.functions.text import scored_words
-from moodtape.operators import idioms
+from moodtape.operators import idioms, phrase_table, scoring
 from moodtape.operators.word_table import WordTable
 from moodtape.plans import shared
-from moodtape.plans.text.jobs import score_idioms
+from moodtape.plans.text.jobs import score_idioms, score_raw_idioms, score_raw_text
 from moodtape.sources.inputs import Inputs
 from moodtape.sources.literals import small_table
-from tests.support import assert_same_rows, by_sql, rows_of
+from tests.support import assert_same_rows, by_sql, rows_of, utc, write_study
 
 
 class PlainScorer:
@@ -94,10 +94,67 @@ def test_the_leftmost_and_then_the_longest_phrase_wins(spark, awkward_dir):
 
 @pytest.mark.parametrize("max_inline", [1000, 1])
 def test_overlapping_phrases_of_any_length(spark, awkward_dir, monkeypatch, max_inline):
-    monkeypatch.setattr(idioms, "WordTable", partial(WordTable, max_inline=max_inline))
+    monkeypatch.setattr(phrase_table, "WordTable", partial(WordTable, max_inline=max_inline))
     rng, words = random.Random(1), ["good", "not", "but", "zz"]
     phrases = {" ".join(rng.choices(words, k=2 + n % 12)): rng.uniform(-4, 4) for n in range(90)}
     texts = [" ".join(rng.choices([*phrases, *words * 20], k=n % 9)) for n in range(300)]
     plain = PlainScorer(awkward_dir)
     expected = [(text, *plain.row(text, phrases)) for text in texts]
     assert_same_rows(scored(spark, awkward_dir, texts, phrases), expected)
+
+
+def raw_scores(spark, texts: list, phrases: dict[str, float]):
+    lexicon = small_table(spark, [("good", 2.0), ("strong", 2.3), ("sell", -0.1)], schemas.LEXICON)
+    lists = small_table(spark, [("not", "negator"), ("very", "booster")], schemas.WORD_LISTS)
+    rows = small_table(spark, zip(texts), "text string")
+    table = small_table(spark, phrases.items(), schemas.IDIOMS)
+    found = scoring.score_raw_text(rows, F.col("text"), lexicon, lists, table)
+    return found.select("text", "sentiment")
+
+
+def test_a_phrase_in_raw_text_counts_as_one_word(spark):
+    phrases = {"strong sell": -3.0, "too good": -0.9, "too good to be true": -2.4, "sell off": -1.0}
+    phrases |= {"Not a Chance": -2.0, "can't lose": 1.0, "very": 0.5, "the bomb": -1.0}
+    sums = {
+        "Strong sell.": -3,
+        "a STRONG SELL now!": -3 - 0.733 - 0.292,
+        "isn't a strong sell": -3 * -0.74,
+        "too good, to be true": -2.4,
+        "too good to be": -0.9,
+        "strong sell off good": -1,
+        "not a chance, good": 0,
+        "can\u2019t lose, good": 3,
+        "very good": 2.5,
+        "the bomb": -1,
+        "strong sell can't lose good " * 10_000 + "good": 2,
+        "": 0,
+        None: 0,
+    }
+    expected = [(text, round(s / math.sqrt(s * s + 15), 4)) for text, s in sums.items()]
+    assert_same_rows(raw_scores(spark, [*sums], phrases), expected)
+
+
+@pytest.mark.parametrize("max_inline", [1000, 1])
+def test_raw_phrases_equal_words_that_stand_for_them(spark, monkeypatch, max_inline):
+    rng, words = random.Random(2), ["good", "not", "but", "very", "zz"]
+    phrases = {" ".join(rng.choices(words, k=2 + n % 7)): rng.uniform(-4, 4) for n in range(40)}
+    texts = [" ".join(rng.choices([*phrases, *words * 10], k=n % 9)) for n in range(300)]
+
+    def fused(rest: list[str]) -> list[str]:
+        size = max((n for n in range(len(rest) + 1) if " ".join(rest[:n]) in phrases), default=1)
+        return ["_".join(rest[:size]), *fused(rest[size:])] if rest else []
+
+    stand_ins = {text: " ".join(fused(text.split())) for text in texts}
+    as_words = {phrase.replace(" ", "_"): value for phrase, value in phrases.items()}
+    scores = dict(rows_of(raw_scores(spark, [*stand_ins.values()], as_words)))
+    monkeypatch.setattr(phrase_table, "WordTable", partial(WordTable, max_inline=max_inline))
+    expected = [(text, scores[stand_ins[text]]) for text in texts]
+    assert_same_rows(raw_scores(spark, texts, phrases), expected)
+
+
+def test_only_the_raw_job_for_idioms_reads_their_table(spark, tmp_path):
+    posts = [("p", "Strong sell", None, 0, 0, utc("2024-08-01"), "hub", utc("2024-08-01"))]
+    tables = {"lexicon": [("strong", 2.0)], "idioms": [("strong sell", -2.5)]}
+    study = write_study(tmp_path, posts=posts, **tables)
+    assert_same_rows(score_raw_idioms(spark, study), [("p", -0.5423, 0.0, 0.0, 1.0)])
+    assert_same_rows(score_raw_text(spark, study), [("p", 0.4588, 0.75, 0.25, 0.0)])
