@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from moodtape.cluster import new_scratch_folder, use_all_cores
 from moodtape.llm.batches import SLICE_BYTES
 from moodtape.llm.bpe import Tokenizer
+from moodtape.llm.corpus import with_rows, without_rows
 from moodtape.llm.decontamination import mark_contamination
 from moodtape.llm.importance import Resampling, rank_documents
 from moodtape.llm.near_duplicates import find_classes
@@ -26,6 +27,7 @@ from moodtape.llm.vector_codes import ProductQuantiser
 from moodtape.llm.warc import WebArchive
 from moodtape.operators.joins import salted_join
 from moodtape.sources import scratch
+from moodtape.sources.outputs import Outputs
 
 QUALITY_THRESHOLD = 0.7
 
@@ -174,14 +176,31 @@ def near_duplicate_classes(
 
 
 def compress_vectors(
-    spark: SparkSession, data_dir: str, n_parts: int = 4, n_entries: int = 256, rounds: int = 4
+    spark: SparkSession,
+    data_dir: str,
+    n_parts: int = 4,
+    n_entries: int = 256,
+    rounds: int = 4,
+    output_dir: str | None = None,
+    codebooks_path: str | None = None,
 ) -> DataFrame:
-    """Compress every vector to a byte per part, and tell the error per vector and per label."""
+    """Compress every vector to a byte per part, and tell the error per vector and per label.
+
+    With a folder, stores the `codes` and their `codebooks`. `codebooks_path` names such codebooks
+    to use instead of fitting, so that the codes of new vectors agree with the stored ones.
+    """
     vectors = use_all_cores(read_table(spark, data_dir, "embeddings"))
-    quantiser = ProductQuantiser.fit(vectors, n_parts, n_entries, rounds)
+    if codebooks_path:
+        quantiser = ProductQuantiser.from_table(spark.read.parquet(codebooks_path))
+    else:
+        quantiser = ProductQuantiser.fit(vectors, n_parts, n_entries, rounds)
     # Within a struct, null labels are equal to each other.
     label = F.struct("label").alias("label")
     codes = scratch.store(quantiser.encode(vectors).select("vec_id", "code", "error", label))
+    if output_dir:
+        outputs = Outputs(spark, output_dir)
+        outputs.store("codebooks", quantiser.as_table(spark))
+        outputs.store("codes", codes.select("vec_id", "code"))
     sums = codes.groupBy("label").agg(F.count("*").alias("n"), F.sum("error").alias("label_error"))
     sums = scratch.store(sums)
     components = ",".join(map(str, quantiser.codebooks.ravel().tolist()))
@@ -195,20 +214,39 @@ def compress_vectors(
 
 
 def importance_draw(
-    spark: SparkSession, data_dir: str, method: Resampling = Resampling()
+    spark: SparkSession,
+    data_dir: str,
+    method: Resampling = Resampling(),
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Weigh every document by its likeness to the benchmark, and rank those that are drawn."""
+    """Weigh every document by its likeness to the benchmark, and rank those that are drawn.
+
+    With a folder, stores these as `drawn_documents`, with all their columns.
+    """
     target = read_table(spark, data_dir, "benchmark")
     ranked = rank_documents(_documents(spark, data_dir), target, method)
+    if output_dir:
+        drawn = with_rows(read_table(spark, data_dir, "documents"), ranked.dropna(subset="rank"))
+        Outputs(spark, output_dir).store("drawn_documents", drawn)
     return ranked.select("doc_id", "n_features", "weight", "score", "rank")
 
 
 def simhash_components(
-    spark: SparkSession, data_dir: str, distance: int = DISTANCE, shingle_words: int = SHINGLE_WORDS
+    spark: SparkSession,
+    data_dir: str,
+    distance: int = DISTANCE,
+    shingle_words: int = SHINGLE_WORDS,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Give each document its SimHash, and the least id that close fingerprints connect it with."""
+    """Give each document its SimHash, and the least id that close fingerprints connect it with.
+
+    With a folder, stores the first of each component as `distinct_documents`, with all its columns.
+    """
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
     components = find_components(_documents(spark, data_dir), distance, shingle_words)
+    if output_dir:
+        docs, copies = read_table(spark, data_dir, "documents"), components.where("NOT is_first")
+        Outputs(spark, output_dir).store("distinct_documents", without_rows(docs, copies))
     return components.select("doc_id", digits, "component_id")
 
 

@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtape.cluster import totals
@@ -38,8 +38,11 @@ def _integer_parts(vectors: pa.ListArray, n_parts: int, width: int, scale: int)
     values = np.floor(vectors.flatten().to_numpy(False).astype(np.float64) * scale)
     if n_parts * width * (2 * np.abs(values).max(initial=0)) ** 2 >= 2.0**63:
         raise OverflowError("Squared distances would exceed 64 bits. Choose a smaller scale.")
+    lengths = vectors.value_lengths().to_numpy()
+    if lengths.max(initial=0) > n_parts * width:
+        raise ValueError(f"The codebooks cover {n_parts * width} components, not {lengths.max()}.")
     matrix = np.zeros((len(vectors), n_parts * width), np.int64)
-    matrix[np.arange(n_parts * width) < vectors.value_lengths().to_numpy()[:, None]] = values
+    matrix[np.arange(n_parts * width) < lengths[:, None]] = values
     return matrix.reshape(len(vectors), n_parts, width).swapaxes(0, 1)
 
 
@@ -101,6 +104,19 @@ class ProductQuantiser(NamedTuple):
             fitted = fitted._moved_to_means(rows)
         return fitted
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """One row per `part`, with its `entries` and the `scale`: all that decoding needs."""
+        rows = [(part, own.tolist(), self.scale) for part, own in enumerate(self.codebooks)]
+        return spark.createDataFrame(rows, "part int, entries array<array<long>>, scale long")
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "ProductQuantiser":
+        """The quantiser behind `as_table`, to decode stored codes or to encode further vectors."""
+        parts = table.orderBy("part").collect()
+        entries = np.array([part.entries for part in parts], np.int64)
+        codebooks = entries if entries.ndim == 3 else entries.reshape(len(parts), 0, 0)
+        return cls(codebooks, parts[0].scale)
+
     def _parts(self, vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each part of the vectors, with its codebook."""
         n_parts, _, width = self.codebooks.shape
@@ -130,7 +146,7 @@ class ProductQuantiser(NamedTuple):
     def encode(self, vectors: DataFrame) -> DataFrame:
         """The `usable` rows, with their `code`, a byte per part, and its summed squared `error`.
 
-        No vector may be longer than those that the codebooks were fitted to, after padding.
+        A vector longer than those that the codebooks were fitted to, after padding, is an error.
         """
 
         @F.arrow_udf("code binary, error long")
@@ -145,14 +161,19 @@ class ProductQuantiser(NamedTuple):
         return usable(vectors).withColumns({"code": found["code"], "error": found["error"]})
 
     def decode(self, codes: DataFrame) -> DataFrame:
-        """Add `decoded`: the entries that each `code` names, in the units of the vectors."""
+        """Add `decoded`: the entries that each `code` names, in the units of the vectors.
+
+        A null code gives null, and one without a byte for each part is an error.
+        """
         # The floor took off half a step on average.
         entries = (self.codebooks + 0.5) / self.scale
 
         @F.arrow_udf("array<double>")
         def look_up(packed: pa.Array) -> pa.Array:
             indexes, bounds = batches.to_bytes(packed)
+            if (np.diff(bounds) != len(entries)).sum() > packed.null_count:
+                raise ValueError(f"These codebooks decode only codes of {len(entries)} bytes.")
             parts = entries[np.arange(len(indexes)) % len(entries), indexes]
             return batches.lists(parts.ravel(), bounds * entries.shape[2])
 
-        return codes.withColumn("decoded", look_up("code"))
+        return codes.withColumn("decoded", F.when(F.col("code").isNotNull(), look_up("code")))

@@ -96,3 +96,13 @@ def test_the_draw_leans_towards_the_target_and_keeps_the_columns(spark):
 def test_empty_tables(spark, rows, target):
     ranked = rank_documents(corpus(spark, rows), table(spark, zip(target), "text string"))
     assert_same_rows(ranked.select(COLUMNS), by_counting(rows, target, Resampling()))
+
+
+def test_the_job_stores_the_drawn_documents(spark, tmp_path):
+    docs = corpus(spark, [(number, prose(number, 30)) for number in range(40)] + ODD_ROWS)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    table(spark, [(prose(1, 30),)], "text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    drawn = importance_draw(spark, str(tmp_path), output_dir=f"{tmp_path}/out").dropna()
+    stored = spark.read.parquet(f"{tmp_path}/out/drawn_documents")
+    assert stored.count() == 10
+    assert_same_rows(stored, docs.join(drawn, "doc_id", "left_semi"))

@@ -106,3 +106,11 @@ def test_one_row_of_each_component_stays(spark):
 
 def test_an_empty_corpus(spark):
     assert simhash.find_components(corpus(spark, [])).count() == 0
+
+
+def test_the_job_stores_the_first_document_of_each_component(spark, tmp_path):
+    docs = corpus(spark, [(number, prose(number % 3, 30)) for number in range(12)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    simhash_components(spark, str(tmp_path), output_dir=f"{tmp_path}/out")
+    stored = spark.read.parquet(f"{tmp_path}/out/distinct_documents")
+    assert_same_rows(stored, docs.where("doc_id < 3"))

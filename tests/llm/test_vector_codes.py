@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from moodtape.llm import vector_codes
@@ -88,3 +89,28 @@ def test_nothing_to_fit(spark, tmp_path, rows):
 def test_distances_beyond_64_bits_are_an_error(spark):
     with pytest.raises(OverflowError, match="smaller scale"):
         ProductQuantiser.fit(table(spark, [(1, [1e30] * 4, 0)], SCHEMA))
+
+
+def test_stored_codebooks_decode_stored_codes_and_encode_new_vectors(spark, tmp_path):
+    rows, books = random_rows(600, 8), f"{tmp_path}/out/codebooks"
+    for name, own in (("old", rows), ("new", rows[300:]), ("longer", random_rows(1, 9))):
+        table(spark, own, SCHEMA).write.parquet(f"{tmp_path}/{name}/embeddings.parquet")
+    old = compress_vectors(spark, f"{tmp_path}/old", output_dir=f"{tmp_path}/out")
+    new = compress_vectors(spark, f"{tmp_path}/new", codebooks_path=books)
+    assert_same_rows(new.drop("label_error"), old.where("vec_id >= 300").drop("label_error"))
+
+    quantiser = ProductQuantiser.from_table(spark.read.parquet(books))
+    decoded = quantiser.decode(spark.read.parquet(f"{tmp_path}/out/codes")).orderBy("vec_id")
+    vectors = np.array([row[1] for row in rows], np.float32), [r.decoded for r in decoded.collect()]
+    steps = np.subtract(*np.floor(1024 * np.array(vectors)))
+    assert (steps**2).sum() == old.agg(F.sum("error")).first()[0]
+    assert quantiser.decode(table(spark, [(None,)], "code binary")).first().decoded is None
+    with pytest.raises(PythonException, match="codes of 4 bytes"):
+        quantiser.decode(table(spark, [(b"abc",)], "code binary")).collect()
+    with pytest.raises(PythonException, match="cover 8 components, not 9"):
+        quantiser.encode(spark.read.parquet(f"{tmp_path}/longer/embeddings.parquet")).collect()
+
+
+def test_empty_codebooks_can_be_stored(spark):
+    stored = ProductQuantiser.fit(table(spark, [], SCHEMA)).as_table(spark)
+    assert ProductQuantiser.from_table(stored).codebooks.shape == (4, 0, 0)
