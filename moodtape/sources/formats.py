@@ -1,7 +1,8 @@
 """Reading a table with a declared schema from the file formats that inputs come in."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -49,10 +50,6 @@ def one_fetch() -> Column:
     return F.timestamp_seconds(F.lit(0))
 
 
-def _as_one_fetch(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("fetched_at", one_fetch())
-
-
 def _parse_cell(cell: Column, data_type: DataType) -> Column:
     if isinstance(data_type, ArrayType):
         is_json = cell.startswith("[")
@@ -64,8 +61,8 @@ def _parse_cell(cell: Column, data_type: DataType) -> Column:
     return cell.try_cast(data_type)
 
 
-def _parse_cells(cells: DataFrame, path: str, fields: StructType) -> DataFrame:
-    """Give text cells their declared types. One that doesn't fit is an error, not a null."""
+def _parse_cells(cells: DataFrame, path: str, fields: StructType, place: Column) -> DataFrame:
+    """Give text cells their declared types. One that doesn't fit is an error at its `place`."""
     check_columns(path, fields, cells.columns)
     present = [field for field in fields if field.name in cells.columns]
     values = {field.name: _parse_cell(F.col(field.name), field.dataType) for field in present}
@@ -73,31 +70,31 @@ def _parse_cells(cells: DataFrame, path: str, fields: StructType) -> DataFrame:
         F.when(value.isNull(), F.concat(F.lit(f"{name} is "), name))
         for name, value in values.items()
     ]
-    if bad := cells.select(F.coalesce(*misfits).alias("misfit")).dropna().first():
-        raise StudyError(f"{path} has a value of the wrong type: {bad.misfit}.")
-    rows = cells.withColumns(values)
-    return (rows if len(present) == len(fields) else _as_one_fetch(rows)).select(fields.names)
+    if bad := cells.select(place, F.coalesce(*misfits)).toDF("place", "misfit").dropna().first():
+        raise StudyError(f"{bad.place} at {path} has a value of the wrong type: {bad.misfit}.")
+    return cells.withColumns({"fetched_at": one_fetch()} | values).select(fields.names)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Parquet, the format for large tables."""
     rows = spark.read.schema(schema).parquet(path)
-    found = filesystem.parquet_columns(spark, path) or rows.columns
-    check_columns(path, rows.schema, found)
-    return rows if set(rows.columns) <= set(found) else _as_one_fetch(rows)
+    check_columns(path, rows.schema, filesystem.parquet_columns(spark, path) or rows.columns)
+    return rows
+
+
+def json_rows(reader: DataFrameReader | DataStreamReader, path: str, schema: str) -> DataFrame:
+    """What `read_json` gives, through a reader of tables or of streams."""
+    fields = StructType.fromDDL(schema)
+    return _with_times(reader.json(path, _times_as_text(fields), mode="FAILFAST"), fields)
 
 
 def read_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """One JSON object per line, as in forum dumps. A bad line is an error; see `sources.feed`."""
-    fields = StructType.fromDDL(schema)
-    written = spark.read.json(path, _times_as_text(fields), mode="FAILFAST")
-    undated = "fetched_at" in fields.names and written.dropna(subset="fetched_at").isEmpty()
-    rows = _with_times(written, fields)
-    return _as_one_fetch(rows) if undated else rows
+    return json_rows(spark.read, path, schema)
 
 
 def read_cells(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
-    """The header that some CSV files share, and their records as arrays of `cells`.
+    """The header that some CSV files share, and their records' `file_name`, `record_no` and `cells`.
 
     Text comes back character for character. An unclosed quote or a wrong number of cells is an
     error that names the file and the record.
@@ -114,7 +111,7 @@ def read_cells(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
         raise StudyError(f"Record {number} of {name} at {path} is malformed: {kind}.")
     if found["header"] != found["other_header"]:
         raise StudyError(f"The files in {path} have different headers.")
-    return found["header"] or [], stored.where("record_no > 0").select("cells")
+    return found["header"] or [], stored.where("record_no > 0").drop("fault")
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -128,7 +125,8 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
         for name in fields.names
         if name in header
     ]
-    return _parse_cells(records.select(cells), path, fields)
+    place = F.format_string("Record %d of %s", "record_no", "file_name").alias("_place")
+    return _parse_cells(records.select(*cells, place), path, fields, F.col("_place"))
 
 
 def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -138,7 +136,8 @@ def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """
     fields = StructType.fromDDL(schema)
     as_text = StructType([StructField(name, StringType()) for name in fields.names])
-    return _parse_cells(spark.read.csv(path, as_text, sep="\t", quote=""), path, fields)
+    place = F.concat(F.lit("A line of "), csv_splits.file_name("_metadata.file_path"))
+    return _parse_cells(spark.read.csv(path, as_text, sep="\t", quote=""), path, fields, place)
 
 
 # By file suffix, in order of preference.

@@ -3,7 +3,7 @@
 from functools import cached_property
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,10 +26,34 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.nanvl(name, F.lit(None)) for name in doubles})
 
 
-def _check_keys(rows: DataFrame, path: str, keys: tuple[str, ...]) -> None:
-    if bad := rows.select(*keys).where(" OR ".join(f"{key} IS NULL" for key in keys)).first():
-        empty = [key for key in keys if bad[key] is None]
-        raise StudyError(f"{path} has rows without a valid value in {empty}.")
+def _without_keys(file: str, keys: list[str]) -> StudyError:
+    return StudyError(f"{unquote(file)} has rows without a valid value in {keys}.")
+
+
+def _with_fetch_times(rows: DataFrame) -> DataFrame:
+    """Make one fetch of the files without any fetch time. A file with only some is an error."""
+    undated = F.avg(F.isnull("fetched_at").cast("int")).alias("share")
+    if mixed := rows.groupBy("file").agg(undated).where("share NOT IN (0, 1)").first():
+        raise _without_keys(mixed.file, ["fetched_at"])
+    return rows.withColumn("fetched_at", F.coalesce("fetched_at", one_fetch()))
+
+
+def check_keys(rows: DataFrame, name: str) -> DataFrame:
+    """Fail, naming its `file`, if a row of a table has an empty key.
+
+    Each file is judged on its own, so old dumps without fetch times may lie among newer files.
+    """
+    keys = KEY_COLUMNS[name]
+
+    def first_faulty(table: DataFrame) -> Row | None:
+        return table.select("file", *keys).where(" OR ".join(f"{k} IS NULL" for k in keys)).first()
+
+    if (bad := first_faulty(rows)) and "fetched_at" in keys:
+        rows = _with_fetch_times(rows)
+        bad = first_faulty(rows)
+    if bad:
+        raise _without_keys(bad.file, [key for key in keys if bad[key] is None])
+    return rows
 
 
 def read_stored(spark: SparkSession, path: str, schema: str, optional: str = "") -> DataFrame:
@@ -62,7 +86,7 @@ def check_landed(rows: DataFrame, name: str) -> DataFrame:
         found = filesystem.parquet_columns(rows.sparkSession, path := unquote(shares.file))
         check_columns(path, fields, found)
         if empty := [key for key in keys if key in found and shares[key]]:
-            raise StudyError(f"{path} has rows without a valid value in {empty}.")
+            raise _without_keys(shares.file, empty)
     return rows.withColumn("fetched_at", F.coalesce("fetched_at", one_fetch()))
 
 
@@ -85,13 +109,15 @@ class Inputs:
         """A table with its declared columns, and NaN read as null.
 
         An empty key is an error in text files, and in Parquet tables of fetches, where it would
-        blank a post or a bar. Parquet's statistics answer that check without a scan.
+        blank a post or a bar; see `check_keys`. Parquet's statistics answer that without a scan.
         """
         if name not in self._tables:
             path, keys = self.path(name), KEY_COLUMNS[name]
             rows = READERS[path.rsplit(".", 1)[1]](self.spark, path, INPUT_TABLES[name])
             if "fetched_at" in keys or not path.endswith(".parquet"):
-                _check_keys(rows, path, keys)
+                is_scan = path.endswith((".parquet", ".json"))
+                file = F.col("_metadata.file_path") if is_scan else F.lit(path)
+                rows = check_keys(rows.withColumn("file", file), name).drop("file")
             self._tables[name] = nan_to_null(rows)
         return self._tables[name]
 

@@ -12,7 +12,8 @@ from moodtape.errors import StudyError
 from moodtape.schemas import INPUT_TABLES
 from moodtape.sources import filesystem
 from moodtape.sources.batches import DEFAULT_BATCHES, fetch_spans
-from moodtape.sources.inputs import Inputs, check_landed, nan_to_null
+from moodtape.sources.formats import json_rows
+from moodtape.sources.inputs import Inputs, check_keys, check_landed, nan_to_null
 from moodtape.sources.outputs import Outputs
 from moodtape.stores.batch_table import BatchTable
 from moodtape.streaming.steps import Step, run_steps
@@ -20,15 +21,19 @@ from moodtape.streaming.steps import Step, run_steps
 # Takes the batch's number and then the new rows of each table.
 BatchHandler = Callable[..., None]
 
+# How landed files are checked, by their format.
+_CHECKS = {"parquet": check_landed, "json": check_keys}
+
 
 @dataclass(frozen=True)
 class StreamSource:
     """How to run a stream.
 
-    With `landing_dir`, a job reads the Parquet files that collectors drop in its subfolder for each
-    table, at most `max_files` per batch. It stops when it has caught up, or with `trigger_seconds`
-    looks for more at that interval for ever. Without `landing_dir` it backfills: the stored tables
-    are replayed in order of arrival, in `batches` parts.
+    With `landing_dir`, a job reads the files that collectors drop in its subfolder for each table,
+    at most `max_files` per batch. Their `landing_format` is 'parquet', or 'json' for one object per
+    line. It stops when it has caught up, or with `trigger_seconds` looks for more at that interval
+    for ever. Without `landing_dir` it backfills: the stored tables are replayed in order of
+    arrival, in `batches` parts.
 
     A job's table has a folder per batch. With `rewrite`, these are folded into one at the end.
     """
@@ -38,6 +43,11 @@ class StreamSource:
     trigger_seconds: int | None = None
     batches: int = DEFAULT_BATCHES
     rewrite: bool = False
+    landing_format: str = "parquet"
+
+    def __post_init__(self) -> None:
+        if self.landing_format not in _CHECKS:
+            raise StudyError(f"Files can land as {sorted(_CHECKS)}, not {self.landing_format!r}.")
 
     def result(self, table: BatchTable) -> DataFrame:
         """The current rows of a table that the stream has written."""
@@ -63,7 +73,7 @@ def run_stream(
     names it, and the stream goes on once the file has been replaced.
     """
     if source.landing_dir:
-        first = _landing_step(inputs.spark, source, tables, handle, check_landed)
+        first = _landing_step(inputs.spark, source, tables, handle, _CHECKS[source.landing_format])
         run_steps([first, *later], outputs, source.trigger_seconds)
         return
 
@@ -92,10 +102,12 @@ def _yet_to_land(
 
 
 def _open(spark: SparkSession, source: StreamSource, name: str) -> DataFrame:
-    reader = spark.readStream.schema(INPUT_TABLES[name]).option("recursiveFileLookup", True)
+    schema, folder = INPUT_TABLES[name], f"{source.landing_dir}/{name}"
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if source.max_files:
         reader = reader.option("maxFilesPerTrigger", source.max_files)
-    rows = reader.parquet(f"{source.landing_dir}/{name}")
+    is_json = source.landing_format == "json"
+    rows = json_rows(reader, folder, schema) if is_json else reader.parquet(folder)
     return nan_to_null(rows.withColumn("file", F.col("_metadata.file_path")))
 
 

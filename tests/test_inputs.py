@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from moodtape.catalog import JOBS
 from moodtape.config import Setting
@@ -35,13 +36,31 @@ def test_a_dump_needs_no_fetch_times_but_all_keys(spark, tmp_path, kind):
         Inputs(spark, f"{tmp_path}/lacking").table("posts")
 
 
+@pytest.mark.parametrize("kind", ["parquet", "json"])
+def test_undated_dumps_among_dated_files_are_the_oldest_fetch(spark, tmp_path, kind):
+    dump = spark.sql(f"SELECT {DUMP}, timestamp_seconds(100) created_utc")
+    edit = dump.withColumns({"title": F.lit("edit"), "fetched_at": F.timestamp_seconds(F.lit(200))})
+    for rows in (dump, edit, dump):
+        rows.write.save(f"{tmp_path}/posts.{kind}", kind, "append")
+    found = Inputs(spark, str(tmp_path)).table("posts")
+    expected = [("aaa good", 0), ("aaa good", 0), ("edit", 200)]
+    assert_same_rows(found.select("title", F.unix_seconds("fetched_at")), expected)
+
+    sound = set(tmp_path.glob("*/part-*"))
+    half_dated = edit.unionByName(dump, allowMissingColumns=True).coalesce(1)
+    half_dated.write.save(f"{tmp_path}/posts.{kind}", kind, "append")
+    (faulty,) = set(tmp_path.glob("*/part-*")) - sound
+    with pytest.raises(StudyError, match=f"{faulty.name} has rows without .*fetched_at"):
+        Inputs(spark, str(tmp_path)).table("posts")
+
+
 def test_csv_holds_lists_and_refuses_bad_numbers(spark, tmp_path):
     assets = 'asset,ticker,subreddits,keywords\nA,,a;b,"[""s&p, 5""]"\n'
     (tmp_path / "assets.csv").write_text(assets)
     (tmp_path / "lexicon.csv").write_text("token,valence\ngood,much\n")
     inputs = Inputs(spark, str(tmp_path))
     assert_same_rows(inputs.table("assets"), [("A", None, ["a", "b"], ["s&p, 5"])])
-    with pytest.raises(StudyError, match="valence is much"):
+    with pytest.raises(StudyError, match="Record 1 of lexicon.csv .* valence is much"):
         inputs.table("lexicon")
 
 

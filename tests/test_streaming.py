@@ -1,5 +1,6 @@
 """Streams give the same result however they are cut, ordered or interrupted."""
 
+import json
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -180,6 +181,23 @@ def test_a_landed_file_without_fetch_times_is_the_oldest_fetch(spark, tmp_path):
     assert_same_rows(result, [("A", day(1), 1, 0.4588)])
 
 
+def test_json_dumps_land_under_the_same_rules(spark, tmp_path):
+    study = write_study(tmp_path, lexicon=[("good", 2.0), ("bad", -2.5)])
+    (folder := tmp_path / "landing" / "posts").mkdir(parents=True)
+    source = StreamSource(str(folder.parent), landing_format="json")
+    arguments = spark, study, f"{tmp_path}/out", source
+    post = {"id": "p", "title": "bad", "subreddit": "hub", "created_utc": 1722556799, "more": [1]}
+    edit = post | {"title": "good", "fetched_at": "2024-08-02T12:00:00Z"}
+    (folder / "dump.json").write_text(json.dumps(post))
+    (folder / "an edit.json").write_text(json.dumps(edit | {"created_utc": "yesterday"}))
+    with pytest.raises(StudyError, match="an edit.json has rows without .*created_utc"):
+        JOBS["stream_market_sentiment"](*arguments)
+    (folder / "an edit.json").write_text(json.dumps(edit))
+    assert_same_rows(JOBS["stream_market_sentiment"](*arguments), [(day(1), 1, 0.4588)])
+    with pytest.raises(StudyError, match="not 'xml'"):
+        StreamSource(landing_format="xml")
+
+
 @pytest.mark.parametrize("name", TABLES)
 def test_a_faulty_file_is_named_and_can_be_replaced(spark, awkward_dir, tmp_path, name):
     for table in TABLES[name]:
