@@ -3,10 +3,11 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from moodtape.errors import StudyError
@@ -103,6 +104,16 @@ def totals(rows: DataFrame, **aggregates: Column) -> dict:
     return rows.agg(*[value.alias(name) for name, value in aggregates.items()]).first().asDict()
 
 
+def together(spark: SparkSession, *calls: Callable[[], object]) -> list:
+    """The results of independent calls, made at once so that their small Spark jobs overlap.
+
+    They run in the caller's job group. Errors are raised in the calls' order, once all have ended.
+    """
+    with ThreadPoolExecutor(len(calls)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
+    return [call.result() for call in started]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached for the actions in a `with` block. Lost blocks are recomputed."""

@@ -120,7 +120,7 @@ def current_matches(
 
 def mentions(
     posts: DataFrame,
-    assets: DataFrame,
+    assets: DataFrame | Router,
     columns: Sequence[str] = ("subreddit", "created_utc"),
     derive: Transform | None = None,
     wanted: Column | None = None,
@@ -131,8 +131,8 @@ def mentions(
     times alone tells which matches a later fetch has ended, even one that the filter rules out.
     Both meet in one exchange by id, ahead of which each task drops the fetches that it can.
     """
-    posts = _without_heaps(posts)
-    matched = Router(assets).match(posts if wanted is None else posts.where(wanted), "inner")
+    posts, router = _without_heaps(posts), assets if isinstance(assets, Router) else Router(assets)
+    matched = router.match(posts if wanted is None else posts.where(wanted), "inner")
     return _still_current(derive(matched) if derive else matched, posts, columns)
 
 

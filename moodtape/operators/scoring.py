@@ -10,7 +10,7 @@ from moodtape.functions.arrays import array_sum, constant
 from moodtape.functions.phrases import leftmost_longest
 from moodtape.functions.text import letters_only, scored_words
 from moodtape.operators.phrase_table import PhraseTable
-from moodtape.operators.routing import mentions
+from moodtape.operators.routing import Router, mentions
 from moodtape.operators.word_table import WordTable
 from moodtape.sources.literals import small_table
 
@@ -73,7 +73,7 @@ class Scorer:
 
 def scored_mentions(
     posts: DataFrame,
-    assets: DataFrame,
+    assets: DataFrame | Router,
     scorer: Scorer,
     columns: Sequence[str] = (),
     wanted: Column | None = None,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtape import schemas
-from moodtape.cluster import materialize, totals
+from moodtape.cluster import materialize, together, totals
 from moodtape.config import merge_order
 from moodtape.errors import StudyError
 from moodtape.functions.dates import parse_instant, utc_day, utc_midnight
@@ -41,8 +41,11 @@ def build_sentiment(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     written = daily.groupBy(*keys).agg(F.count("*").alias("n_days"))
     expected = periods.for_each_period(inputs.table("assets"), inputs.periods).select(*keys)
-    outputs.report("days_written", written, "Days written")
-    outputs.warn("without_posts", expected.join(written, keys, "left_anti"), "No posts for")
+    together(
+        spark,
+        lambda: outputs.report("days_written", written, "Days written"),
+        lambda: outputs.warn("without_posts", expected.join(written, keys, "anti"), "No posts for"),
+    )
     return daily
 
 

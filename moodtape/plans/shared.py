@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtape import schemas
+from moodtape.cluster import together
 from moodtape.config import PRICE_END, PRICE_START, Period
 from moodtape.errors import StudyError
 from moodtape.functions import text
@@ -25,9 +26,20 @@ def scorer(inputs: Inputs) -> scoring.Scorer:
     return scoring.Scorer(inputs.table("lexicon"), inputs.table("word_lists"))
 
 
+def _ready_to_score(inputs: Inputs) -> list:
+    """The posts, a router and a scorer. Their checks and measurements run side by side."""
+    return together(
+        inputs.spark,
+        lambda: inputs.texts("posts"),
+        lambda: routing.Router(inputs.table("assets")),
+        lambda: scorer(inputs),
+    )
+
+
 def post_scores(inputs: Inputs) -> DataFrame:
     """`id`, `created_utc` and `sentiment` of every current post, whatever it is about."""
-    scored = scorer(inputs).score(inputs.texts("posts"), text.post_letters())
+    posts, score = together(inputs.spark, lambda: inputs.texts("posts"), lambda: scorer(inputs))
+    scored = score.score(posts, text.post_letters())
     return latest_fetch(scored, "id").select("id", "created_utc", "sentiment")
 
 
@@ -37,12 +49,12 @@ def scored_posts_by_period(inputs: Inputs) -> DataFrame:
     Only matched posts are shuffled, with their raw text alone. They are cleaned and scored after
     they have been dealt out by asset, so the result can be stored as it lies.
     """
-    posts, assets = inputs.texts("posts"), inputs.table("assets")
+    posts, router, score = _ready_to_score(inputs)
     wanted = periods.in_any_period(inputs.periods)
-    matched = routing.mentions(posts, assets, schemas.POST_FIELDS[1:], wanted=wanted)
+    matched = routing.mentions(posts, router, schemas.POST_FIELDS[1:], wanted=wanted)
     matched = matched.hint("rebalance", "asset")
     texts = {"full_text": text.full_text(), "clean_text": text.clean_text(text.full_text())}
-    scored = scorer(inputs).score(matched.withColumns(texts), F.col("clean_text"))
+    scored = score.score(matched.withColumns(texts), F.col("clean_text"))
     return periods.posts_by_period(scored, inputs.periods).select(
         "asset", "period", *schemas.POST_FIELDS, *texts, "sentiment", sentiment.post_date()
     )
@@ -52,8 +64,7 @@ def scored_mentions(
     inputs: Inputs, columns: Sequence[str] = (), wanted: Column | None = None
 ) -> DataFrame:
     """Every current post once per matching asset, with its sentiment."""
-    posts, assets = inputs.texts("posts"), inputs.table("assets")
-    return scoring.scored_mentions(posts, assets, scorer(inputs), columns, wanted)
+    return scoring.scored_mentions(*_ready_to_score(inputs), columns, wanted)
 
 
 def sentiment_from_posts(

@@ -1,11 +1,12 @@
 """Where jobs put what must outlive an executor."""
 
 from pathlib import Path
+from threading import Barrier
 from unittest import mock
 
 import pytest
 
-from moodtape.cluster import new_scratch_folder, scratch_root
+from moodtape.cluster import new_scratch_folder, scratch_root, together
 from moodtape.errors import StudyError
 
 
@@ -34,3 +35,20 @@ def test_local_mode_makes_its_own_folder():
     root = scratch_root(spark)
     assert Path(root).is_dir()
     spark.sparkContext.setCheckpointDir.assert_called_once_with(root)
+
+
+def test_calls_made_together_overlap_in_the_callers_job_group(spark):
+    both_running, context = Barrier(2, timeout=60), spark.sparkContext
+
+    def job_group() -> str:
+        both_running.wait()
+        return context.getLocalProperty("spark.jobGroup.id")
+
+    before = context.getLocalProperty("spark.jobGroup.id")
+    context.setLocalProperty("spark.jobGroup.id", "study")
+    try:
+        assert together(spark, job_group, lambda: 1, job_group) == ["study", 1, "study"]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", before)
+    with pytest.raises(ZeroDivisionError):
+        together(spark, lambda: 1, lambda: 1 / 0, lambda: {}["absent"])
