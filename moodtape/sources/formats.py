@@ -94,7 +94,7 @@ def read_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def read_cells(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
-    """The header that some CSV files share, and their records' `file_name`, `record_no` and `cells`.
+    """The header that some CSV files share, and each record's `file_name`, `record_no`, `cells`.
 
     Text comes back character for character. An unclosed quote or a wrong number of cells is an
     error that names the file and the record.
