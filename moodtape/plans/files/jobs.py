@@ -4,6 +4,7 @@ The importers read the files in `folder`, or else those archived in the `csv_fil
 file is called PREFIX + ASSET_PERIOD.csv.
 """
 
+import re
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from moodtape.sources import csv_folder, csv_splits, dashboard, filesystem, form
 from moodtape.sources.inputs import Inputs, read_stored
 from moodtape.sources.outputs import Outputs
 
+_WRITTEN_PART = re.compile(r"part-\d+-[0-9a-f-]{36}.*\.csv.*|_SUCCESS|_temporary")
+
 
 def _warn_of_unreadable(price_files: DataFrame, outputs: Outputs) -> None:
     unreadable = csv_folder.price_file_problems(price_files).dropna(subset="problem")
@@ -180,6 +183,18 @@ def post_files_to_backtest(
     return series.join(days, [*BY_ASSET_AND_PERIOD, "date"], "left").fillna(False)
 
 
+def _check_replaceable(spark: SparkSession, output_path: str, csv_path: str) -> None:
+    """Fail unless a path is new, or a folder of written CSV parts that the input doesn't lie in."""
+    if not filesystem.exists(spark, output_path):
+        return
+    output, source = (f"{filesystem.absolute(spark, path)}/" for path in (output_path, csv_path))
+    if source.startswith(output):
+        raise StudyError(f"The output {output_path} would replace the input. Choose another path.")
+    names = filesystem.list_names(spark, output_path)
+    if foreign := [name for name in names if not _WRITTEN_PART.fullmatch(name)]:
+        raise StudyError(f"{output_path} is no earlier output, as it holds {foreign[0]}.")
+
+
 def score_clean_csv(
     spark: SparkSession, data_dir: str, csv_path: str, output_path: str
 ) -> DataFrame:
@@ -187,8 +202,10 @@ def score_clean_csv(
 
     Every record is written to the folder `output_path`, which a rerun replaces, with its other
     cells unchanged. A column that is already called `sentiment` is replaced where it stands.
-    Returns the number of records scored.
+    A path that holds the input, or anything but such output, is refused. Returns the number of
+    records scored.
     """
+    _check_replaceable(spark, output_path, csv_path)
     header, records = formats.read_cells(spark, csv_path)
     if "clean_text" not in header:
         raise StudyError(f"{csv_path} has no clean_text column, only {header}.")

@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether something that exists is a folder."""
+    system, location = locate(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches a glob pattern."""
     system, location = locate(spark, pattern)

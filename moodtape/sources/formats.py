@@ -1,6 +1,6 @@
 """Reading a table with a declared schema from the file formats that inputs come in."""
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import (
@@ -18,6 +18,7 @@ from moodtape.errors import StudyError
 from moodtape.functions import csv_text
 from moodtape.functions.dates import parse_instant
 from moodtape.sources import csv_splits, filesystem, scratch
+from moodtape.sources.file_faults import missing_columns
 
 # Standard CSV: quotes are doubled, and text keeps its white space and line breaks.
 CSV_DIALECT = {
@@ -41,7 +42,7 @@ def _with_times(rows: DataFrame, fields: StructType) -> DataFrame:
 
 def check_columns(path: str, fields: StructType, found: list[str]) -> None:
     """Fail unless all declared columns were `found`; only `fetched_at` may be absent."""
-    if missing := [name for name in fields.names if name not in (*found, "fetched_at")]:
+    if missing := missing_columns(fields.names, found):
         raise StudyError(f"{path} lacks the columns {missing}.")
 
 
@@ -82,15 +83,21 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return rows
 
 
-def json_rows(reader: DataFrameReader | DataStreamReader, path: str, schema: str) -> DataFrame:
-    """What `read_json` gives, through a reader of tables or of streams."""
+def read_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """One JSON object per line, as in forum dumps. A bad line is an error; see `sources.feed`."""
     fields = StructType.fromDDL(schema)
-    return _with_times(reader.json(path, _times_as_text(fields), mode="FAILFAST"), fields)
+    return _with_times(spark.read.json(path, _times_as_text(fields), mode="FAILFAST"), fields)
 
 
-def read_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """One JSON object per line, as in forum dumps. A bad line is an error; see `sources.feed`."""
-    return json_rows(spark.read, path, schema)
+def stream_json(reader: DataStreamReader, path: str, schema: str) -> DataFrame:
+    """Like `read_json`, for a stream. A bad line is no error here, but is marked `malformed`.
+
+    Only a query that reads a column sees that its value is mistyped.
+    """
+    fields = StructType.fromDDL(schema)
+    as_text = _times_as_text(fields).add("malformed", StringType())
+    rows = reader.json(path, as_text, mode="PERMISSIVE", columnNameOfCorruptRecord="malformed")
+    return _with_times(rows, fields).withColumn("malformed", F.isnotnull("malformed"))
 
 
 def read_cells(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:

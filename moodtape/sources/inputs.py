@@ -1,7 +1,6 @@
 """The input tables of a study, read with their declared schemas."""
 
 from functools import cached_property
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,8 @@ from moodtape.errors import StudyError
 from moodtape.schemas import INPUT_TABLES, KEY_COLUMNS
 from moodtape.sources import buckets, filesystem
 from moodtape.sources.csv_folder import read_folder
-from moodtape.sources.formats import READERS, check_columns, one_fetch, read_csv
+from moodtape.sources.file_faults import incomplete_files, without_keys
+from moodtape.sources.formats import READERS, one_fetch, read_csv
 from moodtape.sources.outputs import with_period_names
 
 # Periods are spans of the calendar that people have named, and become constants in the plans.
@@ -26,15 +26,11 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.nanvl(name, F.lit(None)) for name in doubles})
 
 
-def _without_keys(file: str, keys: list[str]) -> StudyError:
-    return StudyError(f"{unquote(file)} has rows without a valid value in {keys}.")
-
-
 def _with_fetch_times(rows: DataFrame) -> DataFrame:
     """Make one fetch of the files without any fetch time. A file with only some is an error."""
     undated = F.avg(F.isnull("fetched_at").cast("int")).alias("share")
     if mixed := rows.groupBy("file").agg(undated).where("share NOT IN (0, 1)").first():
-        raise _without_keys(mixed.file, ["fetched_at"])
+        raise without_keys(mixed.file, ["fetched_at"]).as_error()
     return rows.withColumn("fetched_at", F.coalesce("fetched_at", one_fetch()))
 
 
@@ -52,7 +48,7 @@ def check_keys(rows: DataFrame, name: str) -> DataFrame:
         rows = _with_fetch_times(rows)
         bad = first_faulty(rows)
     if bad:
-        raise _without_keys(bad.file, [key for key in keys if bad[key] is None])
+        raise without_keys(bad.file, [key for key in keys if bad[key] is None]).as_error()
     return rows
 
 
@@ -74,20 +70,11 @@ def read_stored(spark: SparkSession, path: str, schema: str, optional: str = "")
     return nan_to_null(with_period_names(buckets.read(spark, path, fields)))
 
 
-def check_landed(rows: DataFrame, name: str) -> DataFrame:
-    """Hold the rows of landed Parquet files, each with its `file`, to the rules for a whole table.
-
-    Spark reads a column that a file lacks as nulls, so only files with such columns are looked at.
-    """
-    fields, keys = rows.drop("file").schema, KEY_COLUMNS[name]
-    nulls = [F.avg(F.isnull(column).cast("int")).alias(column) for column in fields.names]
-    suspect = (F.greatest(*keys) > 0) | (F.greatest(*fields.names) == 1)
-    for shares in rows.groupBy("file").agg(*nulls).where(suspect).toLocalIterator():
-        found = filesystem.parquet_columns(rows.sparkSession, path := unquote(shares.file))
-        check_columns(path, fields, found)
-        if empty := [key for key in keys if key in found and shares[key]]:
-            raise _without_keys(shares.file, empty)
-    return rows.withColumn("fetched_at", F.coalesce("fetched_at", one_fetch()))
+def _check_every_file(rows: DataFrame, path: str, name: str) -> None:
+    """Fail, naming it, if a file in a Parquet folder lacks a column other than a key."""
+    spark, values = rows.sparkSession, [f for f in rows.schema if f.name not in KEY_COLUMNS[name]]
+    if values and (fault := next(incomplete_files(spark, path, values), None)):
+        raise fault.as_error()
 
 
 class Inputs:
@@ -108,13 +95,17 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         """A table with its declared columns, and NaN read as null.
 
-        An empty key is an error in text files, and in Parquet tables of fetches, where it would
-        blank a post or a bar; see `check_keys`. Parquet's statistics answer that without a scan.
+        An empty key is an error in text files, in folders of Parquet files, and in any table of
+        fetches, where it would blank a post or a bar; see `check_keys`. So is a column that any
+        Parquet file lacks. Parquet's statistics answer both, usually without a scan.
         """
         if name not in self._tables:
             path, keys = self.path(name), KEY_COLUMNS[name]
             rows = READERS[path.rsplit(".", 1)[1]](self.spark, path, INPUT_TABLES[name])
-            if "fetched_at" in keys or not path.endswith(".parquet"):
+            is_parquet = path.endswith(".parquet")
+            if in_parts := is_parquet and filesystem.is_folder(self.spark, path):
+                _check_every_file(rows, path, name)
+            if "fetched_at" in keys or in_parts or not is_parquet:
                 is_scan = path.endswith((".parquet", ".json"))
                 file = F.col("_metadata.file_path") if is_scan else F.lit(path)
                 rows = check_keys(rows.withColumn("file", file), name).drop("file")

@@ -1,6 +1,7 @@
 """Where a streaming job gets its rows, and the loop that feeds them to it."""
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import zip_longest
@@ -9,20 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtape.errors import StudyError
-from moodtape.schemas import INPUT_TABLES
+from moodtape.schemas import INPUT_TABLES, KEY_COLUMNS
 from moodtape.sources import filesystem
 from moodtape.sources.batches import DEFAULT_BATCHES, fetch_spans
-from moodtape.sources.formats import json_rows
-from moodtape.sources.inputs import Inputs, check_keys, check_landed, nan_to_null
+from moodtape.sources.file_faults import FileFault, landed_faults
+from moodtape.sources.formats import one_fetch, stream_json
+from moodtape.sources.inputs import Inputs, nan_to_null
+from moodtape.sources.literals import small_table
 from moodtape.sources.outputs import Outputs
 from moodtape.stores.batch_table import BatchTable
 from moodtape.streaming.steps import Step, run_steps
 
+log = logging.getLogger(__name__)
+
 # Takes the batch's number and then the new rows of each table.
 BatchHandler = Callable[..., None]
+# Takes a batch's faulty files and its number.
+FaultHandler = Callable[[list[FileFault], int], None]
 
-# How landed files are checked, by their format.
-_CHECKS = {"parquet": check_landed, "json": check_keys}
+_FORMATS = ["json", "parquet"]
+_FAULTY_FILES = "file string, problem string, batch bigint"
 
 
 @dataclass(frozen=True)
@@ -35,6 +42,12 @@ class StreamSource:
     for ever. Without `landing_dir` it backfills: the stored tables are replayed in order of
     arrival, in `batches` parts.
 
+    A landed file that lacks a column or a key, or has a malformed line, stops the stream with an
+    error that names it, and the stream goes on once the file has been replaced. With
+    `skip_faulty_files` it is left out whole instead, and listed in the table and the report
+    `faulty_files`; its mended version must then land under a new name. A Parquet file that can't
+    be opened at all stops the stream either way.
+
     A job's table has a folder per batch. With `rewrite`, these are folded into one at the end.
     """
 
@@ -44,10 +57,11 @@ class StreamSource:
     batches: int = DEFAULT_BATCHES
     rewrite: bool = False
     landing_format: str = "parquet"
+    skip_faulty_files: bool = False
 
     def __post_init__(self) -> None:
-        if self.landing_format not in _CHECKS:
-            raise StudyError(f"Files can land as {sorted(_CHECKS)}, not {self.landing_format!r}.")
+        if self.landing_format not in _FORMATS:
+            raise StudyError(f"Files can land as {_FORMATS}, not {self.landing_format!r}.")
 
     def result(self, table: BatchTable) -> DataFrame:
         """The current rows of a table that the stream has written."""
@@ -59,6 +73,29 @@ class StreamSource:
 BACKFILL = StreamSource()
 
 
+def _stop(faults: list[FileFault], _: int) -> None:
+    raise faults[0].as_error()
+
+
+class _FaultyFiles:
+    """The files that a stream has left out, over all its runs."""
+
+    def __init__(self, outputs: Outputs) -> None:
+        self._outputs, path = outputs, outputs.path("faulty_files")
+        self._table = BatchTable(outputs.spark, path, _FAULTY_FILES, lambda rows: rows)
+
+    def set_aside(self, faults: list[FileFault], batch: int) -> None:
+        """List a batch's faulty files. This precedes the batch's work, so no stop can hide one."""
+        rows = [(fault.path, fault.problem, batch) for fault in faults]
+        self._table.write(small_table(self._outputs.spark, rows, _FAULTY_FILES), batch)
+        log.warning("Left out %d faulty files. The first: %s", len(faults), faults[0].as_error())
+
+    def report(self) -> None:
+        """Warn of all of them, if there are any."""
+        if self._table.last_batch() >= 0:
+            self._outputs.warn("faulty_files", self._table.read(), "Files that were left out")
+
+
 def run_stream(
     source: StreamSource,
     inputs: Inputs,
@@ -69,12 +106,14 @@ def run_stream(
 ) -> None:
     """Feed `tables` to `handle` and run the `later` steps, going on from any earlier checkpoints.
 
-    Landed files are checked like stored tables. One that fails stops the stream with an error that
-    names it, and the stream goes on once the file has been replaced.
+    Landed files are checked batch by batch. A backfill checks its tables once, before it starts.
     """
     if source.landing_dir:
-        first = _landing_step(inputs.spark, source, tables, handle, _CHECKS[source.landing_format])
+        faulty = _FaultyFiles(outputs)
+        on_faults = faulty.set_aside if source.skip_faulty_files else _stop
+        first = _landing_step(inputs.spark, source, tables, handle, on_faults)
         run_steps([first, *later], outputs, source.trigger_seconds)
+        faulty.report()
         return
 
     replay = StreamSource(landing_dir=outputs.path("replay"))
@@ -82,7 +121,7 @@ def run_stream(
     for landing in list(zip_longest(*parts)) or [()]:
         for rows, folder in filter(None, landing):
             rows.write.parquet(folder, mode="overwrite")
-        first = _landing_step(inputs.spark, replay, tables, handle, lambda rows, _: rows)
+        first = _landing_step(inputs.spark, replay, tables, handle)
         run_steps([first, *later], outputs)
 
 
@@ -106,8 +145,10 @@ def _open(spark: SparkSession, source: StreamSource, name: str) -> DataFrame:
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if source.max_files:
         reader = reader.option("maxFilesPerTrigger", source.max_files)
-    is_json = source.landing_format == "json"
-    rows = json_rows(reader, folder, schema) if is_json else reader.parquet(folder)
+    if source.landing_format == "json":
+        rows = stream_json(reader, folder, schema)
+    else:
+        rows = reader.parquet(folder).withColumn("malformed", F.lit(False))
     return nan_to_null(rows.withColumn("file", F.col("_metadata.file_path")))
 
 
@@ -116,18 +157,27 @@ def _landing_step(
     source: StreamSource,
     tables: Sequence[str],
     handle: BatchHandler,
-    check: Callable[[DataFrame, str], DataFrame],
+    on_faults: FaultHandler | None = None,
 ) -> Step:
-    """The tables' streams as one query, so that they share a checkpoint and a single writer."""
+    """The tables' streams as one query, so that they share a checkpoint and a single writer.
+
+    With `on_faults` the files are checked, and the faulty ones go to it instead of to `handle`.
+    """
     streams = {name: _open(spark, source, name) for name in tables}
     tagged = [stream.withColumn("table", F.lit(name)) for name, stream in streams.items()]
     merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
 
-    def dispatch(batch: DataFrame, batch_id: int) -> None:
-        def rows_of(name: str) -> DataFrame:
-            rows = batch.where(F.col("table") == name).select(*streams[name].columns)
-            return check(rows, name).drop("file")
+    def faults_in(parts: list[DataFrame]) -> Iterator[FileFault]:
+        for name, rows in zip(tables, parts):
+            yield from landed_faults(rows, KEY_COLUMNS[name], source.landing_format == "parquet")
 
-        handle(batch_id, *map(rows_of, tables))
+    def dispatch(batch: DataFrame, batch_id: int) -> None:
+        parts = [batch.where(F.col("table") == t).select(*streams[t].columns) for t in tables]
+        if on_faults and (faults := sorted(faults_in(parts))):
+            on_faults(faults, batch_id)
+            is_sound = ~F.col("file").isin([fault.uri for fault in faults])
+            parts = [rows.where(is_sound) for rows in parts]
+        dated = {"fetched_at": F.coalesce("fetched_at", one_fetch())}
+        handle(batch_id, *[rows.withColumns(dated).drop("file", "malformed") for rows in parts])
 
     return Step("landing", merged, dispatch)
