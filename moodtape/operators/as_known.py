@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodtape.functions.text import full_text
 from moodtape.functions.valence import score_units
 from moodtape.operators.routing import Router
 from moodtape.operators.scoring import Scorer
 from moodtape.operators.sentiment import post_date, with_mean
 
 _TOTALS = ("n_posts", "units")
+_DAY_MICROS = 24 * 3600 * 1_000_000
 
 
 def known_states(posts: DataFrame, assets: DataFrame, scorer: Scorer) -> DataFrame:
@@ -45,3 +47,43 @@ def as_of(states: DataFrame, instant: Column) -> DataFrame:
     """The daily sentiment that `known_states` shows at an instant."""
     holds = (F.col("known_from") <= instant) & ~(F.col("known_to") <= instant).eqNullSafe(True)
     return states.where(holds).drop("known_from", "known_to")
+
+
+def _changes_by_wait(posts: DataFrame) -> DataFrame:
+    """Per day of waiting: its `fetches`, the posts first `seen`, and those made `right`."""
+    age = F.unix_micros("fetched_at") - F.unix_micros("created_utc")
+    wait = F.greatest(F.ceil(age / _DAY_MICROS), F.lit(1)).cast("int").alias("settle_days")
+    content = F.xxhash64(full_text(), "subreddit")
+    per_wait = posts.where(age >= 0).groupBy("id", "created_utc", wait)
+    states = per_wait.agg(F.count("*").alias("n"), F.max_by(content, "fetched_at").alias("content"))
+    post = Window.partitionBy("id", "created_utc").orderBy("settle_days")
+    whole_post = post.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    final, before = F.last("content").over(whole_post), F.lag("content").over(post)
+    gained = (F.col("content") == final).cast("int") - before.eqNullSafe(final).cast("int")
+    steps = states.select("settle_days", "n", before.isNull().cast("int"), gained)
+    names = ["fetches", "seen", "right"]
+    per_day = steps.toDF("settle_days", *names).groupBy("settle_days")
+    return per_day.agg(*[F.sum(name).alias(name) for name in names])
+
+
+def losses_by_wait(posts: DataFrame) -> DataFrame:
+    """What is lost if each post counts as last fetched within `settle_days` of being made.
+
+    One row for each number of days at which some fetch begins to count. `n_late_fetches` rows come
+    later still. For `n_missing` posts these are all their fetches, and `n_outdated` posts count
+    with another text or subreddit than their last; `share_right` is the share of all the others.
+    A post is known by its id and posting time, and a fetch from before that time never counts.
+
+    Only a hash of each text is shuffled. The running sums are over days, which the calendar bounds.
+    """
+    so_far = Window.orderBy("settle_days")
+    ever = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    fetches, seen, right = (F.sum(name).over(so_far) for name in ("fetches", "seen", "right"))
+    n_posts = F.sum("seen").over(ever)
+    return _changes_by_wait(posts).select(
+        "settle_days",
+        (F.sum("fetches").over(ever) - fetches).alias("n_late_fetches"),
+        (n_posts - seen).alias("n_missing"),
+        (seen - right).alias("n_outdated"),
+        (right / n_posts).alias("share_right"),
+    )

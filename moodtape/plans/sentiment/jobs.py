@@ -178,3 +178,11 @@ def sentiment_history(
     if spark.range(1).where(instant.isNotNull()).isEmpty():
         raise StudyError(f"{known_at!r} is not a time like '2025-01-31 16:00:00'.")
     return as_known.as_of(history, instant)
+
+
+def settling_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many posts and edits are lost if days are closed after each length of waiting.
+
+    This helps to choose the `settle_days` of `stream_settled_sentiment`, and so its size of state.
+    """
+    return as_known.losses_by_wait(Inputs(spark, data_dir).table("posts"))
