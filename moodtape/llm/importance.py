@@ -12,10 +12,11 @@ scoring. Only one count per bucket reaches the driver, and no text is shuffled.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodtape.llm import batches
@@ -46,6 +47,24 @@ class Resampling:
             raise ValueError("Draw 0 to 100 percent, by 1 to 2^24 buckets of at least one word.")
 
 
+class Gains(NamedTuple):
+    """The gain `per_bucket`, in thousandths, of features of up to `ngram_words` words."""
+
+    per_bucket: np.ndarray
+    ngram_words: int
+
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """For storing: one row per `bucket`, with its `gain` and `ngram_words`."""
+        rows = pa.table({"bucket": np.arange(len(self.per_bucket)), "gain": self.per_bucket})
+        return spark.createDataFrame(rows).withColumn("ngram_words", F.lit(self.ngram_words))
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "Gains":
+        """The inverse of `as_table`."""
+        rows = table.toArrow().sort_by("bucket")
+        return cls(rows["gain"].to_numpy(), rows["ngram_words"][0].as_py())
+
+
 def _packing(n_buckets: int) -> np.dtype:
     return np.min_scalar_type(n_buckets - 1).newbyteorder("<")
 
@@ -133,6 +152,37 @@ def _ranked(scored: DataFrame, method: Resampling) -> DataFrame:
     return placed.unionByName(others, allowMissingColumns=True)
 
 
+def _drawn(scanned: DataFrame, gains: Gains, method: Resampling) -> DataFrame:
+    score = F.col("weight") + _gumbel_noise(method.seed)
+    scored = _weighed(scanned, gains.per_bucket).withColumn("score", score)
+    return _ranked(scratch.store(scored), method)
+
+
+def _scanned(docs: DataFrame, method: Resampling) -> DataFrame:
+    return docs.select("doc_id", text_digest().alias("digest"), _features(method))
+
+
+def fit_and_rank(docs: DataFrame, target: DataFrame, method: Resampling) -> tuple[Gains, DataFrame]:
+    """The gains of `target` over all `docs`, and the rows of `rank_documents`, from one scan."""
+    in_target = _bucket_counts(target.select(_features(method)), method.n_buckets)
+    with scratch.temporary_tables(docs.sparkSession) as store:
+        scanned = store(_scanned(docs, method))
+        in_corpus = _bucket_counts(scanned, method.n_buckets)
+        gains = Gains(_gains(in_target, in_corpus), method.ngram_words)
+        return gains, _drawn(scanned, gains, method)
+
+
+def rank_by_gains(docs: DataFrame, gains: Gains, method: Resampling = Resampling()) -> DataFrame:
+    """Like `rank_documents`, with gains fitted before, so that scores compare between corpora.
+
+    This takes one pass and stores no features. The share drawn is that of these documents.
+    """
+    n_buckets, n_words = len(gains.per_bucket), gains.ngram_words
+    if (n_buckets, n_words) != (method.n_buckets, method.ngram_words):
+        raise ValueError(f"The gains are for {n_buckets} buckets of up to {n_words} words.")
+    return _drawn(_scanned(docs, method), gains, method)
+
+
 def rank_documents(
     docs: DataFrame, target: DataFrame, method: Resampling = Resampling()
 ) -> DataFrame:
@@ -146,12 +196,7 @@ def rank_documents(
     A repeated row counts and is ranked each time. With an empty target, rare n-grams weigh most; an
     empty corpus gives no rows. A text is handled whole, in up to 100 times its size of memory.
     """
-    in_target = _bucket_counts(target.select(_features(method)), method.n_buckets)
-    with scratch.temporary_tables(docs.sparkSession) as store:
-        scanned = store(docs.select("doc_id", text_digest().alias("digest"), _features(method)))
-        weighed = _weighed(scanned, _gains(in_target, _bucket_counts(scanned, method.n_buckets)))
-        score = F.col("weight") + _gumbel_noise(method.seed)
-        return _ranked(scratch.store(weighed.withColumn("score", score)), method)
+    return fit_and_rank(docs, target, method)[1]
 
 
 def resample(docs: DataFrame, target: DataFrame, method: Resampling = Resampling()) -> DataFrame:

@@ -13,7 +13,7 @@ from moodtape.llm.batches import SLICE_BYTES
 from moodtape.llm.bpe import Tokenizer
 from moodtape.llm.corpus import with_rows, without_rows
 from moodtape.llm.decontamination import mark_contamination
-from moodtape.llm.importance import Resampling, rank_documents
+from moodtape.llm.importance import Gains, Resampling, fit_and_rank, rank_by_gains
 from moodtape.llm.near_duplicates import find_classes
 from moodtape.llm.order_minhash import OrderMinHash
 from moodtape.llm.quality import MAX_EXAMPLES, QualityModel
@@ -218,16 +218,25 @@ def importance_draw(
     data_dir: str,
     method: Resampling = Resampling(),
     output_dir: str | None = None,
+    gains_path: str | None = None,
 ) -> DataFrame:
     """Weigh every document by its likeness to the benchmark, and rank those that are drawn.
 
-    With a folder, stores these as `drawn_documents`, with all their columns.
+    With a folder, stores these as `drawn_documents`, with all their columns, and the `gains`.
+    `gains_path` names such gains to use instead of fitting, so that the scores of new documents
+    compare with the earlier ones.
     """
-    target = read_table(spark, data_dir, "benchmark")
-    ranked = rank_documents(_documents(spark, data_dir), target, method)
+    docs = _documents(spark, data_dir)
+    if gains_path:
+        gains = Gains.from_table(spark.read.parquet(gains_path))
+        ranked = rank_by_gains(docs, gains, method)
+    else:
+        gains, ranked = fit_and_rank(docs, read_table(spark, data_dir, "benchmark"), method)
     if output_dir:
         drawn = with_rows(read_table(spark, data_dir, "documents"), ranked.dropna(subset="rank"))
-        Outputs(spark, output_dir).store("drawn_documents", drawn)
+        outputs = Outputs(spark, output_dir)
+        outputs.store("drawn_documents", drawn)
+        outputs.store("gains", gains.as_table(spark))
     return ranked.select("doc_id", "n_features", "weight", "score", "rank")
 
 
@@ -237,16 +246,21 @@ def simhash_components(
     distance: int = DISTANCE,
     shingle_words: int = SHINGLE_WORDS,
     output_dir: str | None = None,
+    fingerprints_path: str | None = None,
 ) -> DataFrame:
     """Give each document its SimHash, and the least id that close fingerprints connect it with.
 
-    With a folder, stores the first of each component as `distinct_documents`, with all its columns.
+    With a folder, stores the first of each component as `distinct_documents`, with all its columns,
+    and the `fingerprints`. `fingerprints_path` names those of earlier documents, which then take
+    part without their texts: a new document stays only if it is connected with none of them.
     """
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
-    components = find_components(_documents(spark, data_dir), distance, shingle_words)
+    earlier = spark.read.parquet(fingerprints_path) if fingerprints_path else None
+    components = find_components(_documents(spark, data_dir), distance, shingle_words, earlier)
     if output_dir:
-        docs, copies = read_table(spark, data_dir, "documents"), components.where("NOT is_first")
-        Outputs(spark, output_dir).store("distinct_documents", without_rows(docs, copies))
+        outputs, docs = Outputs(spark, output_dir), read_table(spark, data_dir, "documents")
+        outputs.store("distinct_documents", without_rows(docs, components.where("NOT is_first")))
+        components = outputs.store("fingerprints", components)
     return components.select("doc_id", digits, "component_id")
 
 

@@ -175,29 +175,47 @@ def _components(rows: DataFrame, distance: int) -> DataFrame:
     return salted_join(rows, headed, "fingerprint", sizes=headed.drop("head"), salt_by="order")
 
 
+def _ordered(rows: DataFrame, is_new: bool) -> DataFrame:
+    """Each `fingerprint` with its row's place in the `order` in which a component's first comes."""
+    first = F.lit(is_new).alias("is_new"), F.isnull("doc_id").alias("no_id")
+    return rows.select("fingerprint", F.struct(*first, "doc_id", "digest").alias("order"))
+
+
 def find_components(
-    docs: DataFrame, distance: int = DISTANCE, shingle_words: int = SHINGLE_WORDS
+    docs: DataFrame,
+    distance: int = DISTANCE,
+    shingle_words: int = SHINGLE_WORDS,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Group documents connected by chains of fingerprints that differ in at most `distance` bits.
 
     Returns one row per input row: `doc_id`; its `fingerprint`; `component_id`, the least id that it
-    reaches; `is_first`, true for the member with that id; and the text's `digest`.
+    reaches; `is_first`, true for the member with that id; the text's `digest`; and `shingle_words`.
+
+    A corpus can grow without its old texts being read again: the rows of an `earlier` result take
+    part, and are returned too. They precede all new rows, so a new document never displaces one
+    that was kept, and a component keeps its id unless a new document joins it to another old one.
 
     Null, empty and blank texts have the fingerprint zero, which links like any other. Null ids come
-    last, so `component_id` is null only if no member has an id. Where the least id is repeated, the
-    least digest is first; copies of that very row are first too. An empty corpus gives no rows. A
-    text is handled whole, in up to 50 times its size of memory.
+    last, so `component_id` is null only if no member, or no earlier one, has an id. Where the least
+    id is repeated, the least digest is first; copies of that very row are first too. An empty
+    corpus gives no rows. A text is handled whole, in up to 50 times its size of memory.
     """
     if shingle_words < 1:
         raise ValueError("A shingle has at least one word.")
-    order = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", text_digest().alias("digest"))
-    rows = docs.select(fingerprint("text", shingle_words), order).toDF("fingerprint", "order")
+    hashed = docs.select("doc_id", fingerprint("text", shingle_words), text_digest())
+    rows = _ordered(hashed.toDF("doc_id", "fingerprint", "digest"), is_new=True)
+    if earlier is not None:
+        if other := earlier.where(F.col("shingle_words") != shingle_words).first():
+            raise ValueError(f"The earlier shingles had {other.shingle_words} words.")
+        rows = rows.union(_ordered(earlier, is_new=False))
     return _components(scratch.store(rows), distance).select(
         "order.doc_id",
         "fingerprint",
         F.col("head.doc_id").alias("component_id"),
         (F.col("order") == F.col("head")).alias("is_first"),
         "order.digest",
+        F.lit(shingle_words).alias("shingle_words"),
     )
 
 

@@ -106,3 +106,19 @@ def test_the_job_stores_the_drawn_documents(spark, tmp_path):
     stored = spark.read.parquet(f"{tmp_path}/out/drawn_documents")
     assert stored.count() == 10
     assert_same_rows(stored, docs.join(drawn, "doc_id", "left_semi"))
+
+
+def test_stored_gains_give_later_documents_the_same_scores(spark, tmp_path):
+    rows = [(number, prose(number, 30, 200)) for number in range(40)] + ODD_ROWS
+    target, later, gains = [prose(1, 90, 50)], f"{tmp_path}/later", f"{tmp_path}/out/gains"
+    corpus(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    corpus(spark, rows[20:]).write.parquet(f"{later}/documents.parquet")
+    table(spark, zip(target), "text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    importance_draw(spark, str(tmp_path), output_dir=f"{tmp_path}/out")
+
+    scored = [row[:4] for row in by_counting(rows, target, Resampling())[20:]]
+    best = sorted(scored[:20], key=lambda row: (-row[3], row[0]))[:5]
+    expected = [(*row, best.index(row) + 1 if row in best else None) for row in scored]
+    assert_same_rows(importance_draw(spark, later, gains_path=gains), expected)
+    with pytest.raises(ValueError, match="10000 buckets of up to 2 words"):
+        importance_draw(spark, later, Resampling(ngram_words=3), gains_path=gains)

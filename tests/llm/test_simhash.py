@@ -114,3 +114,26 @@ def test_the_job_stores_the_first_document_of_each_component(spark, tmp_path):
     simhash_components(spark, str(tmp_path), output_dir=f"{tmp_path}/out")
     stored = spark.read.parquet(f"{tmp_path}/out/distinct_documents")
     assert_same_rows(stored, docs.where("doc_id < 3"))
+
+
+def test_new_documents_never_displace_earlier_ones(spark, tmp_path):
+    old = [(10, prose(1, 900)), (11, prose(2, 30)), (12, None)]
+    new = [(1, prose(1, 900) + " more"), (2, prose(3, 30)), (3, prose(3, 30)), (4, ""), old[1]]
+    for name, rows in (("old", old), ("new", new)):
+        corpus(spark, rows).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+    simhash_components(spark, f"{tmp_path}/old", output_dir=f"{tmp_path}/one")
+    paths = {"output_dir": f"{tmp_path}/two", "fingerprints_path": f"{tmp_path}/one/fingerprints"}
+    found = simhash_components(spark, f"{tmp_path}/new", **paths).drop("fingerprint")
+    assert_same_rows(found, zip([10, 11, 12, 1, 2, 3, 4, 11], [10, 11, 12, 10, 2, 2, 12, 11]))
+    kept = spark.read.parquet(f"{tmp_path}/two/distinct_documents")
+    assert_same_rows(kept, corpus(spark, [new[1]]))
+    with pytest.raises(ValueError, match="had 4 words"):
+        simhash_components(spark, f"{tmp_path}/new", shingle_words=5, **paths)
+
+
+def test_a_new_document_joins_two_earlier_components(spark):
+    middle = int(np.uint64(plain_fingerprint("a b c d")).view(np.int64))
+    ends = [(7, middle ^ 0x0F, b"", 4), (8, middle ^ 0xF0, b"", 4), (9, middle ^ 0x1F00, b"", 4)]
+    earlier = table(spark, ends, "doc_id long, fingerprint long, digest binary, shingle_words int")
+    found = simhash.find_components(corpus(spark, [(1, "a b c d")]), earlier=earlier)
+    assert_same_rows(found.select("doc_id", "component_id"), [(1, 7), (7, 7), (8, 7), (9, 9)])
