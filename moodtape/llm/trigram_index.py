@@ -7,13 +7,12 @@ of bounded size, so no posting list grows with the corpus, however common its tr
 Trigrams are of printable ASCII, in lower case. Everything that touches the corpus is Spark SQL.
 """
 
+import logging
 import math
 import re
 from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
 from itertools import groupby
-from re import _constants as nodes
-from re import _parser
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +20,8 @@ from pyspark.sql import functions as F
 
 from moodtape.cluster import task_count
 
+log = logging.getLogger(__name__)
+
 SEGMENT_DOCS = 4096
 # A part of a pattern that can match more strings than this is no longer spelled out.
 _MAX_STRINGS = 32
@@ -69,27 +70,27 @@ def _required(known: set[str] | Query) -> Query:
 def _characters(members: list[tuple]) -> set[str] | Query:
     codes = []
     for kind, value in members:
-        if kind not in (nodes.LITERAL, nodes.RANGE):
+        if str(kind) not in ("LITERAL", "RANGE"):
             return ANYTHING
-        codes += [value] if kind is nodes.LITERAL else range(value[0], value[1] + 1)
+        codes += [value] if str(kind) == "LITERAL" else range(value[0], value[1] + 1)
     if len(codes) > _MAX_CLASS or not all(32 <= code < 127 for code in codes):
         return ANYTHING
     return {chr(code).lower() for code in codes}
 
 
-def _analyse_item(kind: object, value: object) -> set[str] | Query:
-    if kind is nodes.LITERAL or kind is nodes.IN:
-        return _characters(value if kind is nodes.IN else [(kind, value)])
-    if kind in (nodes.AT, nodes.ASSERT, nodes.ASSERT_NOT):
+def _analyse_item(kind: str, value: object) -> set[str] | Query:
+    if kind in ("LITERAL", "IN"):
+        return _characters(value if kind == "IN" else [(kind, value)])
+    if kind in ("AT", "ASSERT", "ASSERT_NOT"):
         return {""}
-    if kind is nodes.SUBPATTERN:
+    if kind == "SUBPATTERN":
         return _analyse(value[-1])
-    if kind is nodes.BRANCH:
+    if kind == "BRANCH":
         branches = [_analyse(branch) for branch in value[1]]
         if all(isinstance(branch, set) for branch in branches):
             return set().union(*branches)
         return _any(map(_required, branches))
-    if kind in (nodes.MAX_REPEAT, nodes.MIN_REPEAT, nodes.POSSESSIVE_REPEAT):
+    if kind in ("MAX_REPEAT", "MIN_REPEAT", "POSSESSIVE_REPEAT"):
         least, most, inner = value[0], value[1], _analyse(value[2])
         if least == 0:
             return inner | {""} if most == 1 and isinstance(inner, set) else ANYTHING
@@ -100,7 +101,7 @@ def _analyse_item(kind: object, value: object) -> set[str] | Query:
 def _analyse(sequence: Iterable[tuple]) -> set[str] | Query:
     """All strings that a parsed pattern matches if they are few, or else what they must hold."""
     strings, settled = {""}, []
-    for known in (_analyse_item(*item) for item in sequence):
+    for known in (_analyse_item(str(kind), value) for kind, value in sequence):
         if isinstance(known, Query):
             strings, settled = {""}, [*settled, strings, known]
         elif len(strings) * len(known) > _MAX_STRINGS:
@@ -114,11 +115,15 @@ def trigram_query(pattern: str) -> Query:
     """A query that every text with a match satisfies.
 
     It is `ANYTHING` if the pattern has no mandatory trigram, or uses syntax that only Java has.
+    The same goes for every pattern under a Python that doesn't expose the parser of `re`.
     """
+    if (parser := getattr(re, "_parser", None)) is None:
+        log.warning("This Python can't analyse patterns, so %r scans every document", pattern)
+        return ANYTHING
     if _JAVA_ONLY.search(pattern):
         return ANYTHING
     try:
-        return _required(_analyse(_parser.parse(pattern)))
+        return _required(_analyse(parser.parse(pattern)))
     except re.error:
         return ANYTHING
 

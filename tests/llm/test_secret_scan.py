@@ -96,3 +96,9 @@ def test_redaction(spark):
 
 def test_an_empty_corpus(spark):
     assert redact_secrets(corpus(spark, [])).count() == 0
+
+
+def test_without_a_pattern_parser_every_rule_scans_everything(monkeypatch, caplog):
+    monkeypatch.setattr("moodtape.llm.trigram_index.re", object())
+    assert {trigram_query(rule.pattern) for rule in DEFAULT_RULES} == {ANYTHING}
+    assert "scans every document" in caplog.text
