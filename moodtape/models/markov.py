@@ -18,31 +18,47 @@ def normalised(weights: np.ndarray) -> np.ndarray:
 
 
 def _steps(lengths: np.ndarray) -> list[np.ndarray]:
-    """The places of all first tokens, of all second ones, and so on."""
-    starts = np.cumsum(lengths) - lengths
-    offsets = np.arange(lengths.sum()) - np.repeat(starts, lengths)
-    return np.split(np.argsort(offsets, kind="stable"), np.cumsum(np.bincount(offsets))[:-1])
+    """The places of all first tokens, of all second ones, and so on.
+
+    Longer sequences come first, so those that go on are the leading ones of the step before.
+    """
+    starts = (np.cumsum(lengths) - lengths)[np.argsort(-lengths, kind="stable")]
+    going_on = len(lengths) - np.cumsum(np.bincount(lengths, minlength=2))[:-1]
+    return [starts[:count] + offset for offset, count in enumerate(going_on)]
 
 
 def expected_counts(
     transitions: np.ndarray, scores: np.ndarray, lengths: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """By the forward-backward algorithm: each token's states, and all transitions, as expected."""
-    first, *later = _steps(lengths)
-    forward, backward = np.empty_like(scores), np.tile(transitions[:, 0], (len(scores), 1))
-    forward[first] = normalised(transitions[0] * scores[first])
-    for places in later:
-        forward[places] = normalised(forward[places - 1] @ transitions * scores[places])
-    counts = np.zeros_like(transitions)
-    for places in reversed(later):
-        ahead = normalised(scores[places] * backward[places])
-        backward[places - 1] = ahead @ transitions.T
-        total = (forward[places - 1] * backward[places - 1]).sum(axis=1, keepdims=True)
-        counts += transitions * (forward[places - 1].T @ (ahead / total))
-    states = normalised(forward * backward)
-    counts[0] += states[first].sum(axis=0)
-    counts[:, 0] += states[np.cumsum(lengths) - 1].sum(axis=0)
-    return states, counts
+    ones, passed = np.ones(len(transitions)), []
+    forward = np.tile(np.eye(len(transitions))[0], (len(lengths), 1))
+    for places in _steps(lengths):
+        before, scaled = forward[: len(places)], scores.take(places, axis=0)
+        forward = before @ transitions
+        scaled *= (1 / ((forward * scaled) @ ones))[:, None]
+        forward *= scaled
+        passed.append((places, before, scaled, forward))
+    states, counts, ahead = np.empty_like(scores), np.zeros_like(transitions), scores[:0]
+    for places, before, scaled, forward in reversed(passed):
+        ending = forward[len(ahead) :]
+        closing = 1 / (ending @ transitions[:, 0])
+        backward = np.concatenate([ahead @ transitions.T, closing[:, None] * transitions[:, 0]])
+        states[places], ahead = forward * backward, scaled * backward
+        counts += before.T @ ahead
+        counts[:, 0] += closing @ ending
+    return states, counts * transitions
+
+
+def _best_steps(transitions: np.ndarray, before: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """The weight of the best path into each state. Only those that have a score are tried."""
+    possible = np.flatnonzero(scores > 0)
+    rows = possible // len(transitions)
+    steps = before.take(rows, axis=0)
+    steps *= transitions.T.take(possible - rows * len(transitions), axis=0)
+    reached = np.zeros(scores.size)
+    reached[possible] = steps.T.copy().max(axis=0)
+    return reached.reshape(scores.shape) * scores
 
 
 def likeliest_states(
@@ -50,12 +66,11 @@ def likeliest_states(
 ) -> np.ndarray:
     """By the Viterbi algorithm: each token's state on the likeliest path of its sequence."""
     first, *later = _steps(lengths)
-    best = np.empty_like(scores)
-    best[first] = normalised(transitions[0] * scores[first])
+    best = [normalised(transitions[0] * scores.take(first, axis=0))]
     for places in later:
-        reached = (best[places - 1].T[:, :, None] * transitions[:, None, :]).max(axis=0)
-        best[places] = normalised(reached * scores[places])
-    states = (best * transitions[:, 0]).argmax(axis=1)
-    for places in reversed(later):
-        states[places - 1] = (best[places - 1] * transitions.T[states[places]]).argmax(axis=1)
+        best.append(normalised(_best_steps(transitions, best[-1], scores.take(places, axis=0))))
+    states, following = np.empty(len(scores), int), np.zeros(len(lengths), int)
+    for places, weights in zip([*reversed(later), first], reversed(best)):
+        weights *= transitions.T.take(following[: len(places)], axis=0)
+        states[places] = following[: len(places)] = weights.argmax(axis=1)
     return states

@@ -12,17 +12,18 @@ their own tags, and all others those of their form, which bounds the model at an
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from importlib import resources
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtape.cluster import ship_with_tasks
 from moodtape.models.markov import expected_counts, likeliest_states, normalised
+from moodtape.models.tokens import Tokens, forms_of, read_tokens, runs
 
 ship_with_tasks(__name__)
 
@@ -82,7 +83,9 @@ _TEXT_WEIGHT = 2.0
 # In a state's transitions, the count that is shared out by frequency, and the share of the texts.
 _UNSEEN_TRANSITIONS = 0.5
 _TEXT_SHARE_OF_TRANSITIONS = 0.25
-_WORDS_AT_ONCE = 50_000
+_WORDS_AT_ONCE = 7000
+# Beyond this length a clause's words count less, so that several long ones still advance together.
+_LONG_CLAUSE = 16
 
 Clause = list[tuple[str, str]]
 
@@ -136,16 +139,16 @@ def _blended(first: np.ndarray, from_texts: np.ndarray, most: np.ndarray | float
     return normalised(first + scale * from_texts).astype(np.float32).astype(float)
 
 
-def _parts(texts: pa.ListArray) -> Iterator[pa.ListArray]:
-    cuts = np.flatnonzero(np.diff(texts.offsets.to_numpy()[:-1] // _WORDS_AT_ONCE, prepend=-1))
-    return (texts[start:end] for start, end in pairwise([*cuts, len(texts)]))
+def _add_tags(tags: np.ndarray, symbols: np.ndarray, states: np.ndarray) -> None:
+    """Add each token's expected states, of which few are possible, to the tags of its symbol."""
+    possible = np.flatnonzero(states > 0)
+    token = possible // len(_STATES)
+    cells = symbols[token] * len(_TAGS) + _TAG_OF_STATE[possible - token * len(_STATES)]
+    np.add.at(tags.ravel(), cells, states.take(possible))
 
 
 class Tagger(NamedTuple):
-    """`transitions` between states, and the `tags` of `symbols`, which are forms and words.
-
-    It works on *tokens*: arrays of a `word`, its `form`, and whether it `opens` a clause.
-    """
+    """`transitions` between states, and the `tags` of `symbols`, which are forms and words."""
 
     transitions: np.ndarray
     symbols: pa.Array
@@ -159,54 +162,64 @@ class Tagger(NamedTuple):
 
     @classmethod
     def fit(
-        cls,
-        texts: DataFrame,
-        forms: dict[str, str],
-        max_words: int = MAX_WORDS,
-        rounds: int = ROUNDS,
+        cls, texts: DataFrame, dictionary: Broadcast, forms: dict[str, str], rounds: int = ROUNDS
     ) -> "Tagger":
-        """Train on all `tokens` of a stored table. `forms` has those of the `known_words`."""
-        words = texts.select(F.inline("tokens")).groupBy("word", "form").count()
-        frequent = words.orderBy(F.desc("count"), "word").limit(max_words).toArrow().to_pydict()
+        """Train on every `text` of a stored table; see `read_tokens` for it and the `dictionary`.
+
+        The words in `forms` learn their own tags. The `known_words` must be among them.
+        """
         clauses = tagged_clauses()
-        first = _first_tag_counts(clauses, forms | dict(zip(frequent["word"], frequent["form"])))
+        first = _first_tag_counts(clauses, forms)
         first_steps, first_tags = _first_transitions(clauses), np.array(list(first.values()))
         step_weights = _TEXT_SHARE_OF_TRANSITIONS * first_steps.sum(axis=1, keepdims=True)
         model = cls(normalised(first_steps), pa.array(first), normalised(first_tags))
         for _ in range(rounds):
-            steps, tags = model.expected_counts(texts)
+            steps, tags = model.expected_counts(texts, dictionary)
             model = model._replace(
                 transitions=_blended(first_steps, steps, step_weights),
                 tags=_blended(first_tags, tags, _TEXT_WEIGHT),
             )
         return model
 
-    def _observed(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The tokens' symbols, their scores per state by Bayes' rule, and the clause lengths."""
-        word, form, opens = map(texts.flatten().field, ("word", "form", "opens"))
-        names = word, pc.binary_join_element_wise("<", form, ">", "")
-        symbols = pc.coalesce(*[pc.index_in(name, self.symbols) for name in names]).to_numpy()
-        tag_shares = np.bincount(_TAG_OF_STATE, np.linalg.matrix_power(self.transitions, 256)[0])
-        scores = (self.tags[symbols] / tag_shares)[:, _TAG_OF_STATE]
-        return symbols, scores, np.diff(np.flatnonzero(opens.to_numpy(False)), append=len(opens))
+    def _observed(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, ...]]:
+        """The tokens' places, symbols and scores per state by Bayes' rule, and the clause lengths.
 
-    def expected_counts(self, texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        They come in parts that fit a processor's cache, of clauses that are about equally long.
+        """
+        own = pc.index_in(tokens.words, self.symbols)
+        forms = forms_of(tokens.words.filter(own.is_null()), tokens.entries.filter(own.is_null()))
+        names = pc.binary_join_element_wise("<", forms, ">", "")
+        of_word = pc.replace_with_mask(own, own.is_null(), pc.index_in(names, self.symbols))
+        of_word = of_word.to_numpy()
+        tag_shares = np.bincount(_TAG_OF_STATE, np.linalg.matrix_power(self.transitions, 256)[0])
+        scores = (self.tags[of_word] / tag_shares).take(_TAG_OF_STATE, axis=1)
+        order = np.argsort(tokens.clause_lengths, kind="stable")
+        lengths, ends = tokens.clause_lengths[order], np.cumsum(tokens.clause_lengths)[order]
+        bounds = np.append(0, np.cumsum(lengths))
+        in_order = np.repeat(ends - bounds[1:], lengths) + np.arange(bounds[-1])
+        for start, end in runs(np.minimum(lengths, _LONG_CLAUSE + lengths // 16), _WORDS_AT_ONCE):
+            places = in_order[bounds[start] : bounds[end]]
+            codes = tokens.codes[places]
+            yield places, of_word[codes], scores.take(codes, axis=0), lengths[start:end]
+
+    def expected_counts(
+        self, texts: DataFrame, dictionary: Broadcast
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Over all texts, the expected transitions and each symbol's expected tags."""
         shared = texts.sparkSession.sparkContext.broadcast(tuple(self))
 
         def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             model = Tagger(*shared.value)
-            steps, tags = np.zeros_like(model.transitions), np.zeros_like(model.tags)
-            for part in (part for batch in rows for part in _parts(batch["tokens"])):
-                symbols, scores, lengths = model._observed(part)
-                states, own_steps = expected_counts(model.transitions, scores, lengths)
-                steps += own_steps
-                for tag, weights in zip(_TAG_OF_STATE, states.T):
-                    tags[:, tag] += np.bincount(symbols, weights, len(tags))
+            steps, tags = np.zeros(model.transitions.shape), np.zeros(model.tags.shape)
+            for tokens in read_tokens((batch["text"] for batch in rows), dictionary.value):
+                for _, symbols, scores, lengths in model._observed(tokens):
+                    states, own_steps = expected_counts(model.transitions, scores, lengths)
+                    steps += own_steps
+                    _add_tags(tags, symbols, states)
             cells = np.append(steps, tags)
             yield pa.record_batch([np.flatnonzero(cells), cells[cells > 0]], ["cell", "n"])
 
-        shares = texts.select("tokens").mapInArrow(count, "cell long, n double")
+        shares = texts.select("text").mapInArrow(count, "cell long, n double")
         summed = shares.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
         shared.destroy()
         cells = np.zeros(self.transitions.size + self.tags.size)
@@ -214,20 +227,12 @@ class Tagger(NamedTuple):
         steps, tags = np.split(cells, [self.transitions.size])
         return steps.reshape(self.transitions.shape), tags.reshape(self.tags.shape)
 
-    def tag(self, spark: SparkSession, tokens: Column) -> Column:
-        """The array of the tokens' tags, by the Viterbi algorithm."""
-        shared = spark.sparkContext.broadcast(tuple(self))
-
-        @F.arrow_udf("array<string>")
-        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            model = Tagger(*shared.value)
-            for part in (part for texts in batches for part in _parts(texts)):
-                _, scores, lengths = model._observed(part)
-                states = likeliest_states(model.transitions, scores, lengths)
-                offsets = pc.subtract(part.offsets, part.offsets[0])
-                yield pa.ListArray.from_arrays(offsets, pa.array(_TAGS).take(_TAG_OF_STATE[states]))
-
-        return decode(tokens)
+    def tag(self, tokens: Tokens) -> pa.DictionaryArray:
+        """The tokens' tags, by the Viterbi algorithm."""
+        states = np.empty(len(tokens.codes), int)
+        for places, _, scores, lengths in self._observed(tokens):
+            states[places] = likeliest_states(self.transitions, scores, lengths)
+        return pa.DictionaryArray.from_arrays(_TAG_OF_STATE[states], _TAGS)
 
     def as_table(self, spark: SparkSession) -> DataFrame:
         """For storing: the `probabilities` of each state's next states and each `symbol`'s tags."""

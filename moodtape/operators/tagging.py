@@ -1,41 +1,34 @@
 """The parts of speech of the words of texts, and the base forms that follow from them."""
 
+from collections.abc import Callable, Iterator
 from string import ascii_lowercase
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtape.cluster import use_all_cores
-from moodtape.functions.arrays import bind, constant
+from moodtape.cluster import ship_with_tasks, use_all_cores
 from moodtape.functions.text import WHITE_SPACE, keep_only, without_links
 from moodtape.models.tagger import MAX_WORDS, PARTS_OF_SPEECH, ROUNDS, Tagger
+from moodtape.models.tokens import CLAUSE_END, ENDINGS, Tokens, read_tokens
 from moodtape.operators.lemmas import PRONOUN
-from moodtape.operators.word_table import WordTable
+from moodtape.operators.word_table import MAX_INLINE_WORDS, WordTable
 from moodtape.sources import scratch
 from moodtape.sources.literals import small_table
 
-# The endings that give a word's form away. The first three are those of regular inflection.
-ENDINGS = {
-    "ing": "[aeiouy][a-z]{0,12}ing",
-    "ed": "[a-z][^e]ed",
-    "s": "[a-z][^sui]s",
-    "ly": "[a-z]{3}ly",
-    "er": "[a-z]{3}(?:er|est)",
-    "adjective": "[a-z]{3}(?:able|al|ful|ible|ic|ish|ive|less|ous)",
-    "noun": "[a-z]{3}(?:ance|ence|ion|ism|ity|ment|ness)",
-}
+ship_with_tasks(__name__)
 
-# Stands for the end of a clause among lower-case words, where no capital can otherwise occur.
-_CLAUSE_END = "X"
+_WORDS = "array<struct<word: string, tag: string, lemma: string>>"
 
 
-def _form_by_ending(word: Column) -> Column:
+def _form_by_ending(word: Column | str) -> Column:
     tail = F.right(word, F.lit(16))
     forms = [F.when(tail.rlike(f"{ending}$"), form) for form, ending in ENDINGS.items()]
     return F.coalesce(*forms, F.lit("plain"))
 
 
-def _dictionary(lemmas: DataFrame, word_lists: DataFrame) -> WordTable:
+def _dictionary(lemmas: DataFrame, word_lists: DataFrame) -> DataFrame:
     """The `lemma`, the `form` and the `stop` mark of every word that the tables know."""
     is_verb = F.col("token").rlike("(ing|ed)$")
     bases = lemmas.select("lemma", F.when(is_verb, "verb").otherwise("base"))
@@ -60,70 +53,83 @@ def _dictionary(lemmas: DataFrame, word_lists: DataFrame) -> WordTable:
         .otherwise(ending)
     )
     entries = per_word.withColumns({"form": form, "stop": has_role("stop")})
-    return WordTable(entries.drop("roles"))
+    return entries.select("token", F.col("token").alias("word"), "lemma", "form", "stop")
 
 
 def _marked_words(text: Column) -> Column:
     """The words of `clean_text`, with a marker wherever punctuation ended a clause."""
     lowered = without_links(F.lower(F.coalesce(text, F.lit(""))))
-    marked = F.regexp_replace(lowered, rf"[.,:;!?](?=[{WHITE_SPACE}])", f" {_CLAUSE_END}")
-    letters = keep_only(marked, ascii_lowercase + _CLAUSE_END)
-    return F.regexp_extract_all(letters, F.lit(f"[a-z{_CLAUSE_END}]+"), 0)
+    marked = F.regexp_replace(lowered, rf"[.,:;!?](?=[{WHITE_SPACE}])", f" {CLAUSE_END}")
+    letters = keep_only(marked, ascii_lowercase + CLAUSE_END)
+    return F.array_join(F.regexp_extract_all(letters, F.lit(f"[a-z{CLAUSE_END}]+"), 0), " ")
 
 
-def _described(text: Column) -> Column:
-    def describe(word: Column, place: Column) -> Column:
-        entry = text["_entries"][place]
-        fields = F.struct(
-            word.alias("word"),
-            F.coalesce(entry["form"], _form_by_ending(word)).alias("form"),
-            ((place == 0) | (F.get(text["_said"], place - 1) == _CLAUSE_END)).alias("opens"),
-            entry["lemma"].alias("lemma"),
-            entry["stop"].alias("stop"),
-        )
-        return F.when(word != _CLAUSE_END, fields)
+def _analysis(tokens: Tokens, tags: pa.DictionaryArray) -> pa.ListArray:
+    """A word takes its listed lemma unless its tag says that it is a base form as it stands."""
 
-    return F.array_compact(F.transform(text["_said"], describe))
+    def by_tag(value_of: Callable[[str], object]) -> pa.Array:
+        return pa.array(map(value_of, tags.dictionary.to_pylist())).take(tags.indices)
 
-
-def _analysis(word: Column, tag: Column) -> Column:
-    """A word takes its listed lemma unless its tag says that it is a base form as it stands."""
-    part = constant(PARTS_OF_SPEECH, "map<string, string>")[tag]
-    listed = F.when(~tag.isin("NN", "VB", "ADJ") & (word["lemma"] != PRONOUN), word["lemma"])
-    return F.struct(
-        word["word"].alias("word"),
-        F.when(word["stop"] & (tag != "PRON"), "function").otherwise(part).alias("tag"),
-        F.coalesce(listed, word["word"]).alias("lemma"),
-    )
+    lemma, stop = (pc.struct_field(tokens.entries, name) for name in ("lemma", "stop"))
+    listed = pc.if_else(pc.not_equal(lemma, PRONOUN).fill_null(False), lemma, tokens.words)
+    words, listed, stop = (one.take(tokens.codes) for one in (tokens.words, listed, stop))
+    is_function = pc.and_(stop.fill_null(False), by_tag(lambda tag: tag != "PRON"))
+    parts = pc.if_else(is_function, "function", by_tag(PARTS_OF_SPEECH.get))
+    lemmas = pc.if_else(by_tag(lambda tag: tag in ("NN", "VB", "ADJ")), words, listed)
+    analysed = pa.StructArray.from_arrays([words, parts, lemmas], ["word", "tag", "lemma"])
+    return pa.ListArray.from_arrays(tokens.offsets, analysed)
 
 
 class Sentences:
-    """The rows of a table with their raw text split into words, once, for training and tagging."""
+    """The rows of a table with their raw text cleaned, once, for training and tagging.
+
+    A text stays one string until a task splits a whole batch of them. A small dictionary is
+    broadcast to those tasks. A large one is joined, so that each text brings its own entries.
+    """
 
     def __init__(
         self, rows: DataFrame, text_column: str, lemmas: DataFrame, word_lists: DataFrame
     ) -> None:
-        self._dictionary = _dictionary(lemmas, word_lists)
-        self._rows = use_all_cores(scratch.store(self._split(rows, text_column)))
-        self._tokens = F.transform("_said", lambda word: word.dropFields("lemma", "stop"))
-
-    def _split(self, rows: DataFrame, text_column: str) -> DataFrame:
+        self._spark, self._dictionary = rows.sparkSession, _dictionary(lemmas, word_lists)
         texts = rows.withColumn("_said", _marked_words(F.col(text_column))).drop(text_column)
-        found = self._dictionary.look_up(texts, F.col("_said"), "_entries")
-        described = bind(F.struct("_said", "_entries"), _described)
-        return found.withColumn("_said", described).drop("_entries")
+        entries = self._dictionary.drop("token").select(F.struct("*").alias("entry"))
+        listed = entries.limit(MAX_INLINE_WORDS + 1).toArrow()["entry"].combine_chunks()
+        own = F.array().cast(f"array<{entries.dtypes[0][1]}>")
+        if len(listed) > MAX_INLINE_WORDS:
+            words = F.array_distinct(F.split("_said", " "))
+            texts = WordTable(self._dictionary, max_inline=0).look_up(texts, words, "_entries")
+            listed, own = pa.array([], listed.type), F.array_compact("_entries")
+        self._listed = self._spark.sparkContext.broadcast(listed)
+        self._rows = use_all_cores(scratch.store(texts))
+        self._text = F.struct(F.col("_said").alias("said"), own.alias("entries")).alias("text")
 
     def train(self, max_words: int = MAX_WORDS, rounds: int = ROUNDS) -> Tagger:
         """A tagger trained on all the texts."""
-        known = small_table(self._rows.sparkSession, [[" ".join(Tagger.known_words())]], "t string")
-        forms = {word.word: word.form for word in self._split(known, "t").first()[0]}
-        return Tagger.fit(self._rows.select(self._tokens.alias("tokens")), forms, max_words, rounds)
+        uses = self._rows.select(F.explode(F.split("_said", " ")).alias("word"))
+        counts = uses.where(~F.col("word").isin("", CLAUSE_END)).groupBy("word").count()
+        frequent = counts.orderBy(F.desc("count"), "word").limit(max_words).select("word")
+        known = small_table(self._spark, zip(Tagger.known_words()), "word string")
+        chosen = frequent.union(known).join(self._dictionary, "word", "left")
+        forms = dict(chosen.select("word", F.coalesce("form", _form_by_ending("word"))).collect())
+        return Tagger.fit(self._rows.select(self._text), self._listed, forms, rounds)
 
     def analysed(self, tagger: Tagger) -> DataFrame:
         """The rows with `words` in place of the text: each `word`, its `tag` and its `lemma`."""
-        tagged = self._rows.withColumn("_tags", tagger.tag(self._rows.sparkSession, self._tokens))
-        words = F.zip_with("_said", "_tags", _analysis)
-        return tagged.withColumn("words", words).drop("_said", "_tags")
+        return self._tagged(tagger, "words", _WORDS, _analysis)
+
+    def _tagged(self, tagger: Tagger, into: str, data_type: str, describe: Callable) -> DataFrame:
+        """Replace the text by what `describe` makes of its tokens and their tags."""
+        shared, dictionary = self._spark.sparkContext.broadcast(tuple(tagger)), self._listed
+
+        @F.arrow_udf(data_type)
+        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            model = Tagger(*shared.value)
+            for tokens in read_tokens(batches, dictionary.value):
+                yield describe(tokens, model.tag(tokens))
+
+        # This keeps the optimizer from tagging the texts a second time for a filter.
+        tagged = self._rows.withColumn(into, decode.asNondeterministic()(self._text))
+        return tagged.drop("_said", "_entries")
 
 
 def lemmatize_in_context(

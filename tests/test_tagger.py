@@ -3,16 +3,17 @@
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from moodtape.models import markov
+from moodtape.models import markov, tokens
 from moodtape.models.tagger import Tagger, tagged_clauses
 from moodtape.operators import tagging
 from moodtape.plans.text import jobs
 from moodtape.sources.inputs import Inputs
 from moodtape.sources.literals import small_table
-from tests.support import by_sql, frame_of
+from tests.support import assert_same_rows, by_sql, frame_of
 
 # Each word's part of speech by its initial, with R for an adverb. No sentence is a training clause.
 HELD_OUT = {
@@ -107,3 +108,19 @@ def test_every_word_is_tagged_and_a_stored_model_gives_the_same_lemmas(spark, sa
     again = frame_of(jobs.lemmatize_in_context(spark, sample_dir, path), "id")
     assert joined.lemma.tolist() == again.lemma_text[again.lemma_text != ""].tolist()
     assert np.allclose([sum(row) for row in pq.read_table(path)["probabilities"].to_pylist()], 1)
+
+
+def test_words_are_tagged_in_one_pass_over_plain_strings(spark, tiny_dir, capsys):
+    jobs.train_word_tagger(spark, tiny_dir).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1
+    assert "_said:string" in plan and "lambdafunction" not in plan
+
+
+def test_rare_words_take_the_same_forms_as_frequent_ones(spark):
+    words = "zorbing sing aing zorbed need bliks bus zorbly ably zorber zorbful zorbment x".split()
+    words += ["a" + "z" * gap + "ing" for gap in (12, 13)]
+    rows = small_table(spark, zip(words), "word string")
+    unlisted = pa.nulls(len(words), pa.struct([("form", pa.string())]))
+    found = zip(words, tokens.forms_of(pa.array(words), unlisted).to_pylist())
+    assert_same_rows(found, rows.select("word", tagging._form_by_ending("word")))
