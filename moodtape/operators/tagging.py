@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from moodtape.cluster import ship_with_tasks, use_all_cores
 from moodtape.functions.text import WHITE_SPACE, keep_only, without_links
 from moodtape.models.tagger import MAX_WORDS, PARTS_OF_SPEECH, ROUNDS, Tagger
-from moodtape.models.tokens import CLAUSE_END, ENDINGS, Tokens, read_tokens
+from moodtape.models.tokens import CLAUSE_END, ENDINGS, Tokens, kept_offsets, read_tokens
 from moodtape.operators.lemmas import PRONOUN
 from moodtape.operators.word_table import MAX_INLINE_WORDS, WordTable
 from moodtape.sources import scratch
@@ -20,6 +20,7 @@ from moodtape.sources.literals import small_table
 ship_with_tasks(__name__)
 
 _WORDS = "array<struct<word: string, tag: string, lemma: string>>"
+_TEXTS = "pos_tags string, lemma_text string, content_text string"
 
 
 def _form_by_ending(word: Column | str) -> Column:
@@ -80,6 +81,19 @@ def _analysis(tokens: Tokens, tags: pa.DictionaryArray) -> pa.ListArray:
     return pa.ListArray.from_arrays(tokens.offsets, analysed)
 
 
+def _lemma_texts(tokens: Tokens, tags: pa.DictionaryArray) -> pa.StructArray:
+    """Per text its parts of speech, its lemmas, and the lemmas of its content words, as strings."""
+    _, parts, lemmas = _analysis(tokens, tags).values.flatten()
+    is_content = ~pc.is_in(parts, pa.array(["function", "pronoun"])).to_numpy(False)
+    lists = {
+        "pos_tags": (tokens.offsets, parts),
+        "lemma_text": (tokens.offsets, lemmas),
+        "content_text": (kept_offsets(tokens.offsets, is_content), lemmas.filter(is_content)),
+    }
+    texts = [pc.binary_join(pa.ListArray.from_arrays(*one), " ") for one in lists.values()]
+    return pa.StructArray.from_arrays(texts, list(lists))
+
+
 class Sentences:
     """The rows of a table with their raw text cleaned, once, for training and tagging.
 
@@ -117,6 +131,11 @@ class Sentences:
         """The rows with `words` in place of the text: each `word`, its `tag` and its `lemma`."""
         return self._tagged(tagger, "words", _WORDS, _analysis)
 
+    def lemmatized(self, tagger: Tagger) -> DataFrame:
+        """The rows with `pos_tags`, `lemma_text` and `content_text` in place of the text."""
+        tagged = self._tagged(tagger, "_texts", _TEXTS, _lemma_texts)
+        return tagged.select("*", "_texts.*").drop("_texts")
+
     def _tagged(self, tagger: Tagger, into: str, data_type: str, describe: Callable) -> DataFrame:
         """Replace the text by what `describe` makes of its tokens and their tags."""
         shared, dictionary = self._spark.sparkContext.broadcast(tuple(tagger)), self._listed
@@ -146,10 +165,4 @@ def lemmatize_in_context(
     of `clean_text`; `content_text` leaves out function words and pronouns.
     """
     sentences = Sentences(rows, text_column, lemmas, word_lists)
-    content = F.filter("words", lambda word: ~word["tag"].isin("function", "pronoun"))
-    return sentences.analysed(tagger or sentences.train()).select(
-        *rows.drop(text_column).columns,
-        F.array_join("words.tag", " ").alias("pos_tags"),
-        F.array_join("words.lemma", " ").alias("lemma_text"),
-        F.array_join(content["lemma"], " ").alias("content_text"),
-    )
+    return sentences.lemmatized(tagger or sentences.train())

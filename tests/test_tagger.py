@@ -124,3 +124,14 @@ def test_rare_words_take_the_same_forms_as_frequent_ones(spark):
     unlisted = pa.nulls(len(words), pa.struct([("form", pa.string())]))
     found = zip(words, tokens.forms_of(pa.array(words), unlisted).to_pylist())
     assert_same_rows(found, rows.select("word", tagging._form_by_ending("word")))
+
+
+def test_lemma_texts_are_joined_where_the_words_are_tagged(spark, tiny_dir, capsys):
+    inputs, texts = Inputs(spark, tiny_dir), ["", "It. The", "1, 2, 3", None, "The zorb"]
+    rows = small_table(spark, enumerate(texts), "n int, text string")
+    tables = inputs.table("lemmas"), inputs.table("word_lists")
+    found = tagging.lemmatize_in_context(rows, "text", *tables)
+    found.explain()
+    assert "array_join" not in capsys.readouterr().out
+    expected = [(1, "pronoun function", "it the", ""), (4, "function noun", "the zorb", "zorb")]
+    assert_same_rows(found, expected + [(n, "", "", "") for n in (0, 2, 3)])
