@@ -236,7 +236,7 @@ def _judged(records: DataFrame) -> DataFrame:
     is_dated = has_prices | name.startswith("daily_sentiment_")
     date_place = F.when(has_prices, _date_place()).otherwise(_place("date"))
     value_place = F.when(has_prices, _place("Close")).otherwise(_place("avg_sentiment"))
-    split = records.withColumn("cells", csv_text.cells(F.col("line"))).withColumns(
+    split = records.withColumns(csv_splits.as_cells(F.col("line"))).withColumns(
         {
             "syntax": csv_splits.syntax_fault(),
             "day": F.coalesce(F.get("cells", date_place - 1), F.lit("")),

@@ -4,21 +4,36 @@ Spark cuts the files into splits at line ends, where a task can't know whether a
 open. So each line says whether it ends inside one, both `if_outside` and `if_inside` at its start.
 These answers compose: first over the lines of each split, then over the splits of each file, which
 tells every split how it begins. Only records that straddle splits are put together across tasks.
+The others are assembled where they are read, and their text is never shuffled.
 """
 
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, groupby, pairwise
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from moodtape.cluster import ship_with_tasks, spread
 from moodtape.functions import csv_text
+from moodtape.operators.joins import broadcast_if_small
 from moodtape.sources import filesystem, scratch
 
+ship_with_tasks(__name__)
+
+# Takes a record without its line end, and gives the columns to keep of it.
+Parser = Callable[[Column], dict[str, Column]]
+
 _SPLIT = ["file", "split"]
 _LINE = r"[^\r\n]*+(?:\r\n?|\n)"
 # A file of at most this size may as well be one row.
 _ROW_BYTES = 16 << 20
 _SNIFFED_BYTES = 1 << 16
+_ANSWERS = "if_outside boolean, if_inside boolean, closes boolean"
+_PIECES = "number long, at_edge boolean, text binary"
 
 
 def file_name(uri: Column | str) -> Column:
@@ -65,26 +80,53 @@ def _lines(rows: DataFrame, strict: bool) -> DataFrame:
     if strict:
         rows = rows.withColumn("text", F.explode(F.regexp_extract_all(line, F.lit(_LINE), 0)))
     return rows.select(
-        "*",
-        F.monotonically_increasing_id().alias("place"),
+        *_SPLIT,
+        line.cast("binary").alias("text"),
         csv_text.ends_in_quotes(line).alias("if_outside"),
         csv_text.ends_in_quotes(F.concat(F.lit('"'), line)).alias("if_inside"),
         csv_text.closes_quotes(line).alias("closes"),
     )
 
 
+def _per_split(lines: DataFrame, fold: Callable, columns: str) -> DataFrame:
+    """The rows that `fold` makes of each split's lines, which must lie together and in order."""
+    fields = StructType.fromDDL(f"file string, split long, {columns}")
+    schema = to_arrow_schema(fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, is_due = [], False
+
+        def each_line() -> Iterator[tuple]:
+            nonlocal is_due
+            for batch in batches:
+                values = [column.to_numpy(False).tolist() for column in batch.columns]
+                yield from zip(zip(*values[:2]), zip(*values[2:]))
+                is_due = True
+
+        for split, own in groupby(each_line(), lambda line: line[0]):
+            for row in fold(line for _, line in own):
+                # One batch goes out for each that came in, which bounds it in rows and in bytes.
+                if is_due and rows:
+                    yield pa.record_batch(list(zip(*rows)), schema=schema)
+                    rows, is_due = [], False
+                rows.append(split + row)
+        if rows:
+            yield pa.record_batch(list(zip(*rows)), schema=schema)
+
+    return lines.mapInArrow(run, fields)
+
+
+def _composed(answers: Iterable[tuple]) -> Iterator[tuple]:
+    """The answers of some lines, taken as one."""
+    if_outside, if_inside, closes = False, True, False
+    for line in answers:
+        if_outside, if_inside, closes = line[if_outside], line[if_inside], closes or line[2]
+    yield if_outside, if_inside, closes
+
+
 def _split_states(lines: DataFrame) -> DataFrame:
     """Whether each split `starts_inside` a quoted cell, and whether a later one could close it."""
-    answers = {
-        f"after_{name}": _ends_inside(_running(_SPLIT, "place"), F.lit(name == "inside"))
-        for name in ("outside", "inside")
-    }
-    per_split = lines.withColumns(answers).groupBy(_SPLIT)
-    splits = per_split.agg(
-        F.max_by("after_outside", "place").alias("if_outside"),
-        F.max_by("after_inside", "place").alias("if_inside"),
-        F.max("closes").alias("closes"),
-    )
+    splits = _per_split(lines.drop("text"), _composed, _ANSWERS)
     ended = splits.withColumn("inside", _ends_inside(_running(["file"], "split"), F.lit(False)))
     in_file = Window.partitionBy("file")
     last_closing = F.max(F.when(F.col("closes"), F.col("split")).otherwise(0)).over(in_file)
@@ -100,52 +142,83 @@ def _joined(*order: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(*order, "text")))["text"], "")
 
 
+def _piece_texts(lines: Iterator[tuple], strict: bool) -> Iterator[bytes]:
+    """What a split adds to the last record before it, which may be nothing, and then its own."""
+    first, piece, unclosed = next(lines), [], []
+    inside, closes_later = first[-2:]
+    for text, if_outside, if_inside, closes, _, _ in chain([first], lines):
+        if inside:
+            unclosed.append(text)
+            if closes or closes_later:
+                piece.extend(unclosed)
+                unclosed.clear()
+        elif not (strict and text in (b"\n", b"\r", b"\r\n")):
+            yield b"".join(piece)
+            piece = [text]
+        inside = if_inside if inside else if_outside
+    yield b"".join(piece)
+    if not strict:
+        yield from unclosed
+
+
 def _pieces(lines: DataFrame, strict: bool) -> DataFrame:
     """Each split's records, with their `number`. Number 0 goes on from the split before."""
-    forward, in_split = _running(_SPLIT, "place"), Window.partitionBy(_SPLIT)
-    placed = lines.join(_split_states(lines), _SPLIT)
-    placed = placed.withColumn("inside", _ends_inside(forward, F.col("starts_inside")))
-    is_open = F.coalesce(F.lag("inside").over(in_split.orderBy("place")), "starts_inside")
-    last_closing = F.max(F.when(F.col("closes"), F.col("place")).otherwise(-1)).over(in_split)
-    goes_on = is_open & (F.col("closes_later") | (F.col("place") <= last_closing))
-    numbered = placed.withColumns({"begins": ~goes_on, "is_open": is_open})
-    if strict:
-        is_no_record = F.col("is_open") | F.col("text").isin("\n", "\r", "\r\n")
-        numbered = numbered.where(~(F.col("begins") & is_no_record))
-    numbered = numbered.withColumn("number", F.count_if("begins").over(forward))
-    pieces = numbered.groupBy(*_SPLIT, "number").agg(_joined("place").alias("text"))
-    return pieces.withColumn("at_edge", F.col("number").isin(0, F.max("number").over(in_split)))
 
+    def numbered(own: Iterator[tuple]) -> Iterator[tuple]:
+        texts = pairwise(chain(_piece_texts(own, strict), [None]))
+        for number, (text, following) in enumerate(texts):
+            if text:
+                yield number, number < 2 or following is None, text
+
+    return _per_split(lines, numbered, _PIECES).withColumn("text", F.col("text").cast("string"))
 
-def _records(pieces: DataFrame) -> DataFrame:
+
+def _stitched(edges: DataFrame) -> DataFrame:
     """Whole records, under the `split` and `number` at which they begin."""
     begun = F.count_if(F.col("number") > 0).over(_running(["file"], "split", "number"))
-    edges = pieces.where("at_edge").withColumn("begun", begun).groupBy("file", "begun")
-    stitched = edges.agg(
+    records = edges.withColumn("begun", begun).groupBy("file", "begun")
+    return records.agg(
         F.min(F.struct("split", "number")).alias("start"), _joined("split", "number").alias("text")
-    )
-    inner = pieces.where("NOT at_edge").drop("at_edge")
-    records = inner.unionByName(stitched.select("file", "start.*", "text"))
-    return records.withColumn("line", F.regexp_replace("text", r"(?:\r\n?|\n)\z", ""))
+    ).select("file", "start.*", "text")
+
 
+def _line() -> Column:
+    """A record's `text`, which always has a line end, without that."""
+    text = F.col("text")
+    return F.left(text, F.length(text) - F.when(text.endswith("\r\n"), 2).otherwise(1))
 
-def _numbered(rows: DataFrame, strict: bool) -> DataFrame:
-    records = _records(scratch.store(_pieces(_lines(rows, strict), strict)))
-    opening = F.max(F.when(F.col("number") == 1, F.col("line"))).alias("opening")
-    splits, so_far = records.groupBy(_SPLIT), _running(["file"], "split")
+
+def _as_line(line: Column) -> dict[str, Column]:
+    return {"line": line}
+
+
+def _numbered(lines: DataFrame, strict: bool, parse: Parser) -> DataFrame:
+    """Records are stored once, parsed. Those at the edges of a split stay text until stitched."""
+    at_edge, parsed = F.col("at_edge"), parse(F.col("_line"))
+    kept = {name: F.when(~at_edge, value) for name, value in parsed.items()}
+    pieces = _pieces(lines, strict).withColumn("_line", _line())
+    pieces = pieces.withColumns(kept | {"text": F.when(at_edge, F.col("text"))}).drop("_line")
+    pieces = scratch.store(pieces, compression="zstd")
+    edges = scratch.store(_stitched(pieces.where(at_edge))).withColumn("_line", _line())
+    columns, so_far = [*_SPLIT, "number", *parsed], _running(["file"], "split")
+    inner = pieces.where(~at_edge).select(columns)
+    records = inner.union(edges.withColumns(parsed).select(columns))
+    opening = F.max(F.when(F.col("number") == 1, F.col("_line"))).alias("opening")
     # Joining by split keeps a large file from being one key.
-    per_split = splits.agg(F.count("*").alias("n"), opening).select(
+    sizes = edges.groupBy(_SPLIT).agg(F.max("number").alias("n"), opening)
+    per_split = sizes.select(
         *_SPLIT,
         (F.sum("n").over(so_far) - F.col("n")).alias("before"),
         F.first("opening").over(so_far).alias("header"),
     )
-    joined = records.join(per_split.withColumn("header", csv_text.cells(F.col("header"))), _SPLIT)
+    per_split = broadcast_if_small(per_split.withColumn("header", csv_text.cells(F.col("header"))))
     record_no = (F.col("before") + F.col("number") - 1).alias("record_no")
-    return joined.select(F.col("file").alias("file_name"), record_no, "line", "header")
+    joined = records.join(per_split, _SPLIT)
+    return joined.select(F.col("file").alias("file_name"), record_no, *parsed, "header")
 
 
 def read_records(
-    spark: SparkSession, path: str, names: str = "*", strict: bool = True
+    spark: SparkSession, path: str, names: str = "*", strict: bool = True, parse: Parser = _as_line
 ) -> DataFrame:
     """Each record of the files at a path that match the glob `names`.
 
@@ -156,18 +229,31 @@ def read_records(
 
     Unless `strict`, records end as in `csv_text.records`: there a lone CR and a quote that never
     closes are ordinary characters, and empty lines count.
+
+    `parse` gives other columns in place of `line`, which are computed once for all later steps.
     """
-    records = _numbered(_text_rows(spark, path, names, strict), strict)
+    lines = _lines(_text_rows(spark, path, names, strict), strict)
+    # A row per split is no more than Spark's own listing, and a broadcast keeps the lines in order.
+    records = _numbered(lines.join(F.broadcast(_split_states(lines)), _SPLIT), strict, parse)
     return records.withColumn("file_name", file_name("file_name"))
 
 
 def archived_records(files: DataFrame) -> DataFrame:
     """What `read_records` gives, for a table of `file_name` and `file_text`."""
     text = F.concat(F.ltrim("file_text", F.lit("\N{BYTE ORDER MARK}")), F.lit("\n"))
-    return _numbered(files.select("file_name", F.lit(0), text).toDF(*_SPLIT, "text"), strict=True)
+    rows = files.select("file_name", F.lit(0), text, F.monotonically_increasing_id())
+    rows = spread(rows.toDF(*_SPLIT, "text", "place"), ["file"])
+    lines = _lines(rows.sortWithinPartitions("file", "place"), strict=True)
+    whole = lines.withColumns(dict.fromkeys(("starts_inside", "closes_later"), F.lit(False)))
+    return _numbered(whole, strict=True, parse=_as_line)
+
+
+def as_cells(line: Column) -> dict[str, Column]:
+    """A record's `cells`, and whether it `ends_in_quotes`."""
+    return {"cells": csv_text.cells(line), "ends_in_quotes": csv_text.ends_in_quotes(line)}
 
 
 def syntax_fault() -> Column:
-    """For a record with its `cells`: 'open_quote', 'field_count' unlike the header's, or null."""
+    """For a record `as_cells`: 'open_quote', 'field_count' unlike the header's, or null."""
     uneven = F.size("cells") != F.size("header")
-    return F.when(csv_text.ends_in_quotes(F.col("line")), "open_quote").when(uneven, "field_count")
+    return F.when(F.col("ends_in_quotes"), "open_quote").when(uneven, "field_count")

@@ -17,7 +17,7 @@ from moodtape.cluster import totals
 from moodtape.errors import StudyError
 from moodtape.functions import csv_text
 from moodtape.functions.dates import parse_instant
-from moodtape.sources import csv_splits, filesystem, scratch
+from moodtape.sources import csv_splits, filesystem
 from moodtape.sources.file_faults import missing_columns
 
 # Standard CSV: quotes are doubled, and text keeps its white space and line breaks.
@@ -106,10 +106,9 @@ def read_cells(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
     Text comes back character for character. An unclosed quote or a wrong number of cells is an
     error that names the file and the record.
     """
-    records = csv_splits.read_records(spark, path)
-    records = records.withColumn("cells", csv_text.cells(F.col("line")))
+    records = csv_splits.read_records(spark, path, parse=csv_splits.as_cells)
     fault = csv_splits.syntax_fault().alias("fault")
-    stored = scratch.store(records.select("file_name", "record_no", "cells", fault))
+    stored = records.select("file_name", "record_no", "cells", fault)
     header = F.when(F.col("record_no") == 0, F.col("cells"))
     faulty = F.when(F.col("fault").isNotNull(), F.struct("file_name", "record_no", "fault"))
     found = totals(stored, fault=F.min(faulty), header=F.min(header), other_header=F.max(header))

@@ -16,14 +16,14 @@ from moodtape.sources.filesystem import locate
 Store = Callable[[DataFrame], DataFrame]
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into a new table that stays, so that a result can go on reading it."""
-    return _write_and_read(rows, new_scratch_folder(rows.sparkSession))
+    return _write_and_read(rows, new_scratch_folder(rows.sparkSession), compression)
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 """Building small studies, and comparing results."""
 
 import math
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
@@ -122,3 +123,20 @@ def stop_before_publishing(fragment: str) -> Iterator[None]:
 
     with mock.patch.object(filesystem, "publish_json", publish_or_stop):
         yield
+
+
+@contextmanager
+def traffic(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """Gives a dictionary that holds, after the block, what its jobs have shuffled and written."""
+    context, group, found = spark.sparkContext, uuid.uuid4().hex, {}
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield found
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = [status.lastStageAttempt(n) for n in {n for job in jobs for n in job.stageIds}]
+    found["shuffled_rows"] = sum(stage.shuffleWriteRecords() for stage in stages)
+    found["written_rows"] = sum(stage.outputRecords() for stage in stages)

@@ -11,7 +11,7 @@ from moodtape.errors import StudyError
 from moodtape.functions import csv_text
 from moodtape.plans.files import jobs
 from moodtape.sources import csv_splits, formats
-from tests.support import assert_same_rows, write_study
+from tests.support import assert_same_rows, traffic, write_study
 
 FAULTY = {
     "a_prices.csv": (
@@ -112,3 +112,16 @@ def test_a_csv_without_prepared_text_is_refused(spark, awkward_dir, tmp_path):
     (tmp_path / "texts.csv").write_text("title\ngood\n")
     with pytest.raises(StudyError, match="no clean_text column"):
         jobs.score_clean_csv(spark, awkward_dir, f"{tmp_path}/texts.csv", f"{tmp_path}/out")
+
+
+def test_records_are_stored_once_and_only_the_edges_of_splits_are_shuffled(spark, tmp_path):
+    records = [(n, f'line {n}\r\n"quoted",\n\nend') for n in range(5000)]
+    with open(tmp_path / "part.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("id", "t"), *records])
+    settings = {
+        "spark.sql.files.maxPartitionBytes": 50_000,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 101,
+    }
+    with session_settings(spark, settings), traffic(spark) as moved:
+        assert_same_rows(formats.read_csv(spark, str(tmp_path), "id int, t string"), records)
+    assert moved["shuffled_rows"] < 100 and moved["written_rows"] < len(records) + 100
