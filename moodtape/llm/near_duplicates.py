@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtape.cluster import spread
+from moodtape.functions.arrays import bind
 from moodtape.llm.corpus import broadcast_if_few, text_digest, without_rows
 from moodtape.llm.order_minhash import OrderMinHash
 from moodtape.llm.tally import with_shared_keys
@@ -33,6 +34,8 @@ from moodtape.sources import scratch
 # crowded, and the number of pairs into which the work on one bucket is cut.
 CROWDED_ABOVE = 32
 PAIRS_PER_SALT = 20_000
+# Nor does the number of its earlier buckets by which a text knows those that it has met already.
+BUCKETS_REMEMBERED = 32
 
 _MEMBER = ("digest", "node", "profile", "pivots", "level", "open")
 
@@ -76,6 +79,18 @@ def _party(key: Column) -> Column:
     return F.when(_is_of_last_level(key), F.col("class")).otherwise(0)
 
 
+def _with_earlier_keys(buckets: Column) -> Column:
+    """Each `bucket` with keys of its level from `before` it. There, all have the same parties."""
+
+    def entry(bucket: Column, place: Column) -> Column:
+        places = F.sequence(place - 1, F.greatest(place - BUCKETS_REMEMBERED, F.lit(-1)))
+        keys = F.transform(places, lambda earlier: F.get(buckets, earlier)["key"])
+        before = F.filter(keys, lambda key: key.bitwiseXOR(bucket["key"]).bitwiseAND(3) == 0)
+        return F.struct(bucket.alias("bucket"), before.alias("before"))
+
+    return F.transform(buckets, entry)
+
+
 class _Search:
     """One search. A text is known by its digest, and as a pivot by the shorter `node`."""
 
@@ -156,24 +171,22 @@ class _Search:
         return self._store(similar.select(pairs.columns))
 
     def contestants(self, members: DataFrame, stars: DataFrame) -> DataFrame:
-        """A row per text and open `bucket` with several parties, with its bucket `before` that."""
+        """A row per text and open `bucket` with several parties, with its buckets `before` that."""
         waiting = members.where(F.size("open") > 0).select("digest", "profile", "level", "open")
         rooted = waiting.join(stars.toDF("digest", "root"), "digest", "left")
         root = F.coalesce("root", "digest")
         rooted = self._store(rooted.withColumns({"root": root, "class": _leading_bits(root)}))
         counted = _with_shared_buckets(rooted, "open", F.transform("open", _party))
         contested = F.filter("shared", lambda bucket: bucket["votes"] < bucket["size"])
-        counted = counted.withColumn("shared", contested)
-        entries = counted.select("*", F.posexplode("shared").alias("place", "bucket"))
-        previous = F.get("shared", F.col("place") - 1)["key"]
-        before = F.when(_is_of_last_level(previous), previous).alias("before")
+        buckets = F.inline(bind(contested, _with_earlier_keys))
+        entries = counted.select("digest", "profile", "root", "level", "class", buckets)
         party = _party(F.col("bucket.key")).alias("party")
-        return self._store(entries.select("digest", "profile", "root", "bucket", party, before))
+        return self._store(entries.select("digest", "profile", "root", "bucket", party, "before"))
 
-    def _pairs_across_classes(self, contestants: DataFrame) -> DataFrame:
+    def meetings(self, contestants: DataFrame) -> DataFrame:
         """The plausible pairs of an outsider to a bucket's leading party and one of another party.
 
-        Two outsiders meet in one direction only, and texts that both have the same bucket before
+        Two outsiders meet in one direction only, and texts that have any bucket in common before
         this one have met there.
         """
         size, is_outside = F.col("bucket.size"), F.col("party") != F.col("bucket.label")
@@ -189,12 +202,12 @@ class _Search:
         met = met.where(
             (~one["out"] | (one["party"] > other["party"]))
             & (one["root"] != other["root"])
-            & (one["before"].isNull() | ~one["before"].eqNullSafe(other["before"]))
+            & ~F.arrays_overlap(one["before"], other["before"])
             & self._method.may_be_similar(one["profile"], other["profile"])
         )
         ends = F.sort_array(F.array([F.struct(end["digest"], end["root"]) for end in (one, other)]))
         fields = [ends[place][name] for name in ("digest", "root") for place in (0, 1)]
-        return self._store(met.select(fields).toDF("one", "other", "root", "other_root").distinct())
+        return met.select(fields).toDF("one", "other", "root", "other_root")
 
     def _united(self, stars: DataFrame, links: DataFrame) -> DataFrame:
         """Join the classes that `links` connect. Only their roots take part in the contraction."""
@@ -208,7 +221,7 @@ class _Search:
         """The `root` of each `digest` that is linked to a lesser one."""
         members = self.members()
         stars = attach_to_least(self._verify(self._pairs_with_pivots(members)), "one", "other")
-        pairs = self._pairs_across_classes(self.contestants(members, stars))
+        pairs = self._store(self.meetings(self.contestants(members, stars)).distinct())
         if not pairs.isEmpty() and not (links := self._verify(pairs)).isEmpty():
             stars = self._united(stars, links)
         return stars.toDF("digest", "root")

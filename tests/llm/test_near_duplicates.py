@@ -183,3 +183,15 @@ def test_one_row_of_each_class_stays_among_odd_and_very_long_ones(spark):
 
 def test_an_empty_corpus(spark):
     assert find_classes(corpus(spark, [])).count() == 0
+
+
+def test_texts_that_share_many_buckets_meet_once(spark):
+    # Made up for the test: texts of the same passages in other orders, which only aligning parts.
+    draw, passages = random.Random(2), [words(seed, 8) for seed in range(8)]
+    texts = {" ".join(sum(draw.sample(passages, 8), [])) for _ in range(30)}
+    docs = corpus(spark, list(enumerate(sorted(texts))))
+    search = near_duplicates._Search(docs, OrderMinHash(), scratch.store)
+    members = search.members()
+    no_stars = members.select("digest", F.col("digest").alias("root")).limit(0)
+    met = search.meetings(search.contestants(members, no_stars))
+    assert met.count() == met.distinct().count() > 300
