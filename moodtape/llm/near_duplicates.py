@@ -4,7 +4,8 @@ Two texts are linked if they share a sketch and align. Equal texts are folded fi
 that share a sketch fall into a bucket. Buckets are settled in two steps:
 
 1. Every member is aligned with one pivot of the bucket, and the links are closed into classes.
-   That settles a group of near copies in linear time, however large it is.
+   That settles a group of near copies in linear time, however large it is. For all its crowded
+   buckets together, a text takes the few pivots that it meets most often; step 2 finds the rest.
 2. Where a bucket still holds several classes, the members outside its leading class meet the
    members of other classes.
 
@@ -36,6 +37,8 @@ CROWDED_ABOVE = 32
 PAIRS_PER_SALT = 20_000
 # Nor does the number of its earlier buckets by which a text knows those that it has met already.
 BUCKETS_REMEMBERED = 32
+# Nor the number of pivots that a text tries for its crowded buckets before step 2.
+CROWD_PIVOTS = 2
 
 _MEMBER = ("digest", "node", "profile", "pivots", "level", "open")
 
@@ -58,6 +61,24 @@ def _is_crowded(bucket: Column) -> Column:
     return bucket["size"] > CROWDED_ABOVE
 
 
+def _crowd_pivots(buckets: Column) -> Column:
+    """The other texts that are the pivot in most of a text's crowded buckets; the least on a tie.
+
+    A near copy shares many buckets with it, and a text with just a passage in common only a few.
+    """
+
+    def most_frequent(labels: Column) -> Column:
+        def ranked(label: Column) -> Column:
+            others = F.size(F.array_remove(labels, label))
+            return F.struct(others.alias("others"), label.alias("label"))
+
+        ranking = F.sort_array(F.transform(F.array_distinct(labels), ranked))
+        return F.slice(ranking["label"], 1, CROWD_PIVOTS)
+
+    labels = F.array_remove(F.filter(buckets, _is_crowded)["label"], F.col("node"))
+    return bind(labels, most_frequent)
+
+
 def _level_keys(buckets: Column, level: int) -> Column:
     """The keys of some buckets with their level in the last two bits: 0, or the k-mers' length."""
     return F.transform(buckets["key"], lambda key: F.shiftleft(key, 2) + level)
@@ -127,7 +148,9 @@ class _Search:
     def members(self) -> DataFrame:
         """The texts that share a sketch, with their `pivots`, last `level` and `open` buckets."""
         unsettled = F.filter("shared", lambda b: (b["size"] > 2) & (b["label"] != F.col("node")))
-        start = {"pivots": F.col("shared.label"), "open": F.array().cast("array<long>")}
+        small = F.filter("shared", lambda bucket: ~_is_crowded(bucket))
+        pivots = F.concat(small["label"], _crowd_pivots(F.col("shared")))
+        start = {"pivots": pivots, "open": F.array().cast("array<long>")}
         members = _opened(self._sketched.withColumns(start), unsettled, 0)
         done = [members.where("NOT crowded")]
         crowd = self._candidates.drop("buckets").join(members.where("crowded"), "digest")
@@ -145,7 +168,7 @@ class _Search:
         """Open all of these buckets. Crowded ones get pivots, for near copies that hid so far."""
         crowd = self._store(crowd.select(*_MEMBER, F.col("shared.key").alias("keys")))
         counted = _with_shared_buckets(crowd, "keys", F.col("node"))
-        pivots = F.concat("pivots", F.filter("shared", _is_crowded)["label"])
+        pivots = F.concat("pivots", _crowd_pivots(F.col("shared")))
         keys = F.concat("open", _level_keys(F.col("shared"), 1))
         added = {"pivots": pivots, "level": F.lit(1), "open": keys}
         return self._store(counted.withColumns(added).select(*_MEMBER))
@@ -155,7 +178,8 @@ class _Search:
         asking = members.select("digest", "profile", pivots).toDF("one", "own", "pivot")
         asked = members.select("digest", "profile", "node").toDF("other", "profile", "pivot")
         plausible = self._method.may_be_similar(F.col("own"), F.col("profile"))
-        met = salted_join(asking, asked.hint("merge"), "pivot", plausible, salt_by="one")
+        sizes, asked = self._store(asking.groupBy("pivot").count()), asked.hint("merge")
+        met = salted_join(asking, asked, "pivot", plausible, sizes=sizes, salt_by="one")
         return self._store(met.select("one", "other"))
 
     def _verify(self, pairs: DataFrame) -> DataFrame:

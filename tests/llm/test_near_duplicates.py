@@ -195,3 +195,16 @@ def test_texts_that_share_many_buckets_meet_once(spark):
     no_stars = members.select("digest", F.col("digest").alias("root")).limit(0)
     met = search.meetings(search.contestants(members, no_stars))
     assert met.count() == met.distinct().count() > 300
+
+
+def test_a_text_takes_few_pivots_however_many_crowds_it_is_in(spark, monkeypatch):
+    # Made up for the test: texts put together from a few common passages.
+    monkeypatch.setattr(near_duplicates, "CROWDED_ABOVE", 1)
+    draw, passages = random.Random(3), [words(seed, 15) for seed in range(12)]
+    texts = [sum(draw.sample(passages, 4), []) for _ in range(200)]
+    texts += [edited(text, 3, n) for n, text in enumerate(texts[::5])]
+    rows = [(n, " ".join(text)) for n, text in enumerate(texts)]
+    docs = corpus(spark, rows)
+    members = near_duplicates._Search(docs, OrderMinHash(), scratch.store).members()
+    assert members.agg(F.max(F.size(F.array_distinct("pivots")))).first()[0] <= 4
+    assert_same_rows(find_classes(docs).select("doc_id", "class_id"), by_aligning(rows))
