@@ -13,14 +13,18 @@ from moodtape.sources.inputs import Inputs
 from moodtape.sources.outputs import Outputs
 from moodtape.stores.batch_table import BatchTable, latest_per
 from moodtape.streaming import bursts
-from moodtape.streaming.post_state import TOTALS, PostState, add_up
+from moodtape.streaming.post_state import PostState
 from moodtape.streaming.source import BACKFILL, StreamSource, run_stream
 from moodtape.streaming.steps import Relay, Step
 
 MAX_DELAY_MICROS = 24 * 3600 * 1_000_000
-WINDOW_LENGTH, WINDOW_STEP = "24 hours", "6 hours"
+# A window starts with each slot of six hours, and lasts four of them.
+SLOT_MICROS, WINDOW_SLOTS = 6 * 3600 * 1_000_000, 4
 MIN_POSTS = 3
 
+# So many consecutive windows of an asset form a block, which is one row of state.
+_BLOCK_WINDOWS = 16
+_BLOCKS = "asset string, block bigint, n_posts array<bigint>, units array<bigint>"
 _WINDOWS = (
     "asset string, window_start timestamp, window_end timestamp, n_posts bigint, "
     "avg_sentiment double, raised boolean, batch bigint"
@@ -35,10 +39,47 @@ def _total_rows(counts: DataFrame) -> DataFrame:
     return counts.agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"))
 
 
-def _by_slot(changes: DataFrame) -> DataFrame:
-    """Total the posts between two window starts, which all lie in the same windows."""
-    slots = add_up(changes, "asset", F.window("created_utc", WINDOW_STEP))
-    return slots.withColumn("slot", F.col("window.start")).drop("window")
+def _floor_div(number: str, divisor: int) -> Column:
+    return F.expr(f"({number} - pmod({number}, {divisor})) div {divisor}")
+
+
+def _by_block(changes: DataFrame) -> DataFrame:
+    """Per asset and block, the change of each window's totals; null where no post lies in it."""
+    slotted = changes.withColumn("slot", _floor_div("unix_micros(created_utc)", SLOT_MICROS))
+    ends = [_floor_div(f"slot - {back}", _BLOCK_WINDOWS) for back in (WINDOW_SLOTS - 1, 0)]
+    placed = slotted.withColumn("block", F.explode(F.sequence(*ends)))
+    placed = placed.withColumn("slot", F.col("slot") - F.col("block") * _BLOCK_WINDOWS)
+    windows = [F.col("slot").between(n, n + WINDOW_SLOTS - 1) for n in range(_BLOCK_WINDOWS)]
+    sums = [
+        F.array([F.sum(F.when(inside, F.col(name))) for inside in windows]).alias(name)
+        for name in ("n_posts", "units")
+    ]
+    return placed.groupBy("asset", "block").agg(*sums)
+
+
+def _changed_windows(blocks: DataFrame) -> DataFrame:
+    """From a stream of `_by_block`, the running totals of the windows that each batch changes.
+
+    A window is stamped with the time of the last batch that changed it; see `PostState.changes`.
+    """
+    places, n_posts = range(_BLOCK_WINDOWS), F.col("n_posts")
+    stamps = [F.max(F.when(n_posts[n].isNotNull(), F.col("stamp"))) for n in places]
+    sums = [
+        F.array([F.sum(F.col(name)[n]) for n in places]).alias(name)
+        for name in ("n_posts", "units")
+    ]
+    stamped = blocks.withColumn("stamp", F.current_timestamp()).groupBy("asset", "block")
+    totals = stamped.agg(*sums, F.array(stamps).alias("stamp"))
+    each = F.posexplode(F.arrays_zip("n_posts", "units", "stamp")).alias("place", "window")
+    windows = totals.select("asset", "block", each)
+    first = F.col("block") * _BLOCK_WINDOWS + F.col("place")
+    return windows.where(F.col("window.stamp") >= F.current_timestamp()).select(
+        "asset",
+        F.timestamp_micros(first * SLOT_MICROS).alias("window_start"),
+        F.timestamp_micros((first + WINDOW_SLOTS) * SLOT_MICROS).alias("window_end"),
+        "window.n_posts",
+        "window.units",
+    )
 
 
 def stream_sliding_alerts(
@@ -56,7 +97,7 @@ def stream_sliding_alerts(
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     state = PostState(inputs, outputs, earliest=True)
-    slots = Relay(outputs, "slots", f"asset string, slot timestamp, {TOTALS}")
+    slots = Relay(outputs, "slots", _BLOCKS)
     too_late = BatchTable(spark, outputs.path("too_late"), "n_rows bigint", _total_rows)
     alerts = BatchTable(spark, outputs.path("alerts"), _WINDOWS, latest_per("asset", "window_end"))
 
@@ -64,14 +105,12 @@ def stream_sliding_alerts(
         too_late.write(posts.agg(F.count_if(~_is_timely()).alias("n_rows")), batch)
         state.add(posts.where(_is_timely()))
 
-    window = F.window("slot", WINDOW_LENGTH, WINDOW_STEP)
-    sums = [F.sum(name).alias(name) for name in ("n_posts", "units")]
-    windows = with_mean(slots.stream_once("asset", "slot").groupBy("asset", window).agg(*sums))
-    bounds = [F.col(f"window.{bound}").alias(f"window_{bound}") for bound in ("start", "end")]
+    windows = with_mean(_changed_windows(slots.stream_once("asset", "block")))
+    bounds = ["window_start", "window_end"]
     raised = (F.col("n_posts") >= min_posts) & (F.col("avg_sentiment") < threshold)
     windows = windows.select("asset", *bounds, "n_posts", "avg_sentiment", raised.alias("raised"))
     steps = [
-        Step("posts", state.changes(), lambda rows, batch: slots.append(_by_slot(rows), batch)),
+        Step("posts", state.changes(), lambda rows, batch: slots.append(_by_block(rows), batch)),
         Step("windows", windows, alerts.write_latest),
     ]
     run_stream(source, inputs, outputs, ["posts"], take_in, *steps)

@@ -211,3 +211,19 @@ def test_a_faulty_file_is_named_and_can_be_replaced(spark, awkward_dir, tmp_path
             JOBS[name](*arguments)
     pq.write_table(sound, path)
     assert_same_rows(JOBS[name](*arguments), by_sql(name, awkward_dir))
+
+
+def test_sliding_windows_share_their_rows_of_state(spark, tmp_path):
+    # These posts lie on both sides of 1970, where the numbers of the windows change their sign.
+    times = [utc("1969-12-12") + timedelta(hours=6 * slot) for slot in range(160)]
+    study = write_study(
+        tmp_path / "study",
+        posts=[(str(posted), "aaa bad", None, 0, 0, posted, "hub", posted) for posted in times],
+        assets=[("A", "T", ["hub"], ["aaa"])],
+        lexicon=[("bad", -2.5)],
+    )
+    name, out = "stream_sliding_alerts", tmp_path / "out"
+    result = JOBS[name](spark, study, str(out), StreamSource(batches=2))
+    assert_same_rows(result, by_sql(name, study))
+    state = spark.read.load(f"{out}/checkpoint/windows", "statestore")
+    assert result.count() == 159 and state.count() <= 12
