@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodtape.cluster import materialize
+from moodtape.cluster import materialize, task_count, totals
 from moodtape.config import BY_ASSET, Period
 from moodtape.functions.arrays import bind
 from moodtape.functions.dates import session_day
@@ -13,17 +13,21 @@ from moodtape.functions.performance import by_date
 from moodtape.functions.stats import NOISE, clip
 from moodtape.functions.text import letters_only, scored_words
 from moodtape.functions.valence import WEIGHT_BY_DISTANCE
-from moodtape.operators.joins import salted_join
 from moodtape.operators.periods import in_any_period, posts_by_period
 from moodtape.operators.ranking import top_per_group
 from moodtape.operators.routing import mentions
 from moodtape.operators.word_table import WordTable
+from moodtape.sources import scratch
 
 MAX_VALENCE = 4.0
 # A word that is followed by half a standard deviation of return earns the strongest valence.
 VALENCE_PER_DEVIATION = 2 * MAX_VALENCE
 # Returns are limited to this many deviations, so that one wild day doesn't define its words.
 MAX_DEVIATIONS = 3.0
+# A task can count this many bytes of words by day in memory. It never decides a result.
+WORD_BYTES_PER_TASK = 4 << 20
+
+_NEGATED = "-"
 
 
 def top_lexicon_words(
@@ -91,31 +95,52 @@ def _outcomes(prices: DataFrame, max_deviations: float) -> DataFrame:
 
 
 def _signed_words(posts: DataFrame, assets: DataFrame, word_lists: DataFrame) -> DataFrame:
-    """Per mention, its distinct `words` outside the word lists; negated ones have `sign` -1."""
+    """Per mention, its distinct `words` outside the word lists as a text, negated ones marked."""
     negates = F.bool_or(F.col("list_name") == "negator").alias("negates")
     table = WordTable(word_lists.groupBy("token").agg(negates))
 
     def signed(text: Column) -> Column:
         def use(word: Column, place: Column) -> Column:
             before = [F.get(text["roles"], place - back)["negates"] for back in WEIGHT_BY_DISTANCE]
-            sign = F.when(F.greatest(*before), -1).otherwise(1)
-            found = F.struct(word.alias("token"), sign.alias("sign"))
+            found = F.when(F.greatest(*before), F.concat(F.lit(_NEGATED), word)).otherwise(word)
             return F.when(text["roles"][place].isNull(), found)
 
-        return F.array_compact(F.transform(text["words"], use))
+        return F.array_join(F.array_distinct(F.transform(text["words"], use)), " ")
 
     def with_words(matched: DataFrame) -> DataFrame:
         split = matched.withColumn("words", scored_words(letters_only(F.col("lowered"))))
         found = table.look_up(split, F.col("words"), "roles")
-        ordered = F.sort_array(bind(F.struct("words", "roles"), signed))
-        return found.withColumn("words", bind(ordered, _without_adjacent_repeats))
+        return found.withColumn("words", bind(F.struct("words", "roles"), signed))
 
     return mentions(posts, assets, ["created_utc", "words"], with_words)
 
 
-def _without_adjacent_repeats(items: Column) -> Column:
-    """Deduplicate a sorted array. On structs, `array_distinct` would compare all pairs."""
-    return F.filter(items, lambda item, place: ~item.eqNullSafe(F.get(items, place - 1)))
+def _counted(judged: DataFrame) -> DataFrame:
+    """Per day and `token`, the number `n` of its uses, and the `net` of plain and negated ones."""
+    day, use = ["asset_day", "weight", "move"], F.col("use")
+    uses = judged.select(*day, F.explode(F.split("words", " ")).alias("use")).where(use != "")
+    sign = F.when(use.startswith(_NEGATED), -1).otherwise(1)
+    per_token = uses.groupBy(*day, F.substring_index(use, _NEGATED, -1).alias("token"))
+    return per_token.agg(F.count("*").alias("n"), F.sum(sign).alias("net")).drop("asset_day")
+
+
+def _daily_uses(used: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The `_counted` words of each asset's days, with the day's `move` and its mentions' `weight`.
+
+    Mentions go whole to their day's task, which counts their words without another shuffle. A day
+    that is too busy for one task is counted where its mentions lie, and added up by token. There
+    are fewer such days than tasks.
+    """
+    size = F.sum(F.octet_length("words") + 1).alias("size")
+    sizes = used.groupBy("asset_day").agg((1 / F.count("*")).alias("weight"), size)
+    weight = F.when(F.col("move").isNotNull(), F.col("weight"))
+    days = scratch.store(sizes.join(outcomes, "asset_day", "left").withColumn("weight", weight))
+    total = totals(days, size=F.sum("size"))["size"] or 0
+    tasks = max(task_count(used.sparkSession), total // WORD_BYTES_PER_TASK + 1)
+    busy = F.broadcast(days.where(F.col("size") > WORD_BYTES_PER_TASK))
+    quiet = used.join(busy, "asset_day", "left_anti").repartition(tasks, "asset_day")
+    quiet = quiet.join(days.repartition(tasks, "asset_day").hint("shuffle_hash"), "asset_day")
+    return _counted(quiet).union(_counted(used.join(busy, "asset_day")))
 
 
 def learn_valences(
@@ -139,16 +164,12 @@ def learn_valences(
     """
     asset_day = F.struct("asset", "date").alias("asset_day")
     dated = _signed_words(posts, assets, word_lists).withColumn("date", session_day("created_utc"))
-    used = materialize(dated.select(asset_day, "words"))
-    weights = used.groupBy("asset_day").agg((1 / F.count("*")).alias("weight"))
+    used = scratch.store(dated.select(asset_day, "words"))
     outcomes = _outcomes(prices, max_deviations).select(asset_day, "move")
-    days = weights.join(outcomes, "asset_day")
-    uses = used.select("asset_day", F.inline("words")).groupBy("asset_day", "token")
-    uses = uses.agg(F.count("*").alias("n"), F.sum("sign").alias("net"))
     # Outcomes have unit variance, so a sum of them varies by its summed squared weights.
     share = F.col("net") * F.col("weight")
     evidence = (
-        salted_join(uses, days, "asset_day", how="left", salt_by="token")
+        _daily_uses(used, outcomes)
         .groupBy("token")
         .agg(
             F.sum(F.when(F.col("move").isNotNull(), F.col("n"))).alias("n_mentions"),

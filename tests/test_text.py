@@ -13,7 +13,7 @@ from moodtape.functions import text
 from moodtape.operators import lemmas, scoring, tagging
 from moodtape.operators.word_table import WordTable
 from moodtape.plans.text import jobs
-from tests.support import assert_same_rows, by_sql, day, frame_of, utc, write_study
+from tests.support import assert_same_rows, by_sql, day, frame_of, traffic, utc, write_study
 
 LEXICON = [
     ("good", 2.0),
@@ -238,3 +238,22 @@ def test_z_scores_keep_their_scale_on_busy_days(spark, tmp_path):
     assert list(words.index[words.adopted]) == ["moon"]
     assert 0.7 < words.z_score[neutral].std() < 1.2
     assert (words.n_mentions["aaa"], words.n_without_outcome["aaa"]) == (148 * 50, 2 * 50)
+
+
+def test_words_are_counted_by_day_without_shuffling_each_use(spark, tmp_path, monkeypatch):
+    rng, posts, bars = random.Random(6), [], []
+    slang = [first + second + "x" for first in "bcdfghjklm" for second in "bcdfghjklm"]
+    for number in range(1, 301):
+        noon, close = utc(f"{day(number)} 12:00"), rng.uniform(90, 110)
+        for post in range(30 if number == 7 else 2):
+            title = " ".join(["aaa", *rng.choices([*slang, "not"], k=80)])
+            posts.append((f"{number}-{post}", title, None, 0, 0, noon, "hub", noon))
+        bars.append(("A", day(number), close, close, close, close, 1, noon))
+    tables = {"price_bars": bars, "assets": [("A", "A", ["hub"], ["aaa"])]}
+    data_dir = write_study(tmp_path, posts=posts, word_lists=WORD_LISTS, **tables)
+    with traffic(spark) as moved:
+        learned = jobs.learn_market_lexicon(spark, data_dir).toArrow()
+    assert moved["shuffled_rows"] < 10 * len(posts)
+    # The seventh day is now too busy for one task.
+    monkeypatch.setattr(jobs.wording, "WORD_BYTES_PER_TASK", 5000)
+    assert_same_rows(jobs.learn_market_lexicon(spark, data_dir), learned)
