@@ -33,7 +33,7 @@ _BYTES_AT_ONCE = 2 << 20
 
 
 def runs(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
-    """The start and end of each run of items whose sizes add up to `limit` plus one item at most."""
+    """The start and end of each run of items, of at most `limit` in size plus one item."""
     cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1))
     return pairwise([*cuts, len(sizes)])
 
