@@ -15,6 +15,9 @@ a known number of k-mers, hence also one of the rarest few of each (Chaudhuri, G
 Primitive Operator for Similarity Joins in Data Cleaning", 2006), and a common passage is not rare.
 Texts whose rarest three-word k-mers are still crowded go on to two words, and then to one. That
 loses no link, and leaves large buckets to texts that hardly have a fifth of rare words.
+
+Texts with a rare passage in common share a bucket for each of its k-mers, and a profile grows with
+its text. So small buckets are thinned out first, and only the remaining entries get a profile.
 """
 
 from functools import reduce
@@ -22,7 +25,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtape.cluster import spread
+from moodtape.cluster import spread, task_count, totals
 from moodtape.functions.arrays import bind
 from moodtape.llm.corpus import broadcast_if_few, text_digest, without_rows
 from moodtape.llm.order_minhash import OrderMinHash
@@ -32,9 +35,11 @@ from moodtape.operators.joins import salted_join
 from moodtape.sources import scratch
 
 # These decide only which way a pair is found, never the result: the size above which a bucket is
-# crowded, and the number of pairs into which the work on one bucket is cut.
+# crowded, the number of pairs into which the work on one bucket is cut, and the number of such
+# parts per task beyond which they get larger instead, since each copies its bucket's outsiders.
 CROWDED_ABOVE = 32
 PAIRS_PER_SALT = 20_000
+SALTS_PER_TASK = 4
 # Nor does the number of its earlier buckets by which a text knows those that it has met already.
 BUCKETS_REMEMBERED = 32
 # Nor the number of pivots that a text tries for its crowded buckets before step 2.
@@ -53,8 +58,26 @@ def _leading_bits(digest: Column) -> Column:
 
 
 def _with_shared_buckets(texts: DataFrame, buckets: str, label: Column) -> DataFrame:
-    weight = F.size(buckets) + F.size("profile.parity") / 8
-    return with_shared_keys(texts, "digest", F.col(buckets), label, weight)
+    """Replace a column of keys by `shared`."""
+    weight = F.size(buckets)
+    if "profile" in texts.columns:
+        weight += F.size("profile.parity") / 8
+    return with_shared_keys(texts, "digest", F.col(buckets), label, weight, drop=[buckets])
+
+
+def _sharing_sketches(texts: DataFrame) -> DataFrame:
+    """The texts that have `shared` buckets, each labelled with its pivot."""
+    texts = texts.select("digest", _leading_bits(F.col("digest")).alias("node"), "buckets")
+    return _with_shared_buckets(texts, "buckets", F.col("node")).where(F.size("shared") > 0)
+
+
+def _completed(rows: DataFrame, *tables: DataFrame) -> DataFrame:
+    """Add to stored rows the columns that larger tables have for their digests."""
+    wanted = broadcast_if_few(rows.select("digest"))
+    for table in tables:
+        found = table.join(wanted, "digest", "left_semi").dropDuplicates(["digest"])
+        rows = rows.join(found.hint("merge"), "digest")
+    return rows
 
 
 def _is_crowded(bucket: Column) -> Column:
@@ -124,24 +147,18 @@ class _Search:
             F.count("*").alias("n_rows"),
             F.first("profile").alias("profile"),
         )
-        self.texts = store(folded.select("digest", "first_id", "n_rows", "profile.*"))
-        self._sketched = store(self._sharing_sketches())
-        wanted = docs.join(broadcast_if_few(self._sketched.select("digest")), "digest", "left_semi")
-        wanted = wanted.select("digest", "text").dropDuplicates(["digest"])
-        sketches = self._sketched.select("digest", "buckets").hint("merge")
-        self._candidates = store(wanted.join(sketches, "digest"))
-
-    def _sharing_sketches(self) -> DataFrame:
-        """The texts that have `shared` buckets, each labelled with its pivot."""
-        node, profile = _leading_bits(F.col("digest")), F.struct("n_words", "parity")
-        texts = self.texts.select("digest", node.alias("node"), profile.alias("profile"), "buckets")
-        counted = _with_shared_buckets(texts, "buckets", F.col("node"))
-        return counted.where(F.size("shared") > 0)
+        # Only texts that share a sketch need their profile after this, and none all its sketches.
+        with scratch.temporary_tables(docs.sparkSession) as draft:
+            folded = draft(folded.select("digest", "first_id", "n_rows", "profile.*"))
+            self.texts = store(folded.select("digest", "first_id", "n_rows"))
+            sketched = draft(_sharing_sketches(folded))
+            profiles = folded.select("digest", F.struct("n_words", "parity").alias("profile"))
+            self._candidates = store(_completed(sketched, profiles, docs.select("digest", "text")))
 
     def _sharing_rare_kmers(self, crowd: DataFrame, length: int) -> DataFrame:
         """Add as `shared` the k-mers of which any similar text of the crowd has one there too."""
         n_words, kmers = F.col("profile.n_words"), self._method.kmers("text", length)
-        counted = with_shared_keys(crowd, "digest", kmers, F.lit(0), n_words + length)
+        counted = with_shared_keys(crowd, "digest", kmers, F.lit(0), n_words + length, ["text"])
         n_rare = F.size("shared") - self._method.least_overlap(n_words, length) + 1
         return counted.withColumn("shared", F.slice("shared", 1, F.greatest(n_rare, F.lit(0))))
 
@@ -151,15 +168,17 @@ class _Search:
         small = F.filter("shared", lambda bucket: ~_is_crowded(bucket))
         pivots = F.concat(small["label"], _crowd_pivots(F.col("shared")))
         start = {"pivots": pivots, "open": F.array().cast("array<long>")}
-        members = _opened(self._sketched.withColumns(start), unsettled, 0)
+        members = _opened(self._candidates.withColumns(start), unsettled, 0)
         done = [members.where("NOT crowded")]
-        crowd = self._candidates.drop("buckets").join(members.where("crowded"), "digest")
+        crowd = members.where("crowded")
+        texts = crowd.select("digest", "text")
         for length in self._method.sure_lengths:
             counted = self._sharing_rare_kmers(crowd, length)
             members = self._store(_opened(counted, F.col("shared"), length))
             done.append(members.where("NOT crowded"))
             if (crowd := members.where("crowded")).isEmpty():
                 break
+            crowd = _completed(crowd, texts)
         else:
             done.append(self._with_last_buckets(self._sharing_rare_kmers(crowd, 1)))
         return reduce(DataFrame.union, [part.select(*_MEMBER) for part in done])
@@ -184,27 +203,59 @@ class _Search:
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
         """The linked ones of stored pairs. A text may be either end of very many."""
-        both = pairs
+        both, candidates = pairs, self._candidates.select("digest", "text", "shared.key")
         for end, far_end in (("one", "other"), ("other", "one")):
             sizes = self._store(pairs.groupBy(end).count())
-            texts = self._candidates.toDF(end, f"{end}_text", f"{end}_buckets")
+            texts = candidates.toDF(end, f"{end}_text", f"{end}_buckets")
             texts = texts.join(broadcast_if_few(sizes.select(end)), end, "left_semi").hint("merge")
             both = salted_join(both, texts, end, sizes=sizes, salt_by=far_end)
         sketched = both.where(F.arrays_overlap("one_buckets", "other_buckets"))
         similar = sketched.where(self._method.are_similar("one_text", "other_text"))
         return self._store(similar.select(pairs.columns))
 
+    def _thinned(self, entries: DataFrame) -> DataFrame:
+        """Per text, the `buckets` in which it has to meet others. No possible link is lost.
+
+        A small bucket keeps the texts that have a rival in it: one of another party and class,
+        and of about their length. Of a level's buckets that keep the same texts, one is enough.
+        """
+
+        def has_rival(one: Column) -> Column:
+            return F.exists(
+                "texts",
+                lambda other: (one["party"] != other["party"])
+                & (one["class"] != other["class"])
+                & self._method.are_close_in_length(one, other),
+            )
+
+        is_crowded = _is_crowded(F.col("bucket"))
+        texts = F.collect_list(F.struct("digest", "n_words", "party", "class")).alias("texts")
+        small = entries.where(~is_crowded).groupBy("bucket").agg(texts)
+        rivals = F.sort_array(F.filter("texts", has_rival)["digest"]).alias("rivals")
+        small = small.select("bucket", F.col("bucket.key").bitwiseAND(3).alias("level"), rivals)
+        small = small.groupBy("level", "rivals").agg(F.min("bucket").alias("bucket"))
+        kept = entries.where(is_crowded).select("digest", "bucket")
+        kept = kept.union(small.select(F.explode("rivals"), "bucket")).groupBy("digest")
+        return self._store(kept.agg(F.sort_array(F.collect_list("bucket")).alias("buckets")))
+
     def contestants(self, members: DataFrame, stars: DataFrame) -> DataFrame:
-        """A row per text and open `bucket` with several parties, with its buckets `before` that."""
-        waiting = members.where(F.size("open") > 0).select("digest", "profile", "level", "open")
+        """A row per text and open `bucket` where it has to meet others, with those `before` it."""
+        waiting = members.where(F.size("open") > 0)
+        waiting = waiting.select("digest", "profile.n_words", "level", "open")
         rooted = waiting.join(stars.toDF("digest", "root"), "digest", "left")
         root = F.coalesce("root", "digest")
         rooted = self._store(rooted.withColumns({"root": root, "class": _leading_bits(root)}))
         counted = _with_shared_buckets(rooted, "open", F.transform("open", _party))
         contested = F.filter("shared", lambda bucket: bucket["votes"] < bucket["size"])
-        buckets = F.inline(bind(contested, _with_earlier_keys))
-        entries = counted.select("digest", "profile", "root", "level", "class", buckets)
+        entries = counted.withColumn("bucket", F.explode(contested))
         party = _party(F.col("bucket.key")).alias("party")
+        entries = self._store(entries.select("digest", "n_words", "class", "bucket", party))
+        texts = _completed(
+            self._thinned(entries),
+            rooted.select("digest", "root", "level", "class"),
+            self._candidates.select("digest", "profile"),
+        )
+        entries = texts.select("*", F.inline(_with_earlier_keys(F.col("buckets"))))
         return self._store(entries.select("digest", "profile", "root", "bucket", party, "before"))
 
     def meetings(self, contestants: DataFrame) -> DataFrame:
@@ -214,8 +265,10 @@ class _Search:
         this one have met there.
         """
         size, is_outside = F.col("bucket.size"), F.col("party") != F.col("bucket.label")
-        n_pairs = size.cast("double") * (size - F.col("bucket.votes"))
-        salts = F.least(F.ceil(n_pairs / PAIRS_PER_SALT), size)
+        n_outside = (size - F.col("bucket.votes")).cast("double")
+        n_pairs = totals(contestants, pairs=F.sum(n_outside))["pairs"] or 0
+        share = n_pairs / (SALTS_PER_TASK * task_count(contestants.sparkSession))
+        salts = F.least(F.ceil(size * n_outside / max(share, PAIRS_PER_SALT)), size)
         entry = F.struct("digest", "profile", "root", "party", "before", is_outside.alias("out"))
         members = contestants.select("bucket.key", F.pmod(F.xxhash64("digest"), salts), entry)
         each_salt = F.explode(F.sequence(F.lit(0), salts - 1))

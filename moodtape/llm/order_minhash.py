@@ -158,6 +158,11 @@ class OrderMinHash:
         allowed = F.floor(F.greatest(one["n_words"], other["n_words"]) * self._tolerance)
         return F.abs(one["n_words"] - other["n_words"]), allowed
 
+    def are_close_in_length(self, one: Column, other: Column) -> Column:
+        """A test on just the `n_words` of two structs that no similar pair fails."""
+        gap, allowed = self._gap_and_allowance(one, other)
+        return gap <= allowed
+
     def may_be_similar(self, one: Column, other: Column) -> Column:
         """A cheap test on two profiles that no similar pair fails.
 

@@ -8,6 +8,7 @@ count per chunk.
 """
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -97,7 +98,12 @@ def _attach(rows: pa.Table, packets: pa.Table) -> pa.Table:
 
 
 def with_shared_keys(
-    rows: DataFrame, row_id: str, keys: Column, label: Column, weight: Column
+    rows: DataFrame,
+    row_id: str,
+    keys: Column,
+    label: Column,
+    weight: Column,
+    drop: Sequence[str] = (),
 ) -> DataFrame:
     """Add `shared`: those of a row's `keys` that other rows have too, rarest first, then by key.
 
@@ -107,13 +113,14 @@ def with_shared_keys(
     exactly if they all have it. If all labels differ, the least leads.
 
     `weight` sizes the chunks. It is about the number of a row's keys, or more for a wide row.
+    Columns in `drop` serve only to compute these three, and are neither shuffled nor returned.
     """
     total = totals(rows, keys=F.sum(weight))["keys"] or 0
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_chunks = max(2 * cores, math.ceil(total / CHUNK_KEYS))
     added = {"_chunk": F.pmod(F.xxhash64(row_id), F.lit(n_chunks)), "_keys": keys, "_label": label}
-    chunks = rows.withColumns(added).groupBy("_chunk")
+    chunks = rows.withColumns(added).drop(*drop).groupBy("_chunk")
     asked = chunks.applyInArrow(lambda chunk: _ask(chunk, n_chunks), _PACKETS)
     answers = asked.groupBy("shard").applyInArrow(_answer, _PACKETS)
-    schema = StructType([*rows.schema, *StructType.fromDDL(_SHARED)])
+    schema = StructType([*rows.drop(*drop).schema, *StructType.fromDDL(_SHARED)])
     return chunks.cogroup(answers.groupBy("chunk")).applyInArrow(_attach, schema)

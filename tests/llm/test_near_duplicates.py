@@ -13,6 +13,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from moodtape.cluster import task_count
 from moodtape.llm import alignment, near_duplicates
 from moodtape.llm import corpus as corpus_module
 from moodtape.llm.near_duplicates import drop_near_duplicates, find_classes
@@ -208,3 +209,55 @@ def test_a_text_takes_few_pivots_however_many_crowds_it_is_in(spark, monkeypatch
     members = near_duplicates._Search(docs, OrderMinHash(), scratch.store).members()
     assert members.agg(F.max(F.size(F.array_distinct("pivots")))).first()[0] <= 4
     assert_same_rows(find_classes(docs).select("doc_id", "class_id"), by_aligning(rows))
+
+
+def contestants_of(spark, texts: list[list[str]]) -> list:
+    docs = corpus(spark, [(n, " ".join(text)) for n, text in enumerate(texts)])
+    search = near_duplicates._Search(docs, OrderMinHash(), scratch.store)
+    members = search.members()
+    no_stars = members.select("digest", F.col("digest").alias("root")).limit(0)
+    return search.contestants(members, no_stars).select("digest", "profile.n_words").collect()
+
+
+def test_buckets_of_the_same_texts_take_their_profiles_once(spark, monkeypatch):
+    # Made up for the test: a passage in all texts, and long ones that two texts each have.
+    monkeypatch.setattr(near_duplicates, "CROWDED_ABOVE", 2)
+    stems = [words("passage", 300) + words(seed, 600, 10**7) for seed in range(10)]
+    texts = [stem + [ending] for stem in stems for ending in ("one", "other")]
+    per_text = Counter(bytes(row.digest) for row in contestants_of(spark, texts))
+    assert list(per_text.values()) == [1] * len(texts)
+
+
+def test_texts_without_a_rival_of_their_length_take_no_profile(spark):
+    text = words("text", 200)
+    found = contestants_of(spark, [text[:length] for length in (63, 80, 100, 126, 200)])
+    assert {row.n_words for row in found} == {80, 100}
+
+
+def test_copies_of_outsiders_follow_the_size_of_a_bucket_and_not_its_pairs(spark, monkeypatch):
+    shuffled = []
+    monkeypatch.setattr(near_duplicates, "PAIRS_PER_SALT", 1)
+    monkeypatch.setattr(near_duplicates, "spread", lambda rows, _: shuffled.append(rows) or rows)
+    search = near_duplicates._Search(corpus(spark, []), OrderMinHash(), scratch.store)
+    copies = set()
+    for size in (8 * task_count(spark), 16 * task_count(spark)):
+        contestants = spark.range(size).selectExpr(
+            "id AS digest",
+            "named_struct('n_words', 5, 'parity', array(0L)) AS profile",
+            "id AS root",
+            f"named_struct('size', {size}, 'key', 1, 'label', 0, 'votes', 1) AS bucket",
+            "id AS party",
+            "CAST(array() AS array<long>) AS before",
+        )
+        met = search.meetings(contestants)
+        assert met.count() == met.distinct().count() == math.comb(size, 2)
+        copies.add(shuffled[-1].count() / (size - 1))
+    assert len(copies) == 1
+
+
+def test_the_sketches_of_unrelated_texts_leave_the_disk_early(spark, monkeypatch, tmp_path):
+    folders = (str(tmp_path / str(number)) for number in range(100))
+    monkeypatch.setattr(scratch, "new_scratch_folder", lambda _: next(folders))
+    docs = corpus(spark, [(n, " ".join(words(n, 100, 10**7))) for n in range(1000)])
+    assert near_duplicates._Search(docs, OrderMinHash(), scratch.store).texts.count() == 1000
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 100 * 1000

@@ -30,3 +30,10 @@ def test_rows_learn_the_sizes_and_labels_of_their_keys(spark, monkeypatch, n_lab
         for size, key, label, votes in row.shared:
             assert 1 <= votes <= labels[key][label] and (votes == size) == (len(labels[key]) == 1)
             assert len(labels[key]) < size or label == min(labels[key])
+
+
+def test_columns_that_only_give_the_keys_stay_behind(spark):
+    given = table(spark, [(1, "7 8"), (2, "8 9")], "n long, text string")
+    keys = F.split("text", " ").cast("array<long>")
+    found = tally.with_shared_keys(given, "n", keys, F.col("n"), F.size(keys), drop=["text"])
+    assert sorted(found.collect()) == [(1, [(2, 8, 1, 1)]), (2, [(2, 8, 1, 1)])]
